@@ -1,0 +1,43 @@
+"""Publishing all reports as files."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bunkflow.defaults import NOW
+from bunkflow.operators.parallel import for_each
+from bunkflow.operators.summaries import row_counts
+from bunkflow.plans.reports import lookups, overviews
+from bunkflow.sources.store import Store
+from bunkflow.sources.tables import Source, open_tables
+
+
+def export_reports(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    now: datetime = NOW,
+    comfort_id: int = overviews.DEFAULT_COMFORT_ID,
+    gender: str = overviews.DEFAULT_GENDER,
+) -> DataFrame:
+    """Run all eleven reports on one state of the tables, publish each as JSON Lines, and count what was published.
+
+    The files of a sorted report, taken by name, hold its rows in order. A rerun replaces the earlier export.
+    """
+    tables = open_tables(spark, source)
+    reports = {
+        "stay_details": lookups.stay_details(spark, tables),
+        "client_stays": lookups.client_stays(spark, tables),
+        "client_reservations": lookups.client_reservations(spark, tables),
+        "current_residence": overviews.current_residence(spark, tables, now),
+        "current_residents": overviews.current_residents(spark, tables, now),
+        "stays_by_comfort": overviews.stays_by_comfort(spark, tables, comfort_id),
+        "checkins_by_day": overviews.checkins_by_day(spark, tables),
+        "clients_by_gender": overviews.clients_by_gender(spark, tables, gender),
+        "clients_per_employee": overviews.clients_per_employee(spark, tables),
+        "reservations_last_month": overviews.reservations_last_month(spark, tables, now),
+        "reservations_per_client": overviews.reservations_per_client(spark, tables),
+    }
+    store = Store(spark, target)
+    published = for_each(spark, reports, lambda name: store.table(name, file_format="json").replace(reports[name]))
+    return row_counts("report", published)

@@ -1,0 +1,61 @@
+"""Reports about chosen stays and clients.
+
+Each takes `ids`: a one-column DataFrame or a few numbers. Without it, the report answers the GET requests logged for
+it. An id that is asked for twice is answered once.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bunkflow.operators.batches import keep_keys
+from bunkflow.operators.joins import join_parent
+from bunkflow.plans.lodging import rooms_with_comfort
+from bunkflow.plans.requests.parsing import REPORT_KEYS, calls
+from bunkflow.sources.tables import Source, Tables, open_tables
+
+Ids = DataFrame | Sequence[int] | None
+
+_ROOM_AND_COMFORT = ("room_id", "type_of_gender", "number_of_seats", "comfort_type", "comfort_price")
+
+
+def stay_details(spark: SparkSession, source: Source, ids: Ids = None) -> DataFrame:
+    """Describe stays with their client, the employee who registered that client, the room and its comfort class.
+
+    A stay for which any of these is missing gives no row.
+    """
+    tables = open_tables(spark, source)
+    clients = tables.clients.withColumnsRenamed({"full_name": "client_name", "phone": "client_phone"})
+    stays = join_parent(_asked_for(tables, "stay_details", tables.stays, ids), clients, "client_id")
+    stays = join_parent(stays, tables.employees.withColumnRenamed("full_name", "employee_name"), "employee_id")
+    return join_parent(stays, rooms_with_comfort(tables), "room_id").select(
+        "accommodation_id", "client_name", "client_phone", "employee_name", *_ROOM_AND_COMFORT, "start_date", "end_date"
+    )
+
+
+def client_stays(spark: SparkSession, source: Source, ids: Ids = None) -> DataFrame:
+    """List the stays of some clients, with the room and comfort class of each. Both must exist."""
+    tables = open_tables(spark, source)
+    stays = _asked_for(tables, "client_stays", tables.stays, ids)
+    return join_parent(stays, rooms_with_comfort(tables), "room_id").select(
+        "client_id", "accommodation_id", "start_date", "end_date", *_ROOM_AND_COMFORT
+    )
+
+
+def client_reservations(spark: SparkSession, source: Source, ids: Ids = None) -> DataFrame:
+    """List the reservations of some clients, with the room, hostel and city of each. Bed, room and hostel must exist."""
+    tables = open_tables(spark, source)
+    booked = join_parent(_asked_for(tables, "client_reservations", tables.reservations, ids), tables.seats, "seat_id")
+    return join_parent(booked, tables.rooms.join(tables.hostels, "hostel_id"), "room_id").select(
+        *tables.reservations.columns, "room_id", "type_of_gender", "number_of_seats", "hostel_id", "city"
+    )
+
+
+def _asked_for(tables: Tables, report: str, rows: DataFrame, ids: Ids) -> DataFrame:
+    key = REPORT_KEYS[report]
+    if ids is None:
+        return keep_keys(rows, calls(tables.requests, "GET", report), [key])
+    if isinstance(ids, DataFrame):
+        return keep_keys(rows, ids.toDF(key), [key])
+    return rows.where(F.col(key).isin(list(ids)))

@@ -1,0 +1,87 @@
+"""Reports over the whole chain."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bunkflow.defaults import NOW
+from bunkflow.functions.dates import ends_after
+from bunkflow.functions.text import cut
+from bunkflow.operators.joins import join_parent
+from bunkflow.sources.tables import Source, open_tables
+
+DEFAULT_COMFORT_ID = 2
+DEFAULT_GENDER = "Female"
+
+# Reports compare names and genders at these widths.
+NAME_WIDTH = 100
+GENDER_WIDTH = 10
+
+
+def current_residence(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
+    """List the stays that have not ended yet, future ones included."""
+    return open_tables(spark, source).stays.where(ends_after(now))
+
+
+def current_residents(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
+    """List the stays that have not ended yet, with the name and phone of each guest who has a card."""
+    tables = open_tables(spark, source)
+    stays = current_residence(spark, tables, now)
+    return join_parent(stays, tables.clients, "client_id").select(*stays.columns, "full_name", "phone")
+
+
+def stays_by_comfort(spark: SparkSession, source: Source, comfort_id: int = DEFAULT_COMFORT_ID) -> DataFrame:
+    """List all stays in rooms of one comfort class, with their rooms."""
+    tables = open_tables(spark, source)
+    rooms = tables["rooms"].where(F.col("type_comfort") == comfort_id).withColumnRenamed("id", "room_id")
+    return join_parent(tables.stays, rooms, "room_id").select(
+        *tables.stays.columns, "type_of_gender", "number_of_seats", "type_comfort", "hostel_id"
+    )
+
+
+def checkins_by_day(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the stays that start on each day, oldest day first. Stays without a start come first, on a null day."""
+    return (
+        open_tables(spark, source)
+        .stays.groupBy(F.col("start_date").alias("day"))
+        .agg(F.count("*").alias("number_of_guests"))
+        .orderBy("day")
+    )
+
+
+def clients_by_gender(spark: SparkSession, source: Source, gender: str = DEFAULT_GENDER) -> DataFrame:
+    """List the client cards with exactly this gender."""
+    cards = open_tables(spark, source)["client_registration_card"]
+    # A value shorter than the width can only equal an uncut gender, and a plain equality reaches the scan.
+    recorded = F.col("gender") if len(gender) < GENDER_WIDTH else cut("gender", GENDER_WIDTH)
+    return cards.where(recorded == gender)
+
+
+def clients_per_employee(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank employee names by the clients they registered. Namesakes count together."""
+    tables = open_tables(spark, source)
+    return _rank_names(tables.employees, tables.clients, "employee_id", "count_clients")
+
+
+def reservations_last_month(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
+    """List the reservations that start on or after the day one calendar month ago, future ones included."""
+    return open_tables(spark, source).reservations.where(F.col("start_date") >= F.add_months(F.lit(now.date()), -1))
+
+
+def reservations_per_client(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank client names by their reservations. Namesakes count together."""
+    tables = open_tables(spark, source)
+    return _rank_names(tables.clients, tables.reservations, "client_id", "reservations_count")
+
+
+def _rank_names(people: DataFrame, rows: DataFrame, person_id: str, count_name: str) -> DataFrame:
+    """Counting by id first means that the busiest person is a single row by the time of the join."""
+    return (
+        rows.groupBy(person_id)
+        .count()
+        .join(people, person_id)
+        .groupBy(cut("full_name", NAME_WIDTH))
+        .agg(F.sum("count").alias(count_name))
+        .orderBy(F.desc(count_name), "full_name")
+    )

@@ -1,0 +1,119 @@
+"""Jobs that apply one kind of logged change to one table. They store the new table and leave the source as it is."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bunkflow.operators.batches import delete_keys, keep_keys, move_earlier, update_column
+from bunkflow.operators.joins import join_parent, with_match
+from bunkflow.operators.parallel import together
+from bunkflow.plans.requests.parsing import (
+    TURN_ORDER,
+    as_table_columns,
+    calls,
+    moves_start_date,
+    parse_requests,
+    unusable,
+    usable,
+)
+from bunkflow.sources.folders import materialize
+from bunkflow.sources.schemas import SchemaError, TableSpec, changeable_spec
+from bunkflow.sources.store import Store
+from bunkflow.sources.tables import Source, Tables, open_tables
+
+
+def append_batch(store: Store, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
+    """Conform rows to a changeable table's schema and append them, all or none. Returns them as stored."""
+    return store.operational(table).append(changeable_spec(table).conformed(rows), batch)
+
+
+def append_rows(
+    spark: SparkSession, source: Source, target: str | None = None, table: str = "reservation", batch: str | None = None
+) -> DataFrame:
+    """Append the rows of the logged POST requests to a stored copy of a table, and return that table.
+
+    Links to other tables are not checked, but an id stays unique: a POST that reuses one is set aside, with the other
+    unusable requests, in `<table>_unusable_requests`. Name the `batch` to make a rerun append nothing.
+    """
+    spec = changeable_spec(table)
+    tables = open_tables(spark, source)
+    store = Store(spark, target)
+    stored = store.operational(table)
+    present, posts = together(
+        spark, lambda: stored.create_if_missing(tables[table]), lambda: materialize(_parsed(tables, "POST", table))
+    )
+    if spec.has_id:
+        posts = _refuse_taken_ids(posts, present, spec)
+    together(
+        spark,
+        lambda: append_batch(store, table, usable(posts).select(*as_table_columns(spec, spec.columns)), batch),
+        lambda: store.table(f"{table}_unusable_requests", key=["request_id"]).merge(unusable(posts), batch),
+    )
+    return stored.read()
+
+
+def update_by_key(
+    spark: SparkSession, source: Source, target: str | None = None, table: str = "client_registration_card"
+) -> DataFrame:
+    """Set a table's editable column from the logged PUT requests, the last one per key winning.
+
+    Returns every row, with `updated` telling whether a request set it.
+    """
+    spec = changeable_spec(table)
+    if spec.editable is None or moves_start_date(spec):
+        raise SchemaError(f"no request sets a column of {table}")
+    tables = open_tables(spark, source)
+    sent = as_table_columns(spec, [*spec.key, spec.editable])
+    updates = usable(_parsed(tables, "PUT", table)).select(*sent, *TURN_ORDER)
+    updated = update_column(tables[table], updates, spec.key, spec.editable, TURN_ORDER)
+    return Store(spark, target).publish(table, updated)
+
+
+def update_by_composite_key(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Correct the quantities of service lines from the logged PUT requests. All lines with a key get its last value."""
+    return update_by_key(spark, source, target, "service_accommodation")
+
+
+def shift_start_date(
+    spark: SparkSession, source: Source, target: str | None = None, table: str = "reservation"
+) -> DataFrame:
+    """Move the start of reservations or stays one day earlier per logged date change, whatever date it sends.
+
+    Returns every row, with `days_shifted`.
+    """
+    spec = changeable_spec(table)
+    if not moves_start_date(spec):
+        raise SchemaError(f"no request moves the start of {table}")
+    tables = open_tables(spark, source)
+    shifted = move_earlier(tables[table], usable(_parsed(tables, "PUT", table)), spec.key, spec.editable)
+    return Store(spark, target).publish(table, shifted)
+
+
+def delete_by_key(
+    spark: SparkSession, source: Source, target: str | None = None, table: str = "client_registration_card"
+) -> DataFrame:
+    """Remove the rows that the logged DELETE requests name. Rows of other tables that point to them stay."""
+    spec = changeable_spec(table)
+    tables = open_tables(spark, source)
+    deletions = calls(tables.requests, "DELETE", table).select(*as_table_columns(spec, spec.key))
+    return Store(spark, target).publish(table, delete_keys(tables[table], deletions, spec.key))
+
+
+def delete_by_composite_key(
+    spark: SparkSession, source: Source, target: str | None = None, table: str = "service_accommodation"
+) -> DataFrame:
+    """Remove every row whose two-column key a logged DELETE request names."""
+    return delete_by_key(spark, source, target, table)
+
+
+def _parsed(tables: Tables, verb: str, table: str) -> DataFrame:
+    return parse_requests(calls(tables.requests, verb, table), [table])
+
+
+def _refuse_taken_ids(posts: DataFrame, present: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give the problem `id_taken` to the usable POSTs whose id is in the table or in an earlier usable POST."""
+    id_name = spec.shared_name(spec.key[0])
+    firsts = usable(posts).groupBy(id_name).agg(F.min_by("request_id", F.struct(*TURN_ORDER)).alias("first_request"))
+    in_table = keep_keys(present.select(*spec.key).toDF(id_name), posts, [id_name])
+    marked = with_match(join_parent(posts, firsts, id_name, "left"), in_table, id_name, "in_table")
+    taken = F.col("in_table") | (F.col("request_id") != F.col("first_request"))
+    return marked.withColumn("problem", F.coalesce("problem", F.when(taken, "id_taken")))
