@@ -1,0 +1,80 @@
+"""Phone changes as dated versions of the client dimension."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from bunkflow.defaults import NOW
+from bunkflow.functions.text import cut
+from bunkflow.operators.batches import keep_keys
+from bunkflow.operators.keys import greatest_key, with_surrogate_key
+from bunkflow.operators.parallel import together
+from bunkflow.operators.summaries import stack
+from bunkflow.plans.requests.parsing import TURN_ORDER, calls, parse_requests, usable
+from bunkflow.plans.warehouse.dimensions import WIDTHS
+from bunkflow.plans.warehouse.loading import load_tables
+from bunkflow.plans.warehouse.model import MODEL, Warehouse
+from bunkflow.sources.tables import Source, open_tables
+
+_CARDS = "client_registration_card"
+
+
+def merge_client_history(
+    spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Merge the logged phone changes into the stored client dimension as dated versions, and return all versions.
+
+    A day's last change opens a version if its phone differs from the one before. Changes are kept in
+    `client_phone_changes`, so the log may come at once, day by day or late, and merging it again adds nothing. A stored
+    version never loses its key, because facts may hold it; it stays even if a late change shows it to be redundant.
+    """
+    tables = open_tables(spark, source)
+    warehouse = Warehouse(spark, target)
+    journal = warehouse.store.table("client_phone_changes")
+    changes = usable(parse_requests(calls(tables.requests, "PUT", _CARDS), [_CARDS]))
+    new_changes, _ = together(
+        spark,
+        lambda: journal.append(changes.select("client_id", cut("phone", WIDTHS["phone"]), *TURN_ORDER)),
+        lambda: load_tables(warehouse, tables, now, ["dim_client"]),
+    )
+
+    dimension = warehouse["dim_client"]
+    stored = keep_keys(dimension, new_changes, ["client_id"])
+    versions = _versions(stored, keep_keys(journal.read(), new_changes, ["client_id"]))
+    keyed = with_surrogate_key(
+        versions, "unused_key", ["client_id", "version_number"], after=greatest_key(dimension, "client_key")
+    ).withColumn("client_key", F.coalesce("client_key", "unused_key"))
+    warehouse.table("dim_client").merge(keyed.select(MODEL["dim_client"].columns))
+
+    return warehouse["dim_client"].select(
+        "client_key", "client_id", "version_number", "phone", "current_flag", "effective_date", "expiration_date"
+    )
+
+
+def _versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """All versions of the clients in `stored`. Those that are not stored yet have a null `client_key`.
+
+    Each client is reduced to one row per day before the windows run. The first version has a null `day`, which sorts it
+    first even when its effective date, a booked arrival, lies in the future.
+    """
+    is_first = F.col("version_number") == 1
+    events = stack(
+        [
+            stored.select("client_id", F.when(~is_first, F.col("effective_date")).alias("day"), "phone", "client_key"),
+            changes.withColumn("day", F.col("sent_at").cast("date")),
+        ]
+    )
+    days = events.groupBy("client_id", "day").agg(
+        F.max_by("phone", F.struct(*TURN_ORDER)).alias("phone"), F.max("client_key").alias("client_key")
+    )
+    by_day = Window.partitionBy("client_id").orderBy("day")
+    opens_version = F.col("client_key").isNotNull() | ~F.col("phone").eqNullSafe(F.lag("phone").over(by_day))
+    clients = stored.where(is_first).select("client_id", "full_name", "gender", "registration_date", "effective_date")
+    return (
+        days.withColumn("opens_version", opens_version)
+        .where("opens_version")
+        .withColumns({"version_number": F.row_number().over(by_day), "expiration_date": F.lead("day").over(by_day)})
+        .join(clients, "client_id")
+        .withColumns({"current_flag": F.isnull("expiration_date"), "effective_date": F.coalesce("day", "effective_date")})
+    )
