@@ -1,0 +1,87 @@
+"""Figures estimated from small, mergeable summaries, where the exact answer would need a shuffle of every row."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bunkflow.operators.joins import join_parent
+from bunkflow.plans.lodging import rooms_with_comfort, stays_in_hostels, stays_with_service_cost
+from bunkflow.sources.store import Store
+from bunkflow.sources.tables import Source, open_tables
+
+# A HyperLogLog sketch has 2 ** 12 registers, at most 4 KiB, and a standard error of 1.6%.
+SKETCH_PRECISION = 12
+
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+# A quantile is off by at most one rank in this many.
+QUANTILE_ACCURACY = 1000
+
+
+def approx_distinct_guests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Estimate the distinct guests per hostel and year, per hostel, and in the whole chain.
+
+    One sketch per hostel and year is stored in `guest_sketches`, and the wider groups are estimated from those alone.
+    """
+    sketches = (
+        stays_in_hostels(open_tables(spark, source))
+        .where("client_id IS NOT NULL AND start_date IS NOT NULL")
+        .groupBy("hostel_id", F.year("start_date").alias("year"))
+        .agg(F.count("*").alias("stay_count"), F.hll_sketch_agg("client_id", SKETCH_PRECISION).alias("sketch"))
+    )
+    return roll_up_guests(Store(spark, target).publish("guest_sketches", sketches))
+
+
+def roll_up_guests(sketches: DataFrame) -> DataFrame:
+    """Stays and estimated guests at the grains `year`, `hostel` and `all`, from any selection of stored sketches."""
+    grain = F.get(F.lit(["year", "hostel", "all"]), F.bit_count(F.grouping_id()))
+    return (
+        sketches.rollup("hostel_id", "year")
+        .agg(
+            grain.alias("grain"),
+            F.sum("stay_count").alias("stay_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("guests"),
+        )
+        .select("grain", "hostel_id", "year", "stay_count", "guests")
+    )
+
+
+def approx_bill_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate the median, 90th and 99th percentile of a stay's bill, per comfort class and start year.
+
+    A bill is the room's price, once, plus the stay's priced service lines. Each estimate is an actual bill.
+    """
+    tables = open_tables(spark, source)
+    rooms = rooms_with_comfort(tables).where(F.isnotnull("comfort_price"))
+    bill = F.col("comfort_price") + F.col("service_cost")
+    quantiles = F.percentile_approx(bill, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        join_parent(stays_with_service_cost(tables).where(F.isnotnull("start_date")), rooms, "room_id")
+        .groupBy("comfort_id", F.year("start_date").alias("year"))
+        .agg(F.count("*").alias("stay_count"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
+    )
+
+
+def approx_frequent_clients(spark: SparkSession, source: Source, min_share: float = 0.001) -> DataFrame:
+    """Spot the cards, such as shared or group cards, that hold at least `min_share` of all reservations.
+
+    A frequent-items sketch names a short list that is sure to include them. A second pass counts that list exactly, so
+    no count is ever shuffled for the mass of ordinary clients.
+    """
+    bookings = open_tables(spark, source).reservations.select("client_id")
+    slots = math.ceil(1 / min_share) + 1
+    sketch = bookings.freqItems(["client_id"], support=1 / slots)
+    # The list has at most `slots` entries, which bounds the broadcast and the array below.
+    suspects = sketch.select(F.explode("client_id_freqItems").alias("suspect"))
+    return (
+        bookings.join(F.broadcast(suspects), F.col("client_id") == F.col("suspect"), "left")
+        .groupBy(F.col("suspect").alias("client_id"))
+        .agg(F.count("*").alias("estimated_count"))
+        .agg(
+            F.collect_list(F.struct("client_id", "estimated_count")).alias("counts"),
+            F.sum("estimated_count").alias("total_rows"),
+        )
+        .select(F.inline("counts"), "total_rows")
+        .where(F.isnotnull("client_id") & (F.col("estimated_count") / F.col("total_rows") >= min_share))
+    )

@@ -1,0 +1,105 @@
+"""Links between clients, between cards and between hostels."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from bunkflow.functions.dates import has_nights, nights
+from bunkflow.functions.text import phone_digits, plain_name
+from bunkflow.operators.graphs import connected_components, page_rank
+from bunkflow.operators.joins import join_parent
+from bunkflow.operators.ordered import with_preceding
+from bunkflow.operators.spans import join_days_within, merge_spans, with_run_start
+from bunkflow.plans.lodging import stays_in_hostels
+from bunkflow.sources.folders import materialize
+from bunkflow.sources.tables import Source, Tables, open_tables
+
+
+def roommate_pairs(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the pairs of clients who have shared a room, with the number of such nights, the first and the last.
+
+    A night counts once per pair, however many stays or rooms cover it. Two stays overlap exactly when one begins during
+    the other, so a stay is compared only with the arrivals around its own dates, never with a room's whole history.
+    """
+    presences = merge_spans(_placed_stays(open_tables(spark, source)), ["room_id", "client_id"])
+    arrivals = presences.withColumnsRenamed({"client_id": "newcomer", "start_date": "arrives", "end_date": "leaves"})
+    overlaps = (
+        join_days_within(presences, arrivals, ["room_id"], "arrives")
+        .where("start_date < arrives OR client_id < newcomer")
+        .select(
+            F.least("client_id", "newcomer").alias("client_a"),
+            F.greatest("client_id", "newcomer").alias("client_b"),
+            F.col("arrives").alias("start_date"),
+            F.least("end_date", "leaves").alias("end_date"),
+        )
+    )
+    return (
+        merge_spans(overlaps, ["client_a", "client_b"])
+        .groupBy("client_a", "client_b")
+        .agg(
+            F.sum(nights()).alias("shared_nights"),
+            F.min("start_date").alias("first_night"),
+            F.date_sub(F.max("end_date"), 1).alias("last_night"),
+        )
+    )
+
+
+def roommate_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the clients who are linked through shared rooms, directly or through others.
+
+    A group is named by its lowest client id, and clients who never shared a room are left out. No pairs are formed: all
+    guests in one unbroken run of overlapping stays belong together, so each is linked only to that run's lowest client.
+    """
+    stays = _placed_stays(open_tables(spark, source))
+    arrival_days = stays.groupBy("room_id", "start_date").agg(
+        F.max("end_date").alias("end_date"), F.min("client_id").alias("anchor")
+    )
+    anchors = with_run_start(arrival_days, ["room_id"]).select(
+        "room_id", "start_date", F.min("anchor").over(Window.partitionBy("room_id", "run_start")).alias("anchor")
+    )
+    links = join_parent(stays, anchors, ["room_id", "start_date"]).select("client_id", "anchor")
+    return connected_components(links).toDF("client_id", "group_id", "group_size")
+
+
+def duplicate_client_cards(spark: SparkSession, source: Source) -> DataFrame:
+    """Cluster the cards that probably belong to one guest. A cluster is named by its lowest card id.
+
+    Cards are linked by the same phone digits, or by the same name registered by the same employee, and links chain.
+    Each card is linked only to the lowest card with the same trait, so a much-used number adds one link per card.
+    """
+    cards = open_tables(spark, source).clients
+    name_at_desk = F.concat(F.col("employee_id").cast("string"), F.lit(":"), plain_name("full_name"))
+    traits = materialize(
+        cards.select("client_id", F.explode(F.array(phone_digits("phone"), name_at_desk)).alias("trait")).dropna()
+    )
+    anchors = traits.groupBy("trait").agg(F.min("client_id").alias("anchor"), F.count("*").alias("cards"))
+    links = join_parent(traits, anchors.where("cards > 1"), "trait").select("client_id", "anchor")
+    clusters = connected_components(links).withColumnRenamed("node", "client_id")
+    return cards.join(clusters, "client_id", "left").select(
+        "client_id",
+        F.coalesce("component", "client_id").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
+    )
+
+
+def hostel_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:
+    """Rank hostels by how strongly guests flow to them from other hostels, as the PageRank of those moves.
+
+    A move is two consecutive stays of one client in different hostels.
+    """
+    tables = open_tables(spark, source)
+    visits = stays_in_hostels(tables).select("client_id", "start_date", "accommodation_id", "hostel_id").dropna()
+    order = ["start_date", "accommodation_id"]
+    moves = materialize(
+        with_preceding(visits, ["client_id"], order, previous=(F.max, F.struct(*order, "hostel_id")))
+        .groupBy(F.col("previous.hostel_id").alias("origin"), F.col("hostel_id").alias("destination"))
+        .agg(F.count("*").alias("weight"))
+        .where("origin <> destination")
+    )
+    ranked = page_rank(tables.hostels.select(F.col("hostel_id").alias("node")), moves, damping)
+    for end, name in (("destination", "moves_in"), ("origin", "moves_out")):
+        ranked = ranked.join(moves.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias(name)), "node", "left")
+    return ranked.select(F.col("node").alias("hostel_id"), "moves_in", "moves_out", "score").fillna(0)
+
+
+def _placed_stays(tables: Tables) -> DataFrame:
+    return tables.stays.where(F.isnotnull("client_id") & F.isnotnull("room_id") & has_nights())

@@ -1,0 +1,51 @@
+"""Running counts. Spark keeps them as state, and each batch merges the totals that changed into a stored table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bunkflow.functions.dates import hour_start
+from bunkflow.sources.store import Store
+from bunkflow.sources.tables import open_tables, stream_table
+from bunkflow.streaming.runner import catch_up
+
+# A stateful query runs without adaptive execution, so a busy room is spread over this many join keys by hand.
+_ROOM_LANES = 16
+
+
+def stream_checkins_by_day(
+    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep each hostel's daily arrivals current in `checkins_by_day`. Stays in unknown rooms count under a null hostel."""
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(_ROOM_LANES - 1)))
+    rooms = open_tables(spark, source).rooms.select("room_id", "hostel_id", lanes.alias("lane"))
+    counts = (
+        stream_table(spark, source, "accommodation", files_per_batch)
+        .where(F.isnotnull("start_date"))
+        .withColumn("lane", F.pmod(F.hash("accommodation_id"), F.lit(_ROOM_LANES)))
+        .join(rooms, ["room_id", "lane"], "left")
+        .groupBy("hostel_id", F.col("start_date").alias("day"))
+        .agg(F.count("*").alias("number_of_guests"))
+    )
+    return _keep_current(counts, Store(spark, target), "checkins_by_day", ["hostel_id", "day"])
+
+
+def stream_request_counts(
+    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep the calls to the table service per hour, entity and verb current in `request_counts`, without redeliveries."""
+    counts = (
+        stream_table(spark, source, "api_request", files_per_batch)
+        .select("request_id", "sent_at", "entity", "verb")
+        .dropDuplicates(["request_id"])
+        .groupBy(hour_start("sent_at").alias("hour_start"), "entity", "verb")
+        .agg(F.count("*").alias("request_count"), F.max("sent_at").alias("last_sent_at"))
+    )
+    return _keep_current(counts, Store(spark, target), "request_counts", ["hour_start", "entity", "verb"])
+
+
+def _keep_current(totals: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataFrame:
+    table = store.table(name, totals.schema, key)
+    catch_up(totals, store, name, lambda changed, _: table.merge(changed))
+    return table.read_or_empty()

@@ -1,0 +1,48 @@
+"""Running a stream into a store."""
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bunkflow.sources.store import Store
+
+# State that no watermark evicts has to live on disk rather than on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def catch_up(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, str], None]) -> None:
+    """Call `handle(rows, batch_name)` for each batch of the input available now, in update mode.
+
+    A batch that was interrupted is handed over again under the same name, so `handle` must be safe to repeat.
+    """
+    with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
+        query = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
+            .foreachBatch(lambda rows, number: handle(rows, f"{name}.{number}"))
+            .trigger(availableNow=True)
+            .start()
+        )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just long enough for a starting query to copy them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
