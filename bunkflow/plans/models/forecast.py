@@ -32,7 +32,8 @@ _DAYS_PER_YEAR = 365.25
 # Growth and season cannot be told apart in a shorter history, which therefore gets the weekly pattern only.
 _SEASONAL_HISTORY_DAYS = 500
 
-_RIDGE_PENALTY = 1e-5
+# Every effect is pulled towards zero with the weight of this many arrivals, which tames a scant history.
+_PRIOR_ARRIVALS = 2
 
 
 def forecast_checkins(
@@ -65,7 +66,7 @@ def forecast_checkins(
             (total(F.when(age <= BASELINE_DAYS, F.col("actual"))) / BASELINE_DAYS).alias("baseline"),
         )
     )
-    chain = _forecast_chain(daily, cutoff, history["days"], horizon_days)
+    chain = _forecast_chain(daily, cutoff, horizon_days, history["days"], history["recent_arrivals"])
     rows = (
         hostels.select("*", F.posexplode(F.lit(chain)).alias("days_ahead", "chain"))
         .withColumn("day", F.date_add(F.lit(cutoff), F.col("days_ahead")))
@@ -80,14 +81,17 @@ def forecast_checkins(
     return stored.drop("baseline")
 
 
-def _forecast_chain(daily: DataFrame, cutoff: date, history_days: int, horizon_days: int) -> list[float]:
+def _forecast_chain(
+    daily: DataFrame, cutoff: date, horizon_days: int, history_days: int, recent_arrivals: float | None
+) -> list[float]:
     """The expected arrivals in the whole chain on each day of the horizon."""
     if not history_days:
         return [0.0] * horizon_days
     calendar = _calendar(daily.sparkSession, cutoff, history_days, horizon_days)
     totals = daily.groupBy("day").agg(F.sum("actual").alias("label"))
     past = calendar.where("offset < 0").join(totals, "day", "left").fillna(0, "label")
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4)
+    penalty = _PRIOR_ARRIVALS / max(recent_arrivals, 1)
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=penalty, tol=1e-4)
     model = regression.fit(materialize(past.withColumn("weight", _recency(-F.col("offset")))))
     ahead = model.transform(calendar.where("offset >= 0")).select("offset", "prediction")
     return [prediction for _, prediction in sorted(ahead.collect())]

@@ -68,7 +68,7 @@ def _with_segment(points: DataFrame, segments: int, seed: int) -> DataFrame:
     """Many clients have the very same habits, so the iterations run on the distinct points, weighted by their clients."""
     features = array_to_vector(F.array(*AXES))
     weighted, measured = materialize_measured(points.groupBy(*AXES).count(), points=F.count("*"))
-    if not measured["points"]:
+    if measured["points"] < 2:
         return points.withColumn("segment", F.lit(0))
     means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=60, tol=5e-3)
     model = means.fit(weighted.withColumn("features", features))

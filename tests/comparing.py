@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,6 +22,11 @@ def run_sql(folder: str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def source_rows(folder: str, table: str) -> list[dict]:
+    """A table of a source folder, read without Spark."""
+    return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
@@ -48,6 +54,11 @@ def without_keys(rows: DataFrame) -> DataFrame:
     return rows.drop(*(column for column in rows.columns if column.endswith("_key") and "date" not in column))
 
 
+def job_name(parameter) -> str:
+    """Names a test case after its job alone."""
+    return getattr(parameter, "__name__", "")
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple(map(_frozen, value.values()))
