@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bunkflow.functions.money import total
 from bunkflow.operators.joins import join_parent
+from bunkflow.operators.summaries import stack
 from bunkflow.sources.folders import materialize, materialize_measured
 
-_PASSES_PER_ORDERING = 4
-_WALK_STEPS_PER_PASS = 6
+_PASSES_PER_ORDERING = 3
+_WALK_STEPS_PER_PASS = 9
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,14 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     "In-database connected component analysis" (2020).
     """
     edges = materialize(_simplified(links.toDF("a", "b")))
-    renamings, edges_left = [], True
-    while edges_left:
-        names = materialize(_first_neighbours(edges, ordering=len(renamings) // _PASSES_PER_ORDERING))
+    renamings = []
+    while not renamings or not edges.isEmpty():
+        names = materialize(_new_names(edges, ordering=len(renamings) // _PASSES_PER_ORDERING))
         renamings.append(names)
-        for end in ("a", "b"):
-            edges = join_parent(edges, names.toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
-        edges, measured = materialize_measured(_simplified(edges), count=F.count("*"))
-        edges_left = measured["count"] > 0
+        renamed = join_parent(join_parent(edges, names.toDF("a", "new_a"), "a"), names.toDF("b", "new_b"), "b")
+        edges = materialize(_simplified(renamed.selectExpr("new_a AS a", "new_b AS b")))
 
     final = renamings.pop()
     for names in reversed(renamings):
@@ -46,39 +46,28 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
-    chances = materialize(
-        join_parent(edges, outflow, "origin").select(
-            "origin", "destination", (F.col("weight") / F.col("outflow") * damping).alias("chance")
-        )
-    )
     node_count = nodes.count()
     scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
     if not node_count:
         return scores
-
-    def arrivals(current: DataFrame, jumping: float) -> DataFrame:
-        walked = join_parent(chances, current.toDF("origin", "score"), "origin")
-        jumped = nodes.select("node", F.lit(jumping / node_count).alias("score"))
-        return jumped.union(walked.select("destination", F.col("score") * F.col("chance")))
+    outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
+    walks = join_parent(edges, outflow, "origin").selectExpr("origin AS node", "destination", "weight / outflow AS chance")
+    # A loop without a chance keeps every node in the result, and lets it see its score of the step before.
+    links = materialize(stack([walks, nodes.selectExpr("node", "node AS destination")]))
 
     # With any fixed amount of jumping, the steps converge to a multiple of the answer. So several steps can run as one
     # job, and the amount is only adjusted between jobs, to what would keep the total steady.
     jumping = 1 - damping
     while True:
-        for _ in range(_WALK_STEPS_PER_PASS - 1):
-            scores = arrivals(scores, jumping).groupBy("node").agg(F.sum("score").alias("score"))
-        before = materialize(scores)
-        last_step = (
-            arrivals(before, jumping)
-            .unionByName(before.toDF("node", "before"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("score").alias("score"), (F.sum("score") - F.sum("before")).alias("change"))
+        score = damping * total(F.col("score") * F.col("chance")) + jumping / node_count
+        change = score - F.sum(F.when(F.isnull("chance"), F.col("score")))
+        for _ in range(_WALK_STEPS_PER_PASS):
+            arrived = join_parent(links, scores, "node").groupBy(F.col("destination").alias("node"))
+            scores = arrived.agg(score.alias("score"), change.alias("change"))
+        stored, sums = materialize_measured(
+            scores, total=F.sum("score"), growth=F.sum("change"), movement=F.sum(F.abs("change"))
         )
-        after, sums = materialize_measured(
-            last_step, total=F.sum("score"), growth=F.sum("change"), movement=F.sum(F.abs("change"))
-        )
-        scores = after.select("node", (F.col("score") / sums["total"]).alias("score"))
+        scores = stored.select("node", (F.col("score") / sums["total"]).alias("score"))
         if 2 * damping / (1 - damping) * sums["movement"] / sums["total"] <= tolerance:
             return scores
         jumping = (jumping - sums["growth"]) / (sums["total"] - sums["growth"])
@@ -88,12 +77,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _first_neighbours(edges: DataFrame, ordering: int) -> DataFrame:
-    """Ordering 0 is by id, which folds a star around its lowest id at once. Later ones are shuffled, to fold chains."""
+def _new_names(edges: DataFrame, ordering: int) -> DataFrame:
+    """Each `node` with the `name` that its first neighbour chose, which covers two hops for a join on nodes alone.
+
+    Ordering 0 is by id, which folds a star around its lowest id at once. Later ones are shuffled, to fold long chains.
+    """
 
     def place(node: str) -> Column:
         return F.xxhash64(F.lit(ordering), node) if ordering else F.col(node)
 
     first = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("name"))
-    return offers.groupBy("node").agg(F.min_by("name", place("name")).alias("name"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
+    chosen = offers.groupBy("node").agg(F.min_by("first", place("first")).alias("first"))
+    return join_parent(chosen, chosen.toDF("first", "name"), "first").drop("first")

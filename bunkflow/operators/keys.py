@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Keys are handed out by this many independent counters. A trillion rows put a million on each.
@@ -24,6 +24,14 @@ def with_surrogate_key(rows: DataFrame, name: str, identity: Sequence[str], afte
     return counted.select((turn * KEY_COUNTERS + F.col("_counter") + (after + 1)).alias(name), *rows.columns)
 
 
+def key_of_id(id_column: str) -> Column:
+    """A surrogate key for a table that holds each `bigint` id only once, at no cost in shuffles or lookups.
+
+    On a single 64-bit value every step of xxHash64 can be undone, so different ids never share a key.
+    """
+    return F.xxhash64(id_column)
+
+
 def greatest_key(rows: DataFrame, column: str) -> int:
     """The greatest value of a key column, or 0 if there are no rows."""
     return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]

@@ -1,11 +1,11 @@
 """Calculations that follow an order, over a whole table or over groups of any size.
 
-A window puts each group in one task. Here the rows are instead range-partitioned into slices of equal size, whatever
-their groups, and each slice receives a small summary of the slices before it. The slices are written out because range
+A window puts each group in one task. A whole table or a large group is instead range-partitioned into slices of equal
+size, and each slice receives a small summary of the slices before it. The slices are written out because range
 boundaries come from a sample, and both passes must see the same ones.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,10 @@ from bunkflow.sources.folders import materialize
 # `monotonically_increasing_id` holds the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
-Aggregate = Callable[[Column | str], Column]
+# A group of up to this many rows is never worth slicing.
+SMALL_GROUP_ROWS = 20_000
+
+Measure = tuple[Callable[[Column | str], Column], Column]
 
 # How two partial results of each supported aggregate combine. Either may be null.
 _COMBINE = {
@@ -39,39 +42,49 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) ->
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: tuple[Aggregate, Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
     """Add, for each measure, an aggregate over the earlier rows of the row's group; null if there are none.
 
     A measure is a pair of `F.sum`, `F.min` or `F.max` and the value to aggregate. Keys must not be null, and `order`
-    must leave no ties within a group.
+    must leave no ties within a group. `rows` is read several times, so it should be cheap to read.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-
-    slices_of_group = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_slices = slices_of_group.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()))
-        .select(
-            *keys,
-            "_slice",
-            F.row_number().over(slices_of_group).alias("_part"),
-            *(aggregate(name).over(earlier_slices).alias(name) for name, (aggregate, _) in measures.items()),
-        )
-        .where(F.col("_part") > 1)
-    )
-
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = [
-        _COMBINE[aggregate](F.col(name), aggregate(value).over(earlier_rows)).alias(name)
-        for name, (aggregate, value) in measures.items()
-    ]
-    # Only one group can continue into a slice, so `carried` has fewer rows than there are partitions.
-    return sliced.join(F.broadcast(carried), [*keys, "_slice"], "left").select(*rows.columns, *totals)
+    if not keys:
+        return _by_slices(rows, keys, order, measures)
+    # Outside the largest `partitions` groups, no group can be larger than an average partition.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > SMALL_GROUP_ROWS)
+    largest = sizes.orderBy(F.desc("_rows")).limit(partitions).toArrow()
+    if not largest:
+        return rows.withColumns(_by_window(keys, order, measures))
+    large = F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema))
+    windowed = rows.join(large, list(keys), "left_anti").withColumns(_by_window(keys, order, measures))
+    sliced = _by_slices(rows.join(large, list(keys), "left_semi"), keys, order, measures)
+    return windowed.unionByName(sliced).select(*rows.columns, *measures)
 
 
 def with_rank(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add the row's place within its group: 1, 2, 3, ..."""
     counted = with_preceding(rows, keys, order, **{name: (F.sum, F.lit(1))})
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+
+
+def _by_window(
+    keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
+) -> dict[str, Column]:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {name: aggregate(value).over(earlier) for name, (aggregate, value) in measures.items()}
+
+
+def _by_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    part = [*keys, "_slice"]
+    totals = sliced.groupBy(part).agg(*(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()))
+    of_totals = {name: (aggregate, F.col(name)) for name, (aggregate, _) in measures.items()}
+    # Each row starts a group or a slice, and there are at most as many of either as there are partitions.
+    carried = F.broadcast(totals.withColumns(_by_window(keys, ["_slice"], of_totals)))
+    inside = _by_window(part, order, measures)
+    combined = (_COMBINE[aggregate](F.col(name), inside[name]).alias(name) for name, (aggregate, _) in measures.items())
+    return sliced.join(carried, part).select(*rows.columns, *combined)

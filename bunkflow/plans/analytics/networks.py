@@ -87,8 +87,8 @@ def hostel_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85)
     A move is two consecutive stays of one client in different hostels.
     """
     tables = open_tables(spark, source)
-    visits = stays_in_hostels(tables).select("client_id", "start_date", "accommodation_id", "hostel_id").dropna()
     order = ["start_date", "accommodation_id"]
+    visits = materialize(stays_in_hostels(tables).select("client_id", *order, "hostel_id").dropna())
     moves = materialize(
         with_preceding(visits, ["client_id"], order, previous=(F.max, F.struct(*order, "hostel_id")))
         .groupBy(F.col("previous.hostel_id").alias("origin"), F.col("hostel_id").alias("destination"))

@@ -6,18 +6,14 @@ from pyspark.sql import functions as F
 from bunkflow.functions.dates import date_key, nights
 from bunkflow.functions.money import line_cost
 from bunkflow.operators.joins import join_parent
-from bunkflow.operators.keys import number_copies, with_surrogate_key
+from bunkflow.operators.keys import key_of_id, number_copies, with_surrogate_key
 from bunkflow.plans.lodging import priced_services, with_conversion
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.tables import Tables
 
 
 def stay_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    return with_surrogate_key(unkeyed_stay_rows(tables, warehouse), "accommodation_key", ["accommodation_id"])
-
-
-def unkeyed_stay_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """The stay fact without its own key.
+    """One row per stay whose client, employee, room, hostel, comfort class and inferred bed are in the warehouse.
 
     The room is charged once per stay. `total_service_cost`, and with it `total_cost`, multiplies each quantity by the
     *id* of the service's price, as the chain's warehouse always has. `resolved_service_cost` uses the amount.
@@ -39,8 +35,13 @@ def unkeyed_stay_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
     stays = with_room_and_seat(tables.stays.join(costs, "accommodation_id", "left"), rooms, tables)
     stays = join_parent(stays, warehouse.keys("dim_seat"), "seat_id")
     stays = join_parent(stays, clients, "client_id").fillna(0, ["total_service_cost", "resolved_service_cost"])
-    billed = stays.withColumn("total_cost", F.col("base_price") + F.col("total_service_cost"))
-    return _with_period(billed).select(MODEL["fact_accommodation"].columns[1:])
+    billed = stays.withColumns(
+        {
+            "accommodation_key": key_of_id("accommodation_id"),
+            "total_cost": F.col("base_price") + F.col("total_service_cost"),
+        }
+    )
+    return _with_period(billed).select(MODEL["fact_accommodation"].columns)
 
 
 def with_room_and_seat(stays: DataFrame, rooms: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
 from bunkflow.operators.batches import keep_keys
-from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.parallel import together
 from bunkflow.plans.requests.merging import LiveTable
-from bunkflow.plans.warehouse.facts import unkeyed_stay_rows
+from bunkflow.plans.warehouse.facts import stay_rows
 from bunkflow.plans.warehouse.loading import load_tables
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.folders import materialize
@@ -63,16 +62,14 @@ def _changed_stays(warehouse: Warehouse, tables: Tables, now: datetime, fact: st
 
 def _refresh_stays(warehouse: Warehouse, changed: Tables, touched: DataFrame) -> DataFrame:
     """Merge the differences into the stay fact, and return them as fact rows with their `change_type`."""
-    key, _, *values = MODEL["fact_accommodation"].columns
-    stored = warehouse["fact_accommodation"]
-    old = keep_keys(stored, touched, _STAY).select(*_STAY, key, F.struct(*values).alias("old"))
-    new = unkeyed_stay_rows(changed, warehouse).select(*_STAY, F.struct(*values).alias("new"))
-    different = old.join(new, _STAY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    key, stay_id, *values = MODEL["fact_accommodation"].columns
+    old = keep_keys(warehouse["fact_accommodation"], touched, _STAY).select(key, stay_id, F.struct(*values).alias("old"))
+    new = stay_rows(changed, warehouse).select(F.col(key).alias("new_key"), stay_id, F.struct(*values).alias("new"))
     change_type = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     differences = materialize(
-        with_surrogate_key(different, "unused_key", _STAY, after=greatest_key(stored, key)).select(
-            F.coalesce(key, "unused_key").alias(key), *_STAY, "new.*", change_type.alias("change_type")
-        )
+        old.join(new, stay_id, "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(F.coalesce(key, "new_key").alias(key), stay_id, "new.*", change_type.alias("change_type"))
     )
     marked = differences.withColumn(DELETED, F.col("change_type") == "deleted")
     warehouse.table("fact_accommodation").merge(marked.drop("change_type"))

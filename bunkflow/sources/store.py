@@ -13,7 +13,7 @@ reader is never disturbed by a writer. A table takes one writer at a time.
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -72,9 +72,9 @@ class StoredTable:
         versions = self._current_versions()
         if not versions:
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        if any(version.kind == "merge" for version in versions[1:]):
-            return self._read_merged(versions)
-        return self._live(self._scan([version.path for version in versions]))
+        if any(version.kind == "merge" for version in versions):
+            return self._read_merged(versions).where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_layer")
+        return self._scan([version.path for version in versions])
 
     def read_or_empty(self) -> DataFrame:
         """The table, or no rows of its declared schema if nothing has been written yet."""
@@ -86,7 +86,7 @@ class StoredTable:
         first = next((version for version in self._versions() if self._finished(version.path)), None)
         if first is None:
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        return self._live(self._scan([first.path]))
+        return self._scan([first.path])
 
     def current_paths(self) -> list[str]:
         """The folders that make up the table. Any other subfolder is superseded or unfinished."""
@@ -120,7 +120,7 @@ class StoredTable:
     def merge(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace the stored rows that share a key with `rows`, and add the rest. A named batch is stored only once.
 
-        Where the optional column `DELETED` is true, the key is removed instead.
+        A row whose optional column `DELETED` is true removes the stored rows with its key, and is not added itself.
         """
         self._require_key()
         self._write(rows, "merge", batch)
@@ -139,35 +139,37 @@ class StoredTable:
             writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
             logger.info("wrote %s", path)
-        return self._live(self._scan([path]))
+        return self._scan([path])
 
     def _read_merged(self, versions: list[Version]) -> DataFrame:
         """Each merge starts a layer, and hides the rows that have one of its keys in all earlier layers."""
-        self._require_key()
         layers: list[list[str]] = []
         for version in versions:
             if version.kind == "merge" or not layers:
                 layers.append([])
             layers[-1].append(version.path)
-        rows = [self._scan(paths).withColumn("_layer", F.lit(layer)) for layer, paths in enumerate(layers)]
-        keys = [self._scan(paths[:1]).withColumn("_layer", F.lit(layer)) for layer, paths in enumerate(layers) if layer]
-        hidden = [F.col("old._layer") < F.col("new._layer")]
-        hidden += [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in self.key]
-        old, new = reduce(DataFrame.union, rows).alias("old"), reduce(DataFrame.union, keys).alias("new")
-        return self._live(old.join(new, hidden, "left_anti").drop("_layer"))
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        """The rows of some versions with the `DELETED` column, which reads as null where it was not written."""
+        if len(layers) == 1:
+            return self._scan(layers[0], with_deleted=True)
+        self._require_key()
+
+        def stacked(paths_by_layer: Mapping[int, list[str]]) -> DataFrame:
+            scans = (self._scan(paths, True).withColumn("_layer", F.lit(n)) for n, paths in paths_by_layer.items())
+            return reduce(DataFrame.union, scans)
+
+        old = stacked(dict(enumerate(layers))).alias("old")
+        new = stacked({number: paths[:1] for number, paths in enumerate(layers) if number}).alias("new")
+        hidden = " AND ".join(["old._layer < new._layer", *(f"old.{column} <=> new.{column}" for column in self.key)])
+        return old.join(new, F.expr(hidden), "left_anti")
+
+    def _scan(self, paths: list[str], with_deleted: bool = False) -> DataFrame:
+        """The rows of some versions. The `DELETED` column, if asked for, is null where it was not written."""
         reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         if self.schema is None:
             self.schema = reader.load(paths).drop(DELETED).schema
-        elif isinstance(self.schema, str):
-            self.schema = StructType.fromDDL(self.schema)
-        return reader.schema(StructType(list(self.schema)).add(DELETED, "boolean")).load(paths)
-
-    @staticmethod
-    def _live(rows: DataFrame) -> DataFrame:
-        return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        if not with_deleted:
+            return reader.schema(self.schema).load(paths)
+        fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return reader.schema(StructType(list(fields)).add(DELETED, "boolean")).load(paths)
 
     def _versions(self) -> list[Version]:
         matches = (_VERSION_NAME.fullmatch(name) for name in folders.child_names(self.spark, self.folder))
