@@ -4,7 +4,7 @@ Fields are parsed as variants, which keep what a typed `from_json` loses: whethe
 whether `2` was sent as a number or as a string.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,24 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def read_payload(payload: str, fields: Mapping[str, str]) -> Column:
+    """A struct of what a payload holds for some fields, which are given with their types; null without a payload.
+
+    It has `is_object`, each field's `typed_value`, and `<field>_fits`: true for a value of the right type or an
+    explicit null, false for any other value, and null if the field is absent.
+    """
+
+    def contents(body: Column) -> Column:
+        members = [body.isNotNull().alias("is_object")]
+        for name, data_type in fields.items():
+            sent, value = body[name], typed_value(body[name], data_type)
+            fits = F.when(sent.isNotNull(), F.is_variant_null(sent) | value.isNotNull())
+            members += [value.alias(name), fits.alias(f"{name}_fits")]
+        return F.struct(*members)
+
+    return F.when(F.isnotnull(payload), _using(json_object(payload, fields), contents))
+
+
 def json_object(payload: str, fields: Iterable[str]) -> Column:
     """A struct with one variant per field, or null unless the payload is exactly one valid JSON object.
 
@@ -28,7 +46,7 @@ def json_object(payload: str, fields: Iterable[str]) -> Column:
         intact = (F.size(pair) == 2) & (F.get(pair, 1)["_checksum"].try_cast("bigint") == checksum)
         return F.when(intact, F.get(pair, 0))
 
-    return F.transform(F.array(parsed), head_if_intact)[0]
+    return _using(parsed, head_if_intact)
 
 
 def typed_value(field: Column, data_type: str) -> Column:
@@ -45,3 +63,8 @@ def typed_value(field: Column, data_type: str) -> Column:
     if data_type == "string":
         return text
     raise ValueError(f"payloads carry no values of type {data_type}")
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """`expression(value)`, with `value` worked out once however often the expression refers to it."""
+    return F.transform(F.array(value), expression)[0]

@@ -1,9 +1,9 @@
 """The jobs that the command line offers."""
 
-from bunkflow.plans.analytics import beds, estimates, guests, networks, services
-from bunkflow.plans.audits import conflicts, integrity
+from bunkflow.plans.analytics import beds, estimates, guests, networks, services, timelines
+from bunkflow.plans.audits import conflicts, integrity, repairs
 from bunkflow.plans.documents import migration, summaries
-from bunkflow.plans.generation import dataset
+from bunkflow.plans.generation import dataset, traffic
 from bunkflow.plans.models import conversion, forecast, offers, segments
 from bunkflow.plans.reports import export, lookups, overviews
 from bunkflow.plans.requests import merging, parsing
@@ -40,10 +40,12 @@ JOBS = (
     copying.stage_source_tables,
     copying.export_table_json,
     copying.copy_source_database,
+    copying.compare_snapshots,
     # Request log
     parsing.validate_requests,
     merging.merge_stay_changes,
     merging.apply_requests,
+    merging.lookup_at_request_time,
     # Warehouse
     loading.dim_client,
     loading.dim_employee,
@@ -57,8 +59,10 @@ JOBS = (
     loading.fact_service_usage,
     loading.build_warehouse,
     loading.resume_warehouse_load,
+    loading.publish_warehouse,
     history.merge_client_history,
     refresh.refresh_stay_facts,
+    refresh.refresh_all_facts,
     revenue.revenue_rollup,
     revenue.revenue_by_day_type,
     # Documents
@@ -70,6 +74,7 @@ JOBS = (
     migration.doc_accommodation,
     migration.stay_services,
     migration.build_documents,
+    migration.export_documents,
     summaries.seat_summary_from_documents,
     summaries.service_sales_from_documents,
     # Synthetic data
@@ -84,6 +89,7 @@ JOBS = (
     dataset.gen_accommodations,
     dataset.gen_service_usage,
     dataset.gen_dataset,
+    traffic.gen_requests,
     # Audits
     integrity.audit_references,
     integrity.audit_booking_rules,
@@ -91,16 +97,22 @@ JOBS = (
     integrity.reconcile_service_costs,
     conflicts.overbooked_rooms,
     conflicts.double_booked_seats,
+    conflicts.duplicate_stays,
+    repairs.quarantine_orphans,
     # Analytics
     beds.eligible_seats,
     beds.free_seats_for_dates,
     beds.monthly_occupancy,
     beds.assign_seats_to_stays,
+    timelines.front_desk_sheet,
+    timelines.room_vacancies,
+    timelines.client_trips,
     guests.client_lifetime_value,
     guests.cohort_retention,
     guests.reservation_conversion_rates,
     services.top_services_per_hostel,
     services.service_bundles,
+    services.prices_to_renew,
     estimates.approx_distinct_guests,
     estimates.approx_bill_quantiles,
     estimates.approx_frequent_clients,

@@ -51,7 +51,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     if not node_count:
         return scores
     outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
-    walks = join_parent(edges, outflow, "origin").selectExpr("origin AS node", "destination", "weight / outflow AS chance")
+    weighed = join_parent(edges, outflow, "origin")
+    walks = weighed.selectExpr("origin AS node", "destination", "weight / outflow AS chance")
     # A loop without a chance keeps every node in the result, and lets it see its score of the step before.
     links = materialize(stack([walks, nodes.selectExpr("node", "node AS destination")]))
 

@@ -1,10 +1,13 @@
 """Many-to-one joins that tolerate hot keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most stored bytes that `join_catalogue` broadcasts.
+CATALOGUE_BYTES = 8 << 20
+
 
 def join_parent(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to the one parent with their key, where a single parent may own a large share of the rows.
@@ -19,19 +22,22 @@ def join_parent(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], ho
     return rows.join(parents.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def join_catalogue(rows: DataFrame, catalogue: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """`join_parent` for a table that is normally tiny, and has too few keys to spread a shuffle over.
+
+    It is broadcast if its files are small, even in a session that has switched automatic broadcasts off.
+    """
+    stored_bytes = catalogue._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes <= CATALOGUE_BYTES:
+        return rows.join(F.broadcast(catalogue), on, how)
+    return join_parent(rows, catalogue, on, how)
+
+
 def with_match(rows: DataFrame, others: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a never-null `flag` that tells whether `others` has the row's key. No row is multiplied."""
-    present = others.select(on).distinct().withColumn(flag, F.lit(True))
-    return join_parent(rows, present, on, "left").fillna(False, flag)
-
+    return join_parent(rows, marked(others.select(on).distinct(), flag), on, "left").fillna(False, flag)
 
-def with_dangling(rows: DataFrame, parent_ids: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `dangling`: whether any of the given columns is null or holds an id that its parent lacks.
 
-    `parent_ids` maps a column of `rows` to a one-column frame of unique ids.
-    """
-    dangling = F.lit(False)
-    for column, ids in parent_ids.items():
-        rows = join_parent(rows, ids.toDF(column).withColumn(f"_has_{column}", F.lit(True)), column, "left")
-        dangling |= F.col(f"_has_{column}").isNull()
-    return rows.withColumn("dangling", dangling).drop(*(f"_has_{column}" for column in parent_ids))
+def marked(rows: DataFrame, flag: str) -> DataFrame:
+    """Rows with a constant `flag`, which an outer join turns to null where they are missing."""
+    return rows.withColumn(flag, F.lit(True))

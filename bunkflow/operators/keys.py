@@ -15,9 +15,9 @@ COPIES_PER_CHUNK = 4096
 def with_surrogate_key(rows: DataFrame, name: str, identity: Sequence[str], after: int = 0) -> DataFrame:
     """Put first a key above `after` that is unique and depends only on the rows, not on their order or partitioning.
 
-    `identity` must be unique. Each row is hashed to a counter, and counter `c` hands out `c`, `c + KEY_COUNTERS` and
-    so on. That takes one evenly spread shuffle and no global sort, and unlike a plain hash it cannot collide. Keys
-    have gaps.
+    Each row is hashed by its `identity` to a counter, and counter `c` hands out `c`, `c + KEY_COUNTERS` and so on.
+    That takes one evenly spread shuffle and no global sort, and unlike a plain hash it cannot collide. Keys have gaps.
+    Rows that may have masses of copies should go through `number_copies` first.
     """
     counted = rows.withColumn("_counter", F.pmod(F.xxhash64(*identity), F.lit(KEY_COUNTERS)))
     turn = F.row_number().over(Window.partitionBy("_counter").orderBy(*identity)).cast("bigint") - 1

@@ -49,18 +49,9 @@ def with_preceding(
     A measure is a pair of `F.sum`, `F.min` or `F.max` and the value to aggregate. Keys must not be null, and `order`
     must leave no ties within a group. `rows` is read several times, so it should be cheap to read.
     """
-    if not keys:
-        return _by_slices(rows, keys, order, measures)
-    # Outside the largest `partitions` groups, no group can be larger than an average partition.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > SMALL_GROUP_ROWS)
-    largest = sizes.orderBy(F.desc("_rows")).limit(partitions).toArrow()
-    if not largest:
-        return rows.withColumns(_by_window(keys, order, measures))
-    large = F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema))
-    windowed = rows.join(large, list(keys), "left_anti").withColumns(_by_window(keys, order, measures))
-    sliced = _by_slices(rows.join(large, list(keys), "left_semi"), keys, order, measures)
-    return windowed.unionByName(sliced).select(*rows.columns, *measures)
+    ordinary, large = split_off_large_groups(rows, keys)
+    windowed = ordinary.withColumns(_by_window(keys, order, measures))
+    return windowed if large is None else windowed.union(_by_slices(large, keys, order, measures))
 
 
 def with_rank(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -69,6 +60,22 @@ def with_rank(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[C
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
+def split_off_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit a task, and those of the other groups, or None if there are none.
+
+    At most one group per shuffle partition is split off, which bounds their list. No group outside the largest that
+    many can be larger than an average partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > SMALL_GROUP_ROWS)
+    largest = sizes.orderBy(F.desc("_rows")).limit(partitions).toArrow()
+    if not largest:
+        return rows, None
+    large_keys = F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema))
+    ordinary, large = (rows.join(large_keys, list(keys), how).select(rows.columns) for how in ("anti", "semi"))
+    return ordinary, large
+
+
 def _by_window(
     keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> dict[str, Column]:

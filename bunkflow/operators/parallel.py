@@ -1,24 +1,43 @@
 """Submitting independent Spark jobs together, so that a small one does not leave the cluster idle."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from concurrent.futures import Future, ThreadPoolExecutor
+from graphlib import TopologicalSorter
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions side by side, in the caller's job group. All finish before the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+def for_each(
+    spark: SparkSession,
+    items: Iterable[Item],
+    action: Callable[[Item], Result],
+    after: Callable[[Item], Iterable[Item]] = lambda _: (),
+) -> dict[Item, Result]:
+    """Run `action(item)` for all items side by side, in the caller's job group, and return the results by item.
+
+    An item waits for those of the others that `after(item)` names, and is not started if one of them fails. Whatever
+    has started is finished before a failure is raised.
+    """
+    items = list(items)
+    awaited = {item: [other for other in after(item) if other in items] for item in items}
+    futures: dict[Item, Future] = {}
+
+    def run(item: Item) -> Result:
+        for other in awaited[item]:
+            futures[other].result()
+        return action(item)
 
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+        for item in TopologicalSorter(awaited).static_order():
+            futures[item] = pool.submit(inheritable_thread_target(spark)(run), item)
+    return {item: futures[item].result() for item in items}
 
-def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Result]:
-    """Run `action(name)` for all names side by side, and return the results by name."""
-    names = list(names)
-    return dict(zip(names, together(spark, *(partial(action, name) for name in names))))
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the actions side by side, and return their results in order."""
+    return list(for_each(spark, range(len(actions)), lambda index: actions[index]()).values())

@@ -1,25 +1,40 @@
 """Operators on spans of nights, given as `start_date` (included) and `end_date` (not included).
 
-Spans are never expanded night by night. Rows are aggregated per key and day before any window runs, so a window holds
-at most one row per calendar day, however many rows share its key.
+Rows are aggregated per key and day before any window runs, so a window holds at most one row per calendar day, however
+many rows share its key.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunkflow.functions.dates import has_nights
+from bunkflow.functions.dates import has_nights, nights
 
 # Range joins meet on blocks of 2 ** BLOCK_BITS days, about the length of a long ordinary stay.
 BLOCK_BITS = 4
 
 
+def clip_spans(spans: DataFrame, first: date, end: date) -> DataFrame:
+    """The parts of the spans that lie in the nights from `first` up to, not including, `end`."""
+    inside = spans.where(has_nights() & (F.col("end_date") > first) & (F.col("start_date") < end))
+    return inside.withColumns(
+        {"start_date": F.greatest("start_date", F.lit(first)), "end_date": F.least("end_date", F.lit(end))}
+    )
+
+
+def each_night(spans: DataFrame, name: str) -> DataFrame:
+    """One row per span and night, with the night's date in `name`. Spans can last for decades, so clip them first."""
+    numbered = spans.where(has_nights()).withColumn(name, F.explode(F.sequence(F.lit(0), nights() - 1)))
+    return numbered.withColumn(name, F.date_add("start_date", F.col(name)))
+
+
 def with_run_start(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `run_start`, the first day of the run that a span belongs to.
 
-    A run is a chain of spans, each of which shares a night with an earlier one. Spans that merely touch are not chained.
-    `starts` has one row per key and `start_date`.
+    A run is a chain of spans, each of which shares a night with an earlier one. Spans that merely touch are not
+    chained. `starts` has one row per key and `start_date`.
     """
     in_order = Window.partitionBy(*keys).orderBy("start_date")
     reach = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -19,14 +19,18 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select()
 
 
+def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
+    """One row per value. Stacked under other rows before they are grouped, it gives even an empty group its row."""
+    return one_row(spark).select(F.explode(F.lit(list(values))).alias(column))
+
+
 def tally(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per part, even an empty one: its name in `label`, and the sum of each column, with true counting 1."""
     rows = stack(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
-    names = one_row(rows.sparkSession).select(F.explode(F.lit(list(parts))).alias(label))
     sums = [total(F.col(column).cast("bigint")).alias(column) for column in rows.columns if column != label]
-    return stack([rows, names]).groupBy(label).agg(*sums)
+    return stack([rows, labels(rows.sparkSession, label, parts)]).groupBy(label).agg(*sums)
 
 
 def row_counts(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its name in `label`, and its `row_count`."""
-    return tally(label, {name: rows.select(F.lit(1).alias("row_count")) for name, rows in tables.items()})
+    return tally(label, {name: rows.selectExpr("1 AS row_count") for name, rows in tables.items()})

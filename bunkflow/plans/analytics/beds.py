@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from datetime import date, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import CALENDAR_END, CALENDAR_START
@@ -13,10 +13,11 @@ from bunkflow.functions.dates import has_nights
 from bunkflow.functions.money import total
 from bunkflow.functions.rules import GENDERS, MIXED, room_suits
 from bunkflow.operators.joins import join_parent, with_match
-from bunkflow.operators.ordered import with_rank
-from bunkflow.operators.spans import headcounts
+from bunkflow.operators.ordered import split_off_large_groups, with_rank
+from bunkflow.operators.parallel import together
+from bunkflow.operators.spans import clip_spans, headcounts
 from bunkflow.operators.summaries import stack
-from bunkflow.plans.lodging import stays_in_hostels
+from bunkflow.plans.lodging import stays_in_hostels, with_comfort
 from bunkflow.sources.tables import Source, open_tables
 
 # Beds are spread over this many join keys per room type.
@@ -60,7 +61,7 @@ def free_seats_for_dates(
     each_gender = F.explode(F.lit(list(GENDERS)))
     free = F.when(~F.col("occupied"), F.col("unreserved"))
     offers = (
-        join_parent(rooms, tables.comforts, "comfort_id", "left")
+        with_comfort(rooms, tables, "left")
         .withColumn("gender", each_gender)
         .where(room_suits(F.col("gender")))
         .groupBy("hostel_id", "gender")
@@ -82,13 +83,7 @@ def monthly_occupancy(
     `occupancy` is null for a hostel without seat rows, and above 1 for an overbooked one.
     """
     tables = open_tables(spark, source)
-    stays = stays_in_hostels(tables).where(has_nights())
-    clipped = stays.withColumns(
-        {
-            "start_date": F.greatest("start_date", F.lit(first_night)),
-            "end_date": F.least("end_date", F.lit(last_night + timedelta(days=1))),
-        }
-    )
+    clipped = clip_spans(stays_in_hostels(tables), first_night, last_night + timedelta(days=1))
     first_month = F.trunc("start_date", "month")
     further_months = F.months_between(F.trunc(F.date_sub("end_date", 1), "month"), first_month).cast("int")
     nights_in_month = F.datediff(
@@ -116,45 +111,58 @@ def assign_seats_to_stays(spark: SparkSession, source: Source) -> DataFrame:
     Stays are served by start date and then id. A bed is free again on the day its guest leaves.
 
     Each choice depends on the earlier ones, so a room has to be swept in order. But a room can take in no more guests
-    on one day than it has beds, and later arrivals of that day are left out of the sweep. That bounds a room's sweep by
-    its beds times the days of its history, however many stays name it.
+    on one day than it has beds. In a very busy room, the later arrivals of each day are therefore turned away before
+    the sweep. That bounds a sweep by the room's beds times the days of its history, however many stays name it.
     """
     tables = open_tables(spark, source)
     seats = tables.seats.where(F.isnotnull("room_id"))
     beds = seats.groupBy("room_id").agg(F.count("*").alias("beds"))
     stays = tables.stays.where(F.isnotnull("room_id") & has_nights()).drop("client_id")
-    place_in_queue = F.row_number().over(Window.partitionBy("room_id", "start_date").orderBy("accommodation_id"))
-    queued = join_parent(stays, beds, "room_id", "left").withColumn("has_chance", place_in_queue <= F.col("beds"))
+    (hopeful, turned_away), numbered_seats = together(
+        spark, lambda: _cut_queues(stays, beds), lambda: with_rank(seats, "bed", ["room_id"], ["seat_id"])
+    )
+    seated = join_parent(_first_fit(hopeful, beds), numbered_seats, ["room_id", "bed"], "left")
+    return stack([seated, turned_away]).select("accommodation_id", "room_id", "seat_id")
+
 
-    swept = _first_fit(queued.where("has_chance"))
-    seated = join_parent(swept, with_rank(seats, "bed", ["room_id"], ["seat_id"]), ["room_id", "bed"], "left")
-    return stack([seated, queued.where("has_chance IS NOT TRUE")]).select("accommodation_id", "room_id", "seat_id")
+def _cut_queues(stays: DataFrame, beds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split stays into those to sweep, and those of very busy rooms that come too late in their day to get a bed."""
+    ordinary, busy = split_off_large_groups(stays, ["room_id"])
+    if busy is None:
+        return ordinary, stays.where(F.lit(False))
+    queues = with_rank(busy, "place", ["room_id", "start_date"], ["accommodation_id"])
+    queued = join_parent(queues, beds, "room_id", "left").fillna(0, "beds")
+    return ordinary.union(queued.where("place <= beds").select(stays.columns)), queued.where("place > beds")
 
 
-def _first_fit(stays: DataFrame) -> DataFrame:
-    """Give stays the lowest free `bed` number from 1 to their room's `beds`. Only the beds in use are held in memory."""
+def _first_fit(stays: DataFrame, beds: DataFrame) -> DataFrame:
+    """Give stays the lowest free `bed` number, from 1 to their room's `beds`. Only beds in use are held in memory."""
 
     # Nested so that it is shipped with the job, and executors need not have this package installed.
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_room, vacated, taken = None, [], []
+        current_room, capacity, vacated, taken = None, 0, [], []
         for batch in batches:
             chosen = []
-            for room, beds, start, end in zip(*(batch[name].to_numpy().tolist() for name in batch.schema.names[1:])):
+            for room, room_beds, start, end in zip(*(column.to_numpy().tolist() for column in batch.columns[1:])):
                 if room != current_room:
-                    current_room, vacated, taken = room, [], []
+                    current_room, capacity, vacated, taken = room, room_beds, [], []
                 while taken and taken[0][0] <= start:
                     heapq.heappush(vacated, heapq.heappop(taken)[1])
                 bed = None
-                if len(taken) < beds:
+                if len(taken) < capacity and start < end:
                     bed = heapq.heappop(vacated) if vacated else len(taken) + 1
                     heapq.heappush(taken, (end, bed))
                 chosen.append(bed)
             yield batch.select(["accommodation_id", "room_id"]).append_column("bed", pa.array(chosen, pa.int64()))
 
+    # A room's number of beds travels as a row ahead of its stays, which saves joining it to each of them.
+    days = {"start": F.unix_date("start_date"), "end": F.unix_date("end_date")}
     return (
-        stays.select("accommodation_id", "room_id", "beds", F.unix_date("start_date"), F.unix_date("end_date"))
-        .toDF("accommodation_id", "room_id", "beds", "start", "end")
+        stack([stays.withColumns(days), beds])
+        .select("accommodation_id", "room_id", "beds", *days)
+        .fillna(0, ["beds", *days])
         .repartition("room_id")
-        .sortWithinPartitions("room_id", "start", "accommodation_id")
+        .sortWithinPartitions("room_id", F.desc("beds"), "start", "accommodation_id")
         .mapInArrow(sweep, "accommodation_id bigint, room_id bigint, bed bigint")
+        .where(F.isnotnull("accommodation_id"))
     )

@@ -5,8 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.operators.joins import join_parent
-from bunkflow.plans.lodging import rooms_with_comfort, stays_in_hostels, stays_with_service_cost
+from bunkflow.plans.lodging import stays_in_hostels, stays_with_service_cost, with_room_and_comfort
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, open_tables
 
@@ -53,11 +52,11 @@ def approx_bill_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     A bill is the room's price, once, plus the stay's priced service lines. Each estimate is an actual bill.
     """
     tables = open_tables(spark, source)
-    rooms = rooms_with_comfort(tables).where(F.isnotnull("comfort_price"))
     bill = F.col("comfort_price") + F.col("service_cost")
     quantiles = F.percentile_approx(bill, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        join_parent(stays_with_service_cost(tables).where(F.isnotnull("start_date")), rooms, "room_id")
+        with_room_and_comfort(stays_with_service_cost(tables), tables)
+        .where("start_date IS NOT NULL AND comfort_price IS NOT NULL")
         .groupBy("comfort_id", F.year("start_date").alias("year"))
         .agg(F.count("*").alias("stay_count"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.operators.joins import join_parent
-from bunkflow.plans.lodging import rooms_with_comfort, stays_with_service_cost, with_conversion
+from bunkflow.plans.lodging import stays_with_service_cost, with_comfort, with_conversion, with_room_and_comfort
 from bunkflow.sources.tables import Source, open_tables
 
 
@@ -15,7 +15,7 @@ def client_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     per_hostel = (
-        join_parent(stays_with_service_cost(tables), rooms_with_comfort(tables, "left"), "room_id", "left")
+        with_room_and_comfort(stays_with_service_cost(tables), tables, "left")
         .groupBy("client_id", "hostel_id")
         .agg(
             F.count("*").alias("stays"),
@@ -66,7 +66,7 @@ def reservation_conversion_rates(spark: SparkSession, source: Source) -> DataFra
     Counts the reservations that the reservation fact keeps and that have a start date.
     """
     tables = open_tables(spark, source)
-    rooms = join_parent(rooms_with_comfort(tables), tables.hostels, "hostel_id", "left_semi")
+    rooms = join_parent(with_comfort(tables.rooms, tables), tables.hostels, "hostel_id", "left_semi")
     bookings = with_conversion(tables.reservations.where(F.isnotnull("start_date")), tables.stays)
     bookings = join_parent(bookings, tables.clients, "client_id", "left_semi")
     month_number = F.year("month_start") * 12 + F.month("month_start")

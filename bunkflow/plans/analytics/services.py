@@ -1,16 +1,19 @@
-"""Which services sell, and which sell together."""
+"""Which services sell, which sell together, and which need a new price."""
 
 import math
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bunkflow.defaults import NOW
+from bunkflow.functions.dates import covers
 from bunkflow.functions.money import line_cost
 from bunkflow.functions.text import folded
-from bunkflow.operators.joins import join_parent
-from bunkflow.plans.lodging import priced_services
+from bunkflow.operators.joins import join_catalogue, join_parent
+from bunkflow.plans.lodging import with_price
 from bunkflow.sources.folders import materialize, materialize_measured
 from bunkflow.sources.tables import Source, open_tables
 
@@ -22,7 +25,8 @@ def top_services_per_hostel(spark: SparkSession, source: Source, top: int = 3) -
     """
     tables = open_tables(spark, source)
     lines = join_parent(tables.service_lines.where(F.isnotnull("cnt")), tables.stays, "accommodation_id", "left_semi")
-    services = priced_services(tables).where(F.isnotnull("unit_price")).join(tables.hostels, "hostel_id", "left_semi")
+    on_sale = join_parent(tables.services, tables.hostels, "hostel_id", "left_semi")
+    services = with_price(on_sale, tables).where(F.isnotnull("unit_price"))
     sales = materialize(
         lines.groupBy("service_id")
         .agg(F.sum("cnt").alias("units"))
@@ -31,13 +35,45 @@ def top_services_per_hostel(spark: SparkSession, source: Source, top: int = 3) -
     )
     # With the totals kept out of the window, Spark cuts each hostel to its leaders before the shuffle.
     rank = F.row_number().over(Window.partitionBy("hostel_id").orderBy(F.desc("revenue"), "service_id"))
-    leaders = sales.select("hostel_id", rank.alias("revenue_rank"), *sales.columns[1:]).where(F.col("revenue_rank") <= top)
+    ranked = sales.select("hostel_id", rank.alias("revenue_rank"), *sales.columns[1:])
+    leaders = ranked.where(F.col("revenue_rank") <= top)
     totals = sales.groupBy("hostel_id").agg(F.sum("revenue").alias("hostel_revenue"))
     return leaders.join(totals, "hostel_id").select(
         *leaders.columns, F.try_divide("revenue", "hostel_revenue").alias("revenue_share")
     )
 
 
+def prices_to_renew(
+    spark: SparkSession, source: Source, now: datetime = NOW, notice_days: int = 30, sales_days: int = 365
+) -> DataFrame:
+    """List the services whose price is not valid now or ends within `notice_days`, with the sales that are at stake.
+
+    Stay documents leave out the lines of such a service without notice. `state` is the first that applies of `unpriced`
+    (no price row, amount or dates), `not_started`, `expired` and `expiring`. `recent_units` were sold to the stays that
+    started in the `sales_days` up to today.
+    """
+    tables, today = open_tables(spark, source), now.date()
+    state = (
+        F.when(F.isnull("unit_price") | F.isnull("start_date") | F.isnull("end_date"), "unpriced")
+        .when(F.col("start_date") > today, "not_started")
+        .when(~covers(now), "expired")
+        .when(F.col("end_date") <= today + timedelta(days=notice_days), "expiring")
+    )
+    recent = tables.stays.where(F.col("start_date").between(today - timedelta(days=sales_days - 1), today))
+    sales = (
+        join_parent(tables.service_lines, recent, "accommodation_id", "left_semi")
+        .groupBy("service_id")
+        .agg(F.sum("cnt").alias("recent_units"))
+    )
+    return (
+        join_catalogue(tables.services, tables.prices, "price_id", "left")
+        .join(sales, "service_id", "left")
+        .select("service_id", "hostel_id", "name", state.alias("state"), "unit_price", "end_date", "recent_units")
+        .where(F.isnotnull("state"))
+        .fillna(0, "recent_units")
+    )
+
+
 def service_bundles(spark: SparkSession, source: Source, min_support: float = 0.005) -> DataFrame:
     """Find all sets of two or more services that are bought together in at least `min_support` of the baskets.
 

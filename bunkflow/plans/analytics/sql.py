@@ -146,6 +146,72 @@ SELECT a.client_id AS client_a, b.client_id AS client_b, count(DISTINCT night) A
 FROM nights a JOIN nights b USING (room_id, night) WHERE a.client_id < b.client_id GROUP BY ALL
 """
 
+PRICES_TO_RENEW = """
+SELECT v.id AS service_id, v.hostel_id, v.name,
+       CASE WHEN p.price + (p.end_date - p.start_date) IS NULL THEN 'unpriced'
+            WHEN p.start_date > DATE '2025-06-15' THEN 'not_started'
+            WHEN p.end_date <= DATE '2025-06-15' THEN 'expired'
+            WHEN p.end_date <= DATE '2025-07-15' THEN 'expiring' END AS state,
+       p.price AS unit_price, p.end_date, (
+           SELECT CAST(coalesce(sum(cnt), 0) AS BIGINT)
+           FROM service_accommodation l JOIN accommodation a USING (accommodation_id)
+           WHERE l.service_id = v.id AND a.start_date BETWEEN DATE '2024-06-16' AND DATE '2025-06-15'
+       ) AS recent_units
+FROM service v LEFT JOIN price p ON p.id = v.price_service WHERE state IS NOT NULL
+"""
+
+DESK_SHEET = """
+WITH stays AS (
+    SELECT hostel_id, start_date, end_date FROM accommodation JOIN rooms r ON r.id = room_id WHERE start_date < end_date
+), bookings AS (
+    SELECT b.*, hostel_id FROM reservation b JOIN seat s ON s.id = b.seat_id JOIN rooms r ON r.id = s.room_id
+)
+SELECT id AS hostel_id, day,
+       (SELECT count(*) FROM stays a WHERE a.hostel_id = id AND start_date = day) AS arrivals,
+       (SELECT count(*) FROM stays a WHERE a.hostel_id = id AND end_date = day) AS departures,
+       (SELECT count(*) FROM stays a WHERE a.hostel_id = id AND start_date <= day AND day < end_date) AS guests,
+       (
+           SELECT count(DISTINCT seat_id) FROM bookings b
+           WHERE b.hostel_id = id AND start_date <= day AND day < end_date
+       ) AS reserved_seats
+FROM (SELECT id, DATE '2025-06-15' + CAST(unnest(range(14)) AS INTEGER) AS day FROM hostel)
+"""
+
+TRIPS = """
+WITH stays AS (
+    SELECT client_id, hostel_id, start_date, end_date, max(end_date) OVER (
+        PARTITION BY client_id ORDER BY start_date, accommodation_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS last_seen
+    FROM accommodation JOIN rooms r ON r.id = room_id JOIN hostel h ON h.id = hostel_id
+    WHERE client_id IS NOT NULL AND start_date < end_date
+), numbered AS (
+    SELECT *, count(*) FILTER (last_seen IS NULL OR start_date - last_seen > 2) OVER (
+        PARTITION BY client_id ORDER BY start_date
+    ) AS trip
+    FROM stays
+)
+SELECT client_id, CAST(trip AS INTEGER) AS trip_number, min(n.start_date) AS start_date, max(n.end_date) AS end_date,
+       count(*) AS stay_count, first(hostel_id ORDER BY n.start_date, hostel_id) AS first_hostel_id,
+       first(hostel_id ORDER BY n.start_date DESC, hostel_id) AS last_hostel_id,
+       CAST(max(n.start_date - last_seen) FILTER (n.start_date - last_seen > 2) AS INTEGER) AS days_since_last_trip
+FROM numbered n GROUP BY client_id, trip
+"""
+
+ROOM_VACANCIES = f"""
+WITH empty_nights AS (
+    SELECT id AS room_id, DATE '2024-06-15' + CAST(unnest(range(365)) AS INTEGER) AS night FROM rooms
+    EXCEPT SELECT room_id, night FROM ({_GUEST_NIGHTS})
+), runs AS (
+    SELECT *, night - CAST(row_number() OVER (PARTITION BY room_id ORDER BY night) AS INTEGER) AS run FROM empty_nights
+), stretches AS (
+    SELECT room_id, min(night) AS first_night, count(*) AS nights FROM runs GROUP BY room_id, run
+)
+SELECT r.id AS room_id, r.hostel_id, CAST(coalesce(sum(nights), 0) AS BIGINT) AS vacant_nights,
+       CAST(coalesce(max(nights), 0) AS INTEGER) AS longest_vacancy,
+       first(first_night ORDER BY nights DESC, first_night) AS longest_from
+FROM rooms r LEFT JOIN stretches s ON s.room_id = r.id GROUP BY r.id, r.hostel_id
+"""
+
 # The exact figures that the estimates are held against.
 
 EXACT_DISTINCT_GUESTS = """

@@ -1,4 +1,4 @@
-"""Rooms and beds that were promised to more guests than they hold. Leaving on the day another arrives is no conflict."""
+"""Stays and reservations that clash with each other. Leaving on the day another arrives is no clash."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from bunkflow.functions.money import or_zero
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.spans import headcounts, join_days_within, merge_spans
 from bunkflow.operators.summaries import stack
+from bunkflow.plans.lodging import with_room_and_comfort
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.tables import Source, open_tables
 
@@ -32,6 +33,26 @@ def overbooked_rooms(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def duplicate_stays(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the stays that repeat another's client, room and dates under a new id, and so are charged twice.
+
+    `original_id` is the lowest id among the lookalikes, and `overcharge` is the price of the room, if it is known.
+    """
+    tables = open_tables(spark, source)
+    particulars = ["client_id", "room_id", "start_date", "end_date"]
+    repeated = (
+        tables.stays.dropna()
+        .groupBy(particulars)
+        .agg(F.min("accommodation_id").alias("original_id"), F.count("*").alias("entries"))
+        .where("entries > 1")
+    )
+    # Stored, the repeats have a known size. That is usually small, and spares the stays a second shuffle.
+    repeats = join_parent(tables.stays, materialize(repeated), particulars).where("accommodation_id > original_id")
+    return with_room_and_comfort(repeats, tables, "left").select(
+        "accommodation_id", "original_id", *particulars, F.col("comfort_price").alias("overcharge")
+    )
+
+
 def double_booked_seats(spark: SparkSession, source: Source) -> DataFrame:
     """Find the reservations whose bed is also promised to another client for one of their nights.
 
@@ -57,7 +78,7 @@ def double_booked_seats(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _timeline(holds: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Per bed and day on which a booking starts or ends: running counts of holds, and the next night with two clients."""
+    """Per bed and day on which a booking starts or ends: running counts of holds, and the next shared night."""
     days = stack(
         [
             holds.select("seat_id", F.col("start_date").alias("day"), F.lit(1).alias("begun")),

@@ -9,9 +9,10 @@ from bunkflow.defaults import NOW
 from bunkflow.functions.dates import covers, nights
 from bunkflow.functions.money import line_cost, or_zero, total
 from bunkflow.functions.rules import NIGHTS_PER_BOOKING, UNITS_PER_LINE, room_suits
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.joins import join_catalogue, join_parent, marked
 from bunkflow.operators.summaries import tally
-from bunkflow.plans.warehouse.facts import with_room_and_seat
+from bunkflow.plans.lodging import lines_of_services
+from bunkflow.plans.warehouse.facts import with_guest_and_bed
 from bunkflow.sources.schemas import FOREIGN_KEYS, OPERATIONAL, ForeignKey
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, open_tables
@@ -29,7 +30,7 @@ def audit_references(spark: SparkSession, source: Source) -> DataFrame:
         named = tables[link.table].groupBy(F.col(link.column).alias("parent_id")).count()
         parents = tables[link.parent].select(*OPERATIONAL[link.parent].key).toDF("parent_id")
         missing = F.isnotnull("parent_id") & F.isnull("found")
-        return named.join(_marked(parents, "found"), "parent_id", "left").select(
+        return named.join(marked(parents, "found"), "parent_id", "left").select(
             F.col("count").alias("row_count"),
             F.when(F.isnull("parent_id"), F.col("count")).alias("null_count"),
             F.when(missing, F.col("count")).alias("orphan_count"),
@@ -52,7 +53,7 @@ def audit_booking_rules(spark: SparkSession, source: Source) -> DataFrame:
     stays = join_parent(join_parent(tables.stays, room_types, "room_id"), genders, "client_id")
     beds = join_parent(tables.seats, room_types, "room_id")
     reservations = join_parent(join_parent(tables.reservations, beds, "seat_id"), genders, "client_id")
-    sold = join_parent(tables.service_lines, tables.services.withColumnRenamed("hostel_id", "seller_id"), "service_id")
+    sold = lines_of_services(tables).withColumnRenamed("hostel_id", "seller_id")
     lines = join_parent(sold, join_parent(tables.stays, tables.rooms, "room_id"), "accommodation_id")
     rooms = tables.rooms.join(tables.seats.groupBy("room_id").count(), "room_id", "left")
 
@@ -80,16 +81,16 @@ def warehouse_dropped_stays(spark: SparkSession, source: Source, target: str | N
     that no bed can be inferred; `bad_seat` that the inferred bed is not in a room that the warehouse keeps.
     """
     tables = open_tables(spark, source)
-    employees = _marked(tables.employees.select("employee_id"), "has_employee")
-    clients = join_parent(_marked(tables.clients, "has_client"), employees, "employee_id", "left")
-    hostels = _marked(tables.hostels.select("hostel_id"), "has_hostel")
-    comforts = _marked(tables.comforts.select("comfort_id"), "has_comfort")
-    rooms = join_parent(_marked(tables.rooms, "has_room"), hostels, "hostel_id", "left")
-    rooms = join_parent(rooms, comforts, "comfort_id", "left")
+    employees = marked(tables.employees.select("employee_id"), "has_employee")
+    clients = join_parent(marked(tables.clients, "has_client"), employees, "employee_id", "left")
+    hostels = marked(tables.hostels.select("hostel_id"), "has_hostel")
+    comforts = marked(tables.comforts.select("comfort_id"), "has_comfort")
+    rooms = join_parent(marked(tables.rooms, "has_room"), hostels, "hostel_id", "left")
+    rooms = join_catalogue(rooms, comforts, "comfort_id", "left")
     good_seats = join_parent(tables.seats, rooms.where("has_hostel AND has_comfort"), "room_id", "left_semi")
 
-    stays = join_parent(with_room_and_seat(tables.stays, rooms, tables, "left"), clients, "client_id", "left")
-    stays = join_parent(stays, _marked(good_seats.select("seat_id"), "has_good_seat"), "seat_id", "left")
+    seat_keys = marked(good_seats.select("seat_id"), "seat_key")
+    stays = with_guest_and_bed(tables.stays, tables, clients, rooms, seat_keys, "left")
     needs = {
         "no_client": "has_client",
         "no_employee": "has_employee",
@@ -97,7 +98,7 @@ def warehouse_dropped_stays(spark: SparkSession, source: Source, target: str | N
         "no_hostel": "has_hostel",
         "no_comfort": "has_comfort",
         "no_seat": "seat_id",
-        "bad_seat": "has_good_seat",
+        "bad_seat": "seat_key",
     }
     reason = F.coalesce(*(F.when(F.isnull(column), name) for name, column in needs.items()))
     dropped = stays.select("accommodation_id", reason.alias("reason")).where(F.isnotnull("reason"))
@@ -113,9 +114,9 @@ def reconcile_service_costs(spark: SparkSession, source: Source, now: datetime =
     """
     tables = open_tables(spark, source)
     prices = tables.prices.select("price_id", "unit_price", covers(now).alias("valid_now"))
-    services = tables.services.join(prices, "price_id", "left").fillna(False, "valid_now")
     return (
-        join_parent(tables.service_lines, services, "service_id")
+        join_catalogue(lines_of_services(tables), prices, "price_id", "left")
+        .fillna(False, "valid_now")
         .groupBy("accommodation_id")
         .agg(
             total(line_cost("price_id")).alias("cost_by_id"),
@@ -126,8 +127,3 @@ def reconcile_service_costs(spark: SparkSession, source: Source, now: datetime =
         .join(tables.stays.select("accommodation_id"), "accommodation_id")
         .withColumn("prices_agree", F.col("cost_by_price") == F.col("cost_valid_now"))
     )
-
-
-def _marked(rows: DataFrame, flag: str) -> DataFrame:
-    """Rows with a constant `flag`, which an outer join turns to null where they are missing."""
-    return rows.withColumn(flag, F.lit(True))

@@ -100,3 +100,28 @@ WHERE b.start_date < b.end_date AND o.start_date < o.end_date
   AND o.start_date < b.end_date AND b.start_date < o.end_date
 GROUP BY ALL
 """
+
+REPEATED_STAYS = """
+SELECT a.accommodation_id, min(o.accommodation_id) AS original_id, client_id, room_id, start_date, end_date,
+       k.price AS overcharge
+FROM accommodation a JOIN accommodation o USING (client_id, room_id, start_date, end_date)
+LEFT JOIN rooms r ON r.id = room_id LEFT JOIN comfortt k ON k.id = r.type_comfort
+WHERE o.accommodation_id < a.accommodation_id GROUP BY ALL
+"""
+
+
+def _rows_with_all_ancestors(name: str) -> str:
+    sound = (
+        f"({column} IS NULL OR {column} IN (SELECT {OPERATIONAL[parent].key[0]} {_rows_with_all_ancestors(parent)}))"
+        for table, column, parent in FOREIGN_KEYS
+        if table == name
+    )
+    return f"FROM {name} WHERE {' AND '.join(['true', *sound])}"
+
+
+ORPHAN_COUNTS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(*) AS kept, (SELECT count(*) FROM {name}) - count(*) AS quarantined
+    {_rows_with_all_ancestors(name)}"""
+    for name in OPERATIONAL
+)

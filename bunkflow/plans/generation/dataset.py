@@ -12,25 +12,17 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW, SEED
 from bunkflow.functions.draws import Dice
-from bunkflow.operators.joins import with_dangling
 from bunkflow.operators.keys import greatest_key
+from bunkflow.operators.links import check_links
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.picks import draws
-from bunkflow.operators.summaries import tally
+from bunkflow.operators.summaries import row_counts
 from bunkflow.plans.generation import rows
 from bunkflow.plans.tables.editing import append_batch
-from bunkflow.sources.schemas import CHANGEABLE, FOREIGN_KEYS, OPERATIONAL, SchemaError
+from bunkflow.sources.schemas import CHANGEABLE, FOREIGN_KEYS, OPERATIONAL, SchemaError, parents_of
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, Tables, open_tables
 
-# Parents come first. The tables of one wave do not depend on each other and are made side by side.
-GENERATION_ORDER = (
-    ("employee", "hostel", "price"),
-    ("client_registration_card", "rooms", "service"),
-    ("seat", "accommodation"),
-    ("reservation", "service_accommodation"),
-)
-
 # Beds are not drawn: they follow from the rooms.
 DRAWN_TABLES = tuple(name for name in CHANGEABLE if name != "seat")
 
@@ -63,7 +55,7 @@ def gen_dataset(
     seed: int = SEED,
     now: datetime = NOW,
 ) -> DataFrame:
-    """Generate ten related tables of any size, append them to the target, and check the links of the new rows.
+    """Generate ten related tables of any size, append them to the target, parents first, and check all links.
 
     `counts` gives the draws per table; a table it leaves out gets as many as it has rows in the source. Every new room
     gets its beds. Only the comfort classes are taken from the source, and the target is then a complete source for
@@ -73,28 +65,29 @@ def gen_dataset(
     counts = counts or {}
     if unknown := set(counts) - set(DRAWN_TABLES):
         raise SchemaError(f"no row count can be asked of {', '.join(sorted(unknown))}")
-    requested = for_each(spark, DRAWN_TABLES, lambda name: counts[name] if name in counts else given[name].count())
-    store.operational("comfortt").create_if_missing(given["comfortt"])
+    requested: dict[str, int] = {}
     added: dict[str, DataFrame] = {}
 
     def stored(name: str) -> DataFrame:
         return store.operational(name).read_or_empty()
 
-    def generate(name: str) -> DataFrame:
-        if name == "seat":
-            return append_batch(store, name, rows.seats(added["rooms"], greatest_key(stored(name), "id") + 1))
-        return append_batch(store, name, draw_rows(name, requested[name], Tables(stored), seed, now.date()))
-
-    def checked(name: str) -> DataFrame:
-        links = [link for link in FOREIGN_KEYS if link.table == name]
-        parent_ids = {link.column: stored(link.parent).select(*OPERATIONAL[link.parent].key) for link in links}
-        return with_dangling(added[name], parent_ids).selectExpr("1 AS row_count", "dangling AS broken_references")
-
-    for wave in GENERATION_ORDER:
-        added |= for_each(spark, wave, generate)
+    def generate(name: str) -> None:
+        if name == "comfortt":
+            store.operational(name).create_if_missing(given[name])
+        elif name == "seat":
+            added[name] = append_batch(store, name, rows.seats(added["rooms"], greatest_key(stored(name), "id") + 1))
+        else:
+            requested[name] = counts[name] if name in counts else given[name].count()
+            added[name] = append_batch(store, name, draw_rows(name, requested[name], Tables(stored), seed, now.date()))
+
+    for_each(spark, OPERATIONAL, generate, after=parents_of)
+    ids = {name: spec.key[0] for name, spec in OPERATIONAL.items() if spec.has_id}
+    checked = check_links({name: stored(name) for name in OPERATIONAL}, ids, FOREIGN_KEYS)
     asked = F.coalesce(*(F.when(F.col("table_name") == name, count) for name, count in requested.items()))
-    return tally("table_name", {name: checked(name) for name in added}).select(
-        "table_name", asked.cast("bigint").alias("requested"), "row_count", "broken_references"
+    return (
+        row_counts("table_name", added)
+        .join(checked.select("table_name", F.col("dangling_rows").alias("broken_references")), "table_name")
+        .select("table_name", asked.cast("bigint").alias("requested"), "row_count", "broken_references")
     )
 
 

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkflow.functions.draws import Dice
-from bunkflow.functions.money import or_zero
 from bunkflow.functions.rules import GENDERS, MIXED, NIGHTS_PER_BOOKING, UNITS_PER_LINE
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.keys import repeat_rows
-from bunkflow.operators.ordered import with_position, with_preceding
+from bunkflow.operators.ordered import with_position
 from bunkflow.operators.parallel import together
 from bunkflow.operators.picks import pick
 from bunkflow.plans.generation import vocabulary
@@ -66,10 +65,9 @@ def rooms(draws: DataFrame, dice: Dice, tables: Tables) -> DataFrame:
 
 def seats(for_rooms: DataFrame, first_id: int) -> DataFrame:
     """One row per bed that each room declares, numbered upward from `first_id` in the order of the rooms' ids."""
-    furnished = for_rooms.select(F.col("id").alias("room_id"), "number_of_seats").where("number_of_seats > 0")
-    counted = with_preceding(furnished, [], ["room_id"], beds_before=(F.sum, F.col("number_of_seats")))
-    seat_id = or_zero("beds_before") + F.col("bed") + (first_id - 1)
-    return repeat_rows(counted, "number_of_seats", "bed").select(seat_id.alias("id"), "room_id")
+    beds = repeat_rows(for_rooms.select(F.col("id").alias("room_id"), "number_of_seats"), "number_of_seats", "bed")
+    numbered = with_position(beds.select("room_id", "bed"), "position", ["room_id", "bed"])
+    return numbered.select((F.col("position") + (first_id - 1)).alias("id"), "room_id")
 
 
 def prices(draws: DataFrame, dice: Dice, today: date) -> DataFrame:

@@ -1,13 +1,17 @@
-"""Joins over the operational tables that several jobs need."""
+"""Joins over the operational tables that several jobs need.
+
+Comfort classes and prices are tiny. They are joined to stays and service lines directly, and not to rooms and services
+first: Spark cannot tell the size of a joined lookup in advance, and would shuffle the large table just in case.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkflow.functions.dates import covers
 from bunkflow.functions.money import line_cost, total
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.joins import join_catalogue, join_parent, marked
 from bunkflow.operators.summaries import stack
 from bunkflow.sources.tables import Tables
 
@@ -22,24 +26,31 @@ def stays_in_hostels(tables: Tables) -> DataFrame:
     return join_parent(tables.stays, rooms_of_hostels(tables), "room_id")
 
 
-def rooms_with_comfort(tables: Tables, how: str = "inner") -> DataFrame:
-    """Rooms with the `comfort_type` and `comfort_price` of their class."""
-    return tables.rooms.join(tables.comforts, "comfort_id", how)
+def with_comfort(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """Add the `comfort_type` and `comfort_price` of each row's `comfort_id`."""
+    return join_catalogue(rows, tables.comforts, "comfort_id", how)
+
+
+def with_room_and_comfort(stays: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """Add the columns of each stay's room and of that room's comfort class."""
+    return with_comfort(join_parent(stays, tables.rooms, "room_id", how), tables, how)
 
 
-def priced_services(tables: Tables, valid_at: datetime | None = None, how: str = "inner") -> DataFrame:
-    """Services with the `unit_price` of their price row; with `valid_at`, only of a row that is valid then."""
+def with_price(rows: DataFrame, tables: Tables, how: str = "inner", valid_at: datetime | None = None) -> DataFrame:
+    """Add the `unit_price` of each row's `price_id`. With `valid_at`, only a price that is valid then counts."""
     prices = tables.prices if valid_at is None else tables.prices.where(covers(valid_at))
-    return tables.services.join(prices.select("price_id", "unit_price"), "price_id", how)
+    return join_catalogue(rows, prices.select("price_id", "unit_price"), "price_id", how)
+
+
+def lines_of_services(tables: Tables) -> DataFrame:
+    """The service lines whose service exists, with its columns."""
+    return join_parent(tables.service_lines, tables.services, "service_id")
 
 
 def stays_with_service_cost(tables: Tables) -> DataFrame:
     """All stays with `service_cost`, the sum over their priced lines whatever the prices' dates, or 0."""
-    costs = (
-        join_parent(tables.service_lines, priced_services(tables).select("service_id", "unit_price"), "service_id")
-        .groupBy("accommodation_id")
-        .agg(total(line_cost()).alias("service_cost"))
-    )
+    lines = with_price(lines_of_services(tables), tables)
+    costs = lines.groupBy("accommodation_id").agg(total(line_cost()).alias("service_cost"))
     return tables.stays.join(costs, "accommodation_id", "left").fillna(0, "service_cost")
 
 
@@ -52,28 +63,32 @@ def with_conversion(reservations: DataFrame, stays: DataFrame) -> DataFrame:
     each client gets a timeline of one row per day, on which a window finds the next arrival, and reservations look up
     their start day in it.
     """
-    arrival = F.when(F.col("accommodation_id").isNotNull(), F.struct("start_date", "accommodation_id"))
-    from_this_day_on = (
-        Window.partitionBy("client_id").orderBy(F.desc("start_date")).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    next_arrivals = (
+    timeline = (
         stack(
             [
-                stays.select("client_id", "start_date", "accommodation_id"),
-                reservations.select("client_id", "start_date", F.lit(True).alias("booked")),
+                marked(stays.select("client_id", "start_date", "accommodation_id"), "arrived"),
+                marked(reservations.select("client_id", "start_date"), "booked"),
             ]
         )
         .where("client_id IS NOT NULL AND start_date IS NOT NULL")
         .groupBy("client_id", "start_date")
-        .agg(F.min("accommodation_id").alias("accommodation_id"), F.max("booked").alias("booked"))
-        .withColumn("next_arrival", F.min(arrival).over(from_this_day_on))
+        .agg(*(F.min(column).alias(column) for column in ("accommodation_id", "arrived", "booked")))
+    )
+    backwards = Window.partitionBy("client_id").orderBy(F.desc("start_date")).rowsBetween(Window.unboundedPreceding, 0)
+
+    def of_next_arrival(column: str) -> Column:
+        return F.last(F.when(F.col("arrived"), F.col(column)), ignorenulls=True).over(backwards)
+
+    next_arrivals = (
+        timeline.withColumn("next_date", of_next_arrival("start_date"))
+        .withColumn("next_stay", of_next_arrival("accommodation_id"))
         .where("booked")
-        .select("client_id", "start_date", "next_arrival")
+        .select("client_id", "start_date", "next_date", "next_stay")
     )
-    converted = F.coalesce(F.col("next_arrival.start_date") <= F.col("end_date"), F.lit(False))
+    converted = F.coalesce(F.col("next_date") <= F.col("end_date"), F.lit(False))
     return join_parent(reservations, next_arrivals, ["client_id", "start_date"], "left").select(
         *reservations.columns,
         converted.alias("converted"),
-        F.when(converted, F.col("next_arrival.start_date")).alias("arrival_date"),
-        F.when(converted, F.col("next_arrival.accommodation_id")).alias("accommodation_id"),
+        F.when(converted, F.col("next_date")).alias("arrival_date"),
+        F.when(converted, F.col("next_stay")).alias("accommodation_id"),
     )

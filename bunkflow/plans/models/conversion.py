@@ -34,16 +34,15 @@ def predict_reservation_conversion(
     the cutoff on can influence. `conversion_quality` stores the results on those that have ended by `now`.
     """
     tables = open_tables(spark, source)
-    bookings = tables.reservations.where("start_date <= end_date").distinct()
-    labelled = materialize(
-        join_parent(with_conversion(bookings, tables.stays), _comfort_of_beds(tables), "seat_id", "left")
-    )
+    bookings = tables.reservations.where("start_date <= end_date")
+    outcomes = with_conversion(bookings, tables.stays).select(*bookings.columns, "converted").distinct()
+    labelled = materialize(join_parent(outcomes, _comfort_of_beds(tables), "seat_id", "left"))
     described = _with_features(labelled, cutoff)
     probability = _learn(described.where(F.col("end_date") < cutoff))
     scored = described.where(F.col("start_date") >= cutoff).withColumn("probability", probability)
 
     store = Store(spark, target)
-    scores = store.publish("conversion_scores", scored.select(*bookings.columns, "converted", "probability"))
+    scores = store.publish("conversion_scores", scored.select(*outcomes.columns, "probability"))
     store.publish("conversion_quality", measure_quality(scores.where(F.col("end_date") < now.date())))
     return scores
 

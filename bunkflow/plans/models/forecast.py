@@ -48,29 +48,21 @@ def forecast_checkins(
     Returns `forecast` beside the `actual` arrivals, for every hostel with a history. `forecast_quality` stores the mean
     squared error of the forecast and of the baseline.
     """
-    is_past = F.col("day") < cutoff
-    age = F.datediff(F.lit(cutoff), "day")
-    recent_arrivals = F.when(is_past, F.col("actual") * _recency(age))
-    daily, history = materialize_measured(
-        stays_in_hostels(open_tables(spark, source))
-        .groupBy("hostel_id", F.col("start_date").alias("day"))
-        .agg(F.count("*").alias("actual")),
-        days=or_zero(F.max(F.when(is_past, age))),
-        recent_arrivals=F.sum(recent_arrivals),
+    stays = stays_in_hostels(open_tables(spark, source))
+    summary, history = materialize_measured(
+        _summarize(stays.where(F.col("start_date") < cutoff + timedelta(days=horizon_days)), cutoff),
+        days=or_zero(F.datediff(F.lit(cutoff), F.min("past_day"))),
+        recent_arrivals=F.sum(F.when(F.isnotnull("past_day"), F.col("recent_arrivals"))),
     )
-    hostels = (
-        daily.where(is_past)
-        .groupBy("hostel_id")
-        .agg(
-            (F.sum(recent_arrivals) / history["recent_arrivals"]).alias("share"),
-            (total(F.when(age <= BASELINE_DAYS, F.col("actual"))) / BASELINE_DAYS).alias("baseline"),
-        )
+    hostels = summary.where("hostel_id IS NOT NULL AND day IS NULL").select(
+        "hostel_id", "baseline", (F.col("recent_arrivals") / history["recent_arrivals"]).alias("share")
     )
-    chain = _forecast_chain(daily, cutoff, horizon_days, history["days"], history["recent_arrivals"])
+    totals = summary.where("past_day IS NOT NULL").selectExpr("past_day AS day", "actual AS label")
+    chain = _forecast_chain(totals, cutoff, horizon_days, history["days"], history["recent_arrivals"])
     rows = (
         hostels.select("*", F.posexplode(F.lit(chain)).alias("days_ahead", "chain"))
         .withColumn("day", F.date_add(F.lit(cutoff), F.col("days_ahead")))
-        .join(daily.where(~is_past), ["hostel_id", "day"], "left")
+        .join(summary.select("hostel_id", "day", "actual"), ["hostel_id", "day"], "left")
         .withColumns({"actual": or_zero("actual"), "forecast": F.col("share") * F.col("chain")})
     )
 
@@ -81,14 +73,28 @@ def forecast_checkins(
     return stored.drop("baseline")
 
 
+def _summarize(stays: DataFrame, cutoff: date) -> DataFrame:
+    """Arrivals from one pass: the chain's per `past_day`, and each hostel's per coming `day` and for its whole past."""
+    start = F.col("start_date")
+    age = F.datediff(F.lit(cutoff), start)
+    return (
+        stays.withColumns({"past_day": F.when(age > 0, start), "day": F.when(age <= 0, start)})
+        .groupingSets([["past_day"], ["hostel_id", "day"]], "past_day", "hostel_id", "day")
+        .agg(
+            F.count("*").alias("actual"),
+            F.sum(_recency(age)).alias("recent_arrivals"),
+            (F.count_if(age <= BASELINE_DAYS) / BASELINE_DAYS).alias("baseline"),
+        )
+    )
+
+
 def _forecast_chain(
-    daily: DataFrame, cutoff: date, horizon_days: int, history_days: int, recent_arrivals: float | None
+    totals: DataFrame, cutoff: date, horizon_days: int, history_days: int, recent_arrivals: float | None
 ) -> list[float]:
     """The expected arrivals in the whole chain on each day of the horizon."""
     if not history_days:
         return [0.0] * horizon_days
-    calendar = _calendar(daily.sparkSession, cutoff, history_days, horizon_days)
-    totals = daily.groupBy("day").agg(F.sum("actual").alias("label"))
+    calendar = _calendar(totals.sparkSession, cutoff, history_days, horizon_days)
     past = calendar.where("offset < 0").join(totals, "day", "left").fillna(0, "label")
     penalty = _PRIOR_ARRIVALS / max(recent_arrivals, 1)
     regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=penalty, tol=1e-4)

@@ -1,9 +1,9 @@
 """Which untried services to offer each client.
 
 A service is sold by one hostel, so the question is mostly where the client will stay next. The model is a Pólya urn:
-each past visit to a hostel draws the client back to it, against a constant pull towards the chain at large. The strength
-of that pull is learned from how often clients return. A service's score is the chance that a buyer's next new service is
-this one:
+each past visit to a hostel draws the client back to it, against a constant pull towards the chain at large. The
+strength of that pull is learned from how often clients return. A service's score is the chance that a buyer's next new
+service is this one:
 
     (visits to its hostel * its share of that hostel's buyers + pull * its share of all buyers) / (all visits + pull)
 
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import TRAINING_CUTOFF
 from bunkflow.functions.money import or_zero
+from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.keys import repeat_rows
 from bunkflow.operators.ordered import with_position, with_rank
 from bunkflow.operators.parallel import together
 from bunkflow.operators.summaries import stack
+from bunkflow.plans.lodging import lines_of_services
 from bunkflow.sources.folders import materialize, materialize_measured
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, Tables, open_tables
@@ -40,40 +42,36 @@ def recommend_services(
     """
     purchases = materialize(_purchases(open_tables(spark, source)))
     earlier = purchases.where(F.col("start_date") < cutoff)
-    tried = materialize(earlier.select(*_PAIR, "hostel_id").distinct())
+    bought = materialize(purchases.groupBy(*_PAIR, "hostel_id").agg((F.min("start_date") < cutoff).alias("is_tried")))
+    tried, new_purchases = bought.where("is_tried"), bought.where("NOT is_tried").select(_PAIR)
     (chain_ranking, hostel_rankings), (visits, clients, pull) = together(
-        spark, lambda: _rankings(tried), lambda: _habits(earlier)
+        spark, lambda: _rankings(tried), lambda: _habits(earlier, tried)
     )
 
-    # Going as far down a ranking as the offers plus the services tried there always leaves enough untried ones.
-    def shortlist(owners: DataFrame, ranking: DataFrame, *scope: str) -> DataFrame:
-        places = repeat_rows(owners.withColumn("depth", F.col("tried") + offers), "depth", "place")
-        return join_parent(places, ranking, [*scope, "place"])
-
-    popular = shortlist(clients, chain_ranking).select(*_PAIR, "chain_share")
-    familiar = shortlist(visits, hostel_rankings, "hostel_id").select(
-        *_PAIR, "chain_share", (F.col("visits") * F.col("hostel_share")).alias("draw_back")
-    )
-    candidates = materialize(
-        stack([popular, familiar, tried.select(*_PAIR, F.lit(True).alias("is_tried"))])
+    familiar = _shortlist(visits, hostel_rankings, offers, "hostel_id")
+    candidates = (
+        stack([_shortlist(clients, chain_ranking, offers), familiar, tried])
         .groupBy(_PAIR)
-        .agg(*(F.max(column).alias(column) for column in ("chain_share", "draw_back", "is_tried")))
+        .agg(
+            F.max("is_tried").alias("is_tried"),
+            F.max(or_zero(F.col("visits") * F.col("hostel_share")) + pull * F.col("chain_share")).alias("appeal"),
+        )
         .where(F.isnull("is_tried"))
-        .select(*_PAIR, "chain_share", (or_zero("draw_back") + pull * F.col("chain_share")).alias("appeal"))
     )
     chosen = _best(candidates, "appeal", offers).join(clients, "client_id")
-    score = F.col("appeal") / (F.col("visits") + pull)
-
+    score = (F.col("appeal") / (F.col("visits") + pull)).alias("score")
     store = Store(spark, target)
-    stored = store.publish("service_offers", chosen.select("client_id", "offer_rank", "service_id", score.alias("score")))
-    new_purchases = purchases.where(F.col("start_date") >= cutoff).select(_PAIR).distinct().join(tried, _PAIR, "left_anti")
-    store.publish("offer_quality", _hit_rates(stored, _best(candidates, "chain_share", offers), new_purchases, clients))
+    stored = store.publish("service_offers", chosen.select("client_id", "offer_rank", "service_id", score))
+
+    returning = keep_keys(clients, new_purchases, ["client_id"])
+    popular = _shortlist(returning, chain_ranking, offers).join(tried, _PAIR, "left_anti")
+    store.publish("offer_quality", _hit_rates(stored, _best(popular, "chain_share", offers), new_purchases, clients))
     return stored
 
 
 def _purchases(tables: Tables) -> DataFrame:
     stays = join_parent(tables.stays.where(F.isnotnull("start_date")), tables.clients, "client_id", "left_semi")
-    lines = join_parent(join_parent(tables.service_lines, tables.services, "service_id"), stays, "accommodation_id")
+    lines = join_parent(lines_of_services(tables), stays, "accommodation_id")
     return lines.select(*_PAIR, "hostel_id", "accommodation_id", "start_date")
 
 
@@ -82,7 +80,7 @@ def _rankings(tried: DataFrame) -> list[DataFrame]:
     buyers, chain = materialize_measured(tried.groupBy("hostel_id", "service_id").count(), buyers=F.sum("count"))
     services = buyers.withColumn("chain_share", F.col("count") / chain["buyers"])
     hostels = buyers.groupBy("hostel_id").agg(F.sum("count").alias("hostel_buyers"))
-    local = join_parent(services, hostels, "hostel_id").withColumn("hostel_share", F.col("count") / F.col("hostel_buyers"))
+    local = join_parent(services, hostels, "hostel_id").selectExpr("*", "count / hostel_buyers AS hostel_share")
     order = [F.desc("count"), F.col("service_id")]
     return together(
         tried.sparkSession,
@@ -91,12 +89,12 @@ def _rankings(tried: DataFrame) -> list[DataFrame]:
     )
 
 
-def _habits(earlier: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+def _habits(earlier: DataFrame, tried: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     """The `visits` made and services `tried` per client and hostel, the same per client, and the chain's pull."""
     visits = materialize(
-        earlier.groupBy("client_id", "hostel_id").agg(
-            F.count_distinct("accommodation_id").alias("visits"), F.count_distinct("service_id").alias("tried")
-        )
+        stack([earlier.select("client_id", "hostel_id", "accommodation_id").distinct(), tried])
+        .groupBy("client_id", "hostel_id")
+        .agg(F.count("accommodation_id").alias("visits"), F.count("service_id").alias("tried"))
     )
     count, all_visits = F.col("visits").cast("double"), F.sum("visits").cast("double")
     same_hostel = F.try_divide(F.sum(count * (count - 1)), all_visits * (all_visits - 1))
@@ -110,6 +108,12 @@ def _habits(earlier: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     return visits, clients, 1 / measured["return_rate"] - 1
 
 
+def _shortlist(owners: DataFrame, ranking: DataFrame, offers: int, *scope: str) -> DataFrame:
+    """Going as far down a ranking as the offers plus the services `tried` there always leaves enough untried ones."""
+    places = repeat_rows(owners.withColumn("depth", F.col("tried") + offers), "depth", "place")
+    return join_parent(places, ranking, [*scope, "place"])
+
+
 def _best(candidates: DataFrame, measure: str, offers: int) -> DataFrame:
     """Spark cuts each client to the best rows before the shuffle, so a client with many candidates is no burden."""
     rank = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc(measure), "service_id"))

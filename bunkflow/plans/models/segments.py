@@ -65,7 +65,7 @@ def _standardised(axis: str, scaling: dict[str, float | None]) -> Column:
 
 
 def _with_segment(points: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Many clients have the very same habits, so the iterations run on the distinct points, weighted by their clients."""
+    """Many clients have the very same habits, so k-means runs on the distinct points, weighted by their clients."""
     features = array_to_vector(F.array(*AXES))
     weighted, measured = materialize_measured(points.groupBy(*AXES).count(), points=F.count("*"))
     if measured["points"] < 2:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.joins import join_parent
-from bunkflow.plans.lodging import rooms_with_comfort
+from bunkflow.plans.lodging import with_room_and_comfort
 from bunkflow.plans.requests.parsing import REPORT_KEYS, calls
 from bunkflow.sources.tables import Source, Tables, open_tables
 
@@ -29,7 +29,7 @@ def stay_details(spark: SparkSession, source: Source, ids: Ids = None) -> DataFr
     clients = tables.clients.withColumnsRenamed({"full_name": "client_name", "phone": "client_phone"})
     stays = join_parent(_asked_for(tables, "stay_details", tables.stays, ids), clients, "client_id")
     stays = join_parent(stays, tables.employees.withColumnRenamed("full_name", "employee_name"), "employee_id")
-    return join_parent(stays, rooms_with_comfort(tables), "room_id").select(
+    return with_room_and_comfort(stays, tables).select(
         "accommodation_id", "client_name", "client_phone", "employee_name", *_ROOM_AND_COMFORT, "start_date", "end_date"
     )
 
@@ -38,13 +38,13 @@ def client_stays(spark: SparkSession, source: Source, ids: Ids = None) -> DataFr
     """List the stays of some clients, with the room and comfort class of each. Both must exist."""
     tables = open_tables(spark, source)
     stays = _asked_for(tables, "client_stays", tables.stays, ids)
-    return join_parent(stays, rooms_with_comfort(tables), "room_id").select(
+    return with_room_and_comfort(stays, tables).select(
         "client_id", "accommodation_id", "start_date", "end_date", *_ROOM_AND_COMFORT
     )
 
 
 def client_reservations(spark: SparkSession, source: Source, ids: Ids = None) -> DataFrame:
-    """List the reservations of some clients, with the room, hostel and city of each. Bed, room and hostel must exist."""
+    """List the reservations of some clients, with room, hostel and city. Bed, room and hostel must exist."""
     tables = open_tables(spark, source)
     booked = join_parent(_asked_for(tables, "client_reservations", tables.reservations, ids), tables.seats, "seat_id")
     return join_parent(booked, tables.rooms.join(tables.hostels, "hostel_id"), "room_id").select(

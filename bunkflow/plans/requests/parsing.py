@@ -1,11 +1,11 @@
 """Turning the raw request log into typed, judged requests."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.functions.payloads import json_object, typed_value
+from bunkflow.functions.payloads import read_payload
 from bunkflow.operators.parallel import together
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.schemas import CHANGEABLE, REQUEST_LOG, TableSpec, changeable_spec
@@ -13,6 +13,7 @@ from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, open_tables
 
 CHANGE_VERBS = ("POST", "PUT", "DELETE")
+VERBS = ("GET", *CHANGE_VERBS)
 
 # The reports that the service answers, and the id that each is asked with.
 REPORT_KEYS = {"stay_details": "accommodation_id", "client_stays": "client_id", "client_reservations": "client_id"}
@@ -31,6 +32,17 @@ def as_table_columns(spec: TableSpec, columns: Iterable[str]) -> list[Column]:
     return [F.col(spec.shared_name(column)).alias(column) for column in columns]
 
 
+def by_entity(expressions: Mapping[str, str]) -> Column:
+    """The value of the SQL expression given for a request's entity; null for any other entity."""
+    cases = " ".join(f"WHEN '{entity}' THEN {expression}" for entity, expression in expressions.items())
+    return F.expr(f"CASE entity {cases} END")
+
+
+def in_payload(spec: TableSpec, column: str) -> bool:
+    """Ids travel in the log's own columns, everything else in the payload."""
+    return spec.shared_name(column) not in REQUEST_LOG.columns
+
+
 def moves_start_date(spec: TableSpec) -> bool:
     """Whether a PUT on this table ignores the value it sends and moves the start one day earlier."""
     return spec.editable == "start_date"
@@ -48,22 +60,21 @@ def parse_requests(log: DataFrame, tables: Iterable[str] = tuple(CHANGEABLE)) ->
         column: data_type
         for spec in specs
         for column, data_type in spec.columns.items()
-        if _in_payload(spec, column)
+        if in_payload(spec, column)
     }
-    # Redeliveries are exact copies. The explode keeps later filters from each parsing the payload again.
-    parsed = log.distinct().withColumn("body", F.explode(F.array(json_object("payload", fields))))
-
-    def by_table(rule: Callable[[TableSpec], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("entity") == spec.name, rule(spec)) for spec in specs))
+    # Redeliveries are exact copies. Going through `inline` keeps later filters from each parsing the payload again.
+    parsed = log.distinct().select("*", F.inline(F.array(read_payload("payload", fields))))
 
-    report_status = [
-        F.when((F.col("entity") == report) & (F.col("verb") == "GET"), F.nvl2(key, F.lit("ok"), F.lit("missing_key")))
-        for report, key in REPORT_KEYS.items()
-    ]
-    judged = parsed.withColumn("status", F.coalesce(by_table(_status), *report_status, F.lit("unknown_route")))
-    problem = F.when(F.col("status") != "ok", F.col("status")).when(by_table(_sends_bad_value), "bad_value")
-    values = (typed_value(F.col("body")[field], data_type).alias(field) for field, data_type in fields.items())
-    return judged.select(*REQUEST_LOG.columns, *values, "status", problem.alias("problem"))
+    is_put, value_fits = F.col("verb") == "PUT", by_entity({spec.name: _value_fits(spec) for spec in specs})
+    status = (
+        F.when(~_is_served(specs), "unknown_route")
+        .when(_lacks_key(specs), "missing_key")
+        .when(F.col("verb").isin("POST", "PUT") & F.expr("is_object IS NOT TRUE"), "bad_payload")
+        .when(is_put & F.isnull(value_fits), "missing_field")
+        .otherwise("ok")
+    )
+    problem = F.when(F.col("status") != "ok", F.col("status")).when(is_put & ~value_fits, "bad_value")
+    return parsed.withColumn("status", status).select(*REQUEST_LOG.columns, *fields, "status", problem.alias("problem"))
 
 
 def parse_changes(log: DataFrame, *tables: str) -> DataFrame:
@@ -99,27 +110,21 @@ def validate_requests(spark: SparkSession, source: Source, target: str | None =
     return accepted.select(verdict).union(refused.select(verdict))
 
 
-def _in_payload(spec: TableSpec, column: str) -> bool:
-    """Ids travel in the log's own columns, everything else in the payload."""
-    return spec.shared_name(column) not in REQUEST_LOG.columns
+def _is_served(specs: list[TableSpec]) -> Column:
+    on_tables = [f"{verb} {spec.name}" for spec in specs for verb in VERBS if verb != "PUT" or spec.editable]
+    return F.concat_ws(" ", "verb", "entity").isin(*on_tables, *(f"GET {report}" for report in REPORT_KEYS))
 
 
-def _status(spec: TableSpec) -> Column:
-    verb = F.col("verb")
-    served = ["GET", "POST", "DELETE"] + (["PUT"] if spec.editable else [])
-    status = (
-        F.when(~verb.isin(served), "unknown_route")
-        .when(F.expr(" OR ".join(f"{spec.shared_name(column)} IS NULL" for column in spec.key)), "missing_key")
-        .when(verb.isin("POST", "PUT") & F.col("body").isNull(), "bad_payload")
-    )
-    if spec.editable:
-        field = f"body.{spec.editable}" if _in_payload(spec, spec.editable) else spec.shared_name(spec.editable)
-        status = status.when((verb == "PUT") & F.col(field).isNull(), "missing_field")
-    return status.otherwise("ok")
+def _lacks_key(specs: list[TableSpec]) -> Column:
+    keys = {spec.name: [spec.shared_name(column) for column in spec.key] for spec in specs}
+    keys |= {report: [column] for report, column in REPORT_KEYS.items()}
+    return by_entity({entity: " OR ".join(f"{column} IS NULL" for column in key) for entity, key in keys.items()})
 
 
-def _sends_bad_value(spec: TableSpec) -> Column:
-    if not spec.editable or moves_start_date(spec) or not _in_payload(spec, spec.editable):
-        return F.lit(False)
-    sent = F.col("body")[spec.editable]
-    return (F.col("verb") == "PUT") & ~F.is_variant_null(sent) & typed_value(sent, spec.columns[spec.editable]).isNull()
+def _value_fits(spec: TableSpec) -> str:
+    """SQL for whether the value that a PUT sends will do; null if it sends none. An ignored value always does."""
+    if spec.editable is None:
+        return "CAST(NULL AS boolean)"
+    if not in_payload(spec, spec.editable):
+        return f"nvl2({spec.shared_name(spec.editable)}, true, NULL)"
+    return f"nvl2({spec.editable}_fits, true, NULL)" if moves_start_date(spec) else f"{spec.editable}_fits"

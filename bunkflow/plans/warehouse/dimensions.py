@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import CALENDAR_END, CALENDAR_START
 from bunkflow.functions.dates import covers, date_key
 from bunkflow.functions.text import cut
-from bunkflow.operators.joins import join_parent, with_match
-from bunkflow.operators.keys import with_surrogate_key
-from bunkflow.plans.lodging import priced_services
+from bunkflow.operators.joins import join_catalogue, join_parent, with_match
+from bunkflow.operators.keys import key_of_id, with_surrogate_key
+from bunkflow.plans.lodging import with_price
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.tables import Tables
 
@@ -86,11 +86,11 @@ def comfort_rows(tables: Tables, now: datetime) -> DataFrame:
 def room_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """The rooms whose hostel and comfort class are in the warehouse, dated like their hostel."""
     rooms = join_parent(tables.rooms, warehouse.keys("dim_hostel", "effective_date"), "hostel_id")
-    return _dimension("dim_room", join_parent(rooms, warehouse.keys("dim_comfort"), "comfort_id"))
+    return _dimension("dim_room", join_catalogue(rooms, warehouse.keys("dim_comfort"), "comfort_id"))
 
 
 def seat_rows(tables: Tables, warehouse: Warehouse, now: datetime) -> DataFrame:
-    """The beds of the warehouse's rooms, dated like their room. Only a reservation makes a bed busy; a stay does not."""
+    """The beds of the warehouse's rooms, dated like their room. A reservation makes a bed busy; a stay does not."""
     seats = with_match(tables.seats, tables.reservations.where(covers(now)), "seat_id", "busy")
     rows = join_parent(seats, warehouse.keys("dim_room", "effective_date"), "room_id")
     return _dimension("dim_seat", rows.withColumn("status", F.when(F.col("busy"), "busy").otherwise("free")))
@@ -103,7 +103,7 @@ def service_rows(tables: Tables, warehouse: Warehouse, now: datetime) -> DataFra
     `resolved_price`.
     """
     uses = join_parent(tables.service_lines, _arrivals(tables), "accommodation_id")
-    services = join_parent(priced_services(tables, how="left"), warehouse.keys("dim_hostel"), "hostel_id")
+    services = join_parent(with_price(tables.services, tables, "left"), warehouse.keys("dim_hostel"), "hostel_id")
     named = services.withColumnsRenamed({"price_id": "price", "unit_price": "resolved_price"})
     return _dimension("dim_service", _dated(named, uses, "service_id", now))
 
@@ -136,4 +136,8 @@ def _dimension(name: str, rows: DataFrame) -> DataFrame:
     key, *columns = MODEL[name].columns
     current = rows.withColumns({"current_flag": F.lit(True), "expiration_date": F.lit(None).cast("date")})
     shaped = current.select(*(cut(column, WIDTHS[column]) if column in WIDTHS else column for column in columns))
-    return with_surrogate_key(shaped, key, identity=columns[:1])
+    source_id = columns[0]
+    if "version_number" in columns:
+        # Later versions of a row need keys that are sure to be unused, which only counted keys leave room for.
+        return with_surrogate_key(shaped, key, [source_id])
+    return shaped.select(key_of_id(source_id).alias(key), *columns)

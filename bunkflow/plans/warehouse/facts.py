@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from bunkflow.functions.dates import date_key, nights
 from bunkflow.functions.money import line_cost
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import key_of_id, number_copies, with_surrogate_key
-from bunkflow.plans.lodging import priced_services, with_conversion
+from bunkflow.plans.lodging import lines_of_services, with_conversion, with_price
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.tables import Tables
 
+# What a row of the service usage fact copies from its stay's row in the stay fact.
+COLUMNS_FROM_STAY = ("accommodation_key", "client_key", "client_id", "date_key")
+
 
 def stay_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """One row per stay whose client, employee, room, hostel, comfort class and inferred bed are in the warehouse.
@@ -19,42 +22,49 @@ def stay_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
     *id* of the service's price, as the chain's warehouse always has. `resolved_service_cost` uses the amount.
     """
     costs = (
-        join_parent(tables.service_lines, priced_services(tables, how="left"), "service_id")
+        with_price(lines_of_services(tables), tables, "left")
         .groupBy("accommodation_id")
         .agg(
             F.sum(line_cost("price_id")).alias("total_service_cost"),
             F.sum(line_cost("unit_price")).alias("resolved_service_cost"),
         )
     )
-    # The six dimensions are first folded into three lookups, so that the stays are joined three times instead of six.
+    # The six dimensions are first folded into three lookups. Those that add most columns to the stays come last.
     cards = tables.clients.select("client_id", "employee_id").join(warehouse.keys("dim_client"), "client_id")
     clients = join_parent(cards, warehouse.keys("dim_employee"), "employee_id")
     comforts = warehouse.keys("dim_comfort", "price").withColumnRenamed("price", "base_price")
-    rooms = join_parent(_rooms_and_hostels(warehouse), comforts, "comfort_id")
+    rooms = join_catalogue(_rooms_and_hostels(warehouse), comforts, "comfort_id")
 
-    stays = with_room_and_seat(tables.stays.join(costs, "accommodation_id", "left"), rooms, tables)
-    stays = join_parent(stays, warehouse.keys("dim_seat"), "seat_id")
-    stays = join_parent(stays, clients, "client_id").fillna(0, ["total_service_cost", "resolved_service_cost"])
-    billed = stays.withColumns(
+    stays = tables.stays.join(costs, "accommodation_id", "left").fillna(0, costs.columns[1:])
+    billed = with_guest_and_bed(stays, tables, clients, rooms, warehouse.keys("dim_seat")).withColumns(
         {
             "accommodation_key": key_of_id("accommodation_id"),
             "total_cost": F.col("base_price") + F.col("total_service_cost"),
         }
     )
-    return _with_period(billed).select(MODEL["fact_accommodation"].columns)
+    return _with_period(billed.where(F.isnotnull("seat_key"))).select(MODEL["fact_accommodation"].columns)
 
 
-def with_room_and_seat(stays: DataFrame, rooms: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """Join stays to `rooms` and infer the `seat_id` that a stay does not record.
+def with_guest_and_bed(
+    stays: DataFrame, tables: Tables, clients: DataFrame, rooms: DataFrame, seat_keys: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join stays to `clients` and `rooms`, and infer the `seat_id` that a stay does not record.
 
     It is the lowest bed that the client reserved for the same start date, in any room, or else the lowest bed of the
-    stay's room, or else null.
+    stay's room, or else null. Its `seat_key` is null if `seat_keys` lacks it.
     """
-    reserved = tables.reservations.groupBy("client_id", "start_date").agg(F.min("seat_id").alias("reserved_seat"))
-    first_seats = tables.seats.groupBy("room_id").agg(F.min("seat_id").alias("first_seat"))
-    stays = join_parent(stays, reserved, ["client_id", "start_date"], "left")
-    stays = join_parent(stays, rooms.join(first_seats, "room_id", "left"), "room_id", how)
-    return stays.withColumn("seat_id", F.coalesce("reserved_seat", "first_seat"))
+
+    def lowest_bed(rows: DataFrame, prefix: str, *per: str) -> DataFrame:
+        lowest = join_parent(rows.groupBy(*per).agg(F.min("seat_id").alias("seat_id")), seat_keys, "seat_id", "left")
+        return lowest.selectExpr(*per, f"seat_id AS {prefix}_id", f"seat_key AS {prefix}_key")
+
+    arrival = ["client_id", "start_date"]
+    stays = join_parent(stays, lowest_bed(tables.reservations, "reserved", *arrival), arrival, "left")
+    stays = join_parent(stays, clients, "client_id", how)
+    furnished = rooms.join(lowest_bed(tables.seats, "first", "room_id"), "room_id", "left")
+    return join_parent(stays, furnished, "room_id", how).withColumns(
+        {f"seat_{part}": F.nvl2("reserved_id", f"reserved_{part}", f"first_{part}") for part in ("id", "key")}
+    )
 
 
 def reservation_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
@@ -70,15 +80,13 @@ def reservation_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
 
 def service_usage_rows(tables: Tables, warehouse: Warehouse, keys_after: int = 0) -> DataFrame:
     """One row per priced service line of a stay in the stay fact, dated by that stay and whatever the price's dates."""
-    prices = priced_services(tables).select("service_id", "unit_price")
-    # The stay fact already holds the client dimension's key, which saves a join on the skewed client id.
-    stays = warehouse["fact_accommodation"].select(
-        "accommodation_id", "accommodation_key", "client_id", "client_key", "date_key"
-    )
+    prices = with_price(tables.services, tables).select("service_id", "unit_price")
+    services = warehouse.keys("dim_service").join(prices, "service_id")
     lines = _with_key_per_copy(tables.service_lines, "service_usage_key", tables.service_lines.columns, keys_after)
-    lines = join_parent(lines, warehouse.keys("dim_service").join(prices, "service_id"), "service_id")
+    # The stay fact already holds the client dimension's key, which saves a join on the skewed client id.
+    stays = warehouse["fact_accommodation"].select("accommodation_id", *COLUMNS_FROM_STAY)
     return (
-        join_parent(lines, stays, "accommodation_id")
+        join_parent(join_parent(lines, stays, "accommodation_id"), services, "service_id")
         .withColumns({"quantity": F.col("cnt"), "total_price": line_cost()})
         .select(MODEL["fact_service_usage"].columns)
     )

@@ -76,5 +76,6 @@ def _versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .where("opens_version")
         .withColumns({"version_number": F.row_number().over(by_day), "expiration_date": F.lead("day").over(by_day)})
         .join(clients, "client_id")
-        .withColumns({"current_flag": F.isnull("expiration_date"), "effective_date": F.coalesce("day", "effective_date")})
+        .withColumn("current_flag", F.isnull("expiration_date"))
+        .withColumn("effective_date", F.coalesce("day", "effective_date"))
     )

@@ -12,27 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.operators.joins import with_dangling
+from bunkflow.operators.links import ForeignKey, check_links
 from bunkflow.operators.parallel import for_each
-from bunkflow.operators.summaries import stack
+from bunkflow.operators.summaries import labels, stack
 from bunkflow.plans.warehouse import dimensions, facts
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
+from bunkflow.sources.database import Database
 from bunkflow.sources.tables import Source, Tables, open_tables
 
-# Parents come first. The tables of one wave do not depend on each other and load side by side.
-LOAD_ORDER = (
-    {"dim_date", "dim_hostel", "dim_comfort"},
-    {"dim_room", "dim_client", "dim_employee"},
-    {"dim_seat", "dim_service"},
-    {"fact_accommodation", "fact_reservation"},
-    {"fact_service_usage"},
-)
-
 
 def load_tables(warehouse: Warehouse, tables: Tables, now: datetime, names: Iterable[str] = tuple(MODEL)) -> set[str]:
     """Load the named tables and their parents where they are empty, and return the names of those that were loaded.
 
-    If a table fails, its error is raised and no later wave starts.
+    Each table starts as soon as its parents are stored. If one fails, its error is raised and its children never start.
     """
     contents = {
         "dim_date": lambda: dimensions.calendar_rows(warehouse.spark),
@@ -47,13 +39,13 @@ def load_tables(warehouse: Warehouse, tables: Tables, now: datetime, names: Iter
         "fact_reservation": lambda: facts.reservation_rows(tables, warehouse),
         "fact_service_usage": lambda: facts.service_usage_rows(tables, warehouse),
     }
-    needed = _with_ancestors(names)
-    was_loaded = {}
-    for wave in LOAD_ORDER:
-        was_loaded |= for_each(
-            warehouse.spark, needed & wave, lambda name: warehouse.table(name).load_if_empty(contents[name])
-        )
-    return {name for name in needed if was_loaded[name]}
+    was_loaded = for_each(
+        warehouse.spark,
+        sorted(_with_ancestors(names)),
+        lambda name: warehouse.table(name).load_if_empty(contents[name]),
+        after=lambda name: MODEL[name].parents,
+    )
+    return {name for name, loaded in was_loaded.items() if loaded}
 
 
 def build_warehouse(spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW) -> DataFrame:
@@ -68,18 +60,10 @@ def build_warehouse(spark: SparkSession, source: Source, target: str | None = No
 
 def check_keys(warehouse: Warehouse) -> DataFrame:
     """Per stored table: `row_count`, `distinct_keys` and `dangling_keys`."""
-    stored = {name: warehouse[name] for name in MODEL}
-
-    def checked(name: str) -> DataFrame:
-        parent_keys = {MODEL[parent].key: stored[parent].select(MODEL[parent].key) for parent in MODEL[name].parents}
-        return with_dangling(stored[name].select(MODEL[name].key, *parent_keys), parent_keys).agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(MODEL[name].key).alias("distinct_keys"),
-            F.count_if("dangling").alias("dangling_keys"),
-        )
-
-    return stack(checked(name) for name in MODEL)
+    keys = {name: table.key for name, table in MODEL.items()}
+    links = [ForeignKey(name, keys[parent], parent) for name, table in MODEL.items() for parent in table.parents]
+    checked = check_links({name: warehouse[name] for name in MODEL}, keys, links)
+    return checked.withColumnRenamed("dangling_rows", "dangling_keys")
 
 
 def resume_warehouse_load(spark: SparkSession, source: Source, target: str, now: datetime = NOW) -> DataFrame:
@@ -88,18 +72,22 @@ def resume_warehouse_load(spark: SparkSession, source: Source, target: str, now:
     Returns per table whether it was `kept` or `loaded`, its rows, and its latest effective date.
     """
     warehouse = Warehouse(spark, target)
-    loaded = load_tables(warehouse, open_tables(spark, source), now)
+    return _describe_load(warehouse, load_tables(warehouse, open_tables(spark, source), now))
 
-    def described(name: str) -> DataFrame:
-        dated = "effective_date" in MODEL[name].columns
-        return warehouse[name].agg(
-            F.lit(name).alias("table_name"),
-            F.lit("loaded" if name in loaded else "kept").alias("action"),
-            F.count("*").alias("row_count"),
-            (F.max("effective_date") if dated else F.lit(None).cast("date")).alias("last_effective_date"),
-        )
 
-    return stack(described(name) for name in MODEL)
+def publish_warehouse(
+    spark: SparkSession, source: Source, destination: Database | str, target: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Load the warehouse, and insert its tables into a relational database, parents first.
+
+    A table that already has rows there is `kept`, and any other is `loaded` whole or not at all.
+    """
+    warehouse, database = Warehouse(spark, target), Database.at(destination)
+    load_tables(warehouse, open_tables(spark, source), now)
+    was_loaded = for_each(
+        spark, MODEL, lambda name: database.load_if_empty(warehouse[name], name), after=lambda name: MODEL[name].parents
+    )
+    return _describe_load(warehouse, {name for name, loaded in was_loaded.items() if loaded})
 
 
 def dim_client(spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW) -> DataFrame:
@@ -156,6 +144,19 @@ def fact_service_usage(
     return _load_one("fact_service_usage", spark, source, target, now)
 
 
+def _describe_load(warehouse: Warehouse, loaded: set[str]) -> DataFrame:
+    def dated_rows(name: str) -> DataFrame:
+        day = "effective_date" if "effective_date" in MODEL[name].columns else "CAST(NULL AS date)"
+        return warehouse[name].selectExpr(f"'{name}' AS table_name", "true AS is_row", f"{day} AS day")
+
+    action = F.when(F.col("table_name").isin(sorted(loaded)), "loaded").otherwise("kept")
+    return (
+        stack([*map(dated_rows, MODEL), labels(warehouse.spark, "table_name", MODEL)])
+        .groupBy("table_name", action.alias("action"))
+        .agg(F.count("is_row").alias("row_count"), F.max("day").alias("last_effective_date"))
+    )
+
+
 def _load_one(name: str, spark: SparkSession, source: Source, target: str | None, now: datetime) -> DataFrame:
     warehouse = Warehouse(spark, target)
     load_tables(warehouse, open_tables(spark, source), now, [name])

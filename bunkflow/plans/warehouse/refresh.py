@@ -1,15 +1,25 @@
-"""Keeping the stay fact up to date without reloading it."""
+"""Keeping the facts up to date with the logged changes to stays, without reloading them.
 
+Only the rows that a changed stay can affect are computed again, and only those that differ are written. Rows that
+remain keep their keys, the dimensions are left as they are, and a second refresh finds nothing to do.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.operators.batches import keep_keys
-from bunkflow.operators.parallel import together
+from bunkflow.functions.dates import date_key
+from bunkflow.operators.batches import delete_keys, keep_keys
+from bunkflow.operators.joins import join_parent
+from bunkflow.operators.keys import greatest_key
+from bunkflow.operators.parallel import for_each, together
+from bunkflow.operators.summaries import stack, tally
+from bunkflow.plans.lodging import with_conversion
 from bunkflow.plans.requests.merging import LiveTable
-from bunkflow.plans.warehouse.facts import stay_rows
+from bunkflow.plans.warehouse.facts import COLUMNS_FROM_STAY, service_usage_rows, stay_rows
 from bunkflow.plans.warehouse.loading import load_tables
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.folders import materialize
@@ -17,6 +27,7 @@ from bunkflow.sources.store import DELETED
 from bunkflow.sources.tables import Source, Tables, open_tables
 
 _STAY = ["accommodation_id"]
+_CHANGE_TYPES = ("inserted", "updated", "deleted")
 
 
 def refresh_stay_facts(
@@ -24,53 +35,94 @@ def refresh_stay_facts(
 ) -> DataFrame:
     """Merge the logged changes to stays into the stored stay fact, and list the fact rows that changed.
 
-    Only the stays that requests name are computed again. Stays that remain keep their keys, and the dimensions are
-    left as they are. A second refresh finds nothing to do.
+    The other two facts also depend on stays. Where they are loaded, use `refresh_all_facts`.
     """
-    warehouse = Warehouse(spark, target)
-    changed, touched = _changed_stays(warehouse, open_tables(spark, source), now, "fact_accommodation")
-    return _refresh_stays(warehouse, changed, touched).select(
-        "accommodation_key",
-        "accommodation_id",
-        "change_type",
-        "seat_id",
-        "start_date_key",
-        "duration_days",
-        "total_cost",
-    )
+    warehouse, tables = Warehouse(spark, target), open_tables(spark, source)
+    changes = _refresh_stays(warehouse, tables, _merge_log(warehouse, tables, now, ["fact_accommodation"]))
+    shown = ["seat_id", "start_date_key", "duration_days", "total_cost"]
+    return changes.select("accommodation_key", "accommodation_id", "change_type", *shown)
 
 
-def _changed_stays(warehouse: Warehouse, tables: Tables, now: datetime, fact: str) -> tuple[Tables, DataFrame]:
-    """Make sure that `fact` is loaded, and merge the log into the warehouse's copy of the stays.
+def refresh_all_facts(spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW) -> DataFrame:
+    """Merge the logged changes to stays into all three facts, and count the rows inserted, updated and deleted.
 
-    Returns the tables with only the touched stays, in their new state, and their lines; and the touched ids.
+    Service usage follows its stay's date and client, and comes and goes with it. Reservations gain or lose their mark
+    of conversion.
     """
+    refreshes = {
+        "fact_accommodation": _refresh_stays,
+        "fact_reservation": _refresh_conversions,
+        "fact_service_usage": _refresh_service_usage,
+    }
+    warehouse, tables = Warehouse(spark, target), open_tables(spark, source)
+    stays = _merge_log(warehouse, tables, now, list(refreshes))
+
+    def refreshed(fact: str) -> DataFrame:
+        changes = refreshes[fact](warehouse, tables, stays)
+        return changes.select(*((F.col("change_type") == kind).alias(kind) for kind in _CHANGE_TYPES))
+
+    return tally("table_name", for_each(spark, refreshes, refreshed, after=lambda fact: MODEL[fact].parents))
 
-    def merge_log() -> LiveTable:
-        stays = LiveTable(warehouse.store, "accommodation", tables.stays)
-        stays.merge(tables.requests)
-        return stays
 
-    stays, _ = together(warehouse.spark, merge_log, lambda: load_tables(warehouse, tables, now, [fact]))
+def _merge_log(warehouse: Warehouse, tables: Tables, now: datetime, facts: Sequence[str]) -> LiveTable:
+    """Make sure that the facts are loaded, and merge the log into the warehouse's own copy of the stays."""
+    stays = LiveTable(warehouse.store, "accommodation", tables.stays)
+    together(warehouse.spark, lambda: stays.merge(tables.requests), lambda: load_tables(warehouse, tables, now, facts))
+    return stays
+
+
+def _refresh_stays(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
     touched = stays.touched_keys()
-    changed = tables.replacing(
-        accommodation=keep_keys(stays.table.read(), touched, _STAY),
-        service_accommodation=keep_keys(tables.service_lines, touched, _STAY),
+    current = materialize(keep_keys(stays.read(), touched, _STAY))
+    affected = tables.replacing(
+        accommodation=current,
+        reservation=keep_keys(tables.reservations, current, ["client_id", "start_date"]),
+        service_accommodation=keep_keys(tables.service_lines, current, _STAY),
     )
-    return changed, touched
+    old = keep_keys(warehouse["fact_accommodation"], touched, _STAY)
+    return _merge_differences(warehouse, "fact_accommodation", old, stay_rows(affected, warehouse), *_STAY)
 
 
-def _refresh_stays(warehouse: Warehouse, changed: Tables, touched: DataFrame) -> DataFrame:
-    """Merge the differences into the stay fact, and return them as fact rows with their `change_type`."""
-    key, stay_id, *values = MODEL["fact_accommodation"].columns
-    old = keep_keys(warehouse["fact_accommodation"], touched, _STAY).select(key, stay_id, F.struct(*values).alias("old"))
-    new = stay_rows(changed, warehouse).select(F.col(key).alias("new_key"), stay_id, F.struct(*values).alias("new"))
+def _refresh_service_usage(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
+    usage, touched = warehouse["fact_service_usage"], stays.touched_keys()
+    old = materialize(keep_keys(usage, touched, _STAY))
+    refreshed_stays = warehouse["fact_accommodation"].select(*_STAY, *COLUMNS_FROM_STAY)
+    remaining = join_parent(old.drop(*COLUMNS_FROM_STAY), refreshed_stays, _STAY)
+    unloaded = delete_keys(keep_keys(tables.service_lines, touched, _STAY), old, _STAY)
+    added = service_usage_rows(
+        tables.replacing(service_accommodation=materialize(unloaded)),
+        warehouse,
+        keys_after=greatest_key(usage, "service_usage_key"),
+    )
+    return _merge_differences(warehouse, "fact_service_usage", old, stack([remaining, added]))
+
+
+def _refresh_conversions(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
+    # A stay may have belonged to its first client or to that of any POST since.
+    clients = stack([keep_keys(tables.stays, stays.touched_keys(), _STAY), stays.journal.read()])
+    clients = materialize(clients.select("client_id").distinct())
+    old = keep_keys(warehouse["fact_reservation"], clients, ["client_id"])
+    # Date keys sort like the dates they stand for.
+    bookings = old.withColumns({"start_date": F.col("start_date_key"), "end_date": F.col("end_date_key")})
+    arrivals = keep_keys(stays.read(), clients, ["client_id"]).withColumn("start_date", date_key("start_date"))
+    new = with_conversion(bookings, arrivals).withColumn("is_converted_to_accommodation", F.col("converted"))
+    return _merge_differences(warehouse, "fact_reservation", old, new)
+
+
+def _merge_differences(warehouse: Warehouse, fact: str, old: DataFrame, new: DataFrame, *ids: str) -> DataFrame:
+    """Make the `old` rows of a fact into the `new` ones, and return those that differ with their `change_type`.
+
+    A deleted row keeps only its key and `ids`. A row whose only news is a later version of a parent is left alone.
+    """
+    identity = [MODEL[fact].key, *ids]
+    values = [column for column in MODEL[fact].columns if column not in identity]
+    parent_keys = [MODEL[parent].key for parent in MODEL[fact].parents]
     change_type = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     differences = materialize(
-        old.join(new, stay_id, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(F.coalesce(key, "new_key").alias(key), stay_id, "new.*", change_type.alias("change_type"))
+        old.select(*identity, F.struct(*values).alias("old"))
+        .join(new.select(*identity, F.struct(*values).alias("new")), identity, "full")
+        .where(~F.col("old").dropFields(*parent_keys).eqNullSafe(F.col("new").dropFields(*parent_keys)))
+        .select(*identity, "new.*", change_type.alias("change_type"))
     )
-    marked = differences.withColumn(DELETED, F.col("change_type") == "deleted")
-    warehouse.table("fact_accommodation").merge(marked.drop("change_type"))
+    warehouse.table(fact).merge(differences.withColumn(DELETED, F.col("change_type") == "deleted").drop("change_type"))
     return differences

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
 from bunkflow.functions.money import total
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.summaries import one_row, stack
 from bunkflow.plans.warehouse.loading import load_tables
 from bunkflow.plans.warehouse.model import Warehouse
@@ -19,8 +19,8 @@ _MEASURES = ("stay_count", "room_revenue", "service_revenue")
 def revenue_rollup(spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW) -> DataFrame:
     """Total stays, room revenue and service revenue by city, hostel and year, with a subtotal for each level.
 
-    `grain` is `year`, `hostel`, `city` or `all`, and tells a subtotal's null from an unknown city. Services are credited
-    to the hostel of the stay. Stays that start outside the warehouse calendar do not count.
+    `grain` is `year`, `hostel`, `city` or `all`, and tells a subtotal's null from an unknown city. Services are
+    credited to the hostel of the stay. Stays that start outside the warehouse calendar do not count.
     """
     warehouse = _loaded(spark, source, target, now)
     years = warehouse["dim_date"].select("date_key", F.col("year").cast("int"))
@@ -49,8 +49,8 @@ def revenue_by_day_type(
     day_type = F.when(F.col("is_holiday"), "holiday").when(F.col("is_weekend"), "weekend").otherwise("workday")
     days = warehouse["dim_date"].select("date_key", F.col("year").cast("int"), day_type.alias("day_type"))
     days = days.withColumn("days", F.count("*").over(Window.partitionBy("year", "day_type")))
-    return join_parent(_revenue_by_hostel(warehouse, days), warehouse.keys("dim_hostel"), "hostel_key").select(
-        "hostel_id", "year", "day_type", "days", *_MEASURES, (F.col("stay_count") / F.col("days")).alias("stays_per_day")
+    return join_parent(_revenue_by_hostel(warehouse, days), warehouse.keys("dim_hostel"), "hostel_key").selectExpr(
+        "hostel_id", "year", "day_type", "days", *_MEASURES, "stay_count / days AS stays_per_day"
     )
 
 
@@ -65,7 +65,7 @@ def _revenue_by_hostel(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     services = warehouse["fact_service_usage"].groupBy("accommodation_key").agg(F.sum("total_price").alias("services"))
     stays = warehouse["fact_accommodation"].join(services, "accommodation_key", "left")
     return (
-        join_parent(stays, days, "date_key")
+        join_catalogue(stays, days, "date_key")
         .groupBy("hostel_key", *days.drop("date_key").columns)
         .agg(
             F.count("*").alias("stay_count"),

@@ -80,7 +80,8 @@ FROM seat s JOIN ({DIM_ROOM}) USING (room_id)
 """
 
 _FIRST_SALE = """
-SELECT min(start_date) FROM service_accommodation l JOIN accommodation USING (accommodation_id) WHERE l.service_id = v.id
+SELECT min(start_date) FROM service_accommodation l JOIN accommodation USING (accommodation_id)
+WHERE l.service_id = v.id
 """
 
 DIM_SERVICE = f"""
@@ -120,14 +121,19 @@ def _stay_fact(stays: str) -> str:
 
 FACT_ACCOMMODATION = _stay_fact("accommodation")
 
-FACT_RESERVATION = f"""
-SELECT client_id, seat_id, room_id, r.hostel_id, {_PERIOD}, false AS is_cancelled,
-       EXISTS (
-           FROM accommodation a WHERE a.client_id = b.client_id AND b.start_date <= a.start_date AND a.start_date <= b.end_date
-       ) AS is_converted_to_accommodation
-FROM reservation b JOIN ({DIM_SEAT}) USING (seat_id) JOIN rooms r ON r.id = room_id
-WHERE client_id IN (SELECT id FROM client_registration_card)
-"""
+
+def _reservation_fact(stays: str) -> str:
+    return f"""
+    WITH stays AS MATERIALIZED (FROM {stays})
+    SELECT client_id, seat_id, room_id, r.hostel_id, {_PERIOD}, false AS is_cancelled, EXISTS (
+        FROM stays a WHERE a.client_id = b.client_id AND b.start_date <= a.start_date AND a.start_date <= b.end_date
+    ) AS is_converted_to_accommodation
+    FROM reservation b JOIN ({DIM_SEAT}) USING (seat_id) JOIN rooms r ON r.id = room_id
+    WHERE client_id IN (SELECT id FROM client_registration_card)
+    """
+
+
+FACT_RESERVATION = _reservation_fact("accommodation")
 
 
 def _usage_fact(stay_fact: str) -> str:
@@ -181,12 +187,19 @@ WITH first_versions AS ({DIM_CLIENT}), daily AS (
          OR phone IS DISTINCT FROM lag(phone) OVER (PARTITION BY client_id ORDER BY is_change, effective_date)
 )
 SELECT client_id, CAST(row_number() OVER w AS INTEGER) AS version_number, phone,
-       lead(effective_date) OVER w IS NULL AS current_flag, effective_date, lead(effective_date) OVER w AS expiration_date
+       lead(effective_date) OVER w IS NULL AS current_flag, effective_date,
+       lead(effective_date) OVER w AS expiration_date
 FROM versions WINDOW w AS (PARTITION BY client_id ORDER BY is_change, effective_date)
 """
 
 REFRESHED_STAY_FACT = _stay_fact(f"({MERGED_STAYS})")
 
+REFRESHED_FACTS = {
+    "fact_accommodation": REFRESHED_STAY_FACT,
+    "fact_reservation": _reservation_fact(f"({MERGED_STAYS})"),
+    "fact_service_usage": _usage_fact(REFRESHED_STAY_FACT),
+}
+
 STAY_FACT_CHANGES = f"""
 WITH old_fact AS ({FACT_ACCOMMODATION}), new_fact AS ({REFRESHED_STAY_FACT})
 SELECT coalesce(o.accommodation_id, n.accommodation_id) AS accommodation_id,

@@ -1,14 +1,21 @@
-"""The Spark session used by the command line and the tests."""
+"""The Spark session used by the command line and the tests.
+
+The jobs give the same results in any session. These settings make them faster, and are worth copying into a session
+that is built elsewhere.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Adaptive execution decides on broadcasts from measured sizes and splits the join partitions of hot keys.
+    # Adaptive execution chooses broadcasts and hash joins from measured sizes, and splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark reports only average block sizes, which would hide those hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     # A job runs many queries, so their fixed costs add up: recording the Python call site of every expression,
     # looking for generated classes among per-session artifacts, and compiling the same code again.
@@ -22,7 +29,7 @@ SETTINGS = {
 def build_session(
     app_name: str = "bunkflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Cluster size, shuffle partitions and `spark.checkpoint.dir` are the cluster's to set."""
+    """Start or reuse a session. Executors, shuffle partitions and `spark.checkpoint.dir` are the cluster's to set."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)

@@ -1,14 +1,19 @@
-"""Parallel reads from, and appends to, a relational database over JDBC."""
+"""Parallel reads from, and all-or-nothing appends to, a relational database over JDBC."""
 
 import math
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.sources.schemas import table_spec
 
+# How often the rows of an append are staged before a wrong count is taken for a lasting fault.
+STAGING_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -20,30 +25,91 @@ class Database:
     rows_per_connection: int = 100_000
     rows_per_trip: int = 10_000
 
+    @classmethod
+    def at(cls, location: "Database | str") -> "Database":
+        """A database given as such or by its JDBC URL."""
+        return location if isinstance(location, cls) else cls(location)
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """An operational table with its declared types, fetched over several connections by ranges of its key.
 
         Of a two-column key the second column is used, because the first (a client or a service) can be far more
         popular than others. The connections share no transaction, so read from a snapshot or a quiet database.
         """
-        spec = table_spec(name)
-        options = {"fetchsize": str(self.rows_per_trip), **self.properties}
-        rows = spark.read.jdbc(self.url, name, properties=options)
-        column = {found.lower(): found for found in rows.columns}.get(spec.key[-1], spec.key[-1])
-        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
-        bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high, COUNT(*) AS n FROM {name}) bounds"
-        low, high, row_count = spark.read.jdbc(self.url, bounds, properties=options).first()
+        spec, rows = table_spec(name), self._open(spark, name)
+        column = _as_spelled_in(rows, spec.key[-1])
+        key = self._quoted(spark, column)
+        low, high, row_count = self._summary(spark, name, f"MIN({key}) AS low, MAX({key}) AS high, COUNT(*) AS n")
         connections = min(self.max_connections, math.ceil(row_count / self.rows_per_connection))
         if connections > 1 and low is not None:
-            rows = spark.read.jdbc(self.url, name, column, int(low), int(high), connections, properties=options)
+            ranges = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": connections}
+            rows = self._open(spark, name, column=column, **ranges)
         # The database's own column metadata, such as VARCHAR widths, must not follow the rows into other tables.
         return spec.conformed(rows.select(*(F.col(found).alias(found.lower(), metadata={}) for found in rows.columns)))
 
+    def row_count(self, spark: SparkSession, name: str) -> int:
+        return int(self._summary(spark, name, "COUNT(*) AS n")[0])
+
     def append(self, rows: DataFrame, name: str) -> None:
-        """Insert rows into a table, creating it if need be.
+        """Insert rows into a table, creating it if need be. All rows are inserted or none, and none twice.
 
-        Each connection commits on its own, so a failed append can leave part of the rows and a retried task can repeat
-        its part. Where that matters, append to a staging table and move the rows inside the database.
+        Spark's connections commit one by one, and a task that is retried after its commit repeats its rows. So the rows
+        go to a staging table of their own first, are counted there, and are then moved by a single statement.
         """
+        spark, staging = rows.sparkSession, f"{name}_{uuid.uuid4().hex[:8]}"
+        self._create_if_missing(rows, name)
+        table = self._open(spark, name)
+        into = self._quoted(spark, *(_as_spelled_in(table, column) for column in rows.columns))
+        self._insert(rows.limit(0), staging, "errorifexists")
+        try:
+            self._stage(rows, staging)
+            staged = f"SELECT {self._quoted(spark, *rows.columns)} FROM {staging}"
+            self._execute(spark, f"INSERT INTO {name} ({into}) {staged}")
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
+
+    def load_if_empty(self, rows: DataFrame, name: str) -> bool:
+        """Append the rows unless the table has some, and tell whether they were appended."""
+        self._create_if_missing(rows, name)
+        if self.row_count(rows.sparkSession, name):
+            return False
+        self.append(rows, name)
+        return True
+
+    def _stage(self, rows: DataFrame, staging: str) -> None:
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            self._insert(rows, staging, "overwrite")
+            if self.row_count(rows.sparkSession, staging) == expected:
+                return
+        raise RuntimeError(f"could not stage exactly {expected} rows in {STAGING_ATTEMPTS} attempts")
+
+    def _create_if_missing(self, rows: DataFrame, name: str) -> None:
+        self._insert(rows.limit(0), name, "ignore")
+
+    def _insert(self, rows: DataFrame, name: str, mode: str) -> None:
         options = {"batchsize": str(self.rows_per_trip), "numPartitions": str(self.max_connections), **self.properties}
-        rows.write.jdbc(self.url, name, mode="append", properties=options)
+        rows.write.jdbc(self.url, name, mode, options)
+
+    def _open(self, spark: SparkSession, table: str, **partitioning) -> DataFrame:
+        options = {"fetchsize": str(self.rows_per_trip), **self.properties}
+        return spark.read.jdbc(self.url, table, properties=options, **partitioning)
+
+    def _summary(self, spark: SparkSession, name: str, aggregates: str) -> Row:
+        """Aggregates over a whole table, worked out by the database."""
+        return self._open(spark, f"(SELECT {aggregates} FROM {name}) summary").first()
+
+    def _quoted(self, spark: SparkSession, *columns: str) -> str:
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return ", ".join(dialect.quoteIdentifier(column) for column in columns)
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.properties)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+
+def _as_spelled_in(table: DataFrame, column: str) -> str:
+    """Databases differ in the case in which they keep names."""
+    return next((found for found in table.columns if found.lower() == column.lower()), column)

@@ -194,6 +194,11 @@ FOREIGN_KEYS = (
 )
 
 
+def parents_of(name: str) -> list[str]:
+    """The tables that an operational table links to."""
+    return [link.parent for link in FOREIGN_KEYS if link.table == name]
+
+
 def table_spec(name: str) -> TableSpec:
     """The declaration of an operational table or of the request log."""
     return _one_of({**OPERATIONAL, REQUEST_LOG.name: REQUEST_LOG}, name)

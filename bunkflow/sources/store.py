@@ -13,7 +13,7 @@ reader is never disturbed by a writer. A table takes one writer at a time.
 
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -72,9 +72,10 @@ class StoredTable:
         versions = self._current_versions()
         if not versions:
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        if any(version.kind == "merge" for version in versions):
-            return self._read_merged(versions).where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_layer")
-        return self._scan([version.path for version in versions])
+        if all(version.kind != "merge" for version in versions):
+            return self._scan([version.path for version in versions])
+        parts = (self._still_visible(version, versions[index + 1 :]) for index, version in enumerate(versions))
+        return reduce(DataFrame.union, parts)
 
     def read_or_empty(self) -> DataFrame:
         """The table, or no rows of its declared schema if nothing has been written yet."""
@@ -141,25 +142,15 @@ class StoredTable:
             logger.info("wrote %s", path)
         return self._scan([path])
 
-    def _read_merged(self, versions: list[Version]) -> DataFrame:
-        """Each merge starts a layer, and hides the rows that have one of its keys in all earlier layers."""
-        layers: list[list[str]] = []
-        for version in versions:
-            if version.kind == "merge" or not layers:
-                layers.append([])
-            layers[-1].append(version.path)
-        if len(layers) == 1:
-            return self._scan(layers[0], with_deleted=True)
+    def _still_visible(self, version: Version, later: Sequence[Version]) -> DataFrame:
+        """The rows of one version whose keys no later merge has replaced or deleted."""
+        rows = self._scan([version.path], with_deleted=True).where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        merges = [newer.path for newer in later if newer.kind == "merge"]
+        if not merges:
+            return rows
         self._require_key()
-
-        def stacked(paths_by_layer: Mapping[int, list[str]]) -> DataFrame:
-            scans = (self._scan(paths, True).withColumn("_layer", F.lit(n)) for n, paths in paths_by_layer.items())
-            return reduce(DataFrame.union, scans)
-
-        old = stacked(dict(enumerate(layers))).alias("old")
-        new = stacked({number: paths[:1] for number, paths in enumerate(layers) if number}).alias("new")
-        hidden = " AND ".join(["old._layer < new._layer", *(f"old.{column} <=> new.{column}" for column in self.key)])
-        return old.join(new, F.expr(hidden), "left_anti")
+        same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in self.key)
+        return rows.alias("old").join(self._scan(merges).alias("new"), F.expr(same_key), "left_anti")
 
     def _scan(self, paths: list[str], with_deleted: bool = False) -> DataFrame:
         """The rows of some versions. The `DELETED` column, if asked for, is null where it was not written."""

@@ -14,10 +14,10 @@ from bunkflow.functions.dates import covers
 from bunkflow.functions.money import line_cost, or_zero
 from bunkflow.functions.rules import seat_status
 from bunkflow.operators.batches import keep_keys
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.joins import join_parent, marked
 from bunkflow.operators.parallel import together
 from bunkflow.operators.summaries import stack
-from bunkflow.plans.lodging import priced_services, rooms_with_comfort, with_conversion
+from bunkflow.plans.lodging import with_conversion, with_price, with_room_and_comfort
 from bunkflow.plans.requests.merging import LiveTable
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.schemas import OPERATIONAL
@@ -41,7 +41,7 @@ def stream_client_upserts(
     cards = LiveTable(store, name, open_tables(spark, source)[name])
     requests = stream_table(spark, source, "api_request", files_per_batch)
     catch_up(requests, store, "client_upserts", lambda log, _: cards.merge(log))
-    return cards.table.read()
+    return cards.read()
 
 
 def stream_stay_bills(
@@ -59,12 +59,12 @@ def stream_stay_bills(
         judged = materialize(_judged_lines(lines, tables))
         added = (
             judged.where(F.isnull("reason"))
-            .groupBy("accommodation_id", "comfort_price")
+            .groupBy("accommodation_id", "room_id")
             .agg(F.count("*").alias("new_lines"), F.sum(line_cost()).alias("new_cost"))
         )
         so_far = keep_keys(bills.read_or_empty(), judged, ["accommodation_id"])
         service_cost = or_zero("service_cost") + F.col("new_cost")
-        updated = added.join(so_far, "accommodation_id", "left").select(
+        updated = with_room_and_comfort(added.join(so_far, "accommodation_id", "left"), tables, "left").select(
             "accommodation_id",
             (or_zero("line_count") + F.col("new_lines")).alias("line_count"),
             service_cost.alias("service_cost"),
@@ -88,22 +88,25 @@ def stream_reservation_conversion(
     are stored, and the new rows of each are matched with the stored rows of the other.
     """
     store = Store(spark, target)
-    bookings, arrivals = store.table("seen_reservations"), store.table("seen_arrivals")
+    bookings = store.table("seen_reservations", OPERATIONAL["reservation"].schema)
+    arrivals = store.table("seen_arrivals")
     matches = store.table("converted_reservations", _MATCH_SCHEMA, _RESERVATION)
 
     def match(rows: DataFrame, batch: str) -> None:
-        booked = rows.where("seat_id IS NOT NULL AND start_date <= end_date").select(_RESERVATION).distinct()
-        arrived = rows.dropna(subset=["accommodation_id", "client_id", "start_date"])
-        firsts = arrived.groupBy("client_id", "start_date").agg(F.min("accommodation_id").alias("accommodation_id"))
+        booked = rows.where("seat_id IS NOT NULL AND start_date <= end_date").select(_RESERVATION)
+        arrived = rows.select("accommodation_id", "client_id", "start_date").dropna()
+        earlier_bookings = bookings.read_or_empty()
         new_bookings, new_arrivals = together(
-            spark, lambda: bookings.append(booked, batch), lambda: arrivals.append(firsts, batch)
+            spark, lambda: bookings.append(booked, batch), lambda: arrivals.append(arrived, batch)
         )
         found = with_conversion(new_bookings, keep_keys(arrivals.read(), new_bookings, ["client_id"])).union(
-            with_conversion(keep_keys(bookings.read(), new_arrivals, ["client_id"]), new_arrivals)
+            with_conversion(keep_keys(earlier_bookings, new_arrivals, ["client_id"]), new_arrivals)
         )
-        found = materialize(found.where("converted").drop("converted"))
-        rivals = found.union(keep_keys(matches.read_or_empty(), found, _RESERVATION))
-        earliest = rivals.groupBy(_RESERVATION).agg(F.min(F.struct("arrival_date", "accommodation_id")).alias("stay"))
+        found = found.where("converted").drop("converted")
+        if matches.exists():
+            found = materialize(found)
+            found = found.union(keep_keys(matches.read(), found, _RESERVATION))
+        earliest = found.groupBy(_RESERVATION).agg(F.min(F.struct("arrival_date", "accommodation_id")).alias("stay"))
         matches.merge(earliest.select(*_RESERVATION, "stay.*"))
 
     catch_up(_stays_and_reservations(spark, source, files_per_batch), store, "reservation_conversion", match)
@@ -137,7 +140,8 @@ def stream_seat_status(
             )
         )
 
-    catch_up(_stays_and_reservations(spark, source, files_per_batch).where(covers(now)), store, "seat_board", mark_taken)
+    current = _stays_and_reservations(spark, source, files_per_batch).where(covers(now))
+    catch_up(current, store, "seat_board", mark_taken)
     return board.read()
 
 
@@ -147,11 +151,9 @@ def _stays_and_reservations(spark: SparkSession, source: str, files_per_batch: i
 
 
 def _judged_lines(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Service lines with their `unit_price`, their room's `comfort_price`, and the `reason` they cannot be billed."""
-    stays = join_parent(tables.stays, rooms_with_comfort(tables), "room_id", "left").withColumn("known", F.lit(True))
-    stays = keep_keys(stays, lines, ["accommodation_id"])
-    rows = join_parent(join_parent(lines, priced_services(tables), "service_id", "left"), stays, "accommodation_id", "left")
-    reason = (
-        F.when(F.isnull("known"), "no_stay").when(F.isnull("unit_price"), "no_price").when(F.isnull("cnt"), "no_quantity")
-    )
-    return rows.select(*lines.columns, "unit_price", "comfort_price", reason.alias("reason"))
+    """Service lines with their `unit_price`, their stay's `room_id`, and the `reason` they cannot be billed, if any."""
+    rows = join_parent(lines, marked(tables.stays, "has_stay"), "accommodation_id", "left")
+    rows = with_price(join_parent(rows, tables.services, "service_id", "left"), tables, "left")
+    needs = {"no_stay": "has_stay", "no_price": "unit_price", "no_quantity": "cnt"}
+    reason = F.coalesce(*(F.when(F.isnull(column), name) for name, column in needs.items()))
+    return rows.select(*lines.columns, "unit_price", "room_id", reason.alias("reason"))

@@ -17,7 +17,7 @@ _ROOM_LANES = 16
 def stream_checkins_by_day(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each hostel's daily arrivals current in `checkins_by_day`. Stays in unknown rooms count under a null hostel."""
+    """Keep each hostel's daily arrivals current in `checkins_by_day`. Unknown rooms count under a null hostel."""
     lanes = F.explode(F.sequence(F.lit(0), F.lit(_ROOM_LANES - 1)))
     rooms = open_tables(spark, source).rooms.select("room_id", "hostel_id", lanes.alias("lane"))
     counts = (
@@ -34,7 +34,7 @@ def stream_checkins_by_day(
 def stream_request_counts(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the calls to the table service per hour, entity and verb current in `request_counts`, without redeliveries."""
+    """Keep the calls per hour, entity and verb current in `request_counts`. A redelivery does not count again."""
     counts = (
         stream_table(spark, source, "api_request", files_per_batch)
         .select("request_id", "sent_at", "entity", "verb")

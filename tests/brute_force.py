@@ -40,8 +40,8 @@ def page_rank(nodes: list[int], edges: Iterable[tuple[int, int, int]], damping:
     for origin, destination, weight in edges:
         weights[index[destination], index[origin]] += weight
     weights[:, weights.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(size) - damping * weights / weights.sum(axis=0), np.full(size, (1 - damping) / size))
-    return dict(zip(nodes, scores))
+    jumps = np.full(size, (1 - damping) / size)
+    return dict(zip(nodes, np.linalg.solve(np.eye(size) - damping * weights / weights.sum(axis=0), jumps)))
 
 
 def seat_assignments(stays: Iterable[tuple], seats: Iterable[tuple]) -> list[tuple]:
@@ -61,7 +61,12 @@ def seat_assignments(stays: Iterable[tuple], seats: Iterable[tuple]) -> list[tup
 
 def replayed(spec: TableSpec, rows: list[dict], log: list[dict]) -> Counter:
     """A table after serving the logged requests one at a time."""
-    by_key = defaultdict(list)
+    return served(spec, rows, log)[0]
+
+
+def served(spec: TableSpec, rows: list[dict], log: list[dict]) -> tuple[Counter, Counter]:
+    """The table at the end, and the answers given to GET requests on the way."""
+    by_key, answers = defaultdict(list), Counter()
     for row in rows:
         by_key[tuple(row[column] for column in spec.key)].append(dict(row))
     in_turn = {(call["sent_at"], call["request_id"]): call for call in log if call["entity"] == spec.name}
@@ -69,7 +74,9 @@ def replayed(spec: TableSpec, rows: list[dict], log: list[dict]) -> Counter:
         key, body = tuple(call[spec.shared_name(column)] for column in spec.key), _json_object(call["payload"])
         if None in key:
             continue
-        if call["verb"] == "DELETE":
+        if call["verb"] == "GET":
+            answers.update((call["request_id"], *row.values()) for row in by_key[key])
+        elif call["verb"] == "DELETE":
             by_key[key] = []
         elif body is not None:
             sent = {c: call.get(spec.shared_name(c), _typed(body.get(c), kind)) for c, kind in spec.columns.items()}
@@ -78,7 +85,7 @@ def replayed(spec: TableSpec, rows: list[dict], log: list[dict]) -> Counter:
             elif call["verb"] == "PUT" and spec.editable:
                 for row in by_key[key]:
                     _edit(row, spec.editable, body, sent[spec.editable])
-    return Counter(tuple(row.values()) for held in by_key.values() for row in held)
+    return Counter(tuple(row.values()) for held in by_key.values() for row in held), answers
 
 
 def _edit(row: dict, column: str, body: dict, value) -> None:

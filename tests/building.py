@@ -41,7 +41,9 @@ def write_source(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def request(request_id: int, verb: str, entity: str, payload: dict | str | None = None, hour: float = 0, **ids) -> tuple:
+def request(
+    request_id: int, verb: str, entity: str, payload: dict | str | None = None, hour: float = 0, **ids
+) -> tuple:
     """A row of the request log, sent some hours after noon today."""
     values = {
         "request_id": request_id,
@@ -106,8 +108,15 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def parent(name):
         return maybe(link(ids[name]))
 
-    def stay_of(reservation, stay_id):
-        return stay_id, reservation[0], parent("room_id"), *reservation[2:]
+    def phone(client_id):
+        return rng.choice([*phones, *[f"999{client_id:07d}"] * 9])
+
+    def stay(stay_id):
+        """Every fourth stay follows a reservation."""
+        if stay_id % 4 != 1:
+            return stay_id, parent("client_id"), parent("room_id"), *period()
+        client_id, _, *dates = rng.choice(reservations)
+        return stay_id, client_id, parent("room_id"), *dates
 
     service_names = ["Bar", " bar", "BAR ", "Spa", "Wi-Fi", "Éclair", "Laundry", " ", None]
     room_types = ["Male", "Female", "Mixed"] * 3 + ["mixed", "female", None]
@@ -115,7 +124,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     lines = [(link(ids["service_id"]), link(ids["accommodation_id"]), maybe(rng.randint(-1, 6))) for _ in range(600)]
     tables = {
         "hostel": [(n, rng.choice(["Oslo", "oslo", "🏙" * 60, None]), rng.choice(names)) for n in ids["hostel_id"]],
-        "comfortt": [(2, "Basic", 700), (1, None, 2_000_000_000), (3, "x" * 70, None), (4, "Loft", 0), (5, "Unused", 1)],
+        "comfortt": [(2, "Basic", 700), (1, None, 2_000_000_000), (3, "x" * 70, None), (4, "Loft", 0), (5, "Idle", 1)],
         "rooms": [
             (n, rng.choice(room_types), maybe(rng.randint(-1, 4)), parent("comfort_id"), parent("hostel_id"))
             for n in ids["room_id"]
@@ -123,18 +132,14 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "seat": [(n, parent("room_id")) for n in ids["seat_id"]],
         "employee": [(n, rng.choice(names), maybe(day(-rng.randint(7000, 20_000)), 0.3)) for n in ids["employee_id"]],
         "client_registration_card": [
-            (n, rng.choice(names), rng.choice([*phones, *[f"999{n:07d}"] * 9]), rng.choice(genders), parent("employee_id"))
-            for n in ids["client_id"]
+            (n, rng.choice(names), phone(n), rng.choice(genders), parent("employee_id")) for n in ids["client_id"]
         ],
         "price": [
             (n, maybe(rng.choice(amounts)), maybe(day(rng.randint(-4, 1))), maybe(day(rng.randint(-1, 6))))
             for n in ids["price_id"]
         ],
         "service": [(n, rng.choice(service_names), parent("price_id"), parent("hostel_id")) for n in ids["service_id"]],
-        "accommodation": [
-            stay_of(rng.choice(reservations), n) if n % 4 == 1 else (n, parent("client_id"), parent("room_id"), *period())
-            for n in ids["accommodation_id"]
-        ],
+        "accommodation": [stay(n) for n in ids["accommodation_id"]],
         "reservation": reservations,
         "service_accommodation": with_copies(lines),
     }
@@ -154,7 +159,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         entity = rng.choice([*OPERATIONAL, *["accommodation", "client_registration_card"] * 3, "Seat"])
         verb = rng.choices(["GET", "POST", "PUT", "DELETE", "put", "PATCH"], weights=[15, 30, 38, 15, 1, 1])[0]
         if rng.random() < 0.08:
-            entity, verb = rng.choice(["stay_details", "client_stays", "client_reservations"]), rng.choice(["GET", verb])
+            entity = rng.choice(["stay_details", "client_stays", "client_reservations"])
+            verb = rng.choice(["GET", verb])
         keys = {name: maybe(rng.choice([*known[:14], 7001, 7002]), 0.04) for name, known in ids.items()}
         if entity in ("reservation", "service_accommodation") and rng.random() < 0.8:
             keys |= dict(zip(OPERATIONAL[entity].key, rng.choice(tables[entity][:12])))

@@ -5,10 +5,11 @@ from itertools import combinations
 
 import pytest
 
-from bunkflow.plans.analytics import beds, estimates, guests, networks, services, sql
+from bunkflow.operators import ordered
+from bunkflow.plans.analytics import beds, estimates, guests, networks, services, sql, timelines
 from bunkflow.sources.store import Store
 from tests import brute_force
-from tests.building import day
+from tests.building import day, one_of_everything
 from tests.comparing import assert_matches_sql, bag, job_name, run_sql, source_rows, tuples
 
 
@@ -25,6 +26,10 @@ from tests.comparing import assert_matches_sql, bag, job_name, run_sql, source_r
         (services.service_bundles, sql.SERVICE_BUNDLES),
         (estimates.approx_frequent_clients, sql.FREQUENT_CLIENTS),
         (networks.roommate_pairs, sql.ROOMMATE_PAIRS),
+        (services.prices_to_renew, sql.PRICES_TO_RENEW),
+        (timelines.front_desk_sheet, sql.DESK_SHEET),
+        (timelines.client_trips, sql.TRIPS),
+        (timelines.room_vacancies, sql.ROOM_VACANCIES),
     ],
     ids=job_name,
 )
@@ -32,7 +37,10 @@ def test_matches_sql(spark, on_each_source, job, query):
     on_each_source(lambda source: assert_matches_sql(job(spark, source), source, query))
 
 
-def test_seats_are_assigned_as_by_serving_one_guest_at_a_time(spark, on_each_source, configure, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("busy_above", [3, ordered.SMALL_GROUP_ROWS])
+def test_seats_are_assigned_as_by_serving_guests_one_by_one(spark, on_each_source, configure, monkeypatch, busy_above):
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", busy_above)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
 
     def check(source):
@@ -49,6 +57,28 @@ def test_a_guest_who_found_no_bed_holds_none_later(spark, make_source):
     assert [seat_id for *_, seat_id in sorted(tuples(assigned))] == [20, 30, None, 20, 20]
 
 
+def test_the_desk_sheet_shows_a_leaving_guest_and_counts_a_bed_once(spark, make_source):
+    stays = [(1, 1, 1, day(-3), day(0)), (2, 1, 1, day(0), day(1)), (3, 1, 1, day(1), day(1))]
+    bookings = [(1, 5, day(-1), day(2)), (2, 5, day(1), day(2)), (1, 6, day(1), day(2))]
+    source = make_source(**one_of_everything(accommodation=stays, reservation=bookings))
+    sheet = timelines.front_desk_sheet(spark, source, days=3).drop("hostel_id")
+    assert sorted(tuples(sheet)) == [(day(0), 1, 1, 1, 1), (day(1), 0, 1, 0, 2), (day(2), 0, 0, 0, 0)]
+
+
+def test_a_trip_bridges_a_gap_of_two_nights_but_not_of_three(spark, make_source):
+    periods = [(0, 9), (1, 2), (11, 12), (15, 16)]
+    stays = [(n, 1, 1, day(start), day(end)) for n, (start, end) in enumerate(periods)]
+    trips = timelines.client_trips(spark, make_source(**one_of_everything(accommodation=stays)))
+    assert sorted(tuples(trips)) == [(1, 1, day(0), day(12), 3, 1, 1, None), (1, 2, day(15), day(16), 1, 1, 1, 3)]
+
+
+def test_vacancies_of_an_unused_a_full_and_a_partly_used_room(spark, make_source):
+    rooms = [(n, None, None, None, None) for n in (1, 2, 3)]
+    source = make_source(rooms=rooms, accommodation=[(1, 1, 2, day(-99), day(99)), (2, 1, 3, day(-6), day(-4))])
+    vacancies = timelines.room_vacancies(spark, source, days=10).drop("hostel_id")
+    assert sorted(tuples(vacancies)) == [(1, 10, 10, day(-10)), (2, 0, 0, None), (3, 8, 4, day(-10))]
+
+
 def test_roommate_groups_are_the_components_of_all_pairs(spark, on_each_source):
     def check(source):
         pairs = [pair[:2] for pair in tuples(run_sql(source, sql.ROOMMATE_PAIRS))]

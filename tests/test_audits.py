@@ -1,8 +1,10 @@
 import pytest
 
-from bunkflow.plans.audits import conflicts, integrity, sql
-from tests.building import day
-from tests.comparing import assert_matches_sql, bag, job_name, tuples
+from bunkflow.plans.audits import conflicts, integrity, repairs, sql
+from bunkflow.sources.schemas import OPERATIONAL
+from bunkflow.sources.store import Store
+from tests.building import day, one_of_everything
+from tests.comparing import assert_matches_sql, bag, job_name, source_rows, tuples
 
 
 @pytest.mark.parametrize(
@@ -14,6 +16,8 @@ from tests.comparing import assert_matches_sql, bag, job_name, tuples
         (integrity.reconcile_service_costs, sql.SERVICE_COST_COMPARISON),
         (conflicts.overbooked_rooms, sql.OVERBOOKED_RUNS),
         (conflicts.double_booked_seats, sql.CLASHING_RESERVATIONS),
+        (conflicts.duplicate_stays, sql.REPEATED_STAYS),
+        (repairs.quarantine_orphans, sql.ORPHAN_COUNTS),
     ],
     ids=job_name,
 )
@@ -43,3 +47,19 @@ def test_a_rival_who_comes_back_counts_once_and_a_handover_is_no_clash(spark, ma
     source = make_source(reservation=[(client, 1, day(start), day(end)) for client, start, end in periods])
     clashes = conflicts.double_booked_seats(spark, source).select("client_id", "rival_clients", "first_clash")
     assert bag(clashes) == bag([(1, 1, day(3)), (2, 1, day(3)), (2, 1, day(4)), (2, 1, day(60))])
+
+
+def test_quarantine_leaves_no_orphan_and_loses_no_row(spark, odd, target):
+    repairs.quarantine_orphans(spark, odd, target)
+    assert tuples(integrity.audit_references(spark, target).where("orphan_count > 0")) == []
+    store = Store(spark, target)
+    for name in OPERATIONAL:
+        both = store.operational(name).read().union(store.table(f"{name}_orphans").read().drop("broken_link"))
+        assert bag(both) == bag(source_rows(odd, name)), name
+
+
+def test_a_missing_hostel_takes_its_rooms_beds_and_bookings_with_it(spark, make_source, target):
+    source = make_source(**one_of_everything(hostel=[], reservation=[(1, 5, None, None)]))
+    counts = repairs.quarantine_orphans(spark, source, target).where("quarantined > 0").drop("kept")
+    assert dict(tuples(counts)) == {"rooms": 1, "seat": 2, "reservation": 1}
+    assert tuples(Store(spark, target).table("reservation_orphans").read()) == [(1, 5, None, None, "seat_id")]

@@ -1,14 +1,16 @@
 import json
 import re
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from bunkflow.operators.parallel import for_each
 from bunkflow.plans.documents import migration, sql, summaries
 from bunkflow.plans.warehouse.loading import dim_seat
 from bunkflow.sources.store import Store
 from tests.building import day, one_of_everything
-from tests.comparing import assert_matches_sql, bag, job_name, tuples
+from tests.comparing import assert_matches_sql, bag, job_name, run_sql, tuples
 
 DOCUMENTS = {
     "hostel": sql.HOSTEL_DOCUMENTS,
@@ -81,3 +83,32 @@ def test_lookalike_reservations_get_different_ids_that_repeat_on_every_run(spark
     ids = {document[0] for document in first}
     assert first == second and len(ids) == 3
     assert all(re.fullmatch("[0-9a-f]{24}", reservation_id) for reservation_id in ids)
+
+
+def imported(members: dict):
+    """An object of Extended JSON as the import tool of a document store would understand it."""
+    match members:
+        case {"$numberLong": str(digits)}:
+            return int(digits)
+        case {"$date": int(milliseconds)}:
+            return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+        case {"$oid": str(digits)}:
+            return digits
+    return members
+
+
+def test_every_collection_survives_the_export_for_import(spark, odd, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+
+    def check(name):
+        lines = tuples(migration.export_documents(spark, odd, name=name))
+        assert bag([json.loads(line, object_hook=imported) for (line,) in lines]) == bag(run_sql(odd, DOCUMENTS[name]))
+
+    for_each(spark, DOCUMENTS, check)
+
+
+def test_exported_ids_and_dates_carry_their_types(spark, make_source):
+    source = make_source(**one_of_everything(reservation=[(1, 5, day(0), None)]))
+    (document,) = (json.loads(line) for (line,) in tuples(migration.export_documents(spark, source)))
+    assert (list(document["reservation_id"]), document["seat_id"]) == (["$oid"], {"$numberLong": "5"})
+    assert document["dates"] == {"start_date": {"$date": {"$numberLong": "1749945600000"}}, "end_date": None}

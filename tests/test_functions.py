@@ -2,7 +2,6 @@ import json
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from bunkflow.functions import dates, text
 from bunkflow.functions.draws import Dice

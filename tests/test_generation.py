@@ -1,12 +1,15 @@
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from bunkflow.defaults import NOW
 from bunkflow.operators.parallel import for_each
 from bunkflow.plans.audits.integrity import audit_booking_rules, audit_references, warehouse_dropped_stays
-from bunkflow.plans.generation import dataset, vocabulary
+from bunkflow.plans.generation import dataset, traffic, vocabulary
+from bunkflow.plans.requests.merging import apply_requests
+from bunkflow.plans.requests.parsing import parse_requests
 from bunkflow.sources.schemas import CHANGEABLE, FOREIGN_KEYS, OPERATIONAL, SchemaError
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Tables, open_tables
@@ -58,7 +61,8 @@ def test_new_rows_are_complete_linked_and_appended(spark, on_each_source, job, t
 
 
 def test_values_fill_their_ranges_exactly(spark, make_source):
-    chain = one_of_everything(price=[(1, 1, None, None)], service=[(1, "", 1, 1)], accommodation=[(1, 1, 1, None, None)])
+    stays = [(1, 1, 1, None, None)]
+    chain = one_of_everything(price=[(1, 1, None, None)], service=[(1, "", 1, 1)], accommodation=stays)
     tables = open_tables(spark, make_source(**chain))
     nights = "datediff(end_date, start_date)"
     ranges = [
@@ -144,3 +148,21 @@ def test_a_failed_write_is_reported(spark, odd, monkeypatch):
 def test_seats_cannot_be_asked_for_by_number(spark, empty):
     with pytest.raises(SchemaError, match="seat"):
         dataset.gen_dataset(spark, empty, counts={"seat": 5})
+
+
+def test_a_generated_log_is_usable_evenly_mixed_and_repeatable(spark, odd, target):
+    log = traffic.gen_requests(spark, odd, per_kind=30, days=2)
+    calls = records(log)
+    assert list(Counter((call["verb"], call["entity"]) for call in calls).values()) == [30] * 13
+    assert len({call["request_id"] for call in calls}) == len(calls)
+    assert all(NOW <= call["sent_at"] < NOW + timedelta(days=2) for call in calls)
+    assert {call["problem"] for call in records(parse_requests(log))} == {None}
+    assert bag(traffic.gen_requests(spark, odd, target, per_kind=30, days=2)) == bag(calls)
+
+    effects = {row["table_name"]: row for row in records(apply_requests(spark, odd, log_source=target))}
+    assert [effects[name]["inserted"] for name in traffic.POSTED_TABLES] == [30, 30, 30]
+    assert effects["employee"]["puts_matched"] == 30
+
+
+def test_empty_tables_get_an_empty_log(spark, empty):
+    assert traffic.gen_requests(spark, empty, per_kind=5).isEmpty()

@@ -133,7 +133,8 @@ def scores_over_the_whole_catalogue(earlier: list[tuple]) -> dict[int, dict[int,
         visits[client][hostel] += 1
     buyers = Counter(service for services in tried.values() for service in services)
     hostel_buyers = Counter(hostel_of[service] for service in buyers.elements())
-    returns = [sum(math.comb(n, 2) for n in v.values()) / math.comb(v.total(), 2) for v in visits.values() if v.total() > 1]
+    regulars = [counts for counts in visits.values() if counts.total() > 1]
+    returns = [sum(math.comb(n, 2) for n in counts.values()) / math.comb(counts.total(), 2) for counts in regulars]
     pull, all_buyers = (len(returns) + 2) / (sum(returns) + 1) - 1, buyers.total()
 
     def score(client, service):

@@ -7,12 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bunkflow.functions.draws import Dice
-from bunkflow.operators import keys, spans
+from bunkflow.operators import joins, keys, ordered, spans
 from bunkflow.operators.graphs import connected_components, page_rank
-from bunkflow.operators.joins import with_dangling
+from bunkflow.operators.links import check_links
 from bunkflow.operators.ordered import with_position, with_preceding
-from bunkflow.operators.parallel import together
+from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.picks import draws, pick
+from bunkflow.sources.schemas import ForeignKey
 from tests import brute_force
 from tests.building import day
 from tests.comparing import bag, tuples
@@ -49,16 +50,17 @@ def test_positions_follow_the_order_without_gaps(spark, size):
     assert sorted(tuples(placed)) == list(enumerate(sorted(values, reverse=True), start=1))
 
 
-@pytest.mark.parametrize("group_keys", [["group"], []])
-def test_preceding_aggregates_equal_a_window_even_when_a_group_spans_slices(spark, group_keys):
+@pytest.mark.parametrize("small_group", [10, 100, 5000])
+def test_preceding_aggregates_equal_a_window_when_groups_span_slices(spark, monkeypatch, small_group):
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", small_group)
     group = F.when(F.col("id") % 2 == 0, 50).otherwise(F.col("id") % 97)
     value = F.when(F.col("id") % 5 > 0, F.hash("id") % 1000)
     rows = spark.range(3000).select("id", group.alias("group"), value.alias("value"))
     aggregates = {"total": F.sum, "least": F.min, "most": F.max}
-    earlier = Window.partitionBy(*group_keys).orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("group").orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns({name: aggregate("value").over(earlier) for name, aggregate in aggregates.items()})
     measures = {name: (aggregate, F.col("value")) for name, aggregate in aggregates.items()}
-    assert bag(with_preceding(rows, group_keys, [F.desc("id")], **measures)) == bag(expected)
+    assert bag(with_preceding(rows, ["group"], [F.desc("id")], **measures)) == bag(expected)
 
 
 @pytest.fixture
@@ -116,10 +118,37 @@ def test_picks_are_even_whether_or_not_ids_have_gaps(spark, ids):
     assert all(1850 < count < 2150 for count in picked.values())
 
 
-def test_null_and_unknown_ids_are_dangling(spark):
-    rows = spark.createDataFrame([(0, 1), (0, 9), (None, 1)], "a bigint, b bigint")
-    flagged = with_dangling(rows, {"a": spark.range(2), "b": spark.range(2)}).select("a", "b", "dangling")
-    assert bag(flagged) == bag([(0, 1, False), (0, 9, True), (None, 1, True)])
+def test_null_and_unknown_links_dangle_and_repeated_keys_show(spark):
+    tables = {
+        "pairs": spark.createDataFrame([(0, 1), (0, 9), (None, 1), (9, 9)], "a bigint, b bigint"),
+        "sound": spark.createDataFrame([(5, 1)], "id int, a bigint"),
+        "parents": spark.createDataFrame([(0,), (1,), (1,), (None,)], "id bigint"),
+        "nobody": spark.range(0),
+    }
+    links = [ForeignKey(*child, "parents") for child in (("pairs", "a"), ("pairs", "b"), ("sound", "a"))]
+    checked = check_links(tables, {"sound": "id", "parents": "id", "nobody": "id"}, links)
+    assert bag(checked) == bag([("pairs", 4, 0, 3), ("sound", 1, 1, 0), ("parents", 4, 2, 0), ("nobody", 0, 0, 0)])
+
+
+@pytest.mark.parametrize("catalogue_rows, is_broadcast", [(10, True), (joins.CATALOGUE_BYTES, False)])
+def test_a_catalogue_is_broadcast_only_while_it_is_small(spark, configure, capsys, catalogue_rows, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joins.join_catalogue(spark.range(5), spark.range(catalogue_rows), "id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
+def test_an_item_waits_for_those_before_it_and_is_skipped_if_one_fails(spark):
+    before, finished = {"c": "b", "b": "a", "a": "", "y": "x", "x": "a"}, []
+
+    def action(item):
+        if item == "x":
+            raise ConnectionError("lost")
+        spark.range(3).count()
+        finished.append(item)
+
+    with pytest.raises(ConnectionError):
+        for_each(spark, before, action, after=before.get)
+    assert finished == ["a", "b", "c"]
 
 
 def test_a_failure_is_raised_after_the_other_actions_finish(spark):

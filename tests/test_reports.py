@@ -53,7 +53,8 @@ def test_a_month_before_the_end_of_march_is_the_end_of_february(spark, make_sour
 
 def test_namesakes_count_together(spark, make_source):
     cards = [(n, None, None, None, 1 + n % 2) for n in range(5)]
-    source = make_source(employee=[(1, "Ada", None), (2, "Ada", None), (3, "Idle", None)], client_registration_card=cards)
+    staff = [(1, "Ada", None), (2, "Ada", None), (3, "Idle", None)]
+    source = make_source(employee=staff, client_registration_card=cards)
     assert tuples(overviews.clients_per_employee(spark, source)) == [("Ada", 5)]
 
 
@@ -66,7 +67,8 @@ def test_genders_are_compared_at_ten_characters(spark, make_source):
 def test_exported_files_keep_order_and_nulls_and_replace_earlier_ones(spark, sample, odd, target, many_partitions):
     def exported(name):
         (folder,) = Store(spark, target).table(name).current_paths()
-        return [json.loads(line) for part in sorted(Path(folder).glob("part-*")) for line in part.open(encoding="utf-8")]
+        parts = sorted(Path(folder).glob("part-*"))
+        return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
     export_reports(spark, sample, target)
     export_reports(spark, odd, target, gender="Male")

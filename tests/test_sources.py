@@ -1,4 +1,3 @@
-import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -92,16 +91,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         folders.new_scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.fixture
-def database(spark):
-    """An in-memory database inside Spark's own process."""
-    java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
-    return Database(url, max_connections=4, rows_per_connection=50)
-
-
 def test_tables_come_back_from_a_database_unchanged(spark, odd, database, target):
     tables = open_tables(spark, odd)
     append_to_database(spark, {name: tables[name] for name in OPERATIONAL}, database)
@@ -117,3 +106,26 @@ def test_a_database_may_have_upper_case_names_and_narrower_types(spark, database
     rows = spark.range(200).select(F.col("id").cast("int").alias("ID"), F.lit(1).cast("smallint").alias("ROOM_ID"))
     database.append(rows, "seat")
     assert bag(database.read(spark, "seat")) == bag([(n, 1) for n in range(200)])
+
+
+def test_a_database_append_that_fails_in_one_task_inserts_nothing(spark, database):
+    database.append(spark.range(3), "numbers")
+    fails_late = spark.range(0, 400, numPartitions=4).selectExpr("if(id < 399, id, raise_error('lost')) AS id")
+    with pytest.raises(Exception, match="lost"):
+        database.append(fails_late, "numbers")
+    assert database.row_count(spark, "numbers") == 3
+    own_tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert tuples(own_tables.select("TABLENAME")) == [("NUMBERS",)]
+
+
+def test_rows_that_a_retried_task_sent_twice_are_inserted_once(spark, database, monkeypatch):
+    insert, faults = Database._insert, [spark.range(2)]
+
+    def insert_with_one_repeat(self, rows, name, mode):
+        insert(self, rows, name, mode)
+        if mode == "overwrite" and faults:
+            insert(self, faults.pop(), name, "append")
+
+    monkeypatch.setattr(Database, "_insert", insert_with_one_repeat)
+    database.append(spark.range(5), "numbers")
+    assert not faults and bag(spark.read.jdbc(database.url, "numbers")) == bag(spark.range(5))

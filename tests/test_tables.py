@@ -12,7 +12,7 @@ from bunkflow.sources.schemas import CHANGEABLE, OPERATIONAL, SchemaError
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import open_tables
 from tests import brute_force
-from tests.building import day, request
+from tests.building import day, odd_tables, request
 from tests.comparing import assert_matches_sql, bag, job_name, records, source_rows, tuples
 
 
@@ -114,7 +114,8 @@ def test_an_append_leaves_old_files_alone_sets_requests_aside_and_runs_once(spar
     source, store = make_source(seat=[(1, 1)], api_request=posts), Store(spark, target)
     for _ in range(2):
         assert bag(editing.append_rows(spark, source, target, "seat", batch="monday")) == bag([(1, 1), (2, 7)])
-    assert [Path(path).name for path in store.table("seat").current_paths()] == ["v000001-full", "v000002-append-monday"]
+    writes = [Path(path).name for path in store.table("seat").current_paths()]
+    assert writes == ["v000001-full", "v000002-append-monday"]
     set_aside = store.table("seat_unusable_requests", key=["request_id"]).read().select("request_id", "problem")
     assert dict(tuples(set_aside)) == {2: "id_taken", 3: "id_taken", 4: "missing_key", 5: "bad_payload"}
 
@@ -151,3 +152,16 @@ def test_staging_refuses_a_wrong_schema_before_writing_anything(spark, make_sour
     with pytest.raises(SchemaError, match=complaint):
         copying.stage_source_tables(spark, source, target)
     assert not Path(target).exists()
+
+
+def test_snapshots_differ_by_exactly_the_rows_that_one_holds_more_often(spark, odd, make_source, target):
+    first, second = odd_tables(), odd_tables(seed=2)
+    other = make_source(**{name: first[name][::2] + second[name][1::4] for name in OPERATIONAL})
+    reported = {name: counts for name, *counts in tuples(copying.compare_snapshots(spark, odd, other, target))}
+    for name, spec in OPERATIONAL.items():
+        before, after = bag(source_rows(odd, name)), bag(source_rows(other, name))
+        removed, added = before - after, after - before
+        changed_keys = {row[: len(spec.key)] for row in removed} & {row[: len(spec.key)] for row in added}
+        assert reported[name] == [removed.total(), added.total(), len(changed_keys)], name
+        differences = [(*row, after[row] - before[row]) for row in removed + added]
+        assert bag(Store(spark, target).table(f"{name}_differences").read()) == bag(differences), name

@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from bunkflow.plans.audits.integrity import warehouse_dropped_stays
 from bunkflow.plans.warehouse import dimensions, loading, revenue, sql
 from bunkflow.plans.warehouse.history import merge_client_history
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
-from bunkflow.plans.warehouse.refresh import refresh_stay_facts
+from bunkflow.plans.warehouse.refresh import refresh_all_facts, refresh_stay_facts
 from bunkflow.sources.tables import Tables, open_tables
 from tests.building import day, one_of_everything, request
 from tests.comparing import assert_matches_sql, bag, job_name, tuples, without_keys
@@ -46,23 +47,23 @@ def test_matches_sql(spark, on_each_source, targets, job, query):
 def test_the_calendar(spark, empty):
     calendar = dimensions.calendar_rows(spark)
     assert_matches_sql(calendar, empty, sql.DIM_DATE)
-    days = {key: rest for key, *rest in tuples(calendar.select("date_key", "day_of_week", "week_of_year", "is_holiday"))}
+    shown = calendar.select("date_key", "day_of_week", "week_of_year", "is_holiday")
+    days = {key: rest for key, *rest in tuples(shown)}
     assert len(days) == 11_323
     assert [days[19950101], days[20240101], days[20250101]] == [[7, 52, False], [1, 1, False], [3, 1, True]]
 
 
-def test_every_table_is_loaded_after_its_parents():
-    wave_of = {name: number for number, wave in enumerate(loading.LOAD_ORDER) for name in wave}
-    assert wave_of.keys() == MODEL.keys()
-    assert all(wave_of[parent] < wave_of[name] for name, table in MODEL.items() for parent in table.parents)
-
-
 @pytest.fixture(scope="module")
 def odd_warehouse(spark, odd, targets):
     loading.build_warehouse(spark, odd, targets[odd])
     return Warehouse(spark, targets[odd])
 
 
+def test_every_table_is_loaded_after_its_parents(odd_warehouse):
+    stored_at = {name: Path(*odd_warehouse.table(name).current_paths(), "_SUCCESS").stat().st_mtime for name in MODEL}
+    assert all(stored_at[parent] < stored_at[name] for name, table in MODEL.items() for parent in table.parents)
+
+
 def test_each_key_is_the_one_stored_for_the_id_beside_it(odd_warehouse):
     for name, table in MODEL.items():
         for parent in table.parents:
@@ -191,3 +192,35 @@ def test_a_refresh_equals_a_full_reload_and_keeps_keys(spark, on_each_source):
         assert len(set(ever.values())) == len(ever)
 
     on_each_source(check)
+
+
+def test_refreshing_all_facts_equals_reloading_them_and_leaves_no_key_dangling(spark, on_each_source):
+    def check(source):
+        warehouse = Warehouse(spark)
+
+        def stored_by_key():
+            return {fact: {key: rest for key, *rest in tuples(warehouse[fact])} for fact in sql.REFRESHED_FACTS}
+
+        loading.load_tables(warehouse, open_tables(spark, source), NOW)
+        before = stored_by_key()
+        reported = {fact: counts for fact, *counts in tuples(refresh_all_facts(spark, source, warehouse.store.folder))}
+        for fact, new in stored_by_key().items():
+            old = before[fact]
+            assert_matches_sql(without_keys(warehouse[fact]), source, sql.REFRESHED_FACTS[fact])
+            updated = sum(old[key] != new[key] for key in old.keys() & new.keys())
+            assert reported[fact] == [len(new.keys() - old.keys()), updated, len(old.keys() - new.keys())], fact
+        assert loading.check_keys(warehouse).where("dangling_keys > 0 OR distinct_keys < row_count").isEmpty()
+        again = refresh_all_facts(spark, source, warehouse.store.folder)
+        assert set(tuples(again.drop("table_name"))) == {(0, 0, 0)}
+
+    on_each_source(check)
+
+
+def test_the_warehouse_is_published_to_a_database_once(spark, odd, odd_warehouse, database):
+    def actions():
+        published = loading.publish_warehouse(spark, odd, database, odd_warehouse.store.folder)
+        return {action for (action,) in tuples(published.select("action"))}
+
+    assert (actions(), actions()) == ({"loaded"}, {"kept"})
+    for name in MODEL:
+        assert bag(spark.read.jdbc(database.url, name)) == bag(odd_warehouse[name]), name
