@@ -21,9 +21,14 @@ def row_counts(text: str) -> dict[str, int]:
 
 _PARSER_BY_NAME = {"ids": id_list, "counts": row_counts}
 _PARSER_BY_TYPE = {int: int, int | None: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+# Without a target, a job's tables would vanish when the command ends. The dates' defaults only suit the default `now`.
+_ALWAYS_REQUIRED = {"target", "cutoff", "arrival", "departure"}
 _HELP = {
     "source": "folder of the operational tables, or a JDBC URL",
     "target": "folder to store the job's tables in",
+    "destination": "JDBC URL of the database to append to",
+    "other": "a second source, to compare with",
+    "cutoff": "the first day that the model must not learn from, such as 2024-07-01",
     "now": "the moment to work at, such as 2025-06-15T12:00:00 (default: the current time)",
     "ids": "ids to report on, such as 3,5,8 (default: those in the request log)",
     "counts": "draws per table, such as employee=10,hostel=4 (default: as many as the source has rows)",
@@ -59,12 +64,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name = parameter.name
-    # Without a target, a job's tables would vanish when the command ends.
-    required = parameter.default is parameter.empty or name == "target"
+    required = parameter.default is parameter.empty or name in _ALWAYS_REQUIRED
     command.add_argument(
         f"--{name.replace('_', '-')}",
         type=_PARSER_BY_NAME.get(name) or _PARSER_BY_TYPE.get(parameter.annotation, str),
         required=required,
         default=datetime.now().replace(microsecond=0) if name == "now" else parameter.default,
-        help=_HELP.get(name, "default: %(default)s"),
+        help=_HELP.get(name, None if required else "default: %(default)s"),
     )

@@ -1,18 +1,9 @@
-"""Arithmetic on amounts, which are whole units. Results are 64-bit because 32-bit products overflow."""
+"""Arithmetic on amounts, which are whole units."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def line_cost(unit_price: str = "unit_price", quantity: str = "cnt") -> Column:
-    """What a service line costs; null if either factor is."""
+    """What a service line costs; null if either factor is. It has 64 bits, because 32-bit products overflow."""
     return F.col(quantity).cast("bigint") * F.col(unit_price)
-
-
-def total(value: Column | str) -> Column:
-    """A sum that skips nulls and is 0 when nothing is left."""
-    return or_zero(F.sum(value))
-
-
-def or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))

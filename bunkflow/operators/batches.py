@@ -14,7 +14,9 @@ from bunkflow.operators.joins import join_parent
 def look_up(table: DataFrame, lookups: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per lookup and matching table row: the lookup's other columns, then the table's."""
     asked_with = [column for column in lookups.columns if column not in key]
-    return lookups.join(table, list(key)).select(*asked_with, *table.columns)
+    # A unique id can be hot only among the lookups. A longer key can also be repeated all over the table.
+    matches = join_parent(lookups, table, key) if len(key) == 1 else join_parent(table, lookups, key)
+    return matches.select(*asked_with, *table.columns)
 
 
 def update_column(

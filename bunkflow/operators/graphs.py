@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.functions.money import total
-from bunkflow.operators.joins import join_parent
+from bunkflow.functions.nulls import total
+from bunkflow.operators.joins import join_parent, splittable
 from bunkflow.operators.summaries import stack
 from bunkflow.sources.folders import materialize, materialize_measured
 
@@ -27,13 +27,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not renamings or not edges.isEmpty():
         names = materialize(_new_names(edges, ordering=len(renamings) // _PASSES_PER_ORDERING))
         renamings.append(names)
-        renamed = join_parent(join_parent(edges, names.toDF("a", "new_a"), "a"), names.toDF("b", "new_b"), "b")
+        renamed = join_parent(edges, names.toDF("a", "new_a"), "a")
+        renamed = join_parent(renamed, names.toDF("b", "new_b"), "b", origin=edges)
         edges = materialize(_simplified(renamed.selectExpr("new_a AS a", "new_b AS b")))
 
     final = renamings.pop()
     for names in reversed(renamings):
         renamed = join_parent(names, final.toDF("name", "later_name"), "name", "left")
         final = renamed.select("node", F.coalesce("later_name", "name").alias("name"))
+    final = materialize(final) if renamings else final
     groups = final.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_parent(final, groups, "name").drop("name")
 
@@ -63,7 +65,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         score = damping * total(F.col("score") * F.col("chance")) + jumping / node_count
         change = score - F.sum(F.when(F.isnull("chance"), F.col("score")))
         for _ in range(_WALK_STEPS_PER_PASS):
-            arrived = join_parent(links, scores, "node").groupBy(F.col("destination").alias("node"))
+            arrived = links.join(splittable(scores, ["node"]), "node").groupBy(F.col("destination").alias("node"))
             scores = arrived.agg(score.alias("score"), change.alias("change"))
         stored, sums = materialize_measured(
             scores, total=F.sum("score"), growth=F.sum("change"), movement=F.sum(F.abs("change"))

@@ -1,25 +1,53 @@
-"""Many-to-one joins that tolerate hot keys."""
+"""Joins that tolerate hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkflow.operators.skew import broadcast_threshold, hot_key_test, is_plain_read, shuffle_partitions, stored_bytes
+
 # The most stored bytes that `join_catalogue` broadcasts.
 CATALOGUE_BYTES = 8 << 20
 
+# A key outside this many hottest holds less than 1% of the rows, and is left to adaptive execution.
+_SALTED_KEYS = 100
+
+
+def join_parent(
+    rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to the parents with their key, where a single key may hold a large share of the rows.
+
+    Parents grow with the data, so there is no broadcast hint: Spark broadcasts them while they are under its threshold.
+    Beyond it, hot keys are salted. Their rows stay apart by the partition they come from, which a retried task repeats
+    exactly, and their parents are sent to every such lane. `how` is `inner` or any of the `left` joins.
+
+    Hot keys are looked for in `origin`, the stored table that the rows come from. It can be left out for rows that are
+    read straight from storage. Other rows without an origin are not computed twice, and rely on `splittable` alone.
+    """
+    keys, spark = [on] if isinstance(on, str) else list(on), rows.sparkSession
+    if origin is None and is_plain_read(rows):
+        origin = rows
+    is_hot = None
+    if origin is not None and stored_bytes(parents) > broadcast_threshold(spark):
+        is_hot = hot_key_test(origin, keys, at_most=_SALTED_KEYS)
+    if is_hot is None:
+        return rows.join(splittable(parents, keys), keys, how)
+
+    lanes = F.when(is_hot, shuffle_partitions(spark)).otherwise(1)
+    salted = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    repeated = parents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")
+
 
-def join_parent(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to the one parent with their key, where a single parent may own a large share of the rows.
+def splittable(parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Parents in a form that lets adaptive execution split an oversized partition of a join to them.
 
-    There is no broadcast hint, because parents grow with the data. Spark broadcasts them while their size is under its
-    threshold. Beyond it, adaptive execution splits the partition of a hot key over many tasks, but only if both sides
-    are shuffled for this very join. Parents that come from an aggregate or a join on the same key would keep their
-    partitioning and switch that off. `greatest(key, key)` is the same key in a form that the planner does not
-    recognise, which gets them a shuffle of their own.
+    It does so only if both sides are shuffled for that very join, and parents that come from an aggregate on the same
+    key would keep their partitioning. `greatest(key, key)` is the same key, but the planner does not recognise it.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(parents.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return parents.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def join_catalogue(rows: DataFrame, catalogue: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -27,8 +55,7 @@ def join_catalogue(rows: DataFrame, catalogue: DataFrame, on: str, how: str = "i
 
     It is broadcast if its files are small, even in a session that has switched automatic broadcasts off.
     """
-    stored_bytes = catalogue._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if stored_bytes <= CATALOGUE_BYTES:
+    if stored_bytes(catalogue) <= CATALOGUE_BYTES:
         return rows.join(F.broadcast(catalogue), on, how)
     return join_parent(rows, catalogue, on, how)
 

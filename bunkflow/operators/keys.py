@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bunkflow.operators.skew import shuffle_partitions
+
 # Keys are handed out by this many independent counters. A trillion rows put a million on each.
 KEY_COUNTERS = 1 << 20
 
@@ -50,7 +52,7 @@ def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
         rows.where(count > COPIES_PER_CHUNK)
         .withColumn("_first", F.explode(F.sequence(one, count, one * COPIES_PER_CHUNK)))
         # Chunks are tiny until they expand. Naming the partition count keeps Spark from merging them into one task.
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns, "_first")
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
     )
     last = F.least(count, F.col("_first") + (COPIES_PER_CHUNK - 1))
     return few.union(many).withColumn(index, F.explode(F.sequence("_first", last))).drop("_first")

@@ -11,14 +11,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bunkflow.operators.skew import split_off_large_groups
 from bunkflow.sources.folders import materialize
 
 # `monotonically_increasing_id` holds the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
-# A group of up to this many rows is never worth slicing.
-SMALL_GROUP_ROWS = 20_000
-
 Measure = tuple[Callable[[Column | str], Column], Column]
 
 # How two partial results of each supported aggregate combine. Either may be null.
@@ -60,22 +58,6 @@ def with_rank(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[C
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
-def split_off_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit a task, and those of the other groups, or None if there are none.
-
-    At most one group per shuffle partition is split off, which bounds their list. No group outside the largest that
-    many can be larger than an average partition.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > SMALL_GROUP_ROWS)
-    largest = sizes.orderBy(F.desc("_rows")).limit(partitions).toArrow()
-    if not largest:
-        return rows, None
-    large_keys = F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema))
-    ordinary, large = (rows.join(large_keys, list(keys), how).select(rows.columns) for how in ("anti", "semi"))
-    return ordinary, large
-
-
 def _by_window(
     keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> dict[str, Column]:

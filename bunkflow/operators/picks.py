@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.functions.draws import Dice
-from bunkflow.operators.joins import join_parent
 from bunkflow.operators.ordered import with_position
 
 DRAWS_PER_TASK = 2_000_000
@@ -26,6 +25,6 @@ def pick(rows: DataFrame, parents: DataFrame, id_column: str, dice: Dice) -> Dat
     if count and highest - lowest + 1 == count:
         # Ids without gaps, as generated tables have, are their own positions.
         chosen = rows.withColumn(id_column, offset + lowest)
-        return chosen if parents.columns == [id_column] else join_parent(chosen, parents, id_column)
+        return chosen if parents.columns == [id_column] else chosen.join(parents, id_column)
     numbered = with_position(parents, "_position", [id_column])
-    return join_parent(rows.withColumn("_position", offset + 1), numbered, "_position").drop("_position")
+    return rows.withColumn("_position", offset + 1).join(numbered, "_position").drop("_position")

@@ -36,21 +36,16 @@ def with_run_start(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
     A run is a chain of spans, each of which shares a night with an earlier one. Spans that merely touch are not
     chained. `starts` has one row per key and `start_date`.
     """
-    in_order = Window.partitionBy(*keys).orderBy("start_date")
-    reach = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_run = F.coalesce(F.col("start_date") >= reach, F.lit(True))
+    so_far = Window.partitionBy(*keys).orderBy("start_date").rowsBetween(Window.unboundedPreceding, 0)
+    opens_run = _first_uncovered_night(keys) == F.col("start_date")
     marked = starts.withColumn("run_start", F.when(opens_run, F.col("start_date")))
-    return marked.withColumn("run_start", F.max("run_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.withColumn("run_start", F.max("run_start").over(so_far))
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spans that cover the same nights per key as `spans`, but none of them twice."""
     starts = spans.where(has_nights()).groupBy(*keys, "start_date").agg(F.max("end_date").alias("end_date"))
-    return (
-        with_run_start(starts, keys)
-        .groupBy(*keys, F.col("run_start").alias("start_date"))
-        .agg(F.max("end_date").alias("end_date"))
-    )
+    return starts.withColumn("start_date", _first_uncovered_night(keys)).where(has_nights())
 
 
 def headcounts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,5 +89,11 @@ def join_days_within(spans: DataFrame, events: DataFrame, keys: Sequence[str], d
     )
 
 
+def _first_uncovered_night(keys: Sequence[str]) -> Column:
+    """A span's start, or the latest end among the spans of its key that started earlier, whichever is later."""
+    earlier = Window.partitionBy(*keys).orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    return F.greatest("start_date", F.max("end_date").over(earlier))
+
+
 def _block(day: Column) -> Column:
     return F.shiftright(F.unix_date(day), BLOCK_BITS)

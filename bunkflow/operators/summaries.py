@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.functions.money import total
+from bunkflow.functions.nulls import total
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

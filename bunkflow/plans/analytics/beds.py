@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import CALENDAR_END, CALENDAR_START
 from bunkflow.functions.dates import has_nights
-from bunkflow.functions.money import total
+from bunkflow.functions.nulls import total
 from bunkflow.functions.rules import GENDERS, MIXED, room_suits
 from bunkflow.operators.joins import join_parent, with_match
-from bunkflow.operators.ordered import split_off_large_groups, with_rank
+from bunkflow.operators.ordered import with_rank
 from bunkflow.operators.parallel import together
+from bunkflow.operators.skew import split_off_large_groups
 from bunkflow.operators.spans import clip_spans, headcounts
 from bunkflow.operators.summaries import stack
 from bunkflow.plans.lodging import stays_in_hostels, with_comfort
@@ -131,7 +132,7 @@ def _cut_queues(stays: DataFrame, beds: DataFrame) -> tuple[DataFrame, DataFrame
     if busy is None:
         return ordinary, stays.where(F.lit(False))
     queues = with_rank(busy, "place", ["room_id", "start_date"], ["accommodation_id"])
-    queued = join_parent(queues, beds, "room_id", "left").fillna(0, "beds")
+    queued = join_parent(queues, beds, "room_id", "left", origin=busy).fillna(0, "beds")
     return ordinary.union(queued.where("place <= beds").select(stays.columns)), queued.where("place > beds")
 
 

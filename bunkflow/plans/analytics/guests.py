@@ -68,11 +68,11 @@ def reservation_conversion_rates(spark: SparkSession, source: Source) -> DataFra
     tables = open_tables(spark, source)
     rooms = join_parent(with_comfort(tables.rooms, tables), tables.hostels, "hostel_id", "left_semi")
     bookings = with_conversion(tables.reservations.where(F.isnotnull("start_date")), tables.stays)
-    bookings = join_parent(bookings, tables.clients, "client_id", "left_semi")
+    bookings = join_parent(bookings, tables.clients, "client_id", "left_semi", origin=tables.reservations)
     month_number = F.year("month_start") * 12 + F.month("month_start")
     year_before = Window.partitionBy("hostel_id").orderBy(month_number).rangeBetween(-12, -12)
     return (
-        join_parent(bookings, join_parent(tables.seats, rooms, "room_id"), "seat_id")
+        join_parent(bookings, join_parent(tables.seats, rooms, "room_id"), "seat_id", origin=tables.reservations)
         .groupBy("hostel_id", F.trunc("start_date", "month").alias("month_start"))
         .agg(F.count("*").alias("reservation_count"), F.count_if("converted").alias("converted_count"))
         .withColumn("conversion_rate", F.col("converted_count") / F.col("reservation_count"))

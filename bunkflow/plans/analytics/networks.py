@@ -8,7 +8,7 @@ from bunkflow.functions.text import phone_digits, plain_name
 from bunkflow.operators.graphs import connected_components, page_rank
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.ordered import with_preceding
-from bunkflow.operators.spans import join_days_within, merge_spans, with_run_start
+from bunkflow.operators.spans import join_days_within, without_overlaps, with_run_start
 from bunkflow.plans.lodging import stays_in_hostels
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.tables import Source, Tables, open_tables
@@ -20,7 +20,7 @@ def roommate_pairs(spark: SparkSession, source: Source) -> DataFrame:
     A night counts once per pair, however many stays or rooms cover it. Two stays overlap exactly when one begins during
     the other, so a stay is compared only with the arrivals around its own dates, never with a room's whole history.
     """
-    presences = merge_spans(_placed_stays(open_tables(spark, source)), ["room_id", "client_id"])
+    presences = without_overlaps(_placed_stays(open_tables(spark, source)), ["room_id", "client_id"])
     arrivals = presences.withColumnsRenamed({"client_id": "newcomer", "start_date": "arrives", "end_date": "leaves"})
     overlaps = (
         join_days_within(presences, arrivals, ["room_id"], "arrives")
@@ -33,7 +33,7 @@ def roommate_pairs(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        merge_spans(overlaps, ["client_a", "client_b"])
+        without_overlaps(overlaps, ["client_a", "client_b"])
         .groupBy("client_a", "client_b")
         .agg(
             F.sum(nights()).alias("shared_nights"),

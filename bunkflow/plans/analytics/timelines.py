@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import has_nights
 from bunkflow.operators.joins import join_parent
-from bunkflow.operators.spans import clip_spans, each_night, merge_spans, with_run_start
+from bunkflow.operators.spans import clip_spans, each_night, without_overlaps, with_run_start
 from bunkflow.operators.summaries import stack
 from bunkflow.plans.lodging import rooms_of_hostels, stays_in_hostels
 from bunkflow.sources.tables import Source, open_tables
@@ -25,7 +25,7 @@ def front_desk_sheet(spark: SparkSession, source: Source, now: datetime = NOW, d
     # A stay is on the sheet up to and including the day of leaving.
     listed = around.selectExpr("hostel_id", "start_date", "start_date AS arrives", "end_date AS leaves")
     stay_days = each_night(clip_spans(listed.withColumn("end_date", F.date_add("leaves", 1)), first, end), "day")
-    bed_nights = each_night(merge_spans(clip_spans(tables.reservations, first, end), ["seat_id"]), "day")
+    bed_nights = each_night(without_overlaps(clip_spans(tables.reservations, first, end), ["seat_id"]), "day")
     booked = join_parent(join_parent(bed_nights, tables.seats, "seat_id"), rooms_of_hostels(tables), "room_id")
     blank = each_night(tables.hostels.withColumns({"start_date": F.lit(first), "end_date": F.lit(end)}), "day")
     return (
@@ -79,7 +79,7 @@ def room_vacancies(spark: SparkSession, source: Source, now: datetime = NOW, day
     """
     tables = open_tables(spark, source)
     first, end = now.date() - timedelta(days=days), now.date()
-    used = merge_spans(clip_spans(tables.stays, first, end), ["room_id"])
+    used = without_overlaps(clip_spans(tables.stays, first, end), ["room_id"])
     # A stretch ends where the next use begins. The end of the period closes every room's last stretch.
     closing = tables.rooms.select("room_id", F.lit(end).alias("start_date"))
     empty_from = F.coalesce(F.lag("end_date").over(Window.partitionBy("room_id").orderBy("start_date")), F.lit(first))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.functions.dates import has_nights
-from bunkflow.functions.money import or_zero
+from bunkflow.functions.nulls import or_zero
 from bunkflow.operators.joins import join_parent
-from bunkflow.operators.spans import headcounts, join_days_within, merge_spans
+from bunkflow.operators.spans import headcounts, join_days_within, without_overlaps
 from bunkflow.operators.summaries import stack
 from bunkflow.plans.lodging import with_room_and_comfort
 from bunkflow.sources.folders import materialize
@@ -59,11 +59,11 @@ def double_booked_seats(spark: SparkSession, source: Source) -> DataFrame:
     Gives each distinct such reservation with the number of `rival_clients` and the night of its `first_clash`.
 
     Reservations are never paired with each other, so the work stays linear on a bed with very many. Each client's
-    reservations of a bed are merged into holds that do not overlap. The holds that overlap a reservation are then
+    reservations of a bed are trimmed to holds that do not overlap. The holds that overlap a reservation are then
     counted from running totals, and a client with several of them is corrected for by the gaps between those.
     """
     bookings = open_tables(spark, source).reservations.where(has_nights())
-    holds = merge_spans(bookings, ["seat_id", "client_id"])
+    holds = without_overlaps(bookings, ["seat_id", "client_id"])
     next_start = F.lead("start_date").over(Window.partitionBy("seat_id", "client_id").orderBy("start_date"))
     holds = materialize(holds.withColumn("next_start", next_start))
     timeline = _timeline(holds, bookings)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import covers, nights
-from bunkflow.functions.money import line_cost, or_zero, total
+from bunkflow.functions.money import line_cost
+from bunkflow.functions.nulls import first_missing, or_zero, total
 from bunkflow.functions.rules import NIGHTS_PER_BOOKING, UNITS_PER_LINE, room_suits
 from bunkflow.operators.joins import join_catalogue, join_parent, marked
 from bunkflow.operators.summaries import tally
@@ -50,11 +51,12 @@ def audit_booking_rules(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     room_types = tables.rooms.select("room_id", "type_of_gender")
     genders = tables.clients.select("client_id", "gender")
-    stays = join_parent(join_parent(tables.stays, room_types, "room_id"), genders, "client_id")
-    beds = join_parent(tables.seats, room_types, "room_id")
-    reservations = join_parent(join_parent(tables.reservations, beds, "seat_id"), genders, "client_id")
+    stays = join_parent(join_parent(tables.stays, room_types, "room_id"), genders, "client_id", origin=tables.stays)
+    booked = join_parent(tables.reservations, join_parent(tables.seats, room_types, "room_id"), "seat_id")
+    reservations = join_parent(booked, genders, "client_id", origin=tables.reservations)
     sold = lines_of_services(tables).withColumnRenamed("hostel_id", "seller_id")
-    lines = join_parent(sold, join_parent(tables.stays, tables.rooms, "room_id"), "accommodation_id")
+    housed = join_parent(tables.stays, tables.rooms, "room_id")
+    lines = join_parent(sold, housed, "accommodation_id", origin=tables.service_lines)
     rooms = tables.rooms.join(tables.seats.groupBy("room_id").count(), "room_id", "left")
 
     def verdicts(rows: DataFrame, rule: Column) -> DataFrame:
@@ -100,8 +102,7 @@ def warehouse_dropped_stays(spark: SparkSession, source: Source, target: str | N
         "no_seat": "seat_id",
         "bad_seat": "seat_key",
     }
-    reason = F.coalesce(*(F.when(F.isnull(column), name) for name, column in needs.items()))
-    dropped = stays.select("accommodation_id", reason.alias("reason")).where(F.isnotnull("reason"))
+    dropped = stays.select("accommodation_id", first_missing(needs).alias("reason")).where(F.isnotnull("reason"))
     return Store(spark, target).publish("dropped_stays", dropped)
 
 

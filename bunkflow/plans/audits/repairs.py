@@ -29,7 +29,8 @@ def quarantine_orphans(spark: SparkSession, source: Source, target: str | None =
     def sort_out(name: str) -> DataFrame:
         rows = tables[name].withColumn("broken_link", F.lit(None).cast("string"))
         for link, lost in for_each(spark, (link for link in FOREIGN_KEYS if link.table == name), lost_ids).items():
-            rows = join_parent(rows, lost.withColumn("fault", F.lit(link.column)), link.column, "left")
+            faults = lost.withColumn("fault", F.lit(link.column))
+            rows = join_parent(rows, faults, link.column, "left", origin=tables[name])
             rows = rows.select(*tables[name].columns, F.coalesce("broken_link", "fault").alias("broken_link"))
         kept, orphans = together(
             spark,

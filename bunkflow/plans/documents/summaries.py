@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.functions.money import line_cost, total
+from bunkflow.functions.money import line_cost
+from bunkflow.functions.nulls import total
 from bunkflow.plans.documents.migration import doc_accommodation, doc_hostel
 from bunkflow.sources.tables import Source
 

@@ -110,7 +110,7 @@ def service_lines(draws: DataFrame, dice: Dice, tables: Tables) -> DataFrame:
         lambda: with_position(on_sale, "position", on_sale.columns),
     )
     ranges = catalogue.groupBy("hostel_id").agg(F.min("position").alias("first"), F.count("*").alias("choices"))
-    offered = join_parent(picked, join_parent(tables.rooms, ranges, "hostel_id"), "room_id")
+    offered = join_parent(picked, join_parent(tables.rooms, ranges, "hostel_id"), "room_id", origin=tables.stays)
     chosen = offered.withColumn("position", F.col("first") + dice.below("service", F.col("choices")))
     return join_parent(chosen, catalogue.drop("hostel_id"), "position").select(
         "service_id", "accommodation_id", dice.between("units", *UNITS_PER_LINE).alias("cnt")
@@ -136,7 +136,7 @@ def _pick_guest_and_place(draws: DataFrame, dice: Dice, tables: Tables, places:
     start = F.when(gender == _ROOM_TYPES[0], 1).otherwise(first_only + 1)
     own_places = F.when(gender == _ROOM_TYPES[0], first_only).when(gender == _ROOM_TYPES[2], last_only).otherwise(0)
     position = start + dice.below(place_id, own_places.cast("bigint") + mixed)
-    return join_parent(guests.withColumn("position", position), numbered, "position")
+    return guests.withColumn("position", position).join(numbered, "position")
 
 
 def _pick_id(draws: DataFrame, parents: DataFrame, id_column: str, dice: Dice) -> DataFrame:

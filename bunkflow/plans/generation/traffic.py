@@ -83,5 +83,9 @@ def _calls_about(name: str, count: int, tables: Tables, seed: int, today: date)
     payload = F.to_json(F.struct(new_value.alias(spec.editable)))
     kind = F.split(F.get(F.lit(list(kinds)), (F.col("draw") % len(kinds)).cast("int")), " ")
     return pick(draws(ids.sparkSession, count * len(kinds)), ids, id_name, dice).select(
-        kind[0].alias("verb"), kind[1].alias("entity"), id_name, F.when(kind[0] == "PUT", payload).alias("payload")
+        kind[0].alias("verb"),
+        kind[1].alias("entity"),
+        id_name,
+        F.when(kind[0] == "PUT", payload).alias("payload"),
+        F.col("draw").alias("call_number"),
     )

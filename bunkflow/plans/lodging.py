@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkflow.functions.dates import covers
-from bunkflow.functions.money import line_cost, total
+from bunkflow.functions.money import line_cost
+from bunkflow.functions.nulls import total
 from bunkflow.operators.joins import join_catalogue, join_parent, marked
 from bunkflow.operators.summaries import stack
 from bunkflow.sources.tables import Tables
@@ -18,7 +19,7 @@ from bunkflow.sources.tables import Tables
 
 def rooms_of_hostels(tables: Tables) -> DataFrame:
     """`room_id` and `hostel_id` of the rooms whose hostel exists."""
-    return tables.rooms.join(tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
+    return join_parent(tables.rooms, tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
 
 
 def stays_in_hostels(tables: Tables) -> DataFrame:
@@ -33,7 +34,7 @@ def with_comfort(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFra
 
 def with_room_and_comfort(stays: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Add the columns of each stay's room and of that room's comfort class."""
-    return with_comfort(join_parent(stays, tables.rooms, "room_id", how), tables, how)
+    return with_comfort(join_parent(stays, tables.rooms, "room_id", how, origin=tables.stays), tables, how)
 
 
 def with_price(rows: DataFrame, tables: Tables, how: str = "inner", valid_at: datetime | None = None) -> DataFrame:

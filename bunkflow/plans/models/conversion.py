@@ -1,8 +1,8 @@
 """How likely a reservation is to become a stay.
 
-A logistic regression on a few coarse features: the length of the booking, its first weekday, and how other bookings of
-its comfort class and of its client turned out. Because the features are coarse, the training set collapses in one
-aggregation to a few thousand weighted rows, and the optimiser's passes cost the same at any size of data.
+A logistic regression on a few coarse features: the length of the booking, its first weekday, its age, and how other
+bookings of its comfort class and of its client turned out. Because the features are coarse, the training set collapses
+in one aggregation to a bounded number of weighted rows, and the optimiser's passes cost the same at any size of data.
 """
 
 from datetime import date, datetime
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW, TRAINING_CUTOFF
 from bunkflow.functions.dates import nights
-from bunkflow.functions.money import or_zero, total
+from bunkflow.functions.nulls import or_zero, total
 from bunkflow.operators.joins import join_parent
 from bunkflow.plans.lodging import with_conversion
 from bunkflow.sources.folders import materialize, materialize_measured
@@ -36,7 +36,7 @@ def predict_reservation_conversion(
     tables = open_tables(spark, source)
     bookings = tables.reservations.where("start_date <= end_date")
     outcomes = with_conversion(bookings, tables.stays).select(*bookings.columns, "converted").distinct()
-    labelled = materialize(join_parent(outcomes, _comfort_of_beds(tables), "seat_id", "left"))
+    labelled = materialize(join_parent(outcomes, _comfort_of_beds(tables), "seat_id", "left", origin=bookings))
     described = _with_features(labelled, cutoff)
     probability = _learn(described.where(F.col("end_date") < cutoff))
     scored = described.where(F.col("start_date") >= cutoff).withColumn("probability", probability)
@@ -70,7 +70,8 @@ def _with_features(bookings: DataFrame, cutoff: date) -> DataFrame:
     rows = bookings
     for owner in ("client", "comfort"):
         record = bookings.where(settled).groupBy(f"{owner}_id").agg(F.count("*"), F.count_if("converted"))
-        rows = join_parent(rows, record.toDF(f"{owner}_id", f"{owner}_booked", f"{owner}_kept"), f"{owner}_id", "left")
+        record = record.toDF(f"{owner}_id", f"{owner}_booked", f"{owner}_kept")
+        rows = join_parent(rows, record, f"{owner}_id", "left", origin=bookings)
 
     def coarse(value: Column, step: float) -> Column:
         return F.rint(value / step) * step
@@ -81,6 +82,7 @@ def _with_features(bookings: DataFrame, cutoff: date) -> DataFrame:
     # A training row is taken out of its own client's record, or the feature would give its label away.
     booked = or_zero("client_booked") - settled.cast("int")
     kept = or_zero("client_kept") - (settled & F.col("converted")).cast("int")
+    years_ago = F.datediff(F.lit(cutoff), "start_date") / 365
     length = coarse(F.log1p(nights()), 0.25)
     features = F.array(
         length,
@@ -88,6 +90,7 @@ def _with_features(bookings: DataFrame, cutoff: date) -> DataFrame:
         coarse(log_odds(or_zero("comfort_kept"), or_zero("comfort_booked")), 0.1),
         coarse(log_odds(kept, booked), 0.5),
         coarse(F.log1p(booked), 1.0),
+        coarse(F.log1p(F.greatest(years_ago, F.lit(0))), 0.75),
         *((F.weekday("start_date") == day).cast("double") for day in range(1, 7)),
     )
     return rows.withColumn("features", features)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.functions.money import or_zero, total
+from bunkflow.functions.nulls import or_zero, total
 from bunkflow.plans.lodging import stays_in_hostels
 from bunkflow.sources.folders import materialize, materialize_measured
 from bunkflow.sources.store import Store

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import TRAINING_CUTOFF
-from bunkflow.functions.money import or_zero
+from bunkflow.functions.nulls import or_zero
 from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.keys import repeat_rows
@@ -71,7 +71,7 @@ def recommend_services(
 
 def _purchases(tables: Tables) -> DataFrame:
     stays = join_parent(tables.stays.where(F.isnotnull("start_date")), tables.clients, "client_id", "left_semi")
-    lines = join_parent(lines_of_services(tables), stays, "accommodation_id")
+    lines = join_parent(lines_of_services(tables), stays, "accommodation_id", origin=tables.service_lines)
     return lines.select(*_PAIR, "hostel_id", "accommodation_id", "start_date")
 
 
@@ -85,7 +85,7 @@ def _rankings(tried: DataFrame) -> list[DataFrame]:
     return together(
         tried.sparkSession,
         lambda: with_position(services, "place", order),
-        lambda: with_rank(local, "place", ["hostel_id"], order),
+        lambda: materialize(with_rank(local, "place", ["hostel_id"], order)),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import SEED
 from bunkflow.functions.dates import has_nights, nights
-from bunkflow.functions.money import or_zero
+from bunkflow.functions.nulls import or_zero
 from bunkflow.operators.parallel import together
 from bunkflow.operators.summaries import one_row
 from bunkflow.sources.folders import materialize_measured

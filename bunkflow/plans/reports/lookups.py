@@ -27,7 +27,8 @@ def stay_details(spark: SparkSession, source: Source, ids: Ids = None) -> DataFr
     """
     tables = open_tables(spark, source)
     clients = tables.clients.withColumnsRenamed({"full_name": "client_name", "phone": "client_phone"})
-    stays = join_parent(_asked_for(tables, "stay_details", tables.stays, ids), clients, "client_id")
+    stays = _asked_for(tables, "stay_details", tables.stays, ids)
+    stays = join_parent(stays, clients, "client_id", origin=tables.stays)
     stays = join_parent(stays, tables.employees.withColumnRenamed("full_name", "employee_name"), "employee_id")
     return with_room_and_comfort(stays, tables).select(
         "accommodation_id", "client_name", "client_phone", "employee_name", *_ROOM_AND_COMFORT, "start_date", "end_date"
@@ -46,8 +47,9 @@ def client_stays(spark: SparkSession, source: Source, ids: Ids = None) -> DataFr
 def client_reservations(spark: SparkSession, source: Source, ids: Ids = None) -> DataFrame:
     """List the reservations of some clients, with room, hostel and city. Bed, room and hostel must exist."""
     tables = open_tables(spark, source)
-    booked = join_parent(_asked_for(tables, "client_reservations", tables.reservations, ids), tables.seats, "seat_id")
-    return join_parent(booked, tables.rooms.join(tables.hostels, "hostel_id"), "room_id").select(
+    booked = _asked_for(tables, "client_reservations", tables.reservations, ids)
+    beds = join_parent(tables.seats, join_parent(tables.rooms, tables.hostels, "hostel_id"), "room_id")
+    return join_parent(booked, beds, "seat_id", origin=tables.reservations).select(
         *tables.reservations.columns, "room_id", "type_of_gender", "number_of_seats", "hostel_id", "city"
     )
 

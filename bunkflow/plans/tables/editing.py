@@ -46,7 +46,7 @@ def append_rows(
     together(
         spark,
         lambda: append_batch(store, table, usable(posts).select(*as_table_columns(spec, spec.columns)), batch),
-        lambda: store.table(f"{table}_unusable_requests", key=["request_id"]).merge(unusable(posts), batch),
+        lambda: store.table(f"{table}_unusable_requests").merge(unusable(posts), ["request_id"], batch),
     )
     return stored.read()
 

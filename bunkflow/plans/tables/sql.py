@@ -107,7 +107,3 @@ COLUMN_PROFILES = " UNION ALL ".join(
     for spec in OPERATIONAL.values()
     for column, data_type in spec.columns.items()
 )
-
-TABLE_SIZES = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in OPERATIONAL
-)

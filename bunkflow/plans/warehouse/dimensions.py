@@ -92,7 +92,7 @@ def room_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
 def seat_rows(tables: Tables, warehouse: Warehouse, now: datetime) -> DataFrame:
     """The beds of the warehouse's rooms, dated like their room. A reservation makes a bed busy; a stay does not."""
     seats = with_match(tables.seats, tables.reservations.where(covers(now)), "seat_id", "busy")
-    rows = join_parent(seats, warehouse.keys("dim_room", "effective_date"), "room_id")
+    rows = join_parent(seats, warehouse.keys("dim_room", "effective_date"), "room_id", origin=tables.seats)
     return _dimension("dim_seat", rows.withColumn("status", F.when(F.col("busy"), "busy").otherwise("free")))
 
 

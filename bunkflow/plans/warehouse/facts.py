@@ -31,7 +31,7 @@ def stay_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
     )
     # The six dimensions are first folded into three lookups. Those that add most columns to the stays come last.
     cards = tables.clients.select("client_id", "employee_id").join(warehouse.keys("dim_client"), "client_id")
-    clients = join_parent(cards, warehouse.keys("dim_employee"), "employee_id")
+    clients = join_parent(cards, warehouse.keys("dim_employee"), "employee_id", origin=tables.clients)
     comforts = warehouse.keys("dim_comfort", "price").withColumnRenamed("price", "base_price")
     rooms = join_catalogue(_rooms_and_hostels(warehouse), comforts, "comfort_id")
 
@@ -55,14 +55,15 @@ def with_guest_and_bed(
     """
 
     def lowest_bed(rows: DataFrame, prefix: str, *per: str) -> DataFrame:
-        lowest = join_parent(rows.groupBy(*per).agg(F.min("seat_id").alias("seat_id")), seat_keys, "seat_id", "left")
-        return lowest.selectExpr(*per, f"seat_id AS {prefix}_id", f"seat_key AS {prefix}_key")
+        lowest = rows.groupBy(*per).agg(F.min("seat_id").alias("seat_id"))
+        keyed = join_parent(lowest, seat_keys, "seat_id", "left", origin=rows)
+        return keyed.selectExpr(*per, f"seat_id AS {prefix}_id", f"seat_key AS {prefix}_key")
 
     arrival = ["client_id", "start_date"]
-    stays = join_parent(stays, lowest_bed(tables.reservations, "reserved", *arrival), arrival, "left")
-    stays = join_parent(stays, clients, "client_id", how)
+    stays = join_parent(stays, lowest_bed(tables.reservations, "reserved", *arrival), arrival, "left", tables.stays)
+    stays = join_parent(stays, clients, "client_id", how, tables.stays)
     furnished = rooms.join(lowest_bed(tables.seats, "first", "room_id"), "room_id", "left")
-    return join_parent(stays, furnished, "room_id", how).withColumns(
+    return join_parent(stays, furnished, "room_id", how, tables.stays).withColumns(
         {f"seat_{part}": F.nvl2("reserved_id", f"reserved_{part}", f"first_{part}") for part in ("id", "key")}
     )
 
@@ -74,7 +75,8 @@ def reservation_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
     )
     keyed = _with_key_per_copy(bookings, "reservation_key", tables.reservations.columns)
     seats = join_parent(warehouse.keys("dim_seat", "room_id"), _rooms_and_hostels(warehouse), "room_id")
-    rows = join_parent(join_parent(keyed, warehouse.keys("dim_client"), "client_id"), seats, "seat_id")
+    rows = join_parent(keyed, warehouse.keys("dim_client"), "client_id", origin=tables.reservations)
+    rows = join_parent(rows, seats, "seat_id", origin=tables.reservations)
     return _with_period(rows).withColumn("is_cancelled", F.lit(False)).select(MODEL["fact_reservation"].columns)
 
 
@@ -85,8 +87,9 @@ def service_usage_rows(tables: Tables, warehouse: Warehouse, keys_after: int = 0
     lines = _with_key_per_copy(tables.service_lines, "service_usage_key", tables.service_lines.columns, keys_after)
     # The stay fact already holds the client dimension's key, which saves a join on the skewed client id.
     stays = warehouse["fact_accommodation"].select("accommodation_id", *COLUMNS_FROM_STAY)
+    lines = join_parent(lines, stays, "accommodation_id", origin=tables.service_lines)
     return (
-        join_parent(join_parent(lines, stays, "accommodation_id"), services, "service_id")
+        join_parent(lines, services, "service_id", origin=tables.service_lines)
         .withColumns({"quantity": F.col("cnt"), "total_price": line_cost()})
         .select(MODEL["fact_service_usage"].columns)
     )

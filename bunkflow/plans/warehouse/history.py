@@ -45,7 +45,7 @@ def merge_client_history(
     keyed = with_surrogate_key(
         versions, "unused_key", ["client_id", "version_number"], after=greatest_key(dimension, "client_key")
     ).withColumn("client_key", F.coalesce("client_key", "unused_key"))
-    warehouse.table("dim_client").merge(keyed.select(MODEL["dim_client"].columns))
+    warehouse.table("dim_client").merge(keyed.select(MODEL["dim_client"].columns), ["client_key"])
 
     return warehouse["dim_client"].select(
         "client_key", "client_id", "version_number", "phone", "current_flag", "effective_date", "expiration_date"

@@ -89,7 +89,7 @@ class Warehouse:
         return self.table(name).read()
 
     def table(self, name: str) -> StoredTable:
-        return self.store.table(name, MODEL[name].schema, [MODEL[name].key])
+        return self.store.table(name, MODEL[name].schema)
 
     def keys(self, dimension: str, *attributes: str) -> DataFrame:
         """The key and source id of a dimension's current rows, with any further columns."""

@@ -124,5 +124,6 @@ def _merge_differences(warehouse: Warehouse, fact: str, old: DataFrame, new: Dat
         .where(~F.col("old").dropFields(*parent_keys).eqNullSafe(F.col("new").dropFields(*parent_keys)))
         .select(*identity, "new.*", change_type.alias("change_type"))
     )
-    warehouse.table(fact).merge(differences.withColumn(DELETED, F.col("change_type") == "deleted").drop("change_type"))
+    flagged = differences.withColumn(DELETED, F.col("change_type") == "deleted")
+    warehouse.table(fact).merge(flagged.drop("change_type"), [MODEL[fact].key])
     return differences

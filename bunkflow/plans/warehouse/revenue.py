@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.functions.money import total
+from bunkflow.functions.nulls import total
 from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.summaries import one_row, stack
 from bunkflow.plans.warehouse.loading import load_tables

@@ -2,9 +2,9 @@
 
 A table is a folder, and each write is an ordinary Spark write into a new numbered subfolder:
 
-    dim_client/v000001-full/        all rows
-    dim_client/v000002-append/      more rows
-    dim_client/v000003-merge/       rows that replace or delete the earlier ones with their key
+    rooms/v000001-full/         all rows
+    rooms/v000002-append/       more rows
+    rooms/v000003-merge.id/     rows that replace or delete the earlier ones with the same `id`
 
 A subfolder counts once Spark has put its `_SUCCESS` marker there. The table is the last finished `full` write and what
 follows it. Nothing is overwritten or deleted, so a job that stops halfway leaves the previous state in place, and a
@@ -37,34 +37,28 @@ FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
-_BATCH_NAME = r"[\w.-]+"
-_VERSION_NAME = re.compile(rf"v(\d+)-(full|append|merge)(?:-({_BATCH_NAME}))?")
+_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>full|append|merge)(?P<key>(\.\w+)*)(-(?P<batch>[\w.-]+))?")
 
 
 class Version(NamedTuple):
     number: int
     kind: str
+    key: tuple[str, ...]
     batch: str | None
     path: str
 
 
 class StoredTable:
-    """One table of a `Store`. `key` is needed only by tables that take merges."""
+    """One table of a `Store`. Without a declared schema, that of its files or of its first write is used."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str | None = None,
-        key: Sequence[str] = (),
-        file_format: str = "parquet",
+        self, spark: SparkSession, folder: str, schema: StructType | str | None = None, file_format: str = "parquet"
     ):
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"unknown format {file_format!r}; expected one of {', '.join(FORMAT_OPTIONS)}")
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self.key = tuple(key)
         self.file_format = file_format
 
     def read(self) -> DataFrame:
@@ -118,25 +112,27 @@ class StoredTable:
         """Add rows without touching the others, and return them as stored. A named batch is stored only once."""
         return self._write(rows, "append", batch)
 
-    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
+    def merge(self, rows: DataFrame, key: Sequence[str], batch: str | None = None) -> None:
         """Replace the stored rows that share a key with `rows`, and add the rest. A named batch is stored only once.
 
         A row whose optional column `DELETED` is true removes the stored rows with its key, and is not added itself.
         """
-        self._require_key()
-        self._write(rows, "merge", batch)
+        if not key:
+            raise ValueError("a merge needs at least one key column")
+        self._write(rows, ".".join(["merge", *key]), batch)
         if sum(version.kind == "merge" for version in self._current_versions()) >= MERGES_PER_REWRITE:
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None = None) -> DataFrame:
-        if batch is not None and not re.fullmatch(_BATCH_NAME, batch):
-            raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-', not {batch!r}")
+        label = f"{kind}-{batch}" if batch else kind
+        if not _VERSION_NAME.fullmatch(f"v0-{label}"):
+            raise ValueError(f"{label!r} cannot name a folder; use only letters, digits, '_', '.' and '-'")
         self.schema = self.schema or rows.drop(DELETED).schema
         versions = self._versions()
         path = next((old.path for old in versions if batch and old.batch == batch and self._finished(old.path)), None)
         if path is None:
             number = versions[-1].number + 1 if versions else 1
-            path = f"{self.folder}/v{number:06d}-{kind}" + (f"-{batch}" if batch else "")
+            path = f"{self.folder}/v{number:06d}-{label}"
             writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
             logger.info("wrote %s", path)
@@ -145,12 +141,11 @@ class StoredTable:
     def _still_visible(self, version: Version, later: Sequence[Version]) -> DataFrame:
         """The rows of one version whose keys no later merge has replaced or deleted."""
         rows = self._scan([version.path], with_deleted=True).where(f"{DELETED} IS NOT TRUE").drop(DELETED)
-        merges = [newer.path for newer in later if newer.kind == "merge"]
-        if not merges:
-            return rows
-        self._require_key()
-        same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in self.key)
-        return rows.alias("old").join(self._scan(merges).alias("new"), F.expr(same_key), "left_anti")
+        for key in {newer.key for newer in later if newer.kind == "merge"}:
+            merged = self._scan([newer.path for newer in later if newer.key == key])
+            same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in key)
+            rows = rows.alias("old").join(merged.alias("new"), F.expr(same_key), "left_anti")
+        return rows
 
     def _scan(self, paths: list[str], with_deleted: bool = False) -> DataFrame:
         """The rows of some versions. The `DELETED` column, if asked for, is null where it was not written."""
@@ -164,8 +159,11 @@ class StoredTable:
 
     def _versions(self) -> list[Version]:
         matches = (_VERSION_NAME.fullmatch(name) for name in folders.child_names(self.spark, self.folder))
-        found = (Version(int(match[1]), match[2], match[3], f"{self.folder}/{match[0]}") for match in matches if match)
-        return sorted(found, key=lambda version: version.number)
+        return sorted((self._version(match) for match in matches if match), key=lambda version: version.number)
+
+    def _version(self, name: re.Match) -> Version:
+        key = tuple(name["key"].split(".")[1:])
+        return Version(int(name["number"]), name["kind"], key, name["batch"], f"{self.folder}/{name.string}")
 
     def _current_versions(self) -> list[Version]:
         current = []
@@ -179,10 +177,6 @@ class StoredTable:
     def _finished(self, path: str) -> bool:
         return folders.exists(self.spark, f"{path}/_SUCCESS")
 
-    def _require_key(self) -> None:
-        if not self.key:
-            raise ValueError(f"{self.folder} needs a key to take merges")
-
 
 class Store:
     """A folder of stored tables. Without a folder, it lives in scratch space until the application ends."""
@@ -191,15 +185,12 @@ class Store:
         self.spark = spark
         self.folder = folders.new_scratch_folder(spark) if folder is None else str(folder).rstrip("/")
 
-    def table(
-        self, name: str, schema: StructType | str | None = None, key: Sequence[str] = (), file_format: str = "parquet"
-    ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, file_format)
+    def table(self, name: str, schema: StructType | str | None = None, file_format: str = "parquet") -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, file_format)
 
     def operational(self, name: str) -> StoredTable:
         """The stored copy of an operational table."""
-        spec = table_spec(name)
-        return self.table(name, spec.schema, spec.key)
+        return self.table(name, table_spec(name).schema)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` with `rows`, and return them as stored."""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import covers
-from bunkflow.functions.money import line_cost, or_zero
+from bunkflow.functions.money import line_cost
+from bunkflow.functions.nulls import first_missing, or_zero
 from bunkflow.functions.rules import seat_status
 from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.joins import join_parent, marked
@@ -26,6 +27,7 @@ from bunkflow.sources.tables import Tables, open_tables, stream_table
 from bunkflow.streaming.runner import catch_up
 
 _BILL_SCHEMA = "accommodation_id bigint, line_count bigint, service_cost bigint, total_cost bigint"
+_STAY = ["accommodation_id"]
 _RESERVATION = list(OPERATIONAL["reservation"].columns)
 _MATCH_SCHEMA = f"{OPERATIONAL['reservation'].schema}, arrival_date date, accommodation_id bigint"
 
@@ -53,7 +55,7 @@ def stream_stay_bills(
     `unbillable_lines` with the reason.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    bills, unbillable = store.table("stay_bills", _BILL_SCHEMA, ["accommodation_id"]), store.table("unbillable_lines")
+    bills, unbillable = store.table("stay_bills", _BILL_SCHEMA), store.table("unbillable_lines")
 
     def add_to_bills(lines: DataFrame, batch: str) -> None:
         judged = materialize(_judged_lines(lines, tables))
@@ -62,7 +64,7 @@ def stream_stay_bills(
             .groupBy("accommodation_id", "room_id")
             .agg(F.count("*").alias("new_lines"), F.sum(line_cost()).alias("new_cost"))
         )
-        so_far = keep_keys(bills.read_or_empty(), judged, ["accommodation_id"])
+        so_far = keep_keys(bills.read_or_empty(), judged, _STAY)
         service_cost = or_zero("service_cost") + F.col("new_cost")
         updated = with_room_and_comfort(added.join(so_far, "accommodation_id", "left"), tables, "left").select(
             "accommodation_id",
@@ -72,7 +74,7 @@ def stream_stay_bills(
         )
         refused = judged.where(F.isnotnull("reason")).select(*lines.columns, "reason")
         # Adding is not safe to repeat, so both writes carry the batch's name and happen only once.
-        together(spark, lambda: bills.merge(updated, batch), lambda: unbillable.append(refused, batch))
+        together(spark, lambda: bills.merge(updated, _STAY, batch), lambda: unbillable.append(refused, batch))
 
     catch_up(stream_table(spark, source, "service_accommodation", files_per_batch), store, "stay_bills", add_to_bills)
     return bills.read_or_empty()
@@ -90,7 +92,7 @@ def stream_reservation_conversion(
     store = Store(spark, target)
     bookings = store.table("seen_reservations", OPERATIONAL["reservation"].schema)
     arrivals = store.table("seen_arrivals")
-    matches = store.table("converted_reservations", _MATCH_SCHEMA, _RESERVATION)
+    matches = store.table("converted_reservations", _MATCH_SCHEMA)
 
     def match(rows: DataFrame, batch: str) -> None:
         booked = rows.where("seat_id IS NOT NULL AND start_date <= end_date").select(_RESERVATION)
@@ -107,7 +109,7 @@ def stream_reservation_conversion(
             found = materialize(found)
             found = found.union(keep_keys(matches.read(), found, _RESERVATION))
         earliest = found.groupBy(_RESERVATION).agg(F.min(F.struct("arrival_date", "accommodation_id")).alias("stay"))
-        matches.merge(earliest.select(*_RESERVATION, "stay.*"))
+        matches.merge(earliest.select(*_RESERVATION, "stay.*"), _RESERVATION)
 
     catch_up(_stays_and_reservations(spark, source, files_per_batch), store, "reservation_conversion", match)
     return matches.read_or_empty()
@@ -121,7 +123,7 @@ def stream_seat_status(
     A board describes one moment, so a different `now` needs a target of its own.
     """
     store = Store(spark, target)
-    board = store.table("seat_board", "seat_id bigint, room_id bigint, status string, taken_until date", ["seat_id"])
+    board = store.table("seat_board", "seat_id bigint, room_id bigint, status string, taken_until date")
     empty_beds = {"status": F.lit("available"), "taken_until": F.lit(None).cast("date")}
     board.create_if_missing(open_tables(spark, source).seats.withColumns(empty_beds))
 
@@ -129,7 +131,7 @@ def stream_seat_status(
         rooms = rows.groupBy("room_id").agg(F.max("end_date").alias("occupied_until"))
         beds = rows.groupBy("seat_id").agg(F.max("end_date").alias("reserved_until"))
         occupied = F.isnotnull("occupied_until") | (F.col("status") == "occupied")
-        board.merge(
+        taken = (
             join_parent(board.read().join(beds, "seat_id", "left"), rooms, "room_id", "left")
             .where("occupied_until IS NOT NULL OR reserved_until IS NOT NULL")
             .select(
@@ -139,6 +141,7 @@ def stream_seat_status(
                 F.greatest("taken_until", "occupied_until", "reserved_until").alias("taken_until"),
             )
         )
+        board.merge(taken, ["seat_id"])
 
     current = _stays_and_reservations(spark, source, files_per_batch).where(covers(now))
     catch_up(current, store, "seat_board", mark_taken)
@@ -153,7 +156,6 @@ def _stays_and_reservations(spark: SparkSession, source: str, files_per_batch: i
 def _judged_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     """Service lines with their `unit_price`, their stay's `room_id`, and the `reason` they cannot be billed, if any."""
     rows = join_parent(lines, marked(tables.stays, "has_stay"), "accommodation_id", "left")
-    rows = with_price(join_parent(rows, tables.services, "service_id", "left"), tables, "left")
+    rows = with_price(join_parent(rows, tables.services, "service_id", "left", origin=lines), tables, "left")
     needs = {"no_stay": "has_stay", "no_price": "unit_price", "no_quantity": "cnt"}
-    reason = F.coalesce(*(F.when(F.isnull(column), name) for name, column in needs.items()))
-    return rows.select(*lines.columns, "unit_price", "room_id", reason.alias("reason"))
+    return rows.select(*lines.columns, "unit_price", "room_id", first_missing(needs).alias("reason"))

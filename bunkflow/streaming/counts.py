@@ -1,30 +1,26 @@
 """Running counts. Spark keeps them as state, and each batch merges the totals that changed into a stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.functions.dates import hour_start
+from bunkflow.operators.joins import join_parent
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import open_tables, stream_table
 from bunkflow.streaming.runner import catch_up
 
-# A stateful query runs without adaptive execution, so a busy room is spread over this many join keys by hand.
-_ROOM_LANES = 16
-
 
 def stream_checkins_by_day(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each hostel's daily arrivals current in `checkins_by_day`. Unknown rooms count under a null hostel."""
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(_ROOM_LANES - 1)))
-    rooms = open_tables(spark, source).rooms.select("room_id", "hostel_id", lanes.alias("lane"))
+    tables = open_tables(spark, source)
+    stays = stream_table(spark, source, "accommodation", files_per_batch).where(F.isnotnull("start_date"))
     counts = (
-        stream_table(spark, source, "accommodation", files_per_batch)
-        .where(F.isnotnull("start_date"))
-        .withColumn("lane", F.pmod(F.hash("accommodation_id"), F.lit(_ROOM_LANES)))
-        .join(rooms, ["room_id", "lane"], "left")
+        join_parent(stays, tables.rooms.select("room_id", "hostel_id"), "room_id", "left", origin=tables.stays)
         .groupBy("hostel_id", F.col("start_date").alias("day"))
         .agg(F.count("*").alias("number_of_guests"))
     )
@@ -38,6 +34,7 @@ def stream_request_counts(
     counts = (
         stream_table(spark, source, "api_request", files_per_batch)
         .select("request_id", "sent_at", "entity", "verb")
+        .transform(_without_nearby_copies)
         .dropDuplicates(["request_id"])
         .groupBy(hour_start("sent_at").alias("hour_start"), "entity", "verb")
         .agg(F.count("*").alias("request_count"), F.max("sent_at").alias("last_sent_at"))
@@ -45,7 +42,18 @@ def stream_request_counts(
     return _keep_current(counts, Store(spark, target), "request_counts", ["hour_start", "entity", "verb"])
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch. On a stream, `dropDuplicates` would send all of them to one task."""
+
+    # Nested so that it is shipped with the job, and executors need not have this package installed.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def _keep_current(totals: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataFrame:
-    table = store.table(name, totals.schema, key)
-    catch_up(totals, store, name, lambda changed, _: table.merge(changed))
+    table = store.table(name, totals.schema)
+    catch_up(totals, store, name, lambda changed, _: table.merge(changed, key))
     return table.read_or_empty()

@@ -14,6 +14,8 @@ from tests.building import odd_tables, write_source
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Makes every test fail on a join without keys.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, for which the quick compiler alone is fastest.

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from bunkflow.operators import ordered
+from bunkflow.operators import skew
 from bunkflow.plans.analytics import beds, estimates, guests, networks, services, sql, timelines
 from bunkflow.sources.store import Store
 from tests import brute_force
@@ -38,9 +38,9 @@ def test_matches_sql(spark, on_each_source, job, query):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("busy_above", [3, ordered.SMALL_GROUP_ROWS])
+@pytest.mark.parametrize("busy_above", [3, skew.HOT_KEY_ROWS])
 def test_seats_are_assigned_as_by_serving_guests_one_by_one(spark, on_each_source, configure, monkeypatch, busy_above):
-    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", busy_above)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", busy_above)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
 
     def check(source):

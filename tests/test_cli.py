@@ -24,7 +24,8 @@ def test_options_get_the_types_of_the_jobs_arguments():
     assert (generate.counts, generate.seed) == ({"hostel": 2, "rooms": 9}, 3)
     assert abs(generate.now - datetime.now()) < timedelta(minutes=1)
     assert parse("client_stays --source s --ids 4,5".split()).ids == [4, 5]
-    assert parse("free_seats_for_dates --source s --arrival 2026-01-02".split()).arrival == date(2026, 1, 2)
+    trip = parse("free_seats_for_dates --source s --arrival 2026-01-02 --departure 2026-01-05".split())
+    assert (trip.arrival, trip.departure) == (date(2026, 1, 2), date(2026, 1, 5))
 
 
 def test_a_job_that_stores_tables_needs_a_target():

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bunkflow.functions.draws import Dice
-from bunkflow.operators import joins, keys, ordered, spans
+from bunkflow.operators import joins, keys, skew, spans
 from bunkflow.operators.graphs import connected_components, page_rank
 from bunkflow.operators.links import check_links
 from bunkflow.operators.ordered import with_position, with_preceding
@@ -52,7 +52,7 @@ def test_positions_follow_the_order_without_gaps(spark, size):
 
 @pytest.mark.parametrize("small_group", [10, 100, 5000])
 def test_preceding_aggregates_equal_a_window_when_groups_span_slices(spark, monkeypatch, small_group):
-    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", small_group)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", small_group)
     group = F.when(F.col("id") % 2 == 0, 50).otherwise(F.col("id") % 97)
     value = F.when(F.col("id") % 5 > 0, F.hash("id") % 1000)
     rows = spark.range(3000).select("id", group.alias("group"), value.alias("value"))
@@ -75,9 +75,9 @@ def nights_of(rows):
     return [(key, start + timedelta(n)) for key, start, end in rows if start for n in range((end - start).days)]
 
 
-def test_merged_spans_cover_each_night_once(random_spans):
-    merged = tuples(spans.merge_spans(random_spans, ["key"]))
-    assert sorted(nights_of(merged)) == sorted(set(nights_of(tuples(random_spans))))
+def test_trimmed_spans_cover_each_night_once(random_spans):
+    trimmed = tuples(spans.without_overlaps(random_spans, ["key"]))
+    assert sorted(nights_of(trimmed)) == sorted(set(nights_of(tuples(random_spans))))
 
 
 def test_headcounts_agree_with_counting_night_by_night(random_spans):

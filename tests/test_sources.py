@@ -16,7 +16,7 @@ from tests.comparing import bag, tuples
 
 @pytest.fixture
 def table(spark, target):
-    return Store(spark, target).table("things", "id bigint, label string", key=["id"])
+    return Store(spark, target).table("things", "id bigint, label string")
 
 
 @pytest.fixture
@@ -31,29 +31,29 @@ def test_replacing_does_not_disturb_a_reader(table, things):
     assert (tuples(reader), tuples(table.read())) == ([(1, "old")], [(2, "new")])
 
 
-@pytest.mark.parametrize("write", ["replace", "append", "merge"])
-def test_a_failed_write_changes_nothing_and_can_be_repeated(table, things, write):
+@pytest.mark.parametrize("write, options", [("replace", {}), ("append", {}), ("merge", {"key": ["id"]})])
+def test_a_failed_write_changes_nothing_and_can_be_repeated(table, things, write, options):
     table.replace(things((1, "old")))
     with pytest.raises(Exception, match="lost"):
-        getattr(table, write)(things((1, "new")).withColumn("label", F.raise_error("lost").cast("string")))
+        getattr(table, write)(things((1, "new")).withColumn("label", F.raise_error("lost").cast("string")), **options)
     assert tuples(table.read()) == [(1, "old")]
-    getattr(table, write)(things((1, "new")))
+    getattr(table, write)(things((1, "new")), **options)
     assert (1, "new") in tuples(table.read())
 
 
 def test_merges_and_appends_apply_in_order(table, things):
     table.replace(things((1, "a"), (2, "b"), (2, "b again"), (3, "c"), (None, "no id")))
-    table.merge(things((2, "merged"), (3, None), (None, "merged too")).withColumn(DELETED, F.isnull("label")))
+    table.merge(things((2, "merged"), (3, None), (None, "merged too")).withColumn(DELETED, F.isnull("label")), ["id"])
     table.append(things((3, "back"), (4, "d")))
-    table.merge(things((4, "merged last")))
+    table.merge(things((4, "merged last")), ["id"])
     assert bag(table.read()) == bag([(1, "a"), (2, "merged"), (3, "back"), (4, "merged last"), (None, "merged too")])
 
 
 def test_merges_are_folded_away_and_a_named_batch_still_counts_once(table, things, monkeypatch):
     monkeypatch.setattr(store, "MERGES_PER_REWRITE", 2)
-    table.merge(things((1, "first")), batch="one")
-    table.merge(things((1, "second")), batch="two")
-    table.merge(things((1, "first")), batch="one")
+    table.merge(things((1, "first")), ["id"], batch="one")
+    table.merge(things((1, "second")), ["id"], batch="two")
+    table.merge(things((1, "first")), ["id"], batch="one")
     assert tuples(table.read()) == [(1, "second")]
     assert len(table.current_paths()) == 1
 

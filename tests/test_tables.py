@@ -116,7 +116,7 @@ def test_an_append_leaves_old_files_alone_sets_requests_aside_and_runs_once(spar
         assert bag(editing.append_rows(spark, source, target, "seat", batch="monday")) == bag([(1, 1), (2, 7)])
     writes = [Path(path).name for path in store.table("seat").current_paths()]
     assert writes == ["v000001-full", "v000002-append-monday"]
-    set_aside = store.table("seat_unusable_requests", key=["request_id"]).read().select("request_id", "problem")
+    set_aside = store.table("seat_unusable_requests").read().select("request_id", "problem")
     assert dict(tuples(set_aside)) == {2: "id_taken", 3: "id_taken", 4: "missing_key", 5: "bad_payload"}
 
 
