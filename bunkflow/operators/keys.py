@@ -17,13 +17,29 @@ COPIES_PER_CHUNK = 4096
 def with_surrogate_key(rows: DataFrame, name: str, identity: Sequence[str], after: int = 0) -> DataFrame:
     """Put first a key above `after` that is unique and depends only on the rows, not on their order or partitioning.
 
-    Each row is hashed by its `identity` to a counter, and counter `c` hands out `c`, `c + KEY_COUNTERS` and so on.
+    `identity` must be unique. It is hashed to a counter, and counter `c` hands out `c`, `c + KEY_COUNTERS` and so on.
     That takes one evenly spread shuffle and no global sort, and unlike a plain hash it cannot collide. Keys have gaps.
-    Rows that may have masses of copies should go through `number_copies` first.
     """
-    counted = rows.withColumn("_counter", F.pmod(F.xxhash64(*identity), F.lit(KEY_COUNTERS)))
     turn = F.row_number().over(Window.partitionBy("_counter").orderBy(*identity)).cast("bigint") - 1
-    return counted.select((turn * KEY_COUNTERS + F.col("_counter") + (after + 1)).alias(name), *rows.columns)
+    return rows.withColumn("_counter", _counter(identity)).select(_key(turn, after).alias(name), *rows.columns)
+
+
+def with_key_per_copy(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """`with_surrogate_key` for rows that may be identical.
+
+    Copies are counted, keyed in chunks that go to different counters, and only then made again. So no task ever holds
+    all copies of a row.
+    """
+    identity = [*rows.columns, "_first"]
+    so_far = Window.partitionBy("_counter").orderBy(*identity).rowsBetween(Window.unboundedPreceding, 0)
+    size = F.col("_last") - F.col("_first") + 1
+    return (
+        _in_chunks(_count_copies(rows), "_copies")
+        .withColumn("_counter", _counter(identity))
+        .withColumn("_taken", F.sum(size).over(so_far))
+        .withColumn("_turn", F.explode(F.sequence(F.col("_taken") - size, F.col("_taken") - 1)))
+        .select(_key(F.col("_turn"), after).alias(name), *rows.columns)
+    )
 
 
 def key_of_id(id_column: str) -> Column:
@@ -45,17 +61,11 @@ def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
     A null, zero or negative number gives no row. Rows with many repeats are cut into chunks that are spread over the
     cluster first; all others expand where they are.
     """
-    count = F.col(times).cast("bigint")
-    one = F.lit(1).cast("bigint")
-    few = rows.where(count.between(1, COPIES_PER_CHUNK)).withColumn("_first", one)
-    many = (
-        rows.where(count > COPIES_PER_CHUNK)
-        .withColumn("_first", F.explode(F.sequence(one, count, one * COPIES_PER_CHUNK)))
-        # Chunks are tiny until they expand. Naming the partition count keeps Spark from merging them into one task.
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
-    )
-    last = F.least(count, F.col("_first") + (COPIES_PER_CHUNK - 1))
-    return few.union(many).withColumn(index, F.explode(F.sequence("_first", last))).drop("_first")
+    few = _in_chunks(rows.where(F.col(times).between(1, COPIES_PER_CHUNK)), times)
+    many = _in_chunks(rows.where(F.col(times) > COPIES_PER_CHUNK), times)
+    # Chunks are tiny until they expand. Naming the partition count keeps Spark from merging them into one task.
+    spread = many.repartition(shuffle_partitions(rows.sparkSession), *many.columns)
+    return few.union(spread).withColumn(index, F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
 
 
 def number_copies(rows: DataFrame, index: str) -> DataFrame:
@@ -63,5 +73,23 @@ def number_copies(rows: DataFrame, index: str) -> DataFrame:
 
     The copies are counted and made again, where a window would gather all copies of a row in one task.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return repeat_rows(counted, "_copies", index).drop("_copies")
+    return repeat_rows(_count_copies(rows), "_copies", index).drop("_copies")
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+
+
+def _in_chunks(rows: DataFrame, times: str) -> DataFrame:
+    """Cut the repeats 1 to `times` of each row into chunks, which run from `_first` to `_last`."""
+    count = F.col(times).cast("bigint")
+    chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(COPIES_PER_CHUNK))))
+    return chunks.withColumn("_last", F.least(count, F.col("_first") + (COPIES_PER_CHUNK - 1)))
+
+
+def _counter(identity: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*identity), F.lit(KEY_COUNTERS))
+
+
+def _key(turn: Column, after: int) -> Column:
+    return turn * KEY_COUNTERS + F.col("_counter") + (after + 1)

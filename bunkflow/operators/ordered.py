@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkflow.operators.skew import split_off_large_groups
-from bunkflow.sources.folders import materialize
+from bunkflow.sources.folders import checkpoint, materialize
 
 # `monotonically_increasing_id` holds the row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -28,10 +28,8 @@ _COMBINE = {
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Put first the row's place in `order`: 1, 2, 3, ... over the whole frame, without gaps."""
-    placed = materialize(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
-    )
+    """Sort a whole frame by `order`, and put first each row's place: 1, 2, 3, ... without gaps."""
+    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     slice_number = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(slice_number).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)

@@ -22,7 +22,7 @@ def list_table_desc(spark: SparkSession, source: Source, table: str = "accommoda
     spec = table_spec(table)
     tie_breaks = [] if spec.has_id else [column for column in spec.columns if column not in spec.key]
     order = [F.desc(column) for column in (*spec.key, *tie_breaks)]
-    return with_position(open_tables(spark, source)[table], "row_position", order).orderBy("row_position")
+    return with_position(open_tables(spark, source)[table], "row_position", order)
 
 
 def project_keys(spark: SparkSession, source: Source) -> DataFrame:

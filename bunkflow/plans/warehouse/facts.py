@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bunkflow.functions.dates import date_key, nights
 from bunkflow.functions.money import line_cost
 from bunkflow.operators.joins import join_catalogue, join_parent
-from bunkflow.operators.keys import key_of_id, number_copies, with_surrogate_key
+from bunkflow.operators.keys import key_of_id, with_key_per_copy
 from bunkflow.plans.lodging import lines_of_services, with_conversion, with_price
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.tables import Tables
@@ -42,7 +42,7 @@ def stay_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
             "total_cost": F.col("base_price") + F.col("total_service_cost"),
         }
     )
-    return _with_period(billed.where(F.isnotnull("seat_key"))).select(MODEL["fact_accommodation"].columns)
+    return _fact("fact_accommodation", _with_period(billed.where(F.isnotnull("seat_key"))))
 
 
 def with_guest_and_bed(
@@ -73,35 +73,32 @@ def reservation_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
     bookings = with_conversion(tables.reservations, tables.stays).select(
         *tables.reservations.columns, F.col("converted").alias("is_converted_to_accommodation")
     )
-    keyed = _with_key_per_copy(bookings, "reservation_key", tables.reservations.columns)
+    keyed = with_key_per_copy(bookings, "reservation_key")
     seats = join_parent(warehouse.keys("dim_seat", "room_id"), _rooms_and_hostels(warehouse), "room_id")
     rows = join_parent(keyed, warehouse.keys("dim_client"), "client_id", origin=tables.reservations)
     rows = join_parent(rows, seats, "seat_id", origin=tables.reservations)
-    return _with_period(rows).withColumn("is_cancelled", F.lit(False)).select(MODEL["fact_reservation"].columns)
+    return _fact("fact_reservation", _with_period(rows).withColumn("is_cancelled", F.lit(False)))
 
 
 def service_usage_rows(tables: Tables, warehouse: Warehouse, keys_after: int = 0) -> DataFrame:
     """One row per priced service line of a stay in the stay fact, dated by that stay and whatever the price's dates."""
     prices = with_price(tables.services, tables).select("service_id", "unit_price")
     services = warehouse.keys("dim_service").join(prices, "service_id")
-    lines = _with_key_per_copy(tables.service_lines, "service_usage_key", tables.service_lines.columns, keys_after)
+    lines = with_key_per_copy(tables.service_lines, "service_usage_key", keys_after)
     # The stay fact already holds the client dimension's key, which saves a join on the skewed client id.
     stays = warehouse["fact_accommodation"].select("accommodation_id", *COLUMNS_FROM_STAY)
     lines = join_parent(lines, stays, "accommodation_id", origin=tables.service_lines)
-    return (
-        join_parent(lines, services, "service_id", origin=tables.service_lines)
-        .withColumns({"quantity": F.col("cnt"), "total_price": line_cost()})
-        .select(MODEL["fact_service_usage"].columns)
-    )
+    lines = join_parent(lines, services, "service_id", origin=tables.service_lines)
+    return _fact("fact_service_usage", lines.withColumns({"quantity": F.col("cnt"), "total_price": line_cost()}))
 
 
-def _rooms_and_hostels(warehouse: Warehouse) -> DataFrame:
-    return join_parent(warehouse.keys("dim_room", "hostel_id", "comfort_id"), warehouse.keys("dim_hostel"), "hostel_id")
+def _fact(name: str, rows: DataFrame) -> DataFrame:
+    """Shape rows as a fact. Each file is in date order, so that a query for some dates skips most of it."""
+    return rows.select(MODEL[name].columns).sortWithinPartitions("date_key")
 
 
-def _with_key_per_copy(rows: DataFrame, key: str, identity: list[str], after: int = 0) -> DataFrame:
-    """Key rows that may be identical. This runs before the lookups, while the rows are still narrow."""
-    return with_surrogate_key(number_copies(rows, "copy"), key, [*identity, "copy"], after)
+def _rooms_and_hostels(warehouse: Warehouse) -> DataFrame:
+    return join_parent(warehouse.keys("dim_room", "hostel_id", "comfort_id"), warehouse.keys("dim_hostel"), "hostel_id")
 
 
 def _with_period(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark reports only average block sizes, which would hide those hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # A job runs many queries, so their fixed costs add up: recording the Python call site of every expression,
     # looking for generated classes among per-session artifacts, and compiling the same code again.

@@ -1,6 +1,5 @@
 """Folders on any file system that Spark can reach, and the shared one that holds intermediate results."""
 
-import re
 import tempfile
 import uuid
 
@@ -27,11 +26,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """Make an empty folder that all executors share. It is removed when the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/bunkflow-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    return _make_temporary(spark, f"{_shared_root(spark).rstrip('/')}/bunkflow-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,17 +46,33 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeping the partitions and the order of the rows, at the price of column pruning."""
+    root, context = _shared_root(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a session on a single machine falls back on a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bunkflow-"))
+    context.setCheckpointDir(_make_temporary(spark, tempfile.mkdtemp(prefix="bunkflow-")))
     return context.getCheckpointDir()
 
 
+def _make_temporary(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = _resolve(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -38,6 +38,16 @@ def test_copies_are_numbered_and_a_mass_of_them_is_spread_over_tasks(spark):
     assert max(bag(numbered.select(F.spark_partition_id())).values()) < mass / 2
 
 
+def test_a_mass_of_copies_gets_unique_repeatable_keys_from_many_tasks(spark):
+    mass = 20 * keys.COPIES_PER_CHUNK + 1
+    rows = spark.range(mass + 5000).select(F.when(F.col("id") < 5000, F.col("id") % 3000).alias("value"))
+    keyed = keys.with_key_per_copy(rows, "key", after=50)
+    value_of = dict(tuples(keyed))
+    assert Counter(zip(value_of.values())) == bag(rows) and min(value_of) > 50
+    assert dict(tuples(keys.with_key_per_copy(rows.repartition(3), "key", after=50))) == value_of
+    assert max(bag(keyed.select(F.spark_partition_id(), F.col("key") > 0)).values()) < mass / 2
+
+
 def test_rows_without_a_positive_count_are_not_repeated(spark):
     rows = spark.createDataFrame([(None,), (-1,), (0,), (2,)], "times int")
     assert bag(keys.repeat_rows(rows, "times", "copy")) == bag([(2, 1), (2, 2)])
