@@ -2,7 +2,7 @@
 
 from bunkflow.plans.analytics import beds, estimates, guests, networks, services, timelines
 from bunkflow.plans.audits import conflicts, integrity, repairs
-from bunkflow.plans.documents import migration, summaries
+from bunkflow.plans.documents import migration, summaries, upkeep
 from bunkflow.plans.generation import dataset, traffic
 from bunkflow.plans.models import conversion, forecast, offers, segments
 from bunkflow.plans.reports import export, lookups, overviews
@@ -61,6 +61,7 @@ JOBS = (
     loading.resume_warehouse_load,
     loading.publish_warehouse,
     history.merge_client_history,
+    refresh.refresh_dimensions,
     refresh.refresh_stay_facts,
     refresh.refresh_all_facts,
     revenue.revenue_rollup,
@@ -75,6 +76,8 @@ JOBS = (
     migration.stay_services,
     migration.build_documents,
     migration.export_documents,
+    upkeep.refresh_stay_documents,
+    upkeep.audit_documents,
     summaries.seat_summary_from_documents,
     summaries.service_sales_from_documents,
     # Synthetic data

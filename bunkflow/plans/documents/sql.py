@@ -135,3 +135,22 @@ SELECT city, sale.name AS service_name, count(DISTINCT accommodation_id) AS stay
 FROM (SELECT accommodation_id, hostel_info.city AS city, unnest(pricing.services) AS sale FROM ({STAY_DOCUMENTS}))
 GROUP BY ALL
 """
+
+ROWS_LOST_IN_DOCUMENTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS source_rows,
+           count(*) - (SELECT CAST(coalesce(sum({rows_held}), 0) AS BIGINT) FROM ({documents}) d) AS lost_rows,
+           CAST(0 AS BIGINT) AS stale_rows
+    FROM {table}"""
+    for table, documents, rows_held in (
+        ("hostel", HOSTEL_DOCUMENTS, "1"),
+        ("rooms", HOSTEL_DOCUMENTS, "len(rooms)"),
+        ("seat", HOSTEL_DOCUMENTS, "list_sum([len(room.seats) FOR room IN d.rooms])"),
+        ("service", HOSTEL_DOCUMENTS, "len(services)"),
+        ("employee", EMPLOYEE_DOCUMENTS, "1"),
+        ("client_registration_card", CLIENT_DOCUMENTS, "1"),
+        ("reservation", RESERVATION_DOCUMENTS, "1"),
+        ("accommodation", STAY_DOCUMENTS, "1"),
+        ("service_accommodation", STAY_DOCUMENTS, "len(pricing.services)"),
+    )
+)

@@ -55,14 +55,14 @@ def stays_with_service_cost(tables: Tables) -> DataFrame:
     return tables.stays.join(costs, "accommodation_id", "left").fillna(0, "service_cost")
 
 
-def with_conversion(reservations: DataFrame, stays: DataFrame) -> DataFrame:
+def with_conversion(reservations: DataFrame, stays: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Add to each reservation whether it was `converted`: whether a stay of its client starts within its dates.
 
     Both dates are included. `arrival_date` and `accommodation_id` name the earliest such stay, lowest id first.
 
     Joining on the client and testing the dates would compare all bookings of a shared card with all its stays. Instead
     each client gets a timeline of one row per day, on which a window finds the next arrival, and reservations look up
-    their start day in it.
+    their start day in it. `origin` is as for `join_parent`.
     """
     timeline = (
         stack(
@@ -87,7 +87,7 @@ def with_conversion(reservations: DataFrame, stays: DataFrame) -> DataFrame:
         .select("client_id", "start_date", "next_date", "next_stay")
     )
     converted = F.coalesce(F.col("next_date") <= F.col("end_date"), F.lit(False))
-    return join_parent(reservations, next_arrivals, ["client_id", "start_date"], "left").select(
+    return join_parent(reservations, next_arrivals, ["client_id", "start_date"], "left", origin).select(
         *reservations.columns,
         converted.alias("converted"),
         F.when(converted, F.col("next_date")).alias("arrival_date"),

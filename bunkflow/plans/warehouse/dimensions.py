@@ -137,7 +137,7 @@ def _dimension(name: str, rows: DataFrame) -> DataFrame:
     current = rows.withColumns({"current_flag": F.lit(True), "expiration_date": F.lit(None).cast("date")})
     shaped = current.select(*(cut(column, WIDTHS[column]) if column in WIDTHS else column for column in columns))
     source_id = columns[0]
-    if "version_number" in columns:
+    if MODEL[name].has_versions:
         # Later versions of a row need keys that are sure to be unused, which only counted keys leave room for.
         return with_surrogate_key(shaped, key, [source_id])
     return shaped.select(key_of_id(source_id).alias(key), *columns)

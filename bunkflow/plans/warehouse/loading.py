@@ -21,11 +21,8 @@ from bunkflow.sources.database import Database
 from bunkflow.sources.tables import Source, Tables, open_tables
 
 
-def load_tables(warehouse: Warehouse, tables: Tables, now: datetime, names: Iterable[str] = tuple(MODEL)) -> set[str]:
-    """Load the named tables and their parents where they are empty, and return the names of those that were loaded.
-
-    Each table starts as soon as its parents are stored. If one fails, its error is raised and its children never start.
-    """
+def table_rows(name: str, warehouse: Warehouse, tables: Tables, now: datetime) -> DataFrame:
+    """What a warehouse table would hold if it were loaded now. Its parents must be stored."""
     contents = {
         "dim_date": lambda: dimensions.calendar_rows(warehouse.spark),
         "dim_client": lambda: dimensions.client_rows(tables, now),
@@ -39,10 +36,18 @@ def load_tables(warehouse: Warehouse, tables: Tables, now: datetime, names: Iter
         "fact_reservation": lambda: facts.reservation_rows(tables, warehouse),
         "fact_service_usage": lambda: facts.service_usage_rows(tables, warehouse),
     }
+    return contents[name]()
+
+
+def load_tables(warehouse: Warehouse, tables: Tables, now: datetime, names: Iterable[str] = tuple(MODEL)) -> set[str]:
+    """Load the named tables and their parents where they are empty, and return the names of those that were loaded.
+
+    Each table starts as soon as its parents are stored. If one fails, its error is raised and its children never start.
+    """
     was_loaded = for_each(
         warehouse.spark,
         sorted(_with_ancestors(names)),
-        lambda name: warehouse.table(name).load_if_empty(contents[name]),
+        lambda name: warehouse.table(name).load_if_empty(lambda: table_rows(name, warehouse, tables, now)),
         after=lambda name: MODEL[name].parents,
     )
     return {name for name, loaded in was_loaded.items() if loaded}

@@ -25,6 +25,11 @@ class WarehouseTable:
     def key(self) -> str:
         return self.columns[0]
 
+    @property
+    def has_versions(self) -> bool:
+        """Whether one source row can have several rows here, each for a period of time."""
+        return "version_number" in self.columns
+
 
 # A fact's date keys are computed, not looked up, and may lie outside the calendar; so `dim_date` is nobody's parent.
 MODEL = {

@@ -1,7 +1,8 @@
-"""Keeping the facts up to date with the logged changes to stays, without reloading them.
+"""Keeping the warehouse up to date with the request log, without reloading it.
 
-Only the rows that a changed stay can affect are computed again, and only those that differ are written. Rows that
-remain keep their keys, the dimensions are left as they are, and a second refresh finds nothing to do.
+Only the rows that differ are written, rows that remain keep their keys, and a second refresh finds nothing to do. Of
+the facts, only the rows that a changed stay can affect are computed again. They take their keys from the dimensions as
+stored, so refresh those first if the log has new clients, rooms or beds.
 """
 
 from collections.abc import Sequence
@@ -13,21 +14,32 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import date_key
 from bunkflow.operators.batches import delete_keys, keep_keys
+from bunkflow.operators.differences import change_flags, merge_differences
 from bunkflow.operators.joins import join_parent
-from bunkflow.operators.keys import greatest_key
+from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import stack, tally
 from bunkflow.plans.lodging import with_conversion
-from bunkflow.plans.requests.merging import LiveTable
+from bunkflow.plans.requests.merging import LiveTable, store_replayed
+from bunkflow.plans.requests.parsing import parse_changes
+from bunkflow.plans.requests.replay import sequence_requests
 from bunkflow.plans.warehouse.facts import COLUMNS_FROM_STAY, service_usage_rows, stay_rows
-from bunkflow.plans.warehouse.loading import load_tables
+from bunkflow.plans.warehouse.loading import load_tables, table_rows
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.folders import materialize
-from bunkflow.sources.store import DELETED
 from bunkflow.sources.tables import Source, Tables, open_tables
 
 _STAY = ["accommodation_id"]
-_CHANGE_TYPES = ("inserted", "updated", "deleted")
+
+# The dimensions that requests can change, and the operational table behind each.
+_SOURCE_OF = {
+    "dim_client": "client_registration_card",
+    "dim_employee": "employee",
+    "dim_hostel": "hostel",
+    "dim_room": "rooms",
+    "dim_seat": "seat",
+    "dim_service": "service",
+}
 
 
 def refresh_stay_facts(
@@ -37,7 +49,8 @@ def refresh_stay_facts(
 
     The other two facts also depend on stays. Where they are loaded, use `refresh_all_facts`.
     """
-    warehouse, tables = Warehouse(spark, target), open_tables(spark, source)
+    warehouse = Warehouse(spark, target)
+    tables = _behind_dimensions(warehouse, open_tables(spark, source))
     changes = _refresh_stays(warehouse, tables, _merge_log(warehouse, tables, now, ["fact_accommodation"]))
     shown = ["seat_id", "start_date_key", "duration_days", "total_cost"]
     return changes.select("accommodation_key", "accommodation_id", "change_type", *shown)
@@ -54,16 +67,54 @@ def refresh_all_facts(spark: SparkSession, source: Source, target: str | None =
         "fact_reservation": _refresh_conversions,
         "fact_service_usage": _refresh_service_usage,
     }
-    warehouse, tables = Warehouse(spark, target), open_tables(spark, source)
+    warehouse = Warehouse(spark, target)
+    tables = _behind_dimensions(warehouse, open_tables(spark, source))
     stays = _merge_log(warehouse, tables, now, list(refreshes))
 
     def refreshed(fact: str) -> DataFrame:
-        changes = refreshes[fact](warehouse, tables, stays)
-        return changes.select(*((F.col("change_type") == kind).alias(kind) for kind in _CHANGE_TYPES))
+        return change_flags(refreshes[fact](warehouse, tables, stays))
 
     return tally("table_name", for_each(spark, refreshes, refreshed, after=lambda fact: MODEL[fact].parents))
 
 
+def refresh_dimensions(
+    spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Bring the stored dimensions in line with the request log and with `now`, and count the new and changed rows.
+
+    Changed values, ages and bed states are overwritten, and effective dates stay. Clients are only added, since
+    `merge_client_history` keeps their versions. Nothing is removed, because facts may hold its key.
+    """
+    warehouse, tables = Warehouse(spark, target), open_tables(spark, source)
+    before = {name: tables[name] for name in _SOURCE_OF.values()}
+    sequenced, _ = together(
+        spark,
+        lambda: sequence_requests(materialize(parse_changes(tables.requests, *before)), before),
+        lambda: load_tables(warehouse, tables, now, _SOURCE_OF),
+    )
+    store_replayed(warehouse.store, before, sequenced)
+    after = _behind_dimensions(warehouse, tables)
+
+    def refreshed(name: str) -> DataFrame:
+        key, source_id = MODEL[name].columns[:2]
+        stored, new = warehouse[name], table_rows(name, warehouse, after, now)
+        if MODEL[name].has_versions:
+            unknown = delete_keys(new.drop(key), stored, [source_id])
+            new = with_surrogate_key(unknown, key, [source_id], after=greatest_key(stored, key))
+        dated = new.join(stored.select(key, F.col("effective_date").alias("since")), key, "left")
+        new = materialize(dated.withColumn("effective_date", F.coalesce("since", "effective_date")))
+        return change_flags(merge_differences(warehouse.table(name), stored.join(new, key, "left_semi"), new, [key]))
+
+    changes = for_each(spark, _SOURCE_OF, refreshed, after=lambda name: MODEL[name].parents)
+    return tally("table_name", changes).drop("deleted")
+
+
+def _behind_dimensions(warehouse: Warehouse, tables: Tables) -> Tables:
+    """The tables, with those behind the dimensions as the last `refresh_dimensions` left them, if there was one."""
+    copies = {name: warehouse.store.operational(name) for name in _SOURCE_OF.values()}
+    return tables.replacing(**{name: copy.read() for name, copy in copies.items() if copy.exists()})
+
+
 def _merge_log(warehouse: Warehouse, tables: Tables, now: datetime, facts: Sequence[str]) -> LiveTable:
     """Make sure that the facts are loaded, and merge the log into the warehouse's own copy of the stays."""
     stays = LiveTable(warehouse.store, "accommodation", tables.stays)
@@ -80,7 +131,7 @@ def _refresh_stays(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> Da
         service_accommodation=keep_keys(tables.service_lines, current, _STAY),
     )
     old = keep_keys(warehouse["fact_accommodation"], touched, _STAY)
-    return _merge_differences(warehouse, "fact_accommodation", old, stay_rows(affected, warehouse), *_STAY)
+    return _merge_fact(warehouse, "fact_accommodation", old, stay_rows(affected, warehouse), *_STAY)
 
 
 def _refresh_service_usage(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
@@ -94,7 +145,7 @@ def _refresh_service_usage(warehouse: Warehouse, tables: Tables, stays: LiveTabl
         warehouse,
         keys_after=greatest_key(usage, "service_usage_key"),
     )
-    return _merge_differences(warehouse, "fact_service_usage", old, stack([remaining, added]))
+    return _merge_fact(warehouse, "fact_service_usage", old, stack([remaining, added]))
 
 
 def _refresh_conversions(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
@@ -106,24 +157,10 @@ def _refresh_conversions(warehouse: Warehouse, tables: Tables, stays: LiveTable)
     bookings = old.withColumns({"start_date": F.col("start_date_key"), "end_date": F.col("end_date_key")})
     arrivals = keep_keys(stays.read(), clients, ["client_id"]).withColumn("start_date", date_key("start_date"))
     new = with_conversion(bookings, arrivals).withColumn("is_converted_to_accommodation", F.col("converted"))
-    return _merge_differences(warehouse, "fact_reservation", old, new)
-
+    return _merge_fact(warehouse, "fact_reservation", old, new)
 
-def _merge_differences(warehouse: Warehouse, fact: str, old: DataFrame, new: DataFrame, *ids: str) -> DataFrame:
-    """Make the `old` rows of a fact into the `new` ones, and return those that differ with their `change_type`.
 
-    A deleted row keeps only its key and `ids`. A row whose only news is a later version of a parent is left alone.
-    """
-    identity = [MODEL[fact].key, *ids]
-    values = [column for column in MODEL[fact].columns if column not in identity]
+def _merge_fact(warehouse: Warehouse, fact: str, old: DataFrame, new: DataFrame, *ids: str) -> DataFrame:
+    """A deleted row is reported by its key and `ids`. A row whose only news is a later version of a parent stays."""
     parent_keys = [MODEL[parent].key for parent in MODEL[fact].parents]
-    change_type = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
-    differences = materialize(
-        old.select(*identity, F.struct(*values).alias("old"))
-        .join(new.select(*identity, F.struct(*values).alias("new")), identity, "full")
-        .where(~F.col("old").dropFields(*parent_keys).eqNullSafe(F.col("new").dropFields(*parent_keys)))
-        .select(*identity, "new.*", change_type.alias("change_type"))
-    )
-    flagged = differences.withColumn(DELETED, F.col("change_type") == "deleted")
-    warehouse.table(fact).merge(flagged.drop("change_type"), [MODEL[fact].key])
-    return differences
+    return merge_differences(warehouse.table(fact), old, new, [MODEL[fact].key, *ids], ignoring=parent_keys)

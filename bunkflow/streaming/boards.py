@@ -101,10 +101,7 @@ def stream_reservation_conversion(
         new_bookings, new_arrivals = together(
             spark, lambda: bookings.append(booked, batch), lambda: arrivals.append(arrived, batch)
         )
-        found = with_conversion(new_bookings, keep_keys(arrivals.read(), new_bookings, ["client_id"])).union(
-            with_conversion(keep_keys(earlier_bookings, new_arrivals, ["client_id"]), new_arrivals)
-        )
-        found = found.where("converted").drop("converted")
+        found = _new_matches(new_bookings, new_arrivals, earlier_bookings, arrivals.read())
         if matches.exists():
             found = materialize(found)
             found = found.union(keep_keys(matches.read(), found, _RESERVATION))
@@ -128,11 +125,12 @@ def stream_seat_status(
     board.create_if_missing(open_tables(spark, source).seats.withColumns(empty_beds))
 
     def mark_taken(rows: DataFrame, _: str) -> None:
+        stored = board.read()
         rooms = rows.groupBy("room_id").agg(F.max("end_date").alias("occupied_until"))
         beds = rows.groupBy("seat_id").agg(F.max("end_date").alias("reserved_until"))
         occupied = F.isnotnull("occupied_until") | (F.col("status") == "occupied")
         taken = (
-            join_parent(board.read().join(beds, "seat_id", "left"), rooms, "room_id", "left")
+            join_parent(stored.join(beds, "seat_id", "left"), rooms, "room_id", "left", origin=stored)
             .where("occupied_until IS NOT NULL OR reserved_until IS NOT NULL")
             .select(
                 "seat_id",
@@ -153,6 +151,20 @@ def _stays_and_reservations(spark: SparkSession, source: str, files_per_batch: i
     return stack(stream_table(spark, source, name, files_per_batch) for name in ("accommodation", "reservation"))
 
 
+def _new_matches(
+    new_bookings: DataFrame, new_arrivals: DataFrame, earlier_bookings: DataFrame, all_arrivals: DataFrame
+) -> DataFrame:
+    """The converted bookings, each with a stay that converts it, where the booking or the stay is new."""
+    dates = stack([new_bookings, new_arrivals]).agg(F.min("start_date"), F.max(F.greatest("start_date", "end_date")))
+    first, last = dates.first()
+    # Rows come roughly by date, so these bounds let the scans skip most of the stored history.
+    arrivals = keep_keys(all_arrivals.where(F.col("start_date").between(first, last)), new_bookings, ["client_id"])
+    open_then = earlier_bookings.where((F.col("start_date") <= last) & (F.col("end_date") >= first))
+    bookings = keep_keys(open_then, new_arrivals, ["client_id"])
+    found = with_conversion(new_bookings, arrivals).union(with_conversion(bookings, new_arrivals, origin=open_then))
+    return found.where("converted").drop("converted")
+
+
 def _judged_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     """Service lines with their `unit_price`, their stay's `room_id`, and the `reason` they cannot be billed, if any."""
     rows = join_parent(lines, marked(tables.stays, "has_stay"), "accommodation_id", "left")

@@ -7,7 +7,10 @@ import pytest
 from bunkflow.operators.parallel import for_each
 from bunkflow.session import build_session
 from bunkflow.sources.database import Database
+from bunkflow.sources.schemas import CHANGEABLE
+from tests.brute_force import replayed
 from tests.building import odd_tables, write_source
+from tests.comparing import source_rows
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +64,18 @@ def odd(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def after_the_log(odd, tmp_path_factory):
+    """Write the odd tables with some of them as the request log leaves them, worked out without Spark."""
+
+    def write(*names: str) -> str:
+        log = source_rows(odd, "api_request")
+        later = {name: list(replayed(CHANGEABLE[name], source_rows(odd, name), log).elements()) for name in names}
+        return write_source(tmp_path_factory.mktemp("later"), **odd_tables() | later)
+
+    return write
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))

@@ -33,10 +33,12 @@ def test_a_job_that_stores_tables_needs_a_target():
         build_parser().parse_args("build_warehouse --source s".split())
 
 
-def test_a_result_is_printed_or_stored(spark, make_source, target, capsys):
+def test_a_result_is_printed_or_stored(spark, make_source, target, capsys, caplog):
+    caplog.set_level("INFO", "bunkflow")
     source = make_source(accommodation=[(41, 1, 1, day(-9), day(-5)), (42, 1, 1, day(-9), day(-1))])
     command = ["current_residence", "--source", source, "--now", "2025-06-12T08:00:00"]
     main(command)
     assert "42" in capsys.readouterr().out
     main([*command, "--output", target])
     assert tuples(Store(spark, target).table("current_residence").read()) == [(42, 1, 1, day(-9), day(-1))]
+    assert f"wrote {target}/current_residence/" in caplog.text

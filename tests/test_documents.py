@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from bunkflow.operators.parallel import for_each
-from bunkflow.plans.documents import migration, sql, summaries
+from bunkflow.plans.documents import migration, sql, summaries, upkeep
 from bunkflow.plans.warehouse.loading import dim_seat
 from bunkflow.sources.store import Store
 from tests.building import day, one_of_everything
@@ -35,6 +35,7 @@ DOCUMENTS = {
         (migration.build_documents, sql.COLLECTION_SIZES),
         (summaries.seat_summary_from_documents, sql.SEAT_SUMMARY),
         (summaries.service_sales_from_documents, sql.SERVICE_SALES),
+        (upkeep.audit_documents, sql.ROWS_LOST_IN_DOCUMENTS),
     ],
     ids=job_name,
 )
@@ -112,3 +113,21 @@ def test_exported_ids_and_dates_carry_their_types(spark, make_source):
     (document,) = (json.loads(line) for (line,) in tuples(migration.export_documents(spark, source)))
     assert (list(document["reservation_id"]), document["seat_id"]) == (["$oid"], {"$numberLong": "5"})
     assert document["dates"] == {"start_date": {"$date": {"$numberLong": "1749945600000"}}, "end_date": None}
+
+
+def test_refreshed_stay_documents_equal_a_rebuild(spark, odd, after_the_log, target):
+    later = after_the_log("accommodation", "service_accommodation")
+    changes = upkeep.refresh_stay_documents(spark, odd, target).select("accommodation_id", "change_type")
+    assert_matches_sql(migration.collection(Store(spark, target), "accommodation").read(), later, sql.STAY_DOCUMENTS)
+
+    old, new = ({row[0]: row for row in tuples(run_sql(source, sql.STAY_DOCUMENTS))} for source in (odd, later))
+    expected = {stay: "updated" for stay in old.keys() & new.keys() if old[stay] != new[stay]}
+    expected |= dict.fromkeys(new.keys() - old.keys(), "inserted") | dict.fromkeys(old.keys() - new.keys(), "deleted")
+    assert dict(tuples(changes)) == expected and len(set(expected.values())) == 3
+    assert upkeep.refresh_stay_documents(spark, odd, target).isEmpty()
+
+
+def test_the_audit_notices_a_document_that_has_gone_stale(spark, make_source, target):
+    migration.doc_hostel(spark, make_source(**one_of_everything()), target)
+    findings = upkeep.audit_documents(spark, make_source(**one_of_everything(seat=[(5, 1), (7, 1), (8, 1)])), target)
+    assert tuples(findings.where("lost_rows + stale_rows > 0")) == [("seat", 3, 2, 1)]

@@ -9,10 +9,10 @@ from bunkflow.plans.audits.integrity import warehouse_dropped_stays
 from bunkflow.plans.warehouse import dimensions, loading, revenue, sql
 from bunkflow.plans.warehouse.history import merge_client_history
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
-from bunkflow.plans.warehouse.refresh import refresh_all_facts, refresh_stay_facts
+from bunkflow.plans.warehouse.refresh import refresh_all_facts, refresh_dimensions, refresh_stay_facts
 from bunkflow.sources.tables import Tables, open_tables
 from tests.building import day, one_of_everything, request
-from tests.comparing import assert_matches_sql, bag, job_name, tuples, without_keys
+from tests.comparing import assert_matches_sql, bag, job_name, run_sql, tuples, without_keys
 
 
 @pytest.fixture(scope="module")
@@ -216,6 +216,41 @@ def test_refreshing_all_facts_equals_reloading_them_and_leaves_no_key_dangling(s
     on_each_source(check)
 
 
+def test_refreshed_dimensions_gain_rows_and_values_but_keep_keys_and_dates(spark, make_source, target):
+    log = [
+        request(1, "POST", "hostel", {"name": "Quiet Heron", "city": "Elford"}, hostel_id=2),
+        request(2, "POST", "rooms", {"number_of_seats": 1}, room_id=2, hostel_id=2, comfort_id=1),
+        request(3, "POST", "seat", {}, seat_id=7, room_id=2),
+        request(4, "POST", "client_registration_card", {"full_name": "Di New"}, client_id=2, employee_id=1),
+        request(5, "POST", "accommodation", {"start_date": "2025-06-20"}, accommodation_id=9, client_id=2, room_id=2),
+        request(6, "PUT", "hostel", {"name": "Merry Otter"}, hostel_id=1),
+        request(7, "PUT", "client_registration_card", {"phone": None}, client_id=1),
+        request(8, "DELETE", "seat", seat_id=6),
+    ]
+    source = make_source(**one_of_everything(api_request=log, reservation=[(1, 5, day(1), day(3))]))
+    warehouse, next_day = Warehouse(spark, target), NOW + timedelta(days=1)
+    loading.build_warehouse(spark, source, target)
+    (hostel_key,), (client,) = tuples(warehouse["dim_hostel"].select("hostel_key")), tuples(warehouse["dim_client"])
+
+    changed = refresh_dimensions(spark, source, target, next_day).where("inserted + updated > 0")
+    assert bag(changed) == bag([("dim_client", 1, 0), ("dim_hostel", 1, 1), ("dim_room", 1, 0), ("dim_seat", 1, 1)])
+    assert (*hostel_key, 1, "Merry Otter", "Torhaven", True, day(0), None) in tuples(warehouse["dim_hostel"])
+    assert client in tuples(warehouse["dim_client"])
+    assert dict(tuples(warehouse["dim_seat"].select("seat_id", "status"))) == {5: "busy", 6: "free", 7: "free"}
+    assert refresh_dimensions(spark, source, target, next_day).where("inserted + updated > 0").isEmpty()
+    assert tuples(refresh_stay_facts(spark, source, target).select("change_type", "seat_id")) == [("inserted", 7)]
+
+
+def test_refreshed_dimensions_hold_every_row_of_a_reload(spark, odd, after_the_log, target):
+    later = after_the_log("client_registration_card", "employee", "hostel", "rooms", "seat", "service")
+    kept_as_loaded = ["effective_date", "registration_date"]
+    for name, *_ in tuples(refresh_dimensions(spark, odd, target)):
+        stored = Warehouse(spark, target)[name]
+        assert set(bag(stored.select(MODEL[name].key)).values()) == {1}, name
+        values = stored.select("client_id") if name == "dim_client" else without_keys(stored).drop(*kept_as_loaded)
+        assert bag(run_sql(later, sql.WAREHOUSE_TABLES[name]).select(values.columns)) <= bag(values), name
+
+
 def test_the_warehouse_is_published_to_a_database_once(spark, odd, odd_warehouse, database):
     def actions():
         published = loading.publish_warehouse(spark, odd, database, odd_warehouse.store.folder)
