@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from bunkflow.jobs import JOBS
 from bunkflow.session import build_session
+from bunkflow.sources.schemas import SchemaError
 from bunkflow.sources.store import FORMAT_OPTIONS, Store
 
 
@@ -30,6 +31,9 @@ _HELP = {
     "other": "a second source, to compare with",
     "cutoff": "the first day that the model must not learn from, such as 2024-07-01",
     "now": "the moment to work at, such as 2025-06-15T12:00:00 (default: the current time)",
+    "batch": "a name for this batch of rows; a batch whose name is already stored is not stored again",
+    "count": "rows to draw (default: as many as the source table has)",
+    "files_per_batch": "the most new files to take into one batch (default: all)",
     "ids": "ids to report on, such as 3,5,8 (default: those in the request log)",
     "counts": "draws per table, such as employee=10,hostel=4 (default: as many as the source has rows)",
 }
@@ -40,7 +44,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:
         description = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            job.__name__,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
@@ -55,7 +64,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("bunkflow").setLevel(logging.INFO)
     spark = build_session(f"bunkflow {job.__name__}")
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except (SchemaError, FileNotFoundError) as error:
+        raise SystemExit(f"bunkflow: {error}") from error
     if output is None:
         result.show(truncate=60)
     else:
@@ -70,5 +82,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         type=_PARSER_BY_NAME.get(name) or _PARSER_BY_TYPE.get(parameter.annotation, str),
         required=required,
         default=datetime.now().replace(microsecond=0) if name == "now" else parameter.default,
-        help=_HELP.get(name, None if required else "default: %(default)s"),
+        help=_HELP.get(name, None if required or parameter.default is None else "default: %(default)s"),
     )

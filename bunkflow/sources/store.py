@@ -78,15 +78,19 @@ class StoredTable:
 
     def read_first(self) -> DataFrame:
         """The table as its first finished write left it."""
-        first = next((version for version in self._versions() if self._finished(version.path)), None)
-        if first is None:
-            raise FileNotFoundError(f"no finished table in {self.folder}")
-        return self._scan([first.path])
+        return self._scan([self._history()[0].path])
 
     def current_paths(self) -> list[str]:
         """The folders that make up the table. Any other subfolder is superseded or unfinished."""
         return [version.path for version in self._current_versions()]
 
+    def appended_paths(self) -> list[str]:
+        """`current_paths` of a table whose rows have never been changed or removed, so that it can feed a stream."""
+        first, *later = self._history()
+        if first.kind == "merge" or any(version.kind != "append" for version in later):
+            raise ValueError(f"{self.folder} has been replaced or merged into, so it cannot be read as a stream")
+        return [version.path for version in (first, *later)]
+
     def exists(self) -> bool:
         return bool(self._current_versions())
 
@@ -165,6 +169,12 @@ class StoredTable:
         key = tuple(name["key"].split(".")[1:])
         return Version(int(name["number"]), name["kind"], key, name["batch"], f"{self.folder}/{name.string}")
 
+    def _history(self) -> list[Version]:
+        finished = [version for version in self._versions() if self._finished(version.path)]
+        if not finished:
+            raise FileNotFoundError(f"no finished table in {self.folder}")
+        return finished
+
     def _current_versions(self) -> list[Version]:
         current = []
         for version in reversed(self._versions()):

@@ -1,7 +1,8 @@
 """The operational tables as the jobs see them, wherever they are kept."""
 
+import posixpath
 from collections.abc import Callable, Mapping
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +20,14 @@ class Tables:
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = cache(open_table)
+        self._open_table = open_table
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open_table(table_spec(name).name)
+        if name not in self._opened:
+            # If two threads open a table at once, both go on with the first one's frame.
+            self._opened.setdefault(name, self._open_table(table_spec(name).name))
+        return self._opened[name]
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """These tables with some of them swapped for other rows."""
@@ -102,9 +107,12 @@ def open_tables(spark: SparkSession, source: Source, verify: bool = False) -> Ta
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """`<folder>/<name>.parquet` as a stream with the declared schema. New rows arrive as new files."""
+    """A table of a source folder as a stream with the declared schema. New rows arrive as new files or as appends."""
     path = f"{folder}/{name}.parquet"
-    if folders.is_file(spark, path):
+    if not folders.exists(spark, path):
+        writes = (posixpath.basename(write) for write in Store(spark, folder).operational(name).appended_paths())
+        path = f"{folder}/{name}/{{{','.join(writes)}}}"
+    elif folders.is_file(spark, path):
         # A file stream accepts a folder or a pattern, but not the plain path of one file.
         path = f"{folder}/{{{name}.parquet}}"
     reader = spark.readStream.schema(table_spec(name).schema)

@@ -42,3 +42,9 @@ def test_a_result_is_printed_or_stored(spark, make_source, target, capsys, caplo
     main([*command, "--output", target])
     assert tuples(Store(spark, target).table("current_residence").read()) == [(42, 1, 1, day(-9), day(-1))]
     assert f"wrote {target}/current_residence/" in caplog.text
+
+
+def test_a_wrong_table_name_is_reported_in_one_line(spark, empty, caplog):
+    caplog.set_level("INFO", "bunkflow")
+    with pytest.raises(SystemExit, match="^bunkflow: unknown table 'guests'"):
+        main(["list_table", "--source", empty, "--table", "guests"])

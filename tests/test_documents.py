@@ -102,7 +102,7 @@ def test_every_collection_survives_the_export_for_import(spark, odd, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
 
     def check(name):
-        lines = tuples(migration.export_documents(spark, odd, name=name))
+        lines = tuples(migration.export_documents(spark, odd, collection_name=name))
         assert bag([json.loads(line, object_hook=imported) for (line,) in lines]) == bag(run_sql(odd, DOCUMENTS[name]))
 
     for_each(spark, DOCUMENTS, check)

@@ -1,13 +1,14 @@
 """The plans that large data gets: no broadcasts, salted joins and sliced groups. Small data is made to take them."""
 
 from collections import Counter
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
 from bunkflow.operators import skew
 from bunkflow.operators.joins import join_parent
-from bunkflow.operators.parallel import for_each
+from bunkflow.operators.parallel import for_each, together
 from bunkflow.plans.analytics import guests
 from bunkflow.plans.analytics import sql as analytics_sql
 from bunkflow.plans.audits import conflicts, integrity
@@ -86,6 +87,27 @@ def test_results_are_the_same_when_most_keys_count_as_hot(spark, odd, monkeypatc
     for_each(spark, queries, lambda job: assert_matches_sql(without_keys(job(spark, odd)), odd, queries[job]))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_keys_and_salted_joins_come_out_the_same_when_shuffle_output_is_lost(spark, odd, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    environment, finished = spark._jsc.sc().env(), Event()
+
+    def load():
+        try:
+            return bag(loading.fact_reservation(spark, odd))
+        finally:
+            finished.set()
+
+    def lose_the_executors_output():
+        # Spark gives up on a stage at its fourth failure in a row.
+        for _ in range(3):
+            finished.wait(1.5)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    disturbed, _ = together(spark, load, lose_the_executors_output)
+    assert disturbed == load()
+
+
 @pytest.mark.parametrize(
     "job, at_the_scan",
     [
