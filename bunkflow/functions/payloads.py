@@ -16,16 +16,16 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def read_payload(payload: str, fields: Mapping[str, str]) -> Column:
     """A struct of what a payload holds for some fields, which are given with their types; null without a payload.
 
-    It has `is_object`, each field's `typed_value`, and `<field>_fits`: true for a value of the right type or an
-    explicit null, false for any other value, and null if the field is absent.
+    It has `is_object`, each field's `typed_value`, and `<field>_sent_null`: true for an explicit null, false for any
+    other value, and null if the field is absent.
     """
 
     def contents(body: Column) -> Column:
         members = [body.isNotNull().alias("is_object")]
         for name, data_type in fields.items():
-            sent, value = body[name], typed_value(body[name], data_type)
-            fits = F.when(sent.isNotNull(), F.is_variant_null(sent) | value.isNotNull())
-            members += [value.alias(name), fits.alias(f"{name}_fits")]
+            sent = body[name]
+            members.append(typed_value(sent, data_type).alias(name))
+            members.append(F.when(sent.isNotNull(), F.is_variant_null(sent)).alias(f"{name}_sent_null"))
         return F.struct(*members)
 
     return F.when(F.isnotnull(payload), _using(json_object(payload, fields), contents))
@@ -37,13 +37,13 @@ def json_object(payload: str, fields: Iterable[str]) -> Column:
     Spark stops reading at the end of the first JSON value and would accept any text after it. The payload is therefore
     parsed as the head of a two-element array, whose tail, a checksum, is only reached if nothing stands in between.
     """
-    checksum = F.xxhash64(payload)
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]"))
-    members = ", ".join(f"{field}: variant" for field in (*fields, "_checksum"))
+    checksum = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"_checksum":"'), checksum, F.lit('"}]'))
+    members = ", ".join([*(f"{field}: variant" for field in fields), "_checksum: string"])
     parsed = F.from_json(sealed, f"array<struct<{members}>>", _STANDARD_JSON)
 
     def head_if_intact(pair: Column) -> Column:
-        intact = (F.size(pair) == 2) & (F.get(pair, 1)["_checksum"].try_cast("bigint") == checksum)
+        intact = (F.size(pair) == 2) & (F.get(pair, 1)["_checksum"] == checksum)
         return F.when(intact, F.get(pair, 0))
 
     return _using(parsed, head_if_intact)
@@ -59,7 +59,7 @@ def typed_value(field: Column, data_type: str) -> Column:
         return F.when(sent_as == "BIGINT", field.try_cast("int"))
     text = F.when(sent_as == "STRING", field.cast("string"))
     if data_type == "date":
-        return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+        return F.regexp_extract(text, _ISO_DATE, 0).try_cast("date")
     if data_type == "string":
         return text
     raise ValueError(f"payloads carry no values of type {data_type}")

@@ -127,4 +127,6 @@ def _value_fits(spec: TableSpec) -> str:
         return "CAST(NULL AS boolean)"
     if not in_payload(spec, spec.editable):
         return f"nvl2({spec.shared_name(spec.editable)}, true, NULL)"
-    return f"nvl2({spec.editable}_fits, true, NULL)" if moves_start_date(spec) else f"{spec.editable}_fits"
+    sent_null = f"{spec.editable}_sent_null"
+    fits = "true" if moves_start_date(spec) else f"{sent_null} OR {spec.editable} IS NOT NULL"
+    return f"nvl2({sent_null}, {fits}, NULL)"

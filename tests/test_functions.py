@@ -50,8 +50,9 @@ def test_plain_names_fold_case_and_spaces_only(spark):
 def test_a_payload_is_accepted_exactly_when_it_is_one_json_object(spark):
     # Made-up payloads, damaged on purpose: every prefix of a valid one, and that one followed by other text.
     whole = '{"a": "x\\"}", "b": [1, {"c": null}], "a": 2}'
-    tails = [" ", "x", "}", "]", ",", ",{}", "{}", ',{"_checksum":1}]', "//"]
+    tails = [" ", "x", "}", "]", ",", ",{}", "{}", ',{"_checksum":1}]', ',{"_checksum":"1"}]', "//"]
     others = ["null", "1", '"{}"', "[{}]", "{'a': 1}", '{"a": 01}', '{"a": 1,}', '{"b": "\n"}', '{"b": "\\q"}', " {}\n"]
+    others += ['{"_checksum": [1]}', '{"b": {"c": 1, "c": 2}}', '{"a": 1e999}', '{"a": {"c": 1, "c": 2}}']
     payloads = [whole[:length] for length in range(len(whole) + 1)] + [whole + tail for tail in tails] + others
 
     def is_object(payload):
