@@ -40,6 +40,7 @@ _HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with an option for each of the job's arguments."""
     parser = argparse.ArgumentParser(prog="bunkflow", description="Spark jobs for the data of a hostel chain.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:
@@ -59,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and print or store the rows it returns."""
     options = vars(build_parser().parse_args(argv))
     job, output, output_format = (options.pop(name) for name in ("job", "output", "output_format"))
     logging.basicConfig(format="%(asctime)s %(message)s")

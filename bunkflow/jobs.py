@@ -47,6 +47,7 @@ JOBS = (
     merging.apply_requests,
     merging.lookup_at_request_time,
     # Warehouse
+    loading.dim_date,
     loading.dim_client,
     loading.dim_employee,
     loading.dim_hostel,

@@ -19,6 +19,11 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select()
 
 
+def figures(spark: SparkSession, values: Mapping[str, float | None]) -> DataFrame:
+    """A single row with a `double` column per name."""
+    return one_row(spark).select(*(F.lit(value).cast("double").alias(name) for name, value in values.items()))
+
+
 def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
     """One row per value. Stacked under other rows before they are grouped, it gives even an empty group its row."""
     return one_row(spark).select(F.explode(F.lit(list(values))).alias(column))

@@ -5,6 +5,7 @@ bookings of its comfort class and of its client turned out. Because the features
 in one aggregation to a bounded number of weighted rows, and the optimiser's passes cost the same at any size of data.
 """
 
+import math
 from datetime import date, datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +18,8 @@ from bunkflow.defaults import NOW, TRAINING_CUTOFF
 from bunkflow.functions.dates import nights
 from bunkflow.functions.nulls import or_zero, total
 from bunkflow.operators.joins import join_parent
+from bunkflow.operators.parallel import together
+from bunkflow.operators.summaries import figures
 from bunkflow.plans.lodging import with_conversion
 from bunkflow.sources.folders import materialize, materialize_measured
 from bunkflow.sources.store import Store
@@ -31,19 +34,25 @@ def predict_reservation_conversion(
     """Learn from the reservations that ended before `cutoff`, and score those that start on or after it.
 
     Returns each distinct later reservation with whether it was `converted` and its `probability`, which no stay from
-    the cutoff on can influence. `conversion_quality` stores the results on those that have ended by `now`.
+    the cutoff on can influence. `conversion_model` stores the weights of the features, and `conversion_quality` the
+    results on the reservations that have ended by `now`.
     """
     tables = open_tables(spark, source)
     bookings = tables.reservations.where("start_date <= end_date")
     outcomes = with_conversion(bookings, tables.stays).select(*bookings.columns, "converted").distinct()
     labelled = materialize(join_parent(outcomes, _comfort_of_beds(tables), "seat_id", "left", origin=bookings))
     described = _with_features(labelled, cutoff)
-    probability = _learn(described.where(F.col("end_date") < cutoff))
-    scored = described.where(F.col("start_date") >= cutoff).withColumn("probability", probability)
+    intercept, weights = _learn(described.where(F.col("end_date") < cutoff))
+    log_odds = sum((F.col("features")[name] * weight for name, weight in weights.items()), F.lit(intercept))
+    scored = described.where(F.col("start_date") >= cutoff).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
     store = Store(spark, target)
     scores = store.publish("conversion_scores", scored.select(*outcomes.columns, "probability"))
-    store.publish("conversion_quality", measure_quality(scores.where(F.col("end_date") < now.date())))
+    together(
+        spark,
+        lambda: store.report("conversion_model", figures(spark, {"intercept": intercept, **weights})),
+        lambda: store.report("conversion_quality", measure_quality(scores.where(F.col("end_date") < now.date()))),
+    )
     return scores
 
 
@@ -65,7 +74,7 @@ def _comfort_of_beds(tables: Tables) -> DataFrame:
 
 
 def _with_features(bookings: DataFrame, cutoff: date) -> DataFrame:
-    """Add the array `features`. Only outcomes that were settled before the cutoff go into it."""
+    """Add the struct `features`. Only outcomes that were settled before the cutoff go into it."""
     settled = F.col("end_date") < cutoff
     rows = bookings
     for owner in ("client", "comfort"):
@@ -84,31 +93,31 @@ def _with_features(bookings: DataFrame, cutoff: date) -> DataFrame:
     kept = or_zero("client_kept") - (settled & F.col("converted")).cast("int")
     years_ago = F.datediff(F.lit(cutoff), "start_date") / 365
     length = coarse(F.log1p(nights()), 0.25)
-    features = F.array(
-        length,
-        length**2,
-        coarse(log_odds(or_zero("comfort_kept"), or_zero("comfort_booked")), 0.1),
-        coarse(log_odds(kept, booked), 0.5),
-        coarse(F.log1p(booked), 1.0),
-        coarse(F.log1p(F.greatest(years_ago, F.lit(0))), 0.75),
-        *((F.weekday("start_date") == day).cast("double") for day in range(1, 7)),
+    features = F.struct(
+        length.alias("length"),
+        (length**2).alias("length_squared"),
+        coarse(log_odds(or_zero("comfort_kept"), or_zero("comfort_booked")), 0.1).alias("comfort_record"),
+        coarse(log_odds(kept, booked), 0.5).alias("client_record"),
+        coarse(F.log1p(booked), 1.0).alias("client_bookings"),
+        coarse(F.log1p(F.greatest(years_ago, F.lit(0))), 0.75).alias("age"),
+        *((F.weekday("start_date") == day).cast("double").alias(f"weekday_{day}") for day in range(1, 7)),
     )
     return rows.withColumn("features", features)
 
 
-def _learn(training: DataFrame) -> Column:
-    """The fitted probability, as an expression over `features`.
+def _learn(training: DataFrame) -> tuple[float, dict[str, float]]:
+    """The intercept of the log odds, and the weight of each feature.
 
-    Unless training shows both outcomes there is nothing to fit, and it is the smoothed share that converted.
+    Unless training shows both outcomes there is nothing to fit, and the intercept alone gives a smoothed share.
     """
+    names = training.select("features.*").columns
     cells, seen = materialize_measured(
-        training.groupBy("features", F.col("converted").cast("double").alias("label")).count(),
+        training.selectExpr("features.*", "double(converted) AS label").groupBy(*names, "label").count(),
         bookings=total("count"),
         converted=total(F.col("count") * F.col("label")),
     )
     if not 0 < seen["converted"] < seen["bookings"]:
-        return F.lit((seen["converted"] + 1) / (seen["bookings"] + 2))
+        return math.log((seen["converted"] + 1) / (seen["bookings"] - seen["converted"] + 1)), {}
     regression = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, tol=1e-5)
-    model = regression.fit(cells.withColumn("features", array_to_vector("features")))
-    terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*names))))
+    return model.intercept, dict(zip(names, model.coefficients.tolist()))

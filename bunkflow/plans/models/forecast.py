@@ -69,7 +69,7 @@ def forecast_checkins(
     store = Store(spark, target)
     stored = store.publish("checkin_forecast", rows.select("hostel_id", "day", "actual", "forecast", "baseline"))
     errors = (F.avg((F.col(name) - F.col("actual")) ** 2).alias(f"{name}_error") for name in ("forecast", "baseline"))
-    store.publish("forecast_quality", stored.agg(total("actual").alias("arrivals"), *errors))
+    store.report("forecast_quality", stored.agg(total("actual").alias("arrivals"), *errors))
     return stored.drop("baseline")
 
 

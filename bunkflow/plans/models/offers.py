@@ -65,7 +65,7 @@ def recommend_services(
 
     returning = keep_keys(clients, new_purchases, ["client_id"])
     popular = _shortlist(returning, chain_ranking, offers).join(tried, _PAIR, "left_anti")
-    store.publish("offer_quality", _hit_rates(stored, _best(popular, "chain_share", offers), new_purchases, clients))
+    store.report("offer_quality", _hit_rates(stored, _best(popular, "chain_share", offers), new_purchases, clients))
     return stored
 
 

@@ -9,7 +9,7 @@ from bunkflow.defaults import SEED
 from bunkflow.functions.dates import has_nights, nights
 from bunkflow.functions.nulls import or_zero
 from bunkflow.operators.parallel import together
-from bunkflow.operators.summaries import one_row
+from bunkflow.operators.summaries import figures
 from bunkflow.sources.folders import materialize_measured
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, Tables, open_tables
@@ -34,11 +34,10 @@ def segment_clients(
     store = Store(spark, target)
     placed = store.publish("client_segments", _with_segment(points, segments, seed))
     centres = placed.groupBy("segment").agg(F.count("*").alias("clients"), *(F.avg(axis).alias(axis) for axis in AXES))
-    constants = (F.lit(value).cast("double").alias(name) for name, value in scaling.items())
     together(
         spark,
         lambda: store.publish("segment_centres", centres),
-        lambda: store.publish("segment_scaling", one_row(spark).select(*constants)),
+        lambda: store.report("segment_scaling", figures(spark, scaling)),
     )
     return placed.drop(*AXES)
 

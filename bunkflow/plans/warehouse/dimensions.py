@@ -75,10 +75,12 @@ def employee_rows(tables: Tables, now: datetime) -> DataFrame:
 
 
 def hostel_rows(tables: Tables, now: datetime) -> DataFrame:
+    """Every hostel, dated by the first stay in any of its rooms."""
     return _dimension("dim_hostel", _dated(tables.hostels, _used_rooms(tables), "hostel_id", now))
 
 
 def comfort_rows(tables: Tables, now: datetime) -> DataFrame:
+    """Every comfort class, dated by the first stay in a room of that class."""
     classes = tables["comfortt"].withColumnRenamed("id", "comfort_id")
     return _dimension("dim_comfort", _dated(classes, _used_rooms(tables), "comfort_id", now))
 

@@ -95,6 +95,11 @@ def publish_warehouse(
     return _describe_load(warehouse, {name for name, loaded in was_loaded.items() if loaded})
 
 
+def dim_date(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Load the calendar: one row per day, with its weekday, week, month and quarter, and whether it is a day off."""
+    return _load_one("dim_date", spark, source, target, NOW)
+
+
 def dim_client(spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW) -> DataFrame:
     """Load the client dimension, in which a client is registered on the day of their first stay."""
     return _load_one("dim_client", spark, source, target, now).drop("version_number")

@@ -205,3 +205,9 @@ class Store:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` with `rows`, and return them as stored."""
         return self.table(name).replace(rows)
+
+    def report(self, name: str, figures: DataFrame) -> None:
+        """Publish a single row of figures, and show it in the log."""
+        stored = self.publish(name, figures)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s: %s", name, stored.first().asDict())

@@ -56,6 +56,8 @@ def test_conversion_scores_rank_and_are_calibrated_on_held_out_bookings(spark, o
             chance, converted = (np.array([row[column] for row in ended]) for column in ("probability", "converted"))
             area = (np.sign(chance[converted, None] - chance[~converted]).mean() + 1) / 2
             assert area >= 0.67 and abs(chance.mean() - converted.mean()) <= 0.1
+            (model,) = records(store.table("conversion_model").read())
+            assert model["client_record"] > 0
             (reported,) = tuples(store.table("conversion_quality").read())
             assert reported == pytest.approx((len(ended), converted.mean(), chance.mean(), area), abs=0.002)
 

@@ -45,7 +45,7 @@ def test_matches_sql(spark, on_each_source, targets, job, query):
 
 
 def test_the_calendar(spark, empty):
-    calendar = dimensions.calendar_rows(spark)
+    calendar = loading.dim_date(spark, empty)
     assert_matches_sql(calendar, empty, sql.DIM_DATE)
     shown = calendar.select("date_key", "day_of_week", "week_of_year", "is_holiday")
     days = {key: rest for key, *rest in tuples(shown)}
