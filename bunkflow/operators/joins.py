@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.operators.skew import broadcast_threshold, hot_key_test, is_plain_read, shuffle_partitions, stored_bytes
+from bunkflow.operators.skew import hot_key_test, is_plain_read, needs_large_shuffle, shuffle_partitions, stored_bytes
 
 # The most stored bytes that `join_catalogue` broadcasts.
 CATALOGUE_BYTES = 8 << 20
@@ -26,16 +26,16 @@ def join_parent(
     Hot keys are looked for in `origin`, the stored table that the rows come from. It can be left out for rows that are
     read straight from storage. Other rows without an origin are not computed twice, and rely on `splittable` alone.
     """
-    keys, spark = [on] if isinstance(on, str) else list(on), rows.sparkSession
+    keys = [on] if isinstance(on, str) else list(on)
     if origin is None and is_plain_read(rows):
         origin = rows
     is_hot = None
-    if origin is not None and stored_bytes(parents) > broadcast_threshold(spark):
+    if origin is not None and needs_large_shuffle(origin, parents):
         is_hot = hot_key_test(origin, keys, at_most=_SALTED_KEYS)
     if is_hot is None:
         return rows.join(splittable(parents, keys), keys, how)
 
-    lanes = F.when(is_hot, shuffle_partitions(spark)).otherwise(1)
+    lanes = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_lane", F.spark_partition_id() % lanes)
     repeated = parents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")

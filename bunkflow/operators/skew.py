@@ -14,6 +14,12 @@ HOT_KEY_ROWS = 20_000
 # Keys are counted in a sample, which is large enough to hold about this many rows of a key that is just hot.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# One task gets through a table of this stored size in a moment.
+_SMALL_TABLE_BYTES = 4 << 20
+
+# About how many times their stored size tables take up once they are unpacked and joined.
+_GROWTH_WHEN_JOINED = 16
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str], at_most: int) -> Column | None:
     """A condition that holds for the hot keys of `rows`, or for the `at_most` hottest; None if there are none.
@@ -41,17 +47,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The most bytes that the session broadcasts of its own accord; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def needs_large_shuffle(rows: DataFrame, parents: DataFrame) -> bool:
+    """Whether a join may have to shuffle `rows`, and there are enough of them for a hot key to hold it up."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if stored_bytes(rows) <= min(_SMALL_TABLE_BYTES, threshold) or stored_bytes(parents) <= threshold:
+        return False
+    # Spark's estimate multiplies the sides of every join. Parents with small inputs are still broadcast at run time.
+    inputs = _plan(parents).collectLeaves()
+    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return input_bytes * _GROWTH_WHEN_JOINED > threshold
 
 
 def stored_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a frame's size or, as that multiplies the sides of every join, the size of all its inputs."""
-    plan = _plan(rows)
-    inputs = plan.collectLeaves()
-    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return min(plan.stats().sizeInBytes(), input_bytes)
+    """Spark's estimate of a frame's size, which it derives from the sizes of the files."""
+    return _plan(rows).stats().sizeInBytes()
 
 
 def is_plain_read(rows: DataFrame) -> bool:

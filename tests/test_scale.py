@@ -51,6 +51,15 @@ def test_a_mass_of_copies_is_joined_by_many_tasks(spark, configure, hot_key, how
     assert largest_share(joined) < 0.15 < 0.5 <= largest_share(rows.join(parents, "key", how))
 
 
+def test_hot_keys_are_looked_for_only_when_many_rows_may_be_shuffled(spark):
+    def joined(size):
+        return spark.range(size).join(spark.range(size), "id")
+
+    many, few = spark.range(10**9), spark.range(1000)
+    assert skew.needs_large_shuffle(many, many) and skew.needs_large_shuffle(many, joined(200_000))
+    assert not any(skew.needs_large_shuffle(*sides) for sides in ((many, few), (many, joined(5000)), (few, many)))
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_hot_key_that_is_not_salted_is_split_even_against_an_aggregate(spark, configure):
     configure(
