@@ -155,8 +155,10 @@ def _new_matches(
     new_bookings: DataFrame, new_arrivals: DataFrame, earlier_bookings: DataFrame, all_arrivals: DataFrame
 ) -> DataFrame:
     """The converted bookings, each with a stay that converts it, where the booking or the stay is new."""
-    dates = stack([new_bookings, new_arrivals]).agg(F.min("start_date"), F.max(F.greatest("start_date", "end_date")))
-    first, last = dates.first()
+    # The bounds travel as day numbers, because dates of the distant past do not survive as Python literals.
+    bounds = ("unix_date(min(start_date))", "unix_date(max(greatest(start_date, end_date)))")
+    days = stack([new_bookings, new_arrivals]).selectExpr(*bounds).first()
+    first, last = (F.date_from_unix_date(F.lit(day)) for day in days)
     # Rows come roughly by date, so these bounds let the scans skip most of the stored history.
     arrivals = keep_keys(all_arrivals.where(F.col("start_date").between(first, last)), new_bookings, ["client_id"])
     open_then = earlier_bookings.where((F.col("start_date") <= last) & (F.col("end_date") >= first))
