@@ -16,6 +16,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, so that it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
@@ -29,17 +35,32 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return _make_temporary(spark, f"{_shared_root(spark).rstrip('/')}/bunkflow-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into the shared folder, and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it gives later joins true sizes to plan with.
     """
     spark = rows.sparkSession
     path = f"{new_scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """`materialize` into one bucket per shuffle partition, so that joining or grouping by `key` needs no shuffle.
+
+    A task writes a file for each bucket that it has rows for, so it should hold few keys. Spark keeps the bucketing in
+    its catalog; the entry is needed only until the frame has been resolved.
+    """
+    spark, name = rows.sparkSession, f"bunkflow_{uuid.uuid4().hex}"
+    buckets = min(int(spark.conf.get(f"spark.sql.{n}")) for n in ("shuffle.partitions", "sources.bucketing.maxBuckets"))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{new_scratch_folder(spark)}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning the values of some aggregates over all rows."""
     stored = materialize(rows)
