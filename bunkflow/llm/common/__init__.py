@@ -1,0 +1 @@
+"""What several operators share: words and their hashes, corpus-wide counts, and linking of similar texts."""

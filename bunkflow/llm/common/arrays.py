@@ -1,0 +1,81 @@
+"""Arrow and NumPy helpers for the code that runs inside tasks."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+
+# What a row is taken to cost besides its text, so that a batch of empty texts has an end too.
+_ROW_BYTES = 128
+
+
+def by_text_size(batches: Iterable[pa.RecordBatch], limit: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end with the row at which their texts reach `limit` bytes. No text is cut."""
+    held, room = [], limit
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+        bounds, start = offsets_of(sizes), 0
+        while start < len(batch):
+            stop = min(int(np.searchsorted(bounds, bounds[start] + room)), len(batch))
+            held.append(batch.slice(start, stop - start))
+            room -= bounds[stop] - bounds[start]
+            start = stop
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], limit
+    if held:
+        yield pa.concat_batches(held)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some consecutive runs starts, followed by where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def owners_of(lengths: np.ndarray) -> np.ndarray:
+    """For every element of some consecutive runs, the number of its run."""
+    return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+
+
+def places_of(lengths: np.ndarray) -> np.ndarray:
+    """For every element of some consecutive runs, its place within its run."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
+
+
+def run_lengths(starts: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(starts), append=len(starts))
+
+
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
+def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls, end to end, and the offsets of the texts in them."""
+    _, offsets, data = texts.cast(pa.large_binary()).take(np.arange(len(texts))).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress non-negative integers. Bytes of equal significance are kept together, so small values cost little."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    writer = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+    parts = [writer.compress(plane.tobytes()) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*parts, writer.flush()])
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.stack(list(planes), axis=1).view("<u8").ravel()

@@ -1,0 +1,25 @@
+"""Column expressions on the `doc_id` and `text` of a corpus."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Throughout the package, a word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def doc_id() -> Column:
+    return F.col("doc_id").cast("bigint").alias("doc_id")
+
+
+def valid_text(column: str = "text") -> Column:
+    """A text that any decoder accepts: null becomes empty, and broken UTF-8 becomes replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Only `doc_id` and `text`, so that no other column of the caller's is read or can clash with a name used here."""
+    return docs.select(doc_id(), valid_text())
+
+
+def word_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

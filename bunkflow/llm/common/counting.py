@@ -1,0 +1,147 @@
+"""Counting hashed keys over a corpus, and joining the counts back to the documents that have those keys.
+
+In relational terms this is `explode`, `GROUP BY key` and a join on the key. A corpus has several keys per word, and a
+shuffle of one row for each would be many times the size of the text, so the rows travel in compressed runs:
+
+1. `store_blocks` encodes the documents in blocks of equal size.
+2. `tally` explodes each block into its keys and counts them there. However frequent a key is, a block sends it once.
+3. `join_counts` gathers the tallies by table and hash range, adds them up, and joins the totals to them. The totals
+   return to the blocks in the order of their keys, so the keys themselves make only one trip.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bunkflow.llm.common.arrays import by_text_size, offsets_of, pack, run_lengths, run_starts, unpack
+from bunkflow.llm.common.columns import texts_of
+from bunkflow.operators.skew import shuffle_partitions
+from bunkflow.sources.folders import materialize_bucketed
+
+# The text in one block, and the keys in one hash range of a count table. They bound the memory of a task.
+BLOCK_BYTES = 12 << 20
+KEYS_PER_RANGE = 1 << 20
+
+Arrays = Sequence[np.ndarray]
+
+_BLOCKS = "block bigint, n_keys bigint, doc_ids array<bigint>, arrays array<binary>"
+_TALLIES = "count_table bigint, hash_range bigint, block bigint, keys binary, counts binary"
+_TOTALS = "count_table bigint, hash_range bigint, block bigint, totals binary"
+
+
+def store_blocks(docs: DataFrame, encode: Callable[[pa.Array], Arrays]) -> DataFrame:
+    """Store what `encode` makes of each block of texts: arrays of non-negative integers, the first with one per key.
+
+    The table is bucketed by block, so that `join_counts` does not shuffle it.
+    """
+    block_bytes = BLOCK_BYTES
+
+    def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, batch in enumerate(by_text_size(batches, block_bytes), TaskContext.get().partitionId() << 32):
+            arrays = encode(batch["text"])
+            yield pa.record_batch(
+                {
+                    "block": [block],
+                    "n_keys": [len(arrays[0])],
+                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                    "arrays": [[pack(array) for array in arrays]],
+                }
+            )
+
+    return materialize_bucketed(texts_of(docs).mapInArrow(to_blocks, _BLOCKS), "block")
+
+
+def hash_ranges(*corpora: DataFrame) -> int:
+    """Into how many ranges the count tables of these stored blocks must be cut."""
+    return 1 + sum(blocks.agg(F.sum("n_keys")).first()[0] or 0 for blocks in corpora) // KEYS_PER_RANGE
+
+
+def tally(blocks: DataFrame, explode: Callable[[Arrays], Iterable[np.ndarray]], ranges: int) -> DataFrame:
+    """The distinct keys of each block with their counts, by hash range. `explode` gives the keys table by table."""
+    bounds = np.array([(number << 64) // ranges for number in range(ranges)], np.uint64)
+
+    def to_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, arrays in zip(batch["block"].to_pylist(), batch["arrays"], strict=True):
+                for table, keys in enumerate(explode(_unpacked(arrays.values))):
+                    if len(keys):
+                        yield _tally_block(table, block, keys, bounds)
+
+    return blocks.select("block", "arrays").mapInArrow(to_tallies, _TALLIES)
+
+
+def only_counted(tallies: DataFrame) -> DataFrame:
+    """Tallies that add to the totals, but receive none."""
+    return tallies.withColumn("block", F.lit(None).cast("bigint"))
+
+
+def only_looked_up(tallies: DataFrame) -> DataFrame:
+    """Tallies that receive the totals, but add nothing to them."""
+    return tallies.withColumn("counts", F.lit(None).cast("binary"))
+
+
+def join_counts(
+    blocks: DataFrame, tallies: DataFrame, finish: Callable[[Arrays, Callable[[int], np.ndarray]], Mapping], schema: str
+) -> DataFrame:
+    """One row per document of the blocks: its `doc_id`, and the columns in `schema` that `finish` computes.
+
+    `finish` gets a block's arrays, and a function from the number of a count table to the corpus-wide totals of the
+    block's distinct keys, in ascending order of the keys.
+    """
+
+    def finish_block(block: pa.Table, totals: pa.Table) -> pa.Table:
+        def totals_of(table: int) -> np.ndarray:
+            parts = totals.filter(totals["count_table"].to_numpy() == table).sort_by("hash_range")["totals"]
+            return np.concatenate([np.zeros(0, np.uint64), *_unpacked(parts)]).view(np.int64)
+
+        columns = finish(_unpacked(block["arrays"][0].values), totals_of)
+        return pa.table({"doc_id": block["doc_ids"][0].values, **columns})
+
+    # Tallies are compressed, so adaptive execution would underrate their work and merge too many into one task.
+    by_range = tallies.repartition(shuffle_partitions(tallies.sparkSession), "count_table", "hash_range")
+    totals = by_range.groupBy("count_table", "hash_range").applyInArrow(_join_range, _TOTALS)
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(finish_block, f"doc_id long, {schema}")
+
+
+def _tally_block(table: int, block: int, keys: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    keys = np.sort(keys)
+    starts = run_starts(keys)
+    keys, counts = keys[starts], run_lengths(starts)
+    cuts = np.append(np.searchsorted(keys, bounds), len(keys))
+    used = np.flatnonzero(np.diff(cuts))
+    spans = [slice(cuts[number], cuts[number + 1]) for number in used]
+    return pa.record_batch(
+        {
+            "count_table": np.full(len(used), table),
+            "hash_range": used,
+            "block": np.full(len(used), block),
+            "keys": [pack(np.diff(keys[span], prepend=np.uint64(0))) for span in spans],
+            "counts": [pack(counts[span]) for span in spans],
+        }
+    )
+
+
+def _join_range(tallies: pa.Table) -> pa.Table:
+    """Build one range of a count table from its tallies, and look up the keys of each tally in it."""
+    runs = [np.cumsum(gaps) for gaps in _unpacked(tallies["keys"])]
+    offsets = offsets_of([len(run) for run in runs])
+    keys, counts = np.concatenate(runs), np.zeros(offsets[-1], np.uint64)
+    for row, packed in enumerate(tallies["counts"].to_pylist()):
+        if packed is not None:
+            counts[offsets[row] : offsets[row + 1]] = unpack(packed)
+
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    counts[order] = np.repeat(np.add.reduceat(counts[order], np.flatnonzero(starts)), run_lengths(starts))
+
+    asking = np.flatnonzero(tallies["block"].is_valid())
+    totals = pa.array([pack(counts[offsets[row] : offsets[row + 1]]) for row in asking], pa.binary())
+    return tallies.select(["count_table", "hash_range", "block"]).take(asking).append_column("totals", totals)
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [unpack(packed) for packed in column.to_pylist()]

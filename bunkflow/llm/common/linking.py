@@ -1,0 +1,141 @@
+"""Grouping similar texts, given keys that similar texts share, without ever listing the pairs that share a key.
+
+Texts with the same digest are one text from the start. The texts with one key form an inverted list, and the lists
+that have the same lowest id, their *pivot*, form a *cell*. A cell is cut into slices that fit a task, and is compared
+in *tiles* of one or two slices:
+
+1. Each slice is compared within itself and with the pivot. This finishes the small cells, and connects a mass of near
+   copies in time that grows in step with their number.
+2. In a cell of several slices, the texts that are still outside its largest group meet all other slices.
+
+Two texts that share a key are thus either compared or already connected, and no cap drops a link. A tile returns only
+as many links as it takes to connect its texts.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bunkflow.llm.common.columns import texts_of
+from bunkflow.operators.graphs import connected_components
+from bunkflow.operators.joins import join_catalogue, join_parent
+from bunkflow.operators.keys import repeat_rows
+from bunkflow.operators.skew import shuffle_partitions
+from bunkflow.sources.folders import materialize
+
+# About the most texts, and the most bytes of text, in a slice.
+SLICE_TEXTS = 256
+SLICE_BYTES = 4 << 20
+
+# Given the texts of a tile, a function from the position of one and the positions of others to those that link to it.
+Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+
+
+def group_similar(docs: DataFrame, signatures: DataFrame, matcher: Matcher) -> DataFrame:
+    """Add to `signatures` a `component_id`, the lowest `doc_id` that links lead to, and whether the row is `kept`.
+
+    `signatures` is a stored table with a row for each row of `docs`: `doc_id`, the `digest` that interchangeable texts
+    share, about how many `bytes` the text has, and an array of `keys`. A text without keys links to nothing. Rows that
+    share an id are one document. A row without an id links to nothing, has no component and is kept.
+    """
+    linkable = signatures.where(F.isnotnull("doc_id") & (F.size("keys") > 0))
+    first = F.min(F.struct("doc_id", "bytes", "keys")).alias("first")
+    distinct = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
+    copies = join_catalogue(linkable.select("digest", "doc_id"), distinct.selectExpr("digest", "doc_id AS b"), "digest")
+    links = copies.select("doc_id", "b").union(_link_cells(docs, _cells(distinct), matcher))
+
+    components = materialize(connected_components(links).selectExpr("node AS doc_id", "component"))
+    component = F.coalesce("component", "doc_id")
+    return join_catalogue(signatures, components, "doc_id", "left").select(
+        *signatures.columns, component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    )
+
+
+def _cells(distinct: DataFrame) -> DataFrame:
+    """The `pivot`, `doc_id` and `bytes` of every member of a cell, the pivot included."""
+    postings = distinct.select("doc_id", "bytes", F.explode("keys").alias("key"))
+    lists = postings.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    listed = join_parent(postings, lists.where("pivot < last").select("key", "pivot"), "key", origin=postings)
+    return materialize(listed.groupBy("pivot", "doc_id").agg(F.max("bytes").alias("bytes")))
+
+
+def _link_cells(docs: DataFrame, members: DataFrame, matcher: Matcher) -> DataFrame:
+    texts = materialize(join_catalogue(texts_of(docs), members.select("doc_id"), "doc_id", "left_semi").distinct())
+    cells = materialize(members.groupBy("pivot").agg(_slices_for(F.lit(True)).alias("slices")))
+
+    guests = join_catalogue(members.where("doc_id <> pivot"), cells, "pivot")
+    guests = guests.select("pivot", "doc_id", _slice_among("slices").alias("tile"))
+    hosts = repeat_rows(cells, "slices", "number").selectExpr("pivot", "pivot AS doc_id", "number - 1 AS tile")
+    seats = guests.union(hosts).selectExpr("*", "doc_id AS label", "doc_id AS side")
+    links = _link_tiles(seats, texts, matcher)
+
+    large = cells.where("slices > 1").select("pivot")
+    if large.isEmpty():
+        return links
+    seats = _seats_across_slices(join_catalogue(members, large, "pivot"), links)
+    return links.union(_link_tiles(seats, texts, matcher))
+
+
+def _seats_across_slices(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Seat each slice of a cell's outsiders with each other slice. The outsiders' slices are numbered first.
+
+    Texts with the same `label` are known to be connected. Outsiders are those without their cell's commonest label.
+    """
+    labels = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label"))
+    labelled = materialize(members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
+    sizes = labelled.groupBy("pivot", "label").count()
+    commonest = sizes.groupBy("pivot").agg(F.max_by("label", F.struct("count", "label")).alias("commonest"))
+    marked = materialize(join_parent(labelled, commonest, "pivot"))
+
+    outside = F.col("label") != F.col("commonest")
+    cells = marked.groupBy("pivot").agg(_slices_for(outside).alias("outer"), _slices_for(~outside).alias("inner"))
+    placed = join_parent(marked, cells, "pivot").select(
+        "pivot",
+        "doc_id",
+        "label",
+        F.when(outside, _slice_among("outer")).otherwise(F.col("outer") + _slice_among("inner")).alias("own"),
+        (F.col("outer") + F.when(outside, F.col("inner")).otherwise(0)).alias("meetings"),
+    )
+    other = F.col("number") - 1
+    return repeat_rows(materialize(placed), "meetings", "number").select(
+        "pivot",
+        "doc_id",
+        (F.shiftleft(F.least("own", other), 32) + F.greatest("own", other)).alias("tile"),
+        "label",
+        F.when(F.col("own") == other, F.col("doc_id")).otherwise(F.col("own")).alias("side"),
+    )
+
+
+def _slices_for(counted: Column) -> Column:
+    """An aggregate: how many slices the members that meet a condition need."""
+    return F.ceil(F.greatest(F.count_if(counted) / SLICE_TEXTS, F.sum(F.when(counted, F.col("bytes"))) / SLICE_BYTES))
+
+
+def _slice_among(slices: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.greatest(F.col(slices), F.lit(1)))
+
+
+def _link_tiles(seats: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
+    """Links from `a` to a lower `b` that connect, in each tile, all similar texts that sit on different sides."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(matcher, tile)
+
+    seated = join_parent(materialize(seats), texts, "doc_id")
+    tiles = seated.repartition(shuffle_partitions(seats.sparkSession), "pivot", "tile").groupBy("pivot", "tile")
+    return materialize(tiles.applyInArrow(link, "a bigint, b bigint"))
+
+
+def _link_tile(matcher: Matcher, tile: pa.Table) -> pa.Table:
+    labels, sides = tile["label"].to_numpy(), tile["side"].to_numpy()
+    similar, groups = matcher(tile["text"].combine_chunks()), labels.copy()
+    for one in range(1, len(groups)):
+        others = np.flatnonzero((groups[:one] != groups[one]) & (sides[:one] != sides[one]))
+        if len(others) and len(found := similar(one, others)):
+            merged = np.append(groups[found], groups[one])
+            groups[(groups[:, None] == merged).any(axis=1)] = merged.min()
+    moved = dict(zip(labels[groups != labels].tolist(), groups[groups != labels].tolist(), strict=True))
+    return pa.table({"a": pa.array(moved.keys(), pa.int64()), "b": pa.array(moved.values(), pa.int64())})
