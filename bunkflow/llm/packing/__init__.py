@@ -1,0 +1 @@
+"""Tokenising documents and packing them into training sequences of a fixed length."""

@@ -1,0 +1,150 @@
+"""Planning a packing from the histogram of piece lengths alone.
+
+A plan says how many sequences follow each *pattern* of lengths. Its cost and size depend on the length of a sequence,
+not on the number of pieces. See Krell, Kosec, Perez and Fitzgibbon, "Efficient sequence packing without
+cross-contamination" (2021).
+"""
+
+from bisect import bisect_left, insort
+from collections import Counter, defaultdict
+from typing import NamedTuple
+
+import numpy as np
+
+from bunkflow.llm.common.arrays import offsets_of, owners_of
+
+# There are about capacity² / 12 patterns of three pieces. With longer sequences, an even selection of them is fitted.
+MOST_PATTERNS = 400_000
+
+_FITS = 4
+_STEPS_PER_FIT = 60
+
+Plan = Counter[tuple[int, ...]]
+
+
+class Slots(NamedTuple):
+    """A plan as a lookup table. Pieces are numbered from the shortest up, and runs of them fill one slot of a pattern.
+
+    Each run has its `first_piece`, the `first_sequence` of its pattern, and the `offset` of the slot in a sequence.
+    """
+
+    first_piece: np.ndarray
+    first_sequence: np.ndarray
+    offset: np.ndarray
+
+    def place(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequence of each numbered piece, and its offset there."""
+        run = np.searchsorted(self.first_piece, pieces, side="right") - 1
+        return self.first_sequence[run] + pieces - self.first_piece[run], self.offset[run]
+
+
+def plan_patterns(histogram: np.ndarray) -> Plan:
+    """Patterns and their repeats that hold exactly the pieces of `histogram`, whose last index is the capacity.
+
+    The patterns of up to three pieces that fill a sequence exactly are enumerated, and their repeats are fitted to the
+    histogram by non-negative least squares and rounded. What rounding leaves over is fitted again, and the residue is
+    packed by best fit.
+    """
+    plan: Plan = Counter()
+    left = histogram.astype(np.int64)
+    for _ in range(_FITS):
+        patterns = full_patterns(left)
+        if not patterns.size:
+            break
+        repeats = _rounded(patterns, fit_repeats(patterns, left), left)
+        patterns, repeats = patterns[:, repeats > 0], repeats[repeats > 0]
+        for slot in patterns:
+            np.subtract.at(left, slot[slot > 0], repeats[slot > 0])
+        for pattern, times in zip(patterns.T.tolist(), repeats.tolist(), strict=True):
+            plan[tuple(filter(None, pattern))] += times
+    return plan + best_fit(left)
+
+
+def full_patterns(histogram: np.ndarray) -> np.ndarray:
+    """The ways to fill a sequence with up to three of the lengths present: a column each, descending, 0 for none."""
+    capacity = len(histogram) - 1
+    present = np.append(True, histogram[1:] > 0)
+    lengths = np.flatnonzero(present)
+    stride = 1 + len(lengths) ** 3 // (12 * capacity * MOST_PATTERNS)
+    columns = []
+    for turn, shortest in enumerate(lengths[lengths <= capacity // 3]):
+        middle = lengths[(lengths >= shortest) & (2 * lengths <= capacity - shortest)]
+        middle = middle[present[capacity - shortest - middle]]
+        middle = middle[turn % stride :: stride] if shortest else middle
+        columns.append(np.array([capacity - shortest - middle, middle, np.full(len(middle), shortest)]))
+    return np.concatenate(columns, axis=1)
+
+
+def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = _STEPS_PER_FIT) -> np.ndarray:
+    """Non-negative repeats whose pieces come closest to the histogram, in squares weighted by the length.
+
+    The weight makes a long piece that is left over count for more than a short one, which fits in anywhere. The solver
+    is the multiplicative update of Daube-Witherspoon and Muehllehner (1986), which needs only sparse products.
+    """
+    weights = np.arange(len(histogram), dtype=float) ** 2
+    wanted = (weights * histogram)[patterns].sum(axis=0)
+    repeats = np.where(patterns > 0, histogram[patterns] / histogram.sum(), 1).prod(axis=0)
+    for _ in range(steps):
+        used = weights * sum(np.bincount(slot, repeats, len(histogram)) for slot in patterns)
+        repeats *= wanted / sum(used[slot] for slot in patterns)
+    return repeats
+
+
+def best_fit(histogram: np.ndarray) -> Plan:
+    """Best-fit decreasing, on groups of sequences with equal contents instead of on single ones."""
+    capacity = len(histogram) - 1
+    by_room: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
+    rooms: list[int] = []
+
+    def shelve(pattern: tuple[int, ...], room: int, times: int) -> None:
+        if times:
+            if not by_room[room]:
+                insort(rooms, room)
+            by_room[room].append((pattern, times))
+
+    for length in np.flatnonzero(histogram)[::-1].tolist():
+        left = int(histogram[length])
+        while left:
+            tightest = bisect_left(rooms, length)
+            if tightest == len(rooms):
+                shelve((), capacity, -(-left // (capacity // length)))
+            room = rooms[tightest]
+            pattern, available = by_room[room].pop()
+            if not by_room[room]:
+                del rooms[tightest]
+            each = min(room // length, left)
+            filled = min(available, left // each)
+            shelve(pattern, room, available - filled)
+            shelve(pattern + (length,) * each, room - each * length, filled)
+            left -= each * filled
+
+    plan: Plan = Counter()
+    for pattern, times in (group for groups in by_room.values() for group in groups):
+        plan[pattern] += times
+    return plan
+
+
+def slots_of(plan: Plan) -> Slots:
+    depths, repeats = np.array(list(map(len, plan)), np.int64), np.array(list(plan.values()), np.int64)
+    lengths = np.array([length for pattern in plan for length in pattern], np.int64)
+    patterns, starts = owners_of(depths), offsets_of(lengths)
+    offsets = starts[:-1] - starts[offsets_of(depths)[patterns]]
+    order = np.argsort(lengths, kind="stable")
+    return Slots(offsets_of(repeats[patterns[order]])[:-1], offsets_of(repeats)[patterns[order]], offsets[order])
+
+
+def _rounded(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+    """Whole repeats that use no more pieces than there are. Each fraction is carried on to the next pattern."""
+    by_longest = np.argsort(patterns[0], kind="stable")
+    whole = np.zeros(len(repeats), np.int64)
+    whole[by_longest] = np.diff(np.rint(np.cumsum(repeats[by_longest])), prepend=0)
+
+    # The slots of one length are served in the order of their patterns, for as long as its pieces last.
+    used = np.flatnonzero(whole)
+    lengths, asked = patterns[:, used].T.ravel(), np.repeat(whole[used], len(patterns))
+    order = np.argsort(lengths, kind="stable")
+    before = offsets_of(asked[order])
+    served = np.empty_like(asked)
+    served[order] = histogram[lengths[order]] - (before[:-1] - before[np.searchsorted(lengths[order], lengths[order])])
+    whole[used] = np.where(lengths > 0, np.clip(served, 0, asked), asked).reshape(-1, len(patterns)).min(axis=1)
+    return whole

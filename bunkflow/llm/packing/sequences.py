@@ -1,0 +1,114 @@
+"""Cutting tokenised documents into pieces, and giving each piece its place in a sequence."""
+
+import os
+from collections.abc import Iterable, Iterator
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from bunkflow.llm.common.arrays import by_text_size, offsets_of, owners_of, places_of
+from bunkflow.llm.common.columns import texts_of
+from bunkflow.llm.packing.patterns import Slots, plan_patterns, slots_of
+from bunkflow.llm.packing.tokens import Encoder
+from bunkflow.operators.joins import join_catalogue
+from bunkflow.sources.folders import materialize
+
+_BATCH_BYTES = 8 << 20
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, lot bigint, place_in_lot bigint"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Tokenise the documents and pack them into as few sequences of at most `capacity` tokens as it can.
+
+    `tokenizer` is the path of a `tokenizers` JSON file on the submitting machine. A document is its ids followed by
+    `end_id`. Only one that exceeds the capacity is cut, into full pieces after a first that may be shorter.
+
+    Only the histogram of the pieces' lengths is collected, and `plan_patterns` makes a plan of it. Each piece then
+    finds its slot from its rank among the pieces of its length. Ranks come from counts per partition, so the pieces
+    are not sorted and a frequent length is not gathered anywhere.
+
+    Gives one row per piece: `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, `ids` (as
+    little-endian 32-bit integers), `sequence_id` (from 0) and its `offset` there, without gaps. A null text is empty,
+    and so one piece that holds `end_id`. Every row is packed, whether its id is null or repeated. Which of two pieces
+    of one length gets which slot depends on how the input is partitioned. Other columns are ignored.
+    """
+    if capacity < 1 or end_id < 0:
+        raise ValueError("capacity must be positive, and end_id must not be negative")
+    pieces = materialize(_cut_into_pieces(docs, tokenizer, capacity, end_id), compression="zstd")
+    lots = pieces.groupBy("length", "lot").count()
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
+    lots = materialize(lots.withColumn("earlier", earlier))
+
+    histogram = np.zeros(capacity + 1, np.int64)
+    for length, count in lots.groupBy("length").sum("count").collect():
+        histogram[length] = count
+    shorter = offsets_of(histogram)
+    slots = docs.sparkSession.sparkContext.broadcast(tuple(slots_of(plan_patterns(histogram))))
+
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        found = Slots(*slots.value).place(shorter[length.to_numpy()] + rank.to_numpy())
+        return pa.StructArray.from_arrays(found, names=["sequence_id", "offset"])
+
+    ranked = join_catalogue(pieces, lots.select("lot", "earlier"), "lot")
+    placed = ranked.withColumn("slot", place("length", F.col("earlier") + F.col("place_in_lot")))
+    return placed.select("doc_id", "piece", "start", "length", "ids", "slot.*")
+
+
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """One row per sequence of `pack_documents`: `ids`, `length`, and the `doc_ids` and `offsets` of its pieces."""
+    gathered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    return pieces.groupBy("sequence_id").agg(gathered, F.sum("length").alias("length")).select(
+        "sequence_id",
+        F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        "length",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
+def _cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+    """The pieces of all documents. Those of one length from one partition form a `lot`, and are numbered in it."""
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text(encoding="utf-8")})
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark gives a task one core, so the tokenizer must not start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        # A worker keeps a broadcast value from task to task, and with it the words that its encoder has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        lot_sizes = np.zeros(capacity + 1, np.int64)
+        for batch in by_text_size(batches, _BATCH_BYTES):
+            ids, offsets = shared.value["encoder"].encode(batch["text"])
+            ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
+            counts = -(-sizes // capacity)
+            owners, numbers = owners_of(counts), places_of(counts)
+            stops = sizes[owners] - (counts[owners] - 1 - numbers) * capacity
+            lengths = np.minimum(stops, capacity)
+
+            added, places = np.bincount(lengths, minlength=capacity + 1), lot_sizes[lengths]
+            places[np.argsort(lengths, kind="stable")] += places_of(added)
+            lot_sizes += added
+            buffers = [None, pa.py_buffer(offsets_of(lengths) * ids.itemsize), pa.py_buffer(ids)]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(owners),
+                    "piece": numbers.astype(np.int32),
+                    "start": stops - lengths,
+                    "length": lengths,
+                    "ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
+                    "lot": TaskContext.get().partitionId() * (capacity + 1) + lengths,
+                    "place_in_lot": places,
+                }
+            )
+
+    return texts_of(docs).mapInArrow(cut, _PIECES)

@@ -1,0 +1,118 @@
+"""Turning batches of texts into token ids."""
+
+import json
+import re
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
+from tokenizers import Tokenizer
+
+from bunkflow.llm.common.arrays import offsets_of, utf8_of
+
+# A worker remembers the ids of this many words. Beyond that it forgets the later half, which holds the rarer ones.
+REMEMBERED_WORDS = 1 << 20
+
+# How a byte-level BPE splits a text, and the bytes that stand for themselves in its vocabulary.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# Anything but Latin, Cyrillic and common punctuation, on whose letters all versions of Unicode agree.
+_LESS_SETTLED_CHARACTER = r"[^\x00-\x{036F}\x{0400}-\x{04FF}\x{2010}-\x{2027}]"
+
+
+class Encoder:
+    """Gives the ids that a `tokenizers` definition gives, without special tokens around them, padding or truncation.
+
+    A byte-level BPE never lets a token reach across the start of the white space character before a word. With such a
+    tokenizer, texts are cut there and each distinct word is encoded only once. Ordinary words are merged by `tiktoken`
+    with the definition's own vocabulary, which gives the same ids several times as fast. Any other tokenizer gets the
+    texts whole.
+    """
+
+    def __init__(self, definition: str):
+        self._definition = definition
+        self._word_starts = _word_starts(json.loads(definition))
+        self._tokenizer = None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts without nulls, end to end, and the offsets of the texts in them."""
+        if self._tokenizer is None:
+            self._load()
+        if self._word_starts is None:
+            ids = _as_lists([self._encode_one(text) for text in texts.to_pylist()])
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+        data, text_offsets = utf8_of(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        is_cut[spaces] = self._word_starts[data[spaces + 1]]
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        ids = self._ids_of(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+
+    def _load(self) -> None:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        if self._word_starts is not None:
+            added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+            self._merger = _merger({token: rank for token, rank in tokenizer.get_vocab().items() if token not in added})
+            self._unusual = "|".join([_LESS_SETTLED_CHARACTER, *map(re.escape, added)])
+            self._words, self._ids = pa.array([], pa.large_string()), _as_lists([])
+        self._tokenizer = tokenizer
+
+    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode_words(numbered.dictionary[known:])])
+        self._words, self._ids = numbered.dictionary, ids
+        return ids.take(numbered.indices[known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        unusual = pc.match_substring_regex(words, self._unusual).to_numpy(zero_copy_only=False).tolist()
+        flagged = zip(words.to_numpy(zero_copy_only=False), unusual, strict=True)
+        merge = self._merger.encode_ordinary
+        return _as_lists([self._encode_one(word) if is_unusual else merge(word) for word, is_unusual in flagged])
+
+    def _encode_one(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _as_lists(runs: list[list[int]]) -> pa.LargeListArray:
+    offsets = offsets_of(np.fromiter(map(len, runs), np.int64))
+    return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(runs), np.uint32, offsets[-1]))
+
+
+def _merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    to_byte = dict(enumerate(unprintable, 256))
+    ranks = {token.translate(to_byte).encode("latin-1"): rank for token, rank in vocabulary.items()}
+    return tiktoken.Encoding("words", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+def _word_starts(definition: dict) -> np.ndarray | None:
+    """For each byte, whether a text may be cut before a space that it follows; None if texts may not be cut."""
+    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    merged = ("".join(pair).replace(" ", "") for pair in model.get("merges", ()))
+    is_plain_byte_level = (
+        (model.get("type"), splitter.get("type"), definition["normalizer"]) == ("BPE", "ByteLevel", None)
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and all(model["vocab"].get(token) == rank for rank, token in enumerate(merged, 256))
+        and not any(token["lstrip"] or token["rstrip"] or not token["special"] for token in added)
+        and all("!" <= character <= "~" for token in added for character in token["content"])
+    )
+    if not is_plain_byte_level:
+        return None
+    starts = np.arange(256) > ord(" ")
+    # The first bytes of the white space beyond ASCII, and of tokens that are taken out before a text is split.
+    starts[[0xC2, 0xE1, 0xE2, 0xE3, *(ord(token["content"][0]) for token in added)]] = False
+    return starts
