@@ -1,0 +1 @@
+"""Web archives packaged as ZIP files (WACZ): WARC members stored uncompressed, with an index to their records."""

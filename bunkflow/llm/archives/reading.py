@@ -1,0 +1,172 @@
+"""Reading the records of ZIP-packaged web archives in place. Nothing is extracted.
+
+Reading takes three steps, and each gives a DataFrame that can be filtered before the next: `list_members` parses the
+ZIP directories, `read_index` turns the indexes into byte ranges, and `read_records` fetches those ranges. So a large
+archive is read by many tasks, and one record costs one small read.
+
+Tasks open the files through `pyarrow.fs`, which knows local and mounted folders, HDFS, S3, GCS and Azure.
+"""
+
+import posixpath
+import zlib
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import groupby, islice
+from operator import itemgetter
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from bunkflow.llm.archives.records import parse_index_line, parse_record
+from bunkflow.llm.archives.zip_directory import STORED, ArchiveError, Member, read_directory, read_lines, read_range
+from bunkflow.operators.skew import shuffle_partitions
+from bunkflow.sources import folders
+
+# The subfolder that lists the archives of a finished write.
+MANIFEST = "manifest"
+
+# The part of an archive that one task reads. Within it, records closer than the gap are fetched together.
+SPLIT_BYTES = 8 << 20
+_GAP_BYTES = 64 << 10
+
+_INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_ROWS_PER_BATCH = 10_000
+
+_LOCATION = {"path": pa.string(), "offset": pa.int64(), "length": pa.int64()}
+_MEMBERS = pa.schema({"path": pa.string(), **dict.fromkeys(Member._fields, pa.int64()), "name": pa.string()})
+_INDEX = pa.schema(_LOCATION | dict.fromkeys(["member", "url", "timestamp", "mime", "digest"], pa.string()))
+_RECORDS = pa.schema(
+    _LOCATION
+    | dict.fromkeys(["record_type", "record_id", "refers_to_record", "url"], pa.string())
+    | {"http_status": pa.int32(), "fields": pa.map_(pa.string(), pa.string())}
+    | {"payload": pa.binary(), "error": pa.string()}
+)
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All indexed records of the archives in a folder; see `read_records`."""
+    return read_records(read_index(find_archives(spark, folder)))
+
+
+def find_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of each archive in the folder's manifest or, without one, of each `.wacz` and `.zip` below it."""
+    if folders.exists(spark, f"{folder}/{MANIFEST}"):
+        return spark.read.parquet(f"{folder}/{MANIFEST}").select("path")
+    files = spark.read.format("binaryFile").options(pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True)
+    return files.load(folder).select("path")
+
+
+def list_members(archives: DataFrame) -> DataFrame:
+    """One row per member of the archive at each `path`, and where it lies. Null and repeated paths are skipped."""
+
+    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in _values(batches, "path"):
+            with _opened(path) as file:
+                yield from _batches(({"path": path, **member._asdict()} for member in read_directory(file)), _MEMBERS)
+
+    return _spread_paths(archives).mapInArrow(members, from_arrow_schema(_MEMBERS))
+
+
+def read_index(archives: DataFrame) -> DataFrame:
+    """One row per line of the archives' CDXJ indexes, with the `offset` and `length` of its record in the ZIP file.
+
+    Null and repeated paths are skipped. The job fails, naming the file, if an archive has a damaged directory or no
+    index, or if its WARC members are compressed by ZIP and so have no byte ranges.
+    """
+
+    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in _values(batches, "path"):
+            with _opened(path) as file:
+                yield from _batches((entry | {"path": path} for entry in _index_entries(file)), _INDEX)
+
+    return _spread_paths(archives).mapInArrow(entries, from_arrow_schema(_INDEX))
+
+
+def read_records(index: DataFrame) -> DataFrame:
+    """The record at the `path`, `offset` and `length` of each row. Rows that lack one of them are skipped.
+
+    Gives those three, `record_type`, `record_id`, `refers_to_record`, `url`, `http_status`, all WARC `fields` by their
+    lower-case names, and the `payload`, which is empty for a revisit. A damaged record costs only itself: its row has
+    an `error`, and is otherwise null.
+    """
+
+    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        locations = (location for batch in batches for location in batch.to_pylist())
+        for (path, _), in_split in groupby(locations, itemgetter("path", "split")):
+            with _opened(path) as file:
+                yield from _batches((row for run in _close_runs(in_split) for row in _fetch(file, run)), _RECORDS)
+
+    located = index.select(*_LOCATION).dropna().withColumn("split", F.expr(f"offset div {SPLIT_BYTES}"))
+    spread = located.repartition(shuffle_partitions(index.sparkSession), "path", "split")
+    return spread.sortWithinPartitions("path", "offset").mapInArrow(records, from_arrow_schema(_RECORDS))
+
+
+def resolve_path(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark spells it, which is a URI that is not percent-encoded."""
+    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+
+
+def _index_entries(file: pa.NativeFile) -> Iterator[dict]:
+    members = list(read_directory(file))
+    by_name = {name: member for member in members for name in (posixpath.basename(member.name), member.name)}
+    indexes = [member for member in members if member.name.endswith(_INDEX_ENDINGS)]
+    if not indexes:
+        raise ArchiveError("the archive has no CDXJ index")
+    for line in (line for index in indexes for line in read_lines(file, index)):
+        if line.isspace() or line.startswith(b"!meta "):
+            continue
+        entry = parse_index_line(line)
+        member, offset, length = by_name.get(entry["filename"]), int(entry["offset"]), int(entry["length"])
+        if member is None or member.method != STORED:
+            raise ArchiveError(f"{entry['filename']} is missing, or is compressed and cannot be read in place")
+        if min(offset, length) < 0 or offset + length > member.size:
+            raise ArchiveError(f"the index points outside {member.name}")
+        yield entry | {"member": member.name, "offset": member.data_offset + offset, "length": length}
+
+
+def _close_runs(locations: Iterable[dict]) -> Iterator[list[dict]]:
+    run = []
+    for location in locations:
+        if run and location["offset"] > run[-1]["offset"] + run[-1]["length"] + _GAP_BYTES:
+            yield run
+            run = []
+        run.append(location)
+    yield run
+
+
+def _fetch(file: pa.NativeFile, run: list[dict]) -> Iterator[dict]:
+    start = run[0]["offset"]
+    data = read_range(file, start, max(location["offset"] + location["length"] for location in run) - start)
+    for location in run:
+        offset = location["offset"] - start
+        try:
+            yield location | parse_record(data[offset : offset + location["length"]])
+        except (ValueError, OSError, EOFError, zlib.error) as error:
+            yield location | {"error": str(error)}
+
+
+def _spread_paths(archives: DataFrame) -> DataFrame:
+    return archives.select("path").dropna().repartition(shuffle_partitions(archives.sparkSession), "path").distinct()
+
+
+def _values(batches: Iterable[pa.RecordBatch], column: str) -> Iterator:
+    return (value for batch in batches for value in batch[column].to_pylist())
+
+
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+@contextmanager
+def _opened(path: str) -> Iterator[pa.NativeFile]:
+    file_system, location = resolve_path(path)
+    with file_system.open_input_file(location) as file:
+        try:
+            yield file
+        except (ValueError, KeyError, EOFError, zlib.error) as error:
+            raise ArchiveError(f"{path}: {error}") from error

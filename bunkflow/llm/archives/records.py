@@ -1,0 +1,105 @@
+"""Single WARC 1.1 records, and the lines of a CDXJ index that point to them."""
+
+import base64
+import gzip
+import json
+import re
+import uuid
+from datetime import datetime
+from typing import NamedTuple
+from urllib.parse import quote
+
+from bunkflow.llm.archives.zip_directory import ArchiveError
+
+# An extension field that carries the id of the page from which a record was made.
+PAGE_ID_FIELD = "WARC-Page-ID"
+
+_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_END_OF_HEADER = re.compile(rb"\r?\n\r?\n")
+_HTTP_STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
+_NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f<>]")
+_HOST_AND_REST = re.compile(r"[^:/?#]+://([^/?#]*)([^#]*)")
+
+
+class Page(NamedTuple):
+    """A page to archive. `original` is the id of the page whose payload it repeats, if it is to be a revisit."""
+
+    page_id: int | None
+    url: str | None
+    payload: bytes
+    payload_bytes: int
+    sha1: bytes
+    original: int | None
+
+    @property
+    def target(self) -> str:
+        return _NOT_IN_A_URI.sub(lambda found: quote(found[0]), self.url or "about:blank")
+
+    @property
+    def digest(self) -> str:
+        return f"sha1:{base64.b32encode(self.sha1).decode()}"
+
+
+def format_record(page: Page, moment: datetime) -> bytes:
+    """A response or revisit record, as a gzip member of its own so that it can be read alone."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page.payload_bytes}\r\n\r\n"
+    block, is_revisit = http.encode() + page.payload, page.original is not None
+    fields = {
+        "WARC-Type": "revisit" if is_revisit else "response",
+        "WARC-Record-ID": _record_id(page.page_id, page.digest),
+        "WARC-Date": f"{moment:%Y-%m-%dT%H:%M:%SZ}",
+        "WARC-Target-URI": page.target,
+        "WARC-Payload-Digest": page.digest,
+        "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
+        "WARC-Refers-To": _record_id(page.original, page.digest) if is_revisit else None,
+        PAGE_ID_FIELD: page.page_id,
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": len(block),
+    }
+    header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
+    return gzip.compress(f"WARC/1.1\r\n{header}\r\n".encode() + block + b"\r\n\r\n", compresslevel=4, mtime=0)
+
+
+def parse_record(stored: bytes) -> dict:
+    """The fields of a plain or gzipped record. The `payload` is an HTTP message's body as recorded, or the block."""
+    record = gzip.decompress(stored) if stored.startswith(b"\x1f\x8b") else stored
+    header, *rest = _END_OF_HEADER.split(record, maxsplit=1)
+    if not header.startswith(b"WARC/") or not rest:
+        raise ArchiveError("no WARC record starts here")
+    lines = re.sub(r"\r?\n[ \t]+", " ", header.decode("utf-8", "replace")).split("\n")[1:]
+    fields = {name.lower(): value.strip(" \t\r") for name, _, value in (line.partition(":") for line in lines)}
+    size = int(fields.get("content-length", -1))
+    if not 0 <= size <= len(rest[0]):
+        raise ArchiveError("the record is cut short, or does not state its length")
+    payload, status = rest[0][:size], None
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        status = _HTTP_STATUS.match(payload)
+        payload = b"".join(_END_OF_HEADER.split(payload, maxsplit=1)[1:])
+    return {
+        "record_type": fields.get("warc-type"),
+        "record_id": fields.get("warc-record-id"),
+        "refers_to_record": fields.get("warc-refers-to"),
+        "url": fields.get("warc-target-uri", "").strip("<>") or None,
+        "http_status": status and int(status[1]),
+        "fields": list(fields.items()),
+        "payload": payload,
+    }
+
+
+def format_index_line(page: Page, moment: datetime, filename: str, offset: int, length: int) -> str:
+    found = _HOST_AND_REST.match(page.target.lower())
+    sort_key = f"{','.join(reversed(found[1].split('.')))}){found[2] or '/'}" if found else page.target
+    mime = "text/html" if page.original is None else "warc/revisit"
+    facts = {"url": page.target, "mime": mime, "status": 200, "digest": page.digest}
+    where = {"length": length, "offset": offset, "filename": filename}
+    return f"{sort_key} {moment:%Y%m%d%H%M%S} {json.dumps(facts | where)}\n"
+
+
+def parse_index_line(line: bytes) -> dict:
+    _, timestamp, facts = line.split(b" ", 2)
+    return json.loads(facts) | {"timestamp": timestamp.decode()}
+
+
+def _record_id(page_id: int | None, digest: str) -> str:
+    """An id that follows from the page, so that a revisit can name a record that another task writes."""
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{digest}#{page_id}').urn}>"

@@ -1,0 +1,142 @@
+"""Finding and reading the members of a ZIP file with range reads, by its central directory."""
+
+import gzip
+import io
+import struct
+import zlib
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+
+STORED, DEFLATED = 0, 8
+
+
+class _Structure(NamedTuple):
+    signature: bytes
+    layout: str
+
+    @property
+    def size(self) -> int:
+        return struct.calcsize(self.layout)
+
+
+# The structures of the ZIP format: each one's signature, and the fields that are used here.
+_END = _Structure(b"PK\x05\x06", "<4xH4xHIIH")
+_END64_LOCATOR = _Structure(b"PK\x06\x07", "<8xQ4x")
+_END64 = _Structure(b"PK\x06\x06", "<16xI12xQQQ")
+_ENTRY = _Structure(b"PK\x01\x02", "<8xHH4xIIIHHH8xI")
+_LOCAL_HEADER = _Structure(b"PK\x03\x04", "<26xHH")
+
+_LONGEST_COMMENT, _ZIP64_FIELD, _IN_ZIP64_FIELD = 0xFFFF, 0x0001, 0xFFFFFFFF
+_ENCRYPTED, _UTF8_NAME = 0x0001, 0x0800
+_READ_BYTES = 1 << 20
+
+
+class ArchiveError(ValueError):
+    """An archive is damaged, or cannot be read in place."""
+
+
+class Member(NamedTuple):
+    name: str
+    method: int
+    crc32: int
+    data_offset: int
+    stored_bytes: int
+    size: int
+
+
+def read_directory(file: pa.NativeFile) -> Iterator[Member]:
+    """The members of a ZIP or ZIP64 file. Only its end and the header of each member are read."""
+    count, size, start = _locate_directory(file)
+    directory, position = read_range(file, start, size), 0
+    for _ in range(count):
+        flags, method, crc32, stored, size, name_size, extra_size, comment_size, offset = _parse(
+            _ENTRY, directory, position
+        )
+        name_end = position + _ENTRY.size + name_size
+        name = directory[name_end - name_size : name_end].decode("utf-8" if flags & _UTF8_NAME else "cp437", "replace")
+        if flags & _ENCRYPTED:
+            raise ArchiveError(f"{name} is encrypted")
+        size, stored, offset = _widened(directory[name_end : name_end + extra_size], size, stored, offset)
+        # The member's own header may have other extra fields than its directory entry.
+        header = read_range(file, offset, _LOCAL_HEADER.size)
+        yield Member(name, method, crc32, offset + len(header) + sum(_parse(_LOCAL_HEADER, header)), stored, size)
+        position = name_end + extra_size + comment_size
+
+
+def read_range(file: pa.NativeFile, offset: int, size: int) -> bytes:
+    if min(offset, size) < 0 or offset + size > file.size():
+        raise ArchiveError(f"bytes {offset} to {offset + size} lie outside the file")
+    return file.read_at(size, offset)
+
+
+def read_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
+    """Stream the lines of a member that is stored or deflated, and may itself be a gzip file."""
+    stream = io.BufferedReader(_ChunkStream(_contents(file, member)))
+    yield from gzip.GzipFile(fileobj=stream) if member.name.endswith(".gz") else stream
+
+
+def _contents(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
+    if member.method not in (STORED, DEFLATED):
+        raise ArchiveError(f"{member.name} has the unsupported compression method {member.method}")
+    inflater, crc32 = zlib.decompressobj(-zlib.MAX_WBITS), 0
+    for start in range(0, member.stored_bytes, _READ_BYTES):
+        chunk = read_range(file, member.data_offset + start, min(_READ_BYTES, member.stored_bytes - start))
+        chunk = inflater.decompress(chunk) if member.method == DEFLATED else chunk
+        crc32 = zlib.crc32(chunk, crc32)
+        yield chunk
+    if crc32 != member.crc32:
+        raise ArchiveError(f"{member.name} does not match its checksum")
+
+
+class _ChunkStream(io.RawIOBase):
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks, self._rest = filter(None, chunks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        self._rest = self._rest or memoryview(next(self._chunks, b""))
+        size = min(len(buffer), len(self._rest))
+        buffer[:size], self._rest = self._rest[:size], self._rest[size:]
+        return size
+
+
+def _locate_directory(file: pa.NativeFile) -> tuple[int, int, int]:
+    """The number of entries in the central directory, its size and its offset."""
+    signature, end, locator = _END.signature, _END, _END64_LOCATOR
+    tail_size = min(file.size(), locator.size + end.size + _LONGEST_COMMENT)
+    tail = read_range(file, file.size() - tail_size, tail_size)
+    # The signature may also occur inside the comment. The true record is the one whose comment ends the file.
+    position = tail.rfind(signature, 0, max(0, tail_size - end.size + len(signature)))
+    while position >= 0 and position + end.size + _parse(_END, tail, position)[-1] != tail_size:
+        position = tail.rfind(signature, 0, position)
+    if position < 0:
+        raise ArchiveError("no ZIP directory found; the file may be cut short")
+    disk, count, size, start, _ = _parse(_END, tail, position)
+    if position >= locator.size and tail.startswith(_END64_LOCATOR.signature, position - locator.size):
+        (offset,) = _parse(_END64_LOCATOR, tail, position - locator.size)
+        disk, count, size, start = _parse(_END64, read_range(file, offset, _END64.size))
+    if disk:
+        raise ArchiveError("the archive is split over several files")
+    return count, size, start
+
+
+def _widened(extra: bytes, *values: int) -> list[int]:
+    """The values, with those that did not fit 32 bits taken in turn from the ZIP64 extra field."""
+    position, needed = 0, values.count(_IN_ZIP64_FIELD)
+    while needed and position + 4 <= len(extra):
+        field, size = struct.unpack_from("<HH", extra, position)
+        if field == _ZIP64_FIELD:
+            wide = iter(struct.unpack_from(f"<{needed}Q", extra, position + 4))
+            return [next(wide) if value == _IN_ZIP64_FIELD else value for value in values]
+        position += 4 + size
+    return list(values)
+
+
+def _parse(structure: _Structure, data: bytes, position: int = 0) -> tuple[int, ...]:
+    if not data.startswith(structure.signature, position) or position + structure.size > len(data):
+        raise ArchiveError(f"the ZIP structure {structure.signature.hex()} is missing or cut short")
+    return struct.unpack_from(structure.layout, data, position)

@@ -1,0 +1 @@
+"""Formatting conversations in which a model uses tools."""

@@ -1,0 +1,64 @@
+"""The topological levels of the calls in conversations, by joins alone, so that no conversation has to fit a task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bunkflow.operators.joins import join_parent
+from bunkflow.sources.folders import materialize_measured
+
+# Distances double on each pass around a cycle. They stop growing here, far above any true level.
+_FARTHEST = 1 << 60
+
+
+def call_levels(calls: DataFrame) -> DataFrame:
+    """The `level` of each call that has dependencies: the length of the longest chain of calls that it waits for.
+
+    `calls` has a `conversation`, a `call_id` and the ids in `depends_on`. Those that name no call are listed in
+    `unknown`, and otherwise ignored. A call in or behind a cycle has a null level.
+
+    Each call has lower bounds on its level: a `gap` above another call, or above the ground. A pass replaces each call
+    that waits for at most one other by that call's own bounds. Chains halve and parallel branches merge, so the number
+    of passes usually grows with the logarithm of the longest chain, and is never more than its length.
+    """
+    named = calls.dropna(subset="call_id")
+    edges = named.select("conversation", "call_id", F.explode(F.array_compact("depends_on")).alias("above"))
+    known = named.selectExpr("conversation", "call_id AS above", "true AS known").distinct()
+    bounds = join_parent(edges, known, ["conversation", "above"], "left", origin=edges).selectExpr(
+        "conversation",
+        "call_id",
+        "if(known, above, NULL) AS above",
+        "if(known, 1L, 0L) AS gap",
+        "if(known, array(), array(above)) AS unknown",
+    )
+
+    waiting = None
+    while True:
+        state, counted = materialize_measured(_by_call(bounds), waiting=F.count_if(F.col("awaited") > 0))
+        # Without a cycle, every pass settles at least one more call.
+        if counted["waiting"] in (0, waiting):
+            level = F.when(F.col("awaited") == 0, F.array_max("bounds.gap")).alias("level")
+            return state.select("conversation", "call_id", level, "unknown")
+        waiting, bounds = counted["waiting"], _shortened(state)
+
+
+def _by_call(bounds: DataFrame) -> DataFrame:
+    unknown = F.sort_array(F.array_distinct(F.flatten(F.collect_set("unknown")))).alias("unknown")
+    strongest = bounds.groupBy("conversation", "call_id", "above").agg(F.max("gap").alias("gap"), unknown)
+    return strongest.groupBy("conversation", "call_id").agg(
+        F.collect_list(F.struct("above", "gap")).alias("bounds"), F.count("above").alias("awaited"), unknown
+    )
+
+
+def _shortened(state: DataFrame) -> DataFrame:
+    bounds = state.select("conversation", "call_id", F.inline("bounds"), "unknown")
+    pending = bounds.dropna(subset="above")
+    simple = state.where("awaited <= 1").selectExpr("conversation", "call_id AS above", "bounds AS further")
+    branching = state.where("awaited > 1").selectExpr(
+        "conversation", "call_id AS above", "array(named_struct('above', call_id, 'gap', 0L)) AS further"
+    )
+    joined = join_parent(pending, simple.union(branching), ["conversation", "above"], "left", origin=pending)
+    # A call that has no row depends on nothing, and so lies on the ground.
+    ground = F.expr("array(named_struct('above', string(NULL), 'gap', 0L))")
+    stepped = joined.withColumn("step", F.explode(F.coalesce("further", ground)))
+    gap = F.least(F.col("gap") + F.col("step.gap"), F.lit(_FARTHEST)).alias("gap")
+    return stepped.select("conversation", "call_id", "step.above", gap, "unknown").union(bounds.where("above IS NULL"))

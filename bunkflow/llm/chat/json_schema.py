@@ -1,0 +1,101 @@
+"""Validating JSON values against JSON Schemas that are themselves data, with built-in functions on variants.
+
+The keywords understood are `type`, `enum`, `const`, `required`, `properties`, `additionalProperties`, `items`, and the
+bounds on numbers, lengths and item counts, at any depth. Any other keyword is ignored.
+"""
+
+import operator
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+
+# Each keyword that bounds a value: the JSON type it applies to, and the comparison that breaks it.
+_BOUNDS = {
+    "minimum": ("number", operator.lt),
+    "maximum": ("number", operator.gt),
+    "exclusiveMinimum": ("number", operator.le),
+    "exclusiveMaximum": ("number", operator.ge),
+    "minLength": ("string", operator.lt),
+    "maxLength": ("string", operator.gt),
+    "minItems": ("array", operator.lt),
+    "maxItems": ("array", operator.gt),
+}
+
+
+def violations(value: Column, schema: Column) -> Column:
+    """Where the variant `value` breaks the variant `schema`, as a sorted array of texts like `$.guests[0].age: minimum`.
+
+    The value is walked level by level. A schema cannot be nested more deeply than it has opening braces.
+    """
+
+    def descend(state: Column, _: Column) -> Column:
+        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _faults)))
+        return F.struct(F.flatten(F.transform(state["nodes"], _children)).alias("nodes"), found.alias("found"))
+
+    root = F.array(_node(F.lit("$"), value, schema))
+    start = F.struct(root, F.array()).cast(f"struct<nodes: {_NODES}, found: array<string>>")
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
+    return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["found"]))
+
+
+def _faults(node: Column) -> Column:
+    value, schema, kind = node["value"], node["schema"], _json_type(node["value"])
+    number = _get(value, "$", "double")
+    types = F.coalesce(_get(schema, "$.type", "array<string>"), F.array(_get(schema, "$.type", "string")))
+    is_integer = F.array_contains(types, "integer") & (kind == "number") & (number == F.rint(number))
+    sizes = {"number": number, "string": F.length(_get(value, "$", "string")), "array": F.size(_items(value))}
+
+    broken = {
+        "not allowed": F.to_json(schema) == "false",
+        "type": F.isnotnull(F.get(types, 0)) & ~F.array_contains(types, kind) & ~is_integer,
+        "const": F.to_json(_get(schema, "$.const")) != F.to_json(value),
+        "enum": ~F.exists(_get(schema, "$.enum", "array<variant>"), lambda one: F.to_json(one) == F.to_json(value)),
+    }
+    for keyword, (bounded, beyond) in _BOUNDS.items():
+        bound = _get(schema, f"$.{keyword}", "double")
+        broken[keyword] = F.isnotnull(bound) & (kind == bounded) & beyond(sizes[bounded], bound)
+    faults = F.array(*(F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in broken.items()))
+    absent = F.array_except(_get(schema, "$.required", "array<string>"), F.map_keys(_members(value)))
+    missing = F.transform(absent, lambda name: F.concat(node["path"], F.lit("."), name, F.lit(": required")))
+    return F.array_compact(F.concat(faults, F.coalesce(missing, F.array())))
+
+
+def _children(node: Column) -> Column:
+    """The members or items of a node's value for which its schema has a schema."""
+    path, schema = node["path"], node["schema"]
+
+    def member(entry: Column) -> Column:
+        declared = F.try_element_at(_members(_get(schema, "$.properties")), entry["key"])
+        own_schema = F.coalesce(declared, _get(schema, "$.additionalProperties"))
+        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], own_schema)
+
+    def item(value: Column, index: Column) -> Column:
+        return _node(F.concat(path, F.lit("["), index.cast("string"), F.lit("]")), value, _get(schema, "$.items"))
+
+    members, items = F.map_entries(_members(node["value"])), _items(node["value"])
+    children = F.coalesce(F.transform(members, member), F.transform(items, item), F.array().cast(_NODES))
+    return F.filter(children, lambda child: F.isnotnull(child["schema"]))
+
+
+def _json_type(value: Column) -> Column:
+    by_first_character = ("{", "object", "[", "array", '"', "string", "t", "boolean", "f", "boolean", "n", "null")
+    types = F.create_map(*map(F.lit, by_first_character))
+    return F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+
+
+def _node(path: Column, value: Column, schema: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+
+
+def _members(value: Column) -> Column:
+    return _get(value, "$", "map<string, variant>")
+
+
+def _items(value: Column) -> Column:
+    return _get(value, "$", "array<variant>")
+
+
+def _get(variant: Column, path: str, as_type: str = "variant") -> Column:
+    return F.try_variant_get(variant, path, as_type)

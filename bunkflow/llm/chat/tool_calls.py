@@ -1,0 +1,117 @@
+"""Linking the tool calls of conversations to their results, with built-in functions only."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bunkflow.llm.chat.dependencies import call_levels
+from bunkflow.llm.chat.json_schema import violations
+from bunkflow.operators.joins import join_catalogue
+from bunkflow.operators.ordered import with_rank
+from bunkflow.sources.folders import materialize
+
+_CALL_COLUMNS = {"turn": "bigint", "name": "string", "arguments": "string", "depends_on": "array<string>"}
+_RESULT_COLUMNS = {"turn": "bigint", "content": "string"}
+
+
+def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
+    """Pair calls with their results, put them in dependency order, check them, and write each pair as canonical JSON.
+
+    - `calls`: `conv_id`, `turn`, `call_id`, the tool's `name`, `arguments` as JSON, and the call ids in `depends_on`.
+    - `results`: `conv_id`, `turn`, `call_id` and `content`.
+    - `tools`: `name`, and the JSON Schema of its `parameters`. Of several for one name, the least valid one counts.
+
+    Gives a row for each call id of each conversation: `conv_id`, `call_id`, `position`, `level`, `call_turn`,
+    `result_turn`, `name`, `valid`, `faults`, `argument_errors` (see `violations`) and `exchange`.
+
+    `position` runs from 0 within a conversation, by `level` (see `call_levels`), then by turn and id, so a call comes
+    after all that it depends on. Calls without a level and results without a call come last. `exchange` is the JSON:
+    keys sorted at every depth, no spaces, and one spelling for each escape and decimal. Arguments that are not JSON, or
+    that repeat a key, appear in it as a string; null arguments are `{}`.
+
+    A row is `valid` if it has none of the faults `no_id`, `no_call`, `no_result`, `repeated_call`, `repeated_result`,
+    `result_before_call`, `unknown_dependency`, `cycle`, `unknown_tool`, `malformed_arguments` and `invalid_arguments`.
+    Identical rows count once. Of different calls, or results, with one id, that of the earliest turn counts. A row
+    without an id links to nothing and has a row of its own. A null `conv_id` is a conversation like any other, and a
+    null turn is the earliest. Texts of any length are kept whole, and other columns are ignored.
+    """
+    calls = materialize(_one_per_id(calls, "call", _CALL_COLUMNS))
+    results = _one_per_id(results, "result", _RESULT_COLUMNS)
+    levels = call_levels(calls.select("key.conversation", "key.call_id", "call.depends_on"))
+    levels = levels.select(_key(F.col("conversation"), F.col("call_id")), "level", "unknown")
+
+    linked = calls.join(results.hint("shuffle_hash"), "key", "full").join(levels, "key", "left")
+    linked = join_catalogue(linked.withColumn("name", F.col("call.name")), _schemas(tools), "name", "left")
+    parsed = linked.withColumn("arguments", F.try_parse_json(F.coalesce("call.arguments", F.lit("{}"))))
+    errors = F.when(F.isnotnull("arguments"), violations(F.col("arguments"), F.col("schema")))
+    checked = parsed.withColumn("argument_errors", F.coalesce(errors, F.array()))
+    exchanges = checked.select(
+        "key",
+        "key.conversation",
+        F.when(F.isnotnull("unknown"), F.col("level")).when(F.isnotnull("call"), 0).alias("level"),
+        F.col("call.turn").alias("call_turn"),
+        F.col("result.turn").alias("result_turn"),
+        "name",
+        _faults().alias("faults"),
+        "argument_errors",
+        _canonical_json().alias("exchange"),
+    )
+    order = [F.asc_nulls_last("level"), F.coalesce("call_turn", "result_turn"), "key"]
+    return with_rank(materialize(exchanges), "rank", ["conversation"], order).selectExpr(
+        "conversation.conv_id",
+        "key.call_id",
+        "rank - 1 AS position",
+        *("level", "call_turn", "result_turn", "name"),
+        "size(faults) = 0 AS valid",
+        *("faults", "argument_errors", "exchange"),
+    )
+
+
+def _key(conversation: Column, call_id: Column, contents: Column | None = None) -> Column:
+    """What links a call and a result. Rows without an id differ by their `contents`, and so neither meet nor pile up."""
+    stand_in = F.when(F.isnull(call_id), F.lit("") if contents is None else F.sha2(contents, 256))
+    parts = conversation.alias("conversation"), call_id.alias("call_id"), stand_in.alias("stand_in")
+    return F.struct(*parts).alias("key")
+
+
+def _one_per_id(rows: DataFrame, name: str, columns: dict[str, str]) -> DataFrame:
+    row = F.struct(*(F.col(column).cast(kind).alias(column) for column, kind in columns.items()))
+    key = _key(F.struct("conv_id"), F.col("call_id").cast("string"), F.concat(F.lit(name), F.to_json(row)))
+    groups = rows.select(key, row.alias("row"), F.xxhash64(F.to_json(row)).alias("hash")).groupBy("key")
+    return groups.agg(F.min("row").alias(name), (F.min("hash") != F.max("hash")).alias(f"{name}s_differ"))
+
+
+def _schemas(tools: DataFrame) -> DataFrame:
+    """One parsed schema per tool. A tool without a valid one accepts any arguments."""
+    valid = F.when(F.isnotnull(F.try_parse_json("parameters")), F.col("parameters"))
+    return materialize(tools.groupBy("name").agg(F.parse_json(F.coalesce(F.min(valid), F.lit("{}"))).alias("schema")))
+
+
+def _faults() -> Column:
+    called = F.isnotnull("call")
+    tests = {
+        "no_id": F.isnull("key.call_id"),
+        "no_call": ~called,
+        "no_result": F.isnull("result"),
+        "repeated_call": F.col("calls_differ"),
+        "repeated_result": F.col("results_differ"),
+        "result_before_call": F.col("result.turn") < F.col("call.turn"),
+        "unknown_dependency": F.array_size("unknown") > 0,
+        "cycle": F.isnotnull("unknown") & F.isnull("level"),
+        "unknown_tool": called & F.isnull("schema"),
+        "malformed_arguments": called & F.isnull("arguments"),
+        "invalid_arguments": F.array_size("argument_errors") > 0,
+    }
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+
+
+def _canonical_json() -> Column:
+    """A variant keeps the keys of its objects in order, and is always printed the same way."""
+    as_string = F.col("call.arguments").cast("variant")
+    fields = {
+        "arguments": F.when(F.isnotnull("call"), F.coalesce("arguments", as_string)),
+        "depends_on": F.sort_array(F.array_distinct(F.array_compact(F.coalesce("call.depends_on", F.array())))),
+        "id": F.col("key.call_id"),
+        "name": F.col("name"),
+        "result": F.col("result.content"),
+    }
+    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})

@@ -1,0 +1 @@
+"""Fingerprints under which texts that are a few character edits apart stay close."""

@@ -1,0 +1,133 @@
+"""The randomised embedding of edit distance into Hamming distance.
+
+A walk over a text writes down the character under it at every step, and then moves on or stays, as a random bit for
+that step and character says. All texts share the bits. After an edit, two walks stand on different characters and
+drift at random until they meet again; from there on they write the same. So k edits change about k² of the steps,
+however long the text is. See Chakraborty, Goldenberg and Koucký, "Streaming algorithms for embedding and computing
+edit distance in the low distance regime" (2016), and Zhang and Zhang, "EmbedJoin" (2017).
+"""
+
+import hashlib
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from bunkflow.llm.common.arrays import offsets_of
+from bunkflow.llm.common.words import scramble
+
+# All texts of a batch are walked side by side, this many characters at a time.
+_STRETCH = 64
+_TAPE_BITS = 1 << 16
+
+
+@dataclass(frozen=True)
+class EditEmbedding:
+    """The parameters that fingerprints must share to be comparable.
+
+    A fingerprint is a byte for its *level*, and then for each of the `walks` a hash of the character at `samples` even
+    steps up to 2^level, with 0 where the walk has ended. The level is the lowest that covers the whole walk, and every
+    second sample is also one of the next level, so texts of any two lengths can be compared. A band is `band_samples`
+    of a walk's samples, chosen at random, and there are `bands_per_walk`.
+    """
+
+    walks: int = 3
+    samples: int = 128
+    bands_per_walk: int = 6
+    band_samples: int = 20
+    seed: int = 0
+
+    def __post_init__(self):
+        if min(self.walks, self.bands_per_walk) < 1 or not 0 < self.band_samples <= self.samples:
+            raise ValueError("walks and bands_per_walk must be positive, and band_samples between 1 and samples")
+
+    def fingerprints(self, texts: pa.Array) -> np.ndarray:
+        """A row of bytes for each of some texts without nulls."""
+        encoded = texts.dictionary_encode()
+        lengths = pc.utf8_length(encoded.dictionary).to_numpy().astype(np.int64)
+        longest_first = np.argsort(-lengths, kind="stable")
+        stretches = -(-lengths[longest_first] // _STRETCH)
+        starts = offsets_of(stretches) * _STRETCH
+        spans = [slice(start, start + size) for start, size in zip(starts[:-1], lengths[longest_first], strict=True)]
+
+        symbols = np.zeros(starts[-1], np.uint16)
+        for index, span in zip(longest_first, spans, strict=True):
+            symbols[span] = _symbols(encoded.dictionary[index].as_py())
+        dwells = self._walk(symbols.reshape(-1, _STRETCH), stretches).reshape(self.walks, len(symbols))
+
+        prints = np.zeros((len(lengths), 1 + self.walks * self.samples), np.uint8)
+        for index, span in zip(longest_first, spans, strict=True):
+            prints[index] = self._sample(symbols[span], dwells[:, span])
+        return prints[encoded.indices.to_numpy()]
+
+    def likeness(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Row by row, the share of sampled steps at which two fingerprints agree, on the walk where that is highest."""
+        level = np.maximum(first[:, 0], second[:, 0])
+        first, second = self._at_level(first, level), self._at_level(second, level)
+        walked = ((first | second) != 0).sum(axis=2)
+        return (1 - (first != second).sum(axis=2) / np.maximum(walked, 1)).max(axis=1)
+
+    def bands(self, prints: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """A row of 64-bit keys for each fingerprint, as it is at the given level, which may be above its own."""
+        sampled = self._at_level(prints, levels)
+        draws = self._random("bands", 8 * self.walks * self.bands_per_walk * self.samples).view("<u8")
+        keys = []
+        for band, multipliers in enumerate(draws.reshape(-1, self.samples)):
+            chosen = np.argsort(scramble(multipliers))[: self.band_samples]
+            weighted = sampled[:, band % self.walks, chosen] * multipliers[chosen]
+            keys.append(scramble(weighted.sum(axis=1) + (np.uint64(band << 8) + levels)))
+        return np.stack(keys, axis=1).view(np.int64)
+
+    @staticmethod
+    def level(length: int) -> int:
+        """A walk takes two steps per character on average. The level allows for over five standard deviations more."""
+        return (2 * length + 8 * math.isqrt(length)).bit_length()
+
+    def _walk(self, symbols: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+        """For how many steps each walk dwells on each character, given rows of characters and the rows of each text.
+
+        A character's random bits are one circular tape, read from the position that its symbol names.
+        """
+        moves = np.flatnonzero(np.unpackbits(self._random("tape", _TAPE_BITS // 8)))
+        places = np.arange(_TAPE_BITS)
+        dwell_at = (np.append(moves, moves[0] + _TAPE_BITS)[np.searchsorted(moves, places)] - places + 1).astype("u2")
+
+        first_rows = offsets_of(stretches)[:-1]
+        clocks = np.tile(self._random("starts", 2 * self.walks).view("<u2"), len(stretches))
+        dwells = np.empty((self.walks, *symbols.shape), np.uint8)
+        for stretch in range(stretches.max(initial=0)):
+            rows = first_rows[: np.count_nonzero(stretches > stretch)] + stretch
+            clock, columns = clocks[: len(rows) * self.walks], np.ascontiguousarray(symbols[rows.repeat(self.walks)].T)
+            for column in columns:
+                column += clock
+                dwell_at.take(column, out=column, mode="wrap")
+                clock += column
+            dwells[:, rows] = columns.astype(np.uint8).reshape(_STRETCH, len(rows), self.walks).T
+        return dwells
+
+    def _sample(self, symbols: np.ndarray, dwells: np.ndarray) -> np.ndarray:
+        level = self.level(len(symbols))
+        steps = (np.arange(self.samples) << level) // self.samples
+        places = np.concatenate([walk.cumsum(dtype=np.int64).searchsorted(steps, "right") for walk in dwells])
+        sampled = np.zeros(1 + len(places), np.uint8)
+        sampled[0], sampled[1:][places < len(symbols)] = level, symbols[places[places < len(symbols)]] % 255 + 1
+        return sampled
+
+    def _at_level(self, prints: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        own = prints[:, 1:].reshape(len(prints), self.walks, self.samples)
+        rises, sampled = levels.astype(np.int64) - prints[:, 0], np.zeros_like(own)
+        for rise in set(rises.tolist()):
+            thinned = own[rises == rise, :, :: 1 << rise]
+            sampled[rises == rise, :, : thinned.shape[2]] = thinned
+        return sampled
+
+    def _random(self, purpose: str, size: int) -> np.ndarray:
+        """Random bytes that depend on the seed alone, so that stored fingerprints outlive any library's generator."""
+        return np.frombuffer(hashlib.shake_128(f"{purpose} {self.seed}".encode()).digest(size), np.uint8)
+
+
+def _symbols(text: str) -> np.ndarray:
+    """A 16-bit hash of each code point, by Fibonacci hashing, which keeps the letters of an alphabet far apart."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4") * np.uint32(0x9E3779B1) >> np.uint32(16)

@@ -1,0 +1,147 @@
+"""Fingerprinting documents, and finding those a few edits apart: shared bands propose, and edit distance decides."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bunkflow.llm.common.arrays import by_text_size, offsets_of
+from bunkflow.llm.common.columns import doc_id, texts_of, valid_text
+from bunkflow.llm.common.linking import group_similar
+from bunkflow.llm.fingerprints.embedding import EditEmbedding
+from bunkflow.sources.folders import materialize
+
+_BATCH_BYTES = 8 << 20
+_COMPARISON = "struct<sha256: string, fingerprint: binary, likeness: double, shared_bands: bigint, edits: bigint>"
+
+
+@dataclass(frozen=True)
+class EditLimit:
+    """Two texts match if at most `edits` character edits, and at most `share` of the longer one, lie between them."""
+
+    edits: int = 8
+    share: float = 0.01
+
+    def __post_init__(self):
+        if self.edits < 0 or not 0 <= self.share <= 0.25:
+            raise ValueError("edits must not be negative, and share must lie between 0 and 0.25")
+
+    def distance(self, first: str, second: str) -> int | None:
+        """The edit distance of two whole texts if they match, else None."""
+        return edit_distance(first, second, min(self.edits, int(self.share * max(len(first), len(second)))))
+
+
+def fingerprint_documents(
+    docs: DataFrame,
+    compare_with: Sequence[str] = (),
+    embedding: EditEmbedding = EditEmbedding(),
+    limit: EditLimit = EditLimit(),
+) -> DataFrame:
+    """The `doc_id`, `n_chars` and `fingerprint` of each row's whole `text`. Equal texts have equal fingerprints.
+
+    For each other text column named in `compare_with`, such as a later version, there is a struct of that name: the
+    other text's `sha256` and `fingerprint`, the `likeness` of the two fingerprints from 0 to 1, their `shared_bands`,
+    and the number of `edits` between the texts if they share a band and match under `limit`.
+
+    A null text is empty, and two empty texts have likeness 1. There is one row per input row, whether its id is null or
+    repeated. Other columns are ignored, and nothing is shuffled.
+    """
+    others = [f"other{number}" for number in range(len(compare_with))]
+
+    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, _BATCH_BYTES):
+            texts = pa.concat_arrays([batch[column] for column in ("text", *others)])
+            own, *other_prints = np.split(embedding.fingerprints(texts), 1 + len(others))
+            n_chars = pc.utf8_length(batch["text"]).cast(pa.int64())
+            columns = {"doc_id": batch["doc_id"], "n_chars": n_chars, "fingerprint": _as_binary(own)}
+            for column, prints in zip(others, other_prints, strict=True):
+                compared = _compare(batch["text"], own, batch[column], prints, embedding, limit)
+                columns[column] = pa.record_batch({"sha256": batch[f"{column}_sha256"], **compared}).to_struct_array()
+            yield pa.record_batch(columns)
+
+    texts = docs.select(doc_id(), valid_text(), *map(valid_text, compare_with)).toDF("doc_id", "text", *others)
+    texts = texts.select("*", *(F.sha2(column, 256).alias(f"{column}_sha256") for column in others))
+    fields = ["doc_id bigint", "n_chars bigint", "fingerprint binary", *(f"{name} {_COMPARISON}" for name in others)]
+    return texts.mapInArrow(fingerprint, ", ".join(fields)).toDF("doc_id", "n_chars", "fingerprint", *compare_with)
+
+
+def find_edited_copies(
+    docs: DataFrame, embedding: EditEmbedding = EditEmbedding(), limit: EditLimit = EditLimit()
+) -> DataFrame:
+    """Group the documents that chains of matches connect: `doc_id`, `component_id` (the lowest id) and `kept`.
+
+    Documents that share a band are verified on their whole texts, so no false link is made. The bands find a pair more
+    surely the fewer its edits are for its length. A null text is empty, and all empty texts are copies. Rows with the
+    same id belong to the same group, and a row without an id is kept, with a null component.
+    """
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, _BATCH_BYTES):
+            prints = embedding.fingerprints(batch["text"])
+            # A partner may be a few characters longer, and so lie on the next level.
+            lengths = pc.utf8_length(batch["text"]).to_pylist()
+            reach = np.array([embedding.level(length + min(limit.edits, length // 3)) for length in lengths], np.uint8)
+            keys = np.stack([embedding.bands(prints, prints[:, 0]), embedding.bands(prints, reach)], axis=1)
+            used = np.stack([np.ones(len(batch), bool), reach > prints[:, 0]], axis=1)
+            offsets = offsets_of(used.sum(axis=1) * keys.shape[2]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, keys[used].ravel())
+            yield batch.drop_columns("text").append_column("keys", lists)
+
+    def matcher(tile: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        texts = tile.to_pylist()
+        return lambda one, others: others[[limit.distance(texts[one], texts[other]) is not None for other in others]]
+
+    texts = texts_of(docs).selectExpr("*", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes")
+    signatures = materialize(texts.mapInArrow(sign, "doc_id bigint, digest binary, bytes int, keys array<bigint>"))
+    return group_similar(docs, signatures, matcher).select("doc_id", "component_id", "kept")
+
+
+def edit_distance(first: str, second: str, limit: int) -> int | None:
+    """The Levenshtein distance if it is at most `limit`, else None, by Ukkonen's furthest points on each diagonal."""
+    goal = len(second) - len(first)
+    if abs(goal) > limit:
+        return None
+    furthest = {0: -1}
+    for edits in range(limit + 1):
+        reached = {}
+        for diagonal in range(max(-edits, -len(first)), min(edits, len(second)) + 1):
+            steps = ((diagonal, 1), (diagonal + 1, 1), (diagonal - 1, 0))
+            start = max(furthest[origin] + advance for origin, advance in steps if origin in furthest)
+            reached[diagonal] = _slide(first, second, min(start, len(first), len(second) - diagonal), diagonal)
+        if reached.get(goal) == len(first):
+            return edits
+        furthest = reached
+    return None
+
+
+def _slide(first: str, second: str, place: int, shift: int) -> int:
+    """The place up to which the texts agree from `place` on, found in strides that double and then halve."""
+    end, stride = min(len(first), len(second) - shift), 1
+    while stride:
+        if place + stride <= end and second.startswith(first[place : place + stride], place + shift):
+            place, stride = place + stride, 2 * stride
+        else:
+            stride //= 2
+    return place
+
+
+def _compare(
+    texts: pa.Array, own: np.ndarray, others: pa.Array, prints: np.ndarray, embedding: EditEmbedding, limit: EditLimit
+) -> dict:
+    levels = np.maximum(own[:, 0], prints[:, 0])
+    shared = (embedding.bands(own, levels) == embedding.bands(prints, levels)).sum(axis=1)
+    edits = [limit.distance(texts[row].as_py(), others[row].as_py()) if n else None for row, n in enumerate(shared)]
+    return {
+        "fingerprint": _as_binary(prints),
+        "likeness": embedding.likeness(own, prints),
+        "shared_bands": shared,
+        "edits": pa.array(edits, pa.int64()),
+    }
+
+
+def _as_binary(prints: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in prints], pa.binary())

@@ -1,0 +1 @@
+"""Recognising licence texts and notices by the digests of their canonical forms."""

@@ -1,0 +1,89 @@
+"""Looking documents up among known licences, with built-in functions only.
+
+The canonical form follows the SPDX matching guidelines: it ignores case, white space, punctuation, comment markers,
+list numbers, copyright lines and variant spellings. Any other difference, even of one word, is a different text.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bunkflow.llm.common.columns import texts_of, valid_text
+from bunkflow.llm.licences.catalogue import known_licences
+from bunkflow.operators.joins import join_catalogue
+from bunkflow.sources.folders import materialize
+
+# Spellings that mean the same. They are replaced once white space is gone, so "per cent" and the like need no entry.
+EQUIVALENT_SPELLINGS = {
+    "&": "and",
+    "acknowledgement": "acknowledgment",
+    "analogue": "analog",
+    "analyse": "analyze",
+    "artefact": "artifact",
+    "authoris": "authoriz",
+    "cancelled": "canceled",
+    "catalogue": "catalog",
+    "centre": "center",
+    "copyrightowner": "copyrightholder",
+    "favour": "favor",
+    "fulfill": "fulfil",
+    "https": "http",
+    "judgement": "judgment",
+    "labour": "labor",
+    "licenc": "licens",
+    "offence": "offense",
+    "organis": "organiz",
+    "practise": "practice",
+    "programme": "program",
+    "recognis": "recogniz",
+    "utilis": "utiliz",
+    "whilst": "while",
+    "wilful": "willful",
+}
+
+_MARGIN = r"^[^\p{L}\p{N}\n©(]*+"
+_COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4})"
+# A copyright line, with the reservation of rights that may follow it, or the number of a list item.
+_IGNORED = (
+    rf"(?md){_MARGIN}(?:{_COPYRIGHT}.*+(?:\n{_MARGIN}all rights reserved[^\p{{L}}\n]*+$)?"
+    r"|\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})\)(?=\s)|\d{1,2}\.(?=[ \t]+\S))"
+)
+
+
+def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFrame:
+    """Find the known licences that each document consists of, or has as a whole paragraph or line.
+
+    `licences` has a `licence` and a `text` that states it; by default it is `known_licences`. Both sides are reduced to
+    their canonical forms and joined on SHA-256 digests. Paragraphs and lines are looked up too, because a notice or a
+    header is an entire text of its own inside a document.
+
+    Gives `doc_id`, the `digest` of the entire canonical text, the `licence` that the entire text is (the least, if
+    several share it; else null), and all `licences` found, sorted. A null or empty text matches nothing, and texts of
+    any length are read whole. Rows with the same id, or none, and the same canonical text give one row. Known licences
+    without a name or without a letter or digit are ignored, and so are other columns.
+    """
+    licences = known_licences(docs.sparkSession) if licences is None else licences
+    known = licences.select("licence", _joined(canonical_lines(valid_text())).alias("form")).where("form <> ''")
+    known = materialize(known.dropna().select("licence", F.sha2("form", 256).alias("part")).distinct())
+
+    forms = texts_of(docs).select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    forms = forms.withColumn("digest", F.sha2(_joined(F.col("lines")), 256))
+    parts = F.transform(F.concat(F.split("lines", "\n\n+"), F.split("lines", "\n")), lambda p: F.sha2(_joined(p), 256))
+    probes = forms.select("doc_id", "digest", F.explode_outer(F.array_union(F.array("digest"), parts)).alias("part"))
+    found = join_catalogue(probes, known, "part", "left").where("part = digest OR licence IS NOT NULL")
+    return found.groupBy("doc_id", "digest").agg(
+        F.min(F.when(F.col("part") == F.col("digest"), F.col("licence"))).alias("licence"),
+        F.sort_array(F.collect_set("licence")).alias("licences"),
+    )
+
+
+def canonical_lines(text: Column) -> Column:
+    """The canonical form of a text, but with its line breaks: lower-case letters and digits in one spelling."""
+    significant = F.regexp_replace(F.regexp_replace(F.lower(text), _IGNORED, ""), r"[^a-z\n&\p{L}\p{N}]++", "")
+    return reduce(lambda form, pair: F.replace(form, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), significant)
+
+
+def _joined(lines: Column) -> Column:
+    """Lines as one. The one equivalent of two words may have been split over two of them."""
+    return F.replace(F.replace(lines, F.lit("\n")), F.lit("copyrightowner"), F.lit("copyrightholder"))

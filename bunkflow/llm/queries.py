@@ -1,0 +1,79 @@
+"""The operators with their production settings, applied to the tables of a folder."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bunkflow.llm.backoff import score_documents
+from bunkflow.llm.licences.scanning import scan_licences
+from bunkflow.llm.mixing import Mix, cycled_weights, plan_mix
+from bunkflow.llm.near_duplicates import find_near_duplicates
+from bunkflow.llm.packing.sequences import pack_documents, tokenizer_file
+from bunkflow.llm.quality import judge_documents
+from bunkflow.llm.urls.filtering import judge_urls
+
+TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 2048
+SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+# A page is junk if more than this share of its visible characters are decoration.
+JUNK_SHARE = 0.03
+
+_INVISIBLE = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^<>]*+>|&#?\w++;"
+_DECORATION = r"[#*$%|!]"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's score under a trigram model of all the other documents."""
+    return score_documents(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, Jaccard similarity from 0.75."""
+    return find_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = pack_for_training(read_table(spark, folder, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes of each document."""
+    return plan_training_mix(read_table(spark, folder, "documents")).allocation()
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, and whether the quality rules keep it."""
+    return judge_documents(read_table(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licences that each document states."""
+    return scan_licences(read_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed. A host's reputation is its record of serving junk among these pages."""
+    pages = read_table(spark, folder, "pages")
+    return judge_urls(pages, pages.select("url", is_junk_page(F.col("html")).alias("bad")), URL_RULES)
+
+
+def plan_training_mix(docs: DataFrame) -> Mix:
+    """A mix as large as the corpus, in which the sources weigh 5, 2, 1 in turn and none is read over three times."""
+    return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), budgets=[1.0], max_repeats=3)
+
+
+def pack_for_training(docs: DataFrame) -> DataFrame:
+    return pack_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, end_id=0)
+
+
+def is_junk_page(html: Column) -> Column:
+    """Whether a page's visible text is mostly decorated words; null for a page without any."""
+    visible = F.regexp_replace(html, _INVISIBLE, "")
+    return F.try_divide(F.regexp_count(visible, F.lit(_DECORATION)), F.length(visible)) > JUNK_SHARE

@@ -1,0 +1 @@
+"""Filtering pages by their URLs: explicit rules first, then the reputation of the host. Built-in functions only."""

@@ -1,0 +1,65 @@
+"""Deciding which pages to keep by their URLs."""
+
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bunkflow.llm.urls.parts import PUBLIC_SUFFIXES, host_of, lower_ascii, path_of
+from bunkflow.llm.urls.reputation import host_reputation
+from bunkflow.operators.joins import join_catalogue
+from bunkflow.operators.summaries import one_row
+from bunkflow.sources.folders import materialize, materialize_measured
+
+
+def judge_urls(
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: DataFrame | Mapping[str, str],
+    max_bad_rate: float = 0.25,
+    public_suffixes: Collection[str] = PUBLIC_SUFFIXES,
+) -> DataFrame:
+    """Allow or block the `url` of each page, by the longest rule that fits it or else by its host's reputation.
+
+    `rules` maps a rule such as `example.com/de/` to `allow` or `block`, or has the columns `rule` and `verdict`. A rule
+    fits its host and all subdomains if the URL's path starts with the rule's. Among equally long ones, `block` wins.
+    A page that no rule fits is blocked if its host's rate of bad pages is credibly above `max_bad_rate`, judging by the
+    labelled `outcomes`; see `host_reputation`.
+
+    Gives one row per input row: `page_id`, `host`, `path`, `rule` (null if none fits), `verdict`, and the host's
+    reputation. A null URL, or one without `://`, has an empty host and path, which no rule fits, and is judged like an
+    unknown host. Null and repeated ids are passed through. Null rules and other columns are ignored.
+    """
+    url = F.col("url")
+    located = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
+    hosts = materialize(located.select("host").distinct())
+    reputation = host_reputation(hosts, outcomes, public_suffixes=public_suffixes)
+    known = materialize(reputation.join(_rules_by_host(hosts, rules), "host", "left"))
+
+    best = F.array_max(F.filter("rules", lambda rule: F.startswith("path", rule["prefix"])))
+    by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
+    return join_catalogue(located, known, "host").select(
+        *located.columns,
+        best["rule"].alias("rule"),
+        F.coalesce(best["verdict"], by_reputation).alias("verdict"),
+        *reputation.drop("host").columns,
+    )
+
+
+def _rules_by_host(hosts: DataFrame, rules: DataFrame | Mapping[str, str]) -> DataFrame:
+    """The `rules` whose host is each `host` or a parent of it. It is a join on the parents, so the list may be long."""
+    if isinstance(rules, Mapping):
+        columns = (F.lit(list(values)).cast("array<string>") for values in (rules.keys(), rules.values()))
+        rules = one_row(hosts.sparkSession).select(F.inline(F.arrays_zip(*columns))).toDF("rule", "verdict")
+    parent = F.substring_index("rule", "/", 1)
+    rule = F.struct(F.length("rule"), "verdict", "rule", F.substr("rule", F.length(parent) + 1).alias("prefix"))
+    rules, found = materialize_measured(
+        rules.select("rule", "verdict").dropna().select(lower_ascii(parent).alias("parent"), rule.alias("rule")),
+        labels=F.max(F.size(F.split("parent", r"\."))),
+        odd_verdict=F.max(F.when(~F.col("rule.verdict").isin("allow", "block"), F.col("rule.verdict"))),
+    )
+    if found["odd_verdict"] is not None:
+        raise ValueError(f"a rule's verdict must be allow or block, not {found['odd_verdict']!r}")
+    parents = F.array(*(F.substring_index("host", ".", -count) for count in range(1, (found["labels"] or 1) + 1)))
+    lineages = hosts.select("host", F.explode(F.array_distinct(parents)).alias("parent")).where("parent <> ''")
+    return join_catalogue(lineages, rules, "parent").groupBy("host").agg(F.collect_set("rule").alias("rules"))

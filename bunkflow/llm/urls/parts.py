@@ -1,0 +1,51 @@
+"""The parts of URLs and of host names."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Common public suffixes of more than one label. The last label of a host is always a suffix.
+PUBLIC_SUFFIXES = (
+    *("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.jp", "ne.jp", "or.jp", "co.kr", "co.nz"),
+    *("co.in", "co.za", "com.ar", "com.br", "com.cn", "com.hk", "com.mx", "com.sg", "com.tr", "com.tw", "com.ua"),
+    *("blogspot.com", "github.io"),
+)
+
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_IP_ADDRESS = r"^(\d+\.\d+\.\d+\.\d+|\[.*\])$"
+
+
+def host_of(url: Column) -> Column:
+    """What follows the first `://` up to a `/`, `?` or `#`, with A-Z in lower case; empty if there is none."""
+    return lower_ascii(_extract(url, 1))
+
+
+def path_of(url: Column) -> Column:
+    """What follows the host up to a `?` or `#`; empty if there is no host."""
+    return _extract(url, 2)
+
+
+def lower_ascii(text: Column) -> Column:
+    return F.translate(text, _UPPER, _LOWER)
+
+
+def name_of(host: Column) -> Column:
+    """A host without its user, port and final dot."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
+
+
+def suffix_and_domain(name: Column, public_suffixes: Collection[str] = PUBLIC_SUFFIXES) -> tuple[Column, Column]:
+    """A host name's longest public suffix, and that with one more label. An IP address is its own domain."""
+    labels = F.lit(1)
+    for count in sorted({suffix.count(".") + 1 for suffix in public_suffixes}):
+        listed = F.substring_index(name, ".", -count).isin([s for s in public_suffixes if s.count(".") + 1 == count])
+        labels = F.when(listed, count).otherwise(labels)
+    suffix, domain = (F.call_function("substring_index", name, F.lit("."), -labels - more) for more in (0, 1))
+    is_address = name.rlike(_IP_ADDRESS)
+    return F.when(is_address, "").otherwise(suffix), F.when(is_address, name).otherwise(domain)
+
+
+def _extract(url: Column, group: int) -> Column:
+    return F.coalesce(F.regexp_extract(url.cast("string"), _HOST_AND_PATH, group), F.lit(""))

@@ -1,0 +1,93 @@
+"""How likely a host's pages are to be bad, by empirical Bayes from labelled pages.
+
+The rates form a tree: hosts vary around their registered domain, domains around their public suffix, and suffixes
+around the overall rate. Each node has a beta prior that is centred on what its parent is known to be *from the rest of
+the tree*, and the strength of each level's prior is estimated from how much siblings differ, by the method of moments.
+So a host with few labels takes after its domain, and one with many stands on its own record.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bunkflow.llm.urls.parts import PUBLIC_SUFFIXES, host_of, name_of, suffix_and_domain
+from bunkflow.operators.joins import join_catalogue
+from bunkflow.sources.folders import materialize
+
+# A prior is worth between this few and this many pages, and the middle number where the labels cannot tell.
+WEAKEST_PRIOR, DEFAULT_PRIOR, STRONGEST_PRIOR = 1.0, 10.0, 100.0
+
+_LEVELS = ("name", "domain", "suffix")
+
+
+def host_reputation(
+    hosts: DataFrame, outcomes: DataFrame, z: float = 1.645, public_suffixes: Collection[str] = PUBLIC_SUFFIXES
+) -> DataFrame:
+    """For each row's `host`: its `domain`, `labelled_pages`, posterior mean `bad_rate`, and `bad_rate_bound`.
+
+    `outcomes` has a `url` and whether the page was `bad`. Each row counts, but for those without a label or a host.
+    The bound lies `z` standard deviations below the mean, in Wilson's form, which stays within 0 and 1: by default the
+    true rate is above it with a posterior probability of about 95%. A host without labels gets its domain's prior, and
+    with no labels at all every rate is one half.
+    """
+    labelled = _placed(outcomes.select(host_of(F.col("url")).alias("host"), "bad").dropna(), public_suffixes)
+    bad = F.col("bad").cast("boolean").cast("double")
+    nodes = labelled.where("name <> ''").groupBy(*_LEVELS).agg(F.sum(F.lit(1.0)).alias("n"), F.sum(bad).alias("bad"))
+
+    levels = []
+    for depth, level in enumerate(_LEVELS):
+        nodes, parent = materialize(nodes), _LEVELS[depth + 1 :]
+        strength = _prior_strength(nodes, parent)
+        levels.append((level, nodes, strength))
+        nodes = nodes.groupBy(*parent).agg(*(F.sum(_passed_up(c, strength)).alias(c) for c in ("n", "bad")))
+    overall = nodes.fillna(0).first()
+
+    # `alpha / pages` is the estimated rate of the node reached so far, and `pages` how many pages that is worth.
+    rows = _placed(hosts.select("host"), public_suffixes)
+    rows = rows.withColumns({"alpha": F.lit(overall.bad + 0.5), "pages": F.lit(overall.n + 1.0)})
+    for level, nodes, strength in reversed(levels):
+        rows = join_catalogue(rows.drop("n", "bad"), nodes.select(level, "n", "bad"), level, "left").fillna(0.0)
+        others = F.col("pages") - _passed_up("n", strength)
+        prior_rate = (F.col("alpha") - _passed_up("bad", strength)) / others
+        prior_pages = strength * others / (strength + others + 1)
+        rows = rows.withColumns({"alpha": prior_rate * prior_pages + F.col("bad"), "pages": prior_pages + F.col("n")})
+
+    rate, spread = F.col("alpha") / F.col("pages"), z * z / (F.col("pages") + 1)
+    bound = (rate + spread / 2 - F.sqrt(spread * (rate * (1 - rate) + spread / 4))) / (1 + spread)
+    return rows.select(
+        "host",
+        "domain",
+        F.col("n").cast("bigint").alias("labelled_pages"),
+        F.round(rate, 9).alias("bad_rate"),
+        F.round(bound, 9).alias("bad_rate_bound"),
+    )
+
+
+def _placed(rows: DataFrame, public_suffixes: Collection[str]) -> DataFrame:
+    suffix, domain = suffix_and_domain(F.col("name"), public_suffixes)
+    return rows.withColumn("name", name_of(F.col("host"))).withColumns({"domain": domain, "suffix": suffix})
+
+
+def _passed_up(count: str, strength: float) -> Column:
+    """What a node's count tells about its parent. However many pages it has, they are worth at most `strength + 1`."""
+    return F.col(count) * (strength + 1) / (strength + F.greatest("n", F.lit(1.0)))
+
+
+def _prior_strength(nodes: DataFrame, parent: tuple[str, ...]) -> float:
+    """The alpha plus beta for which siblings would differ as much as they do.
+
+    Within a family, Pearson's statistic exceeds its degrees of freedom by the correlation `1 / (strength + 1)` times a
+    factor that depends only on the siblings' sizes. See Kleinman, "Proportions with extraneous variance" (1973).
+    """
+    families = nodes.groupBy(*parent).agg(
+        F.expr("count(*) - 1 AS freedom"),
+        F.expr("sum(bad) / sum(n) AS rate"),
+        F.expr("sum(bad * bad / n) - sum(bad) * sum(bad) / sum(n) AS squares"),
+        F.expr("sum(n) - sum(n * n) / sum(n) AS spread"),
+    )
+    telling = families.where("freedom > 0 AND rate > 0 AND rate < 1")
+    excess, factor = telling.selectExpr("sum(squares / (rate * (1 - rate)) - freedom)", "sum(spread - freedom)").first()
+    if factor is None or factor < 1:
+        return DEFAULT_PRIOR
+    return STRONGEST_PRIOR if excess <= 0 else min(max(factor / excess - 1, WEAKEST_PRIOR), STRONGEST_PRIOR)
