@@ -41,7 +41,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     linked = calls.join(results.hint("shuffle_hash"), "key", "full").join(levels, "key", "left")
     linked = join_catalogue(linked.withColumn("name", F.col("call.name")), _schemas(tools), "name", "left")
-    parsed = linked.withColumn("arguments", F.try_parse_json(F.coalesce("call.arguments", F.lit("{}"))))
+    parsed = linked.withColumn("arguments", _strict_json(F.coalesce("call.arguments", F.lit("{}"))))
     errors = F.when(F.isnotnull("arguments"), violations(F.col("arguments"), F.col("schema")))
     checked = parsed.withColumn("argument_errors", F.coalesce(errors, F.array()))
     exchanges = checked.select(
@@ -82,10 +82,22 @@ def _one_per_id(rows: DataFrame, name: str, columns: dict[str, str]) -> DataFram
 
 def _schemas(tools: DataFrame) -> DataFrame:
     """One parsed schema per tool. A tool without a valid one accepts any arguments."""
-    valid = F.when(F.isnotnull(F.try_parse_json("parameters")), F.col("parameters"))
+    valid = F.when(F.isnotnull(_strict_json(F.col("parameters"))), F.col("parameters"))
     return materialize(tools.groupBy("name").agg(F.parse_json(F.coalesce(F.min(valid), F.lit("{}"))).alias("schema")))
 
 
+def _strict_json(text: Column) -> Column:
+    """A variant, or null unless the text is exactly one JSON value.
+
+    Spark stops reading after the first value and accepts anything behind it. So the text is parsed as the head of a
+    pair whose tail, a checksum, is only reached if nothing stands in between.
+    """
+    checksum = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
+    intact = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == checksum)
+    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+
+
 def _faults() -> Column:
     called = F.isnotnull("call")
     tests = {

@@ -44,7 +44,7 @@ def test_pages_come_back_from_archives_that_other_tools_can_read(spark, tmp_path
     rng, folder = random.Random(7), tmp_path / "an archive %41"
     tricky = "é🛏\x00\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     responses = [(n, f"https://a.example/{n}", prose(rng, 80)) for n in range(100, 140)]
-    responses += [(9, "no scheme", tricky), (9, "no scheme", tricky), (5, "x:", ""), (6, "x:", prose(rng, 90_000))]
+    responses += [(9, "schemeless", tricky), (9, "schemeless", tricky), (5, "x:", ""), (6, "x:", prose(rng, 90_000))]
     revisits = [(None, "http://b.example", tricky), (-1, "x:\r\nWARC-Type: evil", tricky), (4, None, None)]
     pages = with_clashing_columns(frame(spark, responses + revisits, PAGES))
     assert sum(n for _, n in tuples(write_archives(pages, str(folder), archive_bytes=5000))) == 47
