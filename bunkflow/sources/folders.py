@@ -30,9 +30,36 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def new_scratch_folder(spark: SparkSession) -> str:
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def add_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not taken."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def update_file(spark: SparkSession, path: str, draft: str) -> None:
+    """Give a file the contents of a draft on the same file system, in one step where that file system can."""
+    hadoop, location = spark._jvm.org.apache.hadoop.fs, _resolve(spark, qualified(spark, path))[1]
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(location.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(_resolve(spark, draft)[1], location, options)
+
+
+def new_scratch_folder(spark: SparkSession, inside: str | None = None) -> str:
     """Make an empty folder that all executors share. It is removed when the application ends."""
-    return _make_temporary(spark, f"{_shared_root(spark).rstrip('/')}/bunkflow-{uuid.uuid4().hex}")
+    return _make_temporary(spark, f"{(inside or _shared_root(spark)).rstrip('/')}/bunkflow-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:

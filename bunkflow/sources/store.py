@@ -5,19 +5,24 @@ A table is a folder, and each write is an ordinary Spark write into a new number
     rooms/v000001-full/         all rows
     rooms/v000002-append/       more rows
     rooms/v000003-merge.id/     rows that replace or delete the earlier ones with the same `id`
+    rooms/v000019-fold.id/      one merge that stands for all merges since the last `full`
 
 A subfolder counts once Spark has put its `_SUCCESS` marker there. The table is the last finished `full` write and what
 follows it. Nothing is overwritten or deleted, so a job that stops halfway leaves the previous state in place, and a
 reader is never disturbed by a writer. A table takes one writer at a time.
+
+A table with a `Partitioning` is written with Spark's `partitionBy`, so that a reader can open only some of it.
 """
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,15 +34,36 @@ logger = logging.getLogger(__name__)
 # A boolean column that marks, in a merge, the keys to delete.
 DELETED = "_deleted"
 
-# Every pending merge adds work to a read, so after this many the table is written out whole again.
-MERGES_PER_REWRITE = 16
+# Every pending merge adds work to a read, so this many are folded into one. The table is written out whole only once
+# they take up this share of its size, which keeps the cost of rewriting in step with what has changed.
+MERGES_PER_FOLD = 16
+REWRITE_SHARE = 0.25
+
+# The session setting for the number of `key_buckets`. It may be changed at any time; older writes are then read whole.
+KEY_BUCKETS_SETTING = "spark.bunkflow.keyBuckets"
 
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>full|append|merge)(?P<key>(\.\w+)*)(-(?P<batch>[\w.-]+))?")
+_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>full|append|merge|fold)(?P<key>(\.\w+)*)(-(?P<batch>[\w.-]+))?")
+
+
+class Partitioning(NamedTuple):
+    """The `name` of a table's partitions, and the never-null whole number that says where a row goes.
+
+    In a table that is merged into, that `value` must follow from the key.
+    """
+
+    name: str
+    value: Column
+
+
+def key_buckets(spark: SparkSession, id_column: str) -> Partitioning:
+    """Partitions by a hash of an id, so that a small batch of ids needs only a few of them."""
+    count = int(spark.conf.get(KEY_BUCKETS_SETTING, "32"))
+    return Partitioning(f"bucket_of_{count}", F.pmod(F.xxhash64(F.col(id_column).cast("bigint")), count))
 
 
 class Version(NamedTuple):
@@ -52,7 +78,12 @@ class StoredTable:
     """One table of a `Store`. Without a declared schema, that of its files or of its first write is used."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str | None = None,
+        file_format: str = "parquet",
+        partitioning: Partitioning | None = None,
     ):
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"unknown format {file_format!r}; expected one of {', '.join(FORMAT_OPTIONS)}")
@@ -60,25 +91,55 @@ class StoredTable:
         self.folder = folder
         self.schema = schema
         self.file_format = file_format
+        self.partitioning = partitioning
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or some of its partitions. Later writes do not change the returned frame."""
         versions = self._current_versions()
         if not versions:
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        if all(version.kind != "merge" for version in versions):
-            return self._scan([version.path for version in versions])
-        parts = (self._still_visible(version, versions[index + 1 :]) for index, version in enumerate(versions))
-        return reduce(DataFrame.union, parts)
+        return self._combined(versions, partitions)
 
-    def read_or_empty(self) -> DataFrame:
+    def read_or_empty(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or no rows of its declared schema if nothing has been written yet."""
-        # The limit lets the optimizer see that there are no rows, and drop the joins that would read them.
-        return self.read() if self.exists() else self.spark.createDataFrame([], self.schema).limit(0)
+        return self._combined(self._current_versions(), partitions)
 
-    def read_first(self) -> DataFrame:
+    def read_first(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table as its first finished write left it."""
-        return self._scan([self._history()[0].path])
+        return self.scan([self.history()[0].path], partitions)
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions in which rows like these are kept."""
+        return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
+
+    @contextmanager
+    def unread_by(self, reader: str) -> Iterator[DataFrame]:
+        """The rows appended since a named reader was last here. They count as read only if its block ends well."""
+        marker = f"_READ_BY_{reader}"
+        unread = []
+        for version in reversed(self._versions()):
+            if folders.exists(self.spark, f"{version.path}/{marker}"):
+                break
+            if self._finished(version.path):
+                unread.append(version.path)
+        yield self.scan(unread)
+        if unread:
+            folders.add_marker(self.spark, f"{unread[0]}/{marker}")
+
+    def history(self) -> list[Version]:
+        """All finished writes, superseded ones too, oldest first."""
+        finished = [version for version in self._versions() if self._finished(version.path)]
+        if not finished:
+            raise FileNotFoundError(f"no finished table in {self.folder}")
+        return finished
+
+    def unfinished_paths(self) -> list[str]:
+        return [version.path for version in self._versions() if not self._finished(version.path)]
+
+    def batch_path(self, batch: str | None) -> str | None:
+        """The folder of the finished write with this batch name, if there is one."""
+        named = (version.path for version in self._versions() if batch and version.batch == batch)
+        return next(filter(self._finished, named), None)
 
     def current_paths(self) -> list[str]:
         """The folders that make up the table. Any other subfolder is superseded or unfinished."""
@@ -86,13 +147,13 @@ class StoredTable:
 
     def appended_paths(self) -> list[str]:
         """`current_paths` of a table whose rows have never been changed or removed, so that it can feed a stream."""
-        first, *later = self._history()
+        first, *later = self.history()
         if first.kind == "merge" or any(version.kind != "append" for version in later):
             raise ValueError(f"{self.folder} has been replaced or merged into, so it cannot be read as a stream")
         return [version.path for version in (first, *later)]
 
     def exists(self) -> bool:
-        return bool(self._current_versions())
+        return any(self._finished(version.path) for version in reversed(self._versions()))
 
     def has_rows(self) -> bool:
         return self.exists() and not self.read().isEmpty()
@@ -124,42 +185,75 @@ class StoredTable:
         if not key:
             raise ValueError("a merge needs at least one key column")
         self._write(rows, ".".join(["merge", *key]), batch)
-        if sum(version.kind == "merge" for version in self._current_versions()) >= MERGES_PER_REWRITE:
+        versions = self._current_versions()
+        if sum(version.kind == "merge" for version in versions) >= MERGES_PER_FOLD:
+            self._fold(versions, tuple(key))
+
+    def scan(self, paths: list[str], partitions: Collection[int] | None = None, deleted: bool = False) -> DataFrame:
+        """The rows in some of the table's folders or files. `DELETED`, if asked for, is null where not written."""
+        reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        reader = reader.option("recursiveFileLookup", "true")
+        if self.schema is None:
+            self.schema = reader.load(self.current_paths() or paths).drop(DELETED).schema
+        fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        fields = StructType(list(fields)).add(DELETED, "boolean") if deleted else fields
+        if partitions is not None:
+            paths = [folder for path in paths for folder in self._partition_folders(path, partitions)]
+        if not paths:
+            # The limit lets the optimizer see that there are no rows, and drop the joins that would read them.
+            return self.spark.createDataFrame([], fields).limit(0)
+        rows = reader.schema(fields).load(paths)
+        return rows if partitions is None else rows.where(self.partitioning.value.isin(list(partitions)))
+
+    def _fold(self, versions: list[Version], key: tuple[str, ...]) -> None:
+        base, *merges = versions
+        base_size, *sizes = (folders.size_in_bytes(self.spark, version.path) for version in versions)
+        if base.kind != "full" or any(merge.key != key for merge in merges) or sum(sizes) >= REWRITE_SHARE * base_size:
             self.replace(self.read())
+            return
+        keys = self.scan([merge.path for merge in merges]).select(*key).distinct().withColumn(DELETED, F.lit(True))
+        self._write(self._combined(merges).unionByName(keys, allowMissingColumns=True), ".".join(["fold", *key]))
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None = None) -> DataFrame:
         label = f"{kind}-{batch}" if batch else kind
         if not _VERSION_NAME.fullmatch(f"v0-{label}"):
             raise ValueError(f"{label!r} cannot name a folder; use only letters, digits, '_', '.' and '-'")
         self.schema = self.schema or rows.drop(DELETED).schema
-        versions = self._versions()
-        path = next((old.path for old in versions if batch and old.batch == batch and self._finished(old.path)), None)
-        if path is None:
-            number = versions[-1].number + 1 if versions else 1
+        path = batch and self.batch_path(batch)
+        if not path:
+            number = max((version.number for version in self._versions()), default=0) + 1
             path = f"{self.folder}/v{number:06d}-{label}"
-            writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+            writer = rows.write
+            if self.partitioning is not None:
+                name, value = self.partitioning
+                writer = rows.withColumn(name, value).hint("rebalance", name).write.partitionBy(name)
+            writer = writer.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
             logger.info("wrote %s", path)
-        return self._scan([path])
+        return self.scan([path])
 
-    def _still_visible(self, version: Version, later: Sequence[Version]) -> DataFrame:
-        """The rows of one version whose keys no later merge has replaced or deleted."""
-        rows = self._scan([version.path], with_deleted=True).where(f"{DELETED} IS NOT TRUE").drop(DELETED)
-        for key in {newer.key for newer in later if newer.kind == "merge"}:
-            merged = self._scan([newer.path for newer in later if newer.key == key])
+    def _combined(self, versions: list[Version], partitions: Collection[int] | None = None) -> DataFrame:
+        if not any(version.key for version in versions):
+            return self.scan([version.path for version in versions], partitions)
+        parts = (self._still_visible(versions[index:], partitions) for index in range(len(versions)))
+        return reduce(DataFrame.union, parts)
+
+    def _still_visible(self, versions: list[Version], partitions: Collection[int] | None) -> DataFrame:
+        """The rows of the first of these versions whose keys no later merge has replaced or deleted."""
+        version, *later = versions
+        rows = self.scan([version.path], partitions, deleted=True).where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        for key in {newer.key for newer in later if newer.key}:
+            merged = self.scan([newer.path for newer in later if newer.key == key], partitions)
             same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in key)
             rows = rows.alias("old").join(merged.alias("new"), F.expr(same_key), "left_anti")
         return rows
 
-    def _scan(self, paths: list[str], with_deleted: bool = False) -> DataFrame:
-        """The rows of some versions. The `DELETED` column, if asked for, is null where it was not written."""
-        reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        if self.schema is None:
-            self.schema = reader.load(paths).drop(DELETED).schema
-        if not with_deleted:
-            return reader.schema(self.schema).load(paths)
-        fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        return reader.schema(StructType(list(fields)).add(DELETED, "boolean")).load(paths)
+    def _partition_folders(self, path: str, partitions: Collection[int]) -> list[str]:
+        """Where a version keeps some partitions. One that was partitioned otherwise, or not at all, is read whole."""
+        prefix = f"{self.partitioning.name}="
+        present = {name for name in folders.child_names(self.spark, path) if name.startswith(prefix)}
+        wanted = present & {f"{prefix}{value}" for value in partitions}
+        return [f"{path}/{name}" for name in sorted(wanted)] if present else [path]
 
     def _versions(self) -> list[Version]:
         matches = (_VERSION_NAME.fullmatch(name) for name in folders.child_names(self.spark, self.folder))
@@ -169,16 +263,11 @@ class StoredTable:
         key = tuple(name["key"].split(".")[1:])
         return Version(int(name["number"]), name["kind"], key, name["batch"], f"{self.folder}/{name.string}")
 
-    def _history(self) -> list[Version]:
-        finished = [version for version in self._versions() if self._finished(version.path)]
-        if not finished:
-            raise FileNotFoundError(f"no finished table in {self.folder}")
-        return finished
-
     def _current_versions(self) -> list[Version]:
         current = []
         for version in reversed(self._versions()):
-            if self._finished(version.path):
+            is_folded = version.kind != "full" and current and current[-1].kind == "fold"
+            if not is_folded and self._finished(version.path):
                 current.append(version)
                 if version.kind == "full":
                     break
@@ -195,8 +284,18 @@ class Store:
         self.spark = spark
         self.folder = folders.new_scratch_folder(spark) if folder is None else str(folder).rstrip("/")
 
-    def table(self, name: str, schema: StructType | str | None = None, file_format: str = "parquet") -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, file_format)
+    def table(
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        file_format: str = "parquet",
+        partitioning: Partitioning | None = None,
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, file_format, partitioning)
+
+    def bucketed(self, name: str, schema: StructType | str | None, id_column: str) -> StoredTable:
+        """A table that is kept in `key_buckets`, for jobs that read and change it a small batch at a time."""
+        return self.table(name, schema, partitioning=key_buckets(self.spark, id_column))
 
     def operational(self, name: str) -> StoredTable:
         """The stored copy of an operational table."""
@@ -206,6 +305,24 @@ class Store:
         """Replace the table `name` with `rows`, and return them as stored."""
         return self.table(name).replace(rows)
 
+    def export(self, name: str, rows: DataFrame) -> str:
+        """Publish rows as a plain folder of JSON Lines, for readers that know nothing of versions. Returns its path.
+
+        The folder gets its name only once it is complete. An earlier export makes way, and is kept under `_exports`.
+        """
+        published, draft = f"{self.folder}/{name}", f"{self.folder}/_exports/{name}-{uuid.uuid4().hex}"
+        rows.write.options(**FORMAT_OPTIONS["json"]).json(draft)
+        if folders.exists(self.spark, published):
+            folders.rename(self.spark, published, f"{draft}-superseded")
+        folders.rename(self.spark, draft, published)
+        logger.info("wrote %s", published)
+        return published
+
+    def refuse_as_source(self, source: object) -> None:
+        """Stop a job that must leave its source as it is from being given that very folder as its target."""
+        if isinstance(source, str) and source.rstrip("/") == self.folder:
+            raise ValueError("the target must differ from the source")
+
     def report(self, name: str, figures: DataFrame) -> None:
         """Publish a single row of figures, and show it in the log."""
         stored = self.publish(name, figures)

@@ -50,7 +50,7 @@ def test_merges_and_appends_apply_in_order(table, things):
 
 
 def test_merges_are_folded_away_and_a_named_batch_still_counts_once(table, things, monkeypatch):
-    monkeypatch.setattr(store, "MERGES_PER_REWRITE", 2)
+    monkeypatch.setattr(store, "MERGES_PER_FOLD", 2)
     table.merge(things((1, "first")), ["id"], batch="one")
     table.merge(things((1, "second")), ["id"], batch="two")
     table.merge(things((1, "first")), ["id"], batch="one")
@@ -58,6 +58,41 @@ def test_merges_are_folded_away_and_a_named_batch_still_counts_once(table, thing
     assert len(table.current_paths()) == 1
 
 
+def test_small_merges_are_folded_into_one_without_rewriting_the_table(spark, table, things, monkeypatch):
+    monkeypatch.setattr(store, "MERGES_PER_FOLD", 2)
+    table.replace(spark.range(5000, numPartitions=1).selectExpr("id", "sha1(string(id)) AS label"))
+    for change in ((1, None), (2, "b"), (2, None), (-1, "new"), (3, "c")):
+        table.merge(things(change).withColumn(DELETED, F.isnull("label")), ["id"])
+    assert [Path(path).name[8:] for path in table.current_paths()] == ["full", "fold.id", "merge.id"]
+    assert dict(tuples(table.read().where("id <= 3 AND id <> 0"))) == {-1: "new", 3: "c"}
+
+
+def test_a_small_batch_opens_only_its_buckets_even_if_their_number_has_changed(spark, target, things, configure):
+    table = Store(spark, target).bucketed("things", "id bigint, label string", "id")
+    table.replace(things(*((n, "old") for n in range(300))))
+    table.merge(things(*((n, "new") for n in range(0, 300, 2))), ["id"])
+    near = table.read(table.partitions_of(things((8, None))))
+    assert len(near.inputFiles()) == 2 and (8, "new") in tuples(near) and near.count() < 30
+
+    configure({store.KEY_BUCKETS_SETTING: "5"})
+    table = Store(spark, target).bucketed("things", None, "id")
+    table.merge(things((9, "newer")), ["id"])
+    near = table.read(table.partitions_of(things((8, None), (9, None))))
+    assert {(8, "new"), (9, "newer")} <= set(tuples(near)) < set(tuples(Store(spark, target).table("things").read()))
+
+
+def test_a_reader_gets_appended_rows_until_it_has_dealt_with_them(table, things):
+    table.append(things((1, "a")))
+    with pytest.raises(ConnectionError), table.unread_by("facts"):
+        raise ConnectionError
+    for appended, expected in (([(2, "b")], [1, 2]), ([(3, "c")], [3]), ([], [])):
+        table.append(things(*appended))
+        with table.unread_by("facts") as rows:
+            assert sorted(dict(tuples(rows))) == expected
+    with table.unread_by("documents") as rows:
+        assert rows.count() == 3
+
+
 def test_only_a_finished_table_with_rows_counts_as_loaded(table, things):
     assert table.load_if_empty(things)
     assert table.load_if_empty(lambda: things((1, "unfinished")))
