@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.joins import join_catalogue, join_parent
 
 
 def look_up(table: DataFrame, lookups: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,5 +48,5 @@ def delete_keys(table: DataFrame, deletions: DataFrame, key: Sequence[str]) -> D
 
 
 def keep_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is among `wanted`, however often."""
-    return join_parent(table, wanted.select(*key).distinct(), key, "left_semi").select(*table.columns)
+    """The rows whose key is among `wanted`, however often. A few keys cost one scan of the table and no shuffle."""
+    return join_catalogue(table, wanted.select(*key).distinct(), key, "left_semi").select(*table.columns)

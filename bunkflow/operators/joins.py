@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.operators.skew import hot_key_test, is_plain_read, needs_large_shuffle, shuffle_partitions, stored_bytes
+from bunkflow.operators.skew import (
+    broadcast_threshold,
+    hot_key_test,
+    is_plain_read,
+    needs_large_shuffle,
+    shuffle_partitions,
+    stored_bytes,
+)
+from bunkflow.sources.folders import materialize
 
 # The most stored bytes that `join_catalogue` broadcasts.
 CATALOGUE_BYTES = 8 << 20
@@ -41,6 +49,20 @@ def join_parent(
     return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
+def look_up_parents(selection: DataFrame, parents: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """`join_parent` for a selection of rows, such as a batch, that may be far smaller than the parents.
+
+    Unless the parents can be broadcast, the selection is stored. Hot keys are then looked for in it alone, and if it
+    turns out small, the parents are cut down to its keys before anything is shuffled.
+    """
+    if stored_bytes(parents) <= broadcast_threshold(parents.sparkSession):
+        return selection.join(parents, on, how)
+    selection = materialize(selection)
+    if stored_bytes(selection) <= CATALOGUE_BYTES:
+        parents = parents.join(F.broadcast(selection.select(on).distinct()), on, "left_semi")
+    return join_parent(selection, parents, on, how)
+
+
 def splittable(parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Parents in a form that lets adaptive execution split an oversized partition of a join to them.
 
@@ -50,13 +72,13 @@ def splittable(parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     return parents.withColumns({key: F.greatest(key, key) for key in keys})
 
 
-def join_catalogue(rows: DataFrame, catalogue: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_catalogue(rows: DataFrame, catalogue: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`join_parent` for a table that is normally tiny, and has too few keys to spread a shuffle over.
 
     It is broadcast if its files are small, even in a session that has switched automatic broadcasts off.
     """
     if stored_bytes(catalogue) <= CATALOGUE_BYTES:
-        return rows.join(F.broadcast(catalogue), on, how)
+        return rows.join(F.broadcast(catalogue), on if isinstance(on, str) else list(on), how)
     return join_parent(rows, catalogue, on, how)
 
 

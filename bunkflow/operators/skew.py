@@ -4,12 +4,15 @@ What is found here only decides how rows are spread over tasks. It never decides
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with more rows than this is hot.
+# A key is hot if it has more rows than this, and more than this share of the rows of an average shuffle partition.
 HOT_KEY_ROWS = 20_000
+HOT_PARTITION_SHARE = 0.25
 
 # Keys are counted in a sample, which is large enough to hold about this many rows of a key that is just hot.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -20,17 +23,34 @@ _SMALL_TABLE_BYTES = 4 << 20
 # About how many times their stored size tables take up once they are unpacked and joined.
 _GROWTH_WHEN_JOINED = 16
 
+_FINDINGS_LOCK = Lock()
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str], at_most: int) -> Column | None:
     """A condition that holds for the hot keys of `rows`, or for the `at_most` hottest; None if there are none.
 
-    It gives the same answer for equal keys in any frame that has these columns, and is never null.
+    It gives the same answer for equal keys in any frame that has these columns, and is never null. The same keys of the
+    same rows are sampled only once, however many joins ask.
     """
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counted = rows.sample(fraction=share, seed=0).groupBy(fingerprint).count()
-    hottest = counted.where(F.col("count") > HOT_KEY_ROWS * share).orderBy(F.desc("count")).take(at_most)
-    return fingerprint.isin([value for value, _ in hottest]) if hottest else None
+    limits = HOT_KEY_ROWS, HOT_PARTITION_SHARE / shuffle_partitions(rows.sparkSession), at_most
+    fingerprints = rows.select(fingerprint.alias("fingerprint"))
+    # The plan's text does not name its files, and its hash, which does, is too weak alone.
+    plan = _plan(fingerprints).canonicalized()
+    lock, known = _findings_on(plan.toString(), plan.semanticHash(), stored_bytes(fingerprints), limits)
+    with lock:
+        if "hottest" not in known:
+            known["hottest"] = sample_hottest(fingerprints, *limits)
+    return fingerprint.isin(known["hottest"]) if known["hottest"] else None
+
+
+def sample_hottest(fingerprints: DataFrame, min_rows: int, min_share: float, at_most: int) -> list[int]:
+    """The commonest values that, going by a sample, have more than `min_rows` rows and `min_share` of all rows."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    counted = fingerprints.sample(fraction=fraction, seed=0).rollup("fingerprint").count()
+    # The rollup's grand total has a null fingerprint, and is among the largest counts.
+    counts = dict(counted.where(F.col("count") > min_rows * fraction).orderBy(F.desc("count")).take(at_most + 1))
+    return [value for value, count in counts.items() if value is not None and count > min_share * counts[None]]
 
 
 def split_off_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -47,9 +67,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def needs_large_shuffle(rows: DataFrame, parents: DataFrame) -> bool:
     """Whether a join may have to shuffle `rows`, and there are enough of them for a hot key to hold it up."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = broadcast_threshold(rows.sparkSession)
     if stored_bytes(rows) <= min(_SMALL_TABLE_BYTES, threshold) or stored_bytes(parents) <= threshold:
         return False
     # Spark's estimate multiplies the sides of every join. Parents with small inputs are still broadcast at run time.
@@ -71,5 +95,16 @@ def is_plain_read(rows: DataFrame) -> bool:
     return plan.children().isEmpty()
 
 
+def _findings_on(*question) -> tuple[Lock, dict]:
+    """Where the answer to a question is kept, and the lock under which the first thread to ask works it out."""
+    with _FINDINGS_LOCK:
+        return _recent_findings(question)
+
+
+@lru_cache(maxsize=256)
+def _recent_findings(question: tuple) -> tuple[Lock, dict]:
+    return Lock(), {}
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()

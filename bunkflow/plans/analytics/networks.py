@@ -20,7 +20,7 @@ def roommate_pairs(spark: SparkSession, source: Source) -> DataFrame:
     A night counts once per pair, however many stays or rooms cover it. Two stays overlap exactly when one begins during
     the other, so a stay is compared only with the arrivals around its own dates, never with a room's whole history.
     """
-    presences = without_overlaps(_placed_stays(open_tables(spark, source)), ["room_id", "client_id"])
+    presences = materialize(without_overlaps(_placed_stays(open_tables(spark, source)), ["room_id", "client_id"]))
     arrivals = presences.withColumnsRenamed({"client_id": "newcomer", "start_date": "arrives", "end_date": "leaves"})
     overlaps = (
         join_days_within(presences, arrivals, ["room_id"], "arrives")

@@ -26,7 +26,9 @@ def front_desk_sheet(spark: SparkSession, source: Source, now: datetime = NOW, d
     listed = around.selectExpr("hostel_id", "start_date", "start_date AS arrives", "end_date AS leaves")
     stay_days = each_night(clip_spans(listed.withColumn("end_date", F.date_add("leaves", 1)), first, end), "day")
     bed_nights = each_night(without_overlaps(clip_spans(tables.reservations, first, end), ["seat_id"]), "day")
-    booked = join_parent(join_parent(bed_nights, tables.seats, "seat_id"), rooms_of_hostels(tables), "room_id")
+    # A bed has at most one row per day here, so only a room with very many beds can be hot.
+    in_rooms = bed_nights.join(tables.seats, "seat_id")
+    booked = join_parent(in_rooms, rooms_of_hostels(tables), "room_id", origin=tables.seats)
     blank = each_night(tables.hostels.withColumns({"start_date": F.lit(first), "end_date": F.lit(end)}), "day")
     return (
         stack([stay_days, booked, blank])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bunkflow.functions.dates import covers
 from bunkflow.functions.money import line_cost
 from bunkflow.functions.nulls import total
-from bunkflow.operators.joins import join_catalogue, join_parent, marked
+from bunkflow.operators.joins import join_catalogue, join_parent, look_up_parents, marked
 from bunkflow.operators.summaries import stack
 from bunkflow.sources.tables import Tables
 
@@ -37,6 +37,11 @@ def with_room_and_comfort(stays: DataFrame, tables: Tables, how: str = "inner")
     return with_comfort(join_parent(stays, tables.rooms, "room_id", how, origin=tables.stays), tables, how)
 
 
+def look_up_room_and_comfort(stays: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """`with_room_and_comfort` for a selection of the stays."""
+    return with_comfort(look_up_parents(stays, tables.rooms, "room_id", how), tables, how)
+
+
 def with_price(rows: DataFrame, tables: Tables, how: str = "inner", valid_at: datetime | None = None) -> DataFrame:
     """Add the `unit_price` of each row's `price_id`. With `valid_at`, only a price that is valid then counts."""
     prices = tables.prices if valid_at is None else tables.prices.where(covers(valid_at))

@@ -111,7 +111,7 @@ def _habits(earlier: DataFrame, tried: DataFrame) -> tuple[DataFrame, DataFrame,
 def _shortlist(owners: DataFrame, ranking: DataFrame, offers: int, *scope: str) -> DataFrame:
     """Going as far down a ranking as the offers plus the services `tried` there always leaves enough untried ones."""
     places = repeat_rows(owners.withColumn("depth", F.col("tried") + offers), "depth", "place")
-    return join_parent(places, ranking, [*scope, "place"])
+    return join_parent(places, ranking, [*scope, "place"], origin=places)
 
 
 def _best(candidates: DataFrame, measure: str, offers: int) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.operators.batches import keep_keys
-from bunkflow.operators.joins import join_parent
-from bunkflow.plans.lodging import with_room_and_comfort
+from bunkflow.operators.joins import look_up_parents
+from bunkflow.plans.lodging import look_up_room_and_comfort
 from bunkflow.plans.requests.parsing import REPORT_KEYS, calls
 from bunkflow.sources.tables import Source, Tables, open_tables
 
@@ -28,9 +28,9 @@ def stay_details(spark: SparkSession, source: Source, ids: Ids = None) -> DataFr
     tables = open_tables(spark, source)
     clients = tables.clients.withColumnsRenamed({"full_name": "client_name", "phone": "client_phone"})
     stays = _asked_for(tables, "stay_details", tables.stays, ids)
-    stays = join_parent(stays, clients, "client_id", origin=tables.stays)
-    stays = join_parent(stays, tables.employees.withColumnRenamed("full_name", "employee_name"), "employee_id")
-    return with_room_and_comfort(stays, tables).select(
+    stays = look_up_parents(stays, clients, "client_id")
+    stays = look_up_parents(stays, tables.employees.withColumnRenamed("full_name", "employee_name"), "employee_id")
+    return look_up_room_and_comfort(stays, tables).select(
         "accommodation_id", "client_name", "client_phone", "employee_name", *_ROOM_AND_COMFORT, "start_date", "end_date"
     )
 
@@ -39,7 +39,7 @@ def client_stays(spark: SparkSession, source: Source, ids: Ids = None) -> DataFr
     """List the stays of some clients, with the room and comfort class of each. Both must exist."""
     tables = open_tables(spark, source)
     stays = _asked_for(tables, "client_stays", tables.stays, ids)
-    return with_room_and_comfort(stays, tables).select(
+    return look_up_room_and_comfort(stays, tables).select(
         "client_id", "accommodation_id", "start_date", "end_date", *_ROOM_AND_COMFORT
     )
 
@@ -48,8 +48,9 @@ def client_reservations(spark: SparkSession, source: Source, ids: Ids = None) ->
     """List the reservations of some clients, with room, hostel and city. Bed, room and hostel must exist."""
     tables = open_tables(spark, source)
     booked = _asked_for(tables, "client_reservations", tables.reservations, ids)
-    beds = join_parent(tables.seats, join_parent(tables.rooms, tables.hostels, "hostel_id"), "room_id")
-    return join_parent(booked, beds, "seat_id", origin=tables.reservations).select(
+    for parents, key in ((tables.seats, "seat_id"), (tables.rooms, "room_id"), (tables.hostels, "hostel_id")):
+        booked = look_up_parents(booked, parents, key)
+    return booked.select(
         *tables.reservations.columns, "room_id", "type_of_gender", "number_of_seats", "hostel_id", "city"
     )
 

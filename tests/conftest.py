@@ -12,6 +12,8 @@ from tests.brute_force import replayed
 from tests.building import odd_tables, write_source
 from tests.comparing import source_rows
 
+_JVM_MEMORY = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,7 +23,9 @@ def spark():
         "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.bunkflow.keyBuckets": "3",
+        # The queries are many and tiny, so the optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": f"-Xms3g -XX:TieredStopAtLevel=1 {_JVM_MEMORY}",
     }
     session = build_session("bunkflow tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -41,6 +41,7 @@ def test_matches_sql(spark, on_each_source, job, query):
 @pytest.mark.parametrize("busy_above", [3, skew.HOT_KEY_ROWS])
 def test_seats_are_assigned_as_by_serving_guests_one_by_one(spark, on_each_source, configure, monkeypatch, busy_above):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", busy_above)
+    monkeypatch.setattr(skew, "HOT_PARTITION_SHARE", 0)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
 
     def check(source):

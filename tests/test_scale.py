@@ -1,12 +1,13 @@
 """The plans that large data gets: no broadcasts, salted joins and sliced groups. Small data is made to take them."""
 
+import re
 from collections import Counter
 from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
-from bunkflow.operators import skew
+from bunkflow.operators import joins, skew
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.plans.analytics import guests
@@ -23,6 +24,7 @@ from bunkflow.plans.tables import editing, reading
 from bunkflow.plans.tables import sql as tables_sql
 from bunkflow.plans.warehouse import loading
 from bunkflow.plans.warehouse import sql as warehouse_sql
+from bunkflow.sources.tables import open_tables
 from bunkflow.streaming import boards, counts
 from bunkflow.streaming import sql as streaming_sql
 from tests.comparing import assert_matches_sql, bag, job_name, records, without_keys
@@ -60,6 +62,40 @@ def test_hot_keys_are_looked_for_only_when_many_rows_may_be_shuffled(spark):
     assert not any(skew.needs_large_shuffle(*sides) for sides in ((many, few), (many, joined(5000)), (few, many)))
 
 
+def test_a_key_is_hot_only_if_it_is_a_good_part_of_a_partition(spark):
+    rows = spark.range(4_000_000).selectExpr("CASE WHEN id < 1000000 THEN -1 ELSE id % 60 END AS key")
+    assert bag(rows.where(skew.hot_key_test(rows, ["key"], at_most=100)).distinct()) == bag([(-1,)])
+
+
+@pytest.fixture
+def sampled(monkeypatch) -> list:
+    """The frames in which hot keys are looked for."""
+    frames, sample = [], skew.sample_hottest
+    monkeypatch.setattr(skew, "sample_hottest", lambda rows, *limits: frames.append(rows) or sample(rows, *limits))
+    skew._recent_findings.cache_clear()
+    return frames
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_lookups_and_batches_neither_sample_nor_shuffle_a_whole_table(spark, odd, sampled):
+    reports = lookups.stay_details, lookups.client_stays, lookups.client_reservations
+    for_each(spark, reports, lambda report: report(spark, odd, ids=[1]).count())
+    boards.stream_stay_bills(spark, odd)
+    assert sampled and not any(odd in file for rows in sampled for file in rows.inputFiles())
+
+    batch = spark.range(3).toDF("accommodation_id")
+    joined = joins.look_up_parents(batch, open_tables(spark, odd).stays, "accommodation_id", "left")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n(.*Filter.*\n)?.*FileScan .*client_id", plan)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_warehouse_load_samples_each_table_and_key_once(spark, odd, sampled):
+    loading.build_warehouse(spark, odd)
+    plans = [(*rows.inputFiles(), re.sub(r"#\d+", "", skew._plan(rows).toString())) for rows in sampled]
+    assert plans and len(set(plans)) == len(plans)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_hot_key_that_is_not_salted_is_split_even_against_an_aggregate(spark, configure):
     configure(
@@ -75,6 +111,8 @@ def test_a_hot_key_that_is_not_salted_is_split_even_against_an_aggregate(spark,
 @pytest.mark.usefixtures("no_broadcasts")
 def test_results_are_the_same_when_most_keys_count_as_hot(spark, odd, monkeypatch, configure):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(skew, "HOT_PARTITION_SHARE", 0)
+    monkeypatch.setattr(joins, "CATALOGUE_BYTES", 0)
     configure({"spark.sql.shuffle.partitions": "3"})
     queries = {
         lookups.stay_details: reports_sql.STAY_DETAILS,
@@ -99,6 +137,7 @@ def test_results_are_the_same_when_most_keys_count_as_hot(spark, odd, monkeypatc
 @pytest.mark.usefixtures("no_broadcasts")
 def test_keys_and_salted_joins_come_out_the_same_when_shuffle_output_is_lost(spark, odd, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(skew, "HOT_PARTITION_SHARE", 0)
     environment, finished = spark._jsc.sc().env(), Event()
 
     def load():
