@@ -11,10 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkflow.functions.dates import has_nights, nights
+from bunkflow.operators.joins import join_parent
 
 # Range joins meet on blocks of 2 ** BLOCK_BITS days, about the length of a long ordinary stay.
 BLOCK_BITS = 4
 
+# With this offset, the number of any day within ten thousand years of 1970 is positive and has this many bits.
+_DAY_BITS = 23
+_DAY_OFFSET = 1 << (_DAY_BITS - 1)
+
 
 def clip_spans(spans: DataFrame, first: date, end: date) -> DataFrame:
     """The parts of the spans that lie in the nights from `first` up to, not including, `end`."""
@@ -77,18 +82,47 @@ def join_days_within(spans: DataFrame, events: DataFrame, keys: Sequence[str], d
     """Pair each span with the events of its key whose `day` is one of its nights.
 
     The sides meet on the key and a block of days, so a span is compared only with the events close to it in time and a
-    busy key is spread over many tasks. Apart from the keys, the sides must not share column names.
+    busy key is spread over many tasks; a block that is hot even so is salted. Apart from the keys, the sides must not
+    share column names. `spans` may be read twice, so it should be cheap to read.
     """
     blocks = F.sequence(_block(F.col("start_date")), _block(F.date_sub("end_date", 1)))
+    in_blocks = spans.where(has_nights()).withColumn("_block", F.explode(blocks))
     return (
-        spans.where(has_nights())
-        .withColumn("_block", F.explode(blocks))
-        .join(events.withColumn("_block", _block(F.col(day))), [*keys, "_block"])
+        join_parent(in_blocks, events.withColumn("_block", _block(F.col(day))), [*keys, "_block"], origin=in_blocks)
         .where((F.col("start_date") <= F.col(day)) & (F.col(day) < F.col("end_date")))
         .drop("_block")
     )
 
 
+def count_enclosed(spans: DataFrame, inner: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each distinct span that has any, the `enclosed` inner spans of its key: those starting later, ending earlier.
+
+    No inner span may end before it starts. No pairs are formed. Of two different starts, exactly one aligned block of
+    2, 4, 8, ... days has the earlier in its first half and the later in its second. So a span reads, in each block in
+    whose first half it starts, a running total by end date of the inner spans that start in the second half.
+    """
+    block, in_second_half = [*keys, "_level", "_block"], F.col("_half") % 2 == 1
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        levels = rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS - 1))))
+        halves = levels.withColumn("_half", F.expr(f"shiftright(unix_date(start_date) + {_DAY_OFFSET}, _level)"))
+        return halves.withColumn("_block", F.shiftright("_half", 1))
+
+    reaches_second_half = F.expr(f"shiftleft(_half + 1, _level) < unix_date(end_date) + {_DAY_OFFSET}")
+    asking = in_blocks(spans.select(*keys, "start_date", "end_date").distinct())
+    asking = asking.where(~in_second_half & reaches_second_half)
+    counted = in_blocks(inner).where(in_second_half).selectExpr(*block, "end_date", "1 AS ends", "false AS is_asked")
+    days = counted.union(asking.selectExpr(*block, "end_date", "0", "true")).groupBy(*block, "end_date")
+    earlier = Window.partitionBy(*block).orderBy("end_date").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        days.agg(F.sum("ends").alias("ends"), F.max("is_asked").alias("is_asked"))
+        .withColumn("enclosed", F.sum("ends").over(earlier))
+        .where("is_asked AND enclosed > 0")
+    )
+    found = asking.join(totals, [*block, "end_date"])
+    return found.groupBy(*keys, "start_date", "end_date").agg(F.sum("enclosed").alias("enclosed"))
+
+
 def _first_uncovered_night(keys: Sequence[str]) -> Column:
     """A span's start, or the latest end among the spans of its key that started earlier, whichever is later."""
     earlier = Window.partitionBy(*keys).orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)

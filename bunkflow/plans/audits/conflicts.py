@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bunkflow.functions.dates import has_nights
 from bunkflow.functions.nulls import or_zero
 from bunkflow.operators.joins import join_parent
-from bunkflow.operators.spans import headcounts, join_days_within, without_overlaps
+from bunkflow.operators.spans import count_enclosed, headcounts, without_overlaps
 from bunkflow.operators.summaries import stack
 from bunkflow.plans.lodging import with_room_and_comfort
 from bunkflow.sources.folders import materialize
@@ -58,9 +58,9 @@ def double_booked_seats(spark: SparkSession, source: Source) -> DataFrame:
 
     Gives each distinct such reservation with the number of `rival_clients` and the night of its `first_clash`.
 
-    Reservations are never paired with each other, so the work stays linear on a bed with very many. Each client's
-    reservations of a bed are trimmed to holds that do not overlap. The holds that overlap a reservation are then
-    counted from running totals, and a client with several of them is corrected for by the gaps between those.
+    No pairs are formed, so the work stays linear on a bed with very many reservations. Each client's reservations of a
+    bed are trimmed to holds that do not overlap. The holds that overlap a reservation are counted from running totals,
+    and so are the gaps between one client's holds, which correct for a client who has several.
     """
     bookings = open_tables(spark, source).reservations.where(has_nights())
     holds = without_overlaps(bookings, ["seat_id", "client_id"])
@@ -70,10 +70,12 @@ def double_booked_seats(spark: SparkSession, source: Source) -> DataFrame:
 
     at_start = timeline.select("seat_id", F.col("day").alias("start_date"), "ended_so_far", "first_clash")
     at_end = timeline.select("seat_id", F.col("day").alias("end_date"), "begun_earlier")
-    clashing = join_parent(bookings, at_start, ["seat_id", "start_date"]).where("first_clash < end_date").distinct()
+    clashing = join_parent(bookings, at_start, ["seat_id", "start_date"]).where("first_clash < end_date")
+    clashing = materialize(clashing.distinct())
+    gaps = holds.selectExpr("seat_id", "end_date AS start_date", "next_start AS end_date").dropna()
     counted = join_parent(clashing, at_end, ["seat_id", "end_date"])
-    counted = join_parent(counted, _gaps_inside(clashing.select(_BED_AND_DATES), holds), _BED_AND_DATES, "left")
-    clients = F.col("begun_earlier") - F.col("ended_so_far") - or_zero("gaps")
+    counted = join_parent(counted, count_enclosed(clashing, gaps, ["seat_id"]), _BED_AND_DATES, "left", clashing)
+    clients = F.col("begun_earlier") - F.col("ended_so_far") - or_zero("enclosed")
     return counted.select(*bookings.columns, (clients - 1).alias("rival_clients"), "first_clash")
 
 
@@ -102,14 +104,3 @@ def _timeline(holds: DataFrame, bookings: DataFrame) -> DataFrame:
             F.min(shared_night).over(from_here_on).alias("first_clash"),
         )
     )
-
-
-def _gaps_inside(periods: DataFrame, holds: DataFrame) -> DataFrame:
-    """Per bed and period: how often a client leaves the bed and takes it again, both within the period."""
-    gaps = holds.where(F.isnotnull("next_start")).groupBy("seat_id", F.col("end_date").alias("left_on"), "next_start")
-    return (
-        join_days_within(periods.distinct(), gaps.count(), ["seat_id"], "left_on")
-        .where("left_on > start_date AND next_start < end_date")
-        .groupBy(_BED_AND_DATES)
-        .agg(F.sum("count").alias("gaps"))
-    )

@@ -63,6 +63,7 @@ def test_positions_follow_the_order_without_gaps(spark, size):
 @pytest.mark.parametrize("small_group", [10, 100, 5000])
 def test_preceding_aggregates_equal_a_window_when_groups_span_slices(spark, monkeypatch, small_group):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", small_group)
+    monkeypatch.setattr(skew, "HOT_PARTITION_SHARE", 0)
     group = F.when(F.col("id") % 2 == 0, 50).otherwise(F.col("id") % 97)
     value = F.when(F.col("id") % 5 > 0, F.hash("id") % 1000)
     rows = spark.range(3000).select("id", group.alias("group"), value.alias("value"))
@@ -96,6 +97,16 @@ def test_headcounts_agree_with_counting_night_by_night(random_spans):
     assert counted == Counter(nights_of(tuples(random_spans)))
 
 
+def test_enclosed_spans_are_counted_as_if_every_pair_were_tried(random_spans):
+    around_1970 = {end: F.date_sub(end, 20_260) for end in ("start_date", "end_date")}
+    for rows in (random_spans, random_spans.withColumns(around_1970)):
+        rows = rows.where("start_date <= end_date")
+        listed = tuples(rows)
+        pairs = [(outer, inner) for outer in set(listed) for inner in listed if outer[0] == inner[0]]
+        counted = Counter(outer for outer, inner in pairs if outer[1] < inner[1] and inner[2] < outer[2])
+        assert counted and bag(spans.count_enclosed(rows, rows, ["key"])) == bag([(*s, n) for s, n in counted.items()])
+
+
 def test_the_blocked_range_join_finds_each_pair_once(random_spans):
     events = random_spans.select("key", F.col("start_date").alias("day"))
     plain = random_spans.join(events, "key").where("start_date <= day AND day < end_date")
