@@ -10,7 +10,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
@@ -29,11 +29,13 @@ HALF_LIFE_DAYS = 180
 
 _DAYS_PER_YEAR = 365.25
 
-# Growth and season cannot be told apart in a shorter history, which therefore gets the weekly pattern only.
-_SEASONAL_HISTORY_DAYS = 500
+# Every effect is pulled towards zero with the weight of this many arrivals. That keeps growth and season modest where
+# the history is too short or too scant to tell them apart, and hardly matters where it is not.
+_PRIOR_ARRIVALS = 20
 
-# Every effect is pulled towards zero with the weight of this many arrivals, which tames a scant history.
-_PRIOR_ARRIVALS = 2
+# Days count in full once this share of all arrivals has been seen. The empty days after a stray early date say
+# only that the records had not begun, and so count for next to nothing.
+_RECORDS_BEGIN_SHARE = 0.05
 
 
 def forecast_checkins(
@@ -52,13 +54,14 @@ def forecast_checkins(
     summary, history = materialize_measured(
         _summarize(stays.where(F.col("start_date") < cutoff + timedelta(days=horizon_days)), cutoff),
         days=or_zero(F.datediff(F.lit(cutoff), F.min("past_day"))),
+        arrivals=F.sum(F.when(F.isnotnull("past_day"), F.col("actual"))),
         recent_arrivals=F.sum(F.when(F.isnotnull("past_day"), F.col("recent_arrivals"))),
     )
     hostels = summary.where("hostel_id IS NOT NULL AND day IS NULL").select(
         "hostel_id", "baseline", (F.col("recent_arrivals") / history["recent_arrivals"]).alias("share")
     )
     totals = summary.where("past_day IS NOT NULL").selectExpr("past_day AS day", "actual AS label")
-    chain = _forecast_chain(totals, cutoff, horizon_days, history["days"], history["recent_arrivals"])
+    chain = _forecast_chain(totals, cutoff, horizon_days, history)
     rows = (
         hostels.select("*", F.posexplode(F.lit(chain)).alias("days_ahead", "chain"))
         .withColumn("day", F.date_add(F.lit(cutoff), F.col("days_ahead")))
@@ -88,18 +91,18 @@ def _summarize(stays: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _forecast_chain(
-    totals: DataFrame, cutoff: date, horizon_days: int, history_days: int, recent_arrivals: float | None
-) -> list[float]:
-    """The expected arrivals in the whole chain on each day of the horizon."""
-    if not history_days:
+def _forecast_chain(totals: DataFrame, cutoff: date, horizon_days: int, history: dict) -> list[float]:
+    """The expected arrivals in the whole chain on each day of the horizon. It is fitted on one row per day."""
+    if not history["days"]:
         return [0.0] * horizon_days
-    calendar = _calendar(totals.sparkSession, cutoff, history_days, horizon_days)
-    past = calendar.where("offset < 0").join(totals, "day", "left").fillna(0, "label")
-    penalty = _PRIOR_ARRIVALS / max(recent_arrivals, 1)
+    calendar = _calendar(totals.sparkSession, cutoff, history["days"], horizon_days)
+    past = calendar.where("is_past").join(totals, "day", "left").fillna(0, "label")
+    penalty = _PRIOR_ARRIVALS / max(history["recent_arrivals"], 1)
     regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=penalty, tol=1e-4)
-    model = regression.fit(materialize(past.withColumn("weight", _recency(-F.col("offset")))))
-    ahead = model.transform(calendar.where("offset >= 0")).select("offset", "prediction")
+    seen = F.sum("label").over(Window.partitionBy("is_past").orderBy("offset")) / history["arrivals"]
+    weight = _recency(-F.col("offset")) * F.least(seen / _RECORDS_BEGIN_SHARE, F.lit(1)) ** 4
+    model = regression.fit(materialize(past.withColumn("weight", weight)))
+    ahead = model.transform(calendar.where("NOT is_past")).select("offset", "prediction")
     return [prediction for _, prediction in sorted(ahead.collect())]
 
 
@@ -107,15 +110,14 @@ def _calendar(spark: SparkSession, cutoff: date, history_days: int, horizon_days
     """Every `day` of the history and the horizon, with its `offset` from the cutoff and its `features`."""
     years = F.col("offset") / _DAYS_PER_YEAR
     features = {f"weekday_{day}": (F.weekday("day") == day).cast("double") for day in range(1, 7)}
-    if history_days >= _SEASONAL_HISTORY_DAYS:
-        features["growth"] = years
-        for cycles in (1, 2):
-            features[f"sine_{cycles}"] = F.sin(2 * math.pi * cycles * years)
-            features[f"cosine_{cycles}"] = F.cos(2 * math.pi * cycles * years)
+    features["growth"] = years
+    for cycles in (1, 2):
+        features[f"sine_{cycles}"] = F.sin(2 * math.pi * cycles * years)
+        features[f"cosine_{cycles}"] = F.cos(2 * math.pi * cycles * years)
     days = spark.range(-history_days, horizon_days, numPartitions=1).select(F.col("id").cast("int").alias("offset"))
     described = days.withColumn("day", F.date_add(F.lit(cutoff), F.col("offset"))).withColumns(features)
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
-    return assembled.select("offset", "day", "features")
+    return assembled.selectExpr("offset", "offset < 0 AS is_past", "day", "features")
 
 
 def _recency(age_in_days: Column) -> Column:

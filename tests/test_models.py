@@ -95,6 +95,17 @@ def test_a_scant_history_gives_a_modest_forecast(spark, make_source, days_ago):
     assert len(rows) == 28 and all(0 <= forecast <= 3 for *_, forecast in rows)
 
 
+def test_a_stray_early_stay_neither_lowers_the_forecast_nor_makes_it_jump(spark, make_source):
+    def forecasts(stray_days_ago):
+        days_ago = [stray_days_ago, *list(range(1, 61)) * 5]
+        stays = [(n, 1, 1, FORECAST_CUTOFF - timedelta(days=ago), None) for n, ago in enumerate(days_ago)]
+        rows = forecast_checkins(spark, make_source(**one_of_everything(accommodation=stays)))
+        return [forecast for *_, forecast in sorted(tuples(rows))]
+
+    sooner, later = forecasts(500), forecasts(499)
+    assert sooner == pytest.approx(later, rel=0.01) and sooner == pytest.approx([5] * 28, rel=0.05)
+
+
 def test_segments_are_tight_and_their_scaling_and_centres_are_stored(spark, on_each_source, sample, empty):
     def check(source):
         store = Store(spark)
