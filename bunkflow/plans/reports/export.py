@@ -8,7 +8,7 @@ from bunkflow.defaults import NOW
 from bunkflow.operators.parallel import for_each
 from bunkflow.operators.summaries import row_counts
 from bunkflow.plans.reports import lookups, overviews
-from bunkflow.sources.store import Store
+from bunkflow.sources.store import FORMAT_OPTIONS, Store
 from bunkflow.sources.tables import Source, open_tables
 
 
@@ -22,7 +22,8 @@ def export_reports(
 ) -> DataFrame:
     """Run all eleven reports on one state of the tables, publish each as JSON Lines, and count what was published.
 
-    The files of a sorted report, taken by name, hold its rows in order. A rerun replaces the earlier export.
+    Each report is a plain folder under its own name, which holds only the latest run's files. Those of a sorted report,
+    taken by name, hold its rows in order.
     """
     tables = open_tables(spark, source)
     reports = {
@@ -39,5 +40,9 @@ def export_reports(
         "reservations_per_client": overviews.reservations_per_client(spark, tables),
     }
     store = Store(spark, target)
-    published = for_each(spark, reports, lambda name: store.table(name, file_format="json").replace(reports[name]))
-    return row_counts("report", published)
+
+    def published(name: str) -> DataFrame:
+        folder = store.export(name, reports[name])
+        return spark.read.schema(reports[name].schema).options(**FORMAT_OPTIONS["json"]).json(folder)
+
+    return row_counts("report", for_each(spark, reports, published))

@@ -56,16 +56,17 @@ def update_by_key(
 ) -> DataFrame:
     """Set a table's editable column from the logged PUT requests, the last one per key winning.
 
-    Returns every row, with `updated` telling whether a request set it.
+    Returns every row, with `updated` telling whether a request set it. The stored table has no such column.
     """
     spec = changeable_spec(table)
     if spec.editable is None or moves_start_date(spec):
         raise SchemaError(f"no request sets a column of {table}")
     tables = open_tables(spark, source)
     sent = as_table_columns(spec, [*spec.key, spec.editable])
-    updates = usable(_parsed(tables, "PUT", table)).select(*sent, *TURN_ORDER)
+    updates = materialize(usable(_parsed(tables, "PUT", table)).select(*sent, *TURN_ORDER))
     updated = update_column(tables[table], updates, spec.key, spec.editable, TURN_ORDER)
-    return Store(spark, target).publish(table, updated)
+    Store(spark, target).operational(table).replace(updated.drop("updated"))
+    return updated
 
 
 def update_by_composite_key(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -78,14 +79,16 @@ def shift_start_date(
 ) -> DataFrame:
     """Move the start of reservations or stays one day earlier per logged date change, whatever date it sends.
 
-    Returns every row, with `days_shifted`.
+    Returns every row, with `days_shifted`. The stored table has no such column.
     """
     spec = changeable_spec(table)
     if not moves_start_date(spec):
         raise SchemaError(f"no request moves the start of {table}")
     tables = open_tables(spark, source)
-    shifted = move_earlier(tables[table], usable(_parsed(tables, "PUT", table)), spec.key, spec.editable)
-    return Store(spark, target).publish(table, shifted)
+    shifts = materialize(usable(_parsed(tables, "PUT", table)).select(*spec.key))
+    shifted = move_earlier(tables[table], shifts, spec.key, spec.editable)
+    Store(spark, target).operational(table).replace(shifted.drop("days_shifted"))
+    return shifted
 
 
 def delete_by_key(

@@ -6,7 +6,6 @@ import pytest
 
 from bunkflow.plans.reports import lookups, overviews, sql
 from bunkflow.plans.reports.export import export_reports
-from bunkflow.sources.store import Store
 from tests.building import day, one_of_everything
 from tests.comparing import assert_matches_sql, bag, job_name, tuples
 
@@ -66,8 +65,7 @@ def test_genders_are_compared_at_ten_characters(spark, make_source):
 
 def test_exported_files_keep_order_and_nulls_and_replace_earlier_ones(spark, sample, odd, target, many_partitions):
     def exported(name):
-        (folder,) = Store(spark, target).table(name).current_paths()
-        parts = sorted(Path(folder).glob("part-*"))
+        parts = sorted(Path(target, name).rglob("part-*"))
         return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
     export_reports(spark, sample, target)
@@ -79,3 +77,4 @@ def test_exported_files_keep_order_and_nulls_and_replace_earlier_ones(spark, sam
         counts = [row[measure] for row in exported(name)]
         assert counts == sorted(counts, reverse=True)
     assert bag(exported("clients_by_gender")) == bag(overviews.clients_by_gender(spark, odd, "Male"))
+    assert spark.read.json(f"{target}/clients_by_gender").count() == len(exported("clients_by_gender"))

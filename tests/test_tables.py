@@ -55,7 +55,7 @@ def test_a_batch_of_changes_equals_serving_them_one_by_one(spark, odd, target, j
     def check(table):
         job(spark, odd, target, table=table)
         expected = brute_force.replayed(CHANGEABLE[table], source_rows(odd, table), log)
-        assert bag(open_tables(spark, target)[table]) == expected, table
+        assert bag(Store(spark, target).table(table).read()) == expected, table
 
     for_each(spark, tables, check)
 
