@@ -17,18 +17,20 @@ def read_payload(payload: str, fields: Mapping[str, str]) -> Column:
     """A struct of what a payload holds for some fields, which are given with their types; null without a payload.
 
     It has `is_object`, each field's `typed_value`, and `<field>_sent_null`: true for an explicit null, false for any
-    other value, and null if the field is absent.
+    other value, and null if the field is absent. Presence is read from the object's keys, because some valid JSON, such
+    as an object that repeats a key, makes no variant.
     """
 
-    def contents(body: Column) -> Column:
-        members = [body.isNotNull().alias("is_object")]
+    def contents(parsed: Column) -> Column:
+        members = [parsed["body"].isNotNull().alias("is_object")]
         for name, data_type in fields.items():
-            sent = body[name]
+            sent, is_present = parsed["body"][name], parsed["body"].isNotNull() & F.array_contains(parsed["keys"], name)
             members.append(typed_value(sent, data_type).alias(name))
-            members.append(F.when(sent.isNotNull(), F.is_variant_null(sent)).alias(f"{name}_sent_null"))
+            members.append(F.when(is_present, F.is_variant_null(sent)).alias(f"{name}_sent_null"))
         return F.struct(*members)
 
-    return F.when(F.isnotnull(payload), _using(json_object(payload, fields), contents))
+    parsed = F.struct(json_object(payload, fields).alias("body"), F.json_object_keys(payload).alias("keys"))
+    return F.when(F.isnotnull(payload), _using(parsed, contents))
 
 
 def json_object(payload: str, fields: Iterable[str]) -> Column:

@@ -10,8 +10,9 @@ from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.differences import merge_differences, surplus_rows
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import stack, tally
-from bunkflow.plans.documents.migration import collection, documents_of
+from bunkflow.plans.documents.migration import built_if_missing, collection, documents_of
 from bunkflow.plans.requests.merging import LiveTable
+from bunkflow.plans.requests.parsing import usable
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, Tables, open_tables
@@ -25,19 +26,24 @@ def refresh_stay_documents(
 ) -> DataFrame:
     """Merge the logged changes to stays and service lines into the stored stay documents, and list those that changed.
 
-    Only the documents of the stays that requests name are built again. A second refresh finds nothing to do.
+    Only the documents of the stays that new requests name are built again, and a second refresh finds nothing to do.
+    A collection that has been written anew since the last refresh gets all requests again.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
     live = {name: LiveTable(store, name, tables[name]) for name in ("accommodation", "service_accommodation")}
     stored, _ = together(
         spark,
-        lambda: _built_if_missing(store, "accommodation", tables, now),
+        lambda: built_if_missing(store, "accommodation", tables, now),
         lambda: for_each(spark, live, lambda name: live[name].merge(tables.requests)),
     )
-    touched = stack(table.touched_keys() for table in live.values())
-    affected = for_each(spark, live, lambda name: materialize(keep_keys(live[name].read(), touched, _STAY)))
-    new = documents_of("accommodation", tables.replacing(**affected), now)
-    changes = merge_differences(collection(store, "accommodation"), keep_keys(stored, touched, _STAY), new, _STAY)
+    documents = collection(store, "accommodation")
+    reader = f"documents_{max(version.number for version in documents.history() if version.kind == 'full')}"
+    of_stays, of_lines = (table.journal.unread_by(reader) for table in live.values())
+    with of_stays as stay_requests, of_lines as line_requests:
+        touched = materialize(usable(stack([stay_requests, line_requests])).select(_STAY).distinct())
+        affected = for_each(spark, live, lambda name: materialize(live[name].rows_of(touched)))
+        new = documents_of("accommodation", tables.replacing(**affected), now)
+        changes = merge_differences(documents, keep_keys(stored, touched, _STAY), new, _STAY)
     return changes.select(*_STAY, "change_type", "client_id", "dates", "pricing")
 
 
@@ -49,7 +55,7 @@ def audit_documents(spark: SparkSession, source: Source, target: str | None = No
     """
     tables, store = open_tables(spark, source), Store(spark, target)
     names = ("hostel", "employee", "client", "reservation", "accommodation")
-    documents = for_each(spark, names, lambda name: _built_if_missing(store, name, tables, now))
+    documents = for_each(spark, names, lambda name: built_if_missing(store, name, tables, now))
 
     def compared(name: str, recovered: DataFrame) -> DataFrame:
         differences = surplus_rows(tables[name].select(recovered.columns), recovered)
@@ -59,11 +65,6 @@ def audit_documents(spark: SparkSession, source: Source, target: str | None = No
     return tally("table_name", {name: compared(name, rows) for name, rows in _table_rows(documents).items()})
 
 
-def _built_if_missing(store: Store, name: str, tables: Tables, now: datetime) -> DataFrame:
-    stored = collection(store, name)
-    return stored.read() if stored.exists() else stored.replace(documents_of(name, tables, now))
-
-
 def _table_rows(documents: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The rows of each operational table that the collections hold, with as many of its columns as they keep."""
     hostels, stays = documents["hostel"], documents["accommodation"]

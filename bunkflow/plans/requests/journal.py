@@ -1,0 +1,43 @@
+"""Keeping the change requests on a table, so that jobs can take the log in batches and in any order."""
+
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame
+
+from bunkflow.operators.batches import delete_keys, keep_keys
+from bunkflow.plans.requests.parsing import in_payload, parse_changes, usable
+from bunkflow.sources.folders import materialize
+from bunkflow.sources.schemas import REQUEST_LOG, changeable_spec
+from bunkflow.sources.store import Store
+
+
+class Journal:
+    """The parsed change requests on one table, each once, in buckets by the id that they name."""
+
+    def __init__(self, store: Store, name: str):
+        spec = changeable_spec(name)
+        self.name = name
+        self.key = [spec.shared_name(column) for column in spec.key]
+        sent = {column: data_type for column, data_type in spec.columns.items() if in_payload(spec, column)}
+        columns = {**REQUEST_LOG.columns, **sent, "status": "string", "problem": "string"}
+        self.table = store.bucketed(f"{name}_journal", ", ".join(map(" ".join, columns.items())), self.key[-1])
+
+    def record(self, log: DataFrame) -> None:
+        """Add the changes in a raw log that the journal has not seen."""
+        changes = parse_changes(log, self.name)
+        if self.table.exists():
+            changes = materialize(changes)
+            seen = keep_keys(self._near(changes).select("request_id"), changes, ["request_id"])
+            changes = delete_keys(changes, seen, ["request_id"])
+        self.table.append(changes)
+
+    def unread_by(self, reader: str) -> AbstractContextManager[DataFrame]:
+        """The requests that a named reader has not yet applied. They count as applied when its block ends well."""
+        return self.table.unread_by(reader)
+
+    def history_of(self, requests: DataFrame) -> DataFrame:
+        """All usable requests for the keys that some requests name."""
+        return materialize(keep_keys(usable(self._near(requests)), requests, self.key).drop("payload").distinct())
+
+    def _near(self, requests: DataFrame) -> DataFrame:
+        return self.table.read(self.table.partitions_of(requests))

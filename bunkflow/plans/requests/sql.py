@@ -107,6 +107,7 @@ FROM states QUALIFY turn = max(turn) OVER (PARTITION BY id) AND present
 
 def _request_effects(spec: TableSpec) -> str:
     request_key = [spec.shared_name(column) for column in spec.key]
+    has_put = spec.editable is not None
     adds = f"CAST(verb = 'POST' AND has_body AND {'held = 0' if spec.has_id else 'true'} AS INTEGER)"
     return f"""
     WITH RECURSIVE steps AS (
@@ -122,7 +123,7 @@ def _request_effects(spec: TableSpec) -> str:
         FROM (SELECT DISTINCT subject FROM steps) LEFT JOIN held_before USING (subject)
         UNION ALL
         SELECT s.subject, q.turn, if(verb = 'DELETE', 0, held + {adds}),
-               {adds}, if(verb = 'DELETE', held, 0), CAST(verb = 'PUT' AND held > 0 AS INTEGER)
+               {adds}, if(verb = 'DELETE', held, 0), CAST(verb = 'PUT' AND held > 0 AND {has_put} AS INTEGER)
         FROM states s JOIN steps q ON q.subject = s.subject AND q.turn = s.turn + 1
     ), totals AS (
         SELECT '{spec.name}' AS table_name, (SELECT count(*) FROM {spec.name}) AS rows_before,

@@ -42,7 +42,7 @@ def stay_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
             "total_cost": F.col("base_price") + F.col("total_service_cost"),
         }
     )
-    return _fact("fact_accommodation", _with_period(billed.where(F.isnotnull("seat_key"))))
+    return _fact("fact_accommodation", with_period(billed.where(F.isnotnull("seat_key"))))
 
 
 def with_guest_and_bed(
@@ -69,24 +69,36 @@ def with_guest_and_bed(
 
 
 def reservation_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """One row per reservation, identical ones included. The source records no cancellations."""
+    """One row per reservation, identical ones included. Only `record_cancellations` ever cancels one."""
     bookings = with_conversion(tables.reservations, tables.stays).select(
         *tables.reservations.columns, F.col("converted").alias("is_converted_to_accommodation")
     )
     keyed = with_key_per_copy(bookings, "reservation_key")
+    rows = with_period(with_reservation_parents(keyed, warehouse, origin=tables.reservations))
+    uncancelled = {"is_cancelled": F.lit(False), "cancelled_at": F.lit(None).cast("timestamp_ntz")}
+    return _fact("fact_reservation", rows.withColumns(uncancelled))
+
+
+def with_reservation_parents(bookings: DataFrame, warehouse: Warehouse, origin: DataFrame) -> DataFrame:
+    """The bookings whose client and bed are in the warehouse, with the keys of those and of the room and hostel."""
     seats = join_parent(warehouse.keys("dim_seat", "room_id"), _rooms_and_hostels(warehouse), "room_id")
-    rows = join_parent(keyed, warehouse.keys("dim_client"), "client_id", origin=tables.reservations)
-    rows = join_parent(rows, seats, "seat_id", origin=tables.reservations)
-    return _fact("fact_reservation", _with_period(rows).withColumn("is_cancelled", F.lit(False)))
+    rows = join_parent(bookings, warehouse.keys("dim_client"), "client_id", origin=origin)
+    return join_parent(rows, seats, "seat_id", origin=origin)
 
 
-def service_usage_rows(tables: Tables, warehouse: Warehouse, keys_after: int = 0) -> DataFrame:
-    """One row per priced service line of a stay in the stay fact, dated by that stay and whatever the price's dates."""
+def service_usage_rows(
+    tables: Tables, warehouse: Warehouse, keys_after: int = 0, stay_facts: DataFrame | None = None
+) -> DataFrame:
+    """One row per priced service line of a stay in the stay fact, dated by that stay and whatever the price's dates.
+
+    `stay_facts` may narrow the stay fact down to the rows that the lines can need.
+    """
+    stay_facts = warehouse["fact_accommodation"] if stay_facts is None else stay_facts
     prices = with_price(tables.services, tables).select("service_id", "unit_price")
     services = warehouse.keys("dim_service").join(prices, "service_id")
     lines = with_key_per_copy(tables.service_lines, "service_usage_key", keys_after)
     # The stay fact already holds the client dimension's key, which saves a join on the skewed client id.
-    stays = warehouse["fact_accommodation"].select("accommodation_id", *COLUMNS_FROM_STAY)
+    stays = stay_facts.select("accommodation_id", *COLUMNS_FROM_STAY)
     lines = join_parent(lines, stays, "accommodation_id", origin=tables.service_lines)
     lines = join_parent(lines, services, "service_id", origin=tables.service_lines)
     return _fact("fact_service_usage", lines.withColumns({"quantity": F.col("cnt"), "total_price": line_cost()}))
@@ -101,7 +113,8 @@ def _rooms_and_hostels(warehouse: Warehouse) -> DataFrame:
     return join_parent(warehouse.keys("dim_room", "hostel_id", "comfort_id"), warehouse.keys("dim_hostel"), "hostel_id")
 
 
-def _with_period(rows: DataFrame) -> DataFrame:
+def with_period(rows: DataFrame) -> DataFrame:
+    """Add the date keys and the length that a fact derives from `start_date` and `end_date`."""
     start = date_key("start_date")
     return rows.withColumns(
         {"date_key": start, "start_date_key": start, "end_date_key": date_key("end_date"), "duration_days": nights()}

@@ -1,8 +1,9 @@
 """Keeping the warehouse up to date with the request log, without reloading it.
 
 Only the rows that differ are written, rows that remain keep their keys, and a second refresh finds nothing to do. Of
-the facts, only the rows that a changed stay can affect are computed again. They take their keys from the dimensions as
-stored, so refresh those first if the log has new clients, rooms or beds.
+the facts, only the rows that a newly changed stay can affect are computed again. They take their keys from the
+dimensions as stored, so a stay with a new client, room or bed waits until those have been refreshed. The log may come
+whole or in batches, in any order, with the same source tables each time.
 """
 
 from collections.abc import Sequence
@@ -20,16 +21,16 @@ from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import stack, tally
 from bunkflow.plans.lodging import with_conversion
-from bunkflow.plans.requests.merging import LiveTable, store_replayed
-from bunkflow.plans.requests.parsing import parse_changes
-from bunkflow.plans.requests.replay import sequence_requests
+from bunkflow.plans.requests.merging import LiveTable
+from bunkflow.plans.requests.parsing import usable
 from bunkflow.plans.warehouse.facts import COLUMNS_FROM_STAY, service_usage_rows, stay_rows
 from bunkflow.plans.warehouse.loading import load_tables, table_rows
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.folders import materialize
+from bunkflow.sources.store import StoredTable
 from bunkflow.sources.tables import Source, Tables, open_tables
 
-_STAY = ["accommodation_id"]
+_STAY, _STAY_SCHEMA = ["accommodation_id"], "accommodation_id bigint"
 
 # The dimensions that requests can change, and the operational table behind each.
 _SOURCE_OF = {
@@ -83,16 +84,16 @@ def refresh_dimensions(
     """Bring the stored dimensions in line with the request log and with `now`, and count the new and changed rows.
 
     Changed values, ages and bed states are overwritten, and effective dates stay. Clients are only added, since
-    `merge_client_history` keeps their versions. Nothing is removed, because facts may hold its key.
+    `merge_client_history` keeps their versions. Nothing is removed, because facts may hold its key: a row that a
+    request deletes stays as the refresh before left it.
     """
     warehouse, tables = Warehouse(spark, target), open_tables(spark, source)
-    before = {name: tables[name] for name in _SOURCE_OF.values()}
-    sequenced, _ = together(
+    copies = [LiveTable(warehouse.store, name, tables[name]) for name in _SOURCE_OF.values()]
+    together(
         spark,
-        lambda: sequence_requests(materialize(parse_changes(tables.requests, *before)), before),
+        lambda: for_each(spark, copies, lambda copy: copy.merge(tables.requests)),
         lambda: load_tables(warehouse, tables, now, _SOURCE_OF),
     )
-    store_replayed(warehouse.store, before, sequenced)
     after = _behind_dimensions(warehouse, tables)
 
     def refreshed(name: str) -> DataFrame:
@@ -123,41 +124,58 @@ def _merge_log(warehouse: Warehouse, tables: Tables, now: datetime, facts: Seque
 
 
 def _refresh_stays(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
-    touched = stays.touched_keys()
-    current = materialize(keep_keys(stays.read(), touched, _STAY))
-    affected = tables.replacing(
-        accommodation=current,
-        reservation=keep_keys(tables.reservations, current, ["client_id", "start_date"]),
-        service_accommodation=keep_keys(tables.service_lines, current, _STAY),
-    )
-    old = keep_keys(warehouse["fact_accommodation"], touched, _STAY)
-    return _merge_fact(warehouse, "fact_accommodation", old, stay_rows(affected, warehouse), *_STAY)
+    waiting = warehouse.store.table("stays_awaiting_dimensions", _STAY_SCHEMA)
+    with stays.journal.unread_by("fact_accommodation") as requests:
+        due = usable(requests).select(_STAY).union(waiting.read_or_empty()).distinct()
+        touched = _refreshed_stays(warehouse).append(due)
+        current = materialize(stays.rows_of(touched))
+        affected = tables.replacing(
+            accommodation=current,
+            client_registration_card=keep_keys(
+                tables["client_registration_card"], current.selectExpr("client_id AS id"), ["id"]
+            ),
+            reservation=keep_keys(tables.reservations, current, ["client_id", "start_date"]),
+            service_accommodation=keep_keys(tables.service_lines, current, _STAY),
+        )
+        old = keep_keys(warehouse["fact_accommodation"], touched, _STAY)
+        new = materialize(stay_rows(affected, warehouse))
+        changes = _merge_fact(warehouse, "fact_accommodation", old, new, *_STAY)
+        waiting.replace(delete_keys(current.select(_STAY), new, _STAY))
+    return changes
 
 
 def _refresh_service_usage(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
-    usage, touched = warehouse["fact_service_usage"], stays.touched_keys()
-    old = materialize(keep_keys(usage, touched, _STAY))
-    refreshed_stays = warehouse["fact_accommodation"].select(*_STAY, *COLUMNS_FROM_STAY)
-    remaining = join_parent(old.drop(*COLUMNS_FROM_STAY), refreshed_stays, _STAY)
-    unloaded = delete_keys(keep_keys(tables.service_lines, touched, _STAY), old, _STAY)
-    added = service_usage_rows(
-        tables.replacing(service_accommodation=materialize(unloaded)),
-        warehouse,
-        keys_after=greatest_key(usage, "service_usage_key"),
-    )
-    return _merge_fact(warehouse, "fact_service_usage", old, stack([remaining, added]))
+    usage = warehouse["fact_service_usage"]
+    with _refreshed_stays(warehouse).unread_by("fact_service_usage") as touched:
+        old = materialize(keep_keys(usage, touched, _STAY))
+        stay_facts = materialize(keep_keys(warehouse["fact_accommodation"], touched, _STAY))
+        remaining = join_parent(old.drop(*COLUMNS_FROM_STAY), stay_facts.select(*_STAY, *COLUMNS_FROM_STAY), _STAY)
+        unloaded = delete_keys(keep_keys(tables.service_lines, touched, _STAY), old, _STAY)
+        added = service_usage_rows(
+            tables.replacing(service_accommodation=materialize(unloaded)),
+            warehouse,
+            keys_after=greatest_key(usage, "service_usage_key"),
+            stay_facts=stay_facts,
+        )
+        return _merge_fact(warehouse, "fact_service_usage", old, stack([remaining, added]))
 
 
 def _refresh_conversions(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
-    # A stay may have belonged to its first client or to that of any POST since.
-    clients = stack([keep_keys(tables.stays, stays.touched_keys(), _STAY), stays.journal.read()])
-    clients = materialize(clients.select("client_id").distinct())
-    old = keep_keys(warehouse["fact_reservation"], clients, ["client_id"])
-    # Date keys sort like the dates they stand for.
-    bookings = old.withColumns({"start_date": F.col("start_date_key"), "end_date": F.col("end_date_key")})
-    arrivals = keep_keys(stays.read(), clients, ["client_id"]).withColumn("start_date", date_key("start_date"))
-    new = with_conversion(bookings, arrivals).withColumn("is_converted_to_accommodation", F.col("converted"))
-    return _merge_fact(warehouse, "fact_reservation", old, new)
+    with stays.journal.unread_by("fact_reservation") as requests:
+        # A stay may have belonged to its first client or to that of any POST since.
+        history = stays.journal.history_of(usable(requests))
+        clients = materialize(stack([keep_keys(tables.stays, history, _STAY), history]).select("client_id").distinct())
+        old = keep_keys(warehouse["fact_reservation"], clients, ["client_id"])
+        # Date keys sort like the dates they stand for.
+        bookings = old.withColumns({"start_date": F.col("start_date_key"), "end_date": F.col("end_date_key")})
+        arrivals = keep_keys(stays.read(), clients, ["client_id"]).withColumn("start_date", date_key("start_date"))
+        new = with_conversion(bookings, arrivals).withColumn("is_converted_to_accommodation", F.col("converted"))
+        return _merge_fact(warehouse, "fact_reservation", old, new)
+
+
+def _refreshed_stays(warehouse: Warehouse) -> StoredTable:
+    """The stays whose fact rows were computed again, refresh by refresh, for their service usage to follow."""
+    return warehouse.store.table("refreshed_stays", _STAY_SCHEMA)
 
 
 def _merge_fact(warehouse: Warehouse, fact: str, old: DataFrame, new: DataFrame, *ids: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stored tables with a row per client, stay, reservation or bed, kept current batch by batch.
 
-These grow with the data and never expire, so the stored table itself is the state. Each batch reads the rows it
-touches, and writes only those back.
+These grow with the data and never expire, so the stored table itself is the state. It is kept in buckets by id. A batch
+opens only the buckets of its ids, shuffles only the rows that it touches, and writes only those back.
 """
 
 from datetime import datetime
@@ -15,10 +15,10 @@ from bunkflow.functions.money import line_cost
 from bunkflow.functions.nulls import first_missing, or_zero
 from bunkflow.functions.rules import seat_status
 from bunkflow.operators.batches import keep_keys
-from bunkflow.operators.joins import join_parent, marked
+from bunkflow.operators.joins import join_catalogue, look_up_parents, marked
 from bunkflow.operators.parallel import together
 from bunkflow.operators.summaries import stack
-from bunkflow.plans.lodging import with_conversion, with_price, with_room_and_comfort
+from bunkflow.plans.lodging import look_up_room_and_comfort, with_conversion, with_price
 from bunkflow.plans.requests.merging import LiveTable
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.schemas import OPERATIONAL
@@ -27,6 +27,7 @@ from bunkflow.sources.tables import Tables, open_tables, stream_table
 from bunkflow.streaming.runner import catch_up
 
 _BILL_SCHEMA = "accommodation_id bigint, line_count bigint, service_cost bigint, total_cost bigint"
+_BED_SCHEMA = "seat_id bigint, room_id bigint"
 _STAY = ["accommodation_id"]
 _RESERVATION = list(OPERATIONAL["reservation"].columns)
 _MATCH_SCHEMA = f"{OPERATIONAL['reservation'].schema}, arrival_date date, accommodation_id bigint"
@@ -55,7 +56,7 @@ def stream_stay_bills(
     `unbillable_lines` with the reason.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    bills, unbillable = store.table("stay_bills", _BILL_SCHEMA), store.table("unbillable_lines")
+    bills, unbillable = store.bucketed("stay_bills", _BILL_SCHEMA, "accommodation_id"), store.table("unbillable_lines")
 
     def add_to_bills(lines: DataFrame, batch: str) -> None:
         judged = materialize(_judged_lines(lines, tables))
@@ -64,9 +65,9 @@ def stream_stay_bills(
             .groupBy("accommodation_id", "room_id")
             .agg(F.count("*").alias("new_lines"), F.sum(line_cost()).alias("new_cost"))
         )
-        so_far = keep_keys(bills.read_or_empty(), judged, _STAY)
+        so_far = keep_keys(bills.read_or_empty(bills.partitions_of(judged)), judged, _STAY)
         service_cost = or_zero("service_cost") + F.col("new_cost")
-        updated = with_room_and_comfort(added.join(so_far, "accommodation_id", "left"), tables, "left").select(
+        updated = look_up_room_and_comfort(added.join(so_far, "accommodation_id", "left"), tables, "left").select(
             "accommodation_id",
             (or_zero("line_count") + F.col("new_lines")).alias("line_count"),
             service_cost.alias("service_cost"),
@@ -92,7 +93,7 @@ def stream_reservation_conversion(
     store = Store(spark, target)
     bookings = store.table("seen_reservations", OPERATIONAL["reservation"].schema)
     arrivals = store.table("seen_arrivals")
-    matches = store.table("converted_reservations", _MATCH_SCHEMA)
+    matches = store.bucketed("converted_reservations", _MATCH_SCHEMA, "seat_id")
 
     def match(rows: DataFrame, batch: str) -> None:
         booked = rows.where("seat_id IS NOT NULL AND start_date <= end_date").select(_RESERVATION)
@@ -104,7 +105,7 @@ def stream_reservation_conversion(
         found = _new_matches(new_bookings, new_arrivals, earlier_bookings, arrivals.read())
         if matches.exists():
             found = materialize(found)
-            found = found.union(keep_keys(matches.read(), found, _RESERVATION))
+            found = found.union(keep_keys(matches.read(matches.partitions_of(found)), found, _RESERVATION))
         earliest = found.groupBy(_RESERVATION).agg(F.min(F.struct("arrival_date", "accommodation_id")).alias("stay"))
         matches.merge(earliest.select(*_RESERVATION, "stay.*"), _RESERVATION)
 
@@ -120,24 +121,29 @@ def stream_seat_status(
     A board describes one moment, so a different `now` needs a target of its own.
     """
     store = Store(spark, target)
-    board = store.table("seat_board", "seat_id bigint, room_id bigint, status string, taken_until date")
-    empty_beds = {"status": F.lit("available"), "taken_until": F.lit(None).cast("date")}
-    board.create_if_missing(open_tables(spark, source).seats.withColumns(empty_beds))
+    board = store.bucketed("seat_board", f"{_BED_SCHEMA}, status string, taken_until date", "seat_id")
+    beds_by_room = store.bucketed("beds_by_room", _BED_SCHEMA, "room_id")
+    seats = open_tables(spark, source).seats
+    empty_beds = seats.withColumns({"status": F.lit("available"), "taken_until": F.lit(None).cast("date")})
+    together(spark, lambda: board.create_if_missing(empty_beds), lambda: beds_by_room.create_if_missing(seats))
 
     def mark_taken(rows: DataFrame, _: str) -> None:
-        stored = board.read()
-        rooms = rows.groupBy("room_id").agg(F.max("end_date").alias("occupied_until"))
-        beds = rows.groupBy("seat_id").agg(F.max("end_date").alias("reserved_until"))
+        claims = materialize(rows.groupBy("room_id", "seat_id").agg(F.max("end_date").alias("until")))
+        rooms = claims.selectExpr("room_id", "until AS occupied_until").dropna()
+        in_rooms = beds_by_room.read(beds_by_room.partitions_of(rooms))
+        reserved = claims.selectExpr("seat_id", "until AS reserved_until").dropna()
+        news = materialize(
+            stack([join_catalogue(in_rooms, rooms, "room_id"), reserved])
+            .groupBy("seat_id")
+            .agg(*(F.max(column).alias(column) for column in ("occupied_until", "reserved_until")))
+        )
+        stored = keep_keys(board.read(board.partitions_of(news)), news, ["seat_id"])
         occupied = F.isnotnull("occupied_until") | (F.col("status") == "occupied")
-        taken = (
-            join_parent(stored.join(beds, "seat_id", "left"), rooms, "room_id", "left", origin=stored)
-            .where("occupied_until IS NOT NULL OR reserved_until IS NOT NULL")
-            .select(
-                "seat_id",
-                "room_id",
-                seat_status(occupied, F.isnotnull("reserved_until")).alias("status"),
-                F.greatest("taken_until", "occupied_until", "reserved_until").alias("taken_until"),
-            )
+        taken = stored.join(news, "seat_id").select(
+            "seat_id",
+            "room_id",
+            seat_status(occupied, F.isnotnull("reserved_until")).alias("status"),
+            F.greatest("taken_until", "occupied_until", "reserved_until").alias("taken_until"),
         )
         board.merge(taken, ["seat_id"])
 
@@ -169,7 +175,8 @@ def _new_matches(
 
 def _judged_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     """Service lines with their `unit_price`, their stay's `room_id`, and the `reason` they cannot be billed, if any."""
-    rows = join_parent(lines, marked(tables.stays, "has_stay"), "accommodation_id", "left")
-    rows = with_price(join_parent(rows, tables.services, "service_id", "left", origin=lines), tables, "left")
+    stays = marked(tables.stays.select("accommodation_id", "room_id"), "has_stay")
+    rows = look_up_parents(lines, stays, "accommodation_id", "left")
+    rows = with_price(look_up_parents(rows, tables.services, "service_id", "left"), tables, "left")
     needs = {"no_stay": "has_stay", "no_price": "unit_price", "no_quantity": "cnt"}
     return rows.select(*lines.columns, "unit_price", "room_id", first_missing(needs).alias("reason"))
