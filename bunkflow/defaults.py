@@ -13,6 +13,20 @@ NOW = datetime(2025, 6, 15, 12, 0, 0)
 CALENDAR_START = date(1995, 1, 1)
 CALENDAR_END = date(2025, 12, 31)
 
+# The public holidays that the calendar marks.
+HOLIDAYS = (
+    date(2025, 1, 1),
+    date(2025, 1, 7),
+    date(2025, 2, 23),
+    date(2025, 3, 8),
+    date(2025, 5, 1),
+    date(2025, 5, 9),
+    date(2025, 6, 12),
+    date(2025, 9, 1),
+    date(2025, 11, 4),
+    date(2025, 12, 31),
+)
+
 # Models learn from what happened before this day and are measured on the rest.
 TRAINING_CUTOFF = date(2024, 7, 1)
 

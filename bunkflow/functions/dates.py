@@ -1,6 +1,6 @@
 """Date expressions. None of them depends on the session's time zone."""
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,16 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_key(key: str) -> Column:
+    """The date that a `date_key` stands for."""
+    return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
+
+
+def day_number(day: date) -> int:
+    """The days since 1970-01-01. Unlike a date literal, it reaches Spark unchanged however remote the date is."""
+    return (day - date(1970, 1, 1)).days
+
+
 def at_midnight(day: str) -> Column:
     """A date column as a timestamp without zone, under the same name."""
     return F.col(day).cast("timestamp_ntz").alias(day)

@@ -1,0 +1,40 @@
+"""Keeping the warehouse's calendar wide enough for its facts."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bunkflow.defaults import CALENDAR_END, CALENDAR_START, HOLIDAYS
+from bunkflow.operators.summaries import stack
+from bunkflow.plans.warehouse.dimensions import Calendar, calendar_rows
+from bunkflow.plans.warehouse.model import Warehouse
+from bunkflow.sources.tables import Source, open_tables
+
+
+def extend_calendar(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+    holidays: Sequence[date] = HOLIDAYS,
+) -> DataFrame:
+    """Widen the stored calendar, without gaps, to the given range and to every date of every stay and reservation.
+
+    The calendar never shrinks. Exactly the given `holidays` are marked, on stored and new days alike. Only the days
+    that are new or changed are written, so a second run writes nothing. Returns the calendar as stored.
+    """
+    tables, table = open_tables(spark, source), Warehouse(spark, target).table("dim_date")
+    calendar = Calendar(first_day, last_day, holidays)
+    table.load_if_empty(lambda: calendar_rows(spark, calendar))
+    stored = table.read()
+
+    periods = stack([tables.stays, tables.reservations, stored.selectExpr("full_date AS start_date")])
+    ends = (F.unix_date(end(inner("start_date", "end_date"))) for end, inner in ((F.min, F.least), (F.max, F.greatest)))
+    changed = calendar_rows(spark, calendar, also=periods.agg(*ends).first()).subtract(stored)
+    if not changed.isEmpty():
+        table.merge(changed, ["date_key"])
+    narrow = (column for column, data_type in stored.dtypes if data_type in ("tinyint", "smallint"))
+    return table.read().withColumns({column: F.col(column).cast("int") for column in narrow})

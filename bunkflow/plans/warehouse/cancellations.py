@@ -1,0 +1,93 @@
+"""Keeping the reservation fact in step with logged bookings, date changes and cancellations.
+
+A booking's row follows from how it was born and from the requests for its client and bed since. Both are kept, so the
+rows of the keys that a batch names can be worked out afresh, whatever order the requests arrived in.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bunkflow.defaults import NOW
+from bunkflow.functions.dates import date_of_key
+from bunkflow.operators.batches import delete_keys, keep_keys
+from bunkflow.operators.joins import join_parent
+from bunkflow.operators.keys import greatest_key, with_surrogate_key
+from bunkflow.operators.ordered import with_preceding
+from bunkflow.operators.parallel import together
+from bunkflow.operators.summaries import stack
+from bunkflow.plans.lodging import with_conversion
+from bunkflow.plans.requests.journal import Journal
+from bunkflow.plans.requests.parsing import TURN_ORDER, usable
+from bunkflow.plans.warehouse.facts import with_period, with_reservation_parents
+from bunkflow.plans.warehouse.loading import load_tables
+from bunkflow.plans.warehouse.model import MODEL, Warehouse
+from bunkflow.sources.folders import materialize
+from bunkflow.sources.tables import Source, Tables, open_tables
+
+_FACT = "fact_reservation"
+_KEY = ["client_id", "seat_id"]
+_LINKS = [f"{parent}_{part}" for parent in ("client", "seat", "room", "hostel") for part in ("key", "id")]
+_DATES = ["start_date", "end_date"]
+_BIRTH = dict.fromkeys(["reservation_key", "request_id", *_LINKS], "bigint") | dict.fromkeys(_DATES, "date")
+
+
+def record_cancellations(
+    spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Merge logged bookings, date changes and cancellations into the stored reservation fact, and return that fact.
+
+    A POST adds a booking if the dimensions know its client and bed. A PUT moves the start of the key's uncancelled
+    bookings one day earlier. A DELETE cancels them: they stay, with `cancelled_at`, and never change again. Stored
+    bookings keep their keys, and the log may come in batches, late or twice.
+    """
+    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    journal = Journal(warehouse.store, "reservation")
+    together(spark, lambda: journal.record(tables.requests), lambda: load_tables(warehouse, tables, now, [_FACT]))
+    with journal.unread_by(_FACT) as new_requests:
+        requests = _sequenced(journal.history_of(usable(new_requests)))
+        bookings = _after_requests(_births(warehouse, requests), requests, tables)
+        warehouse.table(_FACT).merge(bookings.select(MODEL[_FACT].columns), ["reservation_key"])
+    return warehouse[_FACT].drop(*(column for column in _LINKS if column.endswith("_key")), "date_key")
+
+
+def _sequenced(requests: DataFrame) -> DataFrame:
+    """The requests with the number of `edits` and `cancellations` that their key had before each."""
+    verbs = {"edits": "PUT", "cancellations": "DELETE"}
+    counts = {name: (F.sum, F.when(F.col("verb") == verb, 1)) for name, verb in verbs.items()}
+    named = requests.select(*_KEY, *TURN_ORDER, "verb", "start_date", "end_date")
+    return materialize(with_preceding(named, _KEY, TURN_ORDER, **counts).fillna(0, list(counts)))
+
+
+def _births(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """The bookings of the requests' keys as they were loaded or posted. They are stored before the fact changes."""
+    births = warehouse.store.bucketed("booking_births", ", ".join(map(" ".join, _BIRTH.items())), "seat_id")
+    buckets, fact = births.partitions_of(requests), warehouse[_FACT]
+    known = keep_keys(births.read_or_empty(buckets), requests, _KEY)
+    loaded = delete_keys(keep_keys(fact, requests, _KEY), known, ["reservation_key"])
+    loaded = loaded.withColumns({day: date_of_key(f"{day}_key") for day in _DATES})
+
+    posts = delete_keys(requests.where("verb = 'POST'"), known, ["request_id"])
+    last_key = greatest_key(stack([fact, births.read_or_empty()]), "reservation_key")
+    posted = with_reservation_parents(posts, warehouse, origin=requests)
+    posted = with_surrogate_key(posted, "reservation_key", ["request_id"], after=last_key)
+    births.append(stack([loaded, posted]).select(*_BIRTH))
+    return keep_keys(births.read(buckets), requests, _KEY)
+
+
+def _after_requests(births: DataFrame, requests: DataFrame, tables: Tables) -> DataFrame:
+    """Each booking lives until its key's next cancellation, and is moved by the edits between its birth and that."""
+    at_birth = requests.where("verb = 'POST'").select("request_id", "edits", "cancellations")
+    posted = births.join(at_birth, "request_id")
+    born = stack([births.where("request_id IS NULL"), posted]).fillna(0, ["edits", "cancellations"])
+    lives = requests.groupBy(*_KEY, "cancellations").agg(
+        F.expr("max(edits + int(verb = 'PUT')) AS last_edits"),
+        F.expr("max(sent_at) FILTER (WHERE verb = 'DELETE') AS cancelled_at"),
+    )
+    ended = join_parent(born, lives, [*_KEY, "cancellations"], origin=born)
+    moved = materialize(ended.withColumn("start_date", F.expr("date_sub(start_date, int(last_edits - edits))")))
+    bookings = with_period(with_conversion(moved, keep_keys(tables.stays, moved, ["client_id"])))
+    return bookings.withColumns(
+        {"is_cancelled": F.isnotnull("cancelled_at"), "is_converted_to_accommodation": F.col("converted")}
+    )

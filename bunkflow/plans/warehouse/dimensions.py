@@ -6,12 +6,13 @@ none. Text is cut to the widths of the warehouse's columns, and nulls stay null.
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.defaults import CALENDAR_END, CALENDAR_START
-from bunkflow.functions.dates import covers, date_key
+from bunkflow.defaults import CALENDAR_END, CALENDAR_START, HOLIDAYS
+from bunkflow.functions.dates import covers, date_key, day_number
 from bunkflow.functions.text import cut
 from bunkflow.operators.joins import join_catalogue, join_parent, with_match
 from bunkflow.operators.keys import key_of_id, with_surrogate_key
@@ -19,31 +20,23 @@ from bunkflow.plans.lodging import with_price
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.tables import Tables
 
-# The public holidays that the calendar marks.
-HOLIDAYS = (
-    date(2025, 1, 1),
-    date(2025, 1, 7),
-    date(2025, 2, 23),
-    date(2025, 3, 8),
-    date(2025, 5, 1),
-    date(2025, 5, 9),
-    date(2025, 6, 12),
-    date(2025, 9, 1),
-    date(2025, 11, 4),
-    date(2025, 12, 31),
-)
-
 # The widths of the warehouse's text columns. At one character, Male and Mixed rooms are both "M".
 WIDTHS = {"full_name": 100, "name": 100, "city": 50, "type": 50, "phone": 20, "gender": 1, "type_of_gender": 1}
 
 
-def calendar_rows(
-    spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END, holidays: Sequence[date] = HOLIDAYS
-) -> DataFrame:
-    """One row per day. Weeks are ISO weeks, and Monday is day 1."""
-    day = F.col("full_date")
-    days = spark.range((last - first).days + 1, numPartitions=1)
-    return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date")).select(
+class Calendar(NamedTuple):
+    """The days that the calendar holds, both ends included, and those that it marks as holidays."""
+
+    first_day: date = CALENDAR_START
+    last_day: date = CALENDAR_END
+    holidays: Sequence[date] = HOLIDAYS
+
+
+def calendar_rows(spark: SparkSession, calendar: Calendar = Calendar(), also: Sequence[int] = ()) -> DataFrame:
+    """One row per day, with the range widened to the day numbers in `also`. Weeks are ISO weeks, and Monday is 1."""
+    day, ends = F.col("full_date"), [day_number(calendar.first_day), day_number(calendar.last_day), *also]
+    days = spark.range(min(ends), max(ends) + 1, numPartitions=1)
+    return days.select(F.date_from_unix_date(F.col("id").cast("int")).alias("full_date")).select(
         date_key(day).alias("date_key"),
         day,
         (F.weekday(day) + 1).cast("tinyint").alias("day_of_week"),
@@ -56,7 +49,7 @@ def calendar_rows(
         F.quarter(day).cast("tinyint").alias("quarter"),
         F.year(day).cast("smallint").alias("year"),
         (F.weekday(day) >= 5).alias("is_weekend"),
-        day.isin(list(holidays)).alias("is_holiday"),
+        F.unix_date(day).isin(list(map(day_number, calendar.holidays))).alias("is_holiday"),
     )
 
 

@@ -18,6 +18,7 @@ from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.tables import Source, open_tables
 
 _CARDS = "client_registration_card"
+_VERSION = ["client_id", "version_number", "effective_date"]
 
 
 def merge_client_history(
@@ -26,8 +27,9 @@ def merge_client_history(
     """Merge the logged phone changes into the stored client dimension as dated versions, and return all versions.
 
     A day's last change opens a version if its phone differs from the one before. Changes are kept in
-    `client_phone_changes`, so the log may come at once, day by day or late, and merging it again adds nothing. A stored
-    version never loses its key, because facts may hold it; it stays even if a late change shows it to be redundant.
+    `client_phone_changes`, so the log may come at once, day by day or late, and merging it again adds nothing. A late
+    change can show a stored version to be redundant. Facts may hold its key, so its row stays, but it is retired: it
+    has no version number, is valid on no day, and is not returned.
     """
     tables = open_tables(spark, source)
     warehouse = Warehouse(spark, target)
@@ -43,22 +45,22 @@ def merge_client_history(
     stored = keep_keys(dimension, new_changes, ["client_id"])
     versions = _versions(stored, keep_keys(journal.read(), new_changes, ["client_id"]))
     keyed = with_surrogate_key(
-        versions, "unused_key", ["client_id", "version_number"], after=greatest_key(dimension, "client_key")
+        versions, "unused_key", _VERSION, after=greatest_key(dimension, "client_key")
     ).withColumn("client_key", F.coalesce("client_key", "unused_key"))
     warehouse.table("dim_client").merge(keyed.select(MODEL["dim_client"].columns), ["client_key"])
 
-    return warehouse["dim_client"].select(
+    return warehouse["dim_client"].dropna(subset="version_number").select(
         "client_key", "client_id", "version_number", "phone", "current_flag", "effective_date", "expiration_date"
     )
 
 
 def _versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """All versions of the clients in `stored`. Those that are not stored yet have a null `client_key`.
+    """All versions of the clients in `stored`, retired ones too. Those not stored yet have a null `client_key`.
 
     Each client is reduced to one row per day before the windows run. The first version has a null `day`, which sorts it
     first even when its effective date, a booked arrival, lies in the future.
     """
-    is_first = F.col("version_number") == 1
+    is_first = F.col("version_number").eqNullSafe(1)
     events = stack(
         [
             stored.select("client_id", F.when(~is_first, F.col("effective_date")).alias("day"), "phone", "client_key"),
@@ -69,12 +71,15 @@ def _versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
         F.max_by("phone", F.struct(*TURN_ORDER)).alias("phone"), F.max("client_key").alias("client_key")
     )
     by_day = Window.partitionBy("client_id").orderBy("day")
-    opens_version = F.col("client_key").isNotNull() | ~F.col("phone").eqNullSafe(F.lag("phone").over(by_day))
+    later_days = Window.partitionBy("client_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.col("opens_version")
+    next_opening = F.min(F.when(opens, F.col("day"))).over(later_days)
     clients = stored.where(is_first).select("client_id", "full_name", "gender", "registration_date", "effective_date")
     return (
-        days.withColumn("opens_version", opens_version)
-        .where("opens_version")
-        .withColumns({"version_number": F.row_number().over(by_day), "expiration_date": F.lead("day").over(by_day)})
+        days.withColumn("opens_version", F.isnull("day") | ~F.col("phone").eqNullSafe(F.lag("phone").over(by_day)))
+        .where(opens | F.isnotnull("client_key"))
+        .withColumn("version_number", F.when(opens, F.count_if(opens).over(by_day)).cast("int"))
+        .withColumn("expiration_date", F.when(opens, next_opening).otherwise(F.col("day")))
         .join(clients, "client_id")
         .withColumn("current_flag", F.isnull("expiration_date"))
         .withColumn("effective_date", F.coalesce("day", "effective_date"))

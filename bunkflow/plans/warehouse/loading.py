@@ -5,26 +5,29 @@ restarted after a stop, and every key that was ever handed out stays as it is. E
 whatever that table takes its keys from.
 """
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.defaults import NOW
+from bunkflow.defaults import CALENDAR_END, CALENDAR_START, HOLIDAYS, NOW
 from bunkflow.operators.links import ForeignKey, check_links
 from bunkflow.operators.parallel import for_each
 from bunkflow.operators.summaries import labels, stack
 from bunkflow.plans.warehouse import dimensions, facts
+from bunkflow.plans.warehouse.dimensions import Calendar
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.database import Database
 from bunkflow.sources.tables import Source, Tables, open_tables
 
 
-def table_rows(name: str, warehouse: Warehouse, tables: Tables, now: datetime) -> DataFrame:
+def table_rows(
+    name: str, warehouse: Warehouse, tables: Tables, now: datetime, calendar: Calendar = Calendar()
+) -> DataFrame:
     """What a warehouse table would hold if it were loaded now. Its parents must be stored."""
     contents = {
-        "dim_date": lambda: dimensions.calendar_rows(warehouse.spark),
+        "dim_date": lambda: dimensions.calendar_rows(warehouse.spark, calendar),
         "dim_client": lambda: dimensions.client_rows(tables, now),
         "dim_employee": lambda: dimensions.employee_rows(tables, now),
         "dim_hostel": lambda: dimensions.hostel_rows(tables, now),
@@ -39,7 +42,13 @@ def table_rows(name: str, warehouse: Warehouse, tables: Tables, now: datetime) -
     return contents[name]()
 
 
-def load_tables(warehouse: Warehouse, tables: Tables, now: datetime, names: Iterable[str] = tuple(MODEL)) -> set[str]:
+def load_tables(
+    warehouse: Warehouse,
+    tables: Tables,
+    now: datetime,
+    names: Iterable[str] = tuple(MODEL),
+    calendar: Calendar = Calendar(),
+) -> set[str]:
     """Load the named tables and their parents where they are empty, and return the names of those that were loaded.
 
     Each table starts as soon as its parents are stored. If one fails, its error is raised and its children never start.
@@ -47,19 +56,27 @@ def load_tables(warehouse: Warehouse, tables: Tables, now: datetime, names: Iter
     was_loaded = for_each(
         warehouse.spark,
         sorted(_with_ancestors(names)),
-        lambda name: warehouse.table(name).load_if_empty(lambda: table_rows(name, warehouse, tables, now)),
+        lambda name: warehouse.table(name).load_if_empty(lambda: table_rows(name, warehouse, tables, now, calendar)),
         after=lambda name: MODEL[name].parents,
     )
     return {name for name, loaded in was_loaded.items() if loaded}
 
 
-def build_warehouse(spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    now: datetime = NOW,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+    holidays: Sequence[date] = HOLIDAYS,
+) -> DataFrame:
     """Load all eight dimensions and three facts in one run, and check the stored tables.
 
     Returns per table its rows, its distinct keys, and the rows that hold a key which their parent table lacks.
     """
     warehouse = Warehouse(spark, target)
-    load_tables(warehouse, open_tables(spark, source), now)
+    load_tables(warehouse, open_tables(spark, source), now, calendar=Calendar(first_day, last_day, holidays))
     return check_keys(warehouse)
 
 
@@ -95,9 +112,18 @@ def publish_warehouse(
     return _describe_load(warehouse, {name for name, loaded in was_loaded.items() if loaded})
 
 
-def dim_date(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def dim_date(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+    holidays: Sequence[date] = HOLIDAYS,
+) -> DataFrame:
     """Load the calendar: one row per day, with its weekday, week, month and quarter, and whether it is a day off."""
-    return _load_one("dim_date", spark, source, target, NOW)
+    warehouse = Warehouse(spark, target)
+    load_tables(warehouse, open_tables(spark, source), NOW, ["dim_date"], Calendar(first_day, last_day, holidays))
+    return warehouse["dim_date"]
 
 
 def dim_client(spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW) -> DataFrame:
@@ -144,7 +170,7 @@ def fact_accommodation(
 
 def fact_reservation(spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW) -> DataFrame:
     """Load the reservation fact, which marks the bookings that turned into stays."""
-    return _load_one("fact_reservation", spark, source, target, now)
+    return _load_one("fact_reservation", spark, source, target, now).drop("cancelled_at")
 
 
 def fact_service_usage(

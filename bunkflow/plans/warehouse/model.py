@@ -71,7 +71,7 @@ MODEL = {
     "fact_reservation": WarehouseTable(
         "reservation_key bigint, client_key bigint, client_id bigint, seat_key bigint, seat_id bigint, "
         f"room_key bigint, room_id bigint, hostel_key bigint, hostel_id bigint, {_PERIOD}, "
-        "is_cancelled boolean, is_converted_to_accommodation boolean",
+        "is_cancelled boolean, cancelled_at timestamp_ntz, is_converted_to_accommodation boolean",
         parents=("dim_client", "dim_seat", "dim_room", "dim_hostel"),
     ),
     "fact_service_usage": WarehouseTable(

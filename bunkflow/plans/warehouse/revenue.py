@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.functions.nulls import total
+from bunkflow.functions.dates import date_of_key
+from bunkflow.functions.nulls import or_zero, total
 from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.summaries import one_row, stack
 from bunkflow.plans.warehouse.loading import load_tables
@@ -24,7 +25,8 @@ def revenue_rollup(spark: SparkSession, source: Source, target: str | None = Non
     """
     warehouse = _loaded(spark, source, target, now)
     years = warehouse["dim_date"].select("date_key", F.col("year").cast("int"))
-    by_year = join_parent(_revenue_by_hostel(warehouse, years), warehouse["dim_hostel"], "hostel_key")
+    stays = join_catalogue(_stays_with_services(warehouse), years, "date_key")
+    by_year = join_parent(_revenue_by(stays, "hostel_key", "year"), warehouse["dim_hostel"], "hostel_key")
     grain = F.get(F.lit(["year", "hostel", "city", "all"]), F.bit_count(F.grouping_id()))
     levels = ["city", "hostel_id", "year"]
     # A blank row makes sure of a grand total even when nothing was sold; the filter removes its own subtotals.
@@ -43,15 +45,59 @@ def revenue_by_day_type(
     """Total each hostel's stays and revenue per year by the kind of day on which guests arrive.
 
     `day_type` is `holiday`, else `weekend`, else `workday`. `days` is how many such days the year has in the calendar,
-    and `stays_per_day` makes the kinds comparable.
+    and `stays_per_day` makes the kinds comparable. Every stay counts: one that starts on a day that the calendar lacks
+    is `outside_calendar` (see `extend_calendar`), and one without a start is `undated`. Neither kind has `days`.
     """
     warehouse = _loaded(spark, source, target, now)
     day_type = F.when(F.col("is_holiday"), "holiday").when(F.col("is_weekend"), "weekend").otherwise("workday")
-    days = warehouse["dim_date"].select("date_key", F.col("year").cast("int"), day_type.alias("day_type"))
-    days = days.withColumn("days", F.count("*").over(Window.partitionBy("year", "day_type")))
-    return join_parent(_revenue_by_hostel(warehouse, days), warehouse.keys("dim_hostel"), "hostel_key").selectExpr(
-        "hostel_id", "year", "day_type", "days", *_MEASURES, "stay_count / days AS stays_per_day"
+    days = warehouse["dim_date"].withColumn("day_type", day_type)
+    days = days.select("date_key", "day_type", F.count("*").over(Window.partitionBy("year", "day_type")).alias("days"))
+    stays = join_catalogue(_stays_with_services(warehouse), days, "date_key", "left").withColumns(
+        {
+            "year": F.year(date_of_key("date_key")),
+            "day_type": F.expr("coalesce(day_type, nvl2(date_key, 'outside_calendar', 'undated'))"),
+        }
     )
+    sold = _revenue_by(stays, "hostel_id", "year", "day_type", "days")
+    return sold.withColumn("stays_per_day", F.col("stay_count") / F.col("days"))
+
+
+def close_monthly_revenue(
+    spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Close each hostel's books by month: what was billed, what was earned night by night, and what is deferred.
+
+    A stay's room and services are billed on its first day. Its first k of n nights earn k / n of that, cut to whole
+    units, so the months add up to the bill exactly. A stay that does not end after it starts has one night. `deferred`
+    is all that was billed but not earned by the month's end. Stays without a start have a row with a null month.
+    """
+    stays = _stays_with_services(_loaded(spark, source, target, now)).select(
+        "hostel_id",
+        date_of_key("start_date_key").alias("start"),
+        F.greatest("duration_days", F.lit(1)).alias("nights"),
+        (or_zero("base_price") + or_zero("services")).alias("bill"),
+    )
+    first_month, last_month = F.trunc("start", "month"), F.trunc(F.date_add("start", F.col("nights") - 1), "month")
+    later_months = 12 * (F.year(last_month) - F.year(first_month)) + F.month(last_month) - F.month(first_month)
+    months = stays.withColumn("month", F.explode(F.sequence(F.lit(0), or_zero(later_months))))
+
+    def nights_before(month: Column) -> Column:
+        return F.least(F.greatest(F.datediff(F.add_months(first_month, month), "start"), F.lit(0)), F.col("nights"))
+
+    def earned_by(nights: Column) -> Column:
+        """`bill * nights div n`, with the bill split into a quotient and a remainder so that no product overflows."""
+        remainder = F.col("bill") % F.col("nights")
+        return F.expr("bill div nights") * nights + F.call_function("div", remainder * nights, F.col("nights"))
+
+    before, through = nights_before(F.col("month")), nights_before(F.col("month") + 1)
+    earned = F.when(F.isnull("start"), F.col("bill")).otherwise(earned_by(through) - earned_by(before))
+    books = months.groupBy("hostel_id", F.add_months(first_month, F.col("month")).alias("month_start")).agg(
+        F.sum(through - before).alias("guest_nights"),
+        total(F.when(F.col("month") == 0, F.col("bill"))).alias("billed"),
+        F.sum(earned).alias("earned"),
+    )
+    so_far = Window.partitionBy("hostel_id").orderBy(F.asc_nulls_first("month_start"))
+    return books.withColumn("deferred", F.sum(F.col("billed") - F.col("earned")).over(so_far))
 
 
 def _loaded(spark: SparkSession, source: Source, target: str | None, now: datetime) -> Warehouse:
@@ -60,16 +106,15 @@ def _loaded(spark: SparkSession, source: Source, target: str | None, now: dateti
     return warehouse
 
 
-def _revenue_by_hostel(warehouse: Warehouse, days: DataFrame) -> DataFrame:
-    """The measures per `hostel_key` and per value of the columns that `days` gives each `date_key`."""
+def _stays_with_services(warehouse: Warehouse) -> DataFrame:
+    """The stay fact, with the total price of each stay's `services`; null if it has none."""
     services = warehouse["fact_service_usage"].groupBy("accommodation_key").agg(F.sum("total_price").alias("services"))
-    stays = warehouse["fact_accommodation"].join(services, "accommodation_key", "left")
-    return (
-        join_catalogue(stays, days, "date_key")
-        .groupBy("hostel_key", *days.drop("date_key").columns)
-        .agg(
-            F.count("*").alias("stay_count"),
-            total("base_price").alias("room_revenue"),
-            total("services").alias("service_revenue"),
-        )
+    return warehouse["fact_accommodation"].join(services, "accommodation_key", "left")
+
+
+def _revenue_by(stays: DataFrame, *columns: str) -> DataFrame:
+    return stays.groupBy(*columns).agg(
+        F.count("*").alias("stay_count"),
+        total("base_price").alias("room_revenue"),
+        total("services").alias("service_revenue"),
     )

@@ -212,7 +212,7 @@ WHERE o IS DISTINCT FROM n
 """
 
 _STAY_REVENUES = f"""
-SELECT f.hostel_id, f.date_key, f.base_price, u.services
+SELECT f.hostel_id, f.date_key, f.duration_days, f.base_price, u.services
 FROM ({FACT_ACCOMMODATION}) f
 LEFT JOIN (
     SELECT accommodation_id, sum(total_price) AS services FROM ({FACT_SERVICE_USAGE}) GROUP BY ALL
@@ -242,9 +242,27 @@ WITH calendar AS (
            CASE WHEN is_holiday THEN 'holiday' WHEN is_weekend THEN 'weekend' ELSE 'workday' END AS day_type
     FROM ({DIM_DATE})
 ), sold AS (
-    SELECT hostel_id, year, day_type, {_REVENUE_MEASURES}
-    FROM ({_STAY_REVENUES}) JOIN calendar USING (date_key) GROUP BY ALL
+    SELECT hostel_id, date_key // 10000 AS year,
+           coalesce(day_type, if(date_key IS NULL, 'undated', 'outside_calendar')) AS day_type, {_REVENUE_MEASURES}
+    FROM ({_STAY_REVENUES}) LEFT JOIN calendar USING (date_key) GROUP BY 1, 2, 3
 )
 SELECT hostel_id, year, day_type, days, stay_count, room_revenue, service_revenue, stay_count / days AS stays_per_day
-FROM sold JOIN (SELECT year, day_type, count(*) AS days FROM calendar GROUP BY ALL) USING (year, day_type)
+FROM sold LEFT JOIN (SELECT year, day_type, count(*) AS days FROM calendar GROUP BY ALL) USING (year, day_type)
+"""
+
+MONTHLY_BOOKS = f"""
+WITH bills AS (
+    SELECT hostel_id, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS start_date,
+           if(duration_days > 0, duration_days, 1) AS n, coalesce(base_price, 0) + coalesce(services, 0) AS bill
+    FROM ({_STAY_REVENUES})
+), nights AS (
+    SELECT *, CAST(unnest(range(n)) AS INTEGER) AS k FROM bills
+), books AS (
+    SELECT hostel_id, CAST(date_trunc('month', start_date + k) AS DATE) AS month_start,
+           count(start_date) AS guest_nights, CAST(sum(if(k = 0, bill, 0)) AS BIGINT) AS billed,
+           CAST(sum(bill * (k + 1) // n - bill * k // n) AS BIGINT) AS earned
+    FROM nights GROUP BY 1, 2
+)
+SELECT *, CAST(sum(billed - earned) OVER so_far AS BIGINT) AS deferred
+FROM books WINDOW so_far AS (PARTITION BY hostel_id ORDER BY month_start NULLS FIRST)
 """

@@ -88,6 +88,24 @@ def served(spec: TableSpec, rows: list[dict], log: list[dict]) -> tuple[Counter,
     return Counter(tuple(row.values()) for held in by_key.values() for row in held), answers
 
 
+def with_cancellations(reservations: list[dict], log: list[dict]) -> list[tuple]:
+    """Every booking after serving the requests one at a time, with the moment at which it was cancelled, if it was."""
+    bookings = [{**row, "cancelled_at": None} for row in reservations]
+    in_turn = {(call["sent_at"], call["request_id"]): call for call in log if call["entity"] == "reservation"}
+    for _, call in sorted(in_turn.items()):
+        key, body = {column: call[column] for column in ("client_id", "seat_id")}, _json_object(call["payload"])
+        if call["verb"] == "POST" and body is not None and None not in key.values():
+            dates = {column: _typed(body.get(column), "date") for column in ("start_date", "end_date")}
+            bookings.append({**key, **dates, "cancelled_at": None})
+        for booking in bookings:
+            if key.items() <= booking.items() and not booking["cancelled_at"]:
+                if call["verb"] == "DELETE":
+                    booking["cancelled_at"] = call["sent_at"]
+                elif call["verb"] == "PUT" and body is not None:
+                    _edit(booking, "start_date", body, None)
+    return [tuple(booking.values()) for booking in bookings]
+
+
 def _edit(row: dict, column: str, body: dict, value) -> None:
     if column == "start_date":
         if column in body and row[column]:

@@ -4,15 +4,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from bunkflow.defaults import NOW
+from bunkflow.defaults import HOLIDAYS, NOW
 from bunkflow.plans.audits.integrity import warehouse_dropped_stays
-from bunkflow.plans.warehouse import dimensions, loading, revenue, sql
+from bunkflow.plans.warehouse import dimensions, loading, refresh, revenue, sql
+from bunkflow.plans.warehouse.calendar import extend_calendar
+from bunkflow.plans.warehouse.cancellations import record_cancellations
 from bunkflow.plans.warehouse.history import merge_client_history
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.plans.warehouse.refresh import refresh_all_facts, refresh_dimensions, refresh_stay_facts
 from bunkflow.sources.tables import Tables, open_tables
-from tests.building import day, one_of_everything, request
-from tests.comparing import assert_matches_sql, bag, job_name, run_sql, tuples, without_keys
+from tests import brute_force
+from tests.building import day, odd_tables, one_of_everything, request
+from tests.comparing import assert_matches_sql, bag, job_name, run_sql, source_rows, tuples, without_keys
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +38,7 @@ def targets(tmp_path_factory, sample, odd, empty):
         (loading.fact_reservation, sql.FACT_RESERVATION),
         (loading.fact_service_usage, sql.FACT_SERVICE_USAGE),
         (loading.build_warehouse, sql.WAREHOUSE_SIZES),
+        (revenue.close_monthly_revenue, sql.MONTHLY_BOOKS),
         (revenue.revenue_rollup, sql.REVENUE_ROLLUP),
         (revenue.revenue_by_day_type, sql.REVENUE_BY_DAY_TYPE),
     ],
@@ -174,6 +178,20 @@ def test_a_late_phone_change_takes_its_place_in_the_history(spark, make_source,
     ]
 
 
+def test_a_version_that_a_late_change_makes_redundant_is_retired_but_keeps_its_key(spark, make_source, target):
+    def merged(hour, phone):
+        log = [request(hour, "PUT", "client_registration_card", {"phone": phone}, hour, client_id=1)]
+        source = make_source(client_registration_card=[(1, None, "a", None, None)], api_request=log)
+        return {key: tuple(rest) for key, _, *rest in tuples(merge_client_history(spark, source, target))}
+
+    first = merged(48, "b")
+    assert sorted(merged(24, "b").values()) == [(1, "a", False, day(0), day(1)), (2, "b", True, day(1), None)]
+    stored = Warehouse(spark, target)["dim_client"]
+    assert sorted(flag for (flag,) in tuples(stored.select("current_flag"))) == [False, False, True]
+    revived = merged(25, "c")
+    assert sorted(revived[key][:2] for key in first) == [(1, "a"), (3, "b")]
+
+
 def test_a_refresh_equals_a_full_reload_and_keeps_keys(spark, on_each_source):
     def check(source):
         warehouse = Warehouse(spark)
@@ -206,7 +224,7 @@ def test_refreshing_all_facts_equals_reloading_them_and_leaves_no_key_dangling(s
         reported = {fact: counts for fact, *counts in tuples(refresh_all_facts(spark, source, warehouse.store.folder))}
         for fact, new in stored_by_key().items():
             old = before[fact]
-            assert_matches_sql(without_keys(warehouse[fact]), source, sql.REFRESHED_FACTS[fact])
+            assert_matches_sql(without_keys(warehouse[fact]).drop("cancelled_at"), source, sql.REFRESHED_FACTS[fact])
             updated = sum(old[key] != new[key] for key in old.keys() & new.keys())
             assert reported[fact] == [len(new.keys() - old.keys()), updated, len(old.keys() - new.keys())], fact
         assert loading.check_keys(warehouse).where("dangling_keys > 0 OR distinct_keys < row_count").isEmpty()
@@ -251,6 +269,81 @@ def test_refreshed_dimensions_hold_every_row_of_a_reload(spark, odd, after_the_l
         assert bag(run_sql(later, sql.WAREHOUSE_TABLES[name]).select(values.columns)) <= bag(values), name
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_refresh_of_the_dimensions_keeps_the_changes_of_earlier_batches(spark, make_source, target, order):
+    batches = [
+        [request(1, "PUT", "hostel", {"name": "Merry Otter"}, hour=2, hostel_id=1)],
+        [request(2, "PUT", "employee", {"full_name": "Ada Late"}, employee_id=1)],
+    ]
+    for log in batches[::order]:
+        refresh_dimensions(spark, make_source(**one_of_everything(api_request=log)), target)
+    warehouse = Warehouse(spark, target)
+    names = warehouse["dim_hostel"].select("name").union(warehouse["dim_employee"].select("full_name"))
+    assert bag(names) == bag([("Merry Otter",), ("Ada Late",)])
+
+
+def test_a_refresh_computes_only_newly_changed_stays_and_those_that_waited(spark, make_source, target, monkeypatch):
+    stays, computed = [(n, 1, 1, day(0), day(3)) for n in (1, 2, 3)], []
+    log = [
+        request(1, "PUT", "accommodation", {"start_date": None}, accommodation_id=1),
+        request(2, "POST", "accommodation", {}, accommodation_id=9, client_id=2, room_id=1),
+        request(3, "POST", "client_registration_card", {}, client_id=2, employee_id=1),
+        request(4, "DELETE", "accommodation", accommodation_id=3),
+        request(5, "PUT", "accommodation", {"start_date": None}, accommodation_id=2),
+    ]
+
+    def watched(tables, warehouse, stay_rows=refresh.stay_rows):
+        computed.append({row[0] for row in tuples(tables.stays)})
+        return stay_rows(tables, warehouse)
+
+    monkeypatch.setattr(refresh, "stay_rows", watched)
+    refresh_stay_facts(spark, make_source(**one_of_everything(accommodation=stays, api_request=log[:2])), target)
+    source = make_source(**one_of_everything(accommodation=stays, api_request=log))
+    refresh_dimensions(spark, source, target)
+    changes = refresh_stay_facts(spark, source, target).select("accommodation_id", "change_type")
+    assert (computed, dict(tuples(changes))) == ([{1, 9}, {2, 9}], {2: "updated", 3: "deleted", 9: "inserted"})
+
+
+def test_cancellations_are_as_if_served_one_by_one_whatever_order_they_arrive_in(spark, odd, target, make_source):
+    tables, log = open_tables(spark, odd), source_rows(odd, "api_request")
+    identity = ["reservation_key", "client_id", "seat_id", "end_date_key"]
+    keys = loaded_keys = set(tuples(loading.fact_reservation(spark, odd, target).select(identity)))
+    for batch in ("request_id > 4000", "request_id < 6000"):
+        fact = record_cancellations(spark, tables.replacing(api_request=tables.requests.where(batch)), target)
+        earlier_keys, keys = keys, set(tuples(fact.select(identity)))
+        assert earlier_keys <= keys and len({key for key, *_ in keys}) == fact.count()
+    assert loaded_keys < keys
+
+    bookings, expected = brute_force.with_cancellations(source_rows(odd, "reservation"), log), bag([])
+    for moment in {cancelled_at for *_, cancelled_at in bookings}:
+        source = make_source(**odd_tables() | {"reservation": [row[:4] for row in bookings if row[4] == moment]})
+        rows = tuples(run_sql(source, sql.FACT_RESERVATION).drop_columns(["date_key", "is_cancelled"]))
+        expected.update((*row[:-1], moment is not None, moment, row[-1]) for row in rows)
+    assert bag(fact.drop("reservation_key")) == expected and not fact.where("is_cancelled").isEmpty()
+
+
+def test_stays_outside_the_calendar_are_reported_until_it_is_extended(spark, make_source, target):
+    new_year, remote = date(2026, 1, 1), date(1582, 10, 10)
+    stays = [(n, 1, 1, start, None) for n, start in enumerate([day(0), day(1), day(-3), new_year, None])]
+    source = make_source(**one_of_everything(accommodation=stays, reservation=[(9, 9, day(0), remote)]))
+
+    def day_types():
+        return bag(revenue.revenue_by_day_type(spark, source, target).select("year", "day_type", "days", "stay_count"))
+
+    others = [(2025, kind, days, 1) for kind, days in (("weekend", 102), ("workday", 253), ("holiday", 10))]
+    others.append((None, "undated", None, 1))
+    assert day_types() == bag([*others, (2026, "outside_calendar", None, 1)])
+
+    holidays, table = [*HOLIDAYS, new_year, date(2000, 1, 1)], Warehouse(spark, target).table("dim_date")
+    calendar = extend_calendar(spark, source, target, holidays=holidays)
+    facts = calendar.selectExpr("min(date_key)", "max(date_key)", "count(*)", "count_if(is_holiday)")
+    assert tuples(facts) == [(15821010, 20260101, (new_year - remote).days + 1, 12)]
+    assert day_types() == bag([*others, (2026, "holiday", 1, 1)])
+    written = table.current_paths()
+    assert extend_calendar(spark, make_source(), target, day(0), day(1), holidays).count() == calendar.count()
+    assert table.current_paths() == written
+
+
 def test_the_warehouse_is_published_to_a_database_once(spark, odd, odd_warehouse, database):
     def actions():
         published = loading.publish_warehouse(spark, odd, database, odd_warehouse.store.folder)
