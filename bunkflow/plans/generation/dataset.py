@@ -18,7 +18,9 @@ from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.picks import draws
 from bunkflow.operators.summaries import row_counts
 from bunkflow.plans.generation import rows
+from bunkflow.plans.tables.copying import append_to_database
 from bunkflow.plans.tables.editing import append_batch
+from bunkflow.sources.database import Database
 from bunkflow.sources.schemas import CHANGEABLE, FOREIGN_KEYS, OPERATIONAL, SchemaError, parents_of
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, Tables, open_tables
@@ -54,12 +56,14 @@ def gen_dataset(
     counts: Mapping[str, int] | None = None,
     seed: int = SEED,
     now: datetime = NOW,
+    destination: Database | str | None = None,
 ) -> DataFrame:
     """Generate ten related tables of any size, append them to the target, parents first, and check all links.
 
     `counts` gives the draws per table; a table it leaves out gets as many as it has rows in the source. Every new room
     gets its beds. Only the comfort classes are taken from the source, and the target is then a complete source for
-    other jobs. A later run adds to it without reusing an id.
+    other jobs. A later run adds to it without reusing an id. With a `destination`, the new rows are also appended to
+    that database, each table's whole or not at all, and so are the comfort classes if it has none.
     """
     given, store = open_tables(spark, source), Store(spark, target)
     counts = counts or {}
@@ -81,6 +85,10 @@ def gen_dataset(
             added[name] = append_batch(store, name, draw_rows(name, requested[name], Tables(stored), seed, now.date()))
 
     for_each(spark, OPERATIONAL, generate, after=parents_of)
+    if destination is not None:
+        database = Database.at(destination)
+        database.load_if_empty(stored("comfortt"), "comfortt")
+        append_to_database(spark, added, database)
     ids = {name: spec.key[0] for name, spec in OPERATIONAL.items() if spec.has_id}
     checked = check_links({name: stored(name) for name in OPERATIONAL}, ids, FOREIGN_KEYS)
     asked = F.coalesce(*(F.when(F.col("table_name") == name, count) for name, count in requested.items()))

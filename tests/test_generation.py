@@ -166,3 +166,10 @@ def test_a_generated_log_is_usable_evenly_mixed_and_repeatable(spark, odd, targe
 
 def test_empty_tables_get_an_empty_log(spark, empty):
     assert traffic.gen_requests(spark, empty, per_kind=5).isEmpty()
+
+
+def test_generated_rows_can_also_go_to_a_database(spark, make_source, target, database):
+    counts = dict.fromkeys(dataset.DRAWN_TABLES, 5)
+    dataset.gen_dataset(spark, make_source(**one_of_everything()), target, counts, destination=database)
+    stored, inserted = open_tables(spark, target), open_tables(spark, database)
+    assert all(for_each(spark, OPERATIONAL, lambda name: bag(inserted[name]) == bag(stored[name])).values())
