@@ -3,10 +3,12 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from bunkflow.jobs import JOBS
+from bunkflow.plans.tables.corrections import Correction
 from bunkflow.session import build_session
 from bunkflow.sources.schemas import SchemaError
 from bunkflow.sources.store import FORMAT_OPTIONS, Store
@@ -20,7 +22,29 @@ def row_counts(text: str) -> dict[str, int]:
     return {table: int(count) for table, count in (part.split("=") for part in text.split(","))}
 
 
-_PARSER_BY_NAME = {"ids": id_list, "counts": row_counts}
+def date_list(text: str) -> list[date]:
+    return [date.fromisoformat(part) for part in text.split(",") if part]
+
+
+def key_list(text: str) -> list[tuple[int, ...]] | str:
+    """Keys such as `3,5` or `3:7,5:9`. Anything else is the path of a Parquet file that holds them."""
+    if not re.fullmatch(r"[-\d:,]+", text):
+        return text
+    return [tuple(map(int, key.split(":"))) for key in text.split(",")]
+
+
+def correction_list(text: str) -> list[Correction]:
+    parts = (correction.split(maxsplit=3) for correction in text.split(";"))
+    return [Correction(action, table, key_list(keys), *value) for action, table, keys, *value in parts]
+
+
+_PARSER_BY_NAME = {
+    "ids": id_list,
+    "counts": row_counts,
+    "holidays": date_list,
+    "keys": key_list,
+    "corrections": correction_list,
+}
 _PARSER_BY_TYPE = {int: int, int | None: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 # Without a target, a job's tables would vanish when the command ends. The dates' defaults only suit the default `now`.
 _ALWAYS_REQUIRED = {"target", "cutoff", "arrival", "departure"}
@@ -29,12 +53,18 @@ _HELP = {
     "target": "folder to store the job's tables in",
     "destination": "JDBC URL of the database to append to",
     "other": "a second source, to compare with",
-    "cutoff": "the first day that the model must not learn from, such as 2024-07-01",
+    "cutoff": "the first day that no longer counts as the past, such as 2024-07-01",
     "now": "the moment to work at, such as 2025-06-15T12:00:00 (default: the current time)",
     "batch": "a name for this batch of rows; a batch whose name is already stored is not stored again",
     "count": "rows to draw (default: as many as the source table has)",
     "files_per_batch": "the most new files to take into one batch (default: all)",
-    "ids": "ids to report on, such as 3,5,8 (default: those in the request log)",
+    "ids": "ids to work on, such as 3,5,8 (default: those in the request log)",
+    "holidays": "the days to mark as holidays, such as 2026-01-01,2026-05-01 (default: those of 2025)",
+    "archive": "folder of the archive (default: inside the target)",
+    "action": "fetch, update, shift or delete",
+    "keys": "keys such as 3,5 or, for two columns, 3:7,5:9; or a Parquet file of them",
+    "value": "what an update sets (default: null, or the column in the file of keys)",
+    "corrections": "ACTION TABLE KEYS [VALUE], separated by semicolons, such as 'delete seat 3,5;update price 7 900'",
     "counts": "draws per table, such as employee=10,hostel=4 (default: as many as the source has rows)",
 }
 

@@ -2,13 +2,14 @@
 
 from bunkflow.plans.analytics import beds, estimates, guests, networks, services, timelines
 from bunkflow.plans.audits import conflicts, integrity, repairs
+from bunkflow.plans.clients import duplicates, erasure
 from bunkflow.plans.documents import migration, summaries, upkeep
 from bunkflow.plans.generation import dataset, traffic
 from bunkflow.plans.models import conversion, forecast, offers, segments
 from bunkflow.plans.reports import export, lookups, overviews
 from bunkflow.plans.requests import merging, parsing
-from bunkflow.plans.tables import copying, editing, reading
-from bunkflow.plans.warehouse import history, loading, refresh, revenue
+from bunkflow.plans.tables import archiving, copying, corrections, editing, reading
+from bunkflow.plans.warehouse import calendar, cancellations, history, loading, refresh, revenue
 from bunkflow.streaming import boards, counts
 
 JOBS = (
@@ -41,6 +42,12 @@ JOBS = (
     copying.export_table_json,
     copying.copy_source_database,
     copying.compare_snapshots,
+    corrections.apply_corrections,
+    corrections.correct_rows,
+    archiving.archive_history,
+    # Client records
+    duplicates.merge_duplicate_clients,
+    erasure.erase_clients,
     # Request log
     parsing.validate_requests,
     merging.merge_stay_changes,
@@ -65,6 +72,9 @@ JOBS = (
     refresh.refresh_dimensions,
     refresh.refresh_stay_facts,
     refresh.refresh_all_facts,
+    cancellations.record_cancellations,
+    calendar.extend_calendar,
+    revenue.close_monthly_revenue,
     revenue.revenue_rollup,
     revenue.revenue_by_day_type,
     # Documents

@@ -1,0 +1,57 @@
+"""Folding each guest's duplicate cards into one."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bunkflow.functions.nulls import total
+from bunkflow.operators.joins import join_catalogue
+from bunkflow.operators.parallel import for_each
+from bunkflow.operators.summaries import stack
+from bunkflow.plans.analytics.networks import duplicate_client_cards
+from bunkflow.sources.folders import materialize
+from bunkflow.sources.store import Store
+from bunkflow.sources.tables import Source, open_tables
+
+_CARDS = "client_registration_card"
+_DETAILS = ("full_name", "phone", "gender", "employee_id")
+_COUNT_OF = {"accommodation": "stay_count", "reservation": "reservation_count"}
+
+
+def merge_duplicate_clients(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Fold each cluster of `duplicate_client_cards` into its lowest card, and move its stays and reservations there.
+
+    Each detail of the surviving card comes from the lowest card that has it. No stay or reservation is dropped. The
+    three tables are stored, and so is `client_id_map`, from every `old_id` to its `surviving_id`. Every run starts from
+    the source, so a rerun gives the same tables.
+
+    Returns each surviving card with its numbers of cards, stays and reservations, and the `rows_moved` to it.
+    """
+    tables, store = open_tables(spark, source), Store(spark, target)
+    store.refuse_as_source(source)
+    clusters = duplicate_client_cards(spark, tables)
+    id_map = store.publish("client_id_map", clusters.selectExpr("client_id AS old_id", "cluster_id AS surviving_id"))
+    moves = materialize(id_map.where("old_id <> surviving_id").toDF("client_id", "surviving_id"))
+
+    def with_survivor(rows: DataFrame) -> DataFrame:
+        matched = join_catalogue(rows, moves, "client_id", "left")
+        return matched.withColumn("id", F.coalesce("surviving_id", "client_id"))
+
+    def cleaned(name: str) -> DataFrame:
+        if name == _CARDS:
+            lowest = (F.min_by(column, F.when(F.isnotnull(column), F.col("client_id"))) for column in _DETAILS)
+            rows = with_survivor(tables.clients).groupBy("id").agg(*lowest).toDF("id", *_DETAILS)
+        else:
+            rows = with_survivor(tables[name]).withColumn("client_id", F.col("id"))
+        return store.operational(name).replace(rows.select(tables[name].columns))
+
+    stored = for_each(spark, [_CARDS, *_COUNT_OF], cleaned)
+    named = stack(tables[name].select("client_id") for name in _COUNT_OF).groupBy("client_id").count()
+    counted = stack(
+        [
+            id_map.selectExpr("surviving_id AS id", "1 AS card_count"),
+            *(stored[name].selectExpr("client_id AS id", f"1 AS {count}") for name, count in _COUNT_OF.items()),
+            named.join(moves, "client_id").selectExpr("surviving_id AS id", "count AS rows_moved"),
+        ]
+    )
+    counts = counted.groupBy("id").agg(*(total(column).alias(column) for column in counted.columns[1:]))
+    return stored[_CARDS].join(counts, "id")

@@ -1,0 +1,141 @@
+"""Erasing clients' personal data from the stored cards, the warehouse and the documents."""
+
+import logging
+from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bunkflow.defaults import NOW
+from bunkflow.operators.joins import join_catalogue, marked
+from bunkflow.operators.parallel import for_each, together
+from bunkflow.operators.summaries import one_row, stack
+from bunkflow.plans.documents.migration import built_if_missing, collection
+from bunkflow.plans.requests.journal import Journal
+from bunkflow.plans.requests.parsing import calls
+from bunkflow.plans.warehouse.loading import load_tables
+from bunkflow.plans.warehouse.model import Warehouse
+from bunkflow.sources import folders
+from bunkflow.sources.store import FORMAT_OPTIONS, Store, StoredTable
+from bunkflow.sources.tables import Source, open_tables
+
+logger = logging.getLogger(__name__)
+
+_CARDS = "client_registration_card"
+_PERSONAL = ("full_name", "phone", "gender")
+_IN_RESERVATIONS = ("client_info.full_name", "client_info.phone")
+
+
+class Place(NamedTuple):
+    """A stored table that holds personal `fields`, and its column for the client's id."""
+
+    table: StoredTable
+    fields: tuple[str, ...] = _PERSONAL
+    id_column: str = "client_id"
+
+
+def erase_clients(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    ids: DataFrame | Sequence[int] | None = None,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Set the name, phone and gender of some clients to null wherever the target holds them. This cannot be undone.
+
+    The places are the stored cards, the client dimension, and the client and reservation documents; any that is missing
+    is built first. Without `ids`, the clients are those that the logged DELETE requests name. All rows, ids and keys
+    stay, so facts still find their client, and the source is left as it is.
+
+    Each place changes in one step. Then the values are also blanked in the files of its earlier versions, in the JSON
+    form of the collections, and in the journals of client requests. Exports and other targets are not touched. Erasing
+    is safe to repeat, and a rerun finishes what a stopped run began.
+
+    Returns per `place` and client its rows, whether it is `erased`, and the three values as they are now stored.
+    """
+    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    store = warehouse.store
+    store.refuse_as_source(source)
+    if ids is None:
+        ids = calls(tables.requests, "DELETE", _CARDS).select("client_id")
+    elif not isinstance(ids, DataFrame):
+        ids = one_row(spark).select(F.explode(F.lit(list(ids)).cast("array<bigint>")))
+    listed, *_ = together(
+        spark,
+        lambda: folders.materialize(ids.toDF("id").select(F.col("id").cast("bigint")).dropna().distinct()),
+        lambda: store.operational(_CARDS).create_if_missing(tables[_CARDS]),
+        lambda: load_tables(warehouse, tables, now, ["dim_client"]),
+        lambda: built_if_missing(store, "client", tables, now),
+        lambda: built_if_missing(store, "reservation", tables, now),
+    )
+    places = {
+        _CARDS: Place(store.operational(_CARDS), id_column="id"),
+        "dim_client": Place(warehouse.table("dim_client")),
+        "doc_client": Place(collection(store, "client")),
+        "doc_reservation": Place(collection(store, "reservation"), _IN_RESERVATIONS),
+    }
+
+    def erased(name: str) -> DataFrame:
+        place = places[name]
+        rows = place.table.replace(_blanked(place.table.read(), place, listed))
+        _blank_files(place, listed, [version.path for version in place.table.history()[:-1]])
+        values = (F.max(field).alias(field.split(".")[-1]) for field in place.fields)
+        per_client = _marked(rows, place, listed).groupBy(
+            F.lit(name).alias("place"), F.col(place.id_column).alias("client_id")
+        )
+        return per_client.agg(F.count("*").alias("row_count"), F.max("_listed").alias("erased"), *values)
+
+    def blank_throughout(place: Place) -> None:
+        _blank_files(place, listed, [version.path for version in place.table.history()])
+
+    for_each(spark, _other_copies(store), blank_throughout)
+    return stack(for_each(spark, places, erased).values())
+
+
+def _other_copies(store: Store) -> list[Place]:
+    """The further tables with personal data that other jobs may have left in the store."""
+    places = (
+        Place(collection(store, "client", "json")),
+        Place(collection(store, "reservation", "json"), _IN_RESERVATIONS),
+        Place(store.table("client_phone_changes"), ("phone",)),
+        Place(Journal(store, _CARDS).table, (*_PERSONAL, "payload")),
+        Place(store.table(f"{_CARDS}_unusable_requests"), ("payload",)),
+    )
+    return [place for place in places if place.table.exists()]
+
+
+def _marked(rows: DataFrame, place: Place, listed: DataFrame) -> DataFrame:
+    ids = marked(listed.toDF(place.id_column), "_listed")
+    return join_catalogue(rows, ids, place.id_column, "left").fillna(False, "_listed")
+
+
+def _blanked(rows: DataFrame, place: Place, listed: DataFrame) -> DataFrame:
+    columns = {column: F.col(column) for column in rows.columns}
+    for field in place.fields:
+        column, _, member = field.partition(".")
+        kept = F.when(~F.col("_listed"), F.col(field))
+        columns[column] = columns[column].withField(member, kept) if member else kept
+    return _marked(rows, place, listed).select(*(value.alias(column) for column, value in columns.items()))
+
+
+def _blank_files(place: Place, listed: DataFrame, versions: list[str]) -> None:
+    """Blank the values in just those files of some versions that hold any. Each file keeps its name and its rows."""
+    table, spark = place.table, place.table.spark
+    for path in table.unfinished_paths():
+        logger.warning("%s is what is left of a failed write; it cannot be read, and may hold personal data", path)
+    file = F.col("_metadata.file_path").alias("_file")
+    holding = table.scan(versions).where(F.coalesce(*place.fields).isNotNull()).select(place.id_column, file)
+    found = _marked(holding, place, listed).where("_listed").select("_file", F.md5("_file")).distinct().collect()
+    if not found:
+        return
+    files = {unquote(uri): name for uri, name in found}
+    drafts = f"{folders.new_scratch_folder(spark, inside=table.folder)}/drafts"
+    rows = _blanked(table.scan(list(files), deleted=True).select("*", F.md5(file).alias("draft")), place, listed)
+    writer = rows.repartition("draft").write.partitionBy("draft").option("maxRecordsPerFile", 0)
+    writer.options(**FORMAT_OPTIONS[table.file_format]).save(drafts, table.file_format)
+    for path, name in files.items():
+        (draft,) = (part for part in folders.child_names(spark, f"{drafts}/draft={name}") if part.startswith("part-"))
+        folders.update_file(spark, path, f"{drafts}/draft={name}/{draft}")

@@ -107,3 +107,16 @@ COLUMN_PROFILES = " UNION ALL ".join(
     for spec in OPERATIONAL.values()
     for column, data_type in spec.columns.items()
 )
+
+_ARCHIVE_YEAR = "if(start_date < DATE '2023-01-01' AND end_date < DATE '2023-01-01', year(end_date), NULL)"
+
+ROWS_BY_ARCHIVE_YEAR = f"""
+SELECT table_name, CAST({_ARCHIVE_YEAR} AS INTEGER) AS archive_year, count(*) AS row_count,
+       min(start_date) AS first_start, max(end_date) AS last_end
+FROM (
+    SELECT 'accommodation' AS table_name, start_date, end_date FROM accommodation
+    UNION ALL SELECT 'reservation', start_date, end_date FROM reservation
+    UNION ALL SELECT 'service_accommodation', start_date, end_date
+    FROM service_accommodation LEFT JOIN accommodation USING (accommodation_id)
+) GROUP BY 1, 2
+"""
