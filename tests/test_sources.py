@@ -68,6 +68,7 @@ def test_small_merges_are_folded_into_one_without_rewriting_the_table(spark, tab
 
 
 def test_a_small_batch_opens_only_its_buckets_even_if_their_number_has_changed(spark, target, things, configure):
+    configure({store.KEY_BUCKETS_SETTING: "32"})
     table = Store(spark, target).bucketed("things", "id bigint, label string", "id")
     table.replace(things(*((n, "old") for n in range(300))))
     table.merge(things(*((n, "new") for n in range(0, 300, 2))), ["id"])
