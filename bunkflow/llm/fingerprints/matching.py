@@ -93,7 +93,15 @@ def find_edited_copies(
 
     def matcher(tile: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         texts = tile.to_pylist()
-        return lambda one, others: others[[limit.distance(texts[one], texts[other]) is not None for other in others]]
+        low_bytes = (np.frombuffer(text.encode("utf-32-le"), np.uint8)[::4] for text in texts)
+        counts = np.array([np.bincount(characters, minlength=256) for characters in low_bytes])
+
+        def similar(one: int, others: np.ndarray) -> np.ndarray:
+            # An edit changes at most two counts of characters by one, so most pairs need no alignment.
+            others = others[np.abs(counts[others] - counts[one]).sum(axis=1) <= 2 * limit.edits]
+            return np.array([other for other in others if limit.distance(texts[one], texts[other]) is not None], int)
+
+        return similar
 
     texts = texts_of(docs).selectExpr("*", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes")
     signatures = materialize(texts.mapInArrow(sign, "doc_id bigint, digest binary, bytes int, keys array<bigint>"))
