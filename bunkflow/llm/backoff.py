@@ -42,13 +42,14 @@ def score_documents(
     explode = partial(_explode, order)
     blocks = counting.store_blocks(docs, _encode)
     if training is None:
-        tallies = counting.tally(blocks, explode, counting.hash_ranges(blocks))
+        ranges = counting.hash_ranges(blocks)
+        tallies = counting.tally(blocks, explode, ranges)
     else:
         training_blocks = counting.store_blocks(training, _encode)
         ranges = counting.hash_ranges(blocks, training_blocks)
         tallies = counting.only_counted(counting.tally(training_blocks, explode, ranges))
         tallies = tallies.union(counting.only_looked_up(counting.tally(blocks, explode, ranges)))
-    scores = counting.join_counts(blocks, tallies, partial(_score, order, backoff, training is None), _SCORES)
+    scores = counting.join_counts(blocks, tallies, ranges, partial(_score, order, backoff, training is None), _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 

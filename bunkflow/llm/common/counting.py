@@ -7,6 +7,9 @@ shuffle of one row for each would be many times the size of the text, so the row
 2. `tally` explodes each block into its keys and counts them there. However frequent a key is, a block sends it once.
 3. `join_counts` gathers the tallies by table and hash range, adds them up, and joins the totals to them. The totals
    return to the blocks in the order of their keys, so the keys themselves make only one trip.
+
+A very large corpus has so many hash ranges that a block would send each only a key or two. Its tallies then go to
+fewer, wider ranges first, are merged there with those of some other blocks, and travel on together.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -26,11 +29,16 @@ from bunkflow.sources.folders import materialize_bucketed
 BLOCK_BYTES = 12 << 20
 KEYS_PER_RANGE = 1 << 20
 
+# The most runs into which one set of keys is cut. One hop serves about 100 GB of text, and two hops a petabyte.
+FAN_OUT = 1 << 14
+
 Arrays = Sequence[np.ndarray]
+Finish = Callable[[Arrays, Callable[[int], np.ndarray]], Mapping]
 
 _BLOCKS = "block bigint, n_keys bigint, doc_ids array<bigint>, arrays array<binary>"
-_TALLIES = "count_table bigint, hash_range bigint, block bigint, keys binary, counts binary"
+_TALLIES = "count_table bigint, hash_range bigint, block bigint, asks boolean, keys binary, counts binary"
 _TOTALS = "count_table bigint, hash_range bigint, block bigint, totals binary"
+_RANGE = ["count_table", "hash_range"]
 
 
 def store_blocks(docs: DataFrame, encode: Callable[[pa.Array], Arrays]) -> DataFrame:
@@ -62,21 +70,23 @@ def hash_ranges(*corpora: DataFrame) -> int:
 
 def tally(blocks: DataFrame, explode: Callable[[Arrays], Iterable[np.ndarray]], ranges: int) -> DataFrame:
     """The distinct keys of each block with their counts, by hash range. `explode` gives the keys table by table."""
-    bounds = np.array([(number << 64) // ranges for number in range(ranges)], np.uint64)
+    cut = min(ranges, FAN_OUT)
 
     def to_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, arrays in zip(batch["block"].to_pylist(), batch["arrays"], strict=True):
                 for table, keys in enumerate(explode(_unpacked(arrays.values))):
                     if len(keys):
-                        yield _tally_block(table, block, keys, bounds)
+                        keys = np.sort(keys)
+                        starts = run_starts(keys)
+                        yield _as_tallies(table, block, keys[starts], run_lengths(starts), range(cut), cut)
 
     return blocks.select("block", "arrays").mapInArrow(to_tallies, _TALLIES)
 
 
 def only_counted(tallies: DataFrame) -> DataFrame:
     """Tallies that add to the totals, but receive none."""
-    return tallies.withColumn("block", F.lit(None).cast("bigint"))
+    return tallies.withColumn("asks", F.lit(False))
 
 
 def only_looked_up(tallies: DataFrame) -> DataFrame:
@@ -84,9 +94,7 @@ def only_looked_up(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("counts", F.lit(None).cast("binary"))
 
 
-def join_counts(
-    blocks: DataFrame, tallies: DataFrame, finish: Callable[[Arrays, Callable[[int], np.ndarray]], Mapping], schema: str
-) -> DataFrame:
+def join_counts(blocks: DataFrame, tallies: DataFrame, ranges: int, finish: Finish, schema: str) -> DataFrame:
     """One row per document of the blocks: its `doc_id`, and the columns in `schema` that `finish` computes.
 
     `finish` gets a block's arrays, and a function from the number of a count table to the corpus-wide totals of the
@@ -95,30 +103,50 @@ def join_counts(
 
     def finish_block(block: pa.Table, totals: pa.Table) -> pa.Table:
         def totals_of(table: int) -> np.ndarray:
-            parts = totals.filter(totals["count_table"].to_numpy() == table).sort_by("hash_range")["totals"]
-            return np.concatenate([np.zeros(0, np.uint64), *_unpacked(parts)]).view(np.int64)
+            return _in_key_order(totals.filter(totals["count_table"].to_numpy() == table)).view(np.int64)
 
         columns = finish(_unpacked(block["arrays"][0].values), totals_of)
         return pa.table({"doc_id": block["doc_ids"][0].values, **columns})
 
+    returning = _totals(tallies, min(ranges, FAN_OUT), ranges).groupBy("block")
+    return blocks.groupBy("block").cogroup(returning).applyInArrow(finish_block, f"doc_id bigint, {schema}")
+
+
+def _totals(tallies: DataFrame, cut: int, ranges: int) -> DataFrame:
+    """The totals for the tallies that ask for them, which are cut into `cut` of the `ranges` that are needed."""
     # Tallies are compressed, so adaptive execution would underrate their work and merge too many into one task.
-    by_range = tallies.repartition(shuffle_partitions(tallies.sparkSession), "count_table", "hash_range")
-    totals = by_range.groupBy("count_table", "hash_range").applyInArrow(_join_range, _TOTALS)
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(finish_block, f"doc_id long, {schema}")
-
-
-def _tally_block(table: int, block: int, keys: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    keys = np.sort(keys)
-    starts = run_starts(keys)
-    keys, counts = keys[starts], run_lengths(starts)
-    cuts = np.append(np.searchsorted(keys, bounds), len(keys))
-    used = np.flatnonzero(np.diff(cuts))
-    spans = [slice(cuts[number], cuts[number + 1]) for number in used]
+    partitions = shuffle_partitions(tallies.sparkSession)
+    if cut >= ranges:
+        return tallies.repartition(partitions, *_RANGE).groupBy(_RANGE).applyInArrow(_join_range, _TOTALS)
+    lanes = -(-ranges // cut)
+    step = min(lanes, FAN_OUT)
+
+    def merge_lane(lane: pa.Table) -> pa.Table:
+        table, wide_range, number = (lane[column][0].as_py() for column in (*_RANGE, "lane"))
+        narrower = range(wide_range * step, (wide_range + 1) * step)
+        return pa.table(_as_tallies(table, number, *_count_table(lane)[:2], narrower, cut * step))
+
+    def answer_lane(lane: pa.Table, totals: pa.Table) -> pa.Table:
+        return _answers(lane, _in_key_order(totals), _count_table(lane)[2])
+
+    laned = tallies.withColumn("lane", F.pmod(F.xxhash64("block"), lanes)).repartition(partitions, *_RANGE, "lane")
+    merged = _totals(laned.groupBy(*_RANGE, "lane").applyInArrow(merge_lane, _TALLIES), cut * step, ranges)
+    returning = merged.withColumn("wide", F.expr(f"hash_range div {step}")).groupBy("count_table", "wide", "block")
+    return laned.groupBy(*_RANGE, "lane").cogroup(returning).applyInArrow(answer_lane, _TOTALS)
+
+
+def _as_tallies(table: int, block: int, keys: np.ndarray, counts: np.ndarray, among: range, cut: int) -> pa.RecordBatch:
+    """Ascending keys and their counts, as one row for each hash range that they reach `among` some of all `cut`."""
+    bounds = np.array([(number << 64) // cut for number in among], np.uint64)
+    ends = np.append(np.searchsorted(keys, bounds), len(keys))
+    used = np.flatnonzero(np.diff(ends))
+    spans = [slice(ends[number], ends[number + 1]) for number in used]
     return pa.record_batch(
         {
             "count_table": np.full(len(used), table),
-            "hash_range": used,
+            "hash_range": among.start + used,
             "block": np.full(len(used), block),
+            "asks": np.full(len(used), True),
             "keys": [pack(np.diff(keys[span], prepend=np.uint64(0))) for span in spans],
             "counts": [pack(counts[span]) for span in spans],
         }
@@ -126,21 +154,29 @@ def _tally_block(table: int, block: int, keys: np.ndarray, bounds: np.ndarray) -
 
 
 def _join_range(tallies: pa.Table) -> pa.Table:
-    """Build one range of a count table from its tallies, and look up the keys of each tally in it."""
+    _, totals, places = _count_table(tallies)
+    return _answers(tallies, totals, places)
+
+
+def _count_table(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some tallies, their summed counts, and where among them each tally finds its own keys."""
     runs = [np.cumsum(gaps) for gaps in _unpacked(tallies["keys"])]
-    offsets = offsets_of([len(run) for run in runs])
-    keys, counts = np.concatenate(runs), np.zeros(offsets[-1], np.uint64)
-    for row, packed in enumerate(tallies["counts"].to_pylist()):
+    keys, places = np.unique(np.concatenate(runs), return_inverse=True)
+    places, sums = np.split(places, offsets_of([len(run) for run in runs])[1:-1]), np.zeros(len(keys), np.uint64)
+    for own, packed in zip(places, tallies["counts"].to_pylist(), strict=True):
         if packed is not None:
-            counts[offsets[row] : offsets[row + 1]] = unpack(packed)
+            sums[own] += unpack(packed)
+    return keys, sums, places
+
+
+def _answers(tallies: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+    asking = np.flatnonzero(tallies["asks"])
+    packed = pa.array([pack(totals[places[row]]) for row in asking], pa.binary())
+    return tallies.select([*_RANGE, "block"]).take(asking).append_column("totals", packed)
 
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    counts[order] = np.repeat(np.add.reduceat(counts[order], np.flatnonzero(starts)), run_lengths(starts))
 
-    asking = np.flatnonzero(tallies["block"].is_valid())
-    totals = pa.array([pack(counts[offsets[row] : offsets[row + 1]]) for row in asking], pa.binary())
-    return tallies.select(["count_table", "hash_range", "block"]).take(asking).append_column("totals", totals)
+def _in_key_order(totals: pa.Table) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *_unpacked(totals.sort_by("hash_range")["totals"])])
 
 
 def _unpacked(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:

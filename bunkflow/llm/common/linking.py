@@ -6,13 +6,15 @@ in *tiles* of one or two slices:
 
 1. Each slice is compared within itself and with the pivot. This finishes the small cells, and connects a mass of near
    copies in time that grows in step with their number.
-2. In a cell of several slices, the texts that are still outside its largest group meet all other slices.
+2. In a cell of several slices, the texts that are still outside its largest group meet all other slices. If they are
+   many, a *screen* first tells which of them cannot link at all, and which cannot link to each other.
 
-Two texts that share a key are thus either compared or already connected, and no cap drops a link. A tile returns only
-as many links as it takes to connect its texts.
+Two texts that share a key are thus compared, connected already, or proven unlike, and no cap drops a link. A tile
+returns only as many links as it takes to connect its texts.
 """
 
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,27 @@ from bunkflow.sources.folders import materialize
 SLICE_TEXTS = 256
 SLICE_BYTES = 4 << 20
 
+# A screen costs about as much as seating every text this many times.
+SCREEN_ABOVE_SLICES = 8
+
 # Given the texts of a tile, a function from the position of one and the positions of others to those that link to it.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+# Given some texts, for each `doc_id` whether it `may_link` to another of them, and whether it `is_core`. Every link
+# among them must have a core text at one end at least.
+Screen = Callable[[DataFrame], DataFrame]
+
+# The classes of a cell's members, in the order in which their slices are numbered, each with the first and the last
+# class that it must meet.
+_CLASSES = (
+    ("is_outside AND NOT is_core", 1, 2),
+    ("is_outside AND is_core", 0, 3),
+    ("NOT is_outside AND is_core", 0, 1),
+    ("NOT is_outside AND NOT is_core", 1, 1),
+)
+
 
-def group_similar(docs: DataFrame, signatures: DataFrame, matcher: Matcher) -> DataFrame:
+def group_similar(docs: DataFrame, signatures: DataFrame, matcher: Matcher, screen: Screen | None = None) -> DataFrame:
     """Add to `signatures` a `component_id`, the lowest `doc_id` that links lead to, and whether the row is `kept`.
 
     `signatures` is a stored table with a row for each row of `docs`: `doc_id`, the `digest` that interchangeable texts
@@ -45,7 +63,7 @@ def group_similar(docs: DataFrame, signatures: DataFrame, matcher: Matcher) -> D
     first = F.min(F.struct("doc_id", "bytes", "keys")).alias("first")
     distinct = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
     copies = join_catalogue(linkable.select("digest", "doc_id"), distinct.selectExpr("digest", "doc_id AS b"), "digest")
-    links = copies.select("doc_id", "b").union(_link_cells(docs, _cells(distinct), matcher))
+    links = copies.select("doc_id", "b").union(_link_cells(docs, _cells(distinct), matcher, screen))
 
     components = materialize(connected_components(links).selectExpr("node AS doc_id", "component"))
     component = F.coalesce("component", "doc_id")
@@ -62,7 +80,7 @@ def _cells(distinct: DataFrame) -> DataFrame:
     return materialize(listed.groupBy("pivot", "doc_id").agg(F.max("bytes").alias("bytes")))
 
 
-def _link_cells(docs: DataFrame, members: DataFrame, matcher: Matcher) -> DataFrame:
+def _link_cells(docs: DataFrame, members: DataFrame, matcher: Matcher, screen: Screen | None) -> DataFrame:
     texts = materialize(join_catalogue(texts_of(docs), members.select("doc_id"), "doc_id", "left_semi").distinct())
     cells = materialize(members.groupBy("pivot").agg(_slices_for(F.lit(True)).alias("slices")))
 
@@ -75,31 +93,45 @@ def _link_cells(docs: DataFrame, members: DataFrame, matcher: Matcher) -> DataFr
     large = cells.where("slices > 1").select("pivot")
     if large.isEmpty():
         return links
-    seats = _seats_across_slices(join_catalogue(members, large, "pivot"), links)
-    return links.union(_link_tiles(seats, texts, matcher))
-
+    marked = _mark_outsiders(join_catalogue(members, large, "pivot"), links)
+    outsiders = marked.groupBy("pivot").agg(_slices_for(F.col("is_outside")).alias("slices"))
+    most_outside = outsiders.agg(F.max("slices")).first()[0]
+    if not most_outside:
+        return links
+    if screen is not None and most_outside > SCREEN_ABOVE_SLICES:
+        screened = screen(join_catalogue(texts, marked.select("doc_id"), "doc_id", "left_semi")).where("may_link")
+        cores = screened.groupBy("doc_id").agg(F.max("is_core").alias("is_core"))
+        marked = materialize(marked.drop("is_core").join(cores, "doc_id"))
+    return links.union(_link_tiles(_seats_across_slices(marked), texts, matcher))
 
-def _seats_across_slices(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Seat each slice of a cell's outsiders with each other slice. The outsiders' slices are numbered first.
 
-    Texts with the same `label` are known to be connected. Outsiders are those without their cell's commonest label.
-    """
+def _mark_outsiders(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Give members a `label` that only connected texts share. Those without their cell's commonest are outside."""
     labels = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label"))
     labelled = materialize(members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
     sizes = labelled.groupBy("pivot", "label").count()
     commonest = sizes.groupBy("pivot").agg(F.max_by("label", F.struct("count", "label")).alias("commonest"))
-    marked = materialize(join_parent(labelled, commonest, "pivot"))
-
-    outside = F.col("label") != F.col("commonest")
-    cells = marked.groupBy("pivot").agg(_slices_for(outside).alias("outer"), _slices_for(~outside).alias("inner"))
-    placed = join_parent(marked, cells, "pivot").select(
-        "pivot",
-        "doc_id",
-        "label",
-        F.when(outside, _slice_among("outer")).otherwise(F.col("outer") + _slice_among("inner")).alias("own"),
-        (F.col("outer") + F.when(outside, F.col("inner")).otherwise(0)).alias("meetings"),
-    )
-    other = F.col("number") - 1
+    compared = join_parent(labelled, commonest, "pivot")
+    return materialize(compared.selectExpr(*labelled.columns, "label <> commonest AS is_outside", "true AS is_core"))
+
+
+def _seats_across_slices(marked: DataFrame) -> DataFrame:
+    """Cut each class of a cell's members into slices, and seat every slice with each one that it must meet."""
+    tests = [F.expr(test) for test, _, _ in _CLASSES]
+    starts = accumulate(map(_slices_for, tests), initial=F.lit(0))
+    cells = marked.groupBy("pivot").agg(F.array(*starts).alias("starts"))
+
+    def place(own: int, first_met: int, last_met: int) -> Column:
+        start = F.col("starts")
+        return F.struct(
+            (start[own] + _slice_among(start[own + 1] - start[own])).alias("own"),
+            start[first_met].alias("first_met"),
+            (start[last_met + 1] - start[first_met]).alias("meetings"),
+        )
+
+    places = (F.when(tests[own], place(own, *met)) for own, (_, *met) in enumerate(_CLASSES))
+    placed = join_parent(marked, cells, "pivot").select("*", F.inline(F.array(F.coalesce(*places)))).drop("starts")
+    other = F.col("first_met") + F.col("number") - 1
     return repeat_rows(materialize(placed), "meetings", "number").select(
         "pivot",
         "doc_id",
@@ -114,8 +146,8 @@ def _slices_for(counted: Column) -> Column:
     return F.ceil(F.greatest(F.count_if(counted) / SLICE_TEXTS, F.sum(F.when(counted, F.col("bytes"))) / SLICE_BYTES))
 
 
-def _slice_among(slices: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.greatest(F.col(slices), F.lit(1)))
+def _slice_among(slices: Column | str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.greatest(slices, F.lit(1)))
 
 
 def _link_tiles(seats: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:

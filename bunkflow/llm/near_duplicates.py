@@ -70,10 +70,13 @@ def find_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     id belong to the same group. A row without an id is kept, with a null component. Other columns are ignored.
     """
     sketcher = _Sketcher(resemblance)
-    blocks = counting.store_blocks(docs, sketcher.sketch)
-    tallies = counting.tally(blocks, lambda block: block[:1], counting.hash_ranges(blocks))
-    signatures = materialize(counting.join_counts(blocks, tallies, sketcher.choose_lists, _SIGNATURES))
-    return group_similar(docs, signatures, sketcher.matcher).select("doc_id", "n_shingles", "component_id", "kept")
+
+    def screen(texts: DataFrame) -> DataFrame:
+        return _with_holders(texts, sketcher.whole_sets, sketcher.prospects, "may_link boolean, is_core boolean")
+
+    signatures = materialize(_with_holders(docs, sketcher.sketch, sketcher.choose_lists, _SIGNATURES))
+    grouped = group_similar(docs, signatures, sketcher.matcher, screen)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -90,6 +93,13 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     return ordinary.union(chosen).select("row.*")
 
 
+def _with_holders(docs: DataFrame, encode: Callable, finish: counting.Finish, schema: str) -> DataFrame:
+    """What `finish` makes of each document, given how many documents hold each of the values that `encode` gives it."""
+    blocks = counting.store_blocks(docs, encode)
+    ranges = counting.hash_ranges(blocks)
+    return counting.join_counts(blocks, counting.tally(blocks, lambda block: block[:1], ranges), ranges, finish, schema)
+
+
 class _Sketcher:
     """The steps that run inside tasks."""
 
@@ -132,6 +142,21 @@ class _Sketcher:
             "keys": pa.ListArray.from_arrays(offsets.astype(np.int32), values[probed]),
         }
 
+    def whole_sets(self, texts: pa.Array) -> counting.Arrays:
+        sets = self.shingle_sets(texts)
+        return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
+
+    def prospects(self, block: counting.Arrays, totals_of: Callable[[int], np.ndarray]) -> dict:
+        """What follows, exactly, from the share of a document's shingles that any other document holds.
+
+        Below the threshold t it links to nothing. And of two near duplicates, at least one reaches 2t / (1 + t). This
+        rules out, without comparing them, the many documents that share a long passage and each add text of their own.
+        """
+        sizes, holders = block[1].view(np.int64), totals_of(0)[np.unique(block[0], return_inverse=True)[1]]
+        shared = np.bincount(owners_of(sizes)[holders > 1], minlength=len(sizes))
+        needed = self.percent * sizes
+        return {"may_link": 100 * shared >= needed, "is_core": (100 + self.percent) * shared >= 2 * needed}
+
     def matcher(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """Compare texts by the overlap of their sketches, then by the sketch of their union, then exactly."""
         hashed = self.shingle_sets(texts)

@@ -62,7 +62,10 @@ def test_each_document_is_scored_with_the_counts_of_all_others(spark, rows):
     together(spark, lambda: check(3), lambda: check(1))
 
 
-def test_held_out_documents_are_scored_with_the_counts_of_the_training_corpus(spark, rows):
+@pytest.mark.parametrize("fan_out", [counting.FAN_OUT, 2])
+def test_held_out_documents_get_the_training_counts_in_one_hop_or_several(spark, rows, monkeypatch, fan_out):
+    monkeypatch.setattr(counting, "FAN_OUT", fan_out)
+
     def check(training):
         counts = sum((ngram_counts(text, 4) for _, text in training), Counter())
         found = score_documents(frame(spark, rows), frame(spark, training), order=4, backoff=0.3)

@@ -67,7 +67,9 @@ def test_the_groups_are_those_of_comparing_all_pairs(spark, sample):
     together(spark, on_the_sample, on_nothing)
 
 
-def test_no_link_is_lost_when_cells_are_cut_into_slices_and_nothing_is_broadcast(spark, monkeypatch, configure):
+@pytest.mark.parametrize("screen_above", [0, 1000])
+def test_no_link_is_lost_when_cells_are_sliced_and_nothing_is_broadcast(spark, monkeypatch, configure, screen_above):
+    monkeypatch.setattr(linking, "SCREEN_ABOVE_SLICES", screen_above)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "CATALOGUE_BYTES", 0)
     monkeypatch.setattr(linking, "SLICE_TEXTS", 12)
@@ -77,6 +79,16 @@ def test_no_link_is_lost_when_cells_are_cut_into_slices_and_nothing_is_broadcast
     assert bag(find_near_duplicates(frame(spark, rows))) == bag(by_comparing_all_pairs(rows))
 
 
+def test_documents_that_only_share_a_long_passage_are_not_compared_across_slices(spark, monkeypatch):
+    rng, seated, link_tiles = random.Random(4), [], linking._link_tiles
+    monkeypatch.setattr(linking, "SLICE_TEXTS", 50)
+    monkeypatch.setattr(linking, "_link_tiles", lambda *given: seated.append(given[0].count()) or link_tiles(*given))
+    passage = prose(rng, 200)
+    found = find_near_duplicates(frame(spark, [(n, f"{passage} {prose(rng, 45)}") for n in range(2000)]))
+    assert found.where("kept").count() == 2000
+    assert seated[0] >= 2000 and seated[1] == 0
+
+
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     rng = random.Random(3)
     text, other = prose(rng, 200), prose(rng, 200)
