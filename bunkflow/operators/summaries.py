@@ -1,6 +1,7 @@
 """Small result tables that describe several large ones."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,13 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select()
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
+    """A few rows of settings, with the given columns. Unlike `createDataFrame`, it starts no Python worker."""
+    objects = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
+    schema = f"array<struct<{', '.join(map(': '.join, types.items()))}>>"
+    return one_row(spark).select(F.inline(F.from_json(F.lit(objects), schema, {"mode": "FAILFAST"})))
+
+
 def figures(spark: SparkSession, values: Mapping[str, float | None]) -> DataFrame:
     """A single row with a `double` column per name."""
     return one_row(spark).select(*(F.lit(value).cast("double").alias(name) for name, value in values.items()))

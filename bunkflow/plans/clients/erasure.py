@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import NOW
 from bunkflow.operators.joins import join_catalogue, marked
 from bunkflow.operators.parallel import for_each, together
-from bunkflow.operators.summaries import one_row, stack
+from bunkflow.operators.summaries import literal_rows, stack
 from bunkflow.plans.documents.migration import built_if_missing, collection
 from bunkflow.plans.requests.journal import Journal
 from bunkflow.plans.requests.parsing import calls
@@ -62,7 +62,7 @@ def erase_clients(
     if ids is None:
         ids = calls(tables.requests, "DELETE", _CARDS).select("client_id")
     elif not isinstance(ids, DataFrame):
-        ids = one_row(spark).select(F.explode(F.lit(list(ids)).cast("array<bigint>")))
+        ids = literal_rows(spark, zip(ids), id="bigint")
     listed, *_ = together(
         spark,
         lambda: folders.materialize(ids.toDF("id").select(F.col("id").cast("bigint")).dropna().distinct()),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.joins import join_catalogue, marked
 from bunkflow.operators.parallel import for_each
-from bunkflow.operators.summaries import one_row, stack
+from bunkflow.operators.summaries import literal_rows, stack
 from bunkflow.plans.requests.parsing import moves_start_date
 from bunkflow.sources.folders import materialize_measured
 from bunkflow.sources.schemas import SchemaError, TableSpec, changeable_spec
@@ -111,8 +111,7 @@ def _as_frame(spark: SparkSession, keys: Keys, spec: TableSpec) -> DataFrame:
     listed = [[key] if key is None or isinstance(key, int) else list(key) for key in keys]
     if any(len(key) != len(spec.key) for key in listed):
         raise SchemaError(f"a key of {spec.name} consists of {' and '.join(spec.key)}")
-    rows = one_row(spark).select(F.explode(F.lit(listed).cast("array<array<bigint>>")).alias("key"))
-    return rows.select(*(F.col("key")[index].alias(column) for index, column in enumerate(spec.key)))
+    return literal_rows(spark, listed, **dict.fromkeys(spec.key, "bigint"))
 
 
 def _carry_out(store: Store, tables: Tables, correction: Correction, batch: str | None) -> DataFrame:
