@@ -25,7 +25,7 @@ _BOUNDS = {
 
 
 def violations(value: Column, schema: Column) -> Column:
-    """Where the variant `value` breaks the variant `schema`, as a sorted array of texts like `$.guests[0].age: minimum`.
+    """Where the variant `value` breaks the variant `schema`, as sorted texts such as `$.guests[0].age: minimum`.
 
     The value is walked level by level. A schema cannot be nested more deeply than it has opening braces.
     """

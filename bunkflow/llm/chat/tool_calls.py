@@ -67,7 +67,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
 
 def _key(conversation: Column, call_id: Column, contents: Column | None = None) -> Column:
-    """What links a call and a result. Rows without an id differ by their `contents`, and so neither meet nor pile up."""
+    """What links a call and a result. Rows without an id differ by their `contents`, and never meet or pile up."""
     stand_in = F.when(F.isnull(call_id), F.lit("") if contents is None else F.sha2(contents, 256))
     parts = conversation.alias("conversation"), call_id.alias("call_id"), stand_in.alias("stand_in")
     return F.struct(*parts).alias("key")

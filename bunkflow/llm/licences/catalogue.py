@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.operators.summaries import one_row
+from bunkflow.operators.summaries import literal_rows
 
 # The wording of the licences and headers, as their stewards publish it.
 _MIT = """
@@ -131,9 +131,7 @@ def known_texts() -> list[tuple[str, str]]:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """`known_texts` as the columns `licence` and `text`."""
-    pairs = F.lit("\x1e".join("\x1f".join(pair) for pair in known_texts()))
-    rows = one_row(spark).select(F.explode(F.split(pairs, "\x1e")).alias("pair"))
-    return rows.select(*(F.split("pair", "\x1f")[index].alias(name) for index, name in enumerate(["licence", "text"])))
+    return literal_rows(spark, known_texts(), licence="string", text="string")
 
 
 def read_licence_texts(spark: SparkSession, folder: str) -> DataFrame:

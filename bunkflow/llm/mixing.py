@@ -16,7 +16,7 @@ from bunkflow.functions.nulls import total
 from bunkflow.llm.common.columns import doc_id, word_count
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.ordered import with_position
-from bunkflow.operators.summaries import one_row
+from bunkflow.operators.summaries import literal_rows
 from bunkflow.sources.folders import materialize, materialize_measured
 
 # Each pass over the documents' sizes narrows a threshold down by this factor. A trillion documents need four.
@@ -104,9 +104,7 @@ def _hash(seed: int) -> Column:
 
 def _weight_table(docs: DataFrame, weights: DataFrame | Mapping[str | None, float]) -> DataFrame:
     if isinstance(weights, Mapping):
-        sources = F.lit(list(weights.keys())).cast("array<string>")
-        values = F.lit(list(weights.values())).cast("array<double>")
-        weights = one_row(docs.sparkSession).select(F.inline(F.arrays_zip(sources, values))).toDF("source", "weight")
+        weights = literal_rows(docs.sparkSession, weights.items(), source="string", weight="double")
     positive = weights.select(_source_key(), F.col("weight").cast("double")).where("weight > 0 AND NOT isnan(weight)")
     return positive.groupBy("key").agg(F.sum("weight").alias("weight"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bunkflow.llm.urls.parts import PUBLIC_SUFFIXES, host_of, lower_ascii, path_of
 from bunkflow.llm.urls.reputation import host_reputation
 from bunkflow.operators.joins import join_catalogue
-from bunkflow.operators.summaries import one_row
+from bunkflow.operators.summaries import literal_rows
 from bunkflow.sources.folders import materialize, materialize_measured
 
 
@@ -49,8 +49,7 @@ def judge_urls(
 def _rules_by_host(hosts: DataFrame, rules: DataFrame | Mapping[str, str]) -> DataFrame:
     """The `rules` whose host is each `host` or a parent of it. It is a join on the parents, so the list may be long."""
     if isinstance(rules, Mapping):
-        columns = (F.lit(list(values)).cast("array<string>") for values in (rules.keys(), rules.values()))
-        rules = one_row(hosts.sparkSession).select(F.inline(F.arrays_zip(*columns))).toDF("rule", "verdict")
+        rules = literal_rows(hosts.sparkSession, rules.items(), rule="string", verdict="string")
     parent = F.substring_index("rule", "/", 1)
     rule = F.struct(F.length("rule"), "verdict", "rule", F.substr("rule", F.length(parent) + 1).alias("prefix"))
     rules, found = materialize_measured(

@@ -18,7 +18,8 @@ FUNCTION_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im nicht".split(),
 }
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "Zoë 🛏 \u00a0 \u2003a\x00b\x1c c", " É  é\n\n\nÉ  é\n", "a b c d", "A b C d e"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "Zoë 🛏 \u00a0 \u2003a\x00b\x1c c", " É  é\n\n\nÉ  é\n"]
+ODD_TEXTS += ["a b c d", "A b C d e"]
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = ("row", "key", "kept", "count", "size", "hash", "copies", "digest", "block", "weight", "a.b", "col")
