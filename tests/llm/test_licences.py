@@ -5,6 +5,7 @@ import random
 import textwrap
 from collections import defaultdict
 
+from bunkflow.llm.__main__ import main
 from bunkflow.llm.licences.catalogue import known_texts, read_licence_texts
 from bunkflow.llm.licences.scanning import scan_licences
 from bunkflow.llm.queries import document_licences
@@ -64,3 +65,9 @@ def test_the_notices_in_the_sample_are_found_without_python(spark, sample):
     assert found.keys() == mentioned.keys() and all(found[doc_id] <= mentioned[doc_id] for doc_id in found)
     assert sum(map(len, found.values())) >= 0.9 * sum(map(len, mentioned.values())) > 0
     assert not runs_python(scanned)
+
+
+def test_the_scan_runs_as_a_command(spark, tmp_path):
+    frame(spark, [(1, "Released under the MIT License.")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["document_licences", str(tmp_path), str(tmp_path / "found")])
+    assert tuples(spark.read.parquet(str(tmp_path / "found")).select("doc_id", "licence")) == [(1, "MIT")]
