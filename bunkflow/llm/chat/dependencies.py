@@ -1,64 +1,85 @@
-"""The topological levels of the calls in conversations, by joins alone, so that no conversation has to fit a task."""
+"""A topological order of the calls in conversations, which keeps the logged order wherever that is already right.
 
-from pyspark.sql import DataFrame
+A call that is logged before one that it depends on spans a stretch of the log, and overlapping stretches form a
+*tangle*. Every other call is a tangle by itself. Tangles keep their order, and every cycle lies inside one. So only
+the dependencies inside tangles have to be worked out, and a log that is in order needs no iteration, however long.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkflow.operators.joins import join_parent
-from bunkflow.sources.folders import materialize_measured
+from bunkflow.operators.ordered import with_preceding
+from bunkflow.sources.folders import materialize, materialize_measured
+
+_CALL = ["conversation", "call_id"]
 
 # Distances double on each pass around a cycle. They stop growing here, far above any true level.
 _FARTHEST = 1 << 60
 
 
-def call_levels(calls: DataFrame) -> DataFrame:
-    """The `level` of each call that has dependencies: the length of the longest chain of calls that it waits for.
+def order_calls(calls: DataFrame) -> DataFrame:
+    """For each call with an id, the `log_place` at which its `tangle` starts and its `level` there. These order them.
 
-    `calls` has a `conversation`, a `call_id` and the ids in `depends_on`. Those that name no call are listed in
-    `unknown`, and otherwise ignored. A call in or behind a cycle has a null level.
-
-    Each call has lower bounds on its level: a `gap` above another call, or above the ground. A pass replaces each call
-    that waits for at most one other by that call's own bounds. Chains halve and parallel branches merge, so the number
-    of passes usually grows with the logarithm of the longest chain, and is never more than its length.
+    `calls` has a `conversation`, a `turn`, a `call_id` and the ids in `depends_on`. Those that name no call are only
+    flagged, in `has_unknown`. A level is the length of the longest chain of calls in the tangle that the call waits
+    for, and is null if it waits for a cycle there.
     """
-    named = calls.dropna(subset="call_id")
-    edges = named.select("conversation", "call_id", F.explode(F.array_compact("depends_on")).alias("above"))
-    known = named.selectExpr("conversation", "call_id AS above", "true AS known").distinct()
-    bounds = join_parent(edges, known, ["conversation", "above"], "left", origin=edges).selectExpr(
-        "conversation",
-        "call_id",
-        "if(known, above, NULL) AS above",
-        "if(known, 1L, 0L) AS gap",
-        "if(known, array(), array(above)) AS unknown",
+    placed = calls.dropna(subset="call_id").withColumn("place", log_place(F.col("turn"), F.col("call_id")))
+    edges = placed.select(*_CALL, "place", F.explode(F.array_compact("depends_on")).alias("above"))
+    targets = placed.selectExpr("conversation", "call_id AS above", "place AS above_place")
+    found = join_parent(edges, targets, ["conversation", "above"], "left", origin=edges)
+    per_call = found.unionByName(placed.select(*_CALL, "place"), allowMissingColumns=True).groupBy(*_CALL, "place")
+    spans = per_call.agg(
+        F.greatest("place", F.max("above_place")).alias("reach"),
+        F.expr("collect_list(struct(above, above_place)) FILTER (WHERE above_place IS NOT NULL) AS awaits"),
+        F.expr("count(above) > count(above_place) AS has_unknown"),
     )
 
+    reached = with_preceding(materialize(spans), ["conversation"], ["place"], earlier=(F.max, F.col("reach")))
+    opened = materialize(reached.withColumn("opens", F.expr("if(earlier >= place, NULL, place)")).drop("earlier"))
+    tangled = with_preceding(opened, ["conversation"], ["place"], earlier=(F.max, F.col("opens")))
+    tangled = materialize(tangled.selectExpr(*_CALL, "awaits", "has_unknown", "coalesce(opens, earlier) AS tangle"))
+
+    inside = tangled.select(*_CALL, "tangle", F.inline("awaits")).where("above_place >= tangle")
+    levels = _levels(inside.selectExpr(*_CALL, "above", "1L AS gap"))
+    level = "CASE WHEN awaited IS NULL THEN 0L WHEN awaited = 0 THEN array_max(bounds.gap) END AS level"
+    return tangled.join(levels, _CALL, "left").selectExpr(*_CALL, "tangle", level, "has_unknown")
+
+
+def log_place(turn: Column, call_id: Column) -> Column:
+    """A value that sorts in the order of the log. A null turn comes first, and calls of one turn go by id."""
+    return F.struct(turn.alias("turn"), call_id.alias("call_id"))
+
+
+def _levels(bounds: DataFrame) -> DataFrame:
+    """Work out lower bounds on the levels, each a `gap` above another call, until they lie above the ground alone.
+
+    A pass replaces each call that waits for at most one other by that call's own bounds. Chains halve and parallel
+    branches merge, so the number of passes usually grows with the logarithm of the longest chain, and is never more
+    than its length. Gives each call's `bounds`, and how many calls are still `awaited`, which only cycles leave.
+    """
     waiting = None
     while True:
-        state, counted = materialize_measured(_by_call(bounds), waiting=F.count_if(F.col("awaited") > 0))
+        strongest = bounds.groupBy(*_CALL, "above").agg(F.max("gap").alias("gap")).groupBy(_CALL)
+        state, counted = materialize_measured(
+            strongest.agg(F.collect_list(F.struct("above", "gap")).alias("bounds"), F.count("above").alias("awaited")),
+            waiting=F.count_if(F.col("awaited") > 0),
+        )
         # Without a cycle, every pass settles at least one more call.
         if counted["waiting"] in (0, waiting):
-            level = F.when(F.col("awaited") == 0, F.array_max("bounds.gap")).alias("level")
-            return state.select("conversation", "call_id", level, "unknown")
+            return state
         waiting, bounds = counted["waiting"], _shortened(state)
 
 
-def _by_call(bounds: DataFrame) -> DataFrame:
-    unknown = F.sort_array(F.array_distinct(F.flatten(F.collect_set("unknown")))).alias("unknown")
-    strongest = bounds.groupBy("conversation", "call_id", "above").agg(F.max("gap").alias("gap"), unknown)
-    return strongest.groupBy("conversation", "call_id").agg(
-        F.collect_list(F.struct("above", "gap")).alias("bounds"), F.count("above").alias("awaited"), unknown
-    )
-
-
 def _shortened(state: DataFrame) -> DataFrame:
-    bounds = state.select("conversation", "call_id", F.inline("bounds"), "unknown")
+    bounds = state.select(*_CALL, F.inline("bounds"))
     pending = bounds.dropna(subset="above")
-    simple = state.where("awaited <= 1").selectExpr("conversation", "call_id AS above", "bounds AS further")
-    branching = state.where("awaited > 1").selectExpr(
-        "conversation", "call_id AS above", "array(named_struct('above', call_id, 'gap', 0L)) AS further"
-    )
-    joined = join_parent(pending, simple.union(branching), ["conversation", "above"], "left", origin=pending)
-    # A call that has no row depends on nothing, and so lies on the ground.
+    further = "if(awaited <= 1, bounds, array(named_struct('above', call_id, 'gap', 0L))) AS further"
+    parents = state.selectExpr("conversation", "call_id AS above", further)
+    joined = join_parent(pending, parents, ["conversation", "above"], "left", origin=pending)
+    # A call that has no row waits for nothing, and so lies on the ground.
     ground = F.expr("array(named_struct('above', string(NULL), 'gap', 0L))")
     stepped = joined.withColumn("step", F.explode(F.coalesce("further", ground)))
     gap = F.least(F.col("gap") + F.col("step.gap"), F.lit(_FARTHEST)).alias("gap")
-    return stepped.select("conversation", "call_id", "step.above", gap, "unknown").union(bounds.where("above IS NULL"))
+    return stepped.select(*_CALL, "step.above", gap).union(bounds.where("above IS NULL"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.llm.chat.dependencies import call_levels
+from bunkflow.llm.chat.dependencies import log_place, order_calls
 from bunkflow.llm.chat.json_schema import violations
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.ordered import with_rank
@@ -20,11 +20,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     - `results`: `conv_id`, `turn`, `call_id` and `content`.
     - `tools`: `name`, and the JSON Schema of its `parameters`. Of several for one name, the least valid one counts.
 
-    Gives a row for each call id of each conversation: `conv_id`, `call_id`, `position`, `level`, `call_turn`,
-    `result_turn`, `name`, `valid`, `faults`, `argument_errors` (see `violations`) and `exchange`.
+    Gives a row for each call id of each conversation: `conv_id`, `call_id`, `position`, `call_turn`, `result_turn`,
+    `name`, `valid`, `faults`, `argument_errors` (see `violations`) and `exchange`.
 
-    `position` runs from 0 within a conversation, by `level` (see `call_levels`), then by turn and id, so a call comes
-    after all that it depends on. Calls without a level and results without a call come last. `exchange` is the JSON:
+    `position` runs from 0 within a conversation. It puts a call after all that it depends on, unless it has the fault
+    `cycle`, and otherwise follows the turns (see `order_calls`). No conversation has to fit a task. `exchange` is JSON:
     keys sorted at every depth, no spaces, and one spelling for each escape and decimal. Arguments that are not JSON, or
     that repeat a key, appear in it as a string; null arguments are `{}`.
 
@@ -36,10 +36,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     """
     calls = materialize(_one_per_id(calls, "call", _CALL_COLUMNS))
     results = _one_per_id(results, "result", _RESULT_COLUMNS)
-    levels = call_levels(calls.select("key.conversation", "key.call_id", "call.depends_on"))
-    levels = levels.select(_key(F.col("conversation"), F.col("call_id")), "level", "unknown")
+    places = order_calls(calls.select("key.conversation", "key.call_id", "call.turn", "call.depends_on"))
+    places = places.select(_key(F.col("conversation"), F.col("call_id")), "tangle", "level", "has_unknown")
 
-    linked = calls.join(results.hint("shuffle_hash"), "key", "full").join(levels, "key", "left")
+    linked = calls.join(results.hint("shuffle_hash"), "key", "full").join(places, "key", "left")
     linked = join_catalogue(linked.withColumn("name", F.col("call.name")), _schemas(tools), "name", "left")
     parsed = linked.withColumn("arguments", _strict_json(F.coalesce("call.arguments", F.lit("{}"))))
     errors = F.when(F.isnotnull("arguments"), violations(F.col("arguments"), F.col("schema")))
@@ -47,7 +47,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     exchanges = checked.select(
         "key",
         "key.conversation",
-        F.when(F.isnotnull("unknown"), F.col("level")).when(F.isnotnull("call"), 0).alias("level"),
+        F.coalesce("tangle", log_place(F.coalesce("call.turn", "result.turn"), F.col("key.call_id"))).alias("tangle"),
+        "level",
         F.col("call.turn").alias("call_turn"),
         F.col("result.turn").alias("result_turn"),
         "name",
@@ -55,12 +56,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         "argument_errors",
         _canonical_json().alias("exchange"),
     )
-    order = [F.asc_nulls_last("level"), F.coalesce("call_turn", "result_turn"), "key"]
+    order = ["tangle", F.asc_nulls_last("level"), F.coalesce("call_turn", "result_turn"), "key"]
     return with_rank(materialize(exchanges), "rank", ["conversation"], order).selectExpr(
         "conversation.conv_id",
         "key.call_id",
         "rank - 1 AS position",
-        *("level", "call_turn", "result_turn", "name"),
+        *("call_turn", "result_turn", "name"),
         "size(faults) = 0 AS valid",
         *("faults", "argument_errors", "exchange"),
     )
@@ -107,8 +108,8 @@ def _faults() -> Column:
         "repeated_call": F.col("calls_differ"),
         "repeated_result": F.col("results_differ"),
         "result_before_call": F.col("result.turn") < F.col("call.turn"),
-        "unknown_dependency": F.array_size("unknown") > 0,
-        "cycle": F.isnotnull("unknown") & F.isnull("level"),
+        "unknown_dependency": F.col("has_unknown"),
+        "cycle": F.isnotnull("tangle") & F.isnull("level"),
         "unknown_tool": called & F.isnull("schema"),
         "malformed_arguments": called & F.isnull("arguments"),
         "invalid_arguments": F.array_size("argument_errors") > 0,

@@ -87,48 +87,61 @@ def linked(spark) -> dict[tuple, dict]:
 
 
 def test_each_fault_is_named_and_calls_follow_what_they_depend_on(linked):
-    assert {place: (row["call_id"], row["level"], row["faults"]) for place, row in linked.items()} == {
-        (1, 0): ("first", 0, ["invalid_arguments"]),
-        (1, 1): ("twice", 0, ["repeated_call", "repeated_result", "result_before_call"]),
-        (1, 2): ("lost", 0, ["no_result", "unknown_dependency", "unknown_tool", "malformed_arguments"]),
-        (1, 3): ("late", 1, []),
-        (1, 4): ("orphan", None, ["no_call"]),
-        (2, 0): (None, 0, ["no_id", "no_result"]),
-        (2, 1): ("first", None, ["cycle", "unknown_tool", "malformed_arguments"]),
-        (2, 2): ("loop", None, ["cycle"]),
-        (2, 3): ("behind", None, ["cycle"]),
-        (2, 4): ("self", None, ["cycle"]),
-        (2, 5): (None, None, ["no_id", "no_call"]),
-        (None, 0): ("first", 0, ["malformed_arguments"]),
+    assert {place: (row["call_id"], row["faults"]) for place, row in linked.items()} == {
+        (1, 0): ("orphan", ["no_call"]),
+        (1, 1): ("first", ["invalid_arguments"]),
+        (1, 2): ("late", []),
+        (1, 3): ("twice", ["repeated_call", "repeated_result", "result_before_call"]),
+        (1, 4): ("lost", ["no_result", "unknown_dependency", "unknown_tool", "malformed_arguments"]),
+        (2, 0): ("first", ["cycle", "unknown_tool", "malformed_arguments"]),
+        (2, 1): ("loop", ["cycle"]),
+        (2, 2): ("behind", ["cycle"]),
+        (2, 3): ("self", ["cycle"]),
+        (2, 4): (None, ["no_id", "no_result"]),
+        (2, 5): (None, ["no_id", "no_call"]),
+        (None, 0): ("first", ["malformed_arguments"]),
     }
-    assert [place for place, row in linked.items() if row["valid"]] == [(1, 3)]
+    assert [place for place, row in linked.items() if row["valid"]] == [(1, 2)]
 
 
 def test_exchanges_are_canonical_json(linked):
     for row in linked.values():
         parsed = json.loads(row["exchange"])
         assert row["exchange"] == json.dumps(parsed, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    assert json.loads(linked[1, 0]["exchange"])["arguments"] == {"city": "Ås", "guests": [{"age": 2.5}]}
-    assert json.loads(linked[1, 2]["exchange"])["arguments"] == '{"a":1,"a":2}'
-    assert linked[1, 3]["exchange"] == '{"arguments":{},"depends_on":["first"],"id":"late","name":"free","result":null}'
+    assert json.loads(linked[1, 1]["exchange"])["arguments"] == {"city": "Ås", "guests": [{"age": 2.5}]}
+    assert json.loads(linked[1, 4]["exchange"])["arguments"] == '{"a":1,"a":2}'
+    assert linked[1, 2]["exchange"] == '{"arguments":{},"depends_on":["first"],"id":"late","name":"free","result":null}'
 
 
-def test_a_long_shuffled_conversation_is_ordered_in_few_passes_and_in_slices(spark, monkeypatch, many_partitions):
-    rng, levels, needs, passes = random.Random(8), {}, {}, []
+@pytest.fixture
+def passes(monkeypatch, many_partitions) -> list:
+    """Gets an entry for each pass over the dependencies. Long conversations are cut into slices."""
+    made, shorten = [], dependencies._shortened
+    monkeypatch.setattr(dependencies, "_shortened", lambda state: made.append(state) or shorten(state))
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    return made
+
+
+def test_a_long_shuffled_conversation_is_ordered_in_few_passes(spark, passes):
+    rng, levels, needs = random.Random(8), {}, {}
     for n in range(400):
         needs[n] = [m for m in ([n - 1], [n - 1], [n - 2], [n - 1, n - 2])[n % 4] if m >= 0]
         levels[n] = max((levels[m] + 1 for m in needs[n]), default=0)
-    turns = rng.sample(range(400), 400)
+    # The first call is logged last and the second first, which makes the whole conversation one tangle.
+    turns = [399, 0, *rng.sample(range(1, 399), 398)]
     calls = [(1, turns[n], str(n), "free", "{}", list(map(str, needs[n]))) for n in needs]
-    shorten = dependencies._shortened
-    monkeypatch.setattr(dependencies, "_shortened", lambda state: passes.append(1) or shorten(state))
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
 
-    found = sorted(tuples(link(spark, calls, []).select("position", "call_id", "level")))
-    in_order = sorted(needs, key=lambda n: (levels[n], turns[n]))
-    assert found == [(position, str(n), levels[n]) for position, n in enumerate(in_order)]
+    found = sorted(tuples(link(spark, calls, []).select("position", "call_id")))
+    assert found == list(enumerate(map(str, sorted(needs, key=lambda n: (levels[n], turns[n])))))
     assert len(passes) <= 12
 
 
+def test_a_long_conversation_that_is_nearly_in_order_keeps_its_order(spark, passes):
+    needs = {n: [n - 2, n - 3] for n in range(3, 5000)} | {0: [], 1: [], 2: [], 4000: [], 70: [71]}
+    calls = [(1, n, str(n), "free", "{}", list(map(str, awaited))) for n, awaited in needs.items()]
+    found = [int(call_id) for _, call_id in sorted(tuples(link(spark, calls, []).select("position", "call_id")))]
+    assert found == [*range(70), 71, 70, *range(72, 5000)] and len(passes) == 1
+
+
 def test_no_calls_give_no_rows(spark):
     assert tuples(link(spark, [], [])) == []
