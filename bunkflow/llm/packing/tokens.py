@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from bunkflow.llm.common.arrays import offsets_of, utf8_of
 
 # A worker remembers the ids of this many words. Beyond that it forgets the later half, which holds the rarer ones.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 
 # How a byte-level BPE splits a text, and the bytes that stand for themselves in its vocabulary.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
