@@ -39,7 +39,7 @@ def date_key(day: Column | str) -> Column:
 
 def date_of_key(key: str) -> Column:
     """The date that a `date_key` stands for."""
-    return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
+    return F.make_date((F.col(key) / 10_000).cast("int"), (F.col(key) / 100).cast("int") % 100, F.col(key) % 100)
 
 
 def day_number(day: date) -> int:

@@ -15,7 +15,7 @@ CHANGE_TYPES = ("inserted", "updated", "deleted")
 def surplus_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row that the two hold unequally often, with its `surplus` in `after`, which may be negative."""
     signed = stack([before.withColumn("surplus", F.lit(-1)), after.withColumn("surplus", F.lit(1))])
-    return signed.groupBy(before.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
+    return signed.groupBy(before.columns).agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") != 0)
 
 
 def merge_differences(
@@ -32,7 +32,7 @@ def merge_differences(
     differences = materialize(
         old.select(*key, compared.alias("_old"))
         .join(new.select(*key, *values, compared.alias("_new")), list(key), "full")
-        .where("NOT _old <=> _new")
+        .where(~F.col("_old").eqNullSafe(F.col("_new")))
         .select(*old.columns, change_type.alias("change_type"))
     )
     table.merge(differences.withColumn(DELETED, F.col("change_type") == "deleted").drop("change_type"), key)

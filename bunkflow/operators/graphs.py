@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         renamings.append(names)
         renamed = join_parent(edges, names.toDF("a", "new_a"), "a")
         renamed = join_parent(renamed, names.toDF("b", "new_b"), "b", origin=edges)
-        edges = materialize(_simplified(renamed.selectExpr("new_a AS a", "new_b AS b")))
+        edges = materialize(_simplified(renamed.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))))
 
     final = renamings.pop()
     for names in reversed(renamings):
@@ -53,10 +53,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     if not node_count:
         return scores
     outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
-    weighed = join_parent(edges, outflow, "origin")
-    walks = weighed.selectExpr("origin AS node", "destination", "weight / outflow AS chance")
+    weighed = join_parent(edges, outflow, "origin").withColumn("chance", F.col("weight") / F.col("outflow"))
+    walks = weighed.select(F.col("origin").alias("node"), "destination", "chance")
     # A loop without a chance keeps every node in the result, and lets it see its score of the step before.
-    links = materialize(stack([walks, nodes.selectExpr("node", "node AS destination")]))
+    links = materialize(stack([walks, nodes.select("node", F.col("node").alias("destination"))]))
 
     # With any fixed amount of jumping, the steps converge to a multiple of the answer. So several steps can run as one
     # job, and the amount is only adjusted between jobs, to what would keep the total steady.
@@ -77,7 +77,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    without_loops = edges.where(F.col("a") != F.col("b"))
+    return without_loops.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _new_names(edges: DataFrame, ordering: int) -> DataFrame:

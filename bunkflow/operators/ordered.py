@@ -33,7 +33,7 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) ->
     slice_number = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(slice_number).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    slice_start = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), slice_number)
+    slice_start = F.get(F.lit(list(starts)).cast("array<bigint>"), slice_number)
     return placed.select((slice_start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)).alias(name), *rows.columns)
 
 

@@ -105,19 +105,22 @@ def count_enclosed(spans: DataFrame, inner: DataFrame, keys: Sequence[str]) -> D
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         levels = rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS - 1))))
-        halves = levels.withColumn("_half", F.expr(f"shiftright(unix_date(start_date) + {_DAY_OFFSET}, _level)"))
+        start = F.unix_date("start_date") + _DAY_OFFSET
+        halves = levels.withColumn("_half", F.call_function("shiftright", start, F.col("_level")))
         return halves.withColumn("_block", F.shiftright("_half", 1))
 
-    reaches_second_half = F.expr(f"shiftleft(_half + 1, _level) < unix_date(end_date) + {_DAY_OFFSET}")
+    next_half = F.call_function("shiftleft", F.col("_half") + 1, F.col("_level"))
+    reaches_second_half = next_half < F.unix_date("end_date") + _DAY_OFFSET
     asking = in_blocks(spans.select(*keys, "start_date", "end_date").distinct())
     asking = asking.where(~in_second_half & reaches_second_half)
-    counted = in_blocks(inner).where(in_second_half).selectExpr(*block, "end_date", "1 AS ends", "false AS is_asked")
-    days = counted.union(asking.selectExpr(*block, "end_date", "0", "true")).groupBy(*block, "end_date")
+    counted = in_blocks(inner).where(in_second_half)
+    counted = counted.select(*block, "end_date", F.lit(1).alias("ends"), F.lit(False).alias("is_asked"))
+    days = counted.union(asking.select(*block, "end_date", F.lit(0), F.lit(True))).groupBy(*block, "end_date")
     earlier = Window.partitionBy(*block).orderBy("end_date").rowsBetween(Window.unboundedPreceding, -1)
     totals = (
         days.agg(F.sum("ends").alias("ends"), F.max("is_asked").alias("is_asked"))
         .withColumn("enclosed", F.sum("ends").over(earlier))
-        .where("is_asked AND enclosed > 0")
+        .where(F.col("is_asked") & (F.col("enclosed") > 0))
     )
     found = asking.join(totals, [*block, "end_date"])
     return found.groupBy(*keys, "start_date", "end_date").agg(F.sum("enclosed").alias("enclosed"))

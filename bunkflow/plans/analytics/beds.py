@@ -133,7 +133,8 @@ def _cut_queues(stays: DataFrame, beds: DataFrame) -> tuple[DataFrame, DataFrame
         return ordinary, stays.where(F.lit(False))
     queues = with_rank(busy, "place", ["room_id", "start_date"], ["accommodation_id"])
     queued = join_parent(queues, beds, "room_id", "left", origin=busy).fillna(0, "beds")
-    return ordinary.union(queued.where("place <= beds").select(stays.columns)), queued.where("place > beds")
+    may_get_bed = F.col("place") <= F.col("beds")
+    return ordinary.union(queued.where(may_get_bed).select(stays.columns)), queued.where(~may_get_bed)
 
 
 def _first_fit(stays: DataFrame, beds: DataFrame) -> DataFrame:

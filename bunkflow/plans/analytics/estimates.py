@@ -25,7 +25,7 @@ def approx_distinct_guests(spark: SparkSession, source: Source, target: str | No
     """
     sketches = (
         stays_in_hostels(open_tables(spark, source))
-        .where("client_id IS NOT NULL AND start_date IS NOT NULL")
+        .where(F.col("client_id").isNotNull() & F.col("start_date").isNotNull())
         .groupBy("hostel_id", F.year("start_date").alias("year"))
         .agg(F.count("*").alias("stay_count"), F.hll_sketch_agg("client_id", SKETCH_PRECISION).alias("sketch"))
     )
@@ -56,7 +56,7 @@ def approx_bill_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     quantiles = F.percentile_approx(bill, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         with_room_and_comfort(stays_with_service_cost(tables), tables)
-        .where("start_date IS NOT NULL AND comfort_price IS NOT NULL")
+        .where(F.col("start_date").isNotNull() & F.col("comfort_price").isNotNull())
         .groupBy("comfort_id", F.year("start_date").alias("year"))
         .agg(F.count("*").alias("stay_count"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
     )

@@ -24,7 +24,7 @@ def roommate_pairs(spark: SparkSession, source: Source) -> DataFrame:
     arrivals = presences.withColumnsRenamed({"client_id": "newcomer", "start_date": "arrives", "end_date": "leaves"})
     overlaps = (
         join_days_within(presences, arrivals, ["room_id"], "arrives")
-        .where("start_date < arrives OR client_id < newcomer")
+        .where((F.col("start_date") < F.col("arrives")) | (F.col("client_id") < F.col("newcomer")))
         .select(
             F.least("client_id", "newcomer").alias("client_a"),
             F.greatest("client_id", "newcomer").alias("client_b"),
@@ -72,7 +72,7 @@ def duplicate_client_cards(spark: SparkSession, source: Source) -> DataFrame:
         cards.select("client_id", F.explode(F.array(phone_digits("phone"), name_at_desk)).alias("trait")).dropna()
     )
     anchors = traits.groupBy("trait").agg(F.min("client_id").alias("anchor"), F.count("*").alias("cards"))
-    links = join_parent(traits, anchors.where("cards > 1"), "trait").select("client_id", "anchor")
+    links = join_parent(traits, anchors.where(F.col("cards") > 1), "trait").select("client_id", "anchor")
     clusters = connected_components(links).withColumnRenamed("node", "client_id")
     return cards.join(clusters, "client_id", "left").select(
         "client_id",
@@ -93,7 +93,7 @@ def hostel_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85)
         with_preceding(visits, ["client_id"], order, previous=(F.max, F.struct(*order, "hostel_id")))
         .groupBy(F.col("previous.hostel_id").alias("origin"), F.col("hostel_id").alias("destination"))
         .agg(F.count("*").alias("weight"))
-        .where("origin <> destination")
+        .where(F.col("origin") != F.col("destination"))
     )
     ranked = page_rank(tables.hostels.select(F.col("hostel_id").alias("node")), moves, damping)
     for end, name in (("destination", "moves_in"), ("origin", "moves_out")):

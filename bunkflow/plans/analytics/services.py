@@ -83,7 +83,7 @@ def service_bundles(spark: SparkSession, source: Source, min_support: float = 0.
     tables = open_tables(spark, source)
     names = tables.services.select("service_id", folded("name").alias("name")).where(F.isnotnull("name"))
     baskets, measured = materialize_measured(
-        join_parent(tables.service_lines.where("cnt > 0"), names, "service_id")
+        join_parent(tables.service_lines.where(F.col("cnt") > 0), names, "service_id")
         .groupBy("accommodation_id")
         .agg(F.collect_set("name").alias("items"))
         .select("items"),

@@ -23,7 +23,9 @@ def front_desk_sheet(spark: SparkSession, source: Source, now: datetime = NOW, d
     first, end = now.date(), now.date() + timedelta(days=days)
     around = stays_in_hostels(tables).where(has_nights() & (F.col("end_date") >= first) & (F.col("start_date") < end))
     # A stay is on the sheet up to and including the day of leaving.
-    listed = around.selectExpr("hostel_id", "start_date", "start_date AS arrives", "end_date AS leaves")
+    listed = around.select(
+        "hostel_id", "start_date", F.col("start_date").alias("arrives"), F.col("end_date").alias("leaves")
+    )
     stay_days = each_night(clip_spans(listed.withColumn("end_date", F.date_add("leaves", 1)), first, end), "day")
     bed_nights = each_night(without_overlaps(clip_spans(tables.reservations, first, end), ["seat_id"]), "day")
     # A bed has at most one row per day here, so only a room with very many beds can be hot.

@@ -18,7 +18,8 @@ _BED_AND_DATES = ["seat_id", "start_date", "end_date"]
 def overbooked_rooms(spark: SparkSession, source: Source) -> DataFrame:
     """Find every unbroken run of nights on which a room had more stays than its `number_of_seats`."""
     tables = open_tables(spark, source)
-    periods = headcounts(tables.stays, ["room_id"]).join(tables.rooms, "room_id").where("headcount > number_of_seats")
+    periods = headcounts(tables.stays, ["room_id"]).join(tables.rooms, "room_id")
+    periods = periods.where(F.col("headcount") > F.col("number_of_seats"))
     in_order = Window.partitionBy("room_id").orderBy("start_date")
     opens_run = ~F.col("start_date").eqNullSafe(F.lag("end_date").over(in_order))
     return (
@@ -44,10 +45,11 @@ def duplicate_stays(spark: SparkSession, source: Source) -> DataFrame:
         tables.stays.dropna()
         .groupBy(particulars)
         .agg(F.min("accommodation_id").alias("original_id"), F.count("*").alias("entries"))
-        .where("entries > 1")
+        .where(F.col("entries") > 1)
     )
     # Stored, the repeats have a known size. That is usually small, and spares the stays a second shuffle.
-    repeats = join_parent(tables.stays, materialize(repeated), particulars).where("accommodation_id > original_id")
+    entries = join_parent(tables.stays, materialize(repeated), particulars)
+    repeats = entries.where(F.col("accommodation_id") > F.col("original_id"))
     return with_room_and_comfort(repeats, tables, "left").select(
         "accommodation_id", "original_id", *particulars, F.col("comfort_price").alias("overcharge")
     )
@@ -70,9 +72,9 @@ def double_booked_seats(spark: SparkSession, source: Source) -> DataFrame:
 
     at_start = timeline.select("seat_id", F.col("day").alias("start_date"), "ended_so_far", "first_clash")
     at_end = timeline.select("seat_id", F.col("day").alias("end_date"), "begun_earlier")
-    clashing = join_parent(bookings, at_start, ["seat_id", "start_date"]).where("first_clash < end_date")
-    clashing = materialize(clashing.distinct())
-    gaps = holds.selectExpr("seat_id", "end_date AS start_date", "next_start AS end_date").dropna()
+    clashing = join_parent(bookings, at_start, ["seat_id", "start_date"])
+    clashing = materialize(clashing.where(F.col("first_clash") < F.col("end_date")).distinct())
+    gaps = holds.select("seat_id", "end_date", "next_start").dropna().toDF("seat_id", "start_date", "end_date")
     counted = join_parent(clashing, at_end, ["seat_id", "end_date"])
     counted = join_parent(counted, count_enclosed(clashing, gaps, ["seat_id"]), _BED_AND_DATES, "left", clashing)
     clients = F.col("begun_earlier") - F.col("ended_so_far") - or_zero("enclosed")

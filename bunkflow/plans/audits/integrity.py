@@ -89,7 +89,8 @@ def warehouse_dropped_stays(spark: SparkSession, source: Source, target: str | N
     comforts = marked(tables.comforts.select("comfort_id"), "has_comfort")
     rooms = join_parent(marked(tables.rooms, "has_room"), hostels, "hostel_id", "left")
     rooms = join_catalogue(rooms, comforts, "comfort_id", "left")
-    good_seats = join_parent(tables.seats, rooms.where("has_hostel AND has_comfort"), "room_id", "left_semi")
+    good_rooms = rooms.where(F.col("has_hostel") & F.col("has_comfort"))
+    good_seats = join_parent(tables.seats, good_rooms, "room_id", "left_semi")
 
     seat_keys = marked(good_seats.select("seat_id"), "seat_key")
     stays = with_guest_and_bed(tables.stays, tables, clients, rooms, seat_keys, "left")

@@ -37,6 +37,6 @@ def quarantine_orphans(spark: SparkSession, source: Source, target: str | None =
             lambda: store.operational(name).replace(rows.where(F.isnull("broken_link")).drop("broken_link")),
             lambda: store.publish(f"{name}_orphans", rows.where(F.isnotnull("broken_link"))),
         )
-        return stack([kept.selectExpr("1 AS kept"), orphans.selectExpr("1 AS quarantined")])
+        return stack([kept.select(F.lit(1).alias("kept")), orphans.select(F.lit(1).alias("quarantined"))])
 
     return tally("table_name", for_each(spark, OPERATIONAL, sort_out, after=parents_of))

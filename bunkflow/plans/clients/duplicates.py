@@ -29,8 +29,9 @@ def merge_duplicate_clients(spark: SparkSession, source: Source, target: str | N
     tables, store = open_tables(spark, source), Store(spark, target)
     store.refuse_as_source(source)
     clusters = duplicate_client_cards(spark, tables)
-    id_map = store.publish("client_id_map", clusters.selectExpr("client_id AS old_id", "cluster_id AS surviving_id"))
-    moves = materialize(id_map.where("old_id <> surviving_id").toDF("client_id", "surviving_id"))
+    survivors = clusters.select(F.col("client_id").alias("old_id"), F.col("cluster_id").alias("surviving_id"))
+    id_map = store.publish("client_id_map", survivors)
+    moves = materialize(id_map.where(F.col("old_id") != F.col("surviving_id")).toDF("client_id", "surviving_id"))
 
     def with_survivor(rows: DataFrame) -> DataFrame:
         matched = join_catalogue(rows, moves, "client_id", "left")
@@ -46,11 +47,12 @@ def merge_duplicate_clients(spark: SparkSession, source: Source, target: str | N
 
     stored = for_each(spark, [_CARDS, *_COUNT_OF], cleaned)
     named = stack(tables[name].select("client_id") for name in _COUNT_OF).groupBy("client_id").count()
+    client, survivor = F.col("client_id").alias("id"), F.col("surviving_id").alias("id")
     counted = stack(
         [
-            id_map.selectExpr("surviving_id AS id", "1 AS card_count"),
-            *(stored[name].selectExpr("client_id AS id", f"1 AS {count}") for name, count in _COUNT_OF.items()),
-            named.join(moves, "client_id").selectExpr("surviving_id AS id", "count AS rows_moved"),
+            id_map.select(survivor, F.lit(1).alias("card_count")),
+            *(stored[name].select(client, F.lit(1).alias(count)) for name, count in _COUNT_OF.items()),
+            named.join(moves, "client_id").select(survivor, F.col("count").alias("rows_moved")),
         ]
     )
     counts = counted.groupBy("id").agg(*(total(column).alias(column) for column in counted.columns[1:]))

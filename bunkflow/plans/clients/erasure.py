@@ -128,7 +128,7 @@ def _blank_files(place: Place, listed: DataFrame, versions: list[str]) -> None:
         logger.warning("%s is what is left of a failed write; it cannot be read, and may hold personal data", path)
     file = F.col("_metadata.file_path").alias("_file")
     holding = table.scan(versions).where(F.coalesce(*place.fields).isNotNull()).select(place.id_column, file)
-    found = _marked(holding, place, listed).where("_listed").select("_file", F.md5("_file")).distinct().collect()
+    found = _marked(holding, place, listed).where(F.col("_listed")).select("_file", F.md5("_file")).distinct().collect()
     if not found:
         return
     files = {unquote(uri): name for uri, name in found}

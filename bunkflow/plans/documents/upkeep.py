@@ -18,7 +18,6 @@ from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, open_tables
 
 _STAY = ["accommodation_id"]
-_DATES = ("date(dates.start_date) AS start_date", "date(dates.end_date) AS end_date")
 
 
 def refresh_stay_documents(
@@ -59,8 +58,11 @@ def audit_documents(spark: SparkSession, source: Source, target: str | None = No
 
     def compared(name: str, recovered: DataFrame) -> DataFrame:
         differences = surplus_rows(tables[name].select(recovered.columns), recovered)
-        counted = differences.selectExpr("greatest(-surplus, 0) AS lost_rows", "greatest(surplus, 0) AS stale_rows")
-        return stack([tables[name].selectExpr("1 AS source_rows"), counted])
+        counted = differences.select(
+            F.greatest(-F.col("surplus"), F.lit(0)).alias("lost_rows"),
+            F.greatest("surplus", F.lit(0)).alias("stale_rows"),
+        )
+        return stack([tables[name].select(F.lit(1).alias("source_rows")), counted])
 
     return tally("table_name", {name: compared(name, rows) for name, rows in _table_rows(documents).items()})
 
@@ -71,20 +73,29 @@ def _table_rows(documents: dict[str, DataFrame]) -> dict[str, DataFrame]:
     rooms = hostels.select("hostel_id", F.inline("rooms"))
     services = hostels.select("hostel_id", F.inline("services"))
     lines = stays.select("accommodation_id", F.inline("pricing.services"))
+    dates = [F.col(f"dates.{day}").cast("date").alias(day) for day in ("start_date", "end_date")]
     return {
-        "hostel": hostels.selectExpr("hostel_id AS id", "city", "name"),
-        "rooms": rooms.selectExpr(
-            "room_id AS id", "type_of_gender", "number_of_seats", "comfort_type.comfort_id AS type_comfort", "hostel_id"
+        "hostel": hostels.select(F.col("hostel_id").alias("id"), "city", "name"),
+        "rooms": rooms.select(
+            F.col("room_id").alias("id"),
+            "type_of_gender",
+            "number_of_seats",
+            F.col("comfort_type.comfort_id").alias("type_comfort"),
+            "hostel_id",
         ),
-        "seat": rooms.selectExpr("explode(seats.seat_id) AS id", "room_id"),
-        "service": services.selectExpr("service_id AS id", "name", "hostel_id"),
-        "employee": documents["employee"].selectExpr(
-            "employee_id AS id", "full_name", "date(date_of_birth) AS date_of_birth"
+        "seat": rooms.select(F.explode("seats.seat_id").alias("id"), "room_id"),
+        "service": services.select(F.col("service_id").alias("id"), "name", "hostel_id"),
+        "employee": documents["employee"].select(
+            F.col("employee_id").alias("id"), "full_name", F.col("date_of_birth").cast("date")
         ),
-        "client_registration_card": documents["client"].selectExpr(
-            "client_id AS id", "full_name", "phone", "gender", "registrations[0].employee_id AS employee_id"
+        "client_registration_card": documents["client"].select(
+            F.col("client_id").alias("id"),
+            "full_name",
+            "phone",
+            "gender",
+            F.col("registrations")[0]["employee_id"].alias("employee_id"),
         ),
-        "reservation": documents["reservation"].selectExpr("client_id", "seat_id", *_DATES),
-        "accommodation": stays.selectExpr("accommodation_id", "client_id", "room_info.room_id", *_DATES),
-        "service_accommodation": lines.selectExpr("service_id", "accommodation_id", "quantity AS cnt"),
+        "reservation": documents["reservation"].select("client_id", "seat_id", *dates),
+        "accommodation": stays.select("accommodation_id", "client_id", "room_info.room_id", *dates),
+        "service_accommodation": lines.select("service_id", "accommodation_id", F.col("quantity").alias("cnt")),
     }

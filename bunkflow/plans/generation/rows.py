@@ -103,7 +103,7 @@ def stays(draws: DataFrame, dice: Dice, tables: Tables, today: date) -> DataFram
 def service_lines(draws: DataFrame, dice: Dice, tables: Tables) -> DataFrame:
     """Lines for random stays, each with a service of the stay's own hostel."""
     # Sorted by hostel, each hostel's services take up one range of positions.
-    on_sale = tables.services.select("hostel_id", "service_id").where("hostel_id IS NOT NULL")
+    on_sale = tables.services.select("hostel_id", "service_id").where(F.col("hostel_id").isNotNull())
     picked, catalogue = together(
         draws.sparkSession,
         lambda: pick(draws, tables.stays.select("accommodation_id", "room_id"), "accommodation_id", dice),
@@ -123,7 +123,7 @@ def _pick_guest_and_place(draws: DataFrame, dice: Dice, tables: Tables, places:
     The join is on a position in the list of all places. A join on gender would have only three keys.
     """
     section = F.array_position(F.lit(list(_ROOM_TYPES)), F.col("type_of_gender"))
-    open_places = places.select(section.alias("section"), place_id).where("section > 0")
+    open_places = places.select(section.alias("section"), place_id).where(F.col("section") > 0)
     guests, numbered = together(
         draws.sparkSession,
         lambda: pick(draws, tables.clients.select("client_id", "gender"), "client_id", dice),

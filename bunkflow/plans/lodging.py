@@ -76,7 +76,7 @@ def with_conversion(reservations: DataFrame, stays: DataFrame, origin: DataFrame
                 marked(reservations.select("client_id", "start_date"), "booked"),
             ]
         )
-        .where("client_id IS NOT NULL AND start_date IS NOT NULL")
+        .where(F.col("client_id").isNotNull() & F.col("start_date").isNotNull())
         .groupBy("client_id", "start_date")
         .agg(*(F.min(column).alias(column) for column in ("accommodation_id", "arrived", "booked")))
     )
@@ -88,7 +88,7 @@ def with_conversion(reservations: DataFrame, stays: DataFrame, origin: DataFrame
     next_arrivals = (
         timeline.withColumn("next_date", of_next_arrival("start_date"))
         .withColumn("next_stay", of_next_arrival("accommodation_id"))
-        .where("booked")
+        .where(F.col("booked"))
         .select("client_id", "start_date", "next_date", "next_stay")
     )
     converted = F.coalesce(F.col("next_date") <= F.col("end_date"), F.lit(False))

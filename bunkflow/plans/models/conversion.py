@@ -38,7 +38,7 @@ def predict_reservation_conversion(
     results on the reservations that have ended by `now`.
     """
     tables = open_tables(spark, source)
-    bookings = tables.reservations.where("start_date <= end_date")
+    bookings = tables.reservations.where(F.col("start_date") <= F.col("end_date"))
     outcomes = with_conversion(bookings, tables.stays).select(*bookings.columns, "converted").distinct()
     labelled = materialize(join_parent(outcomes, _comfort_of_beds(tables), "seat_id", "left", origin=bookings))
     described = _with_features(labelled, cutoff)
@@ -111,8 +111,9 @@ def _learn(training: DataFrame) -> tuple[float, dict[str, float]]:
     Unless training shows both outcomes there is nothing to fit, and the intercept alone gives a smoothed share.
     """
     names = training.select("features.*").columns
+    label = F.col("converted").cast("double").alias("label")
     cells, seen = materialize_measured(
-        training.selectExpr("features.*", "double(converted) AS label").groupBy(*names, "label").count(),
+        training.select("features.*", label).groupBy(*names, "label").count(),
         bookings=total("count"),
         converted=total(F.col("count") * F.col("label")),
     )

@@ -57,10 +57,11 @@ def forecast_checkins(
         arrivals=F.sum(F.when(F.isnotnull("past_day"), F.col("actual"))),
         recent_arrivals=F.sum(F.when(F.isnotnull("past_day"), F.col("recent_arrivals"))),
     )
-    hostels = summary.where("hostel_id IS NOT NULL AND day IS NULL").select(
+    hostels = summary.where(F.col("hostel_id").isNotNull() & F.col("day").isNull()).select(
         "hostel_id", "baseline", (F.col("recent_arrivals") / history["recent_arrivals"]).alias("share")
     )
-    totals = summary.where("past_day IS NOT NULL").selectExpr("past_day AS day", "actual AS label")
+    past_days = summary.where(F.col("past_day").isNotNull())
+    totals = past_days.select(F.col("past_day").alias("day"), F.col("actual").alias("label"))
     chain = _forecast_chain(totals, cutoff, horizon_days, history)
     rows = (
         hostels.select("*", F.posexplode(F.lit(chain)).alias("days_ahead", "chain"))
@@ -96,13 +97,13 @@ def _forecast_chain(totals: DataFrame, cutoff: date, horizon_days: int, history:
     if not history["days"]:
         return [0.0] * horizon_days
     calendar = _calendar(totals.sparkSession, cutoff, history["days"], horizon_days)
-    past = calendar.where("is_past").join(totals, "day", "left").fillna(0, "label")
+    past = calendar.where(F.col("is_past")).join(totals, "day", "left").fillna(0, "label")
     penalty = _PRIOR_ARRIVALS / max(history["recent_arrivals"], 1)
     regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=penalty, tol=1e-4)
     seen = F.sum("label").over(Window.partitionBy("is_past").orderBy("offset")) / history["arrivals"]
     weight = _recency(-F.col("offset")) * F.least(seen / _RECORDS_BEGIN_SHARE, F.lit(1)) ** 4
     model = regression.fit(materialize(past.withColumn("weight", weight)))
-    ahead = model.transform(calendar.where("NOT is_past")).select("offset", "prediction")
+    ahead = model.transform(calendar.where(~F.col("is_past"))).select("offset", "prediction")
     return [prediction for _, prediction in sorted(ahead.collect())]
 
 
@@ -117,7 +118,7 @@ def _calendar(spark: SparkSession, cutoff: date, history_days: int, horizon_days
     days = spark.range(-history_days, horizon_days, numPartitions=1).select(F.col("id").cast("int").alias("offset"))
     described = days.withColumn("day", F.date_add(F.lit(cutoff), F.col("offset"))).withColumns(features)
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
-    return assembled.selectExpr("offset", "offset < 0 AS is_past", "day", "features")
+    return assembled.select("offset", (F.col("offset") < 0).alias("is_past"), "day", "features")
 
 
 def _recency(age_in_days: Column) -> Column:

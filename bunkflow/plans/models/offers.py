@@ -43,7 +43,7 @@ def recommend_services(
     purchases = materialize(_purchases(open_tables(spark, source)))
     earlier = purchases.where(F.col("start_date") < cutoff)
     bought = materialize(purchases.groupBy(*_PAIR, "hostel_id").agg((F.min("start_date") < cutoff).alias("is_tried")))
-    tried, new_purchases = bought.where("is_tried"), bought.where("NOT is_tried").select(_PAIR)
+    tried, new_purchases = bought.where(F.col("is_tried")), bought.where(~F.col("is_tried")).select(_PAIR)
     (chain_ranking, hostel_rankings), (visits, clients, pull) = together(
         spark, lambda: _rankings(tried), lambda: _habits(earlier, tried)
     )
@@ -80,7 +80,8 @@ def _rankings(tried: DataFrame) -> list[DataFrame]:
     buyers, chain = materialize_measured(tried.groupBy("hostel_id", "service_id").count(), buyers=F.sum("count"))
     services = buyers.withColumn("chain_share", F.col("count") / chain["buyers"])
     hostels = buyers.groupBy("hostel_id").agg(F.sum("count").alias("hostel_buyers"))
-    local = join_parent(services, hostels, "hostel_id").selectExpr("*", "count / hostel_buyers AS hostel_share")
+    local = join_parent(services, hostels, "hostel_id")
+    local = local.withColumn("hostel_share", F.col("count") / F.col("hostel_buyers"))
     order = [F.desc("count"), F.col("service_id")]
     return together(
         tried.sparkSession,

@@ -15,7 +15,7 @@ from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, Tables, open_tables
 
 # The axes on which clients are compared. Logarithms keep a few very large cards from claiming segments of their own.
-AXES = {"frequency": "ln(stay_count)", "length": "ln(mean_nights)", "extras": "log1p(mean_lines)"}
+AXES = ("frequency", "length", "extras")
 
 
 def segment_clients(
@@ -26,10 +26,11 @@ def segment_clients(
     Stores `client_segments`, and what is needed to place new clients: the mean and deviation of each axis in
     `segment_scaling`, and each segment's size and centre on the standardised axes in `segment_centres`.
     """
-    statistics = {f"{axis}_mean": F.avg(F.expr(value)) for axis, value in AXES.items()}
-    statistics |= {f"{axis}_deviation": F.stddev_pop(F.expr(value)) for axis, value in AXES.items()}
+    values = {"frequency": F.ln("stay_count"), "length": F.ln("mean_nights"), "extras": F.log1p("mean_lines")}
+    statistics = {f"{axis}_mean": F.avg(values[axis]) for axis in AXES}
+    statistics |= {f"{axis}_deviation": F.stddev_pop(values[axis]) for axis in AXES}
     habits, scaling = materialize_measured(_habits(open_tables(spark, source)), **statistics)
-    points = habits.withColumns({axis: _standardised(axis, scaling) for axis in AXES})
+    points = habits.withColumns({axis: _standardised(axis, values[axis], scaling) for axis in AXES})
 
     store = Store(spark, target)
     placed = store.publish("client_segments", _with_segment(points, segments, seed))
@@ -57,10 +58,10 @@ def _habits(tables: Tables) -> DataFrame:
     )
 
 
-def _standardised(axis: str, scaling: dict[str, float | None]) -> Column:
+def _standardised(axis: str, value: Column, scaling: dict[str, float | None]) -> Column:
     """An axis scaled to mean 0 and variance 1, or 0 if all clients agree on it."""
     mean, deviation = scaling[f"{axis}_mean"], scaling[f"{axis}_deviation"]
-    return (F.expr(AXES[axis]) - mean) / deviation if deviation and deviation > 1e-12 else F.lit(0.0)
+    return (value - mean) / deviation if deviation and deviation > 1e-12 else F.lit(0.0)
 
 
 def _with_segment(points: DataFrame, segments: int, seed: int) -> DataFrame:

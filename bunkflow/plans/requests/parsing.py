@@ -1,6 +1,8 @@
 """Turning the raw request log into typed, judged requests."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,9 @@ def as_table_columns(spec: TableSpec, columns: Iterable[str]) -> list[Column]:
     return [F.col(spec.shared_name(column)).alias(column) for column in columns]
 
 
-def by_entity(expressions: Mapping[str, str]) -> Column:
-    """The value of the SQL expression given for a request's entity; null for any other entity."""
-    cases = " ".join(f"WHEN '{entity}' THEN {expression}" for entity, expression in expressions.items())
-    return F.expr(f"CASE entity {cases} END")
+def by_entity(values: Mapping[str, Column]) -> Column:
+    """The value given for a request's entity; null for any other entity."""
+    return F.coalesce(*(F.when(F.col("entity") == entity, value) for entity, value in values.items()))
 
 
 def in_payload(spec: TableSpec, column: str) -> bool:
@@ -69,7 +70,7 @@ def parse_requests(log: DataFrame, tables: Iterable[str] = tuple(CHANGEABLE)) ->
     status = (
         F.when(~_is_served(specs), "unknown_route")
         .when(_lacks_key(specs), "missing_key")
-        .when(F.col("verb").isin("POST", "PUT") & F.expr("is_object IS NOT TRUE"), "bad_payload")
+        .when(F.col("verb").isin("POST", "PUT") & ~F.col("is_object").eqNullSafe(True), "bad_payload")
         .when(is_put & F.isnull(value_fits), "missing_field")
         .otherwise("ok")
     )
@@ -118,15 +119,15 @@ def _is_served(specs: list[TableSpec]) -> Column:
 def _lacks_key(specs: list[TableSpec]) -> Column:
     keys = {spec.name: [spec.shared_name(column) for column in spec.key] for spec in specs}
     keys |= {report: [column] for report, column in REPORT_KEYS.items()}
-    return by_entity({entity: " OR ".join(f"{column} IS NULL" for column in key) for entity, key in keys.items()})
+    return by_entity({entity: reduce(or_, map(F.isnull, key)) for entity, key in keys.items()})
 
 
-def _value_fits(spec: TableSpec) -> str:
-    """SQL for whether the value that a PUT sends will do; null if it sends none. An ignored value always does."""
+def _value_fits(spec: TableSpec) -> Column:
+    """Whether the value that a PUT sends will do; null if it sends none. An ignored value always does."""
     if spec.editable is None:
-        return "CAST(NULL AS boolean)"
+        return F.lit(None).cast("boolean")
     if not in_payload(spec, spec.editable):
-        return f"nvl2({spec.shared_name(spec.editable)}, true, NULL)"
-    sent_null = f"{spec.editable}_sent_null"
-    fits = "true" if moves_start_date(spec) else f"{sent_null} OR {spec.editable} IS NOT NULL"
-    return f"nvl2({sent_null}, {fits}, NULL)"
+        return F.when(F.isnotnull(spec.shared_name(spec.editable)), True)
+    sent_null = F.col(f"{spec.editable}_sent_null")
+    fits = True if moves_start_date(spec) else sent_null | F.isnotnull(spec.editable)
+    return F.when(sent_null.isNotNull(), fits)

@@ -31,7 +31,7 @@ def extend_calendar(
     table.load_if_empty(lambda: calendar_rows(spark, calendar))
     stored = table.read()
 
-    periods = stack([tables.stays, tables.reservations, stored.selectExpr("full_date AS start_date")])
+    periods = stack([tables.stays, tables.reservations, stored.select(F.col("full_date").alias("start_date"))])
     ends = (F.unix_date(end(inner("start_date", "end_date"))) for end, inner in ((F.min, F.least), (F.max, F.greatest)))
     changed = calendar_rows(spark, calendar, also=periods.agg(*ends).first()).subtract(stored)
     if not changed.isEmpty():

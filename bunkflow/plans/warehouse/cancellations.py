@@ -68,7 +68,7 @@ def _births(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     loaded = delete_keys(keep_keys(fact, requests, _KEY), known, ["reservation_key"])
     loaded = loaded.withColumns({day: date_of_key(f"{day}_key") for day in _DATES})
 
-    posts = delete_keys(requests.where("verb = 'POST'"), known, ["request_id"])
+    posts = delete_keys(requests.where(F.col("verb") == "POST"), known, ["request_id"])
     last_key = greatest_key(stack([fact, births.read_or_empty()]), "reservation_key")
     posted = with_reservation_parents(posts, warehouse, origin=requests)
     posted = with_surrogate_key(posted, "reservation_key", ["request_id"], after=last_key)
@@ -78,15 +78,16 @@ def _births(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
 def _after_requests(births: DataFrame, requests: DataFrame, tables: Tables) -> DataFrame:
     """Each booking lives until its key's next cancellation, and is moved by the edits between its birth and that."""
-    at_birth = requests.where("verb = 'POST'").select("request_id", "edits", "cancellations")
+    at_birth = requests.where(F.col("verb") == "POST").select("request_id", "edits", "cancellations")
     posted = births.join(at_birth, "request_id")
-    born = stack([births.where("request_id IS NULL"), posted]).fillna(0, ["edits", "cancellations"])
+    born = stack([births.where(F.col("request_id").isNull()), posted]).fillna(0, ["edits", "cancellations"])
     lives = requests.groupBy(*_KEY, "cancellations").agg(
-        F.expr("max(edits + int(verb = 'PUT')) AS last_edits"),
-        F.expr("max(sent_at) FILTER (WHERE verb = 'DELETE') AS cancelled_at"),
+        F.max(F.col("edits") + (F.col("verb") == "PUT").cast("int")).alias("last_edits"),
+        F.max(F.when(F.col("verb") == "DELETE", F.col("sent_at"))).alias("cancelled_at"),
     )
     ended = join_parent(born, lives, [*_KEY, "cancellations"], origin=born)
-    moved = materialize(ended.withColumn("start_date", F.expr("date_sub(start_date, int(last_edits - edits))")))
+    days_moved = (F.col("last_edits") - F.col("edits")).cast("int")
+    moved = materialize(ended.withColumn("start_date", F.date_sub("start_date", days_moved)))
     bookings = with_period(with_conversion(moved, keep_keys(tables.stays, moved, ["client_id"])))
     return bookings.withColumns(
         {"is_cancelled": F.isnotnull("cancelled_at"), "is_converted_to_accommodation": F.col("converted")}

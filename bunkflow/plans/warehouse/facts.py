@@ -57,7 +57,7 @@ def with_guest_and_bed(
     def lowest_bed(rows: DataFrame, prefix: str, *per: str) -> DataFrame:
         lowest = rows.groupBy(*per).agg(F.min("seat_id").alias("seat_id"))
         keyed = join_parent(lowest, seat_keys, "seat_id", "left", origin=rows)
-        return keyed.selectExpr(*per, f"seat_id AS {prefix}_id", f"seat_key AS {prefix}_key")
+        return keyed.select(*per, F.col("seat_id").alias(f"{prefix}_id"), F.col("seat_key").alias(f"{prefix}_key"))
 
     arrival = ["client_id", "start_date"]
     stays = join_parent(stays, lowest_bed(tables.reservations, "reserved", *arrival), arrival, "left", tables.stays)

@@ -182,8 +182,8 @@ def fact_service_usage(
 
 def _describe_load(warehouse: Warehouse, loaded: set[str]) -> DataFrame:
     def dated_rows(name: str) -> DataFrame:
-        day = "effective_date" if "effective_date" in MODEL[name].columns else "CAST(NULL AS date)"
-        return warehouse[name].selectExpr(f"'{name}' AS table_name", "true AS is_row", f"{day} AS day")
+        day = F.col("effective_date") if "effective_date" in MODEL[name].columns else F.lit(None).cast("date")
+        return warehouse[name].select(F.lit(name).alias("table_name"), F.lit(True).alias("is_row"), day.alias("day"))
 
     action = F.when(F.col("table_name").isin(sorted(loaded)), "loaded").otherwise("kept")
     return (

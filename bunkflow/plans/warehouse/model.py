@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bunkflow.sources.store import Store, StoredTable
 
@@ -98,4 +99,4 @@ class Warehouse:
 
     def keys(self, dimension: str, *attributes: str) -> DataFrame:
         """The key and source id of a dimension's current rows, with any further columns."""
-        return self[dimension].where("current_flag").select(*MODEL[dimension].columns[:2], *attributes)
+        return self[dimension].where(F.col("current_flag")).select(*MODEL[dimension].columns[:2], *attributes)

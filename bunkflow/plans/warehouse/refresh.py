@@ -132,7 +132,7 @@ def _refresh_stays(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> Da
         affected = tables.replacing(
             accommodation=current,
             client_registration_card=keep_keys(
-                tables["client_registration_card"], current.selectExpr("client_id AS id"), ["id"]
+                tables["client_registration_card"], current.select(F.col("client_id").alias("id")), ["id"]
             ),
             reservation=keep_keys(tables.reservations, current, ["client_id", "start_date"]),
             service_accommodation=keep_keys(tables.service_lines, current, _STAY),

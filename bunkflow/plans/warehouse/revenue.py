@@ -35,7 +35,7 @@ def revenue_rollup(spark: SparkSession, source: Source, target: str | None = Non
         .rollup(*levels)
         .agg(grain.alias("grain"), *(total(measure).alias(measure) for measure in _MEASURES))
         .select("grain", *levels, *_MEASURES)
-        .where("stay_count > 0 OR grain = 'all'")
+        .where((F.col("stay_count") > 0) | (F.col("grain") == "all"))
     )
 
 
@@ -55,7 +55,7 @@ def revenue_by_day_type(
     stays = join_catalogue(_stays_with_services(warehouse), days, "date_key", "left").withColumns(
         {
             "year": F.year(date_of_key("date_key")),
-            "day_type": F.expr("coalesce(day_type, nvl2(date_key, 'outside_calendar', 'undated'))"),
+            "day_type": F.coalesce("day_type", F.when(F.isnull("date_key"), "undated").otherwise("outside_calendar")),
         }
     )
     sold = _revenue_by(stays, "hostel_id", "year", "day_type", "days")
@@ -86,8 +86,8 @@ def close_monthly_revenue(
 
     def earned_by(nights: Column) -> Column:
         """`bill * nights div n`, with the bill split into a quotient and a remainder so that no product overflows."""
-        remainder = F.col("bill") % F.col("nights")
-        return F.expr("bill div nights") * nights + F.call_function("div", remainder * nights, F.col("nights"))
+        quotient, remainder = F.call_function("div", F.col("bill"), F.col("nights")), F.col("bill") % F.col("nights")
+        return quotient * nights + F.call_function("div", remainder * nights, F.col("nights"))
 
     before, through = nights_before(F.col("month")), nights_before(F.col("month") + 1)
     earned = F.when(F.isnull("start"), F.col("bill")).otherwise(earned_by(through) - earned_by(before))

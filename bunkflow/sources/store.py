@@ -241,11 +241,12 @@ class StoredTable:
     def _still_visible(self, versions: list[Version], partitions: Collection[int] | None) -> DataFrame:
         """The rows of the first of these versions whose keys no later merge has replaced or deleted."""
         version, *later = versions
-        rows = self.scan([version.path], partitions, deleted=True).where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        rows = self.scan([version.path], partitions, deleted=True)
+        rows = rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
         for key in {newer.key for newer in later if newer.key}:
             merged = self.scan([newer.path for newer in later if newer.key == key], partitions)
-            same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in key)
-            rows = rows.alias("old").join(merged.alias("new"), F.expr(same_key), "left_anti")
+            same_key = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in key]
+            rows = rows.alias("old").join(merged.alias("new"), same_key, "left_anti")
         return rows
 
     def _partition_folders(self, path: str, partitions: Collection[int]) -> list[str]:

@@ -96,7 +96,8 @@ def stream_reservation_conversion(
     matches = store.bucketed("converted_reservations", _MATCH_SCHEMA, "seat_id")
 
     def match(rows: DataFrame, batch: str) -> None:
-        booked = rows.where("seat_id IS NOT NULL AND start_date <= end_date").select(_RESERVATION)
+        is_booking = F.col("seat_id").isNotNull() & (F.col("start_date") <= F.col("end_date"))
+        booked = rows.where(is_booking).select(_RESERVATION)
         arrived = rows.select("accommodation_id", "client_id", "start_date").dropna()
         earlier_bookings = bookings.read_or_empty()
         new_bookings, new_arrivals = together(
@@ -129,9 +130,9 @@ def stream_seat_status(
 
     def mark_taken(rows: DataFrame, _: str) -> None:
         claims = materialize(rows.groupBy("room_id", "seat_id").agg(F.max("end_date").alias("until")))
-        rooms = claims.selectExpr("room_id", "until AS occupied_until").dropna()
+        rooms = claims.select("room_id", F.col("until").alias("occupied_until")).dropna()
         in_rooms = beds_by_room.read(beds_by_room.partitions_of(rooms))
-        reserved = claims.selectExpr("seat_id", "until AS reserved_until").dropna()
+        reserved = claims.select("seat_id", F.col("until").alias("reserved_until")).dropna()
         news = materialize(
             stack([join_catalogue(in_rooms, rooms, "room_id"), reserved])
             .groupBy("seat_id")
@@ -162,15 +163,15 @@ def _new_matches(
 ) -> DataFrame:
     """The converted bookings, each with a stay that converts it, where the booking or the stay is new."""
     # The bounds travel as day numbers, because dates of the distant past do not survive as Python literals.
-    bounds = ("unix_date(min(start_date))", "unix_date(max(greatest(start_date, end_date)))")
-    days = stack([new_bookings, new_arrivals]).selectExpr(*bounds).first()
+    bounds = F.unix_date(F.min("start_date")), F.unix_date(F.max(F.greatest("start_date", "end_date")))
+    days = stack([new_bookings, new_arrivals]).agg(*bounds).first()
     first, last = (F.date_from_unix_date(F.lit(day)) for day in days)
     # Rows come roughly by date, so these bounds let the scans skip most of the stored history.
     arrivals = keep_keys(all_arrivals.where(F.col("start_date").between(first, last)), new_bookings, ["client_id"])
     open_then = earlier_bookings.where((F.col("start_date") <= last) & (F.col("end_date") >= first))
     bookings = keep_keys(open_then, new_arrivals, ["client_id"])
     found = with_conversion(new_bookings, arrivals).union(with_conversion(bookings, new_arrivals, origin=open_then))
-    return found.where("converted").drop("converted")
+    return found.where(F.col("converted")).drop("converted")
 
 
 def _judged_lines(lines: DataFrame, tables: Tables) -> DataFrame:
