@@ -1,7 +1,7 @@
 """Preparing text for training language models: reading crawls, filtering, deduplicating, mixing and packing.
 
-Nothing else in the library depends on this package. Its operators take and return DataFrames; `queries` applies them
-to the tables of a folder.
+Nothing else in the library depends on this package. Each operator has a module, which starts with a job that reads the
+tables of a `source` folder and writes Parquet to a new `target`, if given. The operators themselves take DataFrames.
 """
 
 import sys

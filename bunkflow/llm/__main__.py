@@ -1,33 +1,46 @@
-"""Run one operator, with its production settings, on the documents of a folder: `python -m bunkflow.llm --help`."""
+"""Run one operator, with its production settings, on the tables of a folder: `python -m bunkflow.llm --help`."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
-from bunkflow.llm import queries
+from bunkflow.llm.archives import read_archives
+from bunkflow.llm.backoff import backoff_scores
+from bunkflow.llm.fingerprints import edited_copies
+from bunkflow.llm.licences import document_licences
+from bunkflow.llm.mixing import source_mix
+from bunkflow.llm.near_duplicates import near_duplicates
+from bunkflow.llm.packing import packed_pieces
+from bunkflow.llm.quality import quality_verdicts
+from bunkflow.llm.tool_calls import tool_exchanges
+from bunkflow.llm.urls import url_verdicts
 from bunkflow.session import build_session
 
-COMMANDS = (
-    queries.quality_verdicts,
-    queries.backoff_scores,
-    queries.document_licences,
-    queries.near_duplicates,
-    queries.source_mix,
-    queries.packed_pieces,
+JOBS = (
+    read_archives,
+    url_verdicts,
+    quality_verdicts,
+    backoff_scores,
+    document_licences,
+    near_duplicates,
+    edited_copies,
+    source_mix,
+    packed_pieces,
+    tool_exchanges,
 )
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="bunkflow.llm", description="Measure, group and pack a corpus.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for query in COMMANDS:
-        command = commands.add_parser(query.__name__, help=inspect.getdoc(query))
-        command.add_argument("source", help="folder that holds documents.parquet")
-        command.add_argument("output", help="new folder for the result, as Parquet")
-        command.set_defaults(query=query)
+    for job in JOBS:
+        command = commands.add_parser(job.__name__, help=inspect.getdoc(job))
+        command.add_argument("source", help="folder that holds the job's inputs, each table as <name>.parquet")
+        command.add_argument("target", help="new folder for the result, as Parquet")
+        command.set_defaults(job=job)
     options = parser.parse_args(argv)
-    spark = build_session(f"bunkflow {options.query.__name__}")
-    options.query(spark, options.source).write.parquet(options.output)
+    spark = build_session(f"bunkflow {options.job.__name__}")
+    options.job(spark, options.source, options.target)
 
 
 if __name__ == "__main__":

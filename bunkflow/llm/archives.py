@@ -1,17 +1,23 @@
-"""Reading the records of ZIP-packaged web archives in place. Nothing is extracted.
+"""Reading and writing web archives that are packaged as ZIP files (WACZ). Nothing is extracted.
 
 Reading takes three steps, and each gives a DataFrame that can be filtered before the next: `list_members` parses the
 ZIP directories, `read_index` turns the indexes into byte ranges, and `read_records` fetches those ranges. So a large
-archive is read by many tasks, and one record costs one small read.
+archive is read by many tasks, and one record costs one small read. `write_archives` makes such
+archives from pages, with each payload stored once.
 
 Tasks open the files through `pyarrow.fs`, which knows local and mounted folders, HDFS, S3, GCS and Azure.
 """
 
+import hashlib
+import json
 import posixpath
+import uuid
+import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import groupby, islice
+from datetime import datetime
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -21,8 +27,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from bunkflow.llm.archives.records import parse_index_line, parse_record
-from bunkflow.llm.archives.zip_directory import STORED, ArchiveError, Member, read_directory, read_lines, read_range
+from bunkflow.defaults import NOW
+from bunkflow.llm.archive_formats import (
+    STORED,
+    ArchiveError,
+    Member,
+    Page,
+    format_index_line,
+    format_record,
+    parse_index_line,
+    parse_record,
+    read_directory,
+    read_lines,
+    read_range,
+)
+from bunkflow.llm.texts import by_text_size
+from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.skew import shuffle_partitions
 from bunkflow.sources import folders
 
@@ -46,10 +66,20 @@ _RECORDS = pa.schema(
     | {"payload": pa.binary(), "error": pa.string()}
 )
 
+# An archive's index is sorted in memory, so this bounds the memory of a task.
+RECORDS_PER_ARCHIVE = 200_000
+
+_WARC_MEMBER, _INDEX_MEMBER, _PAGES_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj", "pages/pages.jsonl"
+_BATCH_BYTES = 4 << 20
+
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """All indexed records of the archives in a folder; see `read_records`."""
-    return read_records(read_index(find_archives(spark, folder)))
+def read_archives(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Turn the web archives in a folder into a table of their records."""
+    records = read_records(read_index(find_archives(spark, source)))
+    if target is None:
+        return records
+    records.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +130,7 @@ def read_records(index: DataFrame) -> DataFrame:
             with _opened(path) as file:
                 yield from _batches((row for run in _close_runs(in_split) for row in _fetch(file, run)), _RECORDS)
 
-    located = index.select(*_LOCATION).dropna().withColumn("split", F.expr(f"offset div {SPLIT_BYTES}"))
+    located = index.select(*_LOCATION).dropna().withColumn("split", F.floor(F.col("offset") / SPLIT_BYTES))
     spread = located.repartition(shuffle_partitions(index.sparkSession), "path", "split")
     return spread.sortWithinPartitions("path", "offset").mapInArrow(records, from_arrow_schema(_RECORDS))
 
@@ -170,3 +200,91 @@ def _opened(path: str) -> Iterator[pa.NativeFile]:
             yield file
         except (ValueError, KeyError, EOFError, zlib.error) as error:
             raise ArchiveError(f"{path}: {error}") from error
+
+
+def write_archives(
+    pages: DataFrame, folder: str, now: datetime = NOW, min_revisit_bytes: int = 0, archive_bytes: int = 1 << 30
+) -> DataFrame:
+    """Write a WARC record for each row of `page_id`, `url` and `html` into a new `folder`, dated `now` (UTC).
+
+    The payload is the whole HTML in UTF-8, and empty for a null. Of the pages with equal payloads of at least
+    `min_revisit_bytes`, the one with the largest id is a response, and the others are revisits that refer to it. A null
+    id is the smallest. Rows that tie for the largest are all responses, and rows with the same id and payload share a
+    record id. A null or empty URL is written as `about:blank`, and white space in one is percent-encoded. Other columns
+    are ignored.
+
+    Each task streams its pages into archives of about `archive_bytes`. An archive counts once it is in the folder's
+    manifest, which Spark commits, so a task that is retried adds no records. Returns the manifest: `path`, `records`.
+    """
+    spark = pages.sparkSession
+    folder, most_records = folders.qualified(spark, folder), RECORDS_PER_ARCHIVE
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (Page(**row) for batch in by_text_size(batches, _BATCH_BYTES, "payload") for row in batch.to_pylist())
+        for first in rows:
+            path = f"{folder}/{uuid.uuid4().hex}.wacz"
+            written = _write_archive(path, chain([first], rows), now, archive_bytes, most_records)
+            yield pa.record_batch({"path": [path], "records": [written]})
+
+    manifest = _with_originals(pages, min_revisit_bytes).mapInArrow(write, "path string, records bigint")
+    manifest.write.parquet(f"{folder}/{MANIFEST}")
+    return spark.read.schema(manifest.schema).parquet(f"{folder}/{MANIFEST}")
+
+
+def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The fields of `Page`. Only digests and ids are shuffled to find the payloads that repeat."""
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    rows = pages.select(
+        F.col("page_id").cast("bigint"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
+        payload.alias("payload"),
+        F.octet_length(payload).alias("payload_bytes"),
+        F.unhex(F.sha1(payload)).alias("sha1"),
+    )
+    groups = rows.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("sha1")
+    repeated = groups.agg(F.max("page_id").alias("largest"), F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
+    joined = join_catalogue(rows, folders.materialize(repeated), "sha1", "left")
+    marked = joined.withColumn("original", F.nullif("largest", "page_id")).drop("largest")
+    return marked.withColumn("payload", F.when(F.isnull("original"), F.col("payload")).otherwise(F.lit(b"")))
+
+
+def _write_archive(path: str, pages: Iterator[Page], moment: datetime, most_bytes: int, most_records: int) -> int:
+    """Write pages until the archive is full, and tell how many. The file gets its name only when it is complete."""
+    index, listing = [], ['{"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}\n']
+
+    def records() -> Iterator[bytes]:
+        offset = 0
+        for page in pages:
+            record = format_record(page, moment)
+            index.append(format_index_line(page, moment, posixpath.basename(_WARC_MEMBER), offset, len(record)))
+            listing.append(json.dumps({"url": page.target, "ts": f"{moment:%Y-%m-%dT%H:%M:%SZ}"}) + "\n")
+            yield record
+            offset += len(record)
+            if offset >= most_bytes or len(index) >= most_records:
+                return
+
+    file_system, location = resolve_path(path)
+    file_system.create_dir(posixpath.dirname(location))
+    with file_system.open_output_stream(f"{location}.part", buffer_size=1 << 20) as stream:
+        with zipfile.ZipFile(stream, "w") as archive:
+            resources = [
+                _add_member(archive, _WARC_MEMBER, records()),
+                _add_member(archive, _INDEX_MEMBER, ["".join(sorted(index)).encode()], zipfile.ZIP_DEFLATED),
+                _add_member(archive, _PAGES_MEMBER, ["".join(listing).encode()], zipfile.ZIP_DEFLATED),
+            ]
+            package = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
+            _add_member(archive, "datapackage.json", [json.dumps(package).encode()])
+    file_system.move(f"{location}.part", location)
+    return len(index)
+
+
+def _add_member(archive: zipfile.ZipFile, name: str, chunks: Iterable[bytes], method: int = zipfile.ZIP_STORED) -> dict:
+    """Stream a member into the archive, and describe it for the package's table of contents."""
+    entry, digest = zipfile.ZipInfo(name), hashlib.sha256()
+    entry.compress_type = method
+    with archive.open(entry, "w", force_zip64=True) as member:
+        for chunk in chunks:
+            member.write(chunk)
+            digest.update(chunk)
+    described = {"name": posixpath.basename(name), "path": name}
+    return described | {"hash": f"sha256:{digest.hexdigest()}", "bytes": entry.file_size}

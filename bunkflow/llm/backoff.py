@@ -10,16 +10,25 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.llm.common import counting
-from bunkflow.llm.common.arrays import owners_of, places_of, run_lengths, run_starts
-from bunkflow.llm.common.words import hash_strings, ngram_hashes, split_words
+from bunkflow.llm import counting
+from bunkflow.llm.texts import hash_strings, ngram_hashes, owners_of, places_of, run_lengths, run_starts, split_words
 
 _SCORES = "n_words bigint, n_backed_off bigint, n_unknown bigint, log10_score double"
 
 
+def backoff_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Score each of a folder's `documents` under a trigram model of all the others."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    scores = score_documents(docs, order=3, backoff=0.4)
+    if target is None:
+        return scores
+    scores.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def score_documents(
     docs: DataFrame, training: DataFrame | None = None, order: int = 3, backoff: float = 0.4
 ) -> DataFrame:

@@ -20,8 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.llm.common.arrays import by_text_size, offsets_of, pack, run_lengths, run_starts, unpack
-from bunkflow.llm.common.columns import texts_of
+from bunkflow.llm.texts import by_text_size, offsets_of, pack, run_lengths, run_starts, texts_of, unpack
 from bunkflow.operators.skew import shuffle_partitions
 from bunkflow.sources.folders import materialize_bucketed
 
@@ -131,7 +130,7 @@ def _totals(tallies: DataFrame, cut: int, ranges: int) -> DataFrame:
 
     laned = tallies.withColumn("lane", F.pmod(F.xxhash64("block"), lanes)).repartition(partitions, *_RANGE, "lane")
     merged = _totals(laned.groupBy(*_RANGE, "lane").applyInArrow(merge_lane, _TALLIES), cut * step, ranges)
-    returning = merged.withColumn("wide", F.expr(f"hash_range div {step}")).groupBy("count_table", "wide", "block")
+    returning = merged.withColumn("wide", F.floor(F.col("hash_range") / step)).groupBy("count_table", "wide", "block")
     return laned.groupBy(*_RANGE, "lane").cogroup(returning).applyInArrow(answer_lane, _TOTALS)
 
 

@@ -6,11 +6,11 @@ list numbers, copyright lines and variant spellings. Any other difference, even
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.llm.common.columns import texts_of, valid_text
-from bunkflow.llm.licences.catalogue import known_licences
+from bunkflow.llm.licence_texts import known_licences
+from bunkflow.llm.texts import texts_of, valid_text
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.sources.folders import materialize
 
@@ -51,6 +51,16 @@ _IGNORED = (
 )
 
 
+def document_licences(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Find the known licences that each of a folder's `documents` states."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    found = scan_licences(docs, known_licences(spark))
+    if target is None:
+        return found
+    found.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFrame:
     """Find the known licences that each document consists of, or has as a whole paragraph or line.
 
@@ -64,16 +74,17 @@ def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
     without a name or without a letter or digit are ignored, and so are other columns.
     """
     licences = known_licences(docs.sparkSession) if licences is None else licences
-    known = licences.select("licence", _joined(canonical_lines(valid_text())).alias("form")).where("form <> ''")
+    known = licences.select("licence", _joined(canonical_lines(valid_text())).alias("form")).where(F.col("form") != "")
     known = materialize(known.dropna().select("licence", F.sha2("form", 256).alias("part")).distinct())
 
     forms = texts_of(docs).select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     forms = forms.withColumn("digest", F.sha2(_joined(F.col("lines")), 256))
     parts = F.transform(F.concat(F.split("lines", "\n\n+"), F.split("lines", "\n")), lambda p: F.sha2(_joined(p), 256))
     probes = forms.select("doc_id", "digest", F.explode_outer(F.array_union(F.array("digest"), parts)).alias("part"))
-    found = join_catalogue(probes, known, "part", "left").where("part = digest OR licence IS NOT NULL")
+    is_entire_text = F.col("part") == F.col("digest")
+    found = join_catalogue(probes, known, "part", "left").where(is_entire_text | F.col("licence").isNotNull())
     return found.groupBy("doc_id", "digest").agg(
-        F.min(F.when(F.col("part") == F.col("digest"), F.col("licence"))).alias("licence"),
+        F.min(F.when(is_entire_text, F.col("licence"))).alias("licence"),
         F.sort_array(F.collect_set("licence")).alias("licences"),
     )
 

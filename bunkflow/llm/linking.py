@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.llm.common.columns import texts_of
+from bunkflow.llm.texts import texts_of
 from bunkflow.operators.graphs import connected_components
 from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import repeat_rows
@@ -42,13 +42,13 @@ Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 # among them must have a core text at one end at least.
 Screen = Callable[[DataFrame], DataFrame]
 
-# The classes of a cell's members, in the order in which their slices are numbered, each with the first and the last
-# class that it must meet.
+# The classes of a cell's members, in the order in which their slices are numbered: whether they are outside,
+# whether they are core, and the first and the last class that they must meet.
 _CLASSES = (
-    ("is_outside AND NOT is_core", 1, 2),
-    ("is_outside AND is_core", 0, 3),
-    ("NOT is_outside AND is_core", 0, 1),
-    ("NOT is_outside AND NOT is_core", 1, 1),
+    (True, False, 1, 2),
+    (True, True, 0, 3),
+    (False, True, 0, 1),
+    (False, False, 1, 1),
 )
 
 
@@ -62,10 +62,11 @@ def group_similar(docs: DataFrame, signatures: DataFrame, matcher: Matcher, scre
     linkable = signatures.where(F.isnotnull("doc_id") & (F.size("keys") > 0))
     first = F.min(F.struct("doc_id", "bytes", "keys")).alias("first")
     distinct = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
-    copies = join_catalogue(linkable.select("digest", "doc_id"), distinct.selectExpr("digest", "doc_id AS b"), "digest")
+    originals = distinct.select("digest", F.col("doc_id").alias("b"))
+    copies = join_catalogue(linkable.select("digest", "doc_id"), originals, "digest")
     links = copies.select("doc_id", "b").union(_link_cells(docs, _cells(distinct), matcher, screen))
 
-    components = materialize(connected_components(links).selectExpr("node AS doc_id", "component"))
+    components = materialize(connected_components(links).select(F.col("node").alias("doc_id"), "component"))
     component = F.coalesce("component", "doc_id")
     return join_catalogue(signatures, components, "doc_id", "left").select(
         *signatures.columns, component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -76,7 +77,8 @@ def _cells(distinct: DataFrame) -> DataFrame:
     """The `pivot`, `doc_id` and `bytes` of every member of a cell, the pivot included."""
     postings = distinct.select("doc_id", "bytes", F.explode("keys").alias("key"))
     lists = postings.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    listed = join_parent(postings, lists.where("pivot < last").select("key", "pivot"), "key", origin=postings)
+    shared_lists = lists.where(F.col("pivot") < F.col("last")).select("key", "pivot")
+    listed = join_parent(postings, shared_lists, "key", origin=postings)
     return materialize(listed.groupBy("pivot", "doc_id").agg(F.max("bytes").alias("bytes")))
 
 
@@ -84,13 +86,15 @@ def _link_cells(docs: DataFrame, members: DataFrame, matcher: Matcher, screen: S
     texts = materialize(join_catalogue(texts_of(docs), members.select("doc_id"), "doc_id", "left_semi").distinct())
     cells = materialize(members.groupBy("pivot").agg(_slices_for(F.lit(True)).alias("slices")))
 
-    guests = join_catalogue(members.where("doc_id <> pivot"), cells, "pivot")
+    guests = join_catalogue(members.where(F.col("doc_id") != F.col("pivot")), cells, "pivot")
     guests = guests.select("pivot", "doc_id", _slice_among("slices").alias("tile"))
-    hosts = repeat_rows(cells, "slices", "number").selectExpr("pivot", "pivot AS doc_id", "number - 1 AS tile")
-    seats = guests.union(hosts).selectExpr("*", "doc_id AS label", "doc_id AS side")
+    hosts = repeat_rows(cells, "slices", "number").select(
+        "pivot", F.col("pivot").alias("doc_id"), (F.col("number") - 1).alias("tile")
+    )
+    seats = guests.union(hosts).select("*", F.col("doc_id").alias("label"), F.col("doc_id").alias("side"))
     links = _link_tiles(seats, texts, matcher)
 
-    large = cells.where("slices > 1").select("pivot")
+    large = cells.where(F.col("slices") > 1).select("pivot")
     if large.isEmpty():
         return links
     marked = _mark_outsiders(join_catalogue(members, large, "pivot"), links)
@@ -99,8 +103,8 @@ def _link_cells(docs: DataFrame, members: DataFrame, matcher: Matcher, screen: S
     if not most_outside:
         return links
     if screen is not None and most_outside > SCREEN_ABOVE_SLICES:
-        screened = screen(join_catalogue(texts, marked.select("doc_id"), "doc_id", "left_semi")).where("may_link")
-        cores = screened.groupBy("doc_id").agg(F.max("is_core").alias("is_core"))
+        screened = screen(join_catalogue(texts, marked.select("doc_id"), "doc_id", "left_semi"))
+        cores = screened.where(F.col("may_link")).groupBy("doc_id").agg(F.max("is_core").alias("is_core"))
         marked = materialize(marked.drop("is_core").join(cores, "doc_id"))
     return links.union(_link_tiles(_seats_across_slices(marked), texts, matcher))
 
@@ -112,12 +116,13 @@ def _mark_outsiders(members: DataFrame, links: DataFrame) -> DataFrame:
     sizes = labelled.groupBy("pivot", "label").count()
     commonest = sizes.groupBy("pivot").agg(F.max_by("label", F.struct("count", "label")).alias("commonest"))
     compared = join_parent(labelled, commonest, "pivot")
-    return materialize(compared.selectExpr(*labelled.columns, "label <> commonest AS is_outside", "true AS is_core"))
+    is_outside = F.col("label") != F.col("commonest")
+    return materialize(compared.select(*labelled.columns, is_outside.alias("is_outside"), F.lit(True).alias("is_core")))
 
 
 def _seats_across_slices(marked: DataFrame) -> DataFrame:
     """Cut each class of a cell's members into slices, and seat every slice with each one that it must meet."""
-    tests = [F.expr(test) for test, _, _ in _CLASSES]
+    tests = [(F.col("is_outside") == outside) & (F.col("is_core") == core) for outside, core, _, _ in _CLASSES]
     starts = accumulate(map(_slices_for, tests), initial=F.lit(0))
     cells = marked.groupBy("pivot").agg(F.array(*starts).alias("starts"))
 
@@ -129,7 +134,7 @@ def _seats_across_slices(marked: DataFrame) -> DataFrame:
             (start[last_met + 1] - start[first_met]).alias("meetings"),
         )
 
-    places = (F.when(tests[own], place(own, *met)) for own, (_, *met) in enumerate(_CLASSES))
+    places = (F.when(tests[own], place(own, *met)) for own, (_, _, *met) in enumerate(_CLASSES))
     placed = join_parent(marked, cells, "pivot").select("*", F.inline(F.array(F.coalesce(*places)))).drop("starts")
     other = F.col("first_met") + F.col("number") - 1
     return repeat_rows(materialize(placed), "meetings", "number").select(

@@ -9,19 +9,22 @@ so the mix for a smaller budget is always part of the mix for a larger one.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.functions.nulls import total
-from bunkflow.llm.common.columns import doc_id, word_count
+from bunkflow.llm.texts import WORD
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.ordered import with_position
 from bunkflow.operators.summaries import literal_rows
-from bunkflow.sources.folders import materialize, materialize_measured
+from bunkflow.sources.folders import materialize
 
 # Each pass over the documents' sizes narrows a threshold down by this factor. A trillion documents need four.
 HISTOGRAM_BUCKETS = 4096
 
+# The weights that the training mix deals out to its sources in turn.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 class Mix(NamedTuple):
     """A planned mix: the stored `sizes` of the documents, and the `thresholds` for each source and budget."""
@@ -54,6 +57,21 @@ class Mix(NamedTuple):
         return join_catalogue(rows, chosen, "key").withColumn("copies", copies)
 
 
+def source_mix(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Work out how many words the training mix takes of each of a folder's `documents`."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    allocation = plan_training_mix(docs).allocation()
+    if target is None:
+        return allocation
+    allocation.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def plan_training_mix(docs: DataFrame) -> Mix:
+    """A mix as large as the corpus, in which the sources weigh 5, 2, 1 in turn and none is read over three times."""
+    return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), budgets=[1.0], max_repeats=3)
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame | Mapping[str | None, float],
@@ -74,14 +92,16 @@ def plan_mix(
     budgets = tuple(dict.fromkeys(map(float, budgets)))
     if not budgets or min(budgets) < 0 or max_repeats < 1:
         raise ValueError("there must be a budget, none may be negative, and max_repeats must be at least 1")
-    sizes = materialize(docs.select(doc_id(), _source_key(), _hash(seed), word_count(F.col("text")).alias("size")))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
+    sizes = materialize(docs.select(F.col("doc_id").cast("bigint"), _source_key(), _hash(seed), size))
     sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
     sources = materialize(sources.join(_weight_table(docs, weights), "key", "left").fillna(0, "weight"))
 
     targets = [F.struct(F.lit(b).alias("budget"), _target(sources, b, max_repeats).alias("target")) for b in budgets]
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     planned = sources.select("key", "source_size", F.inline(F.array(*targets))).withColumn("passes", passes)
-    wanted = planned.selectExpr("key", "budget", "target - passes * source_size AS wanted").where("wanted > 0")
+    remainder = F.col("target") - F.col("passes") * F.col("source_size")
+    wanted = planned.select("key", "budget", remainder.alias("wanted")).where(F.col("wanted") > 0)
     thresholds = planned.join(_thresholds(sizes, wanted), ["key", "budget"], "left").fillna(0, "threshold")
     return Mix(sizes, materialize(thresholds), budgets, seed)
 
@@ -99,13 +119,14 @@ def _source_key() -> Column:
 
 
 def _hash(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id(), "text"), 2).alias("hash")
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), "text"), 2).alias("hash")
 
 
 def _weight_table(docs: DataFrame, weights: DataFrame | Mapping[str | None, float]) -> DataFrame:
     if isinstance(weights, Mapping):
         weights = literal_rows(docs.sparkSession, weights.items(), source="string", weight="double")
-    positive = weights.select(_source_key(), F.col("weight").cast("double")).where("weight > 0 AND NOT isnan(weight)")
+    weights = weights.select(_source_key(), F.col("weight").cast("double"))
+    positive = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
     return positive.groupBy("key").agg(F.sum("weight").alias("weight"))
 
 
@@ -130,18 +151,23 @@ def _thresholds(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
     whole_range = {"low": F.lit(0).cast("bigint"), "high": F.lit((1 << 62) - 1)}
     boundaries, unsettled = materialize(wanted.withColumns(whole_range)), True
     while unsettled:
-        boundaries, found = materialize_measured(_narrowed(sizes, boundaries), open=F.expr("count_if(low < high)"))
-        unsettled = found["open"]
-    return boundaries.selectExpr("key", "budget", "low + int(2 * wanted >= words) AS threshold")
+        boundaries = materialize(_narrowed(sizes, boundaries))
+        unsettled = not boundaries.where(F.col("low") < F.col("high")).isEmpty()
+    takes_last_document = 2 * F.col("wanted") >= F.col("words")
+    return boundaries.select("key", "budget", (F.col("low") + takes_last_document.cast("int")).alias("threshold"))
 
 
 def _narrowed(sizes: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Divide the hashes from `low` to `high` into buckets, and keep the one in which the `wanted` words are reached."""
-    inside = join_catalogue(sizes.where("size > 0"), boundaries, "key").where("hash BETWEEN low AND high")
-    bucket = F.expr(f"(hash - low) div ((high - low) div {HISTOGRAM_BUCKETS} + 1)").alias("bucket")
+    low, high, wanted = F.col("low"), F.col("high"), F.col("wanted")
+    inside = join_catalogue(sizes.where(F.col("size") > 0), boundaries, "key").where(F.col("hash").between(low, high))
+    # Hashes have more bits than a double, so they are divided as integers.
+    width = F.call_function("div", high - low, F.lit(HISTOGRAM_BUCKETS)) + 1
+    bucket = F.call_function("div", F.col("hash") - low, width).alias("bucket")
     histogram = inside.groupBy("key", "budget", "wanted", bucket).agg(
         F.sum("size").alias("words"), F.min("hash").alias("low"), F.max("hash").alias("high")
     )
     reached = histogram.withColumn("upto", F.sum("words").over(Window.partitionBy("key", "budget").orderBy("bucket")))
-    boundary = reached.where("upto - words <= wanted AND wanted < upto")
-    return boundary.selectExpr("key", "budget", "wanted - (upto - words) AS wanted", "low", "high", "words")
+    before = F.col("upto") - F.col("words")
+    boundary = reached.where((before <= wanted) & (wanted < F.col("upto")))
+    return boundary.select("key", "budget", (wanted - before).alias("wanted"), "low", "high", "words")

@@ -13,14 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.llm.common import counting
-from bunkflow.llm.common.arrays import offsets_of, owners_of, places_of, sorted_set
-from bunkflow.llm.common.columns import doc_id
-from bunkflow.llm.common.linking import group_similar
-from bunkflow.llm.common.words import hash_strings, ngram_hashes, split_words
+from bunkflow.llm import counting
+from bunkflow.llm.linking import group_similar
+from bunkflow.llm.texts import hash_strings, ngram_hashes, offsets_of, owners_of, places_of, sorted_set, split_words
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.sources.folders import materialize
 
@@ -57,6 +55,16 @@ class Resemblance:
         return sum(below <= self.miss_chance for below in accumulate(map(math.exp, logs)))
 
 
+def near_duplicates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Group a folder's `documents` into near duplicates: five-word shingles, Jaccard similarity from 0.75."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    groups = find_near_duplicates(docs, Resemblance(shingle_words=5, percent=75))
+    if target is None:
+        return groups
+    groups.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def find_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Group the documents that chains of near duplicates connect.
 
@@ -85,10 +93,10 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     Exactly one row of each group stays: if several have its lowest id, the one with the greatest text.
     """
     verdicts = find_near_duplicates(docs, resemblance).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
-    exceptions = materialize(verdicts.where("NOT kept OR count > 1").select("doc_id", "kept"))
-    rows = docs.select(doc_id(), F.struct("*").alias("row"))
+    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)).select("doc_id", "kept"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     ordinary = join_catalogue(rows, exceptions, "doc_id", "left_anti")
-    repeated = join_catalogue(rows, exceptions.where("kept"), "doc_id", "left_semi")
+    repeated = join_catalogue(rows, exceptions.where(F.col("kept")), "doc_id", "left_semi")
     chosen = repeated.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row"))
     return ordinary.union(chosen).select("row.*")
 

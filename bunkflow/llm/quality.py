@@ -9,12 +9,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bunkflow.llm.common.arrays import by_text_size, owners_of, places_of, run_starts, sorted_set, utf8_of
-from bunkflow.llm.common.columns import WORD, doc_id, valid_text
-from bunkflow.llm.common.words import Words, ngram_hashes, scramble, split_words
+from bunkflow.llm.texts import (
+    WORD,
+    Words,
+    by_text_size,
+    ngram_hashes,
+    owners_of,
+    places_of,
+    run_starts,
+    scramble,
+    sorted_set,
+    split_words,
+    utf8_of,
+    valid_text,
+)
 from bunkflow.sources.folders import materialize
 
 CHARACTER_CLASSES = ("lower", "upper", "other_letter", "digit", "space", "punctuation", "symbol", "other")
@@ -74,6 +85,16 @@ class Reference(NamedTuple):
 References = Mapping[str, Reference]
 
 
+def quality_verdicts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Measure each of a folder's `documents`, and say whether the quality rules keep it."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    verdicts = judge_documents(docs, fit_references(docs))
+    if target is None:
+        return verdicts
+    verdicts.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def fit_references(
     docs: DataFrame, rules: QualityRules = QualityRules(), common_words: int = 16, min_documents: int = 10
 ) -> dict[str, Reference]:
@@ -82,10 +103,11 @@ def fit_references(
     The corpus need not be clean. The share of a character class is its median over the documents, which junk does not
     move, and a text that is copied in masses counts once. Documents without a language count as the language "".
     """
-    texts = _inputs(docs).select("lang", "text", F.xxhash64("lang", "text").alias("digest"))
-    repeated = texts.groupBy("digest").count().where("count > 1").orderBy(F.desc("count"), "digest")
+    texts = docs.select(valid_text("lang"), valid_text()).withColumn("digest", F.xxhash64("lang", "text"))
+    repeated = texts.groupBy("digest").count().where(F.col("count") > 1).orderBy(F.desc("count"), "digest")
     repeated = F.broadcast(materialize(repeated.limit(_MOST_REPEATED_TEXTS)))
-    weighted = texts.join(repeated, "digest", "left").selectExpr("lang", "text", "1D / nvl(count, 1) AS weight")
+    copies = F.coalesce("count", F.lit(1))
+    weighted = texts.join(repeated, "digest", "left").select("lang", "text", (1 / copies).alias("weight"))
     features = weighted.mapInArrow(partial(_profile, rules), _PROFILE)
     weight = F.round(F.sum("weight")).cast("bigint").alias("weight")
     profile = materialize(features.groupBy("lang", "character_class", "share", "word").agg(weight))
@@ -106,8 +128,9 @@ def fit_references(
     frequent = frequent.where(F.col("weight") * _SHARE_STEPS >= F.col("all_words"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
     common = frequent.withColumn("rank", rank).where(F.col("rank") <= common_words)
+    common = common.select("lang", "rank", "word", (F.col("weight") / F.col("all_words")).alias("share"))
     shares: dict[str, dict[str, float]] = {}
-    for lang, _, word, share in sorted(common.selectExpr("lang", "rank", "word", "weight / all_words").collect()):
+    for lang, _, word, share in sorted(common.collect()):
         shares.setdefault(lang, {})[word] = share
     return {row.lang: _reference(row.medians, shares.get(row.lang, {})) for row in sorted(largest.collect())}
 
@@ -131,7 +154,8 @@ def judge_documents(
         for batch in by_text_size(batches, _BATCH_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], **_verdicts(batch, references, rules)})
 
-    return _inputs(docs).mapInArrow(judge, _VERDICTS)
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("lang"), valid_text())
+    return texts.mapInArrow(judge, _VERDICTS)
 
 
 def keep_good_documents(
@@ -157,10 +181,6 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
         return np.sqrt(np.clip(terms.sum(axis=1) / 2, 0, 1))
 
 
-def _inputs(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_id(), valid_text("lang"), valid_text())
-
-
 def _reference(medians: list[float], words: Mapping[str, float]) -> Reference:
     classes = np.array(medians) if any(medians) else np.ones(len(medians))
     rest = max(0.0, 1 - sum(words.values()))

@@ -1,16 +1,79 @@
-"""Arrow and NumPy helpers for the code that runs inside tasks."""
+"""Texts as the operators take them: valid columns, batches of bounded size, words, and hashes of their n-grams."""
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Throughout the package, a word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
+# Odd multipliers with well-spread bits: the increment and one of the mixing constants of SplitMix64.
+_ROLL = np.uint64(0x9E3779B97F4A7C15)
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 # What a row is taken to cost besides its text, so that a batch of empty texts has an end too.
 _ROW_BYTES = 128
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text that any decoder accepts: null becomes empty, and broken UTF-8 becomes replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Only `doc_id` and `text`, so that no other column of the caller's is read or can clash with a name used here."""
+    return docs.select(F.col("doc_id").cast("bigint"), valid_text())
+
+
+class Words(NamedTuple):
+    """The words of all texts end to end, as `ids` into their `vocabulary`, and the number of words in each text."""
+
+    vocabulary: pa.Array
+    ids: np.ndarray
+    lengths: np.ndarray
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Split texts without nulls at ASCII white space."""
+    parts = pc.ascii_split_whitespace(texts)
+    encoded = parts.flatten().dictionary_encode()
+    ids = encoded.indices.to_numpy()
+    # White space at either end of a text leaves an empty part.
+    empty = np.flatnonzero(ids == encoded.dictionary.index("").as_py())
+    offsets = offsets_of(parts.value_lengths().to_numpy())
+    return Words(encoded.dictionary, np.delete(ids, empty), np.diff(offsets - np.searchsorted(empty, offsets)))
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values over their whole range. Different values stay different."""
+    for multiplier in (_MIX, _ROLL):
+        values = (values ^ (values >> np.uint64(32))) * multiplier
+    return values
+
+
+def ngram_hashes(word_hashes: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
+    """For every word, a hash of the `n` words that end with it, or of as many as its text has up to there."""
+    first_words = offsets_of(lengths)[:-1][lengths > 0]
+    rolled = np.zeros_like(word_hashes)
+    for _ in range(n):
+        rolled[1:] = rolled[:-1] * _ROLL
+        rolled[first_words] = 0
+        rolled += word_hashes
+    return scramble(rolled)
+
+
 def by_text_size(batches: Iterable[pa.RecordBatch], limit: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end with the row at which their texts reach `limit` bytes. No text is cut."""
     held, room = [], limit

@@ -11,10 +11,8 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from bunkflow.llm.archives import reading
-from bunkflow.llm.archives.reading import find_archives, list_members, read_archives, read_index, read_records
-from bunkflow.llm.archives.writing import write_archives
-from bunkflow.llm.archives.zip_directory import ArchiveError, read_directory, read_lines
+from bunkflow.llm.archive_formats import ArchiveError, read_directory, read_lines
+from bunkflow.llm.archives import find_archives, list_members, read_archives, read_index, read_records, write_archives
 from tests.comparing import bag, records, tuples
 from tests.llm.corpus import frame, prose, with_clashing_columns
 
@@ -40,7 +38,7 @@ def write_foreign_archive(path: Path, stored: list[bytes], method: int = zipfile
 
 
 def test_pages_come_back_from_archives_that_other_tools_can_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(reading, "SPLIT_BYTES", 2000)
+    monkeypatch.setattr("bunkflow.llm.archives.SPLIT_BYTES", 2000)
     rng, folder = random.Random(7), tmp_path / "an archive %41"
     tricky = "é🛏\x00\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     responses = [(n, f"https://a.example/{n}", prose(rng, 80)) for n in range(100, 140)]

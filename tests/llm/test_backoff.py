@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
+from bunkflow.llm import counting
 from bunkflow.llm.backoff import score_documents
-from bunkflow.llm.common import counting
 from bunkflow.operators.parallel import together
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns, words_of

@@ -6,9 +6,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bunkflow.llm.fingerprints import embedding
-from bunkflow.llm.fingerprints.embedding import EditEmbedding
-from bunkflow.llm.fingerprints.matching import edit_distance, find_edited_copies, fingerprint_documents
+from bunkflow.llm import fingerprints
+from bunkflow.llm.fingerprints import EditEmbedding, edit_distance, find_edited_copies, fingerprint_documents
 from tests.comparing import records, tuples
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns
 
@@ -18,7 +17,7 @@ EMBEDDING = EditEmbedding()
 def walked_step_by_step(text: str) -> list[int]:
     """The fingerprint by the definition: write the character, then move on if this step's bit for it is set."""
     tape = np.unpackbits(EMBEDDING._random("tape", 1 << 13)).tolist()
-    symbols, level = embedding._symbols(text).tolist(), EMBEDDING.level(len(text))
+    symbols, level = fingerprints._symbols(text).tolist(), EMBEDDING.level(len(text))
     fingerprint = [level]
     for start in EMBEDDING._random("starts", 2 * EMBEDDING.walks).view("<u2").tolist():
         written, place = [], 0

@@ -6,9 +6,8 @@ import textwrap
 from collections import defaultdict
 
 from bunkflow.llm.__main__ import main
-from bunkflow.llm.licences.catalogue import known_texts, read_licence_texts
-from bunkflow.llm.licences.scanning import scan_licences
-from bunkflow.llm.queries import document_licences
+from bunkflow.llm.licence_texts import known_texts, read_licence_texts
+from bunkflow.llm.licences import document_licences, scan_licences
 from tests.comparing import bag, records, source_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, frame, prose, runs_python, with_clashing_columns
 

@@ -5,8 +5,7 @@ from itertools import cycle
 import pytest
 
 from bunkflow.llm import mixing
-from bunkflow.llm.mixing import plan_mix
-from bunkflow.llm.queries import plan_training_mix
+from bunkflow.llm.mixing import plan_mix, plan_training_mix
 from tests.comparing import bag, records, tuples
 from tests.llm.corpus import CLASHING_NAMES, DOCUMENTS, ODD_TEXTS, frame, runs_python, with_clashing_columns, words_of
 

@@ -3,9 +3,8 @@ from itertools import combinations
 
 import pytest
 
-from bunkflow.llm.common import counting, linking
-from bunkflow.llm.near_duplicates import Resemblance, drop_near_duplicates, find_near_duplicates
-from bunkflow.llm.queries import near_duplicates
+from bunkflow.llm import counting, linking
+from bunkflow.llm.near_duplicates import Resemblance, drop_near_duplicates, find_near_duplicates, near_duplicates
 from bunkflow.operators import joins
 from bunkflow.operators.parallel import together
 from tests.comparing import bag, source_rows, tuples

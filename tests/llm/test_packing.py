@@ -10,9 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from bunkflow.llm.packing import patterns, tokens
-from bunkflow.llm.packing.sequences import assemble_sequences, pack_documents, tokenizer_file
-from bunkflow.llm.queries import TOKENIZER, packed_pieces
+from bunkflow.llm import packing
+from bunkflow.llm.packing import TOKENIZER, assemble_sequences, pack_documents, packed_pieces, tokenizer_file
 from tests.comparing import bag, records, source_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns
 
@@ -26,7 +25,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return tokens.Encoder(Path(tokenizer_file(TOKENIZER)).read_text())
+    return packing.Encoder(Path(tokenizer_file(TOKENIZER)).read_text())
 
 
 def assert_same_ids(encoder, tokenizer, texts):
@@ -64,7 +63,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, tokenize
 def test_every_token_and_every_settled_character_is_encoded_alike_as_words_are_forgotten(
     encoder, tokenizer, monkeypatch
 ):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 1000)
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 1000)
     characters = [f"a{c}a 1{c}1 .{c}. {c}{c}" for c in map(chr, [*range(0x500), *range(0x2000, 0x2030)])]
     spelled = tokenizer.decode_batch([[number] for number in range(tokenizer.get_vocab_size())])
     for texts in (characters, spelled, characters):
@@ -73,13 +72,13 @@ def test_every_token_and_every_settled_character_is_encoded_alike_as_words_are_f
 
 def test_any_other_tokenizer_gets_the_texts_whole():
     path = tokenizer_file("word_bpe_49k.json")
-    assert_same_ids(tokens.Encoder(Path(path).read_text()), Tokenizer.from_file(path), ["", "Two  Words\n", *TRICKY])
+    assert_same_ids(packing.Encoder(Path(path).read_text()), Tokenizer.from_file(path), ["", "Two  Words\n", *TRICKY])
 
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**10]), min_size=1, max_size=40))
 def test_a_plan_holds_exactly_the_pieces_of_its_histogram(counts):
-    plan, held = patterns.plan_patterns(np.array([0, *counts])), Counter()
+    plan, held = packing.plan_patterns(np.array([0, *counts])), Counter()
     for pattern, times in plan.items():
         assert 0 < sum(pattern) <= len(counts) and times > 0
         held.update({length: times * pattern.count(length) for length in pattern})
@@ -88,7 +87,7 @@ def test_a_plan_holds_exactly_the_pieces_of_its_histogram(counts):
 
 def test_the_fit_finds_full_patterns_that_best_fit_misses():
     histogram = np.bincount([44, 35, 21, 38, 33, 29] * 1000, minlength=101)
-    assert patterns.plan_patterns(histogram).total() <= 2010 < 2100 < patterns.best_fit(histogram).total()
+    assert packing.plan_patterns(histogram).total() <= 2010 < 2100 < packing.best_fit(histogram).total()
 
 
 def test_the_sample_is_packed_whole_and_within_a_sequence_of_the_least_possible(spark, sample, tokenizer):

@@ -5,8 +5,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from bunkflow.llm.quality import fit_references, jensen_shannon_distance, judge_documents, keep_good_documents
-from bunkflow.llm.queries import quality_verdicts
+from bunkflow.llm.quality import (
+    fit_references,
+    jensen_shannon_distance,
+    judge_documents,
+    keep_good_documents,
+    quality_verdicts,
+)
 from tests.comparing import bag, records, source_rows, tuples
 from tests.llm.corpus import (
     CLASHING_NAMES,

@@ -6,9 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from bunkflow.llm.chat import dependencies
-from bunkflow.llm.chat.json_schema import violations
-from bunkflow.llm.chat.tool_calls import link_tool_calls
+from bunkflow.llm import tool_calls
+from bunkflow.llm.tool_calls import link_tool_calls, violations
 from bunkflow.operators import skew
 from tests.comparing import records, tuples
 from tests.llm.corpus import frame, runs_python, with_clashing_columns
@@ -116,8 +115,8 @@ def test_exchanges_are_canonical_json(linked):
 @pytest.fixture
 def passes(monkeypatch, many_partitions) -> list:
     """Gets an entry for each pass over the dependencies. Long conversations are cut into slices."""
-    made, shorten = [], dependencies._shortened
-    monkeypatch.setattr(dependencies, "_shortened", lambda state: made.append(state) or shorten(state))
+    made, shorten = [], tool_calls._shortened
+    monkeypatch.setattr(tool_calls, "_shortened", lambda state: made.append(state) or shorten(state))
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
     return made
 

@@ -6,8 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from bunkflow.llm.urls.filtering import judge_urls
-from bunkflow.llm.urls.reputation import host_reputation
+from bunkflow.llm.urls import host_reputation, judge_urls
 from tests.comparing import bag, records, tuples
 from tests.llm.corpus import frame, runs_python, with_clashing_columns
 
