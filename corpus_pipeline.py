@@ -9,9 +9,10 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bunkflow.llm.mixing import plan_training_mix
 from bunkflow.llm.near_duplicates import drop_near_duplicates
+from bunkflow.llm.packing import TOKENIZER, pack_documents, tokenizer_file
 from bunkflow.llm.quality import keep_good_documents
-from bunkflow.llm.queries import pack_for_training, plan_training_mix, read_table
 from bunkflow.session import build_session
 from bunkflow.sources.store import Store
 
@@ -33,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, each repeat of a document too, and place its pieces in sequences of 2,048 tokens."""
-    return pack_for_training(docs)
+    return pack_documents(docs, tokenizer_file(TOKENIZER), capacity=2048, end_id=0)
 
 
 STAGES = [
@@ -50,7 +51,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     The stages are stored under `target`, or else in scratch space. A run that finds finished stages there goes on after
     them. All stages but the last keep the documents' columns, extra ones included, and no documents give no pieces.
     """
-    store, docs = Store(spark, target), read_table(spark, sf_dir, "documents")
+    store, docs = Store(spark, target), spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         table = store.table(name)
         docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
