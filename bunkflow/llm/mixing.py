@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bunkflow.functions.nulls import total
 from bunkflow.llm.texts import WORD
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.ordered import with_position
@@ -136,10 +135,12 @@ def _target(sources: DataFrame, budget: float, max_repeats: int) -> Column:
     rate, n_capped = 0.0, -1
     while True:
         capped = F.col("weight") * rate > cap
+        all_words = F.coalesce(F.sum("source_size"), F.lit(0))
+        capped_words = F.coalesce(F.sum(F.when(capped, cap)), F.lit(0))
         sums = sources.agg(
             F.count_if(capped).alias("n_capped"),
-            (total(F.col("source_size")) * budget - total(F.when(capped, cap))).alias("words"),
-            total(F.when(~capped, F.col("weight"))).alias("weight"),
+            (all_words * budget - capped_words).alias("words"),
+            F.zeroifnull(F.sum(F.when(~capped, F.col("weight")))).alias("weight"),
         ).first()
         if sums.n_capped <= n_capped or not sums.weight:
             return F.least(F.col("weight") * rate, cap)
