@@ -17,21 +17,11 @@ def covers(now: datetime) -> Column:
     return (F.col("start_date") <= today) & (F.col("end_date") >= earliest_end)
 
 
-def ends_after(now: datetime) -> Column:
-    """Whether `end_date`, taken at midnight, is later than `now`."""
-    return F.col("end_date") > now.date()
-
-
 def has_nights() -> Column:
     """Whether a row covers any night. Its nights run from `start_date` up to, not including, `end_date`."""
     return F.col("end_date") > F.col("start_date")
 
 
-def nights() -> Column:
-    """Days from `start_date` to `end_date`; negative when they are reversed."""
-    return F.datediff("end_date", "start_date")
-
-
 def date_key(day: Column | str) -> Column:
     """A date as the number yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
@@ -47,11 +37,6 @@ def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
-def at_midnight(day: str) -> Column:
-    """A date column as a timestamp without zone, under the same name."""
-    return F.col(day).cast("timestamp_ntz").alias(day)
-
-
 def moment(value: datetime) -> Column:
     """A literal timestamp without zone; `lit` would attach one."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

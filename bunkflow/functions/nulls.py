@@ -6,15 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
-
-
-def total(value: Column | str) -> Column:
-    """A sum that skips nulls and is 0 when nothing is left."""
-    return or_zero(F.sum(value))
-
-
 def first_missing(needs: Mapping[str, str]) -> Column:
     """The first reason whose column is null, of a mapping from reasons to columns; null if none is."""
     return F.coalesce(*(F.when(F.isnull(column), reason) for reason, column in needs.items()))

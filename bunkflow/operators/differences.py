@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.operators.summaries import stack
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.store import DELETED, StoredTable
 
@@ -14,7 +13,7 @@ CHANGE_TYPES = ("inserted", "updated", "deleted")
 
 def surplus_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row that the two hold unequally often, with its `surplus` in `after`, which may be negative."""
-    signed = stack([before.withColumn("surplus", F.lit(-1)), after.withColumn("surplus", F.lit(1))])
+    signed = before.withColumn("surplus", F.lit(-1)).unionByName(after.withColumn("surplus", F.lit(1)))
     return signed.groupBy(before.columns).agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") != 0)
 
 

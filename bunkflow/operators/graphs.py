@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.functions.nulls import total
 from bunkflow.operators.joins import join_parent, splittable
-from bunkflow.operators.summaries import stack
 from bunkflow.sources.folders import materialize, materialize_measured
 
 _PASSES_PER_ORDERING = 3
@@ -56,13 +54,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     weighed = join_parent(edges, outflow, "origin").withColumn("chance", F.col("weight") / F.col("outflow"))
     walks = weighed.select(F.col("origin").alias("node"), "destination", "chance")
     # A loop without a chance keeps every node in the result, and lets it see its score of the step before.
-    links = materialize(stack([walks, nodes.select("node", F.col("node").alias("destination"))]))
+    loops = nodes.select("node", F.col("node").alias("destination"))
+    links = materialize(walks.unionByName(loops, allowMissingColumns=True))
 
     # With any fixed amount of jumping, the steps converge to a multiple of the answer. So several steps can run as one
     # job, and the amount is only adjusted between jobs, to what would keep the total steady.
     jumping = 1 - damping
     while True:
-        score = damping * total(F.col("score") * F.col("chance")) + jumping / node_count
+        score = damping * F.zeroifnull(F.sum(F.col("score") * F.col("chance"))) + jumping / node_count
         change = score - F.sum(F.when(F.isnull("chance"), F.col("score")))
         for _ in range(_WALK_STEPS_PER_PASS):
             arrived = links.join(splittable(scores, ["node"]), "node").groupBy(F.col("destination").alias("node"))

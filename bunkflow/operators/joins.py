@@ -80,13 +80,3 @@ def join_catalogue(rows: DataFrame, catalogue: DataFrame, on: str | Sequence[str
     if stored_bytes(catalogue) <= CATALOGUE_BYTES:
         return rows.join(F.broadcast(catalogue), on if isinstance(on, str) else list(on), how)
     return join_parent(rows, catalogue, on, how)
-
-
-def with_match(rows: DataFrame, others: DataFrame, on: str, flag: str) -> DataFrame:
-    """Add a never-null `flag` that tells whether `others` has the row's key. No row is multiplied."""
-    return join_parent(rows, marked(others.select(on).distinct(), flag), on, "left").fillna(False, flag)
-
-
-def marked(rows: DataFrame, flag: str) -> DataFrame:
-    """Rows with a constant `flag`, which an outer join turns to null where they are missing."""
-    return rows.withColumn(flag, F.lit(True))

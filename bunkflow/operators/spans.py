@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunkflow.functions.dates import has_nights, nights
+from bunkflow.functions.dates import has_nights
 from bunkflow.operators.joins import join_parent
 
 # Range joins meet on blocks of 2 ** BLOCK_BITS days, about the length of a long ordinary stay.
@@ -31,7 +31,8 @@ def clip_spans(spans: DataFrame, first: date, end: date) -> DataFrame:
 
 def each_night(spans: DataFrame, name: str) -> DataFrame:
     """One row per span and night, with the night's date in `name`. Spans can last for decades, so clip them first."""
-    numbered = spans.where(has_nights()).withColumn(name, F.explode(F.sequence(F.lit(0), nights() - 1)))
+    last_night = F.datediff("end_date", "start_date") - 1
+    numbered = spans.where(has_nights()).withColumn(name, F.explode(F.sequence(F.lit(0), last_night)))
     return numbered.withColumn(name, F.date_add("start_date", F.col(name)))
 
 

@@ -2,18 +2,11 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.functions.nulls import total
-
-
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name. A column that a part lacks is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
 
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row without columns, to select constants from."""
@@ -39,9 +32,11 @@ def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame
 
 def tally(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per part, even an empty one: its name in `label`, and the sum of each column, with true counting 1."""
-    rows = stack(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
-    sums = [total(F.col(column).cast("bigint")).alias(column) for column in rows.columns if column != label]
-    return stack([rows, labels(rows.sparkSession, label, parts)]).groupBy(label).agg(*sums)
+    named = [part.select(F.lit(name).alias(label), "*") for name, part in parts.items()]
+    named.append(labels(named[0].sparkSession, label, parts))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    counts = [column for column in rows.columns if column != label]
+    return rows.groupBy(label).agg(*(F.zeroifnull(F.sum(F.col(count).cast("bigint"))).alias(count) for count in counts))
 
 
 def row_counts(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:

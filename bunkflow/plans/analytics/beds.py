@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import CALENDAR_END, CALENDAR_START
 from bunkflow.functions.dates import has_nights
-from bunkflow.functions.nulls import total
 from bunkflow.functions.rules import GENDERS, MIXED, room_suits
-from bunkflow.operators.joins import join_parent, with_match
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.ordered import with_rank
 from bunkflow.operators.parallel import together
 from bunkflow.operators.skew import split_off_large_groups
 from bunkflow.operators.spans import clip_spans, headcounts
-from bunkflow.operators.summaries import stack
-from bunkflow.plans.lodging import stays_in_hostels, with_comfort
 from bunkflow.sources.tables import Source, open_tables
 
 # Beds are spread over this many join keys per room type.
@@ -53,22 +50,24 @@ def free_seats_for_dates(
     """
     tables = open_tables(spark, source)
     blocks = has_nights() & (F.col("start_date") < departure) & (F.col("end_date") > arrival)
+    reserved = tables.reservations.where(blocks).select("seat_id", F.lit(True).alias("reserved")).distinct()
+    occupied = tables.stays.where(blocks).select("room_id", F.lit(True).alias("occupied")).distinct()
     beds = (
-        with_match(tables.seats, tables.reservations.where(blocks), "seat_id", "reserved")
+        join_parent(tables.seats, reserved, "seat_id", "left")
         .groupBy("room_id")
-        .agg(F.count("*").alias("beds"), F.count_if(~F.col("reserved")).alias("unreserved"))
+        .agg(F.count("*").alias("beds"), F.count_if(F.col("reserved").isNull()).alias("unreserved"))
     )
-    rooms = with_match(beds.join(tables.rooms, "room_id"), tables.stays.where(blocks), "room_id", "occupied")
+    rooms = join_parent(beds.join(tables.rooms, "room_id"), occupied, "room_id", "left").fillna(False, "occupied")
     each_gender = F.explode(F.lit(list(GENDERS)))
     free = F.when(~F.col("occupied"), F.col("unreserved"))
     offers = (
-        with_comfort(rooms, tables, "left")
+        join_catalogue(rooms, tables.comforts, "comfort_id", "left")
         .withColumn("gender", each_gender)
         .where(room_suits(F.col("gender")))
         .groupBy("hostel_id", "gender")
         .agg(
             F.sum("beds").alias("suitable_seats"),
-            total(free).alias("free_seats"),
+            F.zeroifnull(F.sum(free)).alias("free_seats"),
             F.min(F.when(free > 0, F.col("comfort_price"))).alias("lowest_price"),
         )
     )
@@ -84,7 +83,9 @@ def monthly_occupancy(
     `occupancy` is null for a hostel without seat rows, and above 1 for an overbooked one.
     """
     tables = open_tables(spark, source)
-    clipped = clip_spans(stays_in_hostels(tables), first_night, last_night + timedelta(days=1))
+    hostel_rooms = join_parent(tables.rooms, tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
+    stays = join_parent(tables.stays, hostel_rooms, "room_id")
+    clipped = clip_spans(stays, first_night, last_night + timedelta(days=1))
     first_month = F.trunc("start_date", "month")
     further_months = F.months_between(F.trunc(F.date_sub("end_date", 1), "month"), first_month).cast("int")
     nights_in_month = F.datediff(
@@ -123,7 +124,7 @@ def assign_seats_to_stays(spark: SparkSession, source: Source) -> DataFrame:
         spark, lambda: _cut_queues(stays, beds), lambda: with_rank(seats, "bed", ["room_id"], ["seat_id"])
     )
     seated = join_parent(_first_fit(hopeful, beds), numbered_seats, ["room_id", "bed"], "left")
-    return stack([seated, turned_away]).select("accommodation_id", "room_id", "seat_id")
+    return seated.unionByName(turned_away, allowMissingColumns=True).select("accommodation_id", "room_id", "seat_id")
 
 
 def _cut_queues(stays: DataFrame, beds: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +161,7 @@ def _first_fit(stays: DataFrame, beds: DataFrame) -> DataFrame:
     # A room's number of beds travels as a row ahead of its stays, which saves joining it to each of them.
     days = {"start": F.unix_date("start_date"), "end": F.unix_date("end_date")}
     return (
-        stack([stays.withColumns(days), beds])
+        stays.withColumns(days).unionByName(beds, allowMissingColumns=True)
         .select("accommodation_id", "room_id", "beds", *days)
         .fillna(0, ["beds", *days])
         .repartition("room_id")

@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.plans.lodging import stays_in_hostels, stays_with_service_cost, with_room_and_comfort
+from bunkflow.operators.joins import join_catalogue, join_parent
+from bunkflow.plans.lodging import stays_with_service_cost
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, open_tables
 
@@ -23,8 +24,10 @@ def approx_distinct_guests(spark: SparkSession, source: Source, target: str | No
 
     One sketch per hostel and year is stored in `guest_sketches`, and the wider groups are estimated from those alone.
     """
+    tables = open_tables(spark, source)
+    hostel_rooms = join_parent(tables.rooms, tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
     sketches = (
-        stays_in_hostels(open_tables(spark, source))
+        join_parent(tables.stays, hostel_rooms, "room_id")
         .where(F.col("client_id").isNotNull() & F.col("start_date").isNotNull())
         .groupBy("hostel_id", F.year("start_date").alias("year"))
         .agg(F.count("*").alias("stay_count"), F.hll_sketch_agg("client_id", SKETCH_PRECISION).alias("sketch"))
@@ -54,8 +57,9 @@ def approx_bill_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     bill = F.col("comfort_price") + F.col("service_cost")
     quantiles = F.percentile_approx(bill, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    stays = join_parent(stays_with_service_cost(tables), tables.rooms, "room_id", origin=tables.stays)
     return (
-        with_room_and_comfort(stays_with_service_cost(tables), tables)
+        join_catalogue(stays, tables.comforts, "comfort_id")
         .where(F.col("start_date").isNotNull() & F.col("comfort_price").isNotNull())
         .groupBy("comfort_id", F.year("start_date").alias("year"))
         .agg(F.count("*").alias("stay_count"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bunkflow.operators.joins import join_parent
-from bunkflow.plans.lodging import stays_with_service_cost, with_comfort, with_conversion, with_room_and_comfort
+from bunkflow.operators.joins import join_catalogue, join_parent
+from bunkflow.plans.lodging import stays_with_service_cost, with_conversion
 from bunkflow.sources.tables import Source, open_tables
 
 
@@ -14,8 +14,9 @@ def client_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     Of hostels visited equally often, the one with the lowest id is the favourite.
     """
     tables = open_tables(spark, source)
+    in_rooms = join_parent(stays_with_service_cost(tables), tables.rooms, "room_id", "left", origin=tables.stays)
     per_hostel = (
-        with_room_and_comfort(stays_with_service_cost(tables), tables, "left")
+        join_catalogue(in_rooms, tables.comforts, "comfort_id", "left")
         .groupBy("client_id", "hostel_id")
         .agg(
             F.count("*").alias("stays"),
@@ -66,7 +67,8 @@ def reservation_conversion_rates(spark: SparkSession, source: Source) -> DataFra
     Counts the reservations that the reservation fact keeps and that have a start date.
     """
     tables = open_tables(spark, source)
-    rooms = join_parent(with_comfort(tables.rooms, tables), tables.hostels, "hostel_id", "left_semi")
+    rooms = join_catalogue(tables.rooms, tables.comforts, "comfort_id")
+    rooms = join_parent(rooms, tables.hostels, "hostel_id", "left_semi")
     bookings = with_conversion(tables.reservations.where(F.isnotnull("start_date")), tables.stays)
     bookings = join_parent(bookings, tables.clients, "client_id", "left_semi", origin=tables.reservations)
     month_number = F.year("month_start") * 12 + F.month("month_start")

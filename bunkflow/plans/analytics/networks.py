@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bunkflow.functions.dates import has_nights, nights
+from bunkflow.functions.dates import has_nights
 from bunkflow.functions.text import phone_digits, plain_name
 from bunkflow.operators.graphs import connected_components, page_rank
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.ordered import with_preceding
-from bunkflow.operators.spans import join_days_within, without_overlaps, with_run_start
-from bunkflow.plans.lodging import stays_in_hostels
+from bunkflow.operators.spans import join_days_within, with_run_start, without_overlaps
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.tables import Source, Tables, open_tables
 
@@ -36,7 +35,7 @@ def roommate_pairs(spark: SparkSession, source: Source) -> DataFrame:
         without_overlaps(overlaps, ["client_a", "client_b"])
         .groupBy("client_a", "client_b")
         .agg(
-            F.sum(nights()).alias("shared_nights"),
+            F.sum(F.datediff("end_date", "start_date")).alias("shared_nights"),
             F.min("start_date").alias("first_night"),
             F.date_sub(F.max("end_date"), 1).alias("last_night"),
         )
@@ -88,7 +87,9 @@ def hostel_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85)
     """
     tables = open_tables(spark, source)
     order = ["start_date", "accommodation_id"]
-    visits = materialize(stays_in_hostels(tables).select("client_id", *order, "hostel_id").dropna())
+    hostel_rooms = join_parent(tables.rooms, tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
+    stays = join_parent(tables.stays, hostel_rooms, "room_id")
+    visits = materialize(stays.select("client_id", *order, "hostel_id").dropna())
     moves = materialize(
         with_preceding(visits, ["client_id"], order, previous=(F.max, F.struct(*order, "hostel_id")))
         .groupBy(F.col("previous.hostel_id").alias("origin"), F.col("hostel_id").alias("destination"))

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import has_nights
 from bunkflow.operators.joins import join_parent
-from bunkflow.operators.spans import clip_spans, each_night, without_overlaps, with_run_start
-from bunkflow.operators.summaries import stack
-from bunkflow.plans.lodging import rooms_of_hostels, stays_in_hostels
+from bunkflow.operators.spans import clip_spans, each_night, with_run_start, without_overlaps
 from bunkflow.sources.tables import Source, open_tables
 
 
@@ -21,7 +19,10 @@ def front_desk_sheet(spark: SparkSession, source: Source, now: datetime = NOW, d
     """
     tables = open_tables(spark, source)
     first, end = now.date(), now.date() + timedelta(days=days)
-    around = stays_in_hostels(tables).where(has_nights() & (F.col("end_date") >= first) & (F.col("start_date") < end))
+    hostel_rooms = join_parent(tables.rooms, tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
+    around = join_parent(tables.stays, hostel_rooms, "room_id").where(
+        has_nights() & (F.col("end_date") >= first) & (F.col("start_date") < end)
+    )
     # A stay is on the sheet up to and including the day of leaving.
     listed = around.select(
         "hostel_id", "start_date", F.col("start_date").alias("arrives"), F.col("end_date").alias("leaves")
@@ -30,10 +31,11 @@ def front_desk_sheet(spark: SparkSession, source: Source, now: datetime = NOW, d
     bed_nights = each_night(without_overlaps(clip_spans(tables.reservations, first, end), ["seat_id"]), "day")
     # A bed has at most one row per day here, so only a room with very many beds can be hot.
     in_rooms = bed_nights.join(tables.seats, "seat_id")
-    booked = join_parent(in_rooms, rooms_of_hostels(tables), "room_id", origin=tables.seats)
+    booked = join_parent(in_rooms, hostel_rooms, "room_id", origin=tables.seats)
     blank = each_night(tables.hostels.withColumns({"start_date": F.lit(first), "end_date": F.lit(end)}), "day")
     return (
-        stack([stay_days, booked, blank])
+        stay_days.unionByName(booked, allowMissingColumns=True)
+        .unionByName(blank, allowMissingColumns=True)
         .groupBy("hostel_id", "day")
         .agg(
             F.count_if(F.col("day") == F.col("arrives")).alias("arrivals"),
@@ -50,8 +52,10 @@ def client_trips(spark: SparkSession, source: Source, max_gap_nights: int = 2) -
     A trip names the hostels of its first and last arrival, the lower id on a tie, and the days since the trip before.
     Only stays of at least one night in a known hostel count.
     """
+    tables = open_tables(spark, source)
+    hostel_rooms = join_parent(tables.rooms, tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
     arrival_days = (
-        stays_in_hostels(open_tables(spark, source))
+        join_parent(tables.stays, hostel_rooms, "room_id")
         .where(F.isnotnull("client_id") & has_nights())
         .groupBy("client_id", "start_date")
         .agg(F.max("end_date").alias("leaves"), F.count("*").alias("stays"), F.min("hostel_id").alias("hostel_id"))
@@ -89,7 +93,7 @@ def room_vacancies(spark: SparkSession, source: Source, now: datetime = NOW, day
     empty_from = F.coalesce(F.lag("end_date").over(Window.partitionBy("room_id").orderBy("start_date")), F.lit(first))
     length = F.datediff("start_date", "empty_from")
     vacancies = (
-        stack([used, closing])
+        used.unionByName(closing, allowMissingColumns=True)
         .withColumn("empty_from", empty_from)
         .groupBy("room_id")
         .agg(

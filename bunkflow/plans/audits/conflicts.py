@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.functions.dates import has_nights
-from bunkflow.functions.nulls import or_zero
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.spans import count_enclosed, headcounts, without_overlaps
-from bunkflow.operators.summaries import stack
-from bunkflow.plans.lodging import with_room_and_comfort
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.tables import Source, open_tables
 
@@ -50,7 +47,8 @@ def duplicate_stays(spark: SparkSession, source: Source) -> DataFrame:
     # Stored, the repeats have a known size. That is usually small, and spares the stays a second shuffle.
     entries = join_parent(tables.stays, materialize(repeated), particulars)
     repeats = entries.where(F.col("accommodation_id") > F.col("original_id"))
-    return with_room_and_comfort(repeats, tables, "left").select(
+    in_rooms = join_parent(repeats, tables.rooms, "room_id", "left", origin=tables.stays)
+    return join_catalogue(in_rooms, tables.comforts, "comfort_id", "left").select(
         "accommodation_id", "original_id", *particulars, F.col("comfort_price").alias("overcharge")
     )
 
@@ -77,19 +75,16 @@ def double_booked_seats(spark: SparkSession, source: Source) -> DataFrame:
     gaps = holds.select("seat_id", "end_date", "next_start").dropna().toDF("seat_id", "start_date", "end_date")
     counted = join_parent(clashing, at_end, ["seat_id", "end_date"])
     counted = join_parent(counted, count_enclosed(clashing, gaps, ["seat_id"]), _BED_AND_DATES, "left", clashing)
-    clients = F.col("begun_earlier") - F.col("ended_so_far") - or_zero("enclosed")
+    clients = F.col("begun_earlier") - F.col("ended_so_far") - F.zeroifnull("enclosed")
     return counted.select(*bookings.columns, (clients - 1).alias("rival_clients"), "first_clash")
 
 
 def _timeline(holds: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per bed and day on which a booking starts or ends: running counts of holds, and the next shared night."""
-    days = stack(
-        [
-            holds.select("seat_id", F.col("start_date").alias("day"), F.lit(1).alias("begun")),
-            holds.select("seat_id", F.col("end_date").alias("day"), F.lit(1).alias("ended")),
-            bookings.select("seat_id", F.explode(F.array("start_date", "end_date")).alias("day")),
-        ]
-    )
+    beginnings = holds.select("seat_id", F.col("start_date").alias("day"), F.lit(1).alias("begun"))
+    endings = holds.select("seat_id", F.col("end_date").alias("day"), F.lit(1).alias("ended"))
+    asked_days = bookings.select("seat_id", F.explode(F.array("start_date", "end_date")).alias("day"))
+    days = beginnings.unionByName(endings, allowMissingColumns=True).unionByName(asked_days, allowMissingColumns=True)
     bed = Window.partitionBy("seat_id")
     so_far = bed.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     from_here_on = bed.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.functions.dates import covers, nights
+from bunkflow.functions.dates import covers
 from bunkflow.functions.money import line_cost
-from bunkflow.functions.nulls import first_missing, or_zero, total
+from bunkflow.functions.nulls import first_missing
 from bunkflow.functions.rules import NIGHTS_PER_BOOKING, UNITS_PER_LINE, room_suits
-from bunkflow.operators.joins import join_catalogue, join_parent, marked
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.summaries import tally
-from bunkflow.plans.lodging import lines_of_services
 from bunkflow.plans.warehouse.facts import with_guest_and_bed
 from bunkflow.sources.schemas import FOREIGN_KEYS, OPERATIONAL, ForeignKey
 from bunkflow.sources.store import Store
@@ -31,7 +30,7 @@ def audit_references(spark: SparkSession, source: Source) -> DataFrame:
         named = tables[link.table].groupBy(F.col(link.column).alias("parent_id")).count()
         parents = tables[link.parent].select(*OPERATIONAL[link.parent].key).toDF("parent_id")
         missing = F.isnotnull("parent_id") & F.isnull("found")
-        return named.join(marked(parents, "found"), "parent_id", "left").select(
+        return named.join(parents.withColumn("found", F.lit(True)), "parent_id", "left").select(
             F.col("count").alias("row_count"),
             F.when(F.isnull("parent_id"), F.col("count")).alias("null_count"),
             F.when(missing, F.col("count")).alias("orphan_count"),
@@ -54,7 +53,7 @@ def audit_booking_rules(spark: SparkSession, source: Source) -> DataFrame:
     stays = join_parent(join_parent(tables.stays, room_types, "room_id"), genders, "client_id", origin=tables.stays)
     booked = join_parent(tables.reservations, join_parent(tables.seats, room_types, "room_id"), "seat_id")
     reservations = join_parent(booked, genders, "client_id", origin=tables.reservations)
-    sold = lines_of_services(tables).withColumnRenamed("hostel_id", "seller_id")
+    sold = join_parent(tables.service_lines, tables.services, "service_id").withColumnRenamed("hostel_id", "seller_id")
     housed = join_parent(tables.stays, tables.rooms, "room_id")
     lines = join_parent(sold, housed, "accommodation_id", origin=tables.service_lines)
     rooms = tables.rooms.join(tables.seats.groupBy("room_id").count(), "room_id", "left")
@@ -62,16 +61,17 @@ def audit_booking_rules(spark: SparkSession, source: Source) -> DataFrame:
     def verdicts(rows: DataFrame, rule: Column) -> DataFrame:
         return rows.select(F.lit(1).alias("checked"), (~rule.eqNullSafe(True)).alias("broken"))
 
+    allowed_length = F.datediff("end_date", "start_date").between(*NIGHTS_PER_BOOKING)
     return tally(
         "rule_name",
         {
             "stay_gender": verdicts(stays, room_suits(F.col("gender"))),
             "reservation_gender": verdicts(reservations, room_suits(F.col("gender"))),
-            "stay_length": verdicts(tables.stays, nights().between(*NIGHTS_PER_BOOKING)),
-            "reservation_length": verdicts(tables.reservations, nights().between(*NIGHTS_PER_BOOKING)),
+            "stay_length": verdicts(tables.stays, allowed_length),
+            "reservation_length": verdicts(tables.reservations, allowed_length),
             "line_hostel": verdicts(lines, F.col("seller_id") == F.col("hostel_id")),
             "line_quantity": verdicts(tables.service_lines, F.col("cnt").between(*UNITS_PER_LINE)),
-            "room_seats": verdicts(rooms, F.col("number_of_seats") == or_zero("count")),
+            "room_seats": verdicts(rooms, F.col("number_of_seats") == F.zeroifnull("count")),
         },
     )
 
@@ -83,16 +83,16 @@ def warehouse_dropped_stays(spark: SparkSession, source: Source, target: str | N
     that no bed can be inferred; `bad_seat` that the inferred bed is not in a room that the warehouse keeps.
     """
     tables = open_tables(spark, source)
-    employees = marked(tables.employees.select("employee_id"), "has_employee")
-    clients = join_parent(marked(tables.clients, "has_client"), employees, "employee_id", "left")
-    hostels = marked(tables.hostels.select("hostel_id"), "has_hostel")
-    comforts = marked(tables.comforts.select("comfort_id"), "has_comfort")
-    rooms = join_parent(marked(tables.rooms, "has_room"), hostels, "hostel_id", "left")
+    employees = tables.employees.select("employee_id").withColumn("has_employee", F.lit(True))
+    clients = join_parent(tables.clients.withColumn("has_client", F.lit(True)), employees, "employee_id", "left")
+    hostels = tables.hostels.select("hostel_id").withColumn("has_hostel", F.lit(True))
+    comforts = tables.comforts.select("comfort_id").withColumn("has_comfort", F.lit(True))
+    rooms = join_parent(tables.rooms.withColumn("has_room", F.lit(True)), hostels, "hostel_id", "left")
     rooms = join_catalogue(rooms, comforts, "comfort_id", "left")
     good_rooms = rooms.where(F.col("has_hostel") & F.col("has_comfort"))
     good_seats = join_parent(tables.seats, good_rooms, "room_id", "left_semi")
 
-    seat_keys = marked(good_seats.select("seat_id"), "seat_key")
+    seat_keys = good_seats.select("seat_id").withColumn("seat_key", F.lit(True))
     stays = with_guest_and_bed(tables.stays, tables, clients, rooms, seat_keys, "left")
     needs = {
         "no_client": "has_client",
@@ -117,13 +117,13 @@ def reconcile_service_costs(spark: SparkSession, source: Source, now: datetime =
     tables = open_tables(spark, source)
     prices = tables.prices.select("price_id", "unit_price", covers(now).alias("valid_now"))
     return (
-        join_catalogue(lines_of_services(tables), prices, "price_id", "left")
+        join_catalogue(join_parent(tables.service_lines, tables.services, "service_id"), prices, "price_id", "left")
         .fillna(False, "valid_now")
         .groupBy("accommodation_id")
         .agg(
-            total(line_cost("price_id")).alias("cost_by_id"),
-            total(line_cost()).alias("cost_by_price"),
-            total(F.when(F.col("valid_now"), line_cost())).alias("cost_valid_now"),
+            F.zeroifnull(F.sum(line_cost("price_id"))).alias("cost_by_id"),
+            F.zeroifnull(F.sum(line_cost())).alias("cost_by_price"),
+            F.zeroifnull(F.sum(F.when(F.col("valid_now"), line_cost()))).alias("cost_valid_now"),
             F.count_if(~F.col("valid_now")).alias("lines_left_out"),
         )
         .join(tables.stays.select("accommodation_id"), "accommodation_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.parallel import for_each, together
-from bunkflow.operators.summaries import stack, tally
+from bunkflow.operators.summaries import tally
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.schemas import FOREIGN_KEYS, OPERATIONAL, ForeignKey, parents_of
 from bunkflow.sources.store import Store
@@ -37,6 +37,7 @@ def quarantine_orphans(spark: SparkSession, source: Source, target: str | None =
             lambda: store.operational(name).replace(rows.where(F.isnull("broken_link")).drop("broken_link")),
             lambda: store.publish(f"{name}_orphans", rows.where(F.isnotnull("broken_link"))),
         )
-        return stack([kept.select(F.lit(1).alias("kept")), orphans.select(F.lit(1).alias("quarantined"))])
+        quarantined = orphans.select(F.lit(1).alias("quarantined"))
+        return kept.select(F.lit(1).alias("kept")).unionByName(quarantined, allowMissingColumns=True)
 
     return tally("table_name", for_each(spark, OPERATIONAL, sort_out, after=parents_of))

@@ -1,12 +1,12 @@
 """Folding each guest's duplicate cards into one."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.functions.nulls import total
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.parallel import for_each
-from bunkflow.operators.summaries import stack
 from bunkflow.plans.analytics.networks import duplicate_client_cards
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.store import Store
@@ -46,14 +46,14 @@ def merge_duplicate_clients(spark: SparkSession, source: Source, target: str | N
         return store.operational(name).replace(rows.select(tables[name].columns))
 
     stored = for_each(spark, [_CARDS, *_COUNT_OF], cleaned)
-    named = stack(tables[name].select("client_id") for name in _COUNT_OF).groupBy("client_id").count()
+    mentions = reduce(DataFrame.unionByName, (tables[name].select("client_id") for name in _COUNT_OF))
+    named = mentions.groupBy("client_id").count()
     client, survivor = F.col("client_id").alias("id"), F.col("surviving_id").alias("id")
-    counted = stack(
-        [
-            id_map.select(survivor, F.lit(1).alias("card_count")),
-            *(stored[name].select(client, F.lit(1).alias(count)) for name, count in _COUNT_OF.items()),
-            named.join(moves, "client_id").select(survivor, F.col("count").alias("rows_moved")),
-        ]
-    )
-    counts = counted.groupBy("id").agg(*(total(column).alias(column) for column in counted.columns[1:]))
+    parts = [
+        id_map.select(survivor, F.lit(1).alias("card_count")),
+        *(stored[name].select(client, F.lit(1).alias(count)) for name, count in _COUNT_OF.items()),
+        named.join(moves, "client_id").select(survivor, F.col("count").alias("rows_moved")),
+    ]
+    counted = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    counts = counted.groupBy("id").agg(*(F.zeroifnull(F.sum(column)).alias(column) for column in counted.columns[1:]))
     return stored[_CARDS].join(counts, "id")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.operators.joins import join_catalogue, marked
+from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.parallel import for_each, together
-from bunkflow.operators.summaries import literal_rows, stack
+from bunkflow.operators.summaries import literal_rows
 from bunkflow.plans.documents.migration import built_if_missing, collection
 from bunkflow.plans.requests.journal import Journal
 from bunkflow.plans.requests.parsing import calls
@@ -92,7 +93,7 @@ def erase_clients(
         _blank_files(place, listed, [version.path for version in place.table.history()])
 
     for_each(spark, _other_copies(store), blank_throughout)
-    return stack(for_each(spark, places, erased).values())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), for_each(spark, places, erased).values())
 
 
 def _other_copies(store: Store) -> list[Place]:
@@ -108,7 +109,7 @@ def _other_copies(store: Store) -> list[Place]:
 
 
 def _marked(rows: DataFrame, place: Place, listed: DataFrame) -> DataFrame:
-    ids = marked(listed.toDF(place.id_column), "_listed")
+    ids = listed.toDF(place.id_column).withColumn("_listed", F.lit(True))
     return join_catalogue(rows, ids, place.id_column, "left").fillna(False, "_listed")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
 from bunkflow.functions.money import line_cost
-from bunkflow.functions.nulls import total
 from bunkflow.plans.documents.migration import doc_accommodation, doc_hostel
 from bunkflow.sources.tables import Source
 
@@ -47,8 +46,8 @@ def summarize_sales(stay_documents: DataFrame) -> DataFrame:
         .groupBy("city", "service_name")
         .agg(
             F.sum("stays").alias("stay_count"),
-            total("quantity").alias("units"),
-            total(line_cost(quantity="quantity")).alias("revenue"),
+            F.zeroifnull(F.sum("quantity")).alias("units"),
+            F.zeroifnull(F.sum(line_cost(quantity="quantity"))).alias("revenue"),
         )
     )
 

@@ -9,7 +9,7 @@ from bunkflow.defaults import NOW
 from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.differences import merge_differences, surplus_rows
 from bunkflow.operators.parallel import for_each, together
-from bunkflow.operators.summaries import stack, tally
+from bunkflow.operators.summaries import tally
 from bunkflow.plans.documents.migration import built_if_missing, collection, documents_of
 from bunkflow.plans.requests.merging import LiveTable
 from bunkflow.plans.requests.parsing import usable
@@ -39,7 +39,8 @@ def refresh_stay_documents(
     reader = f"documents_{max(version.number for version in documents.history() if version.kind == 'full')}"
     of_stays, of_lines = (table.journal.unread_by(reader) for table in live.values())
     with of_stays as stay_requests, of_lines as line_requests:
-        touched = materialize(usable(stack([stay_requests, line_requests])).select(_STAY).distinct())
+        requests = stay_requests.unionByName(line_requests, allowMissingColumns=True)
+        touched = materialize(usable(requests).select(_STAY).distinct())
         affected = for_each(spark, live, lambda name: materialize(live[name].rows_of(touched)))
         new = documents_of("accommodation", tables.replacing(**affected), now)
         changes = merge_differences(documents, keep_keys(stored, touched, _STAY), new, _STAY)
@@ -62,7 +63,7 @@ def audit_documents(spark: SparkSession, source: Source, target: str | None = No
             F.greatest(-F.col("surplus"), F.lit(0)).alias("lost_rows"),
             F.greatest("surplus", F.lit(0)).alias("stale_rows"),
         )
-        return stack([tables[name].select(F.lit(1).alias("source_rows")), counted])
+        return tables[name].select(F.lit(1).alias("source_rows")).unionByName(counted, allowMissingColumns=True)
 
     return tally("table_name", {name: compared(name, rows) for name, rows in _table_rows(documents).items()})
 

@@ -1,6 +1,7 @@
 """A synthetic request log, to try the jobs that read one on tables of any size."""
 
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from bunkflow.functions.draws import Dice
 from bunkflow.operators.keys import with_surrogate_key
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.picks import draws, pick
-from bunkflow.operators.summaries import stack
 from bunkflow.plans.generation import vocabulary
 from bunkflow.plans.generation.dataset import draw_rows
 from bunkflow.plans.requests.parsing import in_payload
@@ -53,7 +53,7 @@ def gen_requests(
         lambda: for_each(spark, CALLS_ABOUT, lambda name: _calls_about(name, count, tables, seed, now.date())),
     )
     log = Store(spark, target).operational(REQUEST_LOG.name)
-    calls = stack([*posts.values(), *others.values()])
+    calls = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*posts.values(), *others.values()])
     second = Dice(seed, REQUEST_LOG.name).below("second", days * _SECONDS_PER_DAY)
     unused_ids = {column: F.lit(None) for column in REQUEST_LOG.columns if column not in calls.columns}
     logged = with_surrogate_key(calls, "draw", calls.columns).withColumns(

@@ -11,52 +11,20 @@ from pyspark.sql import functions as F
 
 from bunkflow.functions.dates import covers
 from bunkflow.functions.money import line_cost
-from bunkflow.functions.nulls import total
-from bunkflow.operators.joins import join_catalogue, join_parent, look_up_parents, marked
-from bunkflow.operators.summaries import stack
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.sources.tables import Tables
 
 
-def rooms_of_hostels(tables: Tables) -> DataFrame:
-    """`room_id` and `hostel_id` of the rooms whose hostel exists."""
-    return join_parent(tables.rooms, tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
-
-
-def stays_in_hostels(tables: Tables) -> DataFrame:
-    """The stays whose room and hostel exist, with their `hostel_id`."""
-    return join_parent(tables.stays, rooms_of_hostels(tables), "room_id")
-
-
-def with_comfort(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """Add the `comfort_type` and `comfort_price` of each row's `comfort_id`."""
-    return join_catalogue(rows, tables.comforts, "comfort_id", how)
-
-
-def with_room_and_comfort(stays: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """Add the columns of each stay's room and of that room's comfort class."""
-    return with_comfort(join_parent(stays, tables.rooms, "room_id", how, origin=tables.stays), tables, how)
-
-
-def look_up_room_and_comfort(stays: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """`with_room_and_comfort` for a selection of the stays."""
-    return with_comfort(look_up_parents(stays, tables.rooms, "room_id", how), tables, how)
-
-
 def with_price(rows: DataFrame, tables: Tables, how: str = "inner", valid_at: datetime | None = None) -> DataFrame:
     """Add the `unit_price` of each row's `price_id`. With `valid_at`, only a price that is valid then counts."""
     prices = tables.prices if valid_at is None else tables.prices.where(covers(valid_at))
     return join_catalogue(rows, prices.select("price_id", "unit_price"), "price_id", how)
 
 
-def lines_of_services(tables: Tables) -> DataFrame:
-    """The service lines whose service exists, with its columns."""
-    return join_parent(tables.service_lines, tables.services, "service_id")
-
-
 def stays_with_service_cost(tables: Tables) -> DataFrame:
     """All stays with `service_cost`, the sum over their priced lines whatever the prices' dates, or 0."""
-    lines = with_price(lines_of_services(tables), tables)
-    costs = lines.groupBy("accommodation_id").agg(total(line_cost()).alias("service_cost"))
+    lines = with_price(join_parent(tables.service_lines, tables.services, "service_id"), tables)
+    costs = lines.groupBy("accommodation_id").agg(F.zeroifnull(F.sum(line_cost())).alias("service_cost"))
     return tables.stays.join(costs, "accommodation_id", "left").fillna(0, "service_cost")
 
 
@@ -69,13 +37,10 @@ def with_conversion(reservations: DataFrame, stays: DataFrame, origin: DataFrame
     each client gets a timeline of one row per day, on which a window finds the next arrival, and reservations look up
     their start day in it. `origin` is as for `join_parent`.
     """
+    arrivals = stays.select("client_id", "start_date", "accommodation_id", F.lit(True).alias("arrived"))
+    bookings = reservations.select("client_id", "start_date", F.lit(True).alias("booked"))
     timeline = (
-        stack(
-            [
-                marked(stays.select("client_id", "start_date", "accommodation_id"), "arrived"),
-                marked(reservations.select("client_id", "start_date"), "booked"),
-            ]
-        )
+        arrivals.unionByName(bookings, allowMissingColumns=True)
         .where(F.col("client_id").isNotNull() & F.col("start_date").isNotNull())
         .groupBy("client_id", "start_date")
         .agg(*(F.min(column).alias(column) for column in ("accommodation_id", "arrived", "booked")))

@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW, TRAINING_CUTOFF
-from bunkflow.functions.dates import nights
-from bunkflow.functions.nulls import or_zero, total
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.parallel import together
 from bunkflow.operators.summaries import figures
@@ -89,14 +87,14 @@ def _with_features(bookings: DataFrame, cutoff: date) -> DataFrame:
         return F.log((kept + 1) / (booked - kept + 1))
 
     # A training row is taken out of its own client's record, or the feature would give its label away.
-    booked = or_zero("client_booked") - settled.cast("int")
-    kept = or_zero("client_kept") - (settled & F.col("converted")).cast("int")
+    booked = F.zeroifnull("client_booked") - settled.cast("int")
+    kept = F.zeroifnull("client_kept") - (settled & F.col("converted")).cast("int")
     years_ago = F.datediff(F.lit(cutoff), "start_date") / 365
-    length = coarse(F.log1p(nights()), 0.25)
+    length = coarse(F.log1p(F.datediff("end_date", "start_date")), 0.25)
     features = F.struct(
         length.alias("length"),
         (length**2).alias("length_squared"),
-        coarse(log_odds(or_zero("comfort_kept"), or_zero("comfort_booked")), 0.1).alias("comfort_record"),
+        coarse(log_odds(F.zeroifnull("comfort_kept"), F.zeroifnull("comfort_booked")), 0.1).alias("comfort_record"),
         coarse(log_odds(kept, booked), 0.5).alias("client_record"),
         coarse(F.log1p(booked), 1.0).alias("client_bookings"),
         coarse(F.log1p(F.greatest(years_ago, F.lit(0))), 0.75).alias("age"),
@@ -114,8 +112,8 @@ def _learn(training: DataFrame) -> tuple[float, dict[str, float]]:
     label = F.col("converted").cast("double").alias("label")
     cells, seen = materialize_measured(
         training.select("features.*", label).groupBy(*names, "label").count(),
-        bookings=total("count"),
-        converted=total(F.col("count") * F.col("label")),
+        bookings=F.zeroifnull(F.sum("count")),
+        converted=F.zeroifnull(F.sum(F.col("count") * F.col("label"))),
     )
     if not 0 < seen["converted"] < seen["bookings"]:
         return math.log((seen["converted"] + 1) / (seen["bookings"] - seen["converted"] + 1)), {}

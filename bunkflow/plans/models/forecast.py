@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.functions.nulls import or_zero, total
-from bunkflow.plans.lodging import stays_in_hostels
+from bunkflow.operators.joins import join_parent
 from bunkflow.sources.folders import materialize, materialize_measured
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, open_tables
@@ -50,10 +49,12 @@ def forecast_checkins(
     Returns `forecast` beside the `actual` arrivals, for every hostel with a history. `forecast_quality` stores the mean
     squared error of the forecast and of the baseline.
     """
-    stays = stays_in_hostels(open_tables(spark, source))
+    tables = open_tables(spark, source)
+    hostel_rooms = join_parent(tables.rooms, tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
+    stays = join_parent(tables.stays, hostel_rooms, "room_id")
     summary, history = materialize_measured(
         _summarize(stays.where(F.col("start_date") < cutoff + timedelta(days=horizon_days)), cutoff),
-        days=or_zero(F.datediff(F.lit(cutoff), F.min("past_day"))),
+        days=F.zeroifnull(F.datediff(F.lit(cutoff), F.min("past_day"))),
         arrivals=F.sum(F.when(F.isnotnull("past_day"), F.col("actual"))),
         recent_arrivals=F.sum(F.when(F.isnotnull("past_day"), F.col("recent_arrivals"))),
     )
@@ -67,13 +68,13 @@ def forecast_checkins(
         hostels.select("*", F.posexplode(F.lit(chain)).alias("days_ahead", "chain"))
         .withColumn("day", F.date_add(F.lit(cutoff), F.col("days_ahead")))
         .join(summary.select("hostel_id", "day", "actual"), ["hostel_id", "day"], "left")
-        .withColumns({"actual": or_zero("actual"), "forecast": F.col("share") * F.col("chain")})
+        .withColumns({"actual": F.zeroifnull("actual"), "forecast": F.col("share") * F.col("chain")})
     )
 
     store = Store(spark, target)
     stored = store.publish("checkin_forecast", rows.select("hostel_id", "day", "actual", "forecast", "baseline"))
     errors = (F.avg((F.col(name) - F.col("actual")) ** 2).alias(f"{name}_error") for name in ("forecast", "baseline"))
-    store.report("forecast_quality", stored.agg(total("actual").alias("arrivals"), *errors))
+    store.report("forecast_quality", stored.agg(F.zeroifnull(F.sum("actual")).alias("arrivals"), *errors))
     return stored.drop("baseline")
 
 

@@ -17,14 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import TRAINING_CUTOFF
-from bunkflow.functions.nulls import or_zero
 from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.keys import repeat_rows
 from bunkflow.operators.ordered import with_position, with_rank
 from bunkflow.operators.parallel import together
-from bunkflow.operators.summaries import stack
-from bunkflow.plans.lodging import lines_of_services
 from bunkflow.sources.folders import materialize, materialize_measured
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, Tables, open_tables
@@ -49,13 +46,13 @@ def recommend_services(
     )
 
     familiar = _shortlist(visits, hostel_rankings, offers, "hostel_id")
+    appeal = F.zeroifnull(F.col("visits") * F.col("hostel_share")) + pull * F.col("chain_share")
     candidates = (
-        stack([_shortlist(clients, chain_ranking, offers), familiar, tried])
+        _shortlist(clients, chain_ranking, offers)
+        .unionByName(familiar, allowMissingColumns=True)
+        .unionByName(tried, allowMissingColumns=True)
         .groupBy(_PAIR)
-        .agg(
-            F.max("is_tried").alias("is_tried"),
-            F.max(or_zero(F.col("visits") * F.col("hostel_share")) + pull * F.col("chain_share")).alias("appeal"),
-        )
+        .agg(F.max("is_tried").alias("is_tried"), F.max(appeal).alias("appeal"))
         .where(F.isnull("is_tried"))
     )
     chosen = _best(candidates, "appeal", offers).join(clients, "client_id")
@@ -71,7 +68,8 @@ def recommend_services(
 
 def _purchases(tables: Tables) -> DataFrame:
     stays = join_parent(tables.stays.where(F.isnotnull("start_date")), tables.clients, "client_id", "left_semi")
-    lines = join_parent(lines_of_services(tables), stays, "accommodation_id", origin=tables.service_lines)
+    lines = join_parent(tables.service_lines, tables.services, "service_id")
+    lines = join_parent(lines, stays, "accommodation_id", origin=tables.service_lines)
     return lines.select(*_PAIR, "hostel_id", "accommodation_id", "start_date")
 
 
@@ -93,7 +91,9 @@ def _rankings(tried: DataFrame) -> list[DataFrame]:
 def _habits(earlier: DataFrame, tried: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     """The `visits` made and services `tried` per client and hostel, the same per client, and the chain's pull."""
     visits = materialize(
-        stack([earlier.select("client_id", "hostel_id", "accommodation_id").distinct(), tried])
+        earlier.select("client_id", "hostel_id", "accommodation_id")
+        .distinct()
+        .unionByName(tried, allowMissingColumns=True)
         .groupBy("client_id", "hostel_id")
         .agg(F.count("accommodation_id").alias("visits"), F.count("service_id").alias("tried"))
     )
@@ -103,7 +103,7 @@ def _habits(earlier: DataFrame, tried: DataFrame) -> tuple[DataFrame, DataFrame,
         visits.groupBy("client_id").agg(
             F.sum("visits").alias("visits"), F.sum("tried").alias("tried"), same_hostel.alias("same_hostel")
         ),
-        return_rate=(or_zero(F.sum("same_hostel")) + 1) / (F.count("same_hostel") + 2),
+        return_rate=(F.zeroifnull(F.sum("same_hostel")) + 1) / (F.count("same_hostel") + 2),
     )
     # In the urn, two visits of one client go to the same hostel with a chance of 1 / (1 + pull).
     return visits, clients, 1 / measured["return_rate"] - 1
@@ -132,7 +132,7 @@ def _hit_rates(offered: DataFrame, baseline: DataFrame, new_purchases: DataFrame
         .join(clients, "client_id")
         .agg(
             F.count("*").alias("clients"),
-            F.avg(or_zero("hit")).alias("hit_rate"),
-            F.avg(or_zero("baseline_hit")).alias("baseline_hit_rate"),
+            F.avg(F.zeroifnull("hit")).alias("hit_rate"),
+            F.avg(F.zeroifnull("baseline_hit")).alias("baseline_hit_rate"),
         )
     )

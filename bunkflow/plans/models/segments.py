@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import SEED
-from bunkflow.functions.dates import has_nights, nights
-from bunkflow.functions.nulls import or_zero
+from bunkflow.functions.dates import has_nights
 from bunkflow.operators.parallel import together
 from bunkflow.operators.summaries import figures
 from bunkflow.sources.folders import materialize_measured
@@ -51,8 +50,8 @@ def _habits(tables: Tables) -> DataFrame:
         .groupBy("client_id")
         .agg(
             F.count("*").alias("stay_count"),
-            F.avg(nights()).alias("mean_nights"),
-            F.avg(or_zero("lines")).alias("mean_lines"),
+            F.avg(F.datediff("end_date", "start_date")).alias("mean_nights"),
+            F.avg(F.zeroifnull("lines")).alias("mean_lines"),
         )
         .join(tables.clients.select("client_id"), "client_id")
     )

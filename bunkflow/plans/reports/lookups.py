@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.operators.batches import keep_keys
-from bunkflow.operators.joins import look_up_parents
-from bunkflow.plans.lodging import look_up_room_and_comfort
+from bunkflow.operators.joins import join_catalogue, look_up_parents
 from bunkflow.plans.requests.parsing import REPORT_KEYS, calls
 from bunkflow.sources.tables import Source, Tables, open_tables
 
@@ -30,7 +29,8 @@ def stay_details(spark: SparkSession, source: Source, ids: Ids = None) -> DataFr
     stays = _asked_for(tables, "stay_details", tables.stays, ids)
     stays = look_up_parents(stays, clients, "client_id")
     stays = look_up_parents(stays, tables.employees.withColumnRenamed("full_name", "employee_name"), "employee_id")
-    return look_up_room_and_comfort(stays, tables).select(
+    stays = look_up_parents(stays, tables.rooms, "room_id")
+    return join_catalogue(stays, tables.comforts, "comfort_id").select(
         "accommodation_id", "client_name", "client_phone", "employee_name", *_ROOM_AND_COMFORT, "start_date", "end_date"
     )
 
@@ -39,7 +39,8 @@ def client_stays(spark: SparkSession, source: Source, ids: Ids = None) -> DataFr
     """List the stays of some clients, with the room and comfort class of each. Both must exist."""
     tables = open_tables(spark, source)
     stays = _asked_for(tables, "client_stays", tables.stays, ids)
-    return look_up_room_and_comfort(stays, tables).select(
+    stays = look_up_parents(stays, tables.rooms, "room_id")
+    return join_catalogue(stays, tables.comforts, "comfort_id").select(
         "client_id", "accommodation_id", "start_date", "end_date", *_ROOM_AND_COMFORT
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.functions.dates import ends_after
 from bunkflow.functions.text import cut
 from bunkflow.operators.joins import join_parent
 from bunkflow.sources.tables import Source, open_tables
@@ -21,7 +20,7 @@ GENDER_WIDTH = 10
 
 def current_residence(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
     """List the stays that have not ended yet, future ones included."""
-    return open_tables(spark, source).stays.where(ends_after(now))
+    return open_tables(spark, source).stays.where(F.col("end_date") > now.date())
 
 
 def current_residents(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.parallel import for_each
-from bunkflow.operators.summaries import stack
 from bunkflow.sources.schemas import parents_of, table_spec
 from bunkflow.sources.store import Partitioning, Store, StoredTable
 from bunkflow.sources.tables import Source, open_tables
@@ -48,11 +47,16 @@ def archive_history(
         table, archived = live.operational(name), archived_table(old, name)
         table.create_if_missing(tables[name])
         _move(table, archived, by_their_stay if name == _LINES else by_own_dates)
-        return stack([table.read(), archived.read()]).withColumn("table_name", F.lit(name))
+        return table.read().unionByName(archived.read(), allowMissingColumns=True).withColumn("table_name", F.lit(name))
 
     stored = for_each(spark, _ARCHIVED, moved, after=parents_of)
     stay_dates = stored[_STAYS].select("accommodation_id", "start_date", "end_date")
-    rows = stack([stored[_STAYS], stored[_RESERVATIONS], _dated(stored[_LINES], stay_dates)]).fillna(1, "rows")
+    rows = (
+        stored[_STAYS]
+        .unionByName(stored[_RESERVATIONS], allowMissingColumns=True)
+        .unionByName(_dated(stored[_LINES], stay_dates), allowMissingColumns=True)
+        .fillna(1, "rows")
+    )
     return rows.groupBy("table_name", "archive_year").agg(
         F.sum("rows").alias("row_count"), F.min("start_date").alias("first_start"), F.max("end_date").alias("last_end")
     )

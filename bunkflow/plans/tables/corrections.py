@@ -4,15 +4,16 @@ Corrections go to a stored copy of the table, which starts as the source's and k
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.operators.batches import keep_keys
-from bunkflow.operators.joins import join_catalogue, marked
+from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.parallel import for_each
-from bunkflow.operators.summaries import literal_rows, stack
+from bunkflow.operators.summaries import literal_rows
 from bunkflow.plans.requests.parsing import moves_start_date
 from bunkflow.sources.folders import materialize_measured
 from bunkflow.sources.schemas import SchemaError, TableSpec, changeable_spec
@@ -67,7 +68,8 @@ def apply_corrections(
     def earlier_on_its_table(step: int) -> list[int]:
         return [earlier for earlier in range(step) if corrections[earlier].table == corrections[step].table]
 
-    return stack(for_each(spark, steps, carried_out, after=earlier_on_its_table).values())
+    hits = for_each(spark, steps, carried_out, after=earlier_on_its_table)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), hits.values())
 
 
 def correct_rows(
@@ -132,7 +134,7 @@ def _carry_out(store: Store, tables: Tables, correction: Correction, batch: str
         return report(keep_keys(stored.read() if stored.exists() else tables[spec.name], keys, spec.key), value, value)
     hit = keep_keys(stored.create_if_missing(tables[spec.name]), keys, spec.key)
     if action == "delete":
-        stored.merge(marked(keys.select(*spec.key), DELETED), spec.key, batch)
+        stored.merge(keys.select(*spec.key).withColumn(DELETED, F.lit(True)), spec.key, batch)
         return report(hit, value, F.lit(None))
     if action == "shift":
         stored.merge(hit.withColumn(spec.editable, F.date_sub(value, 1)), spec.key, batch)

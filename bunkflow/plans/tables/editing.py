@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.operators.batches import delete_keys, keep_keys, move_earlier, update_column
-from bunkflow.operators.joins import join_parent, with_match
+from bunkflow.operators.joins import join_parent
 from bunkflow.operators.parallel import together
 from bunkflow.plans.requests.parsing import (
     TURN_ORDER,
@@ -117,6 +117,8 @@ def _refuse_taken_ids(posts: DataFrame, present: DataFrame, spec: TableSpec) ->
     id_name = spec.shared_name(spec.key[0])
     firsts = usable(posts).groupBy(id_name).agg(F.min_by("request_id", F.struct(*TURN_ORDER)).alias("first_request"))
     in_table = keep_keys(present.select(*spec.key).toDF(id_name), posts, [id_name])
-    marked = with_match(join_parent(posts, firsts, id_name, "left"), in_table, id_name, "in_table")
+    taken_ids = in_table.select(id_name, F.lit(True).alias("in_table")).distinct()
+    marked = join_parent(posts, firsts, id_name, "left")
+    marked = join_parent(marked, taken_ids, id_name, "left").fillna(False, "in_table")
     taken = F.col("in_table") | (F.col("request_id") != F.col("first_request"))
     return marked.withColumn("problem", F.coalesce("problem", F.when(taken, "id_taken")))

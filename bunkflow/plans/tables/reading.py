@@ -1,12 +1,13 @@
 """Listings and lookups. They show the tables as copied; logged changes are not applied."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.operators.batches import look_up
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.ordered import with_position
-from bunkflow.operators.summaries import stack
 from bunkflow.plans.requests.parsing import as_table_columns, calls
 from bunkflow.sources.schemas import changeable_spec, table_spec
 from bunkflow.sources.tables import Source, open_tables
@@ -39,7 +40,8 @@ def project_keys(spark: SparkSession, source: Source) -> DataFrame:
         "accommodation": stays.select(F.col("accommodation_id").alias("id"), "hostel_id"),
         **{name: tables[name].select("id") for name in ("employee", "hostel", "comfortt", "seat", "price")},
     }
-    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in projections.items())
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in projections.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
 def lookup_by_key(spark: SparkSession, source: Source, table: str = "client_registration_card") -> DataFrame:

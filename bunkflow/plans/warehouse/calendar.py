@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import CALENDAR_END, CALENDAR_START, HOLIDAYS
-from bunkflow.operators.summaries import stack
 from bunkflow.plans.warehouse.dimensions import Calendar, calendar_rows
 from bunkflow.plans.warehouse.model import Warehouse
 from bunkflow.sources.tables import Source, open_tables
@@ -31,7 +30,11 @@ def extend_calendar(
     table.load_if_empty(lambda: calendar_rows(spark, calendar))
     stored = table.read()
 
-    periods = stack([tables.stays, tables.reservations, stored.select(F.col("full_date").alias("start_date"))])
+    periods = (
+        tables.stays.select("start_date", "end_date")
+        .unionByName(tables.reservations.select("start_date", "end_date"))
+        .unionByName(stored.select(F.col("full_date").alias("start_date")), allowMissingColumns=True)
+    )
     ends = (F.unix_date(end(inner("start_date", "end_date"))) for end, inner in ((F.min, F.least), (F.max, F.greatest)))
     changed = calendar_rows(spark, calendar, also=periods.agg(*ends).first()).subtract(stored)
     if not changed.isEmpty():

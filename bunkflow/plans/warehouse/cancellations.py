@@ -16,7 +16,6 @@ from bunkflow.operators.joins import join_parent
 from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.ordered import with_preceding
 from bunkflow.operators.parallel import together
-from bunkflow.operators.summaries import stack
 from bunkflow.plans.lodging import with_conversion
 from bunkflow.plans.requests.journal import Journal
 from bunkflow.plans.requests.parsing import TURN_ORDER, usable
@@ -69,10 +68,10 @@ def _births(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     loaded = loaded.withColumns({day: date_of_key(f"{day}_key") for day in _DATES})
 
     posts = delete_keys(requests.where(F.col("verb") == "POST"), known, ["request_id"])
-    last_key = greatest_key(stack([fact, births.read_or_empty()]), "reservation_key")
+    last_key = greatest_key(fact.unionByName(births.read_or_empty(), allowMissingColumns=True), "reservation_key")
     posted = with_reservation_parents(posts, warehouse, origin=requests)
     posted = with_surrogate_key(posted, "reservation_key", ["request_id"], after=last_key)
-    births.append(stack([loaded, posted]).select(*_BIRTH))
+    births.append(loaded.unionByName(posted, allowMissingColumns=True).select(*_BIRTH))
     return keep_keys(births.read(buckets), requests, _KEY)
 
 
@@ -80,7 +79,8 @@ def _after_requests(births: DataFrame, requests: DataFrame, tables: Tables) -> D
     """Each booking lives until its key's next cancellation, and is moved by the edits between its birth and that."""
     at_birth = requests.where(F.col("verb") == "POST").select("request_id", "edits", "cancellations")
     posted = births.join(at_birth, "request_id")
-    born = stack([births.where(F.col("request_id").isNull()), posted]).fillna(0, ["edits", "cancellations"])
+    loaded = births.where(F.col("request_id").isNull())
+    born = loaded.unionByName(posted, allowMissingColumns=True).fillna(0, ["edits", "cancellations"])
     lives = requests.groupBy(*_KEY, "cancellations").agg(
         F.max(F.col("edits") + (F.col("verb") == "PUT").cast("int")).alias("last_edits"),
         F.max(F.when(F.col("verb") == "DELETE", F.col("sent_at"))).alias("cancelled_at"),

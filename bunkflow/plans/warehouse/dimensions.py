@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import CALENDAR_END, CALENDAR_START, HOLIDAYS
 from bunkflow.functions.dates import covers, date_key, day_number
 from bunkflow.functions.text import cut
-from bunkflow.operators.joins import join_catalogue, join_parent, with_match
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import key_of_id, with_surrogate_key
 from bunkflow.plans.lodging import with_price
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
@@ -86,7 +86,8 @@ def room_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
 
 def seat_rows(tables: Tables, warehouse: Warehouse, now: datetime) -> DataFrame:
     """The beds of the warehouse's rooms, dated like their room. A reservation makes a bed busy; a stay does not."""
-    seats = with_match(tables.seats, tables.reservations.where(covers(now)), "seat_id", "busy")
+    busy = tables.reservations.where(covers(now)).select("seat_id", F.lit(True).alias("busy")).distinct()
+    seats = join_parent(tables.seats, busy, "seat_id", "left").fillna(False, "busy")
     rows = join_parent(seats, warehouse.keys("dim_room", "effective_date"), "room_id", origin=tables.seats)
     return _dimension("dim_seat", rows.withColumn("status", F.when(F.col("busy"), "busy").otherwise("free")))
 

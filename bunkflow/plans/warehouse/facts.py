@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.functions.dates import date_key, nights
+from bunkflow.functions.dates import date_key
 from bunkflow.functions.money import line_cost
 from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import key_of_id, with_key_per_copy
-from bunkflow.plans.lodging import lines_of_services, with_conversion, with_price
+from bunkflow.plans.lodging import with_conversion, with_price
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.tables import Tables
 
@@ -22,7 +22,7 @@ def stay_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
     *id* of the service's price, as the chain's warehouse always has. `resolved_service_cost` uses the amount.
     """
     costs = (
-        with_price(lines_of_services(tables), tables, "left")
+        with_price(join_parent(tables.service_lines, tables.services, "service_id"), tables, "left")
         .groupBy("accommodation_id")
         .agg(
             F.sum(line_cost("price_id")).alias("total_service_cost"),
@@ -117,5 +117,10 @@ def with_period(rows: DataFrame) -> DataFrame:
     """Add the date keys and the length that a fact derives from `start_date` and `end_date`."""
     start = date_key("start_date")
     return rows.withColumns(
-        {"date_key": start, "start_date_key": start, "end_date_key": date_key("end_date"), "duration_days": nights()}
+        {
+            "date_key": start,
+            "start_date_key": start,
+            "end_date_key": date_key("end_date"),
+            "duration_days": F.datediff("end_date", "start_date"),
+        }
     )

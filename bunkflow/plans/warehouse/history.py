@@ -10,7 +10,6 @@ from bunkflow.functions.text import cut
 from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.parallel import together
-from bunkflow.operators.summaries import stack
 from bunkflow.plans.requests.parsing import TURN_ORDER, calls, parse_requests, usable
 from bunkflow.plans.warehouse.dimensions import WIDTHS
 from bunkflow.plans.warehouse.loading import load_tables
@@ -61,12 +60,8 @@ def _versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     first even when its effective date, a booked arrival, lies in the future.
     """
     is_first = F.col("version_number").eqNullSafe(1)
-    events = stack(
-        [
-            stored.select("client_id", F.when(~is_first, F.col("effective_date")).alias("day"), "phone", "client_key"),
-            changes.withColumn("day", F.col("sent_at").cast("date")),
-        ]
-    )
+    opened = stored.select("client_id", F.when(~is_first, F.col("effective_date")).alias("day"), "phone", "client_key")
+    events = opened.unionByName(changes.withColumn("day", F.col("sent_at").cast("date")), allowMissingColumns=True)
     days = events.groupBy("client_id", "day").agg(
         F.max_by("phone", F.struct(*TURN_ORDER)).alias("phone"), F.max("client_key").alias("client_key")
     )

@@ -7,6 +7,7 @@ whatever that table takes its keys from.
 
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import CALENDAR_END, CALENDAR_START, HOLIDAYS, NOW
 from bunkflow.operators.links import ForeignKey, check_links
 from bunkflow.operators.parallel import for_each
-from bunkflow.operators.summaries import labels, stack
+from bunkflow.operators.summaries import labels
 from bunkflow.plans.warehouse import dimensions, facts
 from bunkflow.plans.warehouse.dimensions import Calendar
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
@@ -186,8 +187,9 @@ def _describe_load(warehouse: Warehouse, loaded: set[str]) -> DataFrame:
         return warehouse[name].select(F.lit(name).alias("table_name"), F.lit(True).alias("is_row"), day.alias("day"))
 
     action = F.when(F.col("table_name").isin(sorted(loaded)), "loaded").otherwise("kept")
+    parts = [*map(dated_rows, MODEL), labels(warehouse.spark, "table_name", MODEL)]
     return (
-        stack([*map(dated_rows, MODEL), labels(warehouse.spark, "table_name", MODEL)])
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("table_name", action.alias("action"))
         .agg(F.count("is_row").alias("row_count"), F.max("day").alias("last_effective_date"))
     )

@@ -19,7 +19,7 @@ from bunkflow.operators.differences import change_flags, merge_differences
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.parallel import for_each, together
-from bunkflow.operators.summaries import stack, tally
+from bunkflow.operators.summaries import tally
 from bunkflow.plans.lodging import with_conversion
 from bunkflow.plans.requests.merging import LiveTable
 from bunkflow.plans.requests.parsing import usable
@@ -157,14 +157,15 @@ def _refresh_service_usage(warehouse: Warehouse, tables: Tables, stays: LiveTabl
             keys_after=greatest_key(usage, "service_usage_key"),
             stay_facts=stay_facts,
         )
-        return _merge_fact(warehouse, "fact_service_usage", old, stack([remaining, added]))
+        return _merge_fact(warehouse, "fact_service_usage", old, remaining.unionByName(added, allowMissingColumns=True))
 
 
 def _refresh_conversions(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
     with stays.journal.unread_by("fact_reservation") as requests:
         # A stay may have belonged to its first client or to that of any POST since.
         history = stays.journal.history_of(usable(requests))
-        clients = materialize(stack([keep_keys(tables.stays, history, _STAY), history]).select("client_id").distinct())
+        earlier_clients = keep_keys(tables.stays, history, _STAY).select("client_id")
+        clients = materialize(earlier_clients.unionByName(history.select("client_id")).distinct())
         old = keep_keys(warehouse["fact_reservation"], clients, ["client_id"])
         # Date keys sort like the dates they stand for.
         bookings = old.withColumns({"start_date": F.col("start_date_key"), "end_date": F.col("end_date_key")})

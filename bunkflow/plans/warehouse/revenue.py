@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import date_of_key
-from bunkflow.functions.nulls import or_zero, total
 from bunkflow.operators.joins import join_catalogue, join_parent
-from bunkflow.operators.summaries import one_row, stack
+from bunkflow.operators.summaries import one_row
 from bunkflow.plans.warehouse.loading import load_tables
 from bunkflow.plans.warehouse.model import Warehouse
 from bunkflow.sources.tables import Source, open_tables
@@ -31,9 +30,9 @@ def revenue_rollup(spark: SparkSession, source: Source, target: str | None = Non
     levels = ["city", "hostel_id", "year"]
     # A blank row makes sure of a grand total even when nothing was sold; the filter removes its own subtotals.
     return (
-        stack([by_year, one_row(spark)])
+        by_year.unionByName(one_row(spark), allowMissingColumns=True)
         .rollup(*levels)
-        .agg(grain.alias("grain"), *(total(measure).alias(measure) for measure in _MEASURES))
+        .agg(grain.alias("grain"), *(F.zeroifnull(F.sum(measure)).alias(measure) for measure in _MEASURES))
         .select("grain", *levels, *_MEASURES)
         .where((F.col("stay_count") > 0) | (F.col("grain") == "all"))
     )
@@ -75,11 +74,11 @@ def close_monthly_revenue(
         "hostel_id",
         date_of_key("start_date_key").alias("start"),
         F.greatest("duration_days", F.lit(1)).alias("nights"),
-        (or_zero("base_price") + or_zero("services")).alias("bill"),
+        (F.zeroifnull("base_price") + F.zeroifnull("services")).alias("bill"),
     )
     first_month, last_month = F.trunc("start", "month"), F.trunc(F.date_add("start", F.col("nights") - 1), "month")
     later_months = 12 * (F.year(last_month) - F.year(first_month)) + F.month(last_month) - F.month(first_month)
-    months = stays.withColumn("month", F.explode(F.sequence(F.lit(0), or_zero(later_months))))
+    months = stays.withColumn("month", F.explode(F.sequence(F.lit(0), F.zeroifnull(later_months))))
 
     def nights_before(month: Column) -> Column:
         return F.least(F.greatest(F.datediff(F.add_months(first_month, month), "start"), F.lit(0)), F.col("nights"))
@@ -93,7 +92,7 @@ def close_monthly_revenue(
     earned = F.when(F.isnull("start"), F.col("bill")).otherwise(earned_by(through) - earned_by(before))
     books = months.groupBy("hostel_id", F.add_months(first_month, F.col("month")).alias("month_start")).agg(
         F.sum(through - before).alias("guest_nights"),
-        total(F.when(F.col("month") == 0, F.col("bill"))).alias("billed"),
+        F.zeroifnull(F.sum(F.when(F.col("month") == 0, F.col("bill")))).alias("billed"),
         F.sum(earned).alias("earned"),
     )
     so_far = Window.partitionBy("hostel_id").orderBy(F.asc_nulls_first("month_start"))
@@ -115,6 +114,6 @@ def _stays_with_services(warehouse: Warehouse) -> DataFrame:
 def _revenue_by(stays: DataFrame, *columns: str) -> DataFrame:
     return stays.groupBy(*columns).agg(
         F.count("*").alias("stay_count"),
-        total("base_price").alias("room_revenue"),
-        total("services").alias("service_revenue"),
+        F.zeroifnull(F.sum("base_price")).alias("room_revenue"),
+        F.zeroifnull(F.sum("services")).alias("service_revenue"),
     )

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import covers
 from bunkflow.functions.money import line_cost
-from bunkflow.functions.nulls import first_missing, or_zero
+from bunkflow.functions.nulls import first_missing
 from bunkflow.functions.rules import seat_status
 from bunkflow.operators.batches import keep_keys
-from bunkflow.operators.joins import join_catalogue, look_up_parents, marked
+from bunkflow.operators.joins import join_catalogue, look_up_parents
 from bunkflow.operators.parallel import together
-from bunkflow.operators.summaries import stack
-from bunkflow.plans.lodging import look_up_room_and_comfort, with_conversion, with_price
+from bunkflow.plans.lodging import with_conversion, with_price
 from bunkflow.plans.requests.merging import LiveTable
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.schemas import OPERATIONAL
@@ -66,10 +65,11 @@ def stream_stay_bills(
             .agg(F.count("*").alias("new_lines"), F.sum(line_cost()).alias("new_cost"))
         )
         so_far = keep_keys(bills.read_or_empty(bills.partitions_of(judged)), judged, _STAY)
-        service_cost = or_zero("service_cost") + F.col("new_cost")
-        updated = look_up_room_and_comfort(added.join(so_far, "accommodation_id", "left"), tables, "left").select(
+        service_cost = F.zeroifnull("service_cost") + F.col("new_cost")
+        billed = look_up_parents(added.join(so_far, "accommodation_id", "left"), tables.rooms, "room_id", "left")
+        updated = join_catalogue(billed, tables.comforts, "comfort_id", "left").select(
             "accommodation_id",
-            (or_zero("line_count") + F.col("new_lines")).alias("line_count"),
+            (F.zeroifnull("line_count") + F.col("new_lines")).alias("line_count"),
             service_cost.alias("service_cost"),
             (service_cost + F.col("comfort_price")).alias("total_cost"),
         )
@@ -134,7 +134,8 @@ def stream_seat_status(
         in_rooms = beds_by_room.read(beds_by_room.partitions_of(rooms))
         reserved = claims.select("seat_id", F.col("until").alias("reserved_until")).dropna()
         news = materialize(
-            stack([join_catalogue(in_rooms, rooms, "room_id"), reserved])
+            join_catalogue(in_rooms, rooms, "room_id")
+            .unionByName(reserved, allowMissingColumns=True)
             .groupBy("seat_id")
             .agg(*(F.max(column).alias(column) for column in ("occupied_until", "reserved_until")))
         )
@@ -155,7 +156,8 @@ def stream_seat_status(
 
 def _stays_and_reservations(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
     """Both streams as one. A stay has an `accommodation_id` and a reservation has a `seat_id`."""
-    return stack(stream_table(spark, source, name, files_per_batch) for name in ("accommodation", "reservation"))
+    stays = stream_table(spark, source, "accommodation", files_per_batch)
+    return stays.unionByName(stream_table(spark, source, "reservation", files_per_batch), allowMissingColumns=True)
 
 
 def _new_matches(
@@ -164,7 +166,7 @@ def _new_matches(
     """The converted bookings, each with a stay that converts it, where the booking or the stay is new."""
     # The bounds travel as day numbers, because dates of the distant past do not survive as Python literals.
     bounds = F.unix_date(F.min("start_date")), F.unix_date(F.max(F.greatest("start_date", "end_date")))
-    days = stack([new_bookings, new_arrivals]).agg(*bounds).first()
+    days = new_bookings.unionByName(new_arrivals, allowMissingColumns=True).agg(*bounds).first()
     first, last = (F.date_from_unix_date(F.lit(day)) for day in days)
     # Rows come roughly by date, so these bounds let the scans skip most of the stored history.
     arrivals = keep_keys(all_arrivals.where(F.col("start_date").between(first, last)), new_bookings, ["client_id"])
@@ -176,7 +178,7 @@ def _new_matches(
 
 def _judged_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     """Service lines with their `unit_price`, their stay's `room_id`, and the `reason` they cannot be billed, if any."""
-    stays = marked(tables.stays.select("accommodation_id", "room_id"), "has_stay")
+    stays = tables.stays.select("accommodation_id", "room_id").withColumn("has_stay", F.lit(True))
     rows = look_up_parents(lines, stays, "accommodation_id", "left")
     rows = with_price(look_up_parents(rows, tables.services, "service_id", "left"), tables, "left")
     needs = {"no_stay": "has_stay", "no_price": "unit_price", "no_quantity": "cnt"}
