@@ -1,4 +1,6 @@
-"""The chain's business rules, shared by the generators that follow them and the audits that check them."""
+"""The chain's business rules, shared by the jobs that follow them and the audits that check them."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +22,13 @@ def room_suits(gender: Column) -> Column:
 def seat_status(occupied: Column, reserved: Column) -> Column:
     """A bed's state. A stay anywhere in its room outranks a reservation of the bed itself."""
     return F.when(occupied, "occupied").when(reserved, "reserved").otherwise("available")
+
+
+def line_cost(unit_price: str = "unit_price", quantity: str = "cnt") -> Column:
+    """What a service line costs; null if either factor is. It has 64 bits, because 32-bit products overflow."""
+    return F.col(quantity).cast("bigint") * F.col(unit_price)
+
+
+def first_missing(needs: Mapping[str, str]) -> Column:
+    """The first reason whose column is null, of a mapping from reasons to columns; null if none is."""
+    return F.coalesce(*(F.when(F.isnull(column), reason) for reason, column in needs.items()))

@@ -1,43 +1,43 @@
 """The jobs that the command line offers."""
 
-from bunkflow.plans.analytics import beds, estimates, guests, networks, services, timelines
-from bunkflow.plans.audits import conflicts, integrity, repairs
-from bunkflow.plans.clients import duplicates, erasure
-from bunkflow.plans.documents import migration, summaries, upkeep
+from bunkflow.plans.analytics import beds, guests, services
+from bunkflow.plans.audits import conflicts, integrity
+from bunkflow.plans.clients import housekeeping
+from bunkflow.plans.documents import migration, upkeep
 from bunkflow.plans.generation import dataset, traffic
 from bunkflow.plans.models import conversion, forecast, offers, segments
-from bunkflow.plans.reports import export, lookups, overviews
+from bunkflow.plans.reports import front_desk
 from bunkflow.plans.requests import merging, parsing
-from bunkflow.plans.tables import archiving, copying, corrections, editing, reading
-from bunkflow.plans.warehouse import calendar, cancellations, history, loading, refresh, revenue
-from bunkflow.streaming import boards, counts
+from bunkflow.plans.tables import archiving, copying, corrections, operations
+from bunkflow.plans.warehouse import loading, maintenance, refresh, revenue
+from bunkflow.streaming import boards
 
 JOBS = (
     # Reports
-    lookups.stay_details,
-    lookups.client_stays,
-    lookups.client_reservations,
-    overviews.current_residence,
-    overviews.current_residents,
-    overviews.stays_by_comfort,
-    overviews.checkins_by_day,
-    overviews.clients_by_gender,
-    overviews.clients_per_employee,
-    overviews.reservations_last_month,
-    overviews.reservations_per_client,
-    export.export_reports,
+    front_desk.stay_details,
+    front_desk.client_stays,
+    front_desk.client_reservations,
+    front_desk.current_residence,
+    front_desk.current_residents,
+    front_desk.stays_by_comfort,
+    front_desk.checkins_by_day,
+    front_desk.clients_by_gender,
+    front_desk.clients_per_employee,
+    front_desk.reservations_last_month,
+    front_desk.reservations_per_client,
+    front_desk.export_reports,
     # Tables
-    reading.list_table,
-    reading.list_table_desc,
-    reading.project_keys,
-    reading.lookup_by_key,
-    reading.lookup_by_composite_key,
-    editing.append_rows,
-    editing.update_by_key,
-    editing.update_by_composite_key,
-    editing.shift_start_date,
-    editing.delete_by_key,
-    editing.delete_by_composite_key,
+    operations.list_table,
+    operations.list_table_desc,
+    operations.project_keys,
+    operations.lookup_by_key,
+    operations.lookup_by_composite_key,
+    operations.append_rows,
+    operations.update_by_key,
+    operations.update_by_composite_key,
+    operations.shift_start_date,
+    operations.delete_by_key,
+    operations.delete_by_composite_key,
     copying.stage_source_tables,
     copying.export_table_json,
     copying.copy_source_database,
@@ -46,8 +46,8 @@ JOBS = (
     corrections.correct_rows,
     archiving.archive_history,
     # Client records
-    duplicates.merge_duplicate_clients,
-    erasure.erase_clients,
+    housekeeping.merge_duplicate_clients,
+    housekeeping.erase_clients,
     # Request log
     parsing.validate_requests,
     merging.merge_stay_changes,
@@ -68,12 +68,12 @@ JOBS = (
     loading.build_warehouse,
     loading.resume_warehouse_load,
     loading.publish_warehouse,
-    history.merge_client_history,
+    maintenance.merge_client_history,
     refresh.refresh_dimensions,
     refresh.refresh_stay_facts,
     refresh.refresh_all_facts,
-    cancellations.record_cancellations,
-    calendar.extend_calendar,
+    maintenance.record_cancellations,
+    maintenance.extend_calendar,
     revenue.close_monthly_revenue,
     revenue.revenue_rollup,
     revenue.revenue_by_day_type,
@@ -89,8 +89,8 @@ JOBS = (
     migration.export_documents,
     upkeep.refresh_stay_documents,
     upkeep.audit_documents,
-    summaries.seat_summary_from_documents,
-    summaries.service_sales_from_documents,
+    upkeep.seat_summary_from_documents,
+    upkeep.service_sales_from_documents,
     # Synthetic data
     dataset.gen_employees,
     dataset.gen_clients,
@@ -112,36 +112,36 @@ JOBS = (
     conflicts.overbooked_rooms,
     conflicts.double_booked_seats,
     conflicts.duplicate_stays,
-    repairs.quarantine_orphans,
+    integrity.quarantine_orphans,
     # Analytics
     beds.eligible_seats,
     beds.free_seats_for_dates,
     beds.monthly_occupancy,
     beds.assign_seats_to_stays,
-    timelines.front_desk_sheet,
-    timelines.room_vacancies,
-    timelines.client_trips,
+    beds.front_desk_sheet,
+    beds.room_vacancies,
+    beds.client_trips,
     guests.client_lifetime_value,
     guests.cohort_retention,
     guests.reservation_conversion_rates,
     services.top_services_per_hostel,
     services.service_bundles,
     services.prices_to_renew,
-    estimates.approx_distinct_guests,
-    estimates.approx_bill_quantiles,
-    estimates.approx_frequent_clients,
-    networks.roommate_pairs,
-    networks.roommate_groups,
-    networks.duplicate_client_cards,
-    networks.hostel_flow_rank,
+    guests.approx_distinct_guests,
+    guests.approx_bill_quantiles,
+    guests.approx_frequent_clients,
+    guests.roommate_pairs,
+    guests.roommate_groups,
+    guests.duplicate_client_cards,
+    guests.hostel_flow_rank,
     # Models
     conversion.predict_reservation_conversion,
     forecast.forecast_checkins,
     segments.segment_clients,
     offers.recommend_services,
     # Streams
-    counts.stream_checkins_by_day,
-    counts.stream_request_counts,
+    boards.stream_checkins_by_day,
+    boards.stream_request_counts,
     boards.stream_client_upserts,
     boards.stream_stay_bills,
     boards.stream_reservation_conversion,

@@ -1,21 +1,21 @@
-"""Which beds are open to whom, how full they are, and who sleeps where."""
+"""Who may take which bed, how full rooms and hostels are, and the timelines of hostels, clients and rooms."""
 
 import heapq
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bunkflow.defaults import CALENDAR_END, CALENDAR_START
+from bunkflow.defaults import CALENDAR_END, CALENDAR_START, NOW
 from bunkflow.functions.dates import has_nights
 from bunkflow.functions.rules import GENDERS, MIXED, room_suits
 from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.ordered import with_rank
 from bunkflow.operators.parallel import together
 from bunkflow.operators.skew import split_off_large_groups
-from bunkflow.operators.spans import clip_spans, headcounts
+from bunkflow.operators.spans import clip_spans, each_night, headcounts, with_run_start, without_overlaps
 from bunkflow.sources.tables import Source, open_tables
 
 # Beds are spread over this many join keys per room type.
@@ -161,7 +161,8 @@ def _first_fit(stays: DataFrame, beds: DataFrame) -> DataFrame:
     # A room's number of beds travels as a row ahead of its stays, which saves joining it to each of them.
     days = {"start": F.unix_date("start_date"), "end": F.unix_date("end_date")}
     return (
-        stays.withColumns(days).unionByName(beds, allowMissingColumns=True)
+        stays.withColumns(days)
+        .unionByName(beds, allowMissingColumns=True)
         .select("accommodation_id", "room_id", "beds", *days)
         .fillna(0, ["beds", *days])
         .repartition("room_id")
@@ -169,3 +170,96 @@ def _first_fit(stays: DataFrame, beds: DataFrame) -> DataFrame:
         .mapInArrow(sweep, "accommodation_id bigint, room_id bigint, bed bigint")
         .where(F.isnotnull("accommodation_id"))
     )
+
+
+def front_desk_sheet(spark: SparkSession, source: Source, now: datetime = NOW, days: int = 14) -> DataFrame:
+    """Give every hostel its arrivals, departures, guests and reserved beds for each of the `days` from today on.
+
+    Only stays and reservations of at least one night count. A bed that is booked twice for a night counts once.
+    """
+    tables = open_tables(spark, source)
+    first, end = now.date(), now.date() + timedelta(days=days)
+    hostel_rooms = join_parent(tables.rooms, tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
+    around = join_parent(tables.stays, hostel_rooms, "room_id").where(
+        has_nights() & (F.col("end_date") >= first) & (F.col("start_date") < end)
+    )
+    # A stay is on the sheet up to and including the day of leaving.
+    listed = around.select(
+        "hostel_id", "start_date", F.col("start_date").alias("arrives"), F.col("end_date").alias("leaves")
+    )
+    stay_days = each_night(clip_spans(listed.withColumn("end_date", F.date_add("leaves", 1)), first, end), "day")
+    bed_nights = each_night(without_overlaps(clip_spans(tables.reservations, first, end), ["seat_id"]), "day")
+    # A bed has at most one row per day here, so only a room with very many beds can be hot.
+    in_rooms = bed_nights.join(tables.seats, "seat_id")
+    booked = join_parent(in_rooms, hostel_rooms, "room_id", origin=tables.seats)
+    blank = each_night(tables.hostels.withColumns({"start_date": F.lit(first), "end_date": F.lit(end)}), "day")
+    return (
+        stay_days.unionByName(booked, allowMissingColumns=True)
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("hostel_id", "day")
+        .agg(
+            F.count_if(F.col("day") == F.col("arrives")).alias("arrivals"),
+            F.count_if(F.col("day") == F.col("leaves")).alias("departures"),
+            F.count_if(F.col("day") < F.col("leaves")).alias("guests"),
+            F.count("seat_id").alias("reserved_seats"),
+        )
+    )
+
+
+def client_trips(spark: SparkSession, source: Source, max_gap_nights: int = 2) -> DataFrame:
+    """Chain each client's stays into trips, which end when more than `max_gap_nights` pass without a stay.
+
+    A trip names the hostels of its first and last arrival, the lower id on a tie, and the days since the trip before.
+    Only stays of at least one night in a known hostel count.
+    """
+    tables = open_tables(spark, source)
+    hostel_rooms = join_parent(tables.rooms, tables.hostels, "hostel_id", "left_semi").select("room_id", "hostel_id")
+    arrival_days = (
+        join_parent(tables.stays, hostel_rooms, "room_id")
+        .where(F.isnotnull("client_id") & has_nights())
+        .groupBy("client_id", "start_date")
+        .agg(F.max("end_date").alias("leaves"), F.count("*").alias("stays"), F.min("hostel_id").alias("hostel_id"))
+    )
+    in_order = Window.partitionBy("client_id").orderBy("start_date")
+    trips = (
+        with_run_start(arrival_days.withColumn("end_date", F.date_add("leaves", max_gap_nights + 1)), ["client_id"])
+        .groupBy("client_id", "run_start")
+        .agg(
+            F.min("start_date").alias("start_date"),
+            F.max("leaves").alias("end_date"),
+            F.sum("stays").alias("stay_count"),
+            F.min_by("hostel_id", "start_date").alias("first_hostel_id"),
+            F.max_by("hostel_id", "start_date").alias("last_hostel_id"),
+        )
+    )
+    return trips.select(
+        "client_id",
+        F.row_number().over(in_order).alias("trip_number"),
+        *trips.columns[2:],
+        F.datediff("start_date", F.lag("end_date").over(in_order)).alias("days_since_last_trip"),
+    )
+
+
+def room_vacancies(spark: SparkSession, source: Source, now: datetime = NOW, days: int = 365) -> DataFrame:
+    """Count the nights each room stood empty in the `days` before today, and find its longest empty stretch.
+
+    Of equally long stretches, `longest_from` is the first night of the earliest; it is null for a room never empty.
+    """
+    tables = open_tables(spark, source)
+    first, end = now.date() - timedelta(days=days), now.date()
+    used = without_overlaps(clip_spans(tables.stays, first, end), ["room_id"])
+    # A stretch ends where the next use begins. The end of the period closes every room's last stretch.
+    closing = tables.rooms.select("room_id", F.lit(end).alias("start_date"))
+    empty_from = F.coalesce(F.lag("end_date").over(Window.partitionBy("room_id").orderBy("start_date")), F.lit(first))
+    length = F.datediff("start_date", "empty_from")
+    vacancies = (
+        used.unionByName(closing, allowMissingColumns=True)
+        .withColumn("empty_from", empty_from)
+        .groupBy("room_id")
+        .agg(
+            F.sum(length).alias("vacant_nights"),
+            F.max(length).alias("longest_vacancy"),
+            F.min_by("empty_from", F.when(length > 0, F.struct(-length, "empty_from"))).alias("longest_from"),
+        )
+    )
+    return tables.rooms.select("room_id", "hostel_id").join(vacancies, "room_id")

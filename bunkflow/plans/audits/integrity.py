@@ -1,4 +1,7 @@
-"""Broken links, broken rules, and rows or amounts that the downstream copies treat differently."""
+"""Broken links, broken rules, and rows or amounts that the downstream copies treat differently.
+
+The audits only report. `quarantine_orphans` also makes the tables fit for a system that enforces their links.
+"""
 
 from datetime import datetime
 
@@ -7,13 +10,13 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import covers
-from bunkflow.functions.money import line_cost
-from bunkflow.functions.nulls import first_missing
-from bunkflow.functions.rules import NIGHTS_PER_BOOKING, UNITS_PER_LINE, room_suits
+from bunkflow.functions.rules import NIGHTS_PER_BOOKING, UNITS_PER_LINE, first_missing, line_cost, room_suits
 from bunkflow.operators.joins import join_catalogue, join_parent
+from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import tally
 from bunkflow.plans.warehouse.facts import with_guest_and_bed
-from bunkflow.sources.schemas import FOREIGN_KEYS, OPERATIONAL, ForeignKey
+from bunkflow.sources.folders import materialize
+from bunkflow.sources.schemas import FOREIGN_KEYS, OPERATIONAL, ForeignKey, parents_of
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, open_tables
 
@@ -129,3 +132,34 @@ def reconcile_service_costs(spark: SparkSession, source: Source, now: datetime =
         .join(tables.stays.select("accommodation_id"), "accommodation_id")
         .withColumn("prices_agree", F.col("cost_by_price") == F.col("cost_valid_now"))
     )
+
+
+def quarantine_orphans(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Store the tables without the rows whose parent is gone, as if deletes had cascaded, and count both kinds of row.
+
+    A row whose parent is itself an orphan is one too. Nothing is lost: orphans go to `<table>_orphans`, with the first
+    column at fault as `broken_link`. A null link names no parent and makes no orphan.
+    """
+    tables, store = open_tables(spark, source), Store(spark, target)
+
+    def lost_ids(link: ForeignKey) -> DataFrame:
+        """These are usually few, so the rows themselves can be sorted out without a shuffle."""
+        kept = store.operational(link.parent).read().select(*OPERATIONAL[link.parent].key).toDF(link.column)
+        named = tables[link.table].select(link.column).dropna().distinct()
+        return materialize(named.join(kept, link.column, "left_anti"))
+
+    def sort_out(name: str) -> DataFrame:
+        rows = tables[name].withColumn("broken_link", F.lit(None).cast("string"))
+        for link, lost in for_each(spark, (link for link in FOREIGN_KEYS if link.table == name), lost_ids).items():
+            faults = lost.withColumn("fault", F.lit(link.column))
+            rows = join_parent(rows, faults, link.column, "left", origin=tables[name])
+            rows = rows.select(*tables[name].columns, F.coalesce("broken_link", "fault").alias("broken_link"))
+        kept, orphans = together(
+            spark,
+            lambda: store.operational(name).replace(rows.where(F.isnull("broken_link")).drop("broken_link")),
+            lambda: store.publish(f"{name}_orphans", rows.where(F.isnotnull("broken_link"))),
+        )
+        quarantined = orphans.select(F.lit(1).alias("quarantined"))
+        return kept.select(F.lit(1).alias("kept")).unionByName(quarantined, allowMissingColumns=True)
+
+    return tally("table_name", for_each(spark, OPERATIONAL, sort_out, after=parents_of))

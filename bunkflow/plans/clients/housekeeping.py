@@ -1,4 +1,4 @@
-"""Erasing clients' personal data from the stored cards, the warehouse and the documents."""
+"""Folding each guest's duplicate cards into one, and erasing personal data from cards, warehouse and documents."""
 
 import logging
 from collections.abc import Sequence
@@ -14,22 +14,69 @@ from bunkflow.defaults import NOW
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import literal_rows
+from bunkflow.plans.analytics.guests import duplicate_client_cards
 from bunkflow.plans.documents.migration import built_if_missing, collection
-from bunkflow.plans.requests.journal import Journal
+from bunkflow.plans.requests.merging import Journal
 from bunkflow.plans.requests.parsing import calls
 from bunkflow.plans.warehouse.loading import load_tables
 from bunkflow.plans.warehouse.model import Warehouse
 from bunkflow.sources import folders
+from bunkflow.sources.folders import materialize
 from bunkflow.sources.store import FORMAT_OPTIONS, Store, StoredTable
 from bunkflow.sources.tables import Source, open_tables
 
+_CARDS = "client_registration_card"
+_DETAILS = ("full_name", "phone", "gender", "employee_id")
+_COUNT_OF = {"accommodation": "stay_count", "reservation": "reservation_count"}
+
 logger = logging.getLogger(__name__)
 
-_CARDS = "client_registration_card"
 _PERSONAL = ("full_name", "phone", "gender")
 _IN_RESERVATIONS = ("client_info.full_name", "client_info.phone")
 
 
+def merge_duplicate_clients(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Fold each cluster of `duplicate_client_cards` into its lowest card, and move its stays and reservations there.
+
+    Each detail of the surviving card comes from the lowest card that has it. No stay or reservation is dropped. The
+    three tables are stored, and so is `client_id_map`, from every `old_id` to its `surviving_id`. Every run starts from
+    the source, so a rerun gives the same tables.
+
+    Returns each surviving card with its numbers of cards, stays and reservations, and the `rows_moved` to it.
+    """
+    tables, store = open_tables(spark, source), Store(spark, target)
+    store.refuse_as_source(source)
+    clusters = duplicate_client_cards(spark, tables)
+    survivors = clusters.select(F.col("client_id").alias("old_id"), F.col("cluster_id").alias("surviving_id"))
+    id_map = store.publish("client_id_map", survivors)
+    moves = materialize(id_map.where(F.col("old_id") != F.col("surviving_id")).toDF("client_id", "surviving_id"))
+
+    def with_survivor(rows: DataFrame) -> DataFrame:
+        matched = join_catalogue(rows, moves, "client_id", "left")
+        return matched.withColumn("id", F.coalesce("surviving_id", "client_id"))
+
+    def cleaned(name: str) -> DataFrame:
+        if name == _CARDS:
+            lowest = (F.min_by(column, F.when(F.isnotnull(column), F.col("client_id"))) for column in _DETAILS)
+            rows = with_survivor(tables.clients).groupBy("id").agg(*lowest).toDF("id", *_DETAILS)
+        else:
+            rows = with_survivor(tables[name]).withColumn("client_id", F.col("id"))
+        return store.operational(name).replace(rows.select(tables[name].columns))
+
+    stored = for_each(spark, [_CARDS, *_COUNT_OF], cleaned)
+    mentions = reduce(DataFrame.unionByName, (tables[name].select("client_id") for name in _COUNT_OF))
+    named = mentions.groupBy("client_id").count()
+    client, survivor = F.col("client_id").alias("id"), F.col("surviving_id").alias("id")
+    parts = [
+        id_map.select(survivor, F.lit(1).alias("card_count")),
+        *(stored[name].select(client, F.lit(1).alias(count)) for name, count in _COUNT_OF.items()),
+        named.join(moves, "client_id").select(survivor, F.col("count").alias("rows_moved")),
+    ]
+    counted = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    counts = counted.groupBy("id").agg(*(F.zeroifnull(F.sum(column)).alias(column) for column in counted.columns[1:]))
+    return stored[_CARDS].join(counts, "id")
+
+
 class Place(NamedTuple):
     """A stored table that holds personal `fields`, and its column for the client's id."""
 

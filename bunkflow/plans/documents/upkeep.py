@@ -1,16 +1,20 @@
-"""Looking after stored collections: keeping them current, and checking them against the tables they came from."""
+"""Jobs on stored collections: keeping them current, checking them against their tables, and reporting from them.
+
+The reports read nothing but stored documents, and so show that the JSON form carries everything they need.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
+from bunkflow.functions.rules import line_cost
 from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.differences import merge_differences, surplus_rows
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import tally
-from bunkflow.plans.documents.migration import built_if_missing, collection, documents_of
+from bunkflow.plans.documents.migration import built_if_missing, collection, doc_accommodation, doc_hostel, documents_of
 from bunkflow.plans.requests.merging import LiveTable
 from bunkflow.plans.requests.parsing import usable
 from bunkflow.sources.folders import materialize
@@ -100,3 +104,53 @@ def _table_rows(documents: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "accommodation": stays.select("accommodation_id", "client_id", "room_info.room_id", *dates),
         "service_accommodation": lines.select("service_id", "accommodation_id", F.col("quantity").alias("cnt")),
     }
+
+
+def seat_summary_from_documents(
+    spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Write the hostel documents as JSON, read them back, and count each hostel's rooms and its beds by state."""
+    return summarize_seats(doc_hostel(spark, source, target, now, file_format="json"))
+
+
+def service_sales_from_documents(
+    spark: SparkSession, source: Source, target: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Write the stay documents as JSON, read them back, and total their service lines by city and service name."""
+    return summarize_sales(doc_accommodation(spark, source, target, now, file_format="json"))
+
+
+def summarize_seats(hostel_documents: DataFrame) -> DataFrame:
+    """Each document holds its whole hostel, so this needs no shuffle."""
+
+    def beds(status: str) -> Column:
+        matching = F.filter(F.flatten("rooms.seats"), lambda seat: seat["status"] == status)
+        return F.array_size(matching).cast("bigint").alias(status)
+
+    room_count = F.array_size("rooms").cast("bigint").alias("room_count")
+    return hostel_documents.select("hostel_id", room_count, beds("occupied"), beds("reserved"), beds("available"))
+
+
+def summarize_sales(stay_documents: DataFrame) -> DataFrame:
+    """Each document counts itself once per distinct name, which spares a distinct count over all stays."""
+    names = F.col("pricing.services.name")
+    stays = F.transform(F.array_distinct(names), lambda name: _sale(name, 1, F.lit(0), F.lit(0)))
+    lines = F.transform("pricing.services", lambda line: _sale(line["name"], 0, line["quantity"], line["unit_price"]))
+    return (
+        stay_documents.select("hostel_info.city", F.inline(F.concat(stays, lines)))
+        .groupBy("city", "service_name")
+        .agg(
+            F.sum("stays").alias("stay_count"),
+            F.zeroifnull(F.sum("quantity")).alias("units"),
+            F.zeroifnull(F.sum(line_cost(quantity="quantity"))).alias("revenue"),
+        )
+    )
+
+
+def _sale(name: Column, stays: int, quantity: Column, unit_price: Column) -> Column:
+    return F.struct(
+        name.alias("service_name"),
+        F.lit(stays).alias("stays"),
+        quantity.alias("quantity"),
+        unit_price.alias("unit_price"),
+    )

@@ -19,7 +19,7 @@ from bunkflow.operators.picks import draws
 from bunkflow.operators.summaries import row_counts
 from bunkflow.plans.generation import rows
 from bunkflow.plans.tables.copying import append_to_database
-from bunkflow.plans.tables.editing import append_batch
+from bunkflow.plans.tables.operations import append_batch
 from bunkflow.sources.database import Database
 from bunkflow.sources.schemas import CHANGEABLE, FOREIGN_KEYS, OPERATIONAL, SchemaError, parents_of
 from bunkflow.sources.store import Store

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkflow.functions.dates import covers
-from bunkflow.functions.money import line_cost
+from bunkflow.functions.rules import line_cost
 from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.sources.tables import Tables
 

@@ -1,10 +1,17 @@
-"""Jobs that apply one kind of logged change to one table. They store the new table and leave the source as it is."""
+"""Listing a table, looking rows up in it, and applying one kind of logged change to it.
+
+Listings and lookups show the tables as copied, without the logged changes. A job that changes a table stores the new
+one and leaves the source as it is.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.operators.batches import delete_keys, keep_keys, move_earlier, update_column
+from bunkflow.operators.batches import delete_keys, keep_keys, look_up, move_earlier, update_column
 from bunkflow.operators.joins import join_parent
+from bunkflow.operators.ordered import with_position
 from bunkflow.operators.parallel import together
 from bunkflow.plans.requests.parsing import (
     TURN_ORDER,
@@ -16,11 +23,55 @@ from bunkflow.plans.requests.parsing import (
     usable,
 )
 from bunkflow.sources.folders import materialize
-from bunkflow.sources.schemas import SchemaError, TableSpec, changeable_spec
+from bunkflow.sources.schemas import SchemaError, TableSpec, changeable_spec, table_spec
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, Tables, open_tables
 
 
+def list_table(spark: SparkSession, source: Source, table: str = "service_accommodation") -> DataFrame:
+    """List all rows of a table with its declared columns, in no particular order."""
+    return open_tables(spark, source)[table]
+
+
+def list_table_desc(spark: SparkSession, source: Source, table: str = "accommodation") -> DataFrame:
+    """List a table by descending key, with each row's place in the listing as `row_position`."""
+    spec = table_spec(table)
+    tie_breaks = [] if spec.has_id else [column for column in spec.columns if column not in spec.key]
+    order = [F.desc(column) for column in (*spec.key, *tie_breaks)]
+    return with_position(open_tables(spark, source)[table], "row_position", order)
+
+
+def project_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """List the ids of the nine tables that have one, with what is needed to choose a valid parent for a new row.
+
+    That is the gender of cards and rooms, the beds of rooms, and the hostel of rooms, services and stays.
+    """
+    tables = open_tables(spark, source)
+    stays = join_parent(tables.stays, tables.rooms.select("room_id", "hostel_id"), "room_id", "left")
+    projections = {
+        "rooms": tables["rooms"].select("id", F.col("type_of_gender").alias("gender"), "number_of_seats", "hostel_id"),
+        "client_registration_card": tables["client_registration_card"].select("id", "gender"),
+        "service": tables["service"].select("id", "hostel_id"),
+        "accommodation": stays.select(F.col("accommodation_id").alias("id"), "hostel_id"),
+        **{name: tables[name].select("id") for name in ("employee", "hostel", "comfortt", "seat", "price")},
+    }
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in projections.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
+def lookup_by_key(spark: SparkSession, source: Source, table: str = "client_registration_card") -> DataFrame:
+    """Answer the logged GET requests for a table: each `request_id` with the row it asks for, if there is one."""
+    spec = changeable_spec(table)
+    tables = open_tables(spark, source)
+    lookups = calls(tables.requests, "GET", table).select("request_id", *as_table_columns(spec, spec.key)).distinct()
+    return look_up(tables[table], lookups, spec.key)
+
+
+def lookup_by_composite_key(spark: SparkSession, source: Source, table: str = "reservation") -> DataFrame:
+    """Answer the logged GET requests for a table with a two-column key. A request gets every row with its key."""
+    return lookup_by_key(spark, source, table)
+
+
 def append_batch(store: Store, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
     """Conform rows to a changeable table's schema and append them, all or none. Returns them as stored."""
     return store.operational(table).append(changeable_spec(table).conformed(rows), batch)

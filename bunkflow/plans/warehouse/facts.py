@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkflow.functions.dates import date_key
-from bunkflow.functions.money import line_cost
+from bunkflow.functions.rules import line_cost
 from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import key_of_id, with_key_per_copy
 from bunkflow.plans.lodging import with_conversion, with_price

@@ -1,21 +1,24 @@
-"""Stored tables with a row per client, stay, reservation or bed, kept current batch by batch.
+"""Running counts, and stored tables with a row per client, stay, reservation or bed, kept current batch by batch.
 
-These grow with the data and never expire, so the stored table itself is the state. It is kept in buckets by id. A batch
-opens only the buckets of its ids, shuffles only the rows that it touches, and writes only those back.
+Spark keeps the counts as state, and each batch merges the totals that changed into a stored table.
+
+The other tables grow with the data and never expire, so the stored table itself is the state. It is kept in buckets by
+id. A batch opens only the buckets of its ids, shuffles only the rows that it touches, and writes only those back.
 """
 
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.functions.dates import covers
-from bunkflow.functions.money import line_cost
-from bunkflow.functions.nulls import first_missing
-from bunkflow.functions.rules import seat_status
+from bunkflow.functions.dates import covers, hour_start
+from bunkflow.functions.rules import first_missing, line_cost, seat_status
 from bunkflow.operators.batches import keep_keys
-from bunkflow.operators.joins import join_catalogue, look_up_parents
+from bunkflow.operators.joins import join_catalogue, join_parent, look_up_parents
 from bunkflow.operators.parallel import together
 from bunkflow.plans.lodging import with_conversion, with_price
 from bunkflow.plans.requests.merging import LiveTable
@@ -23,7 +26,6 @@ from bunkflow.sources.folders import materialize
 from bunkflow.sources.schemas import OPERATIONAL
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Tables, open_tables, stream_table
-from bunkflow.streaming.runner import catch_up
 
 _BILL_SCHEMA = "accommodation_id bigint, line_count bigint, service_cost bigint, total_cost bigint"
 _BED_SCHEMA = "seat_id bigint, room_id bigint"
@@ -31,6 +33,61 @@ _STAY = ["accommodation_id"]
 _RESERVATION = list(OPERATIONAL["reservation"].columns)
 _MATCH_SCHEMA = f"{OPERATIONAL['reservation'].schema}, arrival_date date, accommodation_id bigint"
 
+# State that no watermark evicts has to live on disk rather than on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def stream_checkins_by_day(
+    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep each hostel's daily arrivals current in `checkins_by_day`. Unknown rooms count under a null hostel."""
+    tables = open_tables(spark, source)
+    stays = stream_table(spark, source, "accommodation", files_per_batch).where(F.isnotnull("start_date"))
+    counts = (
+        join_parent(stays, tables.rooms.select("room_id", "hostel_id"), "room_id", "left", origin=tables.stays)
+        .groupBy("hostel_id", F.col("start_date").alias("day"))
+        .agg(F.count("*").alias("number_of_guests"))
+    )
+    return _keep_current(counts, Store(spark, target), "checkins_by_day", ["hostel_id", "day"])
+
+
+def stream_request_counts(
+    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep the calls per hour, entity and verb current in `request_counts`. A redelivery does not count again."""
+    counts = (
+        stream_table(spark, source, "api_request", files_per_batch)
+        .select("request_id", "sent_at", "entity", "verb")
+        .transform(_without_nearby_copies)
+        .dropDuplicates(["request_id"])
+        .groupBy(hour_start("sent_at").alias("hour_start"), "entity", "verb")
+        .agg(F.count("*").alias("request_count"), F.max("sent_at").alias("last_sent_at"))
+    )
+    return _keep_current(counts, Store(spark, target), "request_counts", ["hour_start", "entity", "verb"])
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch. On a stream, `dropDuplicates` would send all of them to one task."""
+
+    # Nested so that it is shipped with the job, and executors need not have this package installed.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
+def _keep_current(totals: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataFrame:
+    table = store.table(name, totals.schema)
+    catch_up(totals, store, name, lambda changed, _: table.merge(changed, key))
+    return table.read_or_empty()
+
 
 def stream_client_upserts(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
@@ -183,3 +240,35 @@ def _judged_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     rows = with_price(look_up_parents(rows, tables.services, "service_id", "left"), tables, "left")
     needs = {"no_stay": "has_stay", "no_price": "unit_price", "no_quantity": "cnt"}
     return rows.select(*lines.columns, "unit_price", "room_id", first_missing(needs).alias("reason"))
+
+
+def catch_up(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, str], None]) -> None:
+    """Call `handle(rows, batch_name)` for each batch of the input available now, in update mode.
+
+    A batch that was interrupted is handed over again under the same name, so `handle` must be safe to repeat.
+    """
+    with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
+        query = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
+            .foreachBatch(lambda rows, number: handle(rows, f"{name}.{number}"))
+            .trigger(availableNow=True)
+            .start()
+        )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just long enough for a starting query to copy them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from bunkflow.operators import skew
-from bunkflow.plans.analytics import beds, estimates, guests, networks, services, sql, timelines
+from bunkflow.plans.analytics import beds, guests, services, sql
 from bunkflow.sources.store import Store
 from tests import brute_force
 from tests.building import day, one_of_everything
@@ -24,12 +24,12 @@ from tests.comparing import assert_matches_sql, bag, job_name, run_sql, source_r
         (guests.reservation_conversion_rates, sql.CONVERSION_RATES),
         (services.top_services_per_hostel, sql.TOP_SERVICES),
         (services.service_bundles, sql.SERVICE_BUNDLES),
-        (estimates.approx_frequent_clients, sql.FREQUENT_CLIENTS),
-        (networks.roommate_pairs, sql.ROOMMATE_PAIRS),
+        (guests.approx_frequent_clients, sql.FREQUENT_CLIENTS),
+        (guests.roommate_pairs, sql.ROOMMATE_PAIRS),
         (services.prices_to_renew, sql.PRICES_TO_RENEW),
-        (timelines.front_desk_sheet, sql.DESK_SHEET),
-        (timelines.client_trips, sql.TRIPS),
-        (timelines.room_vacancies, sql.ROOM_VACANCIES),
+        (beds.front_desk_sheet, sql.DESK_SHEET),
+        (beds.client_trips, sql.TRIPS),
+        (beds.room_vacancies, sql.ROOM_VACANCIES),
     ],
     ids=job_name,
 )
@@ -62,28 +62,28 @@ def test_the_desk_sheet_shows_a_leaving_guest_and_counts_a_bed_once(spark, make_
     stays = [(1, 1, 1, day(-3), day(0)), (2, 1, 1, day(0), day(1)), (3, 1, 1, day(1), day(1))]
     bookings = [(1, 5, day(-1), day(2)), (2, 5, day(1), day(2)), (1, 6, day(1), day(2))]
     source = make_source(**one_of_everything(accommodation=stays, reservation=bookings))
-    sheet = timelines.front_desk_sheet(spark, source, days=3).drop("hostel_id")
+    sheet = beds.front_desk_sheet(spark, source, days=3).drop("hostel_id")
     assert sorted(tuples(sheet)) == [(day(0), 1, 1, 1, 1), (day(1), 0, 1, 0, 2), (day(2), 0, 0, 0, 0)]
 
 
 def test_a_trip_bridges_a_gap_of_two_nights_but_not_of_three(spark, make_source):
     periods = [(0, 9), (1, 2), (11, 12), (15, 16)]
     stays = [(n, 1, 1, day(start), day(end)) for n, (start, end) in enumerate(periods)]
-    trips = timelines.client_trips(spark, make_source(**one_of_everything(accommodation=stays)))
+    trips = beds.client_trips(spark, make_source(**one_of_everything(accommodation=stays)))
     assert sorted(tuples(trips)) == [(1, 1, day(0), day(12), 3, 1, 1, None), (1, 2, day(15), day(16), 1, 1, 1, 3)]
 
 
 def test_vacancies_of_an_unused_a_full_and_a_partly_used_room(spark, make_source):
     rooms = [(n, None, None, None, None) for n in (1, 2, 3)]
     source = make_source(rooms=rooms, accommodation=[(1, 1, 2, day(-99), day(99)), (2, 1, 3, day(-6), day(-4))])
-    vacancies = timelines.room_vacancies(spark, source, days=10).drop("hostel_id")
+    vacancies = beds.room_vacancies(spark, source, days=10).drop("hostel_id")
     assert sorted(tuples(vacancies)) == [(1, 10, 10, day(-10)), (2, 0, 0, None), (3, 8, 4, day(-10))]
 
 
 def test_roommate_groups_are_the_components_of_all_pairs(spark, on_each_source):
     def check(source):
         pairs = [pair[:2] for pair in tuples(run_sql(source, sql.ROOMMATE_PAIRS))]
-        assert bag(networks.roommate_groups(spark, source)) == bag(brute_force.components(pairs))
+        assert bag(guests.roommate_groups(spark, source)) == bag(brute_force.components(pairs))
 
     on_each_source(check)
 
@@ -100,14 +100,14 @@ def test_card_clusters_are_the_components_of_all_matching_pairs(spark, on_each_s
                 alike[words, card["employee_id"]].append(card["id"])
         linked = brute_force.components(pair for ids in alike.values() for pair in combinations(ids, 2))
         expected = {card["id"]: (card["id"], card["id"], 1) for card in cards} | {row[0]: row for row in linked}
-        assert bag(networks.duplicate_client_cards(spark, source)) == bag(list(expected.values()))
+        assert bag(guests.duplicate_client_cards(spark, source)) == bag(list(expected.values()))
 
     on_each_source(check)
 
 
 def test_hostel_scores_equal_the_exact_page_rank(spark, on_each_source):
     def check(source):
-        moves, ranked = tuples(run_sql(source, sql.HOSTEL_MOVES)), tuples(networks.hostel_flow_rank(spark, source))
+        moves, ranked = tuples(run_sql(source, sql.HOSTEL_MOVES)), tuples(guests.hostel_flow_rank(spark, source))
         exact = brute_force.page_rank([hostel["id"] for hostel in source_rows(source, "hostel")], moves)
         assert {hostel: score for hostel, _, _, score in ranked} == pytest.approx(exact, abs=1e-9)
         for hostel, moves_in, moves_out, _ in ranked:
@@ -127,7 +127,7 @@ def test_a_bundle_exactly_at_the_threshold_counts(spark, make_source):
 def test_guest_estimates_are_close(spark, on_each_source):
     def check(source):
         exact = {row[:4]: row[4] for row in tuples(run_sql(source, sql.EXACT_DISTINCT_GUESTS))}
-        estimated = {row[:4]: row[4] for row in tuples(estimates.approx_distinct_guests(spark, source))}
+        estimated = {row[:4]: row[4] for row in tuples(guests.approx_distinct_guests(spark, source))}
         assert estimated == pytest.approx(exact, rel=0.15, abs=3)
         close = sum(abs(estimated[group] - count) <= max(1, 0.05 * count) for group, count in exact.items())
         assert close >= 0.95 * len(exact)
@@ -138,15 +138,15 @@ def test_guest_estimates_are_close(spark, on_each_source):
 def test_stored_sketches_answer_for_any_range_of_years(spark, make_source, target):
     stays = [(n, n % 50 + 10 * (n % 3), 1, day(-365 * (n % 3)), None) for n in range(300)]
     source = make_source(hostel=[(1, None, None)], rooms=[(1, None, None, None, 1)], accommodation=stays)
-    estimates.approx_distinct_guests(spark, source, target)
+    guests.approx_distinct_guests(spark, source, target)
     recent = Store(spark, target).table("guest_sketches").read().where("year >= 2024")
-    assert tuples(estimates.roll_up_guests(recent).where("grain = 'all'")) == [("all", None, None, 200, 60)]
+    assert tuples(guests.roll_up_guests(recent).where("grain = 'all'")) == [("all", None, None, 200, 60)]
 
 
 def test_bill_quantiles_are_actual_bills_of_about_the_right_rank(spark, on_each_source):
     def check(source):
         groups = {(comfort, year): bills for comfort, year, bills in tuples(run_sql(source, sql.SORTED_BILLS))}
-        estimated = tuples(estimates.approx_bill_quantiles(spark, source))
+        estimated = tuples(guests.approx_bill_quantiles(spark, source))
         assert {row[:2]: row[2] for row in estimated} == {group: len(bills) for group, bills in groups.items()}
         for comfort, year, count, *values in estimated:
             for quantile, value in zip((0.5, 0.9, 0.99), values, strict=True):

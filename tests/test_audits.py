@@ -1,6 +1,6 @@
 import pytest
 
-from bunkflow.plans.audits import conflicts, integrity, repairs, sql
+from bunkflow.plans.audits import conflicts, integrity, sql
 from bunkflow.sources.schemas import OPERATIONAL
 from bunkflow.sources.store import Store
 from tests.building import day, one_of_everything
@@ -17,7 +17,7 @@ from tests.comparing import assert_matches_sql, bag, job_name, source_rows, tupl
         (conflicts.overbooked_rooms, sql.OVERBOOKED_RUNS),
         (conflicts.double_booked_seats, sql.CLASHING_RESERVATIONS),
         (conflicts.duplicate_stays, sql.REPEATED_STAYS),
-        (repairs.quarantine_orphans, sql.ORPHAN_COUNTS),
+        (integrity.quarantine_orphans, sql.ORPHAN_COUNTS),
     ],
     ids=job_name,
 )
@@ -50,7 +50,7 @@ def test_a_rival_who_comes_back_counts_once_and_a_handover_is_no_clash(spark, ma
 
 
 def test_quarantine_leaves_no_orphan_and_loses_no_row(spark, odd, target):
-    repairs.quarantine_orphans(spark, odd, target)
+    integrity.quarantine_orphans(spark, odd, target)
     assert tuples(integrity.audit_references(spark, target).where("orphan_count > 0")) == []
     store = Store(spark, target)
     for name in OPERATIONAL:
@@ -60,6 +60,6 @@ def test_quarantine_leaves_no_orphan_and_loses_no_row(spark, odd, target):
 
 def test_a_missing_hostel_takes_its_rooms_beds_and_bookings_with_it(spark, make_source, target):
     source = make_source(**one_of_everything(hostel=[], reservation=[(1, 5, None, None)]))
-    counts = repairs.quarantine_orphans(spark, source, target).where("quarantined > 0").drop("kept")
+    counts = integrity.quarantine_orphans(spark, source, target).where("quarantined > 0").drop("kept")
     assert dict(tuples(counts)) == {"rooms": 1, "seat": 2, "reservation": 1}
     assert tuples(Store(spark, target).table("reservation_orphans").read()) == [(1, 5, None, None, "seat_id")]

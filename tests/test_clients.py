@@ -5,13 +5,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from bunkflow.plans.clients import erasure
-from bunkflow.plans.clients.duplicates import merge_duplicate_clients
-from bunkflow.plans.clients.erasure import erase_clients
+from bunkflow.plans.clients import housekeeping
+from bunkflow.plans.clients.housekeeping import erase_clients, merge_duplicate_clients
 from bunkflow.plans.documents.migration import doc_reservation
 from bunkflow.plans.documents.sql import RESERVATION_DOCUMENTS
 from bunkflow.plans.requests.merging import LiveTable
-from bunkflow.plans.warehouse.history import merge_client_history
+from bunkflow.plans.warehouse.maintenance import merge_client_history
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import open_tables
 from tests.building import day, one_of_everything, request
@@ -78,8 +77,8 @@ def test_no_file_of_any_version_keeps_the_values_even_after_a_stop(spark, make_s
     before = files()
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(erasure, "_other_copies", lambda store: [])
-        patch.setattr(erasure.folders, "update_file", lambda *_: 1 / 0)
+        patch.setattr(housekeeping, "_other_copies", lambda store: [])
+        patch.setattr(housekeeping.folders, "update_file", lambda *_: 1 / 0)
         erase_clients(spark, source, target, ids=[1])
     erase_clients(spark, source, target, ids=[1, 1, 99])
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from bunkflow.operators.parallel import for_each
-from bunkflow.plans.documents import migration, sql, summaries, upkeep
+from bunkflow.plans.documents import migration, sql, upkeep
 from bunkflow.plans.warehouse.loading import dim_seat
 from bunkflow.sources.store import Store
 from tests.building import day, one_of_everything
@@ -33,8 +33,8 @@ DOCUMENTS = {
         (migration.doc_accommodation, sql.STAY_DOCUMENTS),
         (migration.stay_services, sql.CURRENT_SERVICE_LINES),
         (migration.build_documents, sql.COLLECTION_SIZES),
-        (summaries.seat_summary_from_documents, sql.SEAT_SUMMARY),
-        (summaries.service_sales_from_documents, sql.SERVICE_SALES),
+        (upkeep.seat_summary_from_documents, sql.SEAT_SUMMARY),
+        (upkeep.service_sales_from_documents, sql.SERVICE_SALES),
         (upkeep.audit_documents, sql.ROWS_LOST_IN_DOCUMENTS),
     ],
     ids=job_name,
@@ -71,7 +71,7 @@ def test_a_stored_document_spells_out_nulls_and_empty_arrays(spark, make_source,
 
 def test_one_guest_occupies_a_whole_room_in_documents_but_no_bed_in_the_warehouse(spark, make_source):
     source = make_source(**one_of_everything(accommodation=[(1, 1, 1, day(-1), day(1))]))
-    assert tuples(summaries.seat_summary_from_documents(spark, source)) == [(1, 1, 2, 0, 0)]
+    assert tuples(upkeep.seat_summary_from_documents(spark, source)) == [(1, 1, 2, 0, 0)]
     assert tuples(dim_seat(spark, source).select("status")) == [("free",), ("free",)]
 
 

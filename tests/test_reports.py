@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from bunkflow.plans.reports import lookups, overviews, sql
-from bunkflow.plans.reports.export import export_reports
+from bunkflow.plans.reports import front_desk, sql
+from bunkflow.plans.reports.front_desk import export_reports
 from tests.building import day, one_of_everything
 from tests.comparing import assert_matches_sql, bag, job_name, tuples
 
@@ -13,17 +13,17 @@ from tests.comparing import assert_matches_sql, bag, job_name, tuples
 @pytest.mark.parametrize(
     "job, query",
     [
-        (lookups.stay_details, sql.STAY_DETAILS),
-        (lookups.client_stays, sql.CLIENT_STAYS),
-        (lookups.client_reservations, sql.CLIENT_RESERVATIONS),
-        (overviews.current_residence, sql.CURRENT_RESIDENCE),
-        (overviews.current_residents, sql.CURRENT_RESIDENTS),
-        (overviews.stays_by_comfort, sql.STAYS_BY_COMFORT),
-        (overviews.checkins_by_day, sql.CHECKINS_BY_DAY),
-        (overviews.clients_by_gender, sql.CLIENTS_BY_GENDER),
-        (overviews.clients_per_employee, sql.CLIENTS_PER_EMPLOYEE),
-        (overviews.reservations_last_month, sql.RESERVATIONS_LAST_MONTH),
-        (overviews.reservations_per_client, sql.RESERVATIONS_PER_CLIENT),
+        (front_desk.stay_details, sql.STAY_DETAILS),
+        (front_desk.client_stays, sql.CLIENT_STAYS),
+        (front_desk.client_reservations, sql.CLIENT_RESERVATIONS),
+        (front_desk.current_residence, sql.CURRENT_RESIDENCE),
+        (front_desk.current_residents, sql.CURRENT_RESIDENTS),
+        (front_desk.stays_by_comfort, sql.STAYS_BY_COMFORT),
+        (front_desk.checkins_by_day, sql.CHECKINS_BY_DAY),
+        (front_desk.clients_by_gender, sql.CLIENTS_BY_GENDER),
+        (front_desk.clients_per_employee, sql.CLIENTS_PER_EMPLOYEE),
+        (front_desk.reservations_last_month, sql.RESERVATIONS_LAST_MONTH),
+        (front_desk.reservations_per_client, sql.RESERVATIONS_PER_CLIENT),
         (export_reports, sql.REPORT_SIZES),
     ],
     ids=job_name,
@@ -35,18 +35,18 @@ def test_matches_sql(spark, on_each_source, job, query):
 def test_ids_may_be_given_as_numbers_or_as_a_frame(spark, make_source):
     source = make_source(**one_of_everything(accommodation=[(1, 1, 1, day(0), day(1)), (2, 1, 1, None, None)]))
     expected = [(2, "Bo Guest", "+999 100 200 3000", "Ada Desk", 1, "Mixed", 2, "Basic", 1000, None, None)]
-    assert tuples(lookups.stay_details(spark, source, [2, 2, 3])) == expected
-    assert tuples(lookups.stay_details(spark, source, spark.range(2, 4))) == expected
+    assert tuples(front_desk.stay_details(spark, source, [2, 2, 3])) == expected
+    assert tuples(front_desk.stay_details(spark, source, spark.range(2, 4))) == expected
 
 
 def test_current_stays_include_future_ones_but_not_those_ending_today(spark, make_source):
     source = make_source(accommodation=[(1, 1, 1, day(-3), day(0)), (2, 1, 1, day(300), day(301))])
-    assert tuples(overviews.current_residence(spark, source).select("accommodation_id")) == [(2,)]
+    assert tuples(front_desk.current_residence(spark, source).select("accommodation_id")) == [(2,)]
 
 
 def test_a_month_before_the_end_of_march_is_the_end_of_february(spark, make_source):
     source = make_source(reservation=[(1, 1, date(2025, 2, 27), None), (2, 1, date(2025, 2, 28), None)])
-    recent = overviews.reservations_last_month(spark, source, now=datetime(2025, 3, 31, 9))
+    recent = front_desk.reservations_last_month(spark, source, now=datetime(2025, 3, 31, 9))
     assert tuples(recent.select("client_id")) == [(2,)]
 
 
@@ -54,13 +54,13 @@ def test_namesakes_count_together(spark, make_source):
     cards = [(n, None, None, None, 1 + n % 2) for n in range(5)]
     staff = [(1, "Ada", None), (2, "Ada", None), (3, "Idle", None)]
     source = make_source(employee=staff, client_registration_card=cards)
-    assert tuples(overviews.clients_per_employee(spark, source)) == [("Ada", 5)]
+    assert tuples(front_desk.clients_per_employee(spark, source)) == [("Ada", 5)]
 
 
 def test_genders_are_compared_at_ten_characters(spark, make_source):
     source = make_source(client_registration_card=[(1, None, None, "Undisclosed", None)])
-    assert overviews.clients_by_gender(spark, source, "Undisclose").count() == 1
-    assert overviews.clients_by_gender(spark, source, "Undisclosed").count() == 0
+    assert front_desk.clients_by_gender(spark, source, "Undisclose").count() == 1
+    assert front_desk.clients_by_gender(spark, source, "Undisclosed").count() == 0
 
 
 def test_exported_files_keep_order_and_nulls_and_replace_earlier_ones(spark, sample, odd, target, many_partitions):
@@ -76,5 +76,5 @@ def test_exported_files_keep_order_and_nulls_and_replace_earlier_ones(spark, sam
     for name, measure in (("clients_per_employee", "count_clients"), ("reservations_per_client", "reservations_count")):
         counts = [row[measure] for row in exported(name)]
         assert counts == sorted(counts, reverse=True)
-    assert bag(exported("clients_by_gender")) == bag(overviews.clients_by_gender(spark, odd, "Male"))
+    assert bag(exported("clients_by_gender")) == bag(front_desk.clients_by_gender(spark, odd, "Male"))
     assert spark.read.json(f"{target}/clients_by_gender").count() == len(exported("clients_by_gender"))

@@ -16,16 +16,16 @@ from bunkflow.plans.audits import conflicts, integrity
 from bunkflow.plans.audits import sql as audits_sql
 from bunkflow.plans.documents import migration
 from bunkflow.plans.documents import sql as documents_sql
-from bunkflow.plans.reports import lookups, overviews
+from bunkflow.plans.reports import front_desk
 from bunkflow.plans.reports import sql as reports_sql
 from bunkflow.plans.requests import merging
 from bunkflow.plans.requests import sql as requests_sql
-from bunkflow.plans.tables import editing, reading
+from bunkflow.plans.tables import operations
 from bunkflow.plans.tables import sql as tables_sql
 from bunkflow.plans.warehouse import loading
 from bunkflow.plans.warehouse import sql as warehouse_sql
 from bunkflow.sources.tables import open_tables
-from bunkflow.streaming import boards, counts
+from bunkflow.streaming import boards
 from bunkflow.streaming import sql as streaming_sql
 from tests.comparing import assert_matches_sql, bag, job_name, records, without_keys
 
@@ -78,7 +78,7 @@ def sampled(monkeypatch) -> list:
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_lookups_and_batches_neither_sample_nor_shuffle_a_whole_table(spark, odd, sampled):
-    reports = lookups.stay_details, lookups.client_stays, lookups.client_reservations
+    reports = front_desk.stay_details, front_desk.client_stays, front_desk.client_reservations
     for_each(spark, reports, lambda report: report(spark, odd, ids=[1]).count())
     boards.stream_stay_bills(spark, odd)
     assert sampled and not any(odd in file for rows in sampled for file in rows.inputFiles())
@@ -115,10 +115,10 @@ def test_results_are_the_same_when_most_keys_count_as_hot(spark, odd, monkeypatc
     monkeypatch.setattr(joins, "CATALOGUE_BYTES", 0)
     configure({"spark.sql.shuffle.partitions": "3"})
     queries = {
-        lookups.stay_details: reports_sql.STAY_DETAILS,
-        lookups.client_reservations: reports_sql.CLIENT_RESERVATIONS,
-        reading.lookup_by_composite_key: tables_sql.RESERVATION_LOOKUPS,
-        editing.delete_by_composite_key: tables_sql.REMAINING_SERVICE_LINES,
+        front_desk.stay_details: reports_sql.STAY_DETAILS,
+        front_desk.client_reservations: reports_sql.CLIENT_RESERVATIONS,
+        operations.lookup_by_composite_key: tables_sql.RESERVATION_LOOKUPS,
+        operations.delete_by_composite_key: tables_sql.REMAINING_SERVICE_LINES,
         merging.apply_requests: requests_sql.REQUEST_EFFECTS,
         loading.fact_reservation: warehouse_sql.FACT_RESERVATION,
         loading.fact_service_usage: warehouse_sql.FACT_SERVICE_USAGE,
@@ -128,7 +128,7 @@ def test_results_are_the_same_when_most_keys_count_as_hot(spark, odd, monkeypatc
         integrity.warehouse_dropped_stays: audits_sql.DROPPED_STAYS,
         conflicts.double_booked_seats: audits_sql.CLASHING_RESERVATIONS,
         guests.client_lifetime_value: analytics_sql.LIFETIME_VALUES,
-        counts.stream_checkins_by_day: streaming_sql.CHECKINS_BY_HOSTEL_AND_DAY,
+        boards.stream_checkins_by_day: streaming_sql.CHECKINS_BY_HOSTEL_AND_DAY,
         boards.stream_stay_bills: streaming_sql.STAY_BILLS,
     }
     for_each(spark, queries, lambda job: assert_matches_sql(without_keys(job(spark, odd)), odd, queries[job]))
@@ -159,12 +159,12 @@ def test_keys_and_salted_joins_come_out_the_same_when_shuffle_output_is_lost(spa
 @pytest.mark.parametrize(
     "job, at_the_scan",
     [
-        (overviews.current_residence, "GreaterThan(end_date,2025-06-15)"),
-        (overviews.reservations_last_month, "GreaterThanOrEqual(start_date,2025-05-15)"),
-        (overviews.clients_by_gender, "EqualTo(gender,Female)"),
-        (overviews.stays_by_comfort, "EqualTo(type_comfort,2)"),
-        (overviews.checkins_by_day, "ReadSchema: struct<start_date:date>"),
-        (lookups.client_stays, "EqualTo(entity,client_stays)"),
+        (front_desk.current_residence, "GreaterThan(end_date,2025-06-15)"),
+        (front_desk.reservations_last_month, "GreaterThanOrEqual(start_date,2025-05-15)"),
+        (front_desk.clients_by_gender, "EqualTo(gender,Female)"),
+        (front_desk.stays_by_comfort, "EqualTo(type_comfort,2)"),
+        (front_desk.checkins_by_day, "ReadSchema: struct<start_date:date>"),
+        (front_desk.client_stays, "EqualTo(entity,client_stays)"),
     ],
     ids=job_name,
 )

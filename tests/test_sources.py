@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from bunkflow.plans.reports.overviews import checkins_by_day
+from bunkflow.plans.reports.front_desk import checkins_by_day
 from bunkflow.plans.tables.copying import append_to_database, copy_source_database
 from bunkflow.sources import folders, store
 from bunkflow.sources.database import Database

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bunkflow.operators.parallel import for_each
-from bunkflow.plans.tables import copying, editing, reading, sql
+from bunkflow.plans.tables import copying, operations, sql
 from bunkflow.sources.schemas import CHANGEABLE, OPERATIONAL, SchemaError
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import open_tables
@@ -19,17 +19,17 @@ from tests.comparing import assert_matches_sql, bag, job_name, records, source_r
 @pytest.mark.parametrize(
     "job, query",
     [
-        (reading.list_table, sql.ALL_SERVICE_LINES),
-        (reading.list_table_desc, sql.STAYS_DESCENDING),
-        (reading.project_keys, sql.PROJECTED_KEYS),
-        (reading.lookup_by_key, sql.CLIENT_LOOKUPS),
-        (reading.lookup_by_composite_key, sql.RESERVATION_LOOKUPS),
-        (editing.append_rows, sql.RESERVATIONS_AFTER_APPEND),
-        (editing.update_by_key, sql.UPDATED_PHONES),
-        (editing.update_by_composite_key, sql.UPDATED_QUANTITIES),
-        (editing.shift_start_date, sql.SHIFTED_RESERVATIONS),
-        (editing.delete_by_key, sql.REMAINING_CLIENTS),
-        (editing.delete_by_composite_key, sql.REMAINING_SERVICE_LINES),
+        (operations.list_table, sql.ALL_SERVICE_LINES),
+        (operations.list_table_desc, sql.STAYS_DESCENDING),
+        (operations.project_keys, sql.PROJECTED_KEYS),
+        (operations.lookup_by_key, sql.CLIENT_LOOKUPS),
+        (operations.lookup_by_composite_key, sql.RESERVATION_LOOKUPS),
+        (operations.append_rows, sql.RESERVATIONS_AFTER_APPEND),
+        (operations.update_by_key, sql.UPDATED_PHONES),
+        (operations.update_by_composite_key, sql.UPDATED_QUANTITIES),
+        (operations.shift_start_date, sql.SHIFTED_RESERVATIONS),
+        (operations.delete_by_key, sql.REMAINING_CLIENTS),
+        (operations.delete_by_composite_key, sql.REMAINING_SERVICE_LINES),
         (copying.stage_source_tables, sql.COLUMN_PROFILES),
         (copying.export_table_json, sql.RESERVATIONS_AS_JSON),
     ],
@@ -42,10 +42,10 @@ def test_matches_sql(spark, on_each_source, job, query):
 @pytest.mark.parametrize(
     "job, verb, tables",
     [
-        (editing.append_rows, "POST", list(CHANGEABLE)),
-        (editing.delete_by_key, "DELETE", list(CHANGEABLE)),
-        (editing.shift_start_date, "PUT", ["reservation", "accommodation"]),
-        (editing.update_by_key, "PUT", sorted(set(CHANGEABLE) - {"reservation", "accommodation", "seat"})),
+        (operations.append_rows, "POST", list(CHANGEABLE)),
+        (operations.delete_by_key, "DELETE", list(CHANGEABLE)),
+        (operations.shift_start_date, "PUT", ["reservation", "accommodation"]),
+        (operations.update_by_key, "PUT", sorted(set(CHANGEABLE) - {"reservation", "accommodation", "seat"})),
     ],
     ids=job_name,
 )
@@ -62,7 +62,7 @@ def test_a_batch_of_changes_equals_serving_them_one_by_one(spark, odd, target, j
 
 def test_every_table_is_listed_in_descending_order(spark, odd, many_partitions):
     def check(table):
-        rows = records(reading.list_table_desc(spark, odd, table))
+        rows = records(operations.list_table_desc(spark, odd, table))
         keys = [[row[column] for column in CHANGEABLE[table].key] for row in rows]
         assert keys == sorted(keys, reverse=True), table
         assert [row.pop("row_position") for row in rows] == list(range(1, len(rows) + 1)), table
@@ -82,7 +82,7 @@ def test_every_table_answers_lookups(spark, odd):
             for request_id, call in gets.items()
             if call["entity"] == table and all(row[column] == call[spec.shared_name(column)] for column in spec.key)
         ]
-        assert expected and bag(reading.lookup_by_key(spark, odd, table)) == bag(expected), table
+        assert expected and bag(operations.lookup_by_key(spark, odd, table)) == bag(expected), table
 
     for_each(spark, CHANGEABLE, check)
 
@@ -100,7 +100,8 @@ def test_every_table_is_exported_without_loss(spark, odd):
 def test_reservations_with_one_key_shift_from_their_own_dates(spark, make_source):
     put = request(1, "PUT", "reservation", {"start_date": "2030-01-01"}, client_id=1, seat_id=1)
     source = make_source(reservation=[(1, 1, day(-5), day(0)), (1, 1, day(5), day(9))], api_request=[put, put])
-    assert bag(editing.shift_start_date(spark, source)) == bag([(1, 1, day(-6), day(0), 1), (1, 1, day(4), day(9), 1)])
+    shifted = operations.shift_start_date(spark, source)
+    assert bag(shifted) == bag([(1, 1, day(-6), day(0), 1), (1, 1, day(4), day(9), 1)])
 
 
 def test_an_append_leaves_old_files_alone_sets_requests_aside_and_runs_once(spark, make_source, target):
@@ -113,7 +114,7 @@ def test_an_append_leaves_old_files_alone_sets_requests_aside_and_runs_once(spar
     ]
     source, store = make_source(seat=[(1, 1)], api_request=posts), Store(spark, target)
     for _ in range(2):
-        assert bag(editing.append_rows(spark, source, target, "seat", batch="monday")) == bag([(1, 1), (2, 7)])
+        assert bag(operations.append_rows(spark, source, target, "seat", batch="monday")) == bag([(1, 1), (2, 7)])
     writes = [Path(path).name for path in store.table("seat").current_paths()]
     assert writes == ["v000001-full", "v000002-append-monday"]
     set_aside = store.table("seat_unusable_requests").read().select("request_id", "problem")
@@ -123,11 +124,11 @@ def test_an_append_leaves_old_files_alone_sets_requests_aside_and_runs_once(spar
 @pytest.mark.parametrize(
     "job, table",
     [
-        (editing.append_rows, "comfortt"),
-        (editing.append_rows, "guests"),
-        (editing.update_by_key, "seat"),
-        (editing.update_by_key, "reservation"),
-        (editing.shift_start_date, "price"),
+        (operations.append_rows, "comfortt"),
+        (operations.append_rows, "guests"),
+        (operations.update_by_key, "seat"),
+        (operations.update_by_key, "reservation"),
+        (operations.shift_start_date, "price"),
     ],
 )
 def test_a_table_that_a_job_does_not_serve_is_refused(spark, empty, job, table):

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import HOLIDAYS, NOW
 from bunkflow.plans.audits.integrity import warehouse_dropped_stays
 from bunkflow.plans.warehouse import dimensions, loading, refresh, revenue, sql
-from bunkflow.plans.warehouse.calendar import extend_calendar
-from bunkflow.plans.warehouse.cancellations import record_cancellations
-from bunkflow.plans.warehouse.history import merge_client_history
+from bunkflow.plans.warehouse.maintenance import extend_calendar, merge_client_history, record_cancellations
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.plans.warehouse.refresh import refresh_all_facts, refresh_dimensions, refresh_stay_facts
 from bunkflow.sources.tables import Tables, open_tables
