@@ -35,12 +35,14 @@ _ROOM_TYPES = (GENDERS[0], MIXED, GENDERS[1])
 def employees(draws: DataFrame, dice: Dice, today: date) -> DataFrame:
     youngest, oldest = EMPLOYEE_AGE
     born = dice.day_between("birth", F.date_add(_years_from(today, -oldest - 1), 1), _years_from(today, -youngest))
-    return draws.select(_id(), vocabulary.person_name(dice).alias("full_name"), born.alias("date_of_birth"))
+    return draws.select(
+        F.col("draw").alias("id"), vocabulary.person_name(dice).alias("full_name"), born.alias("date_of_birth")
+    )
 
 
 def clients(draws: DataFrame, dice: Dice, tables: Tables) -> DataFrame:
-    return _pick_id(draws, tables.employees, "employee_id", dice).select(
-        _id(),
+    return pick(draws, tables.employees.select("employee_id"), "employee_id", dice).select(
+        F.col("draw").alias("id"),
         vocabulary.person_name(dice).alias("full_name"),
         vocabulary.phone_number(dice).alias("phone"),
         dice.one_of("gender", GENDERS).alias("gender"),
@@ -49,13 +51,16 @@ def clients(draws: DataFrame, dice: Dice, tables: Tables) -> DataFrame:
 
 
 def hostels(draws: DataFrame, dice: Dice) -> DataFrame:
-    return draws.select(_id(), vocabulary.city_name(dice).alias("city"), vocabulary.hostel_name(dice).alias("name"))
+    return draws.select(
+        F.col("draw").alias("id"), vocabulary.city_name(dice).alias("city"), vocabulary.hostel_name(dice).alias("name")
+    )
 
 
 def rooms(draws: DataFrame, dice: Dice, tables: Tables) -> DataFrame:
-    picked = _pick_id(_pick_id(draws, tables.comforts, "comfort_id", dice), tables.hostels, "hostel_id", dice)
+    picked = pick(draws, tables.comforts.select("comfort_id"), "comfort_id", dice)
+    picked = pick(picked, tables.hostels.select("hostel_id"), "hostel_id", dice)
     return picked.select(
-        _id(),
+        F.col("draw").alias("id"),
         dice.one_of("room type", _ROOM_TYPES).alias("type_of_gender"),
         dice.between("beds", *BEDS_PER_ROOM).alias("number_of_seats"),
         F.col("comfort_id").alias("type_comfort"),
@@ -72,7 +77,7 @@ def seats(for_rooms: DataFrame, first_id: int) -> DataFrame:
 
 def prices(draws: DataFrame, dice: Dice, today: date) -> DataFrame:
     return draws.select(
-        _id(),
+        F.col("draw").alias("id"),
         dice.between("amount", *PRICE_AMOUNT).alias("price"),
         dice.day_between("start", _years_from(today, -1), F.lit(today)).alias("start_date"),
         dice.day_between("end", F.lit(today), _years_from(today, 1)).alias("end_date"),
@@ -80,9 +85,12 @@ def prices(draws: DataFrame, dice: Dice, today: date) -> DataFrame:
 
 
 def services(draws: DataFrame, dice: Dice, tables: Tables) -> DataFrame:
-    picked = _pick_id(_pick_id(draws, tables.prices, "price_id", dice), tables.hostels, "hostel_id", dice)
+    picked = pick(draws, tables.prices.select("price_id"), "price_id", dice)
+    picked = pick(picked, tables.hostels.select("hostel_id"), "hostel_id", dice)
     name = dice.one_of("name", vocabulary.SERVICE_NAMES)
-    return picked.select(_id(), name.alias("name"), F.col("price_id").alias("price_service"), "hostel_id")
+    return picked.select(
+        F.col("draw").alias("id"), name.alias("name"), F.col("price_id").alias("price_service"), "hostel_id"
+    )
 
 
 def reservations(draws: DataFrame, dice: Dice, tables: Tables, today: date) -> DataFrame:
@@ -96,7 +104,7 @@ def reservations(draws: DataFrame, dice: Dice, tables: Tables, today: date) -> D
 def stays(draws: DataFrame, dice: Dice, tables: Tables, today: date) -> DataFrame:
     start = dice.day_between("start", _years_from(today, -HISTORY_YEARS), F.lit(today))
     return _pick_guest_and_place(draws, dice, tables, tables.rooms, "room_id").select(
-        _id("accommodation_id"), "client_id", "room_id", *_period(start, dice)
+        F.col("draw").alias("accommodation_id"), "client_id", "room_id", *_period(start, dice)
     )
 
 
@@ -139,14 +147,6 @@ def _pick_guest_and_place(draws: DataFrame, dice: Dice, tables: Tables, places:
     return guests.withColumn("position", position).join(numbered, "position")
 
 
-def _pick_id(draws: DataFrame, parents: DataFrame, id_column: str, dice: Dice) -> DataFrame:
-    return pick(draws, parents.select(id_column), id_column, dice)
-
-
-def _id(name: str = "id") -> Column:
-    return F.col("draw").alias(name)
-
-
 def _period(start: Column, dice: Dice) -> tuple[Column, Column]:
     return start.alias("start_date"), F.date_add(start, dice.between("nights", *NIGHTS_PER_BOOKING)).alias("end_date")
 

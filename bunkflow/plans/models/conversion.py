@@ -21,7 +21,7 @@ from bunkflow.operators.summaries import figures
 from bunkflow.plans.lodging import with_conversion
 from bunkflow.sources.folders import materialize, materialize_measured
 from bunkflow.sources.store import Store
-from bunkflow.sources.tables import Source, Tables, open_tables
+from bunkflow.sources.tables import Source, open_tables
 
 _RIDGE_PENALTY = 1e-4
 
@@ -38,7 +38,8 @@ def predict_reservation_conversion(
     tables = open_tables(spark, source)
     bookings = tables.reservations.where(F.col("start_date") <= F.col("end_date"))
     outcomes = with_conversion(bookings, tables.stays).select(*bookings.columns, "converted").distinct()
-    labelled = materialize(join_parent(outcomes, _comfort_of_beds(tables), "seat_id", "left", origin=bookings))
+    beds = join_parent(tables.seats, tables.rooms, "room_id").select("seat_id", "comfort_id")
+    labelled = materialize(join_parent(outcomes, beds, "seat_id", "left", origin=bookings))
     described = _with_features(labelled, cutoff)
     intercept, weights = _learn(described.where(F.col("end_date") < cutoff))
     log_odds = sum((F.col("features")[name] * weight for name, weight in weights.items()), F.lit(intercept))
@@ -67,10 +68,6 @@ def measure_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _comfort_of_beds(tables: Tables) -> DataFrame:
-    return join_parent(tables.seats, tables.rooms, "room_id").select("seat_id", "comfort_id")
-
-
 def _with_features(bookings: DataFrame, cutoff: date) -> DataFrame:
     """Add the struct `features`. Only outcomes that were settled before the cutoff go into it."""
     settled = F.col("end_date") < cutoff

@@ -55,7 +55,7 @@ def calendar_rows(spark: SparkSession, calendar: Calendar = Calendar(), also: Se
 
 def client_rows(tables: Tables, now: datetime) -> DataFrame:
     """Every client card, as the first version of its history."""
-    rows = _dated_clients(tables, now)
+    rows = _dated(tables.clients, tables.stays, "client_id", now)
     return _dimension(
         "dim_client", rows.withColumns({"registration_date": F.col("effective_date"), "version_number": F.lit(1)})
     )
@@ -63,19 +63,24 @@ def client_rows(tables: Tables, now: datetime) -> DataFrame:
 
 def employee_rows(tables: Tables, now: datetime) -> DataFrame:
     """Every employee, dated by their earliest client. Age is the difference of years, whatever the birthday."""
-    rows = _dated(tables.employees, _dated_clients(tables, now), "employee_id", now)
+    clients = _dated(tables.clients, tables.stays, "client_id", now).withColumnRenamed("effective_date", "start_date")
+    rows = _dated(tables.employees, clients, "employee_id", now)
     return _dimension("dim_employee", rows.withColumn("age", now.year - F.year("date_of_birth")))
 
 
 def hostel_rows(tables: Tables, now: datetime) -> DataFrame:
     """Every hostel, dated by the first stay in any of its rooms."""
-    return _dimension("dim_hostel", _dated(tables.hostels, _used_rooms(tables), "hostel_id", now))
+    first_uses = tables.stays.groupBy("room_id").agg(F.min("start_date").alias("start_date"))
+    used_rooms = tables.rooms.join(first_uses, "room_id")
+    return _dimension("dim_hostel", _dated(tables.hostels, used_rooms, "hostel_id", now))
 
 
 def comfort_rows(tables: Tables, now: datetime) -> DataFrame:
     """Every comfort class, dated by the first stay in a room of that class."""
     classes = tables["comfortt"].withColumnRenamed("id", "comfort_id")
-    return _dimension("dim_comfort", _dated(classes, _used_rooms(tables), "comfort_id", now))
+    first_uses = tables.stays.groupBy("room_id").agg(F.min("start_date").alias("start_date"))
+    used_rooms = tables.rooms.join(first_uses, "room_id")
+    return _dimension("dim_comfort", _dated(classes, used_rooms, "comfort_id", now))
 
 
 def room_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
@@ -98,35 +103,19 @@ def service_rows(tables: Tables, warehouse: Warehouse, now: datetime) -> DataFra
     `price` is the id of the price row, which is what the source system keeps in that place. The amount is in
     `resolved_price`.
     """
-    uses = join_parent(tables.service_lines, _arrivals(tables), "accommodation_id")
+    uses = join_parent(tables.service_lines, tables.stays, "accommodation_id")
     services = join_parent(with_price(tables.services, tables, "left"), warehouse.keys("dim_hostel"), "hostel_id")
     named = services.withColumnsRenamed({"price_id": "price", "unit_price": "resolved_price"})
     return _dimension("dim_service", _dated(named, uses, "service_id", now))
 
 
-def _arrivals(tables: Tables) -> DataFrame:
-    return tables.stays.withColumnRenamed("start_date", "effective_date")
-
-
-def _earliest(events: DataFrame, key: str) -> DataFrame:
-    return events.groupBy(key).agg(F.min("effective_date").alias("effective_date"))
-
-
 def _dated(rows: DataFrame, events: DataFrame, key: str, now: datetime) -> DataFrame:
-    """Give each row the earliest `effective_date` among its events, or today."""
-    dated = rows.join(_earliest(events, key), key, "left")
+    """Give each row an `effective_date`: the earliest `start_date` among its events, or today."""
+    earliest = events.groupBy(key).agg(F.min("start_date").alias("effective_date"))
+    dated = rows.join(earliest, key, "left")
     return dated.withColumn("effective_date", F.coalesce("effective_date", F.lit(now.date())))
 
 
-def _dated_clients(tables: Tables, now: datetime) -> DataFrame:
-    return _dated(tables.clients, _arrivals(tables), "client_id", now)
-
-
-def _used_rooms(tables: Tables) -> DataFrame:
-    """Rooms with the date of their first stay. Stays shrink to one row per room before they meet another table."""
-    return tables.rooms.join(_earliest(_arrivals(tables), "room_id"), "room_id")
-
-
 def _dimension(name: str, rows: DataFrame) -> DataFrame:
     """Shape rows as the current, open-ended rows of a dimension, and key them."""
     key, *columns = MODEL[name].columns
