@@ -6,6 +6,7 @@ Each stage is written as Parquet and read again by the next, so a lost executor
 """
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from bunkflow.llm.near_duplicates import drop_near_duplicates
 from bunkflow.llm.packing import TOKENIZER, pack_documents, tokenizer_file
 from bunkflow.llm.quality import keep_good_documents
 from bunkflow.session import build_session
-from bunkflow.sources.store import Store
+from bunkflow.sources.folders import exists, new_scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,13 +49,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` of a folder, and return the packed pieces.
 
-    The stages are stored under `target`, or else in scratch space. A run that finds finished stages there goes on after
-    them. All stages but the last keep the documents' columns, extra ones included, and no documents give no pieces.
+    A stage is written to `<target>/<stage>/attempt-1`, or else to scratch space. A run that finds finished stages there
+    goes on after them. The folder of a write that was cut off is left alone, and the next number is taken. All stages
+    but the last keep the documents' columns, extra ones included, and no documents give no pieces.
     """
-    store, docs = Store(spark, target), spark.read.parquet(f"{sf_dir}/documents.parquet")
+    target = target or new_scratch_folder(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        table = store.table(name)
-        docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
+        attempts = (f"{target}/{name}/attempt-{number}" for number in count(1))
+        path = next(path for path in attempts if not exists(spark, path) or exists(spark, f"{path}/_SUCCESS"))
+        if not exists(spark, path):
+            rows = stage(spark, docs, sf_dir)
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
