@@ -4,7 +4,6 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from bunkflow.sources.store import Store
 from tests.comparing import bag, records, tuples
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, frame, prose, with_clashing_columns, with_words_changed, words_of
 
@@ -20,7 +19,7 @@ def test_each_stage_works_on_what_the_one_before_kept_and_a_rerun_goes_on_from_t
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
     pieces = records(corpus_pipeline.run(spark, str(tmp_path), target))
-    stages = [Store(spark, target).table(name).read() for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [spark.read.parquet(f"{target}/{name}/attempt-1") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     good, distinct, mixed = (bag(stage.select("doc_id", "text", "lang", "source")) for stage in stages)
     assert (good, distinct) == (bag(clean + copies), bag(clean))
@@ -37,6 +36,19 @@ def test_each_stage_works_on_what_the_one_before_kept_and_a_rerun_goes_on_from_t
     assert bag(corpus_pipeline.run(spark, str(tmp_path), target)) == bag(pieces)
 
 
+def test_a_stage_that_was_cut_off_is_written_again_beside_its_remains(spark, tmp_path, monkeypatch):
+    docs = [(1, "some words", "en", "a")]
+    frame(spark, docs, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    remains = tmp_path / "target" / "copy" / "attempt-1" / "part-0.parquet"
+    remains.parent.mkdir(parents=True)
+    # A broken file that is made up for the test.
+    remains.write_bytes(b"PAR1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, source: docs)])
+    assert tuples(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "target"))) == docs
+    assert remains.read_bytes() == b"PAR1"
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
