@@ -56,8 +56,10 @@ def score_documents(
     else:
         training_blocks = counting.store_blocks(training, _encode)
         ranges = counting.hash_ranges(blocks, training_blocks)
-        tallies = counting.only_counted(counting.tally(training_blocks, explode, ranges))
-        tallies = tallies.union(counting.only_looked_up(counting.tally(blocks, explode, ranges)))
+        # The training texts add to the totals and receive none. The scored texts receive them and add nothing.
+        counted = counting.tally(training_blocks, explode, ranges).withColumn("asks", F.lit(False))
+        looked_up = counting.tally(blocks, explode, ranges).withColumn("counts", F.lit(None).cast("binary"))
+        tallies = counted.union(looked_up)
     scores = counting.join_counts(blocks, tallies, ranges, partial(_score, order, backoff, training is None), _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 

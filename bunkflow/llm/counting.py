@@ -83,16 +83,6 @@ def tally(blocks: DataFrame, explode: Callable[[Arrays], Iterable[np.ndarray]],
     return blocks.select("block", "arrays").mapInArrow(to_tallies, _TALLIES)
 
 
-def only_counted(tallies: DataFrame) -> DataFrame:
-    """Tallies that add to the totals, but receive none."""
-    return tallies.withColumn("asks", F.lit(False))
-
-
-def only_looked_up(tallies: DataFrame) -> DataFrame:
-    """Tallies that receive the totals, but add nothing to them."""
-    return tallies.withColumn("counts", F.lit(None).cast("binary"))
-
-
 def join_counts(blocks: DataFrame, tallies: DataFrame, ranges: int, finish: Finish, schema: str) -> DataFrame:
     """One row per document of the blocks: its `doc_id`, and the columns in `schema` that `finish` computes.
 

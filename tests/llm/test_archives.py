@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from bunkflow.llm.archive_formats import ArchiveError, read_directory, read_lines
 from bunkflow.llm.archives import find_archives, list_members, read_archives, read_index, read_records, write_archives
@@ -73,7 +74,7 @@ def test_pages_come_back_from_archives_that_other_tools_can_read(spark, tmp_path
             ("revisit", 4, "about:blank", "", 5),
         ]
     )
-    one = read_index(find_archives(spark, str(folder))).where("url = 'https://a.example/117'")
+    one = read_index(find_archives(spark, str(folder))).where(F.col("url") == "https://a.example/117")
     assert tuples(read_records(one).select("payload")) == [(responses[17][2].encode(),)]
 
 
@@ -93,7 +94,7 @@ def test_foreign_zip_and_zip64_archives_are_read_and_a_damaged_record_costs_only
     write_foreign_archive(tmp_path / "wide one.wacz", [*map(gzip.compress, plain), gzip.compress(plain[0])[:-9]])
     assert b"PK\x06\x06" in (tmp_path / "wide one.wacz").read_bytes()
 
-    read = read_archives(spark, str(tmp_path)).selectExpr("url", "http_status", "payload", "error IS NULL")
+    read = read_archives(spark, str(tmp_path)).select("url", "http_status", "payload", F.isnull("error"))
     good = [(f"http://c.example/{n}", 404, body, True) for n, body in enumerate(bodies)]
     assert bag(read) == bag(good * 2 + [(None, None, None, False)] * 3)
     archives = find_archives(spark, str(tmp_path))

@@ -84,7 +84,7 @@ def test_documents_that_only_share_a_long_passage_are_not_compared_across_slices
     monkeypatch.setattr(linking, "_link_tiles", lambda *given: seated.append(given[0].count()) or link_tiles(*given))
     passage = prose(rng, 200)
     found = find_near_duplicates(frame(spark, [(n, f"{passage} {prose(rng, 45)}") for n in range(2000)]))
-    assert found.where("kept").count() == 2000
+    assert found.where(found["kept"]).count() == 2000
     assert seated[0] >= 2000 and seated[1] == 0
 
 
