@@ -6,6 +6,8 @@ calls get a topological order that keeps the logged order wherever that is alrea
 A call that is logged before one that it depends on spans a stretch of the log, and overlapping stretches form a
 *tangle*. Every other call is a tangle by itself. Tangles keep their order, and every cycle lies inside one. So only
 the dependencies inside tangles have to be worked out, and a log that is in order needs no iteration, however long.
+
+Ordering reads only ids, turns and dependencies. Arguments and results are shuffled once, by id, and never stored.
 """
 
 import operator
@@ -17,7 +19,8 @@ from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.ordered import with_preceding, with_rank
 from bunkflow.sources.folders import materialize, materialize_measured
 
-_CALL_COLUMNS = {"turn": "bigint", "name": "string", "arguments": "string", "depends_on": "array<string>"}
+# Rows with one id are compared in this order. What ordering reads comes first, so it chooses the same row as linking.
+_CALL_COLUMNS = {"turn": "bigint", "depends_on": "array<string>", "name": "string", "arguments": "string"}
 _RESULT_COLUMNS = {"turn": "bigint", "content": "string"}
 
 _CALL = ["conversation", "call_id"]
@@ -73,41 +76,62 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     without an id links to nothing and has a row of its own. A null `conv_id` is a conversation like any other, and a
     null turn is the earliest. Texts of any length are kept whole, and other columns are ignored.
     """
-    calls = materialize(_one_per_id(calls, "call", _CALL_COLUMNS))
-    results = _one_per_id(results, "result", _RESULT_COLUMNS)
-    places = order_calls(calls.select("key.conversation", "key.call_id", "call.turn", "call.depends_on"))
-    places = places.select(_key(F.col("conversation"), F.col("call_id")), "tangle", "level", "has_unknown")
-
-    linked = calls.join(results.hint("shuffle_hash"), "key", "full").join(places, "key", "left")
-    linked = join_catalogue(linked.withColumn("name", F.col("call.name")), _schemas(tools), "name", "left")
-    parsed = linked.withColumn("arguments", _strict_json(F.coalesce("call.arguments", F.lit("{}"))))
+    calls = _keyed(calls, "call", _CALL_COLUMNS)
+    results = _keyed(results, "result", _RESULT_COLUMNS)
+
+    # The positions have every key, so left joins are enough, and those keep the partitioning of the aggregates.
+    linked = (
+        _positions(calls, results)
+        .join(_earliest_per_key(calls, "call").hint("shuffle_hash"), "key", "left")
+        .join(_earliest_per_key(results, "result").hint("shuffle_hash"), "key", "left")
+        .withColumn("name", F.col("call.name"))
+    )
     errors = F.when(F.isnotnull("arguments"), violations(F.col("arguments"), F.col("schema")))
-    checked = parsed.withColumn("argument_errors", F.coalesce(errors, F.array()))
-    exchanges = checked.select(
-        "key",
-        "key.conversation",
-        F.coalesce("tangle", log_place(F.coalesce("call.turn", "result.turn"), F.col("key.call_id"))).alias("tangle"),
+    return (
+        join_catalogue(linked, _schemas(tools), "name", "left")
+        .withColumn("arguments", _strict_json(F.coalesce("call.arguments", F.lit("{}"))))
+        .withColumn("argument_errors", F.coalesce(errors, F.array()))
+        .withColumn("faults", _faults())
+        .select(
+            "key.conversation.conv_id",
+            "key.call_id",
+            "position",
+            F.col("call.turn").alias("call_turn"),
+            F.col("result.turn").alias("result_turn"),
+            "name",
+            (F.size("faults") == 0).alias("valid"),
+            "faults",
+            "argument_errors",
+            _canonical_json().alias("exchange"),
+        )
+    )
+
+
+def _positions(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """The `position` of every call's and result's key, and whether the call `has_unknown` dependencies or is stuck."""
+    outline = materialize(calls.groupBy("key").agg(F.min(F.struct("row.turn", "row.depends_on")).alias("call")))
+    ordered = order_calls(outline.select("key.conversation", "key.call_id", "call.*")).select(
+        _key(F.col("conversation"), F.col("call_id")),
+        "tangle",
         "level",
-        F.col("call.turn").alias("call_turn"),
-        F.col("result.turn").alias("result_turn"),
-        "name",
-        _faults().alias("faults"),
-        "argument_errors",
-        _canonical_json().alias("exchange"),
+        "turn",
+        "has_unknown",
+        F.isnull("level").alias("is_stuck"),
     )
-    order = ["tangle", F.asc_nulls_last("level"), F.coalesce("call_turn", "result_turn"), "key"]
-    return with_rank(materialize(exchanges), "rank", ["conversation"], order).select(
-        "conversation.conv_id",
-        "key.call_id",
-        (F.col("rank") - 1).alias("position"),
-        "call_turn",
-        "result_turn",
-        "name",
-        (F.size("faults") == 0).alias("valid"),
-        "faults",
-        "argument_errors",
-        "exchange",
+
+    # Calls without an id, and results without a call, depend on nothing and stay where they were logged.
+    call_id = F.col("key.call_id")
+    without_id = outline.where(call_id.isNull()).select("key", log_place(F.col("call.turn"), call_id).alias("tangle"))
+    without_call = (
+        results.groupBy("key")
+        .agg(F.min(log_place(F.col("row.turn"), call_id)).alias("tangle"))
+        .join(outline, "key", "left_anti")
     )
+    unlinked = without_id.union(without_call).withColumn("turn", F.col("tangle.turn"))
+
+    entries = materialize(ordered.unionByName(unlinked, allowMissingColumns=True).select("key.conversation", "*"))
+    ranked = with_rank(entries, "rank", ["conversation"], ["tangle", F.asc_nulls_last("level"), "turn", "key"])
+    return ranked.select("key", (F.col("rank") - 1).alias("position"), "has_unknown", "is_stuck")
 
 
 def _key(conversation: Column, call_id: Column, contents: Column | None = None) -> Column:
@@ -117,10 +141,14 @@ def _key(conversation: Column, call_id: Column, contents: Column | None = None)
     return F.struct(*parts).alias("key")
 
 
-def _one_per_id(rows: DataFrame, name: str, columns: dict[str, str]) -> DataFrame:
+def _keyed(rows: DataFrame, name: str, columns: dict[str, str]) -> DataFrame:
     row = F.struct(*(F.col(column).cast(kind).alias(column) for column, kind in columns.items()))
     key = _key(F.struct("conv_id"), F.col("call_id").cast("string"), F.concat(F.lit(name), F.to_json(row)))
-    groups = rows.select(key, row.alias("row"), F.xxhash64(F.to_json(row)).alias("hash")).groupBy("key")
+    return rows.select(key, row.alias("row"))
+
+
+def _earliest_per_key(rows: DataFrame, name: str) -> DataFrame:
+    groups = rows.withColumn("hash", F.xxhash64(F.to_json("row"))).groupBy("key")
     return groups.agg(F.min("row").alias(name), (F.min("hash") != F.max("hash")).alias(f"{name}s_differ"))
 
 
@@ -152,7 +180,7 @@ def _faults() -> Column:
         "repeated_result": F.col("results_differ"),
         "result_before_call": F.col("result.turn") < F.col("call.turn"),
         "unknown_dependency": F.col("has_unknown"),
-        "cycle": F.isnotnull("tangle") & F.isnull("level"),
+        "cycle": F.col("is_stuck"),
         "unknown_tool": called & F.isnull("schema"),
         "malformed_arguments": called & F.isnull("arguments"),
         "invalid_arguments": F.array_size("argument_errors") > 0,
@@ -197,12 +225,12 @@ def order_calls(calls: DataFrame) -> DataFrame:
     opened = materialize(reached.withColumn("opens", opens).drop("earlier"))
     tangled = with_preceding(opened, ["conversation"], ["place"], earlier=(F.max, F.col("opens")))
     tangle = F.coalesce("opens", "earlier").alias("tangle")
-    tangled = materialize(tangled.select(*_CALL, "awaits", "has_unknown", tangle))
+    tangled = materialize(tangled.select(*_CALL, "place.turn", "awaits", "has_unknown", tangle))
 
     inside = tangled.select(*_CALL, "tangle", F.inline("awaits")).where(F.col("above_place") >= F.col("tangle"))
     levels = _levels(inside.select(*_CALL, "above", F.lit(1).cast("bigint").alias("gap")))
     level = F.when(F.isnull("awaited"), 0).when(F.col("awaited") == 0, F.array_max("bounds.gap"))
-    return tangled.join(levels, _CALL, "left").select(*_CALL, "tangle", level.alias("level"), "has_unknown")
+    return tangled.join(levels, _CALL, "left").select(*_CALL, "turn", "tangle", level.alias("level"), "has_unknown")
 
 
 def log_place(turn: Column, call_id: Column) -> Column:

@@ -142,5 +142,17 @@ def test_a_long_conversation_that_is_nearly_in_order_keeps_its_order(spark, pass
     assert found == [*range(70), 71, 70, *range(72, 5000)] and len(passes) == 1
 
 
+def test_of_calls_that_tie_in_id_and_turn_the_one_that_is_written_also_sets_the_order(spark):
+    calls = [
+        (1, 1, "tied", "book", "{}", ["second"]),
+        (1, 1, "tied", "free", "{}", ["first"]),
+        (1, 2, "first", "free", "{}", []),
+        (1, 3, "second", "free", "{}", []),
+    ]
+    rows = sorted(tuples(link(spark, calls, []).select("position", "call_id", "exchange")))
+    assert [call_id for _, call_id, _ in rows] == ["first", "tied", "second"]
+    assert json.loads(rows[1][2])["depends_on"] == ["first"]
+
+
 def test_no_calls_give_no_rows(spark):
     assert tuples(link(spark, [], [])) == []
