@@ -1,4 +1,4 @@
-"""Lookups, updates and deletes for a whole batch of keys at once. A single key is a batch of one row.
+"""Lookups and updates for a whole batch of keys at once. A single key is a batch of one row.
 
 Keys may have one column or several and may repeat in the table. A null or unknown key in a batch matches nothing.
 """
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.operators.joins import join_catalogue, join_parent
+from bunkflow.operators.joins import join_parent
 
 
 def look_up(table: DataFrame, lookups: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -40,13 +40,3 @@ def move_earlier(table: DataFrame, shifts: DataFrame, key: Sequence[str], column
         .withColumn(column, F.date_sub(column, F.col("days_shifted").cast("int")))
         .select(*table.columns, "days_shifted")
     )
-
-
-def delete_keys(table: DataFrame, deletions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among `deletions`."""
-    return join_parent(table, deletions.select(*key).distinct(), key, "left_anti").select(*table.columns)
-
-
-def keep_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is among `wanted`, however often. A few keys cost one scan of the table and no shuffle."""
-    return join_catalogue(table, wanted.select(*key).distinct(), key, "left_semi").select(*table.columns)

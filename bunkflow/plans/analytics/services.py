@@ -13,7 +13,6 @@ from bunkflow.functions.dates import covers
 from bunkflow.functions.rules import line_cost
 from bunkflow.functions.text import folded
 from bunkflow.operators.joins import join_catalogue, join_parent
-from bunkflow.plans.lodging import with_price
 from bunkflow.sources.folders import materialize, materialize_measured
 from bunkflow.sources.tables import Source, open_tables
 
@@ -26,7 +25,8 @@ def top_services_per_hostel(spark: SparkSession, source: Source, top: int = 3) -
     tables = open_tables(spark, source)
     lines = join_parent(tables.service_lines.where(F.isnotnull("cnt")), tables.stays, "accommodation_id", "left_semi")
     on_sale = join_parent(tables.services, tables.hostels, "hostel_id", "left_semi")
-    services = with_price(on_sale, tables).where(F.isnotnull("unit_price"))
+    prices = tables.prices.select("price_id", "unit_price").where(F.isnotnull("unit_price"))
+    services = join_catalogue(on_sale, prices, "price_id")
     sales = materialize(
         lines.groupBy("service_id")
         .agg(F.sum("cnt").alias("units"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
 from bunkflow.functions.rules import line_cost
-from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.differences import merge_differences, surplus_rows
+from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import tally
 from bunkflow.plans.documents.migration import built_if_missing, collection, doc_accommodation, doc_hostel, documents_of
@@ -47,7 +47,7 @@ def refresh_stay_documents(
         touched = materialize(usable(requests).select(_STAY).distinct())
         affected = for_each(spark, live, lambda name: materialize(live[name].rows_of(touched)))
         new = documents_of("accommodation", tables.replacing(**affected), now)
-        changes = merge_differences(documents, keep_keys(stored, touched, _STAY), new, _STAY)
+        changes = merge_differences(documents, join_catalogue(stored, touched, _STAY, "left_semi"), new, _STAY)
     return changes.select(*_STAY, "change_type", "client_id", "dates", "pricing")
 
 

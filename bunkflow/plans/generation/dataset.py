@@ -19,7 +19,6 @@ from bunkflow.operators.picks import draws
 from bunkflow.operators.summaries import row_counts
 from bunkflow.plans.generation import rows
 from bunkflow.plans.tables.copying import append_to_database
-from bunkflow.plans.tables.operations import append_batch
 from bunkflow.sources.database import Database
 from bunkflow.sources.schemas import CHANGEABLE, FOREIGN_KEYS, OPERATIONAL, SchemaError, parents_of
 from bunkflow.sources.store import Store
@@ -78,11 +77,13 @@ def gen_dataset(
     def generate(name: str) -> None:
         if name == "comfortt":
             store.operational(name).create_if_missing(given[name])
-        elif name == "seat":
-            added[name] = append_batch(store, name, rows.seats(added["rooms"], greatest_key(stored(name), "id") + 1))
+            return
+        if name == "seat":
+            new_rows = rows.seats(added["rooms"], greatest_key(stored(name), "id") + 1)
         else:
             requested[name] = counts[name] if name in counts else given[name].count()
-            added[name] = append_batch(store, name, draw_rows(name, requested[name], Tables(stored), seed, now.date()))
+            new_rows = draw_rows(name, requested[name], Tables(stored), seed, now.date())
+        added[name] = store.operational(name).append(CHANGEABLE[name].conformed(new_rows))
 
     for_each(spark, OPERATIONAL, generate, after=parents_of)
     if destination is not None:
@@ -136,7 +137,8 @@ def gen_seats(spark: SparkSession, source: Source, target: str | None = None) ->
     """Add one seat row for every bed that each room declares, whether or not the room has seats already."""
     tables, store = open_tables(spark, source), Store(spark, target)
     present = store.operational("seat").create_if_missing(tables["seat"])
-    return append_batch(store, "seat", rows.seats(tables["rooms"], greatest_key(present, "id") + 1))
+    seats = rows.seats(tables["rooms"], greatest_key(present, "id") + 1)
+    return store.operational("seat").append(CHANGEABLE["seat"].conformed(seats))
 
 
 def gen_prices(
@@ -206,4 +208,4 @@ def _extend(
         lambda: draw_rows(name, tables[name].count() if count is None else count, present, seed, now.date()),
         lambda: table.create_if_missing(tables[name]),
     )
-    return append_batch(store, name, new_rows)
+    return table.append(CHANGEABLE[name].conformed(new_rows))

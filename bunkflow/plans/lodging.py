@@ -4,26 +4,18 @@ Comfort classes and prices are tiny. They are joined to stays and service lines
 first: Spark cannot tell the size of a joined lookup in advance, and would shuffle the large table just in case.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunkflow.functions.dates import covers
 from bunkflow.functions.rules import line_cost
 from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.sources.tables import Tables
 
 
-def with_price(rows: DataFrame, tables: Tables, how: str = "inner", valid_at: datetime | None = None) -> DataFrame:
-    """Add the `unit_price` of each row's `price_id`. With `valid_at`, only a price that is valid then counts."""
-    prices = tables.prices if valid_at is None else tables.prices.where(covers(valid_at))
-    return join_catalogue(rows, prices.select("price_id", "unit_price"), "price_id", how)
-
-
 def stays_with_service_cost(tables: Tables) -> DataFrame:
     """All stays with `service_cost`, the sum over their priced lines whatever the prices' dates, or 0."""
-    lines = with_price(join_parent(tables.service_lines, tables.services, "service_id"), tables)
+    lines = join_parent(tables.service_lines, tables.services, "service_id")
+    lines = join_catalogue(lines, tables.prices.select("price_id", "unit_price"), "price_id")
     costs = lines.groupBy("accommodation_id").agg(F.zeroifnull(F.sum(line_cost())).alias("service_cost"))
     return tables.stays.join(costs, "accommodation_id", "left").fillna(0, "service_cost")
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import TRAINING_CUTOFF
-from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.keys import repeat_rows
 from bunkflow.operators.ordered import with_position, with_rank
@@ -60,7 +59,7 @@ def recommend_services(
     store = Store(spark, target)
     stored = store.publish("service_offers", chosen.select("client_id", "offer_rank", "service_id", score))
 
-    returning = keep_keys(clients, new_purchases, ["client_id"])
+    returning = clients.join(new_purchases.select("client_id").distinct(), "client_id", "left_semi")
     popular = _shortlist(returning, chain_ranking, offers).join(tried, _PAIR, "left_anti")
     store.report("offer_quality", _hit_rates(stored, _best(popular, "chain_share", offers), new_purchases, clients))
     return stored

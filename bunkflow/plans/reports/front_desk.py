@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
 from bunkflow.functions.text import cut
-from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.joins import join_catalogue, join_parent, look_up_parents
 from bunkflow.operators.parallel import for_each
 from bunkflow.operators.summaries import row_counts
@@ -72,9 +71,9 @@ def client_reservations(spark: SparkSession, source: Source, ids: Ids = None) ->
 def _asked_for(tables: Tables, report: str, rows: DataFrame, ids: Ids) -> DataFrame:
     key = REPORT_KEYS[report]
     if ids is None:
-        return keep_keys(rows, calls(tables.requests, "GET", report), [key])
+        return join_catalogue(rows, calls(tables.requests, "GET", report).select(key).distinct(), key, "left_semi")
     if isinstance(ids, DataFrame):
-        return keep_keys(rows, ids.toDF(key), [key])
+        return join_catalogue(rows, ids.toDF(key).distinct(), key, "left_semi")
     return rows.where(F.col(key).isin(list(ids)))
 
 

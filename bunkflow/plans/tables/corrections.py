@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.parallel import for_each
 from bunkflow.operators.summaries import literal_rows
@@ -130,16 +129,19 @@ def _carry_out(store: Store, tables: Tables, correction: Correction, batch: str
             new.cast("string").alias("new_value"),
         )
 
+    wanted = keys.select(*spec.key).distinct()
     if action == "fetch":
-        return report(keep_keys(stored.read() if stored.exists() else tables[spec.name], keys, spec.key), value, value)
-    hit = keep_keys(stored.create_if_missing(tables[spec.name]), keys, spec.key)
+        present = stored.read() if stored.exists() else tables[spec.name]
+        return report(join_catalogue(present, wanted, spec.key, "left_semi"), value, value)
+    hit = join_catalogue(stored.create_if_missing(tables[spec.name]), wanted, spec.key, "left_semi")
     if action == "delete":
         stored.merge(keys.select(*spec.key).withColumn(DELETED, F.lit(True)), spec.key, batch)
         return report(hit, value, F.lit(None))
     if action == "shift":
         stored.merge(hit.withColumn(spec.editable, F.date_sub(value, 1)), spec.key, batch)
-        return report(keep_keys(stored.read(), keys, spec.key), F.date_add(value, 1), value)
+        return report(join_catalogue(stored.read(), wanted, spec.key, "left_semi"), F.date_add(value, 1), value)
     updated = join_catalogue(hit, keys, list(spec.key)).withColumn(spec.editable, F.col("new_value"))
     stored.merge(updated.select(*spec.columns), spec.key, batch)
-    read_back = keep_keys(stored.read(), keys, spec.key).select(*spec.key, value.alias("new_value")).distinct()
+    read_back = join_catalogue(stored.read(), wanted, spec.key, "left_semi")
+    read_back = read_back.select(*spec.key, value.alias("new_value")).distinct()
     return report(join_catalogue(hit, read_back, list(spec.key)), value, F.col("new_value"))

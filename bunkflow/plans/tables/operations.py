@@ -9,8 +9,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.operators.batches import delete_keys, keep_keys, look_up, move_earlier, update_column
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.batches import look_up, move_earlier, update_column
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.ordered import with_position
 from bunkflow.operators.parallel import together
 from bunkflow.plans.requests.parsing import (
@@ -72,11 +72,6 @@ def lookup_by_composite_key(spark: SparkSession, source: Source, table: str = "r
     return lookup_by_key(spark, source, table)
 
 
-def append_batch(store: Store, table: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-    """Conform rows to a changeable table's schema and append them, all or none. Returns them as stored."""
-    return store.operational(table).append(changeable_spec(table).conformed(rows), batch)
-
-
 def append_rows(
     spark: SparkSession, source: Source, target: str | None = None, table: str = "reservation", batch: str | None = None
 ) -> DataFrame:
@@ -96,7 +91,7 @@ def append_rows(
         posts = _refuse_taken_ids(posts, present, spec)
     together(
         spark,
-        lambda: append_batch(store, table, usable(posts).select(*as_table_columns(spec, spec.columns)), batch),
+        lambda: stored.append(spec.conformed(usable(posts).select(*as_table_columns(spec, spec.columns))), batch),
         lambda: store.table(f"{table}_unusable_requests").merge(unusable(posts), ["request_id"], batch),
     )
     return stored.read()
@@ -149,7 +144,8 @@ def delete_by_key(
     spec = changeable_spec(table)
     tables = open_tables(spark, source)
     deletions = calls(tables.requests, "DELETE", table).select(*as_table_columns(spec, spec.key))
-    return Store(spark, target).publish(table, delete_keys(tables[table], deletions, spec.key))
+    remaining = join_parent(tables[table], deletions.distinct(), spec.key, "left_anti").select(*spec.columns)
+    return Store(spark, target).table(table).replace(remaining)
 
 
 def delete_by_composite_key(
@@ -167,7 +163,8 @@ def _refuse_taken_ids(posts: DataFrame, present: DataFrame, spec: TableSpec) ->
     """Give the problem `id_taken` to the usable POSTs whose id is in the table or in an earlier usable POST."""
     id_name = spec.shared_name(spec.key[0])
     firsts = usable(posts).groupBy(id_name).agg(F.min_by("request_id", F.struct(*TURN_ORDER)).alias("first_request"))
-    in_table = keep_keys(present.select(*spec.key).toDF(id_name), posts, [id_name])
+    present_ids = present.select(*spec.key).toDF(id_name)
+    in_table = join_catalogue(present_ids, posts.select(id_name).distinct(), id_name, "left_semi")
     taken_ids = in_table.select(id_name, F.lit(True).alias("in_table")).distinct()
     marked = join_parent(posts, firsts, id_name, "left")
     marked = join_parent(marked, taken_ids, id_name, "left").fillna(False, "in_table")

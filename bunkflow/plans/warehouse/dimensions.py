@@ -16,7 +16,6 @@ from bunkflow.functions.dates import covers, date_key, day_number
 from bunkflow.functions.text import cut
 from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import key_of_id, with_surrogate_key
-from bunkflow.plans.lodging import with_price
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.tables import Tables
 
@@ -104,7 +103,8 @@ def service_rows(tables: Tables, warehouse: Warehouse, now: datetime) -> DataFra
     `resolved_price`.
     """
     uses = join_parent(tables.service_lines, tables.stays, "accommodation_id")
-    services = join_parent(with_price(tables.services, tables, "left"), warehouse.keys("dim_hostel"), "hostel_id")
+    services = join_catalogue(tables.services, tables.prices.select("price_id", "unit_price"), "price_id", "left")
+    services = join_parent(services, warehouse.keys("dim_hostel"), "hostel_id")
     named = services.withColumnsRenamed({"price_id": "price", "unit_price": "resolved_price"})
     return _dimension("dim_service", _dated(named, uses, "service_id", now))
 

@@ -7,7 +7,7 @@ from bunkflow.functions.dates import date_key
 from bunkflow.functions.rules import line_cost
 from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import key_of_id, with_key_per_copy
-from bunkflow.plans.lodging import with_conversion, with_price
+from bunkflow.plans.lodging import with_conversion
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.tables import Tables
 
@@ -21,8 +21,9 @@ def stay_rows(tables: Tables, warehouse: Warehouse) -> DataFrame:
     The room is charged once per stay. `total_service_cost`, and with it `total_cost`, multiplies each quantity by the
     *id* of the service's price, as the chain's warehouse always has. `resolved_service_cost` uses the amount.
     """
+    lines = join_parent(tables.service_lines, tables.services, "service_id")
     costs = (
-        with_price(join_parent(tables.service_lines, tables.services, "service_id"), tables, "left")
+        join_catalogue(lines, tables.prices.select("price_id", "unit_price"), "price_id", "left")
         .groupBy("accommodation_id")
         .agg(
             F.sum(line_cost("price_id")).alias("total_service_cost"),
@@ -94,7 +95,7 @@ def service_usage_rows(
     `stay_facts` may narrow the stay fact down to the rows that the lines can need.
     """
     stay_facts = warehouse["fact_accommodation"] if stay_facts is None else stay_facts
-    prices = with_price(tables.services, tables).select("service_id", "unit_price")
+    prices = join_catalogue(tables.services, tables.prices, "price_id").select("service_id", "unit_price")
     services = warehouse.keys("dim_service").join(prices, "service_id")
     lines = with_key_per_copy(tables.service_lines, "service_usage_key", keys_after)
     # The stay fact already holds the client dimension's key, which saves a join on the skewed client id.

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import CALENDAR_END, CALENDAR_START, HOLIDAYS, NOW
 from bunkflow.functions.dates import date_of_key
 from bunkflow.functions.text import cut
-from bunkflow.operators.batches import delete_keys, keep_keys
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.ordered import with_preceding
 from bunkflow.operators.parallel import together
@@ -61,8 +60,9 @@ def merge_client_history(
     )
 
     dimension = warehouse["dim_client"]
-    stored = keep_keys(dimension, new_changes, ["client_id"])
-    versions = _versions(stored, keep_keys(journal.read(), new_changes, ["client_id"]))
+    clients = new_changes.select("client_id").distinct()
+    stored = join_catalogue(dimension, clients, "client_id", "left_semi")
+    versions = _versions(stored, join_catalogue(journal.read(), clients, "client_id", "left_semi"))
     keyed = with_surrogate_key(
         versions, "unused_key", _VERSION, after=greatest_key(dimension, "client_key")
     ).withColumn("client_key", F.coalesce("client_key", "unused_key"))
@@ -132,16 +132,17 @@ def _births(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """The bookings of the requests' keys as they were loaded or posted. They are stored before the fact changes."""
     births = warehouse.store.bucketed("booking_births", ", ".join(map(" ".join, _BIRTH.items())), "seat_id")
     buckets, fact = births.partitions_of(requests), warehouse[_FACT]
-    known = keep_keys(births.read_or_empty(buckets), requests, _KEY)
-    loaded = delete_keys(keep_keys(fact, requests, _KEY), known, ["reservation_key"])
+    keys = requests.select(_KEY).distinct()
+    known = join_catalogue(births.read_or_empty(buckets), keys, _KEY, "left_semi")
+    loaded = join_catalogue(fact, keys, _KEY, "left_semi").join(known, "reservation_key", "left_anti")
     loaded = loaded.withColumns({day: date_of_key(f"{day}_key") for day in _DATES})
 
-    posts = delete_keys(requests.where(F.col("verb") == "POST"), known, ["request_id"])
+    posts = requests.where(F.col("verb") == "POST").join(known.dropna(subset="request_id"), "request_id", "left_anti")
     last_key = greatest_key(fact.unionByName(births.read_or_empty(), allowMissingColumns=True), "reservation_key")
     posted = with_reservation_parents(posts, warehouse, origin=requests)
     posted = with_surrogate_key(posted, "reservation_key", ["request_id"], after=last_key)
     births.append(loaded.unionByName(posted, allowMissingColumns=True).select(*_BIRTH))
-    return keep_keys(births.read(buckets), requests, _KEY)
+    return join_catalogue(births.read(buckets), keys, _KEY, "left_semi")
 
 
 def _after_requests(births: DataFrame, requests: DataFrame, tables: Tables) -> DataFrame:
@@ -157,7 +158,8 @@ def _after_requests(births: DataFrame, requests: DataFrame, tables: Tables) -> D
     ended = join_parent(born, lives, [*_KEY, "cancellations"], origin=born)
     days_moved = (F.col("last_edits") - F.col("edits")).cast("int")
     moved = materialize(ended.withColumn("start_date", F.date_sub("start_date", days_moved)))
-    bookings = with_period(with_conversion(moved, keep_keys(tables.stays, moved, ["client_id"])))
+    stays = join_catalogue(tables.stays, moved.select("client_id").distinct(), "client_id", "left_semi")
+    bookings = with_period(with_conversion(moved, stays))
     return bookings.withColumns(
         {"is_cancelled": F.isnotnull("cancelled_at"), "is_converted_to_accommodation": F.col("converted")}
     )

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import date_key
-from bunkflow.operators.batches import delete_keys, keep_keys
 from bunkflow.operators.differences import change_flags, merge_differences
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import tally
@@ -100,7 +99,7 @@ def refresh_dimensions(
         key, source_id = MODEL[name].columns[:2]
         stored, new = warehouse[name], table_rows(name, warehouse, after, now)
         if MODEL[name].has_versions:
-            unknown = delete_keys(new.drop(key), stored, [source_id])
+            unknown = new.drop(key).join(stored.select(source_id).distinct(), source_id, "left_anti")
             new = with_surrogate_key(unknown, key, [source_id], after=greatest_key(stored, key))
         dated = new.join(stored.select(key, F.col("effective_date").alias("since")), key, "left")
         new = materialize(dated.withColumn("effective_date", F.coalesce("since", "effective_date")))
@@ -129,30 +128,32 @@ def _refresh_stays(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> Da
         due = usable(requests).select(_STAY).union(waiting.read_or_empty()).distinct()
         touched = _refreshed_stays(warehouse).append(due)
         current = materialize(stays.rows_of(touched))
+        clients = current.select(F.col("client_id").alias("id")).distinct()
+        arrivals = current.select("client_id", "start_date").distinct()
         affected = tables.replacing(
             accommodation=current,
-            client_registration_card=keep_keys(
-                tables["client_registration_card"], current.select(F.col("client_id").alias("id")), ["id"]
-            ),
-            reservation=keep_keys(tables.reservations, current, ["client_id", "start_date"]),
-            service_accommodation=keep_keys(tables.service_lines, current, _STAY),
+            client_registration_card=join_catalogue(tables["client_registration_card"], clients, "id", "left_semi"),
+            reservation=join_catalogue(tables.reservations, arrivals, ["client_id", "start_date"], "left_semi"),
+            service_accommodation=join_catalogue(tables.service_lines, current.select(_STAY), _STAY, "left_semi"),
         )
-        old = keep_keys(warehouse["fact_accommodation"], touched, _STAY)
+        old = join_catalogue(warehouse["fact_accommodation"], touched, _STAY, "left_semi")
         new = materialize(stay_rows(affected, warehouse))
         changes = _merge_fact(warehouse, "fact_accommodation", old, new, *_STAY)
-        waiting.replace(delete_keys(current.select(_STAY), new, _STAY))
+        waiting.replace(current.select(_STAY).join(new, _STAY, "left_anti"))
     return changes
 
 
 def _refresh_service_usage(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
     usage = warehouse["fact_service_usage"]
-    with _refreshed_stays(warehouse).unread_by("fact_service_usage") as touched:
-        old = materialize(keep_keys(usage, touched, _STAY))
-        stay_facts = materialize(keep_keys(warehouse["fact_accommodation"], touched, _STAY))
+    with _refreshed_stays(warehouse).unread_by("fact_service_usage") as refreshed:
+        touched = refreshed.distinct()
+        old = materialize(join_catalogue(usage, touched, _STAY, "left_semi"))
+        stay_facts = materialize(join_catalogue(warehouse["fact_accommodation"], touched, _STAY, "left_semi"))
         remaining = join_parent(old.drop(*COLUMNS_FROM_STAY), stay_facts.select(*_STAY, *COLUMNS_FROM_STAY), _STAY)
-        unloaded = delete_keys(keep_keys(tables.service_lines, touched, _STAY), old, _STAY)
+        lines = join_catalogue(tables.service_lines, touched, _STAY, "left_semi")
+        unloaded = join_parent(lines, old.select(_STAY).distinct(), _STAY, "left_anti")
         added = service_usage_rows(
-            tables.replacing(service_accommodation=materialize(unloaded)),
+            tables.replacing(service_accommodation=materialize(unloaded.select(tables.service_lines.columns))),
             warehouse,
             keys_after=greatest_key(usage, "service_usage_key"),
             stay_facts=stay_facts,
@@ -164,12 +165,14 @@ def _refresh_conversions(warehouse: Warehouse, tables: Tables, stays: LiveTable)
     with stays.journal.unread_by("fact_reservation") as requests:
         # A stay may have belonged to its first client or to that of any POST since.
         history = stays.journal.history_of(usable(requests))
-        earlier_clients = keep_keys(tables.stays, history, _STAY).select("client_id")
+        touched = history.select(_STAY).distinct()
+        earlier_clients = join_catalogue(tables.stays, touched, _STAY, "left_semi").select("client_id")
         clients = materialize(earlier_clients.unionByName(history.select("client_id")).distinct())
-        old = keep_keys(warehouse["fact_reservation"], clients, ["client_id"])
+        old = join_catalogue(warehouse["fact_reservation"], clients, "client_id", "left_semi")
         # Date keys sort like the dates they stand for.
         bookings = old.withColumns({"start_date": F.col("start_date_key"), "end_date": F.col("end_date_key")})
-        arrivals = keep_keys(stays.read(), clients, ["client_id"]).withColumn("start_date", date_key("start_date"))
+        arrivals = join_catalogue(stays.read(), clients, "client_id", "left_semi")
+        arrivals = arrivals.withColumn("start_date", date_key("start_date"))
         new = with_conversion(bookings, arrivals).withColumn("is_converted_to_accommodation", F.col("converted"))
         return _merge_fact(warehouse, "fact_reservation", old, new)
 

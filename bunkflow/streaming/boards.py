@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import covers, hour_start
 from bunkflow.functions.rules import first_missing, line_cost, seat_status
-from bunkflow.operators.batches import keep_keys
 from bunkflow.operators.joins import join_catalogue, join_parent, look_up_parents
 from bunkflow.operators.parallel import together
-from bunkflow.plans.lodging import with_conversion, with_price
+from bunkflow.plans.lodging import with_conversion
 from bunkflow.plans.requests.merging import LiveTable
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.schemas import OPERATIONAL
@@ -121,7 +120,8 @@ def stream_stay_bills(
             .groupBy("accommodation_id", "room_id")
             .agg(F.count("*").alias("new_lines"), F.sum(line_cost()).alias("new_cost"))
         )
-        so_far = keep_keys(bills.read_or_empty(bills.partitions_of(judged)), judged, _STAY)
+        stays = judged.select(_STAY).distinct()
+        so_far = join_catalogue(bills.read_or_empty(bills.partitions_of(judged)), stays, _STAY, "left_semi")
         service_cost = F.zeroifnull("service_cost") + F.col("new_cost")
         billed = look_up_parents(added.join(so_far, "accommodation_id", "left"), tables.rooms, "room_id", "left")
         updated = join_catalogue(billed, tables.comforts, "comfort_id", "left").select(
@@ -163,7 +163,9 @@ def stream_reservation_conversion(
         found = _new_matches(new_bookings, new_arrivals, earlier_bookings, arrivals.read())
         if matches.exists():
             found = materialize(found)
-            found = found.union(keep_keys(matches.read(matches.partitions_of(found)), found, _RESERVATION))
+            stored = matches.read(matches.partitions_of(found))
+            earlier = join_catalogue(stored, found.select(_RESERVATION).distinct(), _RESERVATION, "left_semi")
+            found = found.unionByName(earlier)
         earliest = found.groupBy(_RESERVATION).agg(F.min(F.struct("arrival_date", "accommodation_id")).alias("stay"))
         matches.merge(earliest.select(*_RESERVATION, "stay.*"), _RESERVATION)
 
@@ -196,7 +198,7 @@ def stream_seat_status(
             .groupBy("seat_id")
             .agg(*(F.max(column).alias(column) for column in ("occupied_until", "reserved_until")))
         )
-        stored = keep_keys(board.read(board.partitions_of(news)), news, ["seat_id"])
+        stored = join_catalogue(board.read(board.partitions_of(news)), news.select("seat_id"), "seat_id", "left_semi")
         occupied = F.isnotnull("occupied_until") | (F.col("status") == "occupied")
         taken = stored.join(news, "seat_id").select(
             "seat_id",
@@ -226,9 +228,10 @@ def _new_matches(
     days = new_bookings.unionByName(new_arrivals, allowMissingColumns=True).agg(*bounds).first()
     first, last = (F.date_from_unix_date(F.lit(day)) for day in days)
     # Rows come roughly by date, so these bounds let the scans skip most of the stored history.
-    arrivals = keep_keys(all_arrivals.where(F.col("start_date").between(first, last)), new_bookings, ["client_id"])
+    arrived_then = all_arrivals.where(F.col("start_date").between(first, last))
+    arrivals = join_catalogue(arrived_then, new_bookings.select("client_id").distinct(), "client_id", "left_semi")
     open_then = earlier_bookings.where((F.col("start_date") <= last) & (F.col("end_date") >= first))
-    bookings = keep_keys(open_then, new_arrivals, ["client_id"])
+    bookings = join_catalogue(open_then, new_arrivals.select("client_id").distinct(), "client_id", "left_semi")
     found = with_conversion(new_bookings, arrivals).union(with_conversion(bookings, new_arrivals, origin=open_then))
     return found.where(F.col("converted")).drop("converted")
 
@@ -237,7 +240,8 @@ def _judged_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     """Service lines with their `unit_price`, their stay's `room_id`, and the `reason` they cannot be billed, if any."""
     stays = tables.stays.select("accommodation_id", "room_id").withColumn("has_stay", F.lit(True))
     rows = look_up_parents(lines, stays, "accommodation_id", "left")
-    rows = with_price(look_up_parents(rows, tables.services, "service_id", "left"), tables, "left")
+    rows = look_up_parents(rows, tables.services, "service_id", "left")
+    rows = join_catalogue(rows, tables.prices.select("price_id", "unit_price"), "price_id", "left")
     needs = {"no_stay": "has_stay", "no_price": "unit_price", "no_quantity": "cnt"}
     return rows.select(*lines.columns, "unit_price", "room_id", first_missing(needs).alias("reason"))
 
