@@ -4,6 +4,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bunkflow.operators import skew
 from bunkflow.plans.analytics import beds, guests, services, sql
@@ -139,8 +140,8 @@ def test_stored_sketches_answer_for_any_range_of_years(spark, make_source, targe
     stays = [(n, n % 50 + 10 * (n % 3), 1, day(-365 * (n % 3)), None) for n in range(300)]
     source = make_source(hostel=[(1, None, None)], rooms=[(1, None, None, None, 1)], accommodation=stays)
     guests.approx_distinct_guests(spark, source, target)
-    recent = Store(spark, target).table("guest_sketches").read().where("year >= 2024")
-    assert tuples(guests.roll_up_guests(recent).where("grain = 'all'")) == [("all", None, None, 200, 60)]
+    recent = Store(spark, target).table("guest_sketches").read().where(F.col("year") >= 2024)
+    assert tuples(guests.roll_up_guests(recent).where(F.col("grain") == "all")) == [("all", None, None, 200, 60)]
 
 
 def test_bill_quantiles_are_actual_bills_of_about_the_right_rank(spark, on_each_source):

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from bunkflow.plans.audits import conflicts, integrity, sql
 from bunkflow.sources.schemas import OPERATIONAL
@@ -51,7 +52,7 @@ def test_a_rival_who_comes_back_counts_once_and_a_handover_is_no_clash(spark, ma
 
 def test_quarantine_leaves_no_orphan_and_loses_no_row(spark, odd, target):
     integrity.quarantine_orphans(spark, odd, target)
-    assert tuples(integrity.audit_references(spark, target).where("orphan_count > 0")) == []
+    assert tuples(integrity.audit_references(spark, target).where(F.col("orphan_count") > 0)) == []
     store = Store(spark, target)
     for name in OPERATIONAL:
         both = store.operational(name).read().union(store.table(f"{name}_orphans").read().drop("broken_link"))
@@ -60,6 +61,6 @@ def test_quarantine_leaves_no_orphan_and_loses_no_row(spark, odd, target):
 
 def test_a_missing_hostel_takes_its_rooms_beds_and_bookings_with_it(spark, make_source, target):
     source = make_source(**one_of_everything(hostel=[], reservation=[(1, 5, None, None)]))
-    counts = integrity.quarantine_orphans(spark, source, target).where("quarantined > 0").drop("kept")
+    counts = integrity.quarantine_orphans(spark, source, target).where(F.col("quarantined") > 0).drop("kept")
     assert dict(tuples(counts)) == {"rooms": 1, "seat": 2, "reservation": 1}
     assert tuples(Store(spark, target).table("reservation_orphans").read()) == [(1, 5, None, None, "seat_id")]

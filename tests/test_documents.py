@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from bunkflow.operators.parallel import for_each
 from bunkflow.plans.documents import migration, sql, upkeep
@@ -130,4 +131,4 @@ def test_refreshed_stay_documents_equal_a_rebuild(spark, odd, after_the_log, tar
 def test_the_audit_notices_a_document_that_has_gone_stale(spark, make_source, target):
     migration.doc_hostel(spark, make_source(**one_of_everything()), target)
     findings = upkeep.audit_documents(spark, make_source(**one_of_everything(seat=[(5, 1), (7, 1), (8, 1)])), target)
-    assert tuples(findings.where("lost_rows + stale_rows > 0")) == [("seat", 3, 2, 1)]
+    assert tuples(findings.where(F.col("lost_rows") + F.col("stale_rows") > 0)) == [("seat", 3, 2, 1)]

@@ -134,8 +134,8 @@ def test_a_dataset_grown_in_two_runs_passes_every_audit(spark, odd, target):
     for name in set(counts) - {"service_accommodation"}:
         distinct = tables[name].select(*CHANGEABLE[name].key) if CHANGEABLE[name].has_id else tables[name]
         assert len(bag(distinct)) == 2 * counts[name], name
-    assert tuples(audit_references(spark, target).where("null_count + orphan_count > 0")) == []
-    assert tuples(audit_booking_rules(spark, target).where("broken > 0 OR checked = 0")) == []
+    assert tuples(audit_references(spark, target).where(F.col("null_count") + F.col("orphan_count") > 0)) == []
+    assert tuples(audit_booking_rules(spark, target).where((F.col("broken") > 0) | (F.col("checked") == 0))) == []
     assert warehouse_dropped_stays(spark, target).isEmpty()
 
 

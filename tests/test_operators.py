@@ -100,7 +100,7 @@ def test_headcounts_agree_with_counting_night_by_night(random_spans):
 def test_enclosed_spans_are_counted_as_if_every_pair_were_tried(random_spans):
     around_1970 = {end: F.date_sub(end, 20_260) for end in ("start_date", "end_date")}
     for rows in (random_spans, random_spans.withColumns(around_1970)):
-        rows = rows.where("start_date <= end_date")
+        rows = rows.where(F.col("start_date") <= F.col("end_date"))
         listed = tuples(rows)
         pairs = [(outer, inner) for outer in set(listed) for inner in listed if outer[0] == inner[0]]
         counted = Counter(outer for outer, inner in pairs if outer[1] < inner[1] and inner[2] < outer[2])
@@ -109,7 +109,8 @@ def test_enclosed_spans_are_counted_as_if_every_pair_were_tried(random_spans):
 
 def test_the_blocked_range_join_finds_each_pair_once(random_spans):
     events = random_spans.select("key", F.col("start_date").alias("day"))
-    plain = random_spans.join(events, "key").where("start_date <= day AND day < end_date")
+    is_inside = (F.col("start_date") <= F.col("day")) & (F.col("day") < F.col("end_date"))
+    plain = random_spans.join(events, "key").where(is_inside)
     assert bag(spans.join_days_within(random_spans, events, ["key"], "day")) == bag(plain)
 
 

@@ -63,7 +63,7 @@ def test_hot_keys_are_looked_for_only_when_many_rows_may_be_shuffled(spark):
 
 
 def test_a_key_is_hot_only_if_it_is_a_good_part_of_a_partition(spark):
-    rows = spark.range(4_000_000).selectExpr("CASE WHEN id < 1000000 THEN -1 ELSE id % 60 END AS key")
+    rows = spark.range(4_000_000).select(F.when(F.col("id") < 1_000_000, -1).otherwise(F.col("id") % 60).alias("key"))
     assert bag(rows.where(skew.hot_key_test(rows, ["key"], at_most=100)).distinct()) == bag([(-1,)])
 
 

@@ -60,11 +60,11 @@ def test_merges_are_folded_away_and_a_named_batch_still_counts_once(table, thing
 
 def test_small_merges_are_folded_into_one_without_rewriting_the_table(spark, table, things, monkeypatch):
     monkeypatch.setattr(store, "MERGES_PER_FOLD", 2)
-    table.replace(spark.range(5000, numPartitions=1).selectExpr("id", "sha1(string(id)) AS label"))
+    table.replace(spark.range(5000, numPartitions=1).withColumn("label", F.sha1(F.col("id").cast("string"))))
     for change in ((1, None), (2, "b"), (2, None), (-1, "new"), (3, "c")):
         table.merge(things(change).withColumn(DELETED, F.isnull("label")), ["id"])
     assert [Path(path).name[8:] for path in table.current_paths()] == ["full", "fold.id", "merge.id"]
-    assert dict(tuples(table.read().where("id <= 3 AND id <> 0"))) == {-1: "new", 3: "c"}
+    assert dict(tuples(table.read().where((F.col("id") <= 3) & (F.col("id") != 0)))) == {-1: "new", 3: "c"}
 
 
 def test_a_small_batch_opens_only_its_buckets_even_if_their_number_has_changed(spark, target, things, configure):
@@ -146,11 +146,12 @@ def test_a_database_may_have_upper_case_names_and_narrower_types(spark, database
 
 def test_a_database_append_that_fails_in_one_task_inserts_nothing(spark, database):
     database.append(spark.range(3), "numbers")
-    fails_late = spark.range(0, 400, numPartitions=4).selectExpr("if(id < 399, id, raise_error('lost')) AS id")
+    unless_last = F.when(F.col("id") < 399, F.col("id")).otherwise(F.raise_error("lost"))
+    fails_late = spark.range(0, 400, numPartitions=4).select(unless_last.alias("id"))
     with pytest.raises(Exception, match="lost"):
         database.append(fails_late, "numbers")
     assert database.row_count(spark, "numbers") == 3
-    own_tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    own_tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").where(F.col("TABLETYPE") == "T")
     assert tuples(own_tables.select("TABLENAME")) == [("NUMBERS",)]
 
 

@@ -135,8 +135,8 @@ def test_a_hand_worked_warehouse(spark, make_source, target):
     converted = stored("fact_reservation", "seat_id", "is_converted_to_accommodation")
     assert converted == [(4, True), (5, True), (5, True), (6, False), (9, True)]
 
-    warehouse.table("dim_seat").replace(warehouse["dim_seat"].where("seat_id <> 5"))
-    dangling = loading.check_keys(warehouse).where("dangling_keys > 0").select("table_name", "dangling_keys")
+    warehouse.table("dim_seat").replace(warehouse["dim_seat"].where(F.col("seat_id") != 5))
+    dangling = loading.check_keys(warehouse).where(F.col("dangling_keys") > 0).select("table_name", "dangling_keys")
     assert dict(tuples(dangling)) == {"fact_accommodation": 1, "fact_reservation": 2}
 
 
@@ -225,7 +225,8 @@ def test_refreshing_all_facts_equals_reloading_them_and_leaves_no_key_dangling(s
             assert_matches_sql(without_keys(warehouse[fact]).drop("cancelled_at"), source, sql.REFRESHED_FACTS[fact])
             updated = sum(old[key] != new[key] for key in old.keys() & new.keys())
             assert reported[fact] == [len(new.keys() - old.keys()), updated, len(old.keys() - new.keys())], fact
-        assert loading.check_keys(warehouse).where("dangling_keys > 0 OR distinct_keys < row_count").isEmpty()
+        is_faulty = (F.col("dangling_keys") > 0) | (F.col("distinct_keys") < F.col("row_count"))
+        assert loading.check_keys(warehouse).where(is_faulty).isEmpty()
         again = refresh_all_facts(spark, source, warehouse.store.folder)
         assert set(tuples(again.drop("table_name"))) == {(0, 0, 0)}
 
@@ -248,12 +249,12 @@ def test_refreshed_dimensions_gain_rows_and_values_but_keep_keys_and_dates(spark
     loading.build_warehouse(spark, source, target)
     (hostel_key,), (client,) = tuples(warehouse["dim_hostel"].select("hostel_key")), tuples(warehouse["dim_client"])
 
-    changed = refresh_dimensions(spark, source, target, next_day).where("inserted + updated > 0")
+    changed = refresh_dimensions(spark, source, target, next_day).where(F.col("inserted") + F.col("updated") > 0)
     assert bag(changed) == bag([("dim_client", 1, 0), ("dim_hostel", 1, 1), ("dim_room", 1, 0), ("dim_seat", 1, 1)])
     assert (*hostel_key, 1, "Merry Otter", "Torhaven", True, day(0), None) in tuples(warehouse["dim_hostel"])
     assert client in tuples(warehouse["dim_client"])
     assert dict(tuples(warehouse["dim_seat"].select("seat_id", "status"))) == {5: "busy", 6: "free", 7: "free"}
-    assert refresh_dimensions(spark, source, target, next_day).where("inserted + updated > 0").isEmpty()
+    assert refresh_dimensions(spark, source, target, next_day).where(F.col("inserted") + F.col("updated") > 0).isEmpty()
     assert tuples(refresh_stay_facts(spark, source, target).select("change_type", "seat_id")) == [("inserted", 7)]
 
 
@@ -317,7 +318,7 @@ def test_cancellations_are_as_if_served_one_by_one_whatever_order_they_arrive_in
         source = make_source(**odd_tables() | {"reservation": [row[:4] for row in bookings if row[4] == moment]})
         rows = tuples(run_sql(source, sql.FACT_RESERVATION).drop_columns(["date_key", "is_cancelled"]))
         expected.update((*row[:-1], moment is not None, moment, row[-1]) for row in rows)
-    assert bag(fact.drop("reservation_key")) == expected and not fact.where("is_cancelled").isEmpty()
+    assert bag(fact.drop("reservation_key")) == expected and not fact.where(F.col("is_cancelled")).isEmpty()
 
 
 def test_stays_outside_the_calendar_are_reported_until_it_is_extended(spark, make_source, target):
@@ -334,7 +335,7 @@ def test_stays_outside_the_calendar_are_reported_until_it_is_extended(spark, mak
 
     holidays, table = [*HOLIDAYS, new_year, date(2000, 1, 1)], Warehouse(spark, target).table("dim_date")
     calendar = extend_calendar(spark, source, target, holidays=holidays)
-    facts = calendar.selectExpr("min(date_key)", "max(date_key)", "count(*)", "count_if(is_holiday)")
+    facts = calendar.agg(F.min("date_key"), F.max("date_key"), F.count("*"), F.count_if("is_holiday"))
     assert tuples(facts) == [(15821010, 20260101, (new_year - remote).days + 1, 12)]
     assert day_types() == bag([*others, (2026, "holiday", 1, 1)])
     written = table.current_paths()
