@@ -7,7 +7,7 @@ A call that is logged before one that it depends on spans a stretch of the log,
 *tangle*. Every other call is a tangle by itself. Tangles keep their order, and every cycle lies inside one. So only
 the dependencies inside tangles have to be worked out, and a log that is in order needs no iteration, however long.
 
-Ordering reads only ids, turns and dependencies. Arguments and results are shuffled once, by id, and never stored.
+Ordering reads only ids, turns and dependencies. Arguments and results are joined last, by id, and never stored.
 """
 
 import operator
