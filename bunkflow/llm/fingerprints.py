@@ -28,6 +28,15 @@ from bunkflow.sources.folders import materialize
 _STRETCH = 64
 _TAPE_BITS = 1 << 16
 
+# A band spans at least this many steps. The samples of a short text lie so close that they repeat its characters.
+_MIN_BAND_STEPS = 32
+
+# An alignment moves its window after this many characters. A limit beyond the second figure is approached in stages.
+_ALIGNED_AT_ONCE = 64
+_NARROW_LIMIT = 1024
+
+_TRIGRAM_BINS = 2048
+
 _BATCH_BYTES = 8 << 20
 _COMPARISON = "struct<sha256: string, fingerprint: binary, likeness: double, shared_bands: bigint, edits: bigint>"
 
@@ -39,13 +48,14 @@ class EditEmbedding:
     A fingerprint is a byte for its *level*, and then for each of the `walks` a hash of the character at `samples` even
     steps up to 2^level, with 0 where the walk has ended. The level is the lowest that covers the whole walk, and every
     second sample is also one of the next level, so texts of any two lengths can be compared. A band is `band_samples`
-    of a walk's samples, chosen at random, and there are `bands_per_walk`.
+    consecutive samples, because two walks differ in bursts and agree in between. The `bands_per_walk` overlap, and are
+    spread evenly over all samples.
     """
 
     walks: int = 3
     samples: int = 128
-    bands_per_walk: int = 6
-    band_samples: int = 20
+    bands_per_walk: int = 30
+    band_samples: int = 12
     seed: int = 0
 
     def __post_init__(self):
@@ -79,15 +89,21 @@ class EditEmbedding:
         return (1 - (first != second).sum(axis=2) / np.maximum(walked, 1)).max(axis=1)
 
     def bands(self, prints: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """A row of 64-bit keys for each fingerprint, as it is at the given level, which may be above its own."""
+        """A row of 64-bit keys for each fingerprint, as it is at the given level, which may be above its own.
+
+        All walks agree once they have ended, so a band that reaches beyond the end stands for its entire walk.
+        """
         sampled = self._at_level(prints, levels)
-        draws = self._random("bands", 8 * self.walks * self.bands_per_walk * self.samples).view("<u8")
-        keys = []
-        for band, multipliers in enumerate(draws.reshape(-1, self.samples)):
-            chosen = np.argsort(scramble(multipliers))[: self.band_samples]
-            weighted = sampled[:, band % self.walks, chosen] * multipliers[chosen]
-            keys.append(scramble(weighted.sum(axis=1) + (np.uint64(band << 8) + levels)))
-        return np.stack(keys, axis=1).view(np.int64)
+        multipliers = self._random("bands", 8 * self.walks * self.samples).view("<u8").reshape(self.walks, -1)
+        starts = np.linspace(0, self.samples - self.band_samples, self.bands_per_walk).round().astype(np.int64)
+        widths = np.maximum(self.band_samples, (_MIN_BAND_STEPS * self.samples) >> levels.astype(np.int64))
+        stops, rows = np.minimum(starts + widths[:, None], self.samples), np.arange(len(prints))[:, None]
+        sums, keys = np.zeros((len(prints), 1 + self.samples), np.uint64), []
+        for walk in range(self.walks):
+            sums[:, 1:] = (sampled[:, walk] * multipliers[walk]).cumsum(axis=1)
+            is_walked = sampled[rows, walk, stops - 1] != 0
+            keys.append(np.where(is_walked, sums[rows, stops] - sums[:, starts], sums[:, -1:]))
+        return scramble(np.concatenate(keys, axis=1) + levels[:, None]).view(np.int64)
 
     @staticmethod
     def level(length: int) -> int:
@@ -138,7 +154,7 @@ class EditEmbedding:
 
 
 def edited_copies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Group a folder's `documents` into copies that lie a few character edits apart."""
+    """Group a folder's `documents` into copies that differ in up to a tenth of their characters."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
     groups = find_edited_copies(docs)
     if target is None:
@@ -154,18 +170,17 @@ def _symbols(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class EditLimit:
-    """Two texts match if at most `edits` character edits, and at most `share` of the longer one, lie between them."""
+    """Two texts match if the character edits between them are at most `share` of the longer one's length."""
 
-    edits: int = 8
-    share: float = 0.01
+    share: float = 0.1
 
     def __post_init__(self):
-        if self.edits < 0 or not 0 <= self.share <= 0.25:
-            raise ValueError("edits must not be negative, and share must lie between 0 and 0.25")
+        if not 0 <= self.share <= 0.25:
+            raise ValueError("share must lie between 0 and 0.25")
 
     def distance(self, first: str, second: str) -> int | None:
         """The edit distance of two whole texts if they match, else None."""
-        return edit_distance(first, second, min(self.edits, int(self.share * max(len(first), len(second)))))
+        return edit_distance(first, second, int(self.share * max(len(first), len(second))))
 
 
 def fingerprint_documents(
@@ -216,9 +231,9 @@ def find_edited_copies(
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _BATCH_BYTES):
             prints = embedding.fingerprints(batch["text"])
-            # A partner may be a few characters longer, and so lie on the next level.
+            # A partner may be longer by all the edits allowed, and so lie on the next level.
             lengths = pc.utf8_length(batch["text"]).to_pylist()
-            reach = np.array([embedding.level(length + min(limit.edits, length // 3)) for length in lengths], np.uint8)
+            reach = np.array([embedding.level(math.ceil(length / (1 - limit.share))) for length in lengths], np.uint8)
             keys = np.stack([embedding.bands(prints, prints[:, 0]), embedding.bands(prints, reach)], axis=1)
             used = np.stack([np.ones(len(batch), bool), reach > prints[:, 0]], axis=1)
             offsets = offsets_of(used.sum(axis=1) * keys.shape[2]).astype(np.int32)
@@ -227,50 +242,91 @@ def find_edited_copies(
 
     def matcher(tile: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         texts = tile.to_pylist()
-        low_bytes = (np.frombuffer(text.encode("utf-32-le"), np.uint8)[::4] for text in texts)
-        counts = np.array([np.bincount(characters, minlength=256) for characters in low_bytes])
+        lengths = pc.utf8_length(tile).to_numpy()
+        counts = np.zeros((len(texts), _TRIGRAM_BINS), np.int32)
+        for row, symbols in enumerate(map(_symbols, texts)):
+            trigrams = (symbols[:-2] * 31 + symbols[1:-1]) * 31 + symbols[2:]
+            counts[row] = np.bincount(trigrams % _TRIGRAM_BINS, minlength=_TRIGRAM_BINS)
 
         def similar(one: int, others: np.ndarray) -> np.ndarray:
-            # An edit changes at most two counts of characters by one, so most pairs need no alignment.
-            others = others[np.abs(counts[others] - counts[one]).sum(axis=1) <= 2 * limit.edits]
+            # An edit removes at most three trigrams and adds at most three, so most pairs need no alignment.
+            allowed = limit.share * np.maximum(lengths[others], lengths[one])
+            others = others[np.abs(counts[others] - counts[one]).sum(axis=1) <= 6 * allowed]
             return np.array([other for other in others if limit.distance(texts[one], texts[other]) is not None], int)
 
         return similar
 
     texts = texts_of(docs).withColumns({"digest": F.unhex(F.sha2("text", 256)), "bytes": F.octet_length("text")})
-    signatures = materialize(texts.mapInArrow(sign, "doc_id bigint, digest binary, bytes int, keys array<bigint>"))
+    signatures = texts.mapInArrow(sign, "doc_id bigint, digest binary, bytes int, keys array<bigint>")
+    signatures = materialize(signatures.withColumn("keys", F.array_distinct("keys")))
     return group_similar(docs, signatures, matcher).select("doc_id", "component_id", "kept")
 
 
 def edit_distance(first: str, second: str, limit: int) -> int | None:
-    """The Levenshtein distance if it is at most `limit`, else None, by Ukkonen's furthest points on each diagonal."""
-    goal = len(second) - len(first)
-    if abs(goal) > limit:
+    """The Levenshtein distance if it is at most `limit`, else None."""
+    shorter, longer = sorted((first, second), key=len)
+    if len(longer) - len(shorter) > limit:
         return None
-    furthest = {0: -1}
-    for edits in range(limit + 1):
-        reached = {}
-        for diagonal in range(max(-edits, -len(first)), min(edits, len(second)) + 1):
-            steps = ((diagonal, 1), (diagonal + 1, 1), (diagonal - 1, 0))
-            start = max(furthest[origin] + advance for origin, advance in steps if origin in furthest)
-            reached[diagonal] = _slide(first, second, min(start, len(first), len(second) - diagonal), diagonal)
-        if reached.get(goal) == len(first):
-            return edits
-        furthest = reached
-    return None
-
-
-def _slide(first: str, second: str, place: int, shift: int) -> int:
-    """The place up to which the texts agree from `place` on, found in strides that double and then halve."""
-    end, stride = min(len(first), len(second) - shift), 1
+    # An alignment costs more the higher its limit, and most copies of a long text need far fewer edits than they may.
+    if limit > _NARROW_LIMIT and (distance := edit_distance(shorter, longer, limit // 8)) is not None:
+        return distance
+    head = _common_prefix_length(shorter, longer)
+    tail = _common_prefix_length(shorter[head:][::-1], longer[head:][::-1])
+    return _align(shorter[head : len(shorter) - tail], longer[head : len(longer) - tail], limit)
+
+
+def _common_prefix_length(shorter: str, longer: str) -> int:
+    """The place up to which the texts agree, found in strides that double and then halve."""
+    place, stride = 0, 1
     while stride:
-        if place + stride <= end and second.startswith(first[place : place + stride], place + shift):
+        if place + stride <= len(shorter) and longer.startswith(shorter[place : place + stride], place):
             place, stride = place + stride, 2 * stride
         else:
             stride //= 2
     return place
 
 
+def _align(shorter: str, longer: str, limit: int) -> int | None:
+    """`edit_distance` by Myers's bit vectors (1999), for texts whose lengths differ by at most `limit`.
+
+    The table of distances has a row for each character of `longer`. A column of it is held as the value `above` a
+    window of rows, and as a bit for each row where the value `rises` or `falls`. The window follows the diagonals
+    that `limit` edits can reach. Values never fall along the diagonal that ends in the result, so it tells early
+    when the texts are too far apart.
+    """
+    distance = surplus = len(longer) - len(shorter)
+    slack = (limit - surplus) // 2
+    top = bottom = above = rises = falls = 0
+    rows_with: dict[str, int] = {}
+
+    def value_at(row: int) -> int:
+        passed = (1 << (row - top)) - 1
+        return above + (rises & passed).bit_count() - (falls & passed).bit_count()
+
+    for start in range(0, len(shorter), _ALIGNED_AT_ONCE):
+        stop = min(start + _ALIGNED_AT_ONCE, len(shorter))
+        if (shift := start - slack - top) > 0:
+            above, top, rises, falls = value_at(top + shift), top + shift, rises >> shift, falls >> shift
+            rows_with = {character: kept for character, rows in rows_with.items() if (kept := rows >> shift)}
+
+        bit = first_new = 1 << (bottom - top)
+        for character in longer[bottom : stop + surplus + slack]:
+            rows_with[character] = rows_with.get(character, 0) | bit
+            bit <<= 1
+        window, rises = bit - 1, rises | (bit - first_new)
+        bottom = top + window.bit_length()
+
+        for character in shorter[start:stop]:
+            free = rows_with.get(character, 0) | falls
+            unchanged = (((free & rises) + rises) ^ rises) | free
+            gains, losses = (falls | (window ^ (unchanged | rises))) << 1 | 1, (unchanged & rises) << 1
+            rises, falls = (losses | (window ^ (unchanged | gains))) & window, unchanged & gains & window
+        above += stop - start
+        if (distance := value_at(stop + surplus)) > limit:
+            return None
+    return distance
+
+
 def _compare(
     texts: pa.Array, own: np.ndarray, others: pa.Array, prints: np.ndarray, embedding: EditEmbedding, limit: EditLimit
 ) -> dict:

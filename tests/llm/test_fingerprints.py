@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from bunkflow.llm import fingerprints
 from bunkflow.llm.fingerprints import EditEmbedding, edit_distance, find_edited_copies, fingerprint_documents
 from tests.comparing import records, tuples
-from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns, with_words_changed
 
 EMBEDDING = EditEmbedding()
 
@@ -57,15 +57,48 @@ def test_likeness_falls_with_the_edits_even_when_they_shift_the_whole_text():
     assert mean_likeness(texts[1:] + texts[:1]) < 0.15
 
 
-@settings(max_examples=500, deadline=None, database=None)
-@given(st.text("ab🛏", max_size=9), st.text("ab🛏", max_size=9), st.integers(0, 10))
-def test_the_bounded_edit_distance_is_levenshteins(first, second, limit):
+def levenshtein(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
     for n, one in enumerate(first, 1):
         above, row = row, [n]
         for m, other in enumerate(second):
             row.append(min(row[-1] + 1, above[m + 1] + 1, above[m] + (one != other)))
-    assert edit_distance(first, second, limit) == (row[-1] if row[-1] <= limit else None)
+    return row[-1]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text("ab🛏", max_size=9), st.text("ab🛏", max_size=9), st.integers(0, 10))
+def test_the_bounded_edit_distance_is_levenshteins(first, second, limit):
+    distance = levenshtein(first, second)
+    assert edit_distance(first, second, limit) == (distance if distance <= limit else None)
+
+
+def test_the_edit_distance_stays_exact_while_the_window_moves_and_widens(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_NARROW_LIMIT", 16)
+    rng = random.Random(15)
+    for _ in range(60):
+        first = "".join(rng.choices("abcQ🛏", k=rng.randint(130, 260)))
+        second = with_edits(rng, first[rng.randrange(70) :], rng.randint(1, 40)) + "z" * rng.randrange(1, 70)
+        distance = levenshtein(first, second)
+        found = [edit_distance(first, second, limit) for limit in (distance - 1, distance, distance + 1, 1000)]
+        assert found == [None, distance, distance, distance]
+
+
+def test_the_edits_allowed_grow_with_the_length(spark):
+    text = prose(random.Random(16), 4000)
+    cases = [(500, 50), (500, 51), (20_000, 2000), (20_000, 2001)]
+    rows = [(n, text[:length], text[: length - edits] + "#" * edits) for n, (length, edits) in enumerate(cases)]
+    found = fingerprint_documents(frame(spark, rows, "doc_id bigint, text string, later string"), ["later"])
+    assert sorted(tuples(found.select("doc_id", "later.edits"))) == [(0, 50), (1, None), (2, 2000), (3, None)]
+
+
+def test_copies_with_one_word_in_fifty_replaced_are_found(spark):
+    rng = random.Random(17)
+    originals = [prose(rng, rng.randint(150, 700)).replace("\n", " ") for _ in range(100)]
+    copies = [with_words_changed(rng, text, len(text.split()) // 50) for text in originals]
+    component = dict(tuples(find_edited_copies(frame(spark, list(enumerate(originals + copies)))).drop("kept")))
+    assert all(component[n] == n for n in range(100))
+    assert np.mean([component[100 + n] == n for n in range(100)]) >= 0.9
 
 
 def test_rows_are_fingerprinted_and_compared_with_their_other_texts(spark):
@@ -90,7 +123,8 @@ def test_bands_find_nearly_all_edited_copies_and_verification_lets_no_other_thro
     rng = random.Random(14)
     originals = [prose(rng, rng.randint(150, 700)) for _ in range(200)]
     copies = [with_edits(rng, text, rng.randint(1, 6)) for text in originals]
-    too_far = [text + " nine more" for text in originals]
+    # Just over a tenth is new, even measured from a copy with six edits.
+    too_far = [text + "#" * (len(text) // 9 + 8) for text in originals]
     mass = [with_edits(rng, originals[0], 1) for _ in range(300)]
     rows = [*enumerate(originals + copies + too_far + mass), (-1, None), (-2, ""), (None, originals[0])]
     component = dict(tuples(find_edited_copies(frame(spark, rows)).drop("kept")))
