@@ -26,6 +26,7 @@ from bunkflow.llm.texts import (
     utf8_of,
     valid_text,
 )
+from bunkflow.operators.joins import join_catalogue
 from bunkflow.sources.folders import materialize
 
 CHARACTER_CLASSES = ("lower", "upper", "other_letter", "digit", "space", "punctuation", "symbol", "other")
@@ -37,9 +38,6 @@ PUNCTUATION = ".,;:?'\"()-–—‘’“”„«»¿…、。，"
 # References are fitted for this many languages at most, the largest ones, which bounds what tasks are sent.
 MOST_LANGUAGES = 1000
 
-# The copies of this many of the most repeated texts count as one. No other text can be more than a trace of a corpus.
-_MOST_REPEATED_TEXTS = 10_000
-
 # A language has at most `_SHARE_STEPS` words that reach a share of one step, and so could be common.
 _SHARE_STEPS = 2000
 
@@ -104,10 +102,9 @@ def fit_references(
     move, and a text that is copied in masses counts once. Documents without a language count as the language "".
     """
     texts = docs.select(valid_text("lang"), valid_text()).withColumn("digest", F.xxhash64("lang", "text"))
-    repeated = texts.groupBy("digest").count().where(F.col("count") > 1).orderBy(F.desc("count"), "digest")
-    repeated = F.broadcast(materialize(repeated.limit(_MOST_REPEATED_TEXTS)))
+    repeated = materialize(texts.groupBy("digest").count().where(F.col("count") > 1))
     copies = F.coalesce("count", F.lit(1))
-    weighted = texts.join(repeated, "digest", "left").select("lang", "text", (1 / copies).alias("weight"))
+    weighted = join_catalogue(texts, repeated, "digest", "left").select("lang", "text", (1 / copies).alias("weight"))
     features = weighted.mapInArrow(partial(_profile, rules), _PROFILE)
     weight = F.round(F.sum("weight")).cast("bigint").alias("weight")
     profile = materialize(features.groupBy("lang", "character_class", "share", "word").agg(weight))

@@ -12,6 +12,7 @@ from bunkflow.llm.quality import (
     keep_good_documents,
     quality_verdicts,
 )
+from bunkflow.operators import joins
 from tests.comparing import bag, records, source_rows, tuples
 from tests.llm.corpus import (
     CLASHING_NAMES,
@@ -68,6 +69,18 @@ def test_a_mass_of_copied_junk_does_not_become_the_reference(references):
     assert references["en"].class_shares[0] > 0.75 and sum(references["en"].word_shares) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("catalogue_bytes", [joins.CATALOGUE_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_copies_count_once_however_many_texts_are_repeated(spark, configure, monkeypatch, catalogue_bytes):
+    monkeypatch.setattr(joins, "CATALOGUE_BYTES", catalogue_bytes)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made-up texts. The stubs are too short to count, and each has more copies than the text that is there twice.
+    stubs = [f"stub {n}" for n in range(10_000)]
+    once, twice = (" ".join(f"{word} {word}{n}" for n in range(20)) for word in ("once", "twice"))
+    docs = frame(spark, [(text, "en") for text in [once, twice, twice, *stubs * 3]], "text string, lang string")
+    reference = fit_references(docs, common_words=2, min_documents=2)["en"]
+    assert (reference.words, reference.word_shares) == (("once", "twice"), (0.25, 0.25, 0.5))
+
+
 def test_planted_junk_goes_for_the_right_reason_and_clean_documents_stay(spark, planted, references):
     rows = [*planted, *list(planted)[:5]]
     verdicts = judge_documents(with_clashing_columns(frame(spark, rows, DOCUMENTS)), references)
