@@ -42,6 +42,23 @@ _BOUNDS = {
     "maxItems": ("array", operator.gt),
 }
 
+# Each keyword that `violations` checks, and the JSON types of the settings that it understands.
+_CHECKED_KEYWORDS = {
+    "type": ["string", "array"],
+    "enum": ["array"],
+    "const": ["object", "array", "string", "number", "boolean", "null"],
+    "required": ["array"],
+    "properties": ["object"],
+    "additionalProperties": ["object", "boolean"],
+    "items": ["object", "boolean"],
+    **{keyword: ["number"] for keyword in _BOUNDS},
+}
+
+# Keywords that by themselves rule out no value.
+_ANNOTATIONS = (
+    "$schema $id $comment $defs definitions title description default examples deprecated readOnly writeOnly format"
+).split()
+
 
 def tool_exchanges(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Link a folder's `tool_calls` to its `tool_results`, and check them against its `tools`."""
@@ -71,7 +88,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     that repeat a key, appear in it as a string; null arguments are `{}`.
 
     A row is `valid` if it has none of the faults `no_id`, `no_call`, `no_result`, `repeated_call`, `repeated_result`,
-    `result_before_call`, `unknown_dependency`, `cycle`, `unknown_tool`, `malformed_arguments` and `invalid_arguments`.
+    `result_before_call`, `unknown_dependency`, `cycle`, `unknown_tool`, `unchecked_schema`, `malformed_arguments` and
+    `invalid_arguments`. All calls of a tool have `unchecked_schema` if its schema does not parse, or asks for anything
+    that `violations` does not check. A tool whose `parameters` are null accepts any arguments.
+
     Identical rows count once. Of different calls, or results, with one id, that of the earliest turn counts. A row
     without an id links to nothing and has a row of its own. A null `conv_id` is a conversation like any other, and a
     null turn is the earliest. Texts of any length are kept whole, and other columns are ignored.
@@ -153,9 +173,39 @@ def _earliest_per_key(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _schemas(tools: DataFrame) -> DataFrame:
-    """One parsed schema per tool. A tool without a valid one accepts any arguments."""
+    """One parsed `schema` per tool, empty if it has no valid one, and whether any of it `is_unchecked`."""
     valid = F.when(F.isnotnull(_strict_json(F.col("parameters"))), F.col("parameters"))
-    return materialize(tools.groupBy("name").agg(F.parse_json(F.coalesce(F.min(valid), F.lit("{}"))).alias("schema")))
+    schemas = tools.groupBy("name").agg(
+        F.parse_json(F.coalesce(F.min(valid), F.lit("{}"))).alias("schema"),
+        ((F.count("parameters") > 0) & (F.count(valid) == 0)).alias("is_malformed"),
+    )
+    is_unchecked = F.col("is_malformed") | ~_is_fully_checked(F.col("schema"))
+    return materialize(schemas.select("name", "schema", is_unchecked.alias("is_unchecked")))
+
+
+def _is_fully_checked(schema: Column) -> Column:
+    """Whether `violations` checks all that a variant schema asks for, at every depth."""
+    settings = [f"{keyword}: {kind}" for keyword, kinds in _CHECKED_KEYWORDS.items() for kind in kinds]
+
+    def is_known(entry: Column) -> Column:
+        setting = F.concat_ws(": ", entry["key"], _json_type(entry["value"]))
+        return entry["key"].isin(_ANNOTATIONS) | setting.isin(settings)
+
+    def is_understood(part: Column) -> Column:
+        return F.coalesce(F.forall(F.map_entries(_members(part)), is_known), _json_type(part) == "boolean")
+
+    def subschemas(part: Column) -> Column:
+        properties = F.map_values(_members(F.try_variant_get(part, "$.properties", "variant")))
+        others = (F.try_variant_get(part, path, "variant") for path in ("$.additionalProperties", "$.items"))
+        return F.filter(F.concat(F.coalesce(properties, F.array()), F.array(*others)), F.isnotnull)
+
+    def descend(state: Column, _: Column) -> Column:
+        checked = state["checked"] & F.forall(state["parts"], is_understood)
+        return F.struct(F.flatten(F.transform(state["parts"], subschemas)).alias("parts"), checked.alias("checked"))
+
+    start = F.struct(F.array(schema), F.lit(True)).cast("struct<parts: array<variant>, checked: boolean>")
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
+    return F.aggregate(levels, start, descend, lambda state: state["checked"])
 
 
 def _strict_json(text: Column) -> Column:
@@ -182,6 +232,7 @@ def _faults() -> Column:
         "unknown_dependency": F.col("has_unknown"),
         "cycle": F.col("is_stuck"),
         "unknown_tool": called & F.isnull("schema"),
+        "unchecked_schema": F.col("is_unchecked"),
         "malformed_arguments": called & F.isnull("arguments"),
         "invalid_arguments": F.array_size("argument_errors") > 0,
     }
@@ -276,7 +327,8 @@ def violations(value: Column, schema: Column) -> Column:
     """Where the variant `value` breaks the variant `schema`, as sorted texts such as `$.guests[0].age: minimum`.
 
     The keywords understood are `type`, `enum`, `const`, `required`, `properties`, `additionalProperties`, `items`, and
-    the bounds on numbers, lengths and item counts, at any depth. Any other keyword is ignored.
+    the bounds on numbers, lengths and item counts, at any depth. Any other keyword is passed over here, and
+    `link_tool_calls` reports it as `unchecked_schema`.
 
     The value is walked level by level. A schema cannot be nested more deeply than it has opening braces.
     """

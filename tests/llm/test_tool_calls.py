@@ -154,5 +154,23 @@ def test_of_calls_that_tie_in_id_and_turn_the_one_that_is_written_also_sets_the_
     assert json.loads(rows[1][2])["depends_on"] == ["first"]
 
 
+def test_a_call_is_not_valid_if_part_of_its_schema_cannot_be_checked(spark):
+    unchecked = [{keyword: [{"type": "string"}]} for keyword in ("anyOf", "oneOf", "allOf", "items")]
+    unchecked += [{"$ref": "#/$defs/a"}, {"not": {}}, {"pattern": "^a"}, {"multipleOf": 2}, {"uniqueItems": True}]
+    unchecked += [{"exclusiveMinimum": True}, "object", None]
+    unchecked += [{"properties": {"a": {"items": {"additionalProperties": schema}}}} for schema in unchecked]
+    checked = [BOOKING, True, {"description": "{", "properties": {"pattern": {"const": {"not": 1}, "default": None}}}]
+    expected = {json.dumps(schema): ["unchecked_schema"] for schema in unchecked} | {"{broken": ["unchecked_schema"]}
+    expected |= {json.dumps(schema): [] for schema in checked} | {None: [], '{"items": {"const": null}}': []}
+    expected['{"required": ["a"], "not": {}}'] = ["unchecked_schema", "invalid_arguments"]
+
+    tools = {str(n): schema for n, schema in enumerate(expected)}
+    calls = frame(spark, [(1, 1, name, name, '{"city": "Oslo"}', []) for name in tools], CALLS)
+    results = frame(spark, [(1, 2, name, "done") for name in tools], RESULTS)
+    rows = records(link_tool_calls(calls, results, frame(spark, list(tools.items()), "name string, parameters string")))
+    assert {tools[row["name"]]: row["faults"] for row in rows} == expected
+    assert all(row["valid"] == (not row["faults"]) for row in rows)
+
+
 def test_no_calls_give_no_rows(spark):
     assert tuples(link(spark, [], [])) == []
