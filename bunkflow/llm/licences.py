@@ -42,6 +42,9 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# A run of paragraphs is looked up if it opens like a known text, judged by at most this many characters.
+_OPENING_CHARACTERS = 32
+
 _MARGIN = r"^[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4})"
 # A copyright line, with the reservation of rights that may follow it, or the number of a list item.
@@ -62,11 +65,11 @@ def document_licences(spark: SparkSession, source: str, target: str | None = Non
 
 
 def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFrame:
-    """Find the known licences that each document consists of, or has as a whole paragraph or line.
+    """Find the known licences that each document consists of, or has as a line or as consecutive whole paragraphs.
 
     `licences` has a `licence` and a `text` that states it; by default it is `known_licences`. Both sides are reduced to
     their canonical forms and joined on SHA-256 digests. Paragraphs and lines are looked up too, because a notice or a
-    header is an entire text of its own inside a document.
+    header is an entire text of its own inside a document. So are runs of paragraphs, wherever the blank lines fall.
 
     Gives `doc_id`, the `digest` of the entire canonical text, the `licence` that the entire text is (the least, if
     several share it; else null), and all `licences` found, sorted. A null or empty text matches nothing, and texts of
@@ -75,20 +78,48 @@ def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
     """
     licences = known_licences(docs.sparkSession) if licences is None else licences
     known = licences.select("licence", _joined(canonical_lines(valid_text())).alias("form")).where(F.col("form") != "")
-    known = materialize(known.dropna().select("licence", F.sha2("form", 256).alias("part")).distinct())
+    known = materialize(known.dropna().distinct())
+    width = known.agg(F.least(F.min(F.length("form")), F.lit(_OPENING_CHARACTERS))).first()[0]
+    lengths = dict(known.groupBy(F.substring("form", 1, width)).agg(F.collect_set(F.length("form"))).collect())
+    digests = known.select("licence", F.sha2("form", 256).alias("part"))
 
     forms = texts_of(docs).select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     forms = forms.withColumn("digest", F.sha2(_joined(F.col("lines")), 256))
-    parts = F.transform(F.concat(F.split("lines", "\n\n+"), F.split("lines", "\n")), lambda p: F.sha2(_joined(p), 256))
+    forms = forms.withColumn("paragraphs", F.array_remove(F.transform(F.split("lines", "\n\n+"), _joined), ""))
+    runs = _paragraph_runs(F.col("paragraphs"), lengths, width)
+    parts = F.transform(F.concat(runs, F.split("lines", "\n")), lambda part: F.sha2(_joined(part), 256))
     probes = forms.select("doc_id", "digest", F.explode_outer(F.array_union(F.array("digest"), parts)).alias("part"))
     is_entire_text = F.col("part") == F.col("digest")
-    found = join_catalogue(probes, known, "part", "left").where(is_entire_text | F.col("licence").isNotNull())
+    found = join_catalogue(probes, digests, "part", "left").where(is_entire_text | F.col("licence").isNotNull())
     return found.groupBy("doc_id", "digest").agg(
         F.min(F.when(is_entire_text, F.col("licence"))).alias("licence"),
         F.sort_array(F.collect_set("licence")).alias("licences"),
     )
 
 
+def _paragraph_runs(paragraphs: Column, lengths: dict[str, list[int]], width: int) -> Column:
+    """The runs of one or more non-empty paragraphs that could be a known text, each joined into one string.
+
+    `lengths` has the lengths of the known texts by their first `width` characters. A run starts wherever a document
+    goes on with such an opening, and takes in whole paragraphs until it has such a length.
+    """
+    entries = (F.lit(side) for entry in lengths.items() for side in entry)
+    lengths_by_opening = F.create_map(*entries).cast("map<string, array<int>>")
+
+    def run(index: Column, length: Column) -> Column:
+        def extend(text: Column, paragraph: Column) -> Column:
+            return F.when(F.length(text) < length, _joined(F.concat(text, paragraph))).otherwise(text)
+
+        return F.aggregate(F.slice(paragraphs, index + 1, length), F.lit(""), extend)
+
+    def runs_from(paragraph: Column, index: Column) -> Column:
+        start = F.when(F.length(paragraph) >= width, paragraph).otherwise(run(index, F.lit(width)))
+        wanted = F.try_element_at(lengths_by_opening, F.substring(start, 1, width))
+        return F.transform(wanted, lambda length: run(index, length))
+
+    return F.flatten(F.array_compact(F.transform(paragraphs, runs_from)))
+
+
 def canonical_lines(text: Column) -> Column:
     """The canonical form of a text, but with its line breaks: lower-case letters and digits in one spelling."""
     significant = F.regexp_replace(F.regexp_replace(F.lower(text), _IGNORED, ""), r"[^a-z\n&\p{L}\p{N}]++", "")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import textwrap
 from collections import defaultdict
 
@@ -37,6 +38,27 @@ def test_restyled_licences_are_recognised_and_altered_ones_are_not(spark):
     assert sorted(tuples(scanned.drop("digest"))) == [(n, case[1], tuple(case[2])) for n, case in enumerate(cases)]
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_document(spark):
+    def in_paragraphs(licence: str) -> list[str]:
+        return re.split(r"\n(?=The above|THE SOFTWARE IS|THIS SOFTWARE IS|\d\. )", FULL_TEXT[licence])
+
+    grant, condition, disclaimer = in_paragraphs("MIT")
+    filler = prose(random.Random(10), 200)
+    cases = [(in_paragraphs(licence), [licence]) for licence in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "0BSD")]
+    cases += [
+        (["MIT License", "Copyright 2031 Ada Desk", *in_paragraphs("MIT"), *in_paragraphs("ISC")], ["ISC", "MIT"]),
+        (FULL_TEXT["MIT"].split(), ["MIT"]),
+        ([grant, disclaimer], []),
+        ([grant, disclaimer, condition], []),
+        ([grant, condition, "The Software shall be used for good.", disclaimer], []),
+    ]
+    docs = frame(spark, [(n, "\n\n".join([filler, *paragraphs, filler])) for n, (paragraphs, _) in enumerate(cases)])
+    expected = [(n, None, tuple(found)) for n, (_, found) in enumerate(cases)]
+    assert sorted(tuples(scan_licences(docs).drop("digest"))) == expected
+    none_known = frame(spark, [], "licence string, text string")
+    assert [row["licences"] for row in records(scan_licences(docs, none_known))] == [[]] * len(cases)
+
+
 def test_no_two_known_licences_share_a_canonical_form(spark):
     known = known_texts()
     scanned = scan_licences(frame(spark, [(n, text) for n, (_, text) in enumerate(known)]))
