@@ -12,8 +12,11 @@ from bunkflow.llm.mixing import source_mix
 from bunkflow.llm.near_duplicates import near_duplicates
 from bunkflow.llm.packing import packed_pieces
 from bunkflow.llm.quality import quality_verdicts
+from bunkflow.llm.simhash import simhash_duplicates
+from bunkflow.llm.spelling import spelling_variants
 from bunkflow.llm.tool_calls import tool_exchanges
 from bunkflow.llm.urls import url_verdicts
+from bunkflow.llm.whitening import whitened_embeddings
 from bunkflow.session import build_session
 
 JOBS = (
@@ -23,7 +26,10 @@ JOBS = (
     backoff_scores,
     document_licences,
     near_duplicates,
+    simhash_duplicates,
     edited_copies,
+    spelling_variants,
+    whitened_embeddings,
     source_mix,
     packed_pieces,
     tool_exchanges,

@@ -92,6 +92,15 @@ def by_text_size(batches: Iterable[pa.RecordBatch], limit: int, column: str = "t
         yield pa.concat_batches(held)
 
 
+def by_cost(costs: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices, each of which ends with the element at which its costs reach `limit`."""
+    bounds, start = offsets_of(costs), 0
+    while start < len(costs):
+        stop = min(int(np.searchsorted(bounds, bounds[start] + limit)), len(costs))
+        yield slice(start, stop)
+        start = stop
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -131,6 +140,11 @@ def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
+def code_points(texts: pa.Array) -> np.ndarray:
+    """The code points of texts without nulls, end to end."""
+    return np.frombuffer(str(utf8_of(texts)[0].data, "utf-8").encode("utf-32-le"), "<u4")
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers. Bytes of equal significance are kept together, so small values cost little."""
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
