@@ -1,21 +1,21 @@
 """Rejecting documents that are too short, repeat themselves, or do not look like their language."""
 
 import unicodedata
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunkflow.llm.texts import (
     WORD,
     Words,
     by_text_size,
+    code_points,
     ngram_hashes,
     owners_of,
     places_of,
@@ -23,7 +23,6 @@ from bunkflow.llm.texts import (
     scramble,
     sorted_set,
     split_words,
-    utf8_of,
     valid_text,
 )
 from bunkflow.operators.joins import join_catalogue
@@ -35,9 +34,6 @@ CHARACTER_CLASSES = ("lower", "upper", "other_letter", "digit", "space", "punctu
 SYMBOLS = "#*$%&|<>"
 PUNCTUATION = ".,;:?'\"()-–—‘’“”„«»¿…、。，"
 
-# References are fitted for this many languages at most, the largest ones, which bounds what tasks are sent.
-MOST_LANGUAGES = 1000
-
 # A language has at most `_SHARE_STEPS` words that reach a share of one step, and so could be common.
 _SHARE_STEPS = 2000
 
@@ -59,6 +55,10 @@ class QualityRules:
     Otherwise its histograms of character classes and of common words must be within a Jensen-Shannon distance (base 2)
     of its language's. The histograms of short texts are noisy, so each test applies only from a minimum length, and the
     square of its limit is raised by its `noise` divided by the length.
+
+    A reference that rests on little text is noisy too. So the noise is also divided by the reference's length, and the
+    square of the distance grows by the share `thin_documents` / the reference's documents. The limits thus narrow
+    smoothly as a language grows, and no size switches a rule on or off.
     """
 
     min_words: int = 20
@@ -70,17 +70,7 @@ class QualityRules:
     min_words_to_compare: int = 50
     character_noise: float = 16.0
     word_noise: float = 6.0
-
-
-class Reference(NamedTuple):
-    """What the texts of a language look like. `word_shares` ends with the share of all other words."""
-
-    class_shares: tuple[float, ...]
-    words: tuple[str, ...]
-    word_shares: tuple[float, ...]
-
-
-References = Mapping[str, Reference]
+    thin_documents: float = 4.0
 
 
 def quality_verdicts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -93,10 +83,11 @@ def quality_verdicts(spark: SparkSession, source: str, target: str | None = None
     return spark.read.parquet(target)
 
 
-def fit_references(
-    docs: DataFrame, rules: QualityRules = QualityRules(), common_words: int = 16, min_documents: int = 10
-) -> dict[str, Reference]:
-    """A reference for each `lang`, from all of its documents that pass the base rules, if there are `min_documents`.
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules(), common_words: int = 16) -> DataFrame:
+    """A stored table of what each `lang` looks like, from all its documents that pass the base rules, however few.
+
+    It has the numbers of `documents`, `characters` and `all_words`, the `class_shares` of the characters, and the
+    commonest `words` with their `word_shares`.
 
     The corpus need not be clean. The share of a character class is its median over the documents, which junk does not
     move, and a text that is copied in masses counts once. Documents without a language count as the language "".
@@ -109,68 +100,73 @@ def fit_references(
     weight = F.round(F.sum("weight")).cast("bigint").alias("weight")
     profile = materialize(features.groupBy("lang", "character_class", "share", "word").agg(weight))
 
-    counts = {"documents": F.col("character_class") == 0, "all_words": F.isnotnull("word")}
+    counts = {
+        "documents": F.when(F.col("character_class") == 0, 1),
+        "characters": F.length("word") + 1,
+        "all_words": F.when(F.isnotnull("word"), 1),
+    }
     medians = [
         F.percentile(F.when(F.col("character_class") == number, F.col("share")), 0.5, F.col("weight"))
         for number in range(len(CHARACTER_CLASSES))
     ]
-    languages = profile.groupBy("lang").agg(
-        *(F.sum(F.when(rows, F.col("weight"))).alias(name) for name, rows in counts.items()),
-        F.array(*medians).alias("medians"),
+    shares = (F.coalesce(F.try_divide(median, sum(medians)), F.lit(1 / len(medians))) for median in medians)
+    languages = materialize(
+        profile.groupBy("lang").agg(
+            *(F.sum(each * F.col("weight")).alias(name) for name, each in counts.items()),
+            F.array(*shares).alias("class_shares"),
+        )
     )
-    largest = languages.where(F.col("documents") >= min_documents).orderBy(F.desc("documents"), "lang")
-    largest = materialize(largest.limit(MOST_LANGUAGES))
 
-    frequent = profile.dropna(subset="word").join(F.broadcast(largest.select("lang", "all_words")), "lang")
+    frequent = join_catalogue(profile.dropna(subset="word"), languages.select("lang", "all_words"), "lang")
     frequent = frequent.where(F.col("weight") * _SHARE_STEPS >= F.col("all_words"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
-    common = frequent.withColumn("rank", rank).where(F.col("rank") <= common_words)
-    common = common.select("lang", "rank", "word", (F.col("weight") / F.col("all_words")).alias("share"))
-    shares: dict[str, dict[str, float]] = {}
-    for lang, _, word, share in sorted(common.collect()):
-        shares.setdefault(lang, {})[word] = share
-    return {row.lang: _reference(row.medians, shares.get(row.lang, {})) for row in sorted(largest.collect())}
+    entry = F.struct("rank", "word", (F.col("weight") / F.col("all_words")).alias("share"))
+    common = frequent.withColumn("rank", rank).where(F.col("rank") <= common_words).groupBy("lang")
+    listed = languages.join(common.agg(F.sort_array(F.collect_list(entry)).alias("common")), "lang", "left")
+    words, word_shares = (F.coalesce(f"common.{field}", F.array()) for field in ("word", "share"))
+    return materialize(listed.select(*languages.columns, words.alias("words"), word_shares.alias("word_shares")))
 
 
 def judge_documents(
-    docs: DataFrame, references: References | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Measure each whole text, and say whether it is `kept` and otherwise the `reason`. One row per input row.
+    """Measure each whole text, however long, and say whether it is `kept` and otherwise the `reason`.
 
-    Beside `doc_id` and `n_words` it gives `word_chars` (code points in words), `n_symbols`, `n_dup_lines` (lines with a
-    word that equal an earlier line), `n_repeat_words`, `base_failed`, and the `character_distance` and `word_distance`
-    from the reference. Without `references`, they are fitted on `docs`.
+    Gives one row per input row, and so none for no documents. Beside `doc_id` and `n_words` it has `word_chars` (code
+    points in words), `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier line), `n_repeat_words`,
+    `base_failed`, and the `character_distance` and `word_distance` from the reference. Without `references`, they are
+    fitted on `docs`.
 
     A null text is empty, and so too short. A document whose `lang` is null or has no reference is held against the
-    reference that suits it best. With no references at all, the distances are null and only the base rules apply. Null
-    and repeated ids are passed through, and other columns are ignored.
+    language whose common words suit it best or, if it has none of them, against the language "". Failing that too, its
+    distances are null and only the base rules apply. Null and repeated ids are passed through, and other columns are
+    ignored.
     """
-    references = fit_references(docs, rules) if references is None else dict(references)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _BATCH_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_verdicts(batch, references, rules)})
+            yield pa.record_batch({"doc_id": batch["row"], **_verdicts(batch, rules)})
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("lang"), valid_text())
-    return texts.mapInArrow(judge, _VERDICTS)
+    references = fit_references(docs, rules) if references is None else references
+    return _with_references(docs, F.col("doc_id").cast("bigint"), references).mapInArrow(judge, _VERDICTS)
 
 
 def keep_good_documents(
-    docs: DataFrame, references: References | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that `judge_documents` keeps, with all their columns, whatever those are called. Nothing is shuffled."""
-    references = fit_references(docs, rules) if references is None else dict(references)
+    """The rows that `judge_documents` keeps, with all their columns, whatever those are called."""
 
     @F.arrow_udf("boolean")
-    def is_kept(lang: pa.Array, text: pa.Array) -> pa.Array:
-        batches = by_text_size([pa.record_batch({"lang": lang, "text": text})], _BATCH_BYTES)
-        return pa.array(np.concatenate([_verdicts(batch, references, rules)["kept"] for batch in batches]))
+    def is_kept(text: pa.Array, reference: pa.Array) -> pa.Array:
+        batches = by_text_size([pa.record_batch({"text": text, "reference": reference})], _BATCH_BYTES)
+        return pa.array(np.concatenate([_verdicts(batch, rules)["kept"] for batch in batches]))
 
-    return docs.where(is_kept(valid_text("lang"), valid_text()))
+    references = fit_references(docs, rules) if references is None else references
+    return _with_references(docs, F.struct("*"), references).where(is_kept("text", "reference")).select("row.*")
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """From each row of `counts` to the distribution `shares`: 0 if they agree, 1 if disjoint, NaN for an empty row."""
+    """From each row of `counts` to its distribution in `shares`: 0 if they agree, 1 if disjoint, NaN if empty."""
     with np.errstate(divide="ignore", invalid="ignore"):
         own = counts / counts.sum(axis=1, keepdims=True)
         middle = (own + shares) / 2
@@ -178,10 +174,28 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
         return np.sqrt(np.clip(terms.sum(axis=1) / 2, 0, 1))
 
 
-def _reference(medians: list[float], words: Mapping[str, float]) -> Reference:
-    classes = np.array(medians) if any(medians) else np.ones(len(medians))
-    rest = max(0.0, 1 - sum(words.values()))
-    return Reference(tuple((classes / classes.sum()).tolist()), tuple(words), (*words.values(), rest))
+def _with_references(docs: DataFrame, row: Column, references: DataFrame) -> DataFrame:
+    """Each document's `row` and `text` with its `reference`. No text is shuffled while the lookups can be broadcast."""
+    rows = docs.select(row.alias("row"), valid_text("lang"), valid_text())
+    named = references.select("lang").where(F.col("lang") != "")
+    unplaced = join_catalogue(rows, named, "lang", "left_anti")
+    if unplaced.count():
+        digest = F.xxhash64("lang", "text").alias("digest")
+        guesses = materialize(_guess_languages(unplaced.select(digest, "text"), references).where(F.col("lang") != ""))
+        guessed = join_catalogue(unplaced.select("row", digest, "text"), guesses, "digest", "left").fillna("", "lang")
+        rows = join_catalogue(rows, named, "lang", "left_semi").unionByName(guessed.drop("digest"))
+    whole = references.select("lang", F.struct("*").alias("reference"))
+    return join_catalogue(rows, whole, "lang", "left").drop("lang")
+
+
+def _guess_languages(texts: DataFrame, references: DataFrame) -> DataFrame:
+    """For each text's `digest`, the `lang` with whose common words it has the greatest Bhattacharyya coefficient."""
+    common = references.select("lang", F.inline(F.arrays_zip("words", "word_shares"))).toDF("lang", "word", "share")
+    words = texts.select("digest", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
+    met = join_catalogue(words.withColumn("word", F.btrim("word", F.lit(PUNCTUATION))), common, "word")
+    terms = met.groupBy("digest", "lang", "word").agg(F.sqrt(F.count("*") * F.max("share")).alias("term"))
+    scores = terms.groupBy("digest", "lang").agg(F.round(F.sum("term"), 6).alias("score"))
+    return scores.groupBy("digest").agg(F.max_by("lang", F.struct("score", "lang")).alias("lang"))
 
 
 def _profile(rules: QualityRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,15 +227,20 @@ def _profile_rows(lang: pa.Array, weight: np.ndarray, **given) -> pa.RecordBatch
     return pa.record_batch({"lang": lang, **absent, **given, "weight": weight})
 
 
-def _verdicts(batch: pa.RecordBatch, references: References, rules: QualityRules) -> dict:
+def _verdicts(batch: pa.RecordBatch, rules: QualityRules) -> dict:
     words, classes = split_words(batch["text"]), _class_counts(batch["text"])
     repeated = _repeated_words(words, rules.repeat_window)
     too_short, repetitive = _base_faults(words.lengths, repeated, rules)
-    by_characters, by_words = _distances(batch["lang"], words, classes, references)
+    references, n_chars = batch["reference"], classes.sum(axis=1)
+    by_characters, by_words = _distances(references, words, classes)
+
+    def limit(distance: float, noise: float, length: np.ndarray, unit: str) -> np.ndarray:
+        documents, seen = (pc.struct_field(references, name).fill_null(1).to_numpy() for name in ("documents", unit))
+        thinness = rules.thin_documents / documents
+        return np.sqrt(distance**2 * (1 + thinness) + noise / np.maximum(length, 1) + noise / seen)
 
-    n_chars = classes.sum(axis=1)
-    character_limit = np.sqrt(rules.max_character_distance**2 + rules.character_noise / np.maximum(n_chars, 1))
-    word_limit = np.sqrt(rules.max_word_distance**2 + rules.word_noise / np.maximum(words.lengths, 1))
+    character_limit = limit(rules.max_character_distance, rules.character_noise, n_chars, "characters")
+    word_limit = limit(rules.max_word_distance, rules.word_noise, words.lengths, "all_words")
     faults = {
         "too_short": too_short,
         "repetitive": repetitive,
@@ -249,31 +268,35 @@ def _base_faults(n_words: np.ndarray, n_repeated: np.ndarray, rules: QualityRule
     return n_words < rules.min_words, 100 * n_repeated > rules.max_repeat_percent * n_words
 
 
-def _distances(languages: pa.Array, words: Words, classes: np.ndarray, references: References) -> np.ndarray:
-    """The distances of each text's characters and words from its own reference, or else from the nearest one."""
-    own = pc.index_in(languages, pa.array([lang or None for lang in references], languages.type)).fill_null(-1)
-    own = own.to_numpy()
-    common = sorted({word for reference in references.values() for word in reference.words})
-    listed = pc.index_in(_plain(words.vocabulary), pa.array(common, languages.type))
-    numbers = listed.fill_null(-1).to_numpy()[words.ids]
-    owners, numbers = owners_of(words.lengths)[numbers >= 0].astype(np.int64), numbers[numbers >= 0]
-    number_of = {word: number for number, word in enumerate(common)}
-
-    best = np.full((2, len(own)), np.nan)
-    for index, reference in enumerate(references.values()):
-        concerned = (own == index) | (own < 0)
-        if not concerned.any():
-            continue
-        bins = len(reference.word_shares)
-        bin_of = np.full(len(common), bins - 1)
-        bin_of[[number_of[word] for word in reference.words]] = np.arange(bins - 1)
-        histogram = np.bincount(owners * bins + bin_of[numbers], minlength=len(own) * bins).reshape(-1, bins)
-        histogram[:, -1] = words.lengths - histogram[:, :-1].sum(axis=1)
-        pairs = ((classes, reference.class_shares), (histogram, reference.word_shares))
-        distances = np.array([jensen_shannon_distance(counts, np.array(shares)) for counts, shares in pairs])
-        nearer = concerned & ~(best.sum(axis=0) <= distances.sum(axis=0))
-        best[:, nearer] = distances[:, nearer]
-    return best
+def _distances(references: pa.StructArray, words: Words, classes: np.ndarray) -> np.ndarray:
+    """The distances of each text's characters and words from its reference; NaN where it has none."""
+    languages = pc.struct_field(references, "lang").dictionary_encode(null_encoding="encode").indices.to_numpy()
+    distinct = references.take(np.unique(languages, return_index=True)[1])
+    common, word_shares = pc.struct_field(distinct, "words"), _as_rows(pc.struct_field(distinct, "word_shares"))
+    word_shares = np.column_stack([word_shares, np.maximum(0, 1 - word_shares.sum(axis=1))])
+    bins = word_shares.shape[1]
+
+    listed, sizes = common.flatten().dictionary_encode(), common.value_lengths().fill_null(0).to_numpy()
+    entries = listed.indices.to_numpy().astype(np.int64) * len(distinct) + owners_of(sizes)
+    numbers = pc.index_in(_plain(words.vocabulary), listed.dictionary).fill_null(-1).to_numpy()[words.ids]
+    owners, numbers = owners_of(words.lengths)[numbers >= 0].astype(np.int64), numbers[numbers >= 0].astype(np.int64)
+    found = pc.index_in(numbers * len(distinct) + languages[owners], pa.array(entries)).fill_null(-1).to_numpy()
+    cells = owners[found >= 0] * bins + places_of(sizes)[found[found >= 0]]
+    histogram = np.bincount(cells, minlength=len(references) * bins).reshape(-1, bins)
+    histogram[:, -1] = words.lengths - histogram.sum(axis=1)
+
+    class_shares = _as_rows(pc.struct_field(distinct, "class_shares"), len(CHARACTER_CLASSES))
+    pairs = ((classes, class_shares), (histogram, word_shares))
+    distances = [jensen_shannon_distance(counts, shares[languages]) for counts, shares in pairs]
+    return np.where(references.is_valid().to_numpy(zero_copy_only=False), distances, np.nan)
+
+
+def _as_rows(lists: pa.ListArray, min_width: int = 0) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, filled up with zeros."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    rows = np.zeros((len(lists), sizes.max(initial=min_width)))
+    rows[owners_of(sizes), places_of(sizes)] = lists.flatten().to_numpy()
+    return rows
 
 
 def _plain(words: pa.Array) -> pa.Array:
@@ -282,7 +305,7 @@ def _plain(words: pa.Array) -> pa.Array:
 
 def _class_counts(texts: pa.Array) -> np.ndarray:
     """A row for each text, with its number of characters of each class."""
-    points = np.frombuffer(str(utf8_of(texts)[0].data, "utf-8").encode("utf-32-le"), "<u4")
+    points = code_points(texts)
     present = [*range(128), *sorted_set(points[points >= 128]).tolist()]
     class_of = np.zeros(present[-1] + 1, np.int32)
     class_of[present] = [CHARACTER_CLASSES.index(_character_class(chr(point))) for point in present]

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -6,6 +7,9 @@ import numpy as np
 import pytest
 
 from bunkflow.llm.quality import (
+    CHARACTER_CLASSES,
+    PUNCTUATION,
+    _character_class,
     fit_references,
     jensen_shannon_distance,
     judge_documents,
@@ -64,9 +68,45 @@ def references(spark, planted):
 
 
 def test_a_mass_of_copied_junk_does_not_become_the_reference(references):
-    assert set(references) == {"en", "de"}
-    assert set(references["de"].words) == set(FUNCTION_WORDS["de"])
-    assert references["en"].class_shares[0] > 0.75 and sum(references["en"].word_shares) == pytest.approx(1)
+    fitted = {row["lang"]: row for row in records(references)}
+    assert set(fitted) == {"en", "de", "rare", ""}
+    assert set(fitted["de"]["words"]) == set(FUNCTION_WORDS["de"])
+    assert fitted["en"]["class_shares"][0] > 0.75 and sum(fitted["en"]["class_shares"]) == pytest.approx(1)
+
+
+def test_references_and_distances_are_those_of_their_definitions(spark, planted, references):
+    def plain_words(text):
+        return Counter(word.lower().strip(PUNCTUATION) for word in words_of(text))
+
+    def class_shares(text):
+        counts = Counter(map(_character_class, text))
+        return np.array([counts[name] / len(text) for name in CHARACTER_CLASSES])
+
+    def word_shares(counts):
+        shares = [counts[word] / counts.total() for word in common]
+        return [*shares, 1 - sum(shares)]
+
+    def distance(first, second):
+        return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in zip(first, second) for p in pair if p) / 2)
+
+    texts = [text for _, text, lang, _ in planted if lang == "en" and not base_measures(text)[-1]]
+    everything = sum(map(plain_words, texts), Counter())
+    common = sorted(everything, key=lambda word: (-everything[word], word))[:16]
+    medians = np.median([np.rint(2000 * class_shares(text)) for text in texts], axis=0)
+    docs = frame(spark, [(n, text, "en", None) for n, text in enumerate(texts)], DOCUMENTS)
+    found = sorted(tuples(judge_documents(docs, references).select("doc_id", "character_distance", "word_distance")))
+    for text, (_, by_characters, by_words) in zip(texts, found, strict=True):
+        assert by_characters == pytest.approx(distance(class_shares(text), medians / medians.sum()))
+        assert by_words == pytest.approx(distance(word_shares(plain_words(text)), word_shares(everything)))
+
+
+def test_clean_documents_stay_however_few_their_language_has_and_however_many_languages_there_are(spark):
+    rng, sizes = random.Random(5), {"one": 1, "two": 2, "nine": 9, "ten": 10} | dict.fromkeys(map(str, range(1100)), 2)
+    clean = [(prose(rng, rng.randint(60, 400), "de"), lang) for lang, size in sizes.items() for _ in range(size)]
+    clean += [(prose(rng, 300), "en") for _ in range(50)]
+    # Junk that is made up by damaging clean prose.
+    junk = [(prose(rng, 300, "de").upper(), lang) for lang in ("two", "nine", "ten", "1099")]
+    assert bag(keep_good_documents(frame(spark, clean + junk, "text string, lang string"))) == bag(clean)
 
 
 @pytest.mark.parametrize("catalogue_bytes", [joins.CATALOGUE_BYTES, 0], ids=["broadcast", "shuffled"])
@@ -77,8 +117,8 @@ def test_copies_count_once_however_many_texts_are_repeated(spark, configure, mon
     stubs = [f"stub {n}" for n in range(10_000)]
     once, twice = (" ".join(f"{word} {word}{n}" for n in range(20)) for word in ("once", "twice"))
     docs = frame(spark, [(text, "en") for text in [once, twice, twice, *stubs * 3]], "text string, lang string")
-    reference = fit_references(docs, common_words=2, min_documents=2)["en"]
-    assert (reference.words, reference.word_shares) == (("once", "twice"), (0.25, 0.25, 0.5))
+    reference = fit_references(docs, common_words=2).select("documents", "words", "word_shares")
+    assert tuples(reference) == [(2, ("once", "twice"), (0.25, 0.25))]
 
 
 def test_planted_junk_goes_for_the_right_reason_and_clean_documents_stay(spark, planted, references):
@@ -102,10 +142,12 @@ def test_the_sample_is_measured_exactly_and_judged_as_its_labels_say(spark, samp
     assert np.mean([row["kept"] for good, row in labelled if not good]) < 0.1
 
 
-def test_without_enough_documents_for_a_reference_only_the_base_rules_apply(spark):
+def test_without_a_reference_only_the_base_rules_apply(spark):
     assert tuples(judge_documents(frame(spark, [], DOCUMENTS))) == []
     lone = frame(spark, [(1, prose(random.Random(0), 99).upper(), "en", None), (2, None, None, None)], DOCUMENTS)
-    assert bag(judge_documents(lone).select("kept", "word_distance")) == bag([(True, None), (False, None)])
+    unreferenced = judge_documents(lone, fit_references(lone.limit(0)))
+    assert bag(unreferenced.select("kept", "word_distance")) == bag([(True, None), (False, None)])
+    assert bag(judge_documents(lone).select("doc_id", "kept")) == bag([(1, True), (2, False)])
 
 
 def test_the_distance_runs_from_equal_to_disjoint():
