@@ -37,9 +37,6 @@ TOKENIZER = "byte_bpe_50k.json"
 _BATCH_BYTES = 4 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, lot bigint, place_in_lot bigint"
 
-# There are about capacity² / 12 patterns of three pieces. With longer sequences, an even selection of them is fitted.
-MOST_PATTERNS = 400_000
-
 _FITS = 4
 _STEPS_PER_FIT = 60
 
@@ -47,6 +44,10 @@ Plan = Counter[tuple[int, ...]]
 
 # A worker remembers the ids of this many words. Beyond that it forgets the later half, which holds the rarer ones.
 REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_BYTES = 32 << 20
+
+# `tiktoken` splits by backtracking and merges in quadratic time, so a longer word, or run of spaces, is not for it.
+_LONGEST_ORDINARY_WORD = 256
 
 # How a byte-level BPE splits a text, and the bytes that stand for themselves in its vocabulary.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,7 +73,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, depth: int = 3) -> DataFrame:
     """Tokenise the documents and pack them into as few sequences of at most `capacity` tokens as it can.
 
     `tokenizer` is the path of a `tokenizers` JSON file on the submitting machine. A document is its ids followed by
@@ -82,13 +83,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     finds its slot from its rank among the pieces of its length. Ranks come from counts per partition, so the pieces
     are not sorted and a frequent length is not gathered anywhere.
 
+    Every pattern of up to `depth` pieces is fitted. At 3 there are about capacity² / 12 of them, which take a second at
+    2,048 tokens and gigabytes beyond 16,384. For such sequences choose 2, and leave more to the packing of the residue.
+
     Gives one row per piece: `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, `ids` (as
     little-endian 32-bit integers), `sequence_id` (from 0) and its `offset` there, without gaps. A null text is empty,
     and so one piece that holds `end_id`. Every row is packed, whether its id is null or repeated. Which of two pieces
-    of one length gets which slot depends on how the input is partitioned. Other columns are ignored.
+    of one length gets which slot depends on how the input is partitioned. Texts of any length and kind are
+    encoded whole. Other columns are ignored, and no documents give no pieces.
     """
-    if capacity < 1 or end_id < 0:
-        raise ValueError("capacity must be positive, and end_id must not be negative")
+    if capacity < 1 or end_id < 0 or depth not in (2, 3):
+        raise ValueError("capacity must be positive, end_id must not be negative, and depth must be 2 or 3")
     pieces = materialize(_cut_into_pieces(docs, tokenizer, capacity, end_id), compression="zstd")
     lots = pieces.groupBy("length", "lot").count()
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
@@ -98,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     for length, count in lots.groupBy("length").sum("count").collect():
         histogram[length] = count
     shorter = offsets_of(histogram)
-    slots = docs.sparkSession.sparkContext.broadcast(tuple(slots_of(plan_patterns(histogram))))
+    slots = docs.sparkSession.sparkContext.broadcast(tuple(slots_of(plan_patterns(histogram, depth))))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
     def place(length: pa.Array, rank: pa.Array) -> pa.Array:
@@ -176,17 +181,17 @@ class Slots(NamedTuple):
         return self.first_sequence[run] + pieces - self.first_piece[run], self.offset[run]
 
 
-def plan_patterns(histogram: np.ndarray) -> Plan:
+def plan_patterns(histogram: np.ndarray, depth: int = 3) -> Plan:
     """Patterns and their repeats that hold exactly the pieces of `histogram`, whose last index is the capacity.
 
-    The patterns of up to three pieces that fill a sequence exactly are enumerated, and their repeats are fitted to the
-    histogram by non-negative least squares and rounded. What rounding leaves over is fitted again, and the residue is
-    packed by best fit.
+    The patterns of up to `depth` pieces that fill a sequence exactly are enumerated, and their repeats are fitted to
+    the histogram by non-negative least squares and rounded. What rounding leaves over is fitted again, and the residue
+    is packed by best fit.
     """
     plan: Plan = Counter()
     left = histogram.astype(np.int64)
     for _ in range(_FITS):
-        patterns = full_patterns(left)
+        patterns = full_patterns(left, depth)
         if not patterns.size:
             break
         repeats = _rounded(patterns, fit_repeats(patterns, left), left)
@@ -198,17 +203,15 @@ def plan_patterns(histogram: np.ndarray) -> Plan:
     return plan + best_fit(left)
 
 
-def full_patterns(histogram: np.ndarray) -> np.ndarray:
-    """The ways to fill a sequence with up to three of the lengths present: a column each, descending, 0 for none."""
+def full_patterns(histogram: np.ndarray, depth: int = 3) -> np.ndarray:
+    """All ways to fill a sequence with up to `depth` of the lengths present: a column each, descending, 0 for none."""
     capacity = len(histogram) - 1
     present = np.append(True, histogram[1:] > 0)
     lengths = np.flatnonzero(present)
-    stride = 1 + len(lengths) ** 3 // (12 * capacity * MOST_PATTERNS)
     columns = []
-    for turn, shortest in enumerate(lengths[lengths <= capacity // 3]):
+    for shortest in lengths[lengths <= capacity // 3] if depth == 3 else [0]:
         middle = lengths[(lengths >= shortest) & (2 * lengths <= capacity - shortest)]
         middle = middle[present[capacity - shortest - middle]]
-        middle = middle[turn % stride :: stride] if shortest else middle
         columns.append(np.array([capacity - shortest - middle, middle, np.full(len(middle), shortest)]))
     return np.concatenate(columns, axis=1)
 
@@ -333,8 +336,9 @@ class Encoder:
         self._tokenizer = tokenizer
 
     def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
+        while len(self._words) > REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
+            kept = min(len(self._words), REMEMBERED_WORDS) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         ids = pa.concat_arrays([self._ids, self._encode_words(numbered.dictionary[known:])])
@@ -342,7 +346,8 @@ class Encoder:
         return ids.take(numbered.indices[known:])
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        unusual = pc.match_substring_regex(words, self._unusual).to_numpy(zero_copy_only=False).tolist()
+        is_long = pc.greater(pc.binary_length(words), _LONGEST_ORDINARY_WORD)
+        unusual = pc.or_(is_long, pc.match_substring_regex(words, self._unusual)).to_pylist()
         flagged = zip(words.to_numpy(zero_copy_only=False), unusual, strict=True)
         merge = self._merger.encode_ordinary
         return _as_lists([self._encode_one(word) if is_unusual else merge(word) for word, is_unusual in flagged])

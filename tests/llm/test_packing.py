@@ -85,6 +85,14 @@ def test_a_plan_holds_exactly_the_pieces_of_its_histogram(counts):
     assert held == +Counter(dict(enumerate(counts, 1)))
 
 
+@pytest.mark.parametrize("capacity", [30, 4096])
+def test_every_full_pattern_is_enumerated_at_any_capacity(capacity):
+    histogram = np.ones(capacity + 1, np.int64)
+    # The numbers of ways to write a whole number as a sum of at most three parts, and of at most two.
+    assert packing.full_patterns(histogram).shape[1] == round((capacity + 3) ** 2 / 12)
+    assert packing.full_patterns(histogram, depth=2).shape[1] == capacity // 2 + 1
+
+
 def test_the_fit_finds_full_patterns_that_best_fit_misses():
     histogram = np.bincount([44, 35, 21, 38, 33, 29] * 1000, minlength=101)
     assert packing.plan_patterns(histogram).total() <= 2010 < 2100 < packing.best_fit(histogram).total()
@@ -112,5 +120,11 @@ def test_odd_rows_are_packed_and_can_be_read_back_from_their_sequences(spark, to
         assert sequence["doc_ids"][sequence["offsets"].index(piece["offset"])] == piece["doc_id"]
 
 
+def test_millions_of_spaces_or_newlines_get_the_tokenizers_ids(spark, tokenizer):
+    rows = list(enumerate([f"a{' ' * 2_000_000}b", "\n" * 2_000_000, "ab" * 100_000]))
+    packed = pack_documents(frame(spark, rows), tokenizer_file(TOKENIZER))
+    assert bag(packed.drop("sequence_id", "offset")) == bag(pieces_of(rows, tokenizer, 2048))
+
+
 def test_no_documents_give_no_pieces(spark):
     assert tuples(pack_documents(frame(spark, []), tokenizer_file(TOKENIZER))) == []
