@@ -1,7 +1,7 @@
 """Looking documents up among known licences, with built-in functions only.
 
 The canonical form follows the SPDX matching guidelines: it ignores case, white space, punctuation, comment markers,
-list numbers, copyright lines and variant spellings. Any other difference, even of one word, is a different text.
+list numbers, copyright notices and variant spellings. Any other difference, even of one word, is a different text.
 """
 
 from functools import reduce
@@ -45,14 +45,27 @@ EQUIVALENT_SPELLINGS = {
 # A run of paragraphs is looked up if it opens like a known text, judged by at most this many characters.
 _OPENING_CHARACTERS = 32
 
-_MARGIN = r"^[^\p{L}\p{N}\n©(]*+"
-_COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4})"
-# A copyright line, with the reservation of rights that may follow it, or the number of a list item.
-_IGNORED = (
-    rf"(?md){_MARGIN}(?:{_COPYRIGHT}.*+(?:\n{_MARGIN}all rights reserved[^\p{{L}}\n]*+$)?"
-    r"|\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})\)(?=\s)|\d{1,2}\.(?=[ \t]+\S))"
+# Words with which terms begin, and that are no part of a holder's name. A notice ends before any of them.
+TERMS = (
+    "all rights|some rights|permission|redistribution|licen[cs]e[ds]?|released|distributed|spdx|this|use|not|no|non|only"
 )
 
+# What a full stop may follow, and what may follow it, without ending a notice: "J. Doe, Acme Inc. and others".
+TITLES = "dr|mr|mrs|ms|prof|st"
+SEQUELS = "and|or|et|inc|ltd|llc|co|kg"
+
+_MARGIN = r"[^\p{L}\p{N}\n©(]*+"
+_OPENING = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4})"
+_INNER_STOP = rf"\.(?=\S|[ \t]++(?:[<&(]|(?:{SEQUELS})(?!\p{{L}})))|(?<=\P{{L}}(?:\p{{L}}|{TITLES}))\."
+# A notice runs to the end of its sentence or line.
+_NOTICE = rf"{_OPENING}(?:(?![ \t(](?:{TERMS})(?!\p{{L}}))(?:[^\n.!]|{_INNER_STOP}))*+[.!]?"
+_RESERVED_NOTICE = rf"{_NOTICE}[^\p{{L}}\p{{N}}\n]*+(?:\n{_MARGIN})?all rights reserved"
+_LIST_NUMBER = rf"(?md)^{_MARGIN}(?:\(?(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})\)(?=\s)|\d{{1,2}}\.(?=[ \t]+\S))"
+
+# Stands in canonical lines, which have no other capitals, for the reservation of rights that goes with a notice.
+_RESERVED = "R"
+_RESERVATION = "allrightsreserved"
+
 
 def document_licences(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Find the known licences that each of a folder's `documents` states."""
@@ -71,30 +84,38 @@ def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
     their canonical forms and joined on SHA-256 digests. Paragraphs and lines are looked up too, because a notice or a
     header is an entire text of its own inside a document. So are runs of paragraphs, wherever the blank lines fall.
 
+    A copyright notice is left out up to the end of its sentence, and what follows it counts as a new line. If that is
+    "all rights reserved", it is looked up by itself, unless it only heads a document that is a known licence.
+
     Gives `doc_id`, the `digest` of the entire canonical text, the `licence` that the entire text is (the least, if
     several share it; else null), and all `licences` found, sorted. A null or empty text matches nothing, and texts of
     any length are read whole. Rows with the same id, or none, and the same canonical text give one row. Known licences
-    without a name or without a letter or digit are ignored, and so are other columns.
+    without a name or without a letter or digit are ignored, and so are other columns. No documents give no rows.
     """
     licences = known_licences(docs.sparkSession) if licences is None else licences
-    known = licences.select("licence", _joined(canonical_lines(valid_text())).alias("form")).where(F.col("form") != "")
+    known = licences.select("licence", _entire(canonical_lines(valid_text())).alias("form")).where(F.col("form") != "")
     known = materialize(known.dropna().distinct())
     width = known.agg(F.least(F.min(F.length("form")), F.lit(_OPENING_CHARACTERS))).first()[0]
     lengths = dict(known.groupBy(F.substring("form", 1, width)).agg(F.collect_set(F.length("form"))).collect())
     digests = known.select("licence", F.sha2("form", 256).alias("part"))
 
     forms = texts_of(docs).select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    forms = forms.withColumn("digest", F.sha2(_joined(F.col("lines")), 256))
-    forms = forms.withColumn("paragraphs", F.array_remove(F.transform(F.split("lines", "\n\n+"), _joined), ""))
+    forms = forms.withColumns(
+        {
+            "digest": F.sha2(_entire(F.col("lines")), 256),
+            "paragraphs": F.array_remove(F.transform(F.split("lines", "\n\n+"), _joined), ""),
+        }
+    )
     runs = _paragraph_runs(F.col("paragraphs"), lengths, width)
     parts = F.transform(F.concat(runs, F.split("lines", "\n")), lambda part: F.sha2(_joined(part), 256))
-    probes = forms.select("doc_id", "digest", F.explode_outer(F.array_union(F.array("digest"), parts)).alias("part"))
+    reservation = F.when(F.col("lines").contains(_RESERVED), F.sha2(F.lit(_RESERVATION), 256))
+    probed = F.array_prepend(F.array_union(F.array("digest"), parts), reservation)
+    probes = forms.select("doc_id", "digest", F.posexplode_outer(probed).alias("place", "part"))
     is_entire_text = F.col("part") == F.col("digest")
     found = join_catalogue(probes, digests, "part", "left").where(is_entire_text | F.col("licence").isNotNull())
-    return found.groupBy("doc_id", "digest").agg(
-        F.min(F.when(is_entire_text, F.col("licence"))).alias("licence"),
-        F.sort_array(F.collect_set("licence")).alias("licences"),
-    )
+    licence = F.min(F.when(is_entire_text, F.col("licence")))
+    stated = F.nvl2(licence, F.collect_set(F.when(F.col("place") > 0, F.col("licence"))), F.collect_set("licence"))
+    return found.groupBy("doc_id", "digest").agg(licence.alias("licence"), F.sort_array(stated).alias("licences"))
 
 
 def _paragraph_runs(paragraphs: Column, lengths: dict[str, list[int]], width: int) -> Column:
@@ -122,10 +143,19 @@ def _paragraph_runs(paragraphs: Column, lengths: dict[str, list[int]], width: in
 
 def canonical_lines(text: Column) -> Column:
     """The canonical form of a text, but with its line breaks: lower-case letters and digits in one spelling."""
-    significant = F.regexp_replace(F.regexp_replace(F.lower(text), _IGNORED, ""), r"[^a-z\n&\p{L}\p{N}]++", "")
+    form = F.lower(text)
+    for pattern, replacement in ((_RESERVED_NOTICE, f"\n{_RESERVED}\n"), (_NOTICE, "\n"), (_LIST_NUMBER, "")):
+        form = F.regexp_replace(form, pattern, replacement)
+    significant = F.regexp_replace(form, r"[^a-z\n&\p{L}\p{N}]++", "")
     return reduce(lambda form, pair: F.replace(form, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), significant)
 
 
 def _joined(lines: Column) -> Column:
     """Lines as one. The one equivalent of two words may have been split over two of them."""
-    return F.replace(F.replace(lines, F.lit("\n")), F.lit("copyrightowner"), F.lit("copyrightholder"))
+    joined = F.replace(F.replace(lines, F.lit("\n")), F.lit(_RESERVED))
+    return F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder"))
+
+
+def _entire(lines: Column) -> Column:
+    """The form of a whole text. A notice's reservation of rights is part of it only if there is nothing else."""
+    return F.when(lines.rlike(rf"\A\n*+{_RESERVED}[\n{_RESERVED}]*+\z"), _RESERVATION).otherwise(_joined(lines))

@@ -5,16 +5,80 @@ import random
 import re
 import textwrap
 from collections import defaultdict
+from itertools import product
 
 from bunkflow.llm.__main__ import main
 from bunkflow.llm.licence_texts import known_texts, read_licence_texts
-from bunkflow.llm.licences import document_licences, scan_licences
+from bunkflow.llm.licences import EQUIVALENT_SPELLINGS, SEQUELS, TERMS, TITLES, document_licences, scan_licences
 from tests.comparing import bag, records, source_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, frame, prose, runs_python, with_clashing_columns
 
 FULL_TEXT = dict(reversed(known_texts()))
 
 
+def after_notice(words: list[str]) -> list[str]:
+    """The words of a line that follow the copyright notice with which it starts."""
+    for place in range(1, len(words)):
+        word, rest = words[place - 1], " ".join(words[place:])
+        goes_on = re.fullmatch(rf"(.*\W)?(\w|{TITLES})\.", word) or re.match(rf"[<&(]|({SEQUELS})\b", rest)
+        if re.match(rf"\(?({TERMS})\b", rest) or (word.endswith(".") and not goes_on):
+            return words[place:]
+    return []
+
+
+def canonical(text: str) -> tuple[list[str], bool]:
+    """The canonical lines of a text, word by word, and whether a notice in it reserves all rights."""
+    lines, reserved, follows_notice = [], False, False
+    for line in text.lower().split("\n"):
+        if opening := re.search(r"copyright (\(c\)|\d{4})|©", line):
+            lines.append(line[: opening.start()])
+            line = " ".join(after_notice(line[opening.start() :].split()))
+        if (opening or follows_notice) and line.startswith("all rights reserved"):
+            line, reserved = line.removeprefix("all rights reserved"), True
+        follows_notice = opening and not line
+        lines.append(re.sub(r"^\d\. ", "", line))
+    forms = ["".join(c for c in line if c.isalnum() or c == "&") for line in lines]
+    for variant, usual in EQUIVALENT_SPELLINGS.items():
+        forms = [form.replace(variant, usual) for form in forms]
+    return forms, reserved
+
+
+def test_a_notice_ends_with_its_sentence_and_what_follows_it_counts(spark):
+    mit, reserved = FULL_TEXT["MIT"].strip(), "LicenseRef-All-Rights-Reserved"
+    flat = " ".join(mit.split())
+    cases = [
+        (f"Copyright (c) 2020 Ann. {flat}", "MIT", ["MIT"]),
+        ("Copyright 2020 Ann. All rights reserved.", reserved, [reserved]),
+        (f"Copyright 2020 Ann. Not for commercial use.\n{mit}", None, []),
+        (f"Copyright 2020 Ann B. Not for commercial use\n{mit}", None, []),
+        (f"Copyright 2020 Acme Inc. Resale is forbidden.\n{mit}", None, []),
+        (f"MIT License Copyright (c) 2020 Dr. J. Desk <no.one@desk.example>, Acme Inc. and Bo {flat}", "MIT", ["MIT"]),
+        ("A story.\n© 2020 Ann, all rights reserved\nThe end.", None, [reserved]),
+        ("© " + "A. " * 200_000 + "Released under the MIT License.", "MIT", ["MIT"]),
+    ]
+    scanned = scan_licences(frame(spark, [(n, case[0]) for n, case in enumerate(cases)]))
+    assert sorted(tuples(scanned.drop("digest"))) == [(n, case[1], tuple(case[2])) for n, case in enumerate(cases)]
+
+
+def test_the_scan_agrees_with_a_plain_canonicaliser_and_lookup(spark, sample):
+    notices = ["", "Copyright (c) 2020 Ann.", "© J. Desk, Acme Inc. and Bo.", "Seen here. Copyright 1999 Cy"]
+    additions = ["", " All rights reserved.", " Not for resale.", " Ask first."]
+    bodies = ["", *(" ".join(text.split()) for _, text in known_texts())]
+    texts = ["".join(parts) for parts in product(notices, additions, " \n", bodies)]
+    texts += [row["text"] for row in source_rows(sample, "documents")]
+    known = {"".join(canonical(text)[0]): licence for licence, text in known_texts()}
+
+    def looked_up(text: str) -> tuple:
+        lines, reserved = canonical(text)
+        entire = "".join(lines) or "allrightsreserved" * reserved
+        parts = [entire, *lines, "allrightsreserved" * (reserved and entire not in known)]
+        found = sorted({known[part] for part in parts if part in known})
+        return hashlib.sha256(entire.encode()).hexdigest(), known.get(entire), tuple(found)
+
+    scanned = sorted(tuples(scan_licences(frame(spark, list(enumerate(texts))))))
+    assert [texts[n] for n, *found in scanned if tuple(found) != looked_up(texts[n])] == []
+
+
 def test_restyled_licences_are_recognised_and_altered_ones_are_not(spark):
     mit, bsd, filler = FULL_TEXT["MIT"], FULL_TEXT["BSD-3-Clause"], prose(random.Random(9), 40_000)
     commented = textwrap.indent(textwrap.fill(mit, 50), " * ")
