@@ -37,30 +37,29 @@ def score_documents(
     A word scores `count(context word) / count(context)` for its longest context of up to `order - 1` words after which
     it was seen, times `backoff` for each word by which the context had to be shortened. A word that was never seen
     backs off once more, and then counts as seen once. Words are compared with A-Z in lower case, and contexts do not
-    cross documents. Nothing is pruned: there is a count table for each order, partitioned by the n-gram's 64-bit hash.
+    cross documents. Nothing is pruned: there is a count table for each order, partitioned by the n-gram's hash.
 
     The counts are those of `training`. Without it, each document is scored with the counts of all the *other* rows of
     `docs`, since against its own counts no word would ever back off. Repeated rows therefore vouch for each other.
 
     Gives one row per input row: `doc_id` (null stays null), `n_words`, `n_backed_off` (words not seen after their full
     context), `n_unknown`, `log10_score` (the sum over the words) and `perplexity`. A null or empty text has no words, a
-    score of 0 and a null perplexity. Texts of any length are scored whole. Other columns are ignored.
+    score of 0 and a null perplexity. Texts of any length are scored whole. Other columns are ignored, and no documents
+    give no rows.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
-    explode = partial(_explode, order)
     blocks = counting.store_blocks(docs, _encode)
+    corpus = blocks if training is None else counting.store_blocks(training, _encode)
+    words = counting.count_keys(corpus)
+    exploded = partial(counting.tally, explode=partial(_explode, order), keys=words, tables=order)
+    ngrams = exploded(blocks)
     if training is None:
-        ranges = counting.hash_ranges(blocks)
-        tallies = counting.tally(blocks, explode, ranges)
+        counts = counting.count_table(ngrams, min_blocks=2)
     else:
-        training_blocks = counting.store_blocks(training, _encode)
-        ranges = counting.hash_ranges(blocks, training_blocks)
-        # The training texts add to the totals and receive none. The scored texts receive them and add nothing.
-        counted = counting.tally(training_blocks, explode, ranges).withColumn("asks", F.lit(False))
-        looked_up = counting.tally(blocks, explode, ranges).withColumn("counts", F.lit(None).cast("binary"))
-        tallies = counted.union(looked_up)
-    scores = counting.join_counts(blocks, tallies, ranges, partial(_score, order, backoff, training is None), _SCORES)
+        counts, ngrams = counting.count_table(exploded(corpus)), ngrams.withColumn("n", F.lit(0))
+    score = partial(_score, order, backoff, words, training is None)
+    scores = counting.join_counts(blocks, ngrams, counts, score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
@@ -72,10 +71,10 @@ def _encode(texts: pa.Array) -> counting.Arrays:
 
 
 def _ngrams(order: int, block: counting.Arrays) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n from 0 to `order`: which words end an n-gram, and those n-grams. The empty one counts all words."""
+    """For n from 1 to `order`: which words end an n-gram, and those n-grams."""
     ids, vocabulary, lengths = block[0].view(np.int64), block[1], block[2].view(np.int64)
     words, places = vocabulary[ids], places_of(lengths)
-    for n in range(order + 1):
+    for n in range(1, order + 1):
         ends_one = places >= n - 1
         yield ends_one, ngram_hashes(words, lengths, n)[ends_one]
 
@@ -85,23 +84,22 @@ def _explode(order: int, block: counting.Arrays) -> Iterator[np.ndarray]:
 
 
 def _score(
-    order: int, backoff: float, leave_out: bool, block: counting.Arrays, totals_of: Callable[[int], np.ndarray]
+    order: int, backoff: float, words: int, leave_out: bool, block: counting.Arrays, elsewhere: counting.Elsewhere
 ) -> dict[str, np.ndarray]:
     lengths = block[2].view(np.int64)
     owners = owners_of(lengths)
     backed_off = np.zeros(len(owners), bool)
-    for n, (ends_one, ngrams) in enumerate(_ngrams(order, block)):
+    contexts = words - leave_out * lengths[owners]
+    scores = -np.log10(np.maximum(contexts, 1))
+    for table, (ends_one, ngrams) in enumerate(_ngrams(order, block)):
         counts = np.zeros(len(owners), np.int64)
-        counts[ends_one] = _look_up(ngrams, totals_of(n), owners[ends_one] if leave_out else None)
-        if n == 0:
-            scores, contexts = -np.log10(np.maximum(counts, 1)), counts
-            continue
+        counts[ends_one] = _look_up(ngrams, partial(elsewhere, table), owners[ends_one] if leave_out else None)
         seen = counts > 0
         scores[ends_one] += math.log10(backoff)
         scores[seen] = np.log10(counts[seen] / np.maximum(contexts[seen], counts[seen]))
         backed_off |= ends_one & ~seen
         contexts = np.roll(counts, 1)
-        if n == 1:
+        if table == 0:
             unknown = ~seen
     return {
         "n_words": lengths,
@@ -111,14 +109,15 @@ def _score(
     }
 
 
-def _look_up(ngrams: np.ndarray, totals: np.ndarray, owners: np.ndarray | None) -> np.ndarray:
-    """The total of each n-gram, less its occurrences in its own document if `owners` are given."""
+def _look_up(ngrams: np.ndarray, elsewhere: Callable[[int], np.ndarray], owners: np.ndarray | None) -> np.ndarray:
+    """The count of each n-gram outside its block and, if `owners` are given, in the block's other documents."""
     order = np.argsort(ngrams, kind="stable")
     starts = run_starts(ngrams[order])
-    found = np.repeat(totals, run_lengths(starts))
+    in_block = run_lengths(starts)
+    found = np.repeat(elsewhere(len(in_block)), in_block)
     if owners is not None:
         own = run_lengths(starts | run_starts(owners[order]))
-        found -= np.repeat(own, own)
+        found += np.repeat(in_block, in_block) - np.repeat(own, own)
     counts = np.empty_like(found)
     counts[order] = found
     return counts

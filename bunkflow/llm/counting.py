@@ -1,15 +1,13 @@
-"""Counting hashed keys over a corpus, and joining the counts back to the documents that have those keys.
-
-In relational terms this is `explode`, `GROUP BY key` and a join on the key. A corpus has several keys per word, and a
-shuffle of one row for each would be many times the size of the text, so the rows travel in compressed runs:
+"""Count tables of hashed keys over a whole corpus, and their join to the documents that have those keys.
 
 1. `store_blocks` encodes the documents in blocks of equal size.
-2. `tally` explodes each block into its keys and counts them there. However frequent a key is, a block sends it once.
-3. `join_counts` gathers the tallies by table and hash range, adds them up, and joins the totals to them. The totals
-   return to the blocks in the order of their keys, so the keys themselves make only one trip.
+2. `tally` explodes each block into its distinct keys, and deals them into hash ranges. However frequent a key is, a
+   block has one row for it.
+3. `count_table` adds the tallies up, and `join_counts` joins the totals to them. Both are Spark's own operators, and
+   work on the partitions that `tally` made, so the keys are shuffled once.
 
-A very large corpus has so many hash ranges that a block would send each only a key or two. Its tallies then go to
-fewer, wider ranges first, are merged there with those of some other blocks, and travel on together.
+A corpus has several keys per word, and shuffling a row for each would take many times the size of the text. So the keys
+of one block and range cross the shuffle as arrays, and the totals go back as variable-length integers.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -20,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkflow.llm.texts import by_text_size, offsets_of, pack, run_lengths, run_starts, texts_of, unpack
+from bunkflow.llm.texts import by_text_size, offsets_of, pack, places_of, run_lengths, run_starts, texts_of, unpack
 from bunkflow.operators.skew import shuffle_partitions
 from bunkflow.sources.folders import materialize_bucketed
 
@@ -28,16 +26,19 @@ from bunkflow.sources.folders import materialize_bucketed
 BLOCK_BYTES = 12 << 20
 KEYS_PER_RANGE = 1 << 20
 
-# The most runs into which one set of keys is cut. One hop serves about 100 GB of text, and two hops a petabyte.
-FAN_OUT = 1 << 14
-
 Arrays = Sequence[np.ndarray]
-Finish = Callable[[Arrays, Callable[[int], np.ndarray]], Mapping]
+
+# Given the number of a count table and how many distinct keys a block has in it, how often each of these keys, in
+# ascending order, was counted outside the block.
+Elsewhere = Callable[[int, int], np.ndarray]
+Finish = Callable[[Arrays, Elsewhere], Mapping]
 
 _BLOCKS = "block bigint, n_keys bigint, doc_ids array<bigint>, arrays array<binary>"
-_TALLIES = "count_table bigint, hash_range bigint, block bigint, asks boolean, keys binary, counts binary"
-_TOTALS = "count_table bigint, hash_range bigint, block bigint, totals binary"
-_RANGE = ["count_table", "hash_range"]
+_RUNS = "hash_range int, origin struct<block: bigint, place: bigint>, high array<int>, low array<short>, n array<int>"
+_KEY = ["hash_range", "key"]
+
+# A place holds the number of a count table above the position of a key among its block's.
+_PLACE_BITS = 32
 
 
 def store_blocks(docs: DataFrame, encode: Callable[[pa.Array], Arrays]) -> DataFrame:
@@ -62,110 +63,118 @@ def store_blocks(docs: DataFrame, encode: Callable[[pa.Array], Arrays]) -> DataF
     return materialize_bucketed(texts_of(docs).mapInArrow(to_blocks, _BLOCKS), "block")
 
 
-def hash_ranges(*corpora: DataFrame) -> int:
-    """Into how many ranges the count tables of these stored blocks must be cut."""
-    return 1 + sum(blocks.agg(F.sum("n_keys")).first()[0] or 0 for blocks in corpora) // KEYS_PER_RANGE
+def count_keys(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("n_keys")).first()[0] or 0
+
 
+def tally(blocks: DataFrame, explode: Callable[[Arrays], Iterable[np.ndarray]], keys: int, tables: int = 1) -> DataFrame:
+    """A row for each distinct key of each `block`, with its `place` and its count `n` there, partitioned by range.
 
-def tally(blocks: DataFrame, explode: Callable[[Arrays], Iterable[np.ndarray]], ranges: int) -> DataFrame:
-    """The distinct keys of each block with their counts, by hash range. `explode` gives the keys table by table."""
-    cut = min(ranges, FAN_OUT)
+    `explode` gives a block's 64-bit hashes for each of the count `tables`, none of which has more than so many `keys`.
+    The highest bits of a hash choose its `hash_range`, and its lowest 48 are its `key` there. So at any size, about one
+    key in 250 million is taken for another.
+    """
+    ranges = max(1 + keys // KEYS_PER_RANGE, shuffle_partitions(blocks.sparkSession) // tables)
 
-    def to_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, arrays in zip(batch["block"].to_pylist(), batch["arrays"], strict=True):
-                for table, keys in enumerate(explode(_unpacked(arrays.values))):
-                    if len(keys):
-                        keys = np.sort(keys)
-                        starts = run_starts(keys)
-                        yield _as_tallies(table, block, keys[starts], run_lengths(starts), range(cut), cut)
+                for table, hashes in enumerate(explode(_unpacked(arrays.values))):
+                    yield _runs(block, table, hashes, ranges)
+
+    runs = blocks.select("block", "arrays").mapInArrow(to_runs, _RUNS).repartitionById(ranges * tables, "hash_range")
+    return runs.select("hash_range", "origin", F.posexplode(F.arrays_zip("high", "low", "n"))).select(
+        "hash_range",
+        (F.shiftleft(F.col("col.high").cast("bigint"), 16) + F.col("col.low")).alias("key"),
+        "origin.block",
+        (F.col("origin.place") + F.col("pos")).alias("place"),
+        "col.n",
+    )
+
 
-    return blocks.select("block", "arrays").mapInArrow(to_tallies, _TALLIES)
+def count_table(tallies: DataFrame, min_blocks: int = 1) -> DataFrame:
+    """The `total` of each key that so many blocks have. A key that one block has alone can tell that block nothing."""
+    # Counting the blocks by both columns makes this read all that the join does, so that the two share one shuffle.
+    holders = F.count(F.col("block") + F.col("place"))
+    counts = tallies.groupBy(_KEY).agg(F.sum("n").alias("total"), holders.alias("blocks"))
+    return counts.where(F.col("blocks") >= min_blocks).drop("blocks")
 
 
-def join_counts(blocks: DataFrame, tallies: DataFrame, ranges: int, finish: Finish, schema: str) -> DataFrame:
+def join_counts(blocks: DataFrame, tallies: DataFrame, counts: DataFrame, finish: Finish, schema: str) -> DataFrame:
     """One row per document of the blocks: its `doc_id`, and the columns in `schema` that `finish` computes.
 
-    `finish` gets a block's arrays, and a function from the number of a count table to the corpus-wide totals of the
-    block's distinct keys, in ascending order of the keys.
+    `finish` gets a block's arrays, and the totals of its keys in `counts` less the block's own `n` in `tallies`.
     """
 
-    def finish_block(block: pa.Table, totals: pa.Table) -> pa.Table:
-        def totals_of(table: int) -> np.ndarray:
-            return _in_key_order(totals.filter(totals["count_table"].to_numpy() == table)).view(np.int64)
+    def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        steps, totals = _from_varints(b"".join(answers["answers"].to_pylist())).reshape(-1, 2).T
+        # An odd step opens a run, and holds a place. An even one holds the distance from the place before.
+        reached, opens = np.cumsum(steps >> 1), steps % 2 == 1
+        places = reached - np.repeat((reached - (steps >> 1))[opens], run_lengths(opens))
 
-        columns = finish(_unpacked(block["arrays"][0].values), totals_of)
+        def elsewhere(table: int, size: int) -> np.ndarray:
+            found, in_table = np.zeros(size, np.int64), places >> _PLACE_BITS == table
+            found[places[in_table] - (table << _PLACE_BITS)] = totals[in_table]
+            return found
+
+        columns = finish(_unpacked(block["arrays"][0].values), elsewhere)
         return pa.table({"doc_id": block["doc_ids"][0].values, **columns})
 
-    returning = _totals(tallies, min(ranges, FAN_OUT), ranges).groupBy("block")
+    # A range of the count table fits a task by construction.
+    joined = tallies.join(counts.hint("shuffle_hash"), _KEY)
+    found = joined.select("block", "place", (F.col("total") - F.col("n")).alias("total"))
+    returning = found.mapInArrow(_answers, "block bigint, answers binary").groupBy("block")
     return blocks.groupBy("block").cogroup(returning).applyInArrow(finish_block, f"doc_id bigint, {schema}")
 
 
-def _totals(tallies: DataFrame, cut: int, ranges: int) -> DataFrame:
-    """The totals for the tallies that ask for them, which are cut into `cut` of the `ranges` that are needed."""
-    # Tallies are compressed, so adaptive execution would underrate their work and merge too many into one task.
-    partitions = shuffle_partitions(tallies.sparkSession)
-    if cut >= ranges:
-        return tallies.repartition(partitions, *_RANGE).groupBy(_RANGE).applyInArrow(_join_range, _TOTALS)
-    lanes = -(-ranges // cut)
-    step = min(lanes, FAN_OUT)
-
-    def merge_lane(lane: pa.Table) -> pa.Table:
-        table, wide_range, number = (lane[column][0].as_py() for column in (*_RANGE, "lane"))
-        narrower = range(wide_range * step, (wide_range + 1) * step)
-        return pa.table(_as_tallies(table, number, *_count_table(lane)[:2], narrower, cut * step))
-
-    def answer_lane(lane: pa.Table, totals: pa.Table) -> pa.Table:
-        return _answers(lane, _in_key_order(totals), _count_table(lane)[2])
-
-    laned = tallies.withColumn("lane", F.pmod(F.xxhash64("block"), lanes)).repartition(partitions, *_RANGE, "lane")
-    merged = _totals(laned.groupBy(*_RANGE, "lane").applyInArrow(merge_lane, _TALLIES), cut * step, ranges)
-    returning = merged.withColumn("wide", F.floor(F.col("hash_range") / step)).groupBy("count_table", "wide", "block")
-    return laned.groupBy(*_RANGE, "lane").cogroup(returning).applyInArrow(answer_lane, _TOTALS)
-
-
-def _as_tallies(table: int, block: int, keys: np.ndarray, counts: np.ndarray, among: range, cut: int) -> pa.RecordBatch:
-    """Ascending keys and their counts, as one row for each hash range that they reach `among` some of all `cut`."""
-    bounds = np.array([(number << 64) // cut for number in among], np.uint64)
-    ends = np.append(np.searchsorted(keys, bounds), len(keys))
-    used = np.flatnonzero(np.diff(ends))
-    spans = [slice(ends[number], ends[number + 1]) for number in used]
+def _runs(block: int, table: int, hashes: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """The distinct hashes of a block and their counts, as one row for each range that they reach."""
+    hashes = np.sort(hashes)
+    is_new = run_starts(hashes)
+    keys = hashes[is_new]
+    numbers = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    starts = np.flatnonzero(run_starts(numbers))
+    bounds = np.append(starts, len(keys)).astype(np.int32)
     return pa.record_batch(
         {
-            "count_table": np.full(len(used), table),
-            "hash_range": among.start + used,
-            "block": np.full(len(used), block),
-            "asks": np.full(len(used), True),
-            "keys": [pack(np.diff(keys[span], prepend=np.uint64(0))) for span in spans],
-            "counts": [pack(counts[span]) for span in spans],
+            "hash_range": numbers[starts].astype(np.int32) + table * ranges,
+            "origin": pa.StructArray.from_arrays(
+                [np.full(len(starts), block), starts + (table << _PLACE_BITS)], ["block", "place"]
+            ),
+            "high": pa.ListArray.from_arrays(bounds, (keys >> np.uint64(16)).astype(np.int32)),
+            "low": pa.ListArray.from_arrays(bounds, keys.astype(np.int16)),
+            "n": pa.ListArray.from_arrays(bounds, run_lengths(is_new).astype(np.int32)),
         }
     )
 
 
-def _join_range(tallies: pa.Table) -> pa.Table:
-    _, totals, places = _count_table(tallies)
-    return _answers(tallies, totals, places)
-
-
-def _count_table(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct keys of some tallies, their summed counts, and where among them each tally finds its own keys."""
-    runs = [np.cumsum(gaps) for gaps in _unpacked(tallies["keys"])]
-    keys, places = np.unique(np.concatenate(runs), return_inverse=True)
-    places, sums = np.split(places, offsets_of([len(run) for run in runs])[1:-1]), np.zeros(len(keys), np.uint64)
-    for own, packed in zip(places, tallies["counts"].to_pylist(), strict=True):
-        if packed is not None:
-            sums[own] += unpack(packed)
-    return keys, sums, places
-
-
-def _answers(tallies: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
-    asking = np.flatnonzero(tallies["asks"])
-    packed = pa.array([pack(totals[places[row]]) for row in asking], pa.binary())
-    return tallies.select([*_RANGE, "block"]).take(asking).append_column("totals", packed)
-
-
-def _in_key_order(totals: pa.Table) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *_unpacked(totals.sort_by("hash_range")["totals"])])
+def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks, places, totals = (column.to_numpy() for column in batch.columns)
+        gaps = np.diff(places, prepend=0)
+        opens = run_starts(blocks) | (gaps < 0)
+        data, offsets = _to_varints(np.column_stack([np.where(opens, 2 * places + 1, 2 * gaps), totals]).ravel())
+        bounds = offsets[::2][np.append(opens, True)].astype(np.int32)
+        answers = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        yield pa.record_batch({"block": blocks[opens], "answers": answers})
+
+
+def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers as seven bits to a byte, with the eighth set in each one's first, and their offsets."""
+    offsets = offsets_of(1 + np.searchsorted(1 << np.arange(7, 63, 7), values, side="right"))
+    data = np.empty(offsets[-1], np.uint8)
+    places, mark = offsets[:-1], 0x80
+    while len(values):
+        data[places] = values & 0x7F | mark
+        longer = values > 0x7F
+        values, places, mark = values[longer] >> 7, places[longer] + 1, 0
+    return data, offsets
+
+
+def _from_varints(encoded: bytes) -> np.ndarray:
+    data = np.frombuffer(encoded, np.uint8)
+    is_first = data > 0x7F
+    return np.add.reduceat((data & 0x7F) << 7 * places_of(run_lengths(is_first)), np.flatnonzero(is_first))
 
 
 def _unpacked(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:

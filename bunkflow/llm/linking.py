@@ -7,7 +7,7 @@ in *tiles* of one or two slices:
 1. Each slice is compared within itself and with the pivot. This finishes the small cells, and connects a mass of near
    copies in time that grows in step with their number.
 2. In a cell of several slices, the texts that are still outside its largest group meet all other slices. If they are
-   many, a *screen* first tells which of them cannot link at all, and which cannot link to each other.
+   many, a *screen* first gives the texts of such cells finer keys, and so new cells, which go through both steps.
 
 Two texts that share a key are thus compared, connected already, or proven unlike, and no cap drops a link. A tile
 returns only as many links as it takes to connect its texts.
@@ -38,8 +38,8 @@ SCREEN_ABOVE_SLICES = 8
 # Given the texts of a tile, a function from the position of one and the positions of others to those that link to it.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
-# Given some texts, for each `doc_id` whether it `may_link` to another of them, and whether it `is_core`. Every link
-# among them must have a core text at one end at least.
+# Given some texts, new `keys` for each `doc_id`, of which the first `n_core` are its core keys. Two texts that link
+# must share a key that is a core key of at least one of them.
 Screen = Callable[[DataFrame], DataFrame]
 
 # The classes of a cell's members, in the order in which their slices are numbered: whether they are outside,
@@ -64,7 +64,9 @@ def group_similar(docs: DataFrame, signatures: DataFrame, matcher: Matcher, scre
     distinct = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
     originals = distinct.select("digest", F.col("doc_id").alias("b"))
     copies = join_catalogue(linkable.select("digest", "doc_id"), originals, "digest")
-    links = copies.select("doc_id", "b").union(_link_cells(docs, _cells(distinct), matcher, screen))
+    members = _cells(distinct.withColumns({"n_core": F.size("keys"), "label": F.col("doc_id")}))
+    texts = materialize(join_catalogue(texts_of(docs), members.select("doc_id"), "doc_id", "left_semi").distinct())
+    links = copies.select("doc_id", "b").union(_link_cells(texts, members, matcher, screen))
 
     components = materialize(connected_components(links).select(F.col("node").alias("doc_id"), "component"))
     component = F.coalesce("component", "doc_id")
@@ -73,17 +75,20 @@ def group_similar(docs: DataFrame, signatures: DataFrame, matcher: Matcher, scre
     )
 
 
-def _cells(distinct: DataFrame) -> DataFrame:
-    """The `pivot`, `doc_id` and `bytes` of every member of a cell, the pivot included."""
-    postings = distinct.select("doc_id", "bytes", F.explode("keys").alias("key"))
-    lists = postings.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    shared_lists = lists.where(F.col("pivot") < F.col("last")).select("key", "pivot")
-    listed = join_parent(postings, shared_lists, "key", origin=postings)
-    return materialize(listed.groupBy("pivot", "doc_id").agg(F.max("bytes").alias("bytes")))
+def _cells(keyed: DataFrame) -> DataFrame:
+    """The `pivot`, `doc_id` and `bytes` of every member of a cell, the pivot included, and whether it `is_core` there.
+
+    A list is left out if it is nobody's core key, or if all its texts have one `label`, which only connected ones share.
+    """
+    postings = keyed.select("doc_id", "bytes", "label", "n_core", F.posexplode("keys").alias("place", "key"))
+    is_core = F.max(F.col("place") < F.col("n_core"))
+    matters = is_core & (F.min("label") < F.max("label"))
+    lists = postings.groupBy("key").agg(F.min("doc_id").alias("pivot"), matters.alias("matters"))
+    listed = join_parent(postings, lists.where(F.col("matters")).select("key", "pivot"), "key", origin=postings)
+    return materialize(listed.groupBy("pivot", "doc_id").agg(F.max("bytes").alias("bytes"), is_core.alias("is_core")))
 
 
-def _link_cells(docs: DataFrame, members: DataFrame, matcher: Matcher, screen: Screen | None) -> DataFrame:
-    texts = materialize(join_catalogue(texts_of(docs), members.select("doc_id"), "doc_id", "left_semi").distinct())
+def _link_cells(texts: DataFrame, members: DataFrame, matcher: Matcher, screen: Screen | None) -> DataFrame:
     cells = materialize(members.groupBy("pivot").agg(_slices_for(F.lit(True)).alias("slices")))
 
     guests = join_catalogue(members.where(F.col("doc_id") != F.col("pivot")), cells, "pivot")
@@ -104,8 +109,8 @@ def _link_cells(docs: DataFrame, members: DataFrame, matcher: Matcher, screen: S
         return links
     if screen is not None and most_outside > SCREEN_ABOVE_SLICES:
         screened = screen(join_catalogue(texts, marked.select("doc_id"), "doc_id", "left_semi"))
-        cores = screened.where(F.col("may_link")).groupBy("doc_id").agg(F.max("is_core").alias("is_core"))
-        marked = materialize(marked.drop("is_core").join(cores, "doc_id"))
+        known = marked.groupBy("doc_id").agg(F.max("bytes").alias("bytes"), F.min("label").alias("label"))
+        return links.union(_link_cells(texts, _cells(materialize(screened.join(known, "doc_id"))), matcher, None))
     return links.union(_link_tiles(_seats_across_slices(marked), texts, matcher))
 
 
@@ -117,7 +122,7 @@ def _mark_outsiders(members: DataFrame, links: DataFrame) -> DataFrame:
     commonest = sizes.groupBy("pivot").agg(F.max_by("label", F.struct("count", "label")).alias("commonest"))
     compared = join_parent(labelled, commonest, "pivot")
     is_outside = F.col("label") != F.col("commonest")
-    return materialize(compared.select(*labelled.columns, is_outside.alias("is_outside"), F.lit(True).alias("is_core")))
+    return materialize(compared.select(*labelled.columns, is_outside.alias("is_outside")))
 
 
 def _seats_across_slices(marked: DataFrame) -> DataFrame:

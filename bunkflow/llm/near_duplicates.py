@@ -2,6 +2,8 @@
 
 See Broder, "On the resemblance and containment of documents" (1997), for the sketch and its estimator, and Chaudhuri,
 Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning" (2006), for probing rare values only.
+Where those are still crowded, the prefix filter of Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
+duplicate detection" (2008), is applied to the full sets.
 """
 
 import math
@@ -23,6 +25,7 @@ from bunkflow.operators.joins import join_catalogue
 from bunkflow.sources.folders import materialize
 
 _SIGNATURES = "n_shingles bigint, bytes bigint, digest binary, keys array<bigint>"
+_PREFIXES = "keys array<bigint>, n_core bigint"
 
 
 @dataclass(frozen=True)
@@ -75,12 +78,13 @@ def find_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     Gives one row per input row: `doc_id`, `n_shingles`, `component_id` (the lowest id in the group) and `kept` (whether
     that is the row's own). Words are compared with A-Z in lower case, over whole texts of any length. A text shorter
     than a shingle is one shingle. A null text, or one without words, has none and links to nothing. Rows with the same
-    id belong to the same group. A row without an id is kept, with a null component. Other columns are ignored.
+    id belong to the same group. A row without an id is kept, with a null component. Other columns are ignored, and no
+    documents give no rows.
     """
     sketcher = _Sketcher(resemblance)
 
     def screen(texts: DataFrame) -> DataFrame:
-        return _with_holders(texts, sketcher.whole_sets, sketcher.prospects, "may_link boolean, is_core boolean")
+        return _with_holders(texts, sketcher.whole_sets, sketcher.prefixes, _PREFIXES)
 
     signatures = materialize(_with_holders(docs, sketcher.sketch, sketcher.choose_lists, _SIGNATURES))
     grouped = group_similar(docs, signatures, sketcher.matcher, screen)
@@ -104,8 +108,20 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 def _with_holders(docs: DataFrame, encode: Callable, finish: counting.Finish, schema: str) -> DataFrame:
     """What `finish` makes of each document, given how many documents hold each of the values that `encode` gives it."""
     blocks = counting.store_blocks(docs, encode)
-    ranges = counting.hash_ranges(blocks)
-    return counting.join_counts(blocks, counting.tally(blocks, lambda block: block[:1], ranges), ranges, finish, schema)
+    values = counting.tally(blocks, lambda block: block[:1], counting.count_keys(blocks))
+    return counting.join_counts(blocks, values, counting.count_table(values, min_blocks=2), finish, schema)
+
+
+def _rarest_shared(
+    values: np.ndarray, sizes: np.ndarray, elsewhere: counting.Elsewhere, taken: np.ndarray
+) -> tuple[pa.ListArray, np.ndarray]:
+    """Of each set's `taken` rarest values, those that another set has too, rarest first, and how many no other has."""
+    _, numbers, in_block = np.unique(values, return_inverse=True, return_counts=True)
+    holders, owners = (in_block + elsewhere(0, len(in_block)))[numbers], owners_of(sizes)
+    rarest = np.lexsort((values, holders, owners))[places_of(sizes) < taken[owners]]
+    shared = rarest[holders[rarest] > 1]
+    counts = np.bincount(owners[shared], minlength=len(sizes))
+    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values[shared].view(np.int64)), taken - counts
 
 
 class _Sketcher:
@@ -129,41 +145,36 @@ class _Sketcher:
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), "<u8")
         return values, np.array([len(shingles) for shingles in sets]), pc.binary_length(texts).to_numpy(), digests
 
-    def choose_lists(self, block: counting.Arrays, totals_of: Callable[[int], np.ndarray]) -> dict:
+    def choose_lists(self, block: counting.Arrays, elsewhere: counting.Elsewhere) -> dict:
         """The inverted lists on which each document must look for partners.
 
         Two sketches that share n values also share one after each has set aside its n - 1 most frequent. So the long
         lists of common passages are not needed, and neither are the lists that hold a single document.
         """
-        values, set_sizes, text_bytes, digests = (array.view(np.int64) for array in block)
-        list_lengths = totals_of(0)[np.unique(block[0], return_inverse=True)[1]]
+        set_sizes, text_bytes, digests = (array.view(np.int64) for array in block[1:])
         retained = np.minimum(set_sizes, self.size)
-        owners = owners_of(retained)
-        rarest_first = np.lexsort((values, list_lengths, owners))
-        probed = rarest_first[places_of(retained) <= (retained - self._least_overlap(set_sizes))[owners]]
-        probed = probed[list_lengths[probed] > 1]
-        offsets = offsets_of(np.bincount(owners[probed], minlength=len(retained)))
         return {
             "n_shingles": set_sizes,
             "bytes": text_bytes,
             "digest": [digest.tobytes() for digest in digests.reshape(-1, 2)],
-            "keys": pa.ListArray.from_arrays(offsets.astype(np.int32), values[probed]),
+            "keys": _rarest_shared(block[0], retained, elsewhere, retained - self._least_overlap(set_sizes) + 1)[0],
         }
 
     def whole_sets(self, texts: pa.Array) -> counting.Arrays:
         sets = self.shingle_sets(texts)
         return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
 
-    def prospects(self, block: counting.Arrays, totals_of: Callable[[int], np.ndarray]) -> dict:
-        """What follows, exactly, from the share of a document's shingles that any other document holds.
+    def prefixes(self, block: counting.Arrays, elsewhere: counting.Elsewhere) -> dict:
+        """The shingles on which each document can first meet a near duplicate. No pair is lost by this.
 
-        Below the threshold t it links to nothing. And of two near duplicates, at least one reaches 2t / (1 + t). This
-        rules out, without comparing them, the many documents that share a long passage and each add text of their own.
+        At the threshold t, the rarest shingle that two near duplicates share is among the rarest 1 - t of the larger
+        set, and among the rarest (1 - t) / (1 + t) of the smaller: a quarter and a seventh at 0.75. So a passage that
+        many documents have brings together only those that have little else.
         """
-        sizes, holders = block[1].view(np.int64), totals_of(0)[np.unique(block[0], return_inverse=True)[1]]
-        shared = np.bincount(owners_of(sizes)[holders > 1], minlength=len(sizes))
-        needed = self.percent * sizes
-        return {"may_link": 100 * shared >= needed, "is_core": (100 + self.percent) * shared >= 2 * needed}
+        sizes = block[1].view(np.int64)
+        with_any, with_larger = -(-self.percent * sizes // 100), -(-2 * self.percent * sizes // (100 + self.percent))
+        keys, unshared = _rarest_shared(block[0], sizes, elsewhere, sizes - with_any + 1)
+        return {"keys": keys, "n_core": sizes - with_larger + 1 - unshared}
 
     def matcher(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """Compare texts by the overlap of their sketches, then by the sketch of their union, then exactly."""

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -62,9 +63,9 @@ def test_each_document_is_scored_with_the_counts_of_all_others(spark, rows):
     together(spark, lambda: check(3), lambda: check(1))
 
 
-@pytest.mark.parametrize("fan_out", [counting.FAN_OUT, 2])
-def test_held_out_documents_get_the_training_counts_in_one_hop_or_several(spark, rows, monkeypatch, fan_out):
-    monkeypatch.setattr(counting, "FAN_OUT", fan_out)
+@pytest.mark.parametrize("keys_per_range", [1 << 20, 500])
+def test_held_out_documents_get_the_training_counts_from_few_ranges_or_many(spark, rows, monkeypatch, keys_per_range):
+    monkeypatch.setattr(counting, "KEYS_PER_RANGE", keys_per_range)
 
     def check(training):
         counts = sum((ngram_counts(text, 4) for _, text in training), Counter())
@@ -78,3 +79,11 @@ def test_held_out_documents_get_the_training_counts_in_one_hop_or_several(spark,
 def test_no_documents_and_no_words(spark):
     assert tuples(score_documents(frame(spark, []))) == []
     assert tuples(score_documents(frame(spark, [(1, None)]))) == [(1, 0, 0, 0, 0.0, None)]
+
+
+def test_spark_explodes_counts_and_joins_the_ngrams_after_a_single_shuffle(spark, rows):
+    scores = score_documents(frame(spark, rows))
+    scores.collect()
+    plan = scores._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert all(step in plan for step in ("Generate posexplode", "HashAggregate", "ShuffledHashJoin", "ReusedExchange"))
+    assert len(re.findall(r"- Exchange \w+\((?!block)", plan)) == 1

@@ -88,6 +88,20 @@ def test_documents_that_only_share_a_long_passage_are_not_compared_across_slices
     assert seated[0] >= 2000 and seated[1] == 0
 
 
+def test_twins_that_all_share_a_passage_cost_work_in_step_with_their_number(spark, monkeypatch):
+    rng, seated, link_tiles = random.Random(5), [], linking._link_tiles
+    monkeypatch.setattr(linking, "SLICE_TEXTS", 50)
+    monkeypatch.setattr(linking, "_link_tiles", lambda *given: seated.append(given[0].count()) or link_tiles(*given))
+    passage = prose(rng, 200)
+    for size in (1000, 4000):
+        originals = [f"{passage} {prose(rng, 45)}" for _ in range(size // 2)]
+        twins = [(2 * n + copy, f"{text} end{copy}") for n, text in enumerate(originals) for copy in (0, 1)]
+        seated.clear()
+        found = find_near_duplicates(frame(spark, twins)).select("doc_id", "component_id")
+        assert dict(tuples(found)) == {n: n - n % 2 for n in range(size)}
+        assert sum(seated) < 4 * size
+
+
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     rng = random.Random(3)
     text, other = prose(rng, 200), prose(rng, 200)
