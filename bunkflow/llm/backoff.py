@@ -109,12 +109,12 @@ def _score(
     }
 
 
-def _look_up(ngrams: np.ndarray, elsewhere: Callable[[int], np.ndarray], owners: np.ndarray | None) -> np.ndarray:
+def _look_up(ngrams: np.ndarray, elsewhere: Callable, owners: np.ndarray | None) -> np.ndarray:
     """The count of each n-gram outside its block and, if `owners` are given, in the block's other documents."""
     order = np.argsort(ngrams, kind="stable")
     starts = run_starts(ngrams[order])
     in_block = run_lengths(starts)
-    found = np.repeat(elsewhere(len(in_block)), in_block)
+    found = np.repeat(elsewhere(in_block), in_block)
     if owners is not None:
         own = run_lengths(starts | run_starts(owners[order]))
         found += np.repeat(in_block, in_block) - np.repeat(own, own)

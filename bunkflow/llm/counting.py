@@ -27,17 +27,19 @@ BLOCK_BYTES = 12 << 20
 KEYS_PER_RANGE = 1 << 20
 
 Arrays = Sequence[np.ndarray]
+Explode = Callable[[Arrays], Iterable[np.ndarray]]
 
-# Given the number of a count table and how many distinct keys a block has in it, how often each of these keys, in
-# ascending order, was counted outside the block.
-Elsewhere = Callable[[int, int], np.ndarray]
+# Given the number of a count table, and how often a block has each of its distinct keys, in ascending order of the keys:
+# how often each was counted outside the block.
+Elsewhere = Callable[[int, np.ndarray], np.ndarray]
 Finish = Callable[[Arrays, Elsewhere], Mapping]
 
 _BLOCKS = "block bigint, n_keys bigint, doc_ids array<bigint>, arrays array<binary>"
 _RUNS = "hash_range int, origin struct<block: bigint, place: bigint>, high array<int>, low array<short>, n array<int>"
 _KEY = ["hash_range", "key"]
 
-# A place holds the number of a count table above the position of a key among its block's.
+# A block lists the keys of each table in two parts: those that it has once, which need no count, and the others.
+# A key's place holds the number of its list above its position there.
 _PLACE_BITS = 32
 
 
@@ -59,6 +61,8 @@ def store_blocks(docs: DataFrame, encode: Callable[[pa.Array], Arrays]) -> DataF
                     "arrays": [[pack(array) for array in arrays]],
                 }
             )
+        # The worker goes on to steps that need their memory in NumPy.
+        pa.default_memory_pool().release_unused()
 
     return materialize_bucketed(texts_of(docs).mapInArrow(to_blocks, _BLOCKS), "block")
 
@@ -67,7 +71,7 @@ def count_keys(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("n_keys")).first()[0] or 0
 
 
-def tally(blocks: DataFrame, explode: Callable[[Arrays], Iterable[np.ndarray]], keys: int, tables: int = 1) -> DataFrame:
+def tally(blocks: DataFrame, explode: Explode, keys: int, tables: int = 1) -> DataFrame:
     """A row for each distinct key of each `block`, with its `place` and its count `n` there, partitioned by range.
 
     `explode` gives a block's 64-bit hashes for each of the count `tables`, none of which has more than so many `keys`.
@@ -80,15 +84,16 @@ def tally(blocks: DataFrame, explode: Callable[[Arrays], Iterable[np.ndarray]],
         for batch in batches:
             for block, arrays in zip(batch["block"].to_pylist(), batch["arrays"], strict=True):
                 for table, hashes in enumerate(explode(_unpacked(arrays.values))):
-                    yield _runs(block, table, hashes, ranges)
+                    yield from _runs(block, table, hashes, ranges)
 
     runs = blocks.select("block", "arrays").mapInArrow(to_runs, _RUNS).repartitionById(ranges * tables, "hash_range")
-    return runs.select("hash_range", "origin", F.posexplode(F.arrays_zip("high", "low", "n"))).select(
+    position = F.col("position")
+    return runs.select("hash_range", "origin", "low", "n", F.posexplode("high").alias("position", "high")).select(
         "hash_range",
-        (F.shiftleft(F.col("col.high").cast("bigint"), 16) + F.col("col.low")).alias("key"),
+        (F.shiftleft(F.col("high").cast("bigint"), 16) + F.get("low", position)).alias("key"),
         "origin.block",
-        (F.col("origin.place") + F.col("pos")).alias("place"),
-        "col.n",
+        (F.col("origin.place") + position).alias("place"),
+        F.coalesce(F.get("n", position), F.lit(1)).alias("n"),
     )
 
 
@@ -107,14 +112,11 @@ def join_counts(blocks: DataFrame, tallies: DataFrame, counts: DataFrame, finish
     """
 
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        steps, totals = _from_varints(b"".join(answers["answers"].to_pylist())).reshape(-1, 2).T
-        # An odd step opens a run, and holds a place. An even one holds the distance from the place before.
-        reached, opens = np.cumsum(steps >> 1), steps % 2 == 1
-        places = reached - np.repeat((reached - (steps >> 1))[opens], run_lengths(opens))
-
-        def elsewhere(table: int, size: int) -> np.ndarray:
-            found, in_table = np.zeros(size, np.int64), places >> _PLACE_BITS == table
-            found[places[in_table] - (table << _PLACE_BITS)] = totals[in_table]
+        def elsewhere(table: int, own_counts: np.ndarray) -> np.ndarray:
+            found = np.zeros(len(own_counts), np.int64)
+            for number, listed in _lists(table, own_counts):
+                positions, totals = _read_answers(answers.filter(answers["list"].to_numpy() == number)["answers"])
+                found[listed[positions]] = totals
             return found
 
         columns = finish(_unpacked(block["arrays"][0].values), elsewhere)
@@ -123,40 +125,54 @@ def join_counts(blocks: DataFrame, tallies: DataFrame, counts: DataFrame, finish
     # A range of the count table fits a task by construction.
     joined = tallies.join(counts.hint("shuffle_hash"), _KEY)
     found = joined.select("block", "place", (F.col("total") - F.col("n")).alias("total"))
-    returning = found.mapInArrow(_answers, "block bigint, answers binary").groupBy("block")
+    returning = found.mapInArrow(_answers, "block bigint, list bigint, answers binary").groupBy("block")
     return blocks.groupBy("block").cogroup(returning).applyInArrow(finish_block, f"doc_id bigint, {schema}")
 
 
-def _runs(block: int, table: int, hashes: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """The distinct hashes of a block and their counts, as one row for each range that they reach."""
+def _lists(table: int, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    return enumerate((np.flatnonzero(counts == 1), np.flatnonzero(counts > 1)), 2 * table)
+
+
+def _runs(block: int, table: int, hashes: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
+    """The distinct hashes of a block and their counts, as one row for each list and range."""
     hashes = np.sort(hashes)
     is_new = run_starts(hashes)
-    keys = hashes[is_new]
-    numbers = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    starts = np.flatnonzero(run_starts(numbers))
-    bounds = np.append(starts, len(keys)).astype(np.int32)
-    return pa.record_batch(
-        {
-            "hash_range": numbers[starts].astype(np.int32) + table * ranges,
-            "origin": pa.StructArray.from_arrays(
-                [np.full(len(starts), block), starts + (table << _PLACE_BITS)], ["block", "place"]
-            ),
-            "high": pa.ListArray.from_arrays(bounds, (keys >> np.uint64(16)).astype(np.int32)),
-            "low": pa.ListArray.from_arrays(bounds, keys.astype(np.int16)),
-            "n": pa.ListArray.from_arrays(bounds, run_lengths(is_new).astype(np.int32)),
-        }
-    )
+    distinct, counts = hashes[is_new], run_lengths(is_new).astype(np.int32)
+    for number, listed in _lists(table, counts):
+        keys = distinct[listed]
+        in_range = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        starts = np.flatnonzero(run_starts(in_range))
+        bounds = np.append(starts, len(keys)).astype(np.int32)
+        origins = [np.full(len(starts), block), starts + (number << _PLACE_BITS)]
+        n = pa.ListArray.from_arrays(bounds, counts[listed])
+        yield pa.record_batch(
+            {
+                "hash_range": in_range[starts].astype(np.int32) + table * ranges,
+                "origin": pa.StructArray.from_arrays(origins, ["block", "place"]),
+                "high": pa.ListArray.from_arrays(bounds, (keys >> np.uint64(16)).astype(np.int32)),
+                "low": pa.ListArray.from_arrays(bounds, keys.astype(np.int16)),
+                "n": n if number % 2 else pa.nulls(len(n), n.type),
+            }
+        )
 
 
 def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run of rising places as steps and totals. A step is odd for the first position, and then even for a gap."""
     for batch in batches:
         blocks, places, totals = (column.to_numpy() for column in batch.columns)
-        gaps = np.diff(places, prepend=0)
-        opens = run_starts(blocks) | (gaps < 0)
-        data, offsets = _to_varints(np.column_stack([np.where(opens, 2 * places + 1, 2 * gaps), totals]).ravel())
+        lists, positions = np.divmod(places, 1 << _PLACE_BITS)
+        gaps = np.diff(positions, prepend=0)
+        opens = run_starts(blocks) | run_starts(lists) | (gaps < 0)
+        data, offsets = _to_varints(np.column_stack([np.where(opens, 2 * positions + 1, 2 * gaps), totals]).ravel())
         bounds = offsets[::2][np.append(opens, True)].astype(np.int32)
         answers = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-        yield pa.record_batch({"block": blocks[opens], "answers": answers})
+        yield pa.record_batch({"block": blocks[opens], "list": lists[opens], "answers": answers})
+
+
+def _read_answers(answers: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    steps, totals = _from_varints(b"".join(answers.to_pylist())).reshape(-1, 2).T
+    reached, opens = np.cumsum(steps >> 1), steps % 2 == 1
+    return reached - np.repeat(reached[opens] - (steps[opens] >> 1), run_lengths(opens)), totals
 
 
 def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

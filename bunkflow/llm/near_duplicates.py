@@ -117,7 +117,7 @@ def _rarest_shared(
 ) -> tuple[pa.ListArray, np.ndarray]:
     """Of each set's `taken` rarest values, those that another set has too, rarest first, and how many no other has."""
     _, numbers, in_block = np.unique(values, return_inverse=True, return_counts=True)
-    holders, owners = (in_block + elsewhere(0, len(in_block)))[numbers], owners_of(sizes)
+    holders, owners = (in_block + elsewhere(0, in_block))[numbers], owners_of(sizes)
     rarest = np.lexsort((values, holders, owners))[places_of(sizes) < taken[owners]]
     shared = rarest[holders[rarest] > 1]
     counts = np.bincount(owners[shared], minlength=len(sizes))
