@@ -18,6 +18,10 @@ def id_list(text: str) -> list[int]:
     return [int(part) for part in text.split(",")]
 
 
+def name_list(text: str) -> list[str]:
+    return text.split(",")
+
+
 def row_counts(text: str) -> dict[str, int]:
     return {table: int(count) for table, count in (part.split("=") for part in text.split(","))}
 
@@ -40,6 +44,7 @@ def correction_list(text: str) -> list[Correction]:
 
 _PARSER_BY_NAME = {
     "ids": id_list,
+    "names": name_list,
     "counts": row_counts,
     "holidays": date_list,
     "keys": key_list,
@@ -59,6 +64,7 @@ _HELP = {
     "count": "rows to draw (default: as many as the source table has)",
     "files_per_batch": "the most new files to take into one batch (default: all)",
     "ids": "ids to work on, such as 3,5,8 (default: those in the request log)",
+    "names": "the tables to change, such as hostel,rooms (default: client cards, reservations and service lines)",
     "holidays": "the days to mark as holidays, such as 2026-01-01,2026-05-01 (default: those of 2025)",
     "archive": "folder of the archive (default: inside the target)",
     "action": "fetch, update, shift or delete",

@@ -8,7 +8,7 @@ from bunkflow.plans.generation import dataset, traffic
 from bunkflow.plans.models import conversion, forecast, offers, segments
 from bunkflow.plans.reports import front_desk
 from bunkflow.plans.requests import merging, parsing
-from bunkflow.plans.tables import archiving, copying, corrections, operations
+from bunkflow.plans.tables import archiving, changes, copying, corrections, operations
 from bunkflow.plans.warehouse import loading, maintenance, refresh, revenue
 from bunkflow.streaming import boards
 
@@ -32,12 +32,13 @@ JOBS = (
     operations.project_keys,
     operations.lookup_by_key,
     operations.lookup_by_composite_key,
-    operations.append_rows,
-    operations.update_by_key,
-    operations.update_by_composite_key,
-    operations.shift_start_date,
-    operations.delete_by_key,
-    operations.delete_by_composite_key,
+    changes.append_rows,
+    changes.update_by_key,
+    changes.update_by_composite_key,
+    changes.shift_start_date,
+    changes.delete_by_key,
+    changes.delete_by_composite_key,
+    changes.chain_table_changes,
     copying.stage_source_tables,
     copying.export_table_json,
     copying.copy_source_database,

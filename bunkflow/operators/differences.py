@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkflow.operators.upserts import upsert
 from bunkflow.sources.folders import materialize
-from bunkflow.sources.store import DELETED, StoredTable
+from bunkflow.sources.store import StoredTable
 
 CHANGE_TYPES = ("inserted", "updated", "deleted")
 
@@ -18,12 +19,18 @@ def surplus_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def merge_differences(
-    table: StoredTable, old: DataFrame, new: DataFrame, key: Sequence[str], ignoring: Sequence[str] = ()
+    table: StoredTable,
+    old: DataFrame,
+    new: DataFrame,
+    key: Sequence[str],
+    ignoring: Sequence[str] = (),
+    batch: str | None = None,
 ) -> DataFrame:
-    """Turn some `old` rows of a stored table into `new` ones by writing only those that differ, and return those.
+    """Turn some `old` rows of a stored table into `new` ones, and return those that differ.
 
     `key` must be unique and never null. Each returned row has its `change_type`, and a deleted one has nothing else but
-    its key. A row that differs only in the columns in `ignoring` is left as it is.
+    its key. A row that differs only in the columns in `ignoring` is left as it is, and so is a partition in which no
+    row differs.
     """
     values = [column for column in old.columns if column not in key]
     compared = F.struct(*(column for column in values if column not in ignoring))
@@ -32,10 +39,11 @@ def merge_differences(
         old.select(*key, compared.alias("_old"))
         .join(new.select(*key, *values, compared.alias("_new")), list(key), "full")
         .where(~F.col("_old").eqNullSafe(F.col("_new")))
-        .select(*old.columns, change_type.alias("change_type"))
+        .select(*old.columns, change_type.alias("change_type"), "_old")
     )
-    table.merge(differences.withColumn(DELETED, F.col("change_type") == "deleted").drop("change_type"), key)
-    return differences
+    written = differences.where(F.col("change_type") != "deleted").select(old.columns)
+    upsert(table, written, key, differences.where(F.isnotnull("_old")).select(*key, "_old.*"), batch)
+    return differences.drop("_old")
 
 
 def change_flags(differences: DataFrame) -> DataFrame:

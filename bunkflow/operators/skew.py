@@ -77,9 +77,12 @@ def needs_large_shuffle(rows: DataFrame, parents: DataFrame) -> bool:
     if stored_bytes(rows) <= min(_SMALL_TABLE_BYTES, threshold) or stored_bytes(parents) <= threshold:
         return False
     # Spark's estimate multiplies the sides of every join. Parents with small inputs are still broadcast at run time.
-    inputs = _plan(parents).collectLeaves()
-    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return input_bytes * _GROWTH_WHEN_JOINED > threshold
+    return _leaf_bytes(_plan(parents)) * _GROWTH_WHEN_JOINED > threshold
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that a frame is made from. It is found without optimizing the plan."""
+    return _leaf_bytes(rows._jdf.queryExecution().analyzed())
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -106,5 +109,10 @@ def _recent_findings(question: tuple) -> tuple[Lock, dict]:
     return Lock(), {}
 
 
+def _leaf_bytes(plan) -> int:
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
-from typing import NamedTuple
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,11 @@ from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import literal_rows
 from bunkflow.plans.analytics.guests import duplicate_client_cards
 from bunkflow.plans.documents.migration import built_if_missing, collection
-from bunkflow.plans.requests.merging import Journal
 from bunkflow.plans.requests.parsing import calls
 from bunkflow.plans.warehouse.loading import load_tables
 from bunkflow.plans.warehouse.model import Warehouse
 from bunkflow.sources import folders
+from bunkflow.sources.erasure import PLACES, Place, blanked, marked
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.store import FORMAT_OPTIONS, Store, StoredTable
 from bunkflow.sources.tables import Source, open_tables
@@ -29,10 +29,9 @@ _CARDS = "client_registration_card"
 _DETAILS = ("full_name", "phone", "gender", "employee_id")
 _COUNT_OF = {"accommodation": "stay_count", "reservation": "reservation_count"}
 
-logger = logging.getLogger(__name__)
+_FILES_BLANKED_AT_ONCE = 10_000
 
-_PERSONAL = ("full_name", "phone", "gender")
-_IN_RESERVATIONS = ("client_info.full_name", "client_info.phone")
+logger = logging.getLogger(__name__)
 
 
 def merge_duplicate_clients(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -77,14 +76,6 @@ def merge_duplicate_clients(spark: SparkSession, source: Source, target: str | N
     return stored[_CARDS].join(counts, "id")
 
 
-class Place(NamedTuple):
-    """A stored table that holds personal `fields`, and its column for the client's id."""
-
-    table: StoredTable
-    fields: tuple[str, ...] = _PERSONAL
-    id_column: str = "client_id"
-
-
 def erase_clients(
     spark: SparkSession,
     source: Source,
@@ -98,9 +89,10 @@ def erase_clients(
     is built first. Without `ids`, the clients are those that the logged DELETE requests name. All rows, ids and keys
     stay, so facts still find their client, and the source is left as it is.
 
+    The ids are kept in `erased_clients`, and from then on every job that writes to the target leaves these values out.
     Each place changes in one step. Then the values are also blanked in the files of its earlier versions, in the JSON
-    form of the collections, and in the journals of client requests. Exports and other targets are not touched. Erasing
-    is safe to repeat, and a rerun finishes what a stopped run began.
+    form of the collections, and in the stored requests. Exports and other targets are not touched. Erasing is safe to
+    repeat, and a rerun finishes what a stopped run began.
 
     Returns per `place` and client its rows, whether it is `erased`, and the three values as they are now stored.
     """
@@ -119,71 +111,57 @@ def erase_clients(
         lambda: built_if_missing(store, "client", tables, now),
         lambda: built_if_missing(store, "reservation", tables, now),
     )
-    places = {
-        _CARDS: Place(store.operational(_CARDS), id_column="id"),
-        "dim_client": Place(warehouse.table("dim_client")),
-        "doc_client": Place(collection(store, "client")),
-        "doc_reservation": Place(collection(store, "reservation"), _IN_RESERVATIONS),
+    erased = store.erased_clients.replace(listed.union(store.erased_clients.read_or_empty()).distinct())
+    declared = _declared_tables(warehouse)
+    reported = {
+        _CARDS: _CARDS,
+        "dim_client": "dim_client",
+        "client_documents_parquet": "doc_client",
+        "reservation_documents_parquet": "doc_reservation",
     }
 
-    def erased(name: str) -> DataFrame:
-        place = places[name]
-        rows = place.table.replace(_blanked(place.table.read(), place, listed))
-        _blank_files(place, listed, [version.path for version in place.table.history()[:-1]])
+    def erase(name: str) -> None:
+        table = declared.get(name) or store.table(name)
+        earlier = [write.path for write in table.history()]
+        if name in reported:
+            table.rewrite(table.read())
+        if earlier:
+            _blank_files(table, PLACES[name], erased, earlier)
+
+    def report(name: str) -> DataFrame:
+        place = PLACES[name]
         values = (F.max(field).alias(field.split(".")[-1]) for field in place.fields)
-        per_client = _marked(rows, place, listed).groupBy(
-            F.lit(name).alias("place"), F.col(place.id_column).alias("client_id")
+        per_client = marked(declared[name].read(), place, listed).groupBy(
+            F.lit(reported[name]).alias("place"), F.col(place.id_column).alias("client_id")
         )
         return per_client.agg(F.count("*").alias("row_count"), F.max("_listed").alias("erased"), *values)
 
-    def blank_throughout(place: Place) -> None:
-        _blank_files(place, listed, [version.path for version in place.table.history()])
-
-    for_each(spark, _other_copies(store), blank_throughout)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), for_each(spark, places, erased).values())
+    for_each(spark, PLACES, erase)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(report, reported))
 
 
-def _other_copies(store: Store) -> list[Place]:
-    """The further tables with personal data that other jobs may have left in the store."""
-    places = (
-        Place(collection(store, "client", "json")),
-        Place(collection(store, "reservation", "json"), _IN_RESERVATIONS),
-        Place(store.table("client_phone_changes"), ("phone",)),
-        Place(Journal(store, _CARDS).table, (*_PERSONAL, "payload")),
-        Place(store.table(f"{_CARDS}_unusable_requests"), ("payload",)),
-    )
-    return [place for place in places if place.table.exists()]
-
-
-def _marked(rows: DataFrame, place: Place, listed: DataFrame) -> DataFrame:
-    ids = listed.toDF(place.id_column).withColumn("_listed", F.lit(True))
-    return join_catalogue(rows, ids, place.id_column, "left").fillna(False, "_listed")
-
-
-def _blanked(rows: DataFrame, place: Place, listed: DataFrame) -> DataFrame:
-    columns = {column: F.col(column) for column in rows.columns}
-    for field in place.fields:
-        column, _, member = field.partition(".")
-        kept = F.when(~F.col("_listed"), F.col(field))
-        columns[column] = columns[column].withField(member, kept) if member else kept
-    return _marked(rows, place, listed).select(*(value.alias(column) for column, value in columns.items()))
+def _declared_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
+    """The places that have a declared schema, format or partitioning, by their name in the store."""
+    store = warehouse.store
+    documents = (collection(store, name, form) for name in ("client", "reservation") for form in FORMAT_OPTIONS)
+    tables = store.operational(_CARDS), warehouse.table("dim_client"), *documents
+    return {table.folder.rpartition("/")[2]: table for table in tables}
 
 
-def _blank_files(place: Place, listed: DataFrame, versions: list[str]) -> None:
+def _blank_files(table: StoredTable, place: Place, erased: DataFrame, versions: list[str]) -> None:
     """Blank the values in just those files of some versions that hold any. Each file keeps its name and its rows."""
-    table, spark = place.table, place.table.spark
+    spark, file = table.spark, F.col("_metadata.file_path").alias("_file")
     for path in table.unfinished_paths():
         logger.warning("%s is what is left of a failed write; it cannot be read, and may hold personal data", path)
-    file = F.col("_metadata.file_path").alias("_file")
     holding = table.scan(versions).where(F.coalesce(*place.fields).isNotNull()).select(place.id_column, file)
-    found = _marked(holding, place, listed).where(F.col("_listed")).select("_file", F.md5("_file")).distinct().collect()
-    if not found:
-        return
-    files = {unquote(uri): name for uri, name in found}
-    drafts = f"{folders.new_scratch_folder(spark, inside=table.folder)}/drafts"
-    rows = _blanked(table.scan(list(files), deleted=True).select("*", F.md5(file).alias("draft")), place, listed)
-    writer = rows.repartition("draft").write.partitionBy("draft").option("maxRecordsPerFile", 0)
-    writer.options(**FORMAT_OPTIONS[table.file_format]).save(drafts, table.file_format)
-    for path, name in files.items():
-        (draft,) = (part for part in folders.child_names(spark, f"{drafts}/draft={name}") if part.startswith("part-"))
-        folders.update_file(spark, path, f"{drafts}/draft={name}/{draft}")
+    found = marked(holding, place, erased).where(F.col("_listed")).select("_file", F.md5("_file").alias("draft"))
+    remaining = materialize(found.distinct()).toLocalIterator()
+    while files := {unquote(uri): name for uri, name in islice(remaining, _FILES_BLANKED_AT_ONCE)}:
+        drafts = f"{folders.new_scratch_folder(spark, inside=table.folder)}/drafts"
+        rows = blanked(table.scan(list(files)).select("*", F.md5(file).alias("draft")), place, erased)
+        writer = rows.repartition("draft").write.partitionBy("draft").option("maxRecordsPerFile", 0)
+        writer.options(**FORMAT_OPTIONS[table.file_format]).save(drafts, table.file_format)
+        for path, name in files.items():
+            folder = f"{drafts}/draft={name}"
+            (draft,) = (part for part in folders.child_names(spark, folder) if part.startswith("part-"))
+            folders.update_file(spark, path, f"{folder}/{draft}")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import NOW
 from bunkflow.functions.rules import line_cost
 from bunkflow.operators.differences import merge_differences, surplus_rows
-from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import tally
+from bunkflow.operators.upserts import rows_with
 from bunkflow.plans.documents.migration import built_if_missing, collection, doc_accommodation, doc_hostel, documents_of
+from bunkflow.plans.requests.applied import AppliedRequests, enter
 from bunkflow.plans.requests.merging import LiveTable
-from bunkflow.plans.requests.parsing import usable
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, open_tables
@@ -34,20 +34,18 @@ def refresh_stay_documents(
     """
     tables, store = open_tables(spark, source), Store(spark, target)
     live = {name: LiveTable(store, name, tables[name]) for name in ("accommodation", "service_accommodation")}
-    stored, _ = together(
+    together(
         spark,
         lambda: built_if_missing(store, "accommodation", tables, now),
         lambda: for_each(spark, live, lambda name: live[name].merge(tables.requests)),
     )
     documents = collection(store, "accommodation")
-    reader = f"documents_{max(version.number for version in documents.history() if version.kind == 'full')}"
-    of_stays, of_lines = (table.journal.unread_by(reader) for table in live.values())
-    with of_stays as stay_requests, of_lines as line_requests:
-        requests = stay_requests.unionByName(line_requests, allowMissingColumns=True)
-        touched = materialize(usable(requests).select(_STAY).distinct())
-        affected = for_each(spark, live, lambda name: materialize(live[name].rows_of(touched)))
-        new = documents_of("accommodation", tables.replacing(**affected), now)
-        changes = merge_differences(documents, join_catalogue(stored, touched, _STAY, "left_semi"), new, _STAY)
+    of_stays, of_lines = (table.applied.read(name) for name, table in live.items())
+    requests, batch = enter(store, AppliedRequests(store, documents).leave_out(of_stays.union(of_lines)), "refresh")
+    touched = requests.select(_STAY)
+    affected = for_each(spark, live, lambda name: materialize(rows_with(live[name].table, touched)))
+    new = documents_of("accommodation", tables.replacing(**affected), now)
+    changes = merge_differences(documents, rows_with(documents, touched), new, _STAY, batch=batch)
     return changes.select(*_STAY, "change_type", "client_id", "dates", "pricing")
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from bunkflow.operators.joins import join_parent
 from bunkflow.operators.parallel import for_each
+from bunkflow.sources.partitions import Partitioning
 from bunkflow.sources.schemas import parents_of, table_spec
-from bunkflow.sources.store import Partitioning, Store, StoredTable
+from bunkflow.sources.store import Store, StoredTable
 from bunkflow.sources.tables import Source, open_tables
 
 _STAYS, _RESERVATIONS, _LINES = _ARCHIVED = "accommodation", "reservation", "service_accommodation"
@@ -64,7 +65,7 @@ def archive_history(
 
 def archived_table(archive: Store, name: str) -> StoredTable:
     """The archived rows of a table, with their `archive_year`. `read([2019])` opens only that year's files."""
-    by_year = Partitioning("year", F.col("archive_year"))
+    by_year = Partitioning("year", "archive_year", F.col("archive_year"), min_bytes=0)
     return archive.table(name, f"{table_spec(name).schema}, archive_year int", partitioning=by_year)
 
 
@@ -79,11 +80,11 @@ def _move(live: StoredTable, archived: StoredTable, with_year: Callable[[DataFra
         return f"from-{live.history()[-1].number}"
 
     while pending := archived.batch_path(batch()):
-        live.replace(live.read().exceptAll(archived.scan([pending]).drop("archive_year")))
+        live.rewrite(live.read().exceptAll(archived.scan([pending]).drop("archive_year")))
     rows = live.read()
     dated = with_year(rows)
     archived.append(dated.dropna(subset="archive_year"), batch())
-    live.replace(dated.where(F.isnull("archive_year")).select(rows.columns))
+    live.rewrite(dated.where(F.isnull("archive_year")).select(rows.columns))
 
 
 def _dated(lines: DataFrame, stay_dates: DataFrame) -> DataFrame:

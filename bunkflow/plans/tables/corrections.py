@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.operators.parallel import for_each
 from bunkflow.operators.summaries import literal_rows
+from bunkflow.operators.upserts import rows_with, upsert
 from bunkflow.plans.requests.parsing import moves_start_date
-from bunkflow.sources.folders import materialize_measured
+from bunkflow.sources.folders import materialize, materialize_measured
 from bunkflow.sources.schemas import SchemaError, TableSpec, changeable_spec
-from bunkflow.sources.store import DELETED, Store
+from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Source, Tables, open_tables
 
 Keys = DataFrame | str | Sequence[int | tuple[int, ...]]
@@ -129,19 +130,20 @@ def _carry_out(store: Store, tables: Tables, correction: Correction, batch: str
             new.cast("string").alias("new_value"),
         )
 
-    wanted = keys.select(*spec.key).distinct()
+    wanted = keys.select(*spec.key)
+    if action == "fetch" and not stored.exists():
+        return report(join_catalogue(tables[spec.name], wanted, spec.key, "left_semi"), value, value)
     if action == "fetch":
-        present = stored.read() if stored.exists() else tables[spec.name]
-        return report(join_catalogue(present, wanted, spec.key, "left_semi"), value, value)
-    hit = join_catalogue(stored.create_if_missing(tables[spec.name]), wanted, spec.key, "left_semi")
+        return report(rows_with(stored, wanted), value, value)
+    stored.create_if_missing(tables[spec.name])
+    hit = materialize(rows_with(stored, wanted))
     if action == "delete":
-        stored.merge(keys.select(*spec.key).withColumn(DELETED, F.lit(True)), spec.key, batch)
+        upsert(stored, hit.limit(0), spec.key, hit, batch)
         return report(hit, value, F.lit(None))
     if action == "shift":
-        stored.merge(hit.withColumn(spec.editable, F.date_sub(value, 1)), spec.key, batch)
-        return report(join_catalogue(stored.read(), wanted, spec.key, "left_semi"), F.date_add(value, 1), value)
+        upsert(stored, hit.withColumn(spec.editable, F.date_sub(value, 1)), spec.key, hit, batch)
+        return report(rows_with(stored, wanted), F.date_add(value, 1), value)
     updated = join_catalogue(hit, keys, list(spec.key)).withColumn(spec.editable, F.col("new_value"))
-    stored.merge(updated.select(*spec.columns), spec.key, batch)
-    read_back = join_catalogue(stored.read(), wanted, spec.key, "left_semi")
-    read_back = read_back.select(*spec.key, value.alias("new_value")).distinct()
+    upsert(stored, updated.select(*spec.columns), spec.key, batch=batch)
+    read_back = rows_with(stored, wanted).select(*spec.key, value.alias("new_value")).distinct()
     return report(join_catalogue(hit, read_back, list(spec.key)), value, F.col("new_value"))

@@ -1,31 +1,16 @@
-"""Listing a table, looking rows up in it, and applying one kind of logged change to it.
-
-Listings and lookups show the tables as copied, without the logged changes. A job that changes a table stores the new
-one and leaves the source as it is.
-"""
+"""Listing a table and looking rows up in it. To see changed tables, give the target of the changes as the source."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkflow.operators.batches import look_up, move_earlier, update_column
-from bunkflow.operators.joins import join_catalogue, join_parent
+from bunkflow.operators.batches import look_up
+from bunkflow.operators.joins import join_parent
 from bunkflow.operators.ordered import with_position
-from bunkflow.operators.parallel import together
-from bunkflow.plans.requests.parsing import (
-    TURN_ORDER,
-    as_table_columns,
-    calls,
-    moves_start_date,
-    parse_requests,
-    unusable,
-    usable,
-)
-from bunkflow.sources.folders import materialize
-from bunkflow.sources.schemas import SchemaError, TableSpec, changeable_spec, table_spec
-from bunkflow.sources.store import Store
-from bunkflow.sources.tables import Source, Tables, open_tables
+from bunkflow.plans.requests.parsing import as_table_columns, calls
+from bunkflow.sources.schemas import changeable_spec, table_spec
+from bunkflow.sources.tables import Source, open_tables
 
 
 def list_table(spark: SparkSession, source: Source, table: str = "service_accommodation") -> DataFrame:
@@ -70,103 +55,3 @@ def lookup_by_key(spark: SparkSession, source: Source, table: str = "client_regi
 def lookup_by_composite_key(spark: SparkSession, source: Source, table: str = "reservation") -> DataFrame:
     """Answer the logged GET requests for a table with a two-column key. A request gets every row with its key."""
     return lookup_by_key(spark, source, table)
-
-
-def append_rows(
-    spark: SparkSession, source: Source, target: str | None = None, table: str = "reservation", batch: str | None = None
-) -> DataFrame:
-    """Append the rows of the logged POST requests to a stored copy of a table, and return that table.
-
-    Links to other tables are not checked, but an id stays unique: a POST that reuses one is set aside, with the other
-    unusable requests, in `<table>_unusable_requests`. Name the `batch` to make a rerun append nothing.
-    """
-    spec = changeable_spec(table)
-    tables = open_tables(spark, source)
-    store = Store(spark, target)
-    stored = store.operational(table)
-    present, posts = together(
-        spark, lambda: stored.create_if_missing(tables[table]), lambda: materialize(_parsed(tables, "POST", table))
-    )
-    if spec.has_id:
-        posts = _refuse_taken_ids(posts, present, spec)
-    together(
-        spark,
-        lambda: stored.append(spec.conformed(usable(posts).select(*as_table_columns(spec, spec.columns))), batch),
-        lambda: store.table(f"{table}_unusable_requests").merge(unusable(posts), ["request_id"], batch),
-    )
-    return stored.read()
-
-
-def update_by_key(
-    spark: SparkSession, source: Source, target: str | None = None, table: str = "client_registration_card"
-) -> DataFrame:
-    """Set a table's editable column from the logged PUT requests, the last one per key winning.
-
-    Returns every row, with `updated` telling whether a request set it. The stored table has no such column.
-    """
-    spec = changeable_spec(table)
-    if spec.editable is None or moves_start_date(spec):
-        raise SchemaError(f"no request sets a column of {table}")
-    tables = open_tables(spark, source)
-    sent = as_table_columns(spec, [*spec.key, spec.editable])
-    updates = materialize(usable(_parsed(tables, "PUT", table)).select(*sent, *TURN_ORDER))
-    updated = update_column(tables[table], updates, spec.key, spec.editable, TURN_ORDER)
-    Store(spark, target).operational(table).replace(updated.drop("updated"))
-    return updated
-
-
-def update_by_composite_key(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Correct the quantities of service lines from the logged PUT requests. All lines with a key get its last value."""
-    return update_by_key(spark, source, target, "service_accommodation")
-
-
-def shift_start_date(
-    spark: SparkSession, source: Source, target: str | None = None, table: str = "reservation"
-) -> DataFrame:
-    """Move the start of reservations or stays one day earlier per logged date change, whatever date it sends.
-
-    Returns every row, with `days_shifted`. The stored table has no such column.
-    """
-    spec = changeable_spec(table)
-    if not moves_start_date(spec):
-        raise SchemaError(f"no request moves the start of {table}")
-    tables = open_tables(spark, source)
-    shifts = materialize(usable(_parsed(tables, "PUT", table)).select(*spec.key))
-    shifted = move_earlier(tables[table], shifts, spec.key, spec.editable)
-    Store(spark, target).operational(table).replace(shifted.drop("days_shifted"))
-    return shifted
-
-
-def delete_by_key(
-    spark: SparkSession, source: Source, target: str | None = None, table: str = "client_registration_card"
-) -> DataFrame:
-    """Remove the rows that the logged DELETE requests name. Rows of other tables that point to them stay."""
-    spec = changeable_spec(table)
-    tables = open_tables(spark, source)
-    deletions = calls(tables.requests, "DELETE", table).select(*as_table_columns(spec, spec.key))
-    remaining = join_parent(tables[table], deletions.distinct(), spec.key, "left_anti").select(*spec.columns)
-    return Store(spark, target).table(table).replace(remaining)
-
-
-def delete_by_composite_key(
-    spark: SparkSession, source: Source, target: str | None = None, table: str = "service_accommodation"
-) -> DataFrame:
-    """Remove every row whose two-column key a logged DELETE request names."""
-    return delete_by_key(spark, source, target, table)
-
-
-def _parsed(tables: Tables, verb: str, table: str) -> DataFrame:
-    return parse_requests(calls(tables.requests, verb, table), [table])
-
-
-def _refuse_taken_ids(posts: DataFrame, present: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give the problem `id_taken` to the usable POSTs whose id is in the table or in an earlier usable POST."""
-    id_name = spec.shared_name(spec.key[0])
-    firsts = usable(posts).groupBy(id_name).agg(F.min_by("request_id", F.struct(*TURN_ORDER)).alias("first_request"))
-    present_ids = present.select(*spec.key).toDF(id_name)
-    in_table = join_catalogue(present_ids, posts.select(id_name).distinct(), id_name, "left_semi")
-    taken_ids = in_table.select(id_name, F.lit(True).alias("in_table")).distinct()
-    marked = join_parent(posts, firsts, id_name, "left")
-    marked = join_parent(marked, taken_ids, id_name, "left").fillna(False, "in_table")
-    taken = F.col("in_table") | (F.col("request_id") != F.col("first_request"))
-    return marked.withColumn("problem", F.coalesce("problem", F.when(taken, "id_taken")))

@@ -1,5 +1,7 @@
 """The table jobs in DuckDB's SQL, at their default parameters. The tests compare the jobs with these."""
 
+import re
+
 from bunkflow.plans.requests.sql import REQUESTS, date_field, text_field
 from bunkflow.sources.schemas import OPERATIONAL
 
@@ -96,6 +98,60 @@ WHERE NOT EXISTS (
 )
 """
 
+CLIENTS_AFTER_APPEND = f"""
+SELECT * FROM client_registration_card
+UNION ALL (
+    SELECT client_id, {text_field("full_name")}, {text_field("phone")}, {text_field("gender")}, employee_id
+    FROM ({REQUESTS})
+    WHERE verb = 'POST' AND entity = 'client_registration_card' AND body IS NOT NULL
+      AND client_id IS NOT NULL AND client_id NOT IN (SELECT id FROM client_registration_card)
+    QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY sent_at, request_id) = 1
+)
+"""
+
+SERVICE_LINES_AFTER_APPEND = f"""
+SELECT * FROM service_accommodation
+UNION ALL
+SELECT service_id, accommodation_id, CASE WHEN json_type(body, '$.cnt') IN ('BIGINT', 'UBIGINT')
+                                          THEN TRY_CAST(json_extract_string(body, '$.cnt') AS INTEGER) END
+FROM ({REQUESTS})
+WHERE verb = 'POST' AND entity = 'service_accommodation' AND body IS NOT NULL
+  AND service_id IS NOT NULL AND accommodation_id IS NOT NULL
+"""
+
+REMAINING_RESERVATIONS = """
+SELECT * FROM reservation b
+WHERE NOT EXISTS (
+    FROM api_request q
+    WHERE verb = 'DELETE' AND entity = 'reservation' AND q.client_id = b.client_id AND q.seat_id = b.seat_id
+)
+"""
+
+_CHANGES_OF_A_BATCH = {
+    "client_registration_card": (CLIENTS_AFTER_APPEND, UPDATED_PHONES, REMAINING_CLIENTS),
+    "reservation": (RESERVATIONS_AFTER_APPEND, SHIFTED_RESERVATIONS, REMAINING_RESERVATIONS),
+    "service_accommodation": (SERVICE_LINES_AFTER_APPEND, UPDATED_QUANTITIES, REMAINING_SERVICE_LINES),
+}
+
+
+def rows_after_batches(*batches: str) -> str:
+    """The three tables after chained changes, where each batch is a condition on the request log."""
+    steps, results = [], []
+    for table, changes in _CHANGES_OF_A_BATCH.items():
+        spec, state = OPERATIONAL[table], table
+        for batch in batches:
+            for change in changes:
+                query = re.sub(rf"FROM {table}\b", f"FROM {state}", change)
+                query = query.replace("FROM api_request", f"FROM (FROM api_request WHERE {batch})")
+                state = f"step_{len(steps)}"
+                steps.append(f"{state} AS MATERIALIZED (SELECT {', '.join(spec.columns)} FROM ({query}))")
+        columns = ", ".join(f"{column} AS {spec.shared_name(column)}" for column in spec.columns)
+        results.append(f"SELECT '{table}' AS table_name, {columns} FROM {state}")
+    return f"WITH {', '.join(steps)} {' UNION ALL BY NAME '.join(results)}"
+
+
+ROWS_AFTER_ONE_BATCH = rows_after_batches("true")
+
 RESERVATIONS_AS_JSON = "SELECT b.*, CAST(to_json(b) AS VARCHAR) AS json_text FROM reservation b"
 
 COLUMN_PROFILES = " UNION ALL ".join(
@@ -120,3 +176,52 @@ FROM (
     FROM service_accommodation LEFT JOIN accommodation USING (accommodation_id)
 ) GROUP BY 1, 2
 """
+
+# Each table's rows by `id` and the hostel whose set holds them. Rows of the first five tables are in one set only.
+_SET_MEMBERS = {
+    "rooms": "SELECT r.id, h.id FROM rooms r LEFT JOIN hostel h ON h.id = r.hostel_id",
+    "seat": "SELECT s.id, set_id FROM seat s LEFT JOIN of_rooms r ON r.id = s.room_id",
+    "accommodation": "SELECT accommodation_id, set_id FROM accommodation LEFT JOIN of_rooms ON id = room_id",
+    "reservation": "SELECT NULL, set_id FROM reservation LEFT JOIN of_seat ON id = seat_id",
+    "service_accommodation": """
+        SELECT NULL, set_id FROM service_accommodation LEFT JOIN of_accommodation ON id = accommodation_id""",
+    "service": """
+        SELECT id, set_id FROM service LEFT JOIN (
+            SELECT id, hostel_id AS set_id FROM service WHERE hostel_id IN (SELECT id FROM hostel)
+            UNION
+            SELECT service_id, set_id FROM service_accommodation JOIN of_accommodation ON id = accommodation_id
+            WHERE set_id IS NOT NULL
+        ) USING (id)""",
+    "client_registration_card": """
+        SELECT id, set_id FROM client_registration_card LEFT JOIN (
+            SELECT client_id, set_id FROM accommodation JOIN of_rooms ON id = room_id
+            UNION
+            SELECT client_id, set_id FROM reservation JOIN of_seat ON id = seat_id
+        ) ON client_id = id AND set_id IS NOT NULL""",
+    "employee": """
+        SELECT DISTINCT e.id, set_id
+        FROM employee e LEFT JOIN (client_registration_card JOIN of_client_registration_card USING (id))
+        ON employee_id = e.id AND set_id IS NOT NULL""",
+    "comfortt": """
+        SELECT DISTINCT c.id, set_id
+        FROM comfortt c LEFT JOIN (rooms JOIN of_rooms USING (id)) ON type_comfort = c.id AND set_id IS NOT NULL""",
+    "price": """
+        SELECT DISTINCT p.id, set_id
+        FROM price p LEFT JOIN (service JOIN of_service USING (id)) ON price_service = p.id AND set_id IS NOT NULL""",
+    "hostel": """
+        SELECT id, id FROM hostel
+        UNION
+        SELECT h.id, set_id FROM hostel h JOIN (service JOIN of_service USING (id)) ON hostel_id = h.id""",
+}
+
+ROWS_BY_HOSTEL_SET = f"""
+WITH {", ".join(f"of_{name}(id, set_id) AS ({members})" for name, members in _SET_MEMBERS.items())},
+members AS (
+    SELECT *, count(id) OVER (PARTITION BY table_name, id) > 1 AS is_shared
+    FROM ({" UNION ALL ".join(f"SELECT '{name}' AS table_name, * FROM of_{name}" for name in _SET_MEMBERS)})
+)
+SELECT s.id AS hostel_id, t.name AS table_name, count(is_shared) AS row_count, count(*) FILTER (is_shared) AS shared_rows
+FROM (SELECT id FROM hostel UNION SELECT NULL) s CROSS JOIN unnest({list(_SET_MEMBERS)}) t(name)
+LEFT JOIN members m ON m.set_id IS NOT DISTINCT FROM s.id AND m.table_name = t.name
+GROUP BY ALL
+"""

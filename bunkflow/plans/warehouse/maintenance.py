@@ -19,14 +19,18 @@ from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.ordered import with_preceding
 from bunkflow.operators.parallel import together
+from bunkflow.operators.upserts import rows_with, upsert
 from bunkflow.plans.lodging import with_conversion
+from bunkflow.plans.requests.applied import AppliedRequests, enter
 from bunkflow.plans.requests.merging import Journal
-from bunkflow.plans.requests.parsing import TURN_ORDER, calls, parse_requests, usable
+from bunkflow.plans.requests.parsing import TURN_ORDER, calls, parse_changes, parse_requests, usable
 from bunkflow.plans.warehouse.dimensions import WIDTHS, Calendar, calendar_rows
 from bunkflow.plans.warehouse.facts import with_period, with_reservation_parents
 from bunkflow.plans.warehouse.loading import load_tables
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.sources.folders import materialize
+from bunkflow.sources.partitions import by_id_range
+from bunkflow.sources.schemas import CHANGEABLE
 from bunkflow.sources.tables import Source, Tables, open_tables
 
 _CARDS = "client_registration_card"
@@ -47,12 +51,14 @@ def merge_client_history(
     A day's last change opens a version if its phone differs from the one before. Changes are kept in
     `client_phone_changes`, so the log may come at once, day by day or late, and merging it again adds nothing. A late
     change can show a stored version to be redundant. Facts may hold its key, so its row stays, but it is retired: it
-    has no version number, is valid on no day, and is not returned.
+    has no version number, is valid on no day, and is not returned. The versions of an erased client stay as they are.
     """
     tables = open_tables(spark, source)
     warehouse = Warehouse(spark, target)
     journal = warehouse.store.table("client_phone_changes")
     changes = usable(parse_requests(calls(tables.requests, "PUT", _CARDS), [_CARDS]))
+    erased = warehouse.store.erased_clients.read_or_empty().toDF("client_id")
+    changes = join_catalogue(changes, erased, "client_id", "left_anti")
     new_changes, _ = together(
         spark,
         lambda: journal.append(changes.select("client_id", cut("phone", WIDTHS["phone"]), *TURN_ORDER)),
@@ -61,12 +67,12 @@ def merge_client_history(
 
     dimension = warehouse["dim_client"]
     clients = new_changes.select("client_id").distinct()
-    stored = join_catalogue(dimension, clients, "client_id", "left_semi")
+    stored = rows_with(warehouse.table("dim_client"), clients)
     versions = _versions(stored, join_catalogue(journal.read(), clients, "client_id", "left_semi"))
     keyed = with_surrogate_key(
         versions, "unused_key", _VERSION, after=greatest_key(dimension, "client_key")
     ).withColumn("client_key", F.coalesce("client_key", "unused_key"))
-    warehouse.table("dim_client").merge(keyed.select(MODEL["dim_client"].columns), ["client_key"])
+    upsert(warehouse.table("dim_client"), keyed.select(MODEL["dim_client"].columns), ["client_key"])
 
     return warehouse["dim_client"].dropna(subset="version_number").select(
         "client_key", "client_id", "version_number", "phone", "current_flag", "effective_date", "expiration_date"
@@ -111,15 +117,31 @@ def record_cancellations(
     bookings keep their keys, and the log may come in batches, late or twice.
     """
     tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    journal = Journal(warehouse.store, "reservation")
-    together(spark, lambda: journal.record(tables.requests), lambda: load_tables(warehouse, tables, now, [_FACT]))
-    with journal.unread_by(_FACT) as new_requests:
-        requests = _sequenced(journal.history_of(usable(new_requests)))
-        bookings = _after_requests(_births(warehouse, requests), requests, tables)
-        warehouse.table(_FACT).merge(bookings.select(MODEL[_FACT].columns), ["reservation_key"])
+    changes, _ = together(
+        spark,
+        lambda: materialize(usable(parse_changes(tables.requests, "reservation"))),
+        lambda: load_tables(warehouse, tables, now, [_FACT]),
+    )
+    applied = AppliedRequests(warehouse.store, warehouse.table(_FACT))
+    new = applied.leave_out(changes)
+    if not new.isEmpty():
+        _merge_bookings(warehouse, tables, new, applied.batches())
     return warehouse[_FACT].drop(*(column for column in _LINKS if column.endswith("_key")), "date_key")
 
 
+def _merge_bookings(warehouse: Warehouse, tables: Tables, new: DataFrame, earlier_batches: Sequence[str]) -> None:
+    fact, journal = warehouse.table(_FACT), Journal(warehouse.store, _FACT, CHANGEABLE["reservation"])
+    history, batch = journal.with_history(new, earlier_batches), enter(warehouse.store, new, "merge").batch
+    requests, old, _ = together(
+        warehouse.spark,
+        lambda: _sequenced(history),
+        lambda: materialize(rows_with(fact, new.select(_KEY))),
+        lambda: journal.record(new, batch),
+    )
+    bookings = _after_requests(_births(warehouse, requests, old), requests, tables)
+    upsert(fact, bookings.select(MODEL[_FACT].columns), ["reservation_key"], old, batch)
+
+
 def _sequenced(requests: DataFrame) -> DataFrame:
     """The requests with the number of `edits` and `cancellations` that their key had before each."""
     verbs = {"edits": "PUT", "cancellations": "DELETE"}
@@ -128,13 +150,13 @@ def _sequenced(requests: DataFrame) -> DataFrame:
     return materialize(with_preceding(named, _KEY, TURN_ORDER, **counts).fillna(0, list(counts)))
 
 
-def _births(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def _births(warehouse: Warehouse, requests: DataFrame, stored: DataFrame) -> DataFrame:
     """The bookings of the requests' keys as they were loaded or posted. They are stored before the fact changes."""
-    births = warehouse.store.bucketed("booking_births", ", ".join(map(" ".join, _BIRTH.items())), "seat_id")
-    buckets, fact = births.partitions_of(requests), warehouse[_FACT]
-    keys = requests.select(_KEY).distinct()
-    known = join_catalogue(births.read_or_empty(buckets), keys, _KEY, "left_semi")
-    loaded = join_catalogue(fact, keys, _KEY, "left_semi").join(known, "reservation_key", "left_anti")
+    schema, by_seat = ", ".join(map(" ".join, _BIRTH.items())), by_id_range(warehouse.spark, "seat_id")
+    births = warehouse.store.table("booking_births", schema, partitioning=by_seat._replace(min_bytes=0))
+    fact, keys = warehouse[_FACT], requests.select(_KEY)
+    known = rows_with(births, keys)
+    loaded = stored.join(known, "reservation_key", "left_anti")
     loaded = loaded.withColumns({day: date_of_key(f"{day}_key") for day in _DATES})
 
     posts = requests.where(F.col("verb") == "POST").join(known.dropna(subset="request_id"), "request_id", "left_anti")
@@ -142,7 +164,7 @@ def _births(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     posted = with_reservation_parents(posts, warehouse, origin=requests)
     posted = with_surrogate_key(posted, "reservation_key", ["request_id"], after=last_key)
     births.append(loaded.unionByName(posted, allowMissingColumns=True).select(*_BIRTH))
-    return join_catalogue(births.read(buckets), keys, _KEY, "left_semi")
+    return rows_with(births, keys)
 
 
 def _after_requests(births: DataFrame, requests: DataFrame, tables: Tables) -> DataFrame:
@@ -175,8 +197,8 @@ def extend_calendar(
 ) -> DataFrame:
     """Widen the stored calendar, without gaps, to the given range and to every date of every stay and reservation.
 
-    The calendar never shrinks. Exactly the given `holidays` are marked, on stored and new days alike. Only the days
-    that are new or changed are written, so a second run writes nothing. Returns the calendar as stored.
+    The calendar never shrinks. Exactly the given `holidays` are marked, on stored and new days alike. A second run
+    finds no day that is new or changed, and writes nothing. Returns the calendar as stored.
     """
     tables, table = open_tables(spark, source), Warehouse(spark, target).table("dim_date")
     calendar = Calendar(first_day, last_day, holidays)
@@ -191,6 +213,6 @@ def extend_calendar(
     ends = (F.unix_date(end(inner("start_date", "end_date"))) for end, inner in ((F.min, F.least), (F.max, F.greatest)))
     changed = calendar_rows(spark, calendar, also=periods.agg(*ends).first()).subtract(stored)
     if not changed.isEmpty():
-        table.merge(changed, ["date_key"])
+        upsert(table, changed, ["date_key"])
     narrow = (column for column, data_type in stored.dtypes if data_type in ("tinyint", "smallint"))
     return table.read().withColumns({column: F.col(column).cast("int") for column in narrow})

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunkflow.sources.partitions import by_id_range, by_period
 from bunkflow.sources.store import Store, StoredTable
 
 _VALIDITY = "current_flag boolean, effective_date date, expiration_date date"
@@ -95,7 +96,12 @@ class Warehouse:
         return self.table(name).read()
 
     def table(self, name: str) -> StoredTable:
-        return self.store.table(name, MODEL[name].schema)
+        """Facts are partitioned by their date, and dimensions, but for the small calendar, by their source id."""
+        if name.startswith("fact_"):
+            partitioning = by_period(self.spark, "date_key", is_date_key=True)
+        else:
+            partitioning = None if name == "dim_date" else by_id_range(self.spark, MODEL[name].columns[1])
+        return self.store.table(name, MODEL[name].schema, partitioning=partitioning)
 
     def keys(self, dimension: str, *attributes: str) -> DataFrame:
         """The key and source id of a dimension's current rows, with any further columns."""

@@ -1,9 +1,9 @@
 """Keeping the warehouse up to date with the request log, without reloading it.
 
-Only the rows that differ are written, rows that remain keep their keys, and a second refresh finds nothing to do. Of
-the facts, only the rows that a newly changed stay can affect are computed again. They take their keys from the
-dimensions as stored, so a stay with a new client, room or bed waits until those have been refreshed. The log may come
-whole or in batches, in any order, with the same source tables each time.
+Only the partitions in which rows differ are written, rows that remain keep their keys, and a second refresh finds
+nothing to do. Of the facts, only the rows that a newly changed stay can affect are computed again. They take their keys
+from the dimensions as stored, so a stay with a new client, room or bed waits until those have been refreshed. The log
+may come whole or in batches, in any order, with the same source tables each time.
 """
 
 from collections.abc import Sequence
@@ -19,9 +19,10 @@ from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.summaries import tally
+from bunkflow.operators.upserts import rows_with
 from bunkflow.plans.lodging import with_conversion
+from bunkflow.plans.requests.applied import AppliedRequests, Entry, enter
 from bunkflow.plans.requests.merging import LiveTable
-from bunkflow.plans.requests.parsing import usable
 from bunkflow.plans.warehouse.facts import COLUMNS_FROM_STAY, service_usage_rows, stay_rows
 from bunkflow.plans.warehouse.loading import load_tables, table_rows
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
@@ -122,67 +123,77 @@ def _merge_log(warehouse: Warehouse, tables: Tables, now: datetime, facts: Seque
     return stays
 
 
+def _new_requests(warehouse: Warehouse, fact: str, stays: LiveTable) -> Entry:
+    """The requests that have changed the stays, and that a fact does not show yet."""
+    shown = AppliedRequests(warehouse.store, warehouse.table(fact))
+    return enter(warehouse.store, shown.leave_out(stays.applied.read(stays.spec.name)), "refresh")
+
+
 def _refresh_stays(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
-    waiting = warehouse.store.table("stays_awaiting_dimensions", _STAY_SCHEMA)
-    with stays.journal.unread_by("fact_accommodation") as requests:
-        due = usable(requests).select(_STAY).union(waiting.read_or_empty()).distinct()
-        touched = _refreshed_stays(warehouse).append(due)
-        current = materialize(stays.rows_of(touched))
-        clients = current.select(F.col("client_id").alias("id")).distinct()
-        arrivals = current.select("client_id", "start_date").distinct()
-        affected = tables.replacing(
-            accommodation=current,
-            client_registration_card=join_catalogue(tables["client_registration_card"], clients, "id", "left_semi"),
-            reservation=join_catalogue(tables.reservations, arrivals, ["client_id", "start_date"], "left_semi"),
-            service_accommodation=join_catalogue(tables.service_lines, current.select(_STAY), _STAY, "left_semi"),
-        )
-        old = join_catalogue(warehouse["fact_accommodation"], touched, _STAY, "left_semi")
-        new = materialize(stay_rows(affected, warehouse))
-        changes = _merge_fact(warehouse, "fact_accommodation", old, new, *_STAY)
-        waiting.replace(current.select(_STAY).join(new, _STAY, "left_anti"))
+    fact, waiting = "fact_accommodation", warehouse.store.table("stays_awaiting_dimensions", _STAY_SCHEMA)
+    requests, batch = _new_requests(warehouse, fact, stays)
+    touched = waiting.replace(requests.select(_STAY).union(waiting.read_or_empty()).distinct())
+    current, _ = together(
+        warehouse.spark,
+        lambda: materialize(rows_with(stays.table, touched)),
+        lambda: _awaiting_usage(warehouse).append(touched),
+    )
+    clients = current.select(F.col("client_id").alias("id")).distinct()
+    arrivals = current.select("client_id", "start_date").distinct()
+    affected = tables.replacing(
+        accommodation=current,
+        client_registration_card=join_catalogue(tables["client_registration_card"], clients, "id", "left_semi"),
+        reservation=join_catalogue(tables.reservations, arrivals, ["client_id", "start_date"], "left_semi"),
+        service_accommodation=join_catalogue(tables.service_lines, current.select(_STAY), _STAY, "left_semi"),
+    )
+    new = materialize(stay_rows(affected, warehouse))
+    changes = _merge_fact(warehouse, fact, rows_with(warehouse.table(fact), touched), new, *_STAY, batch=batch)
+    waiting.replace(current.select(_STAY).join(new, _STAY, "left_anti"))
     return changes
 
 
 def _refresh_service_usage(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
-    usage = warehouse["fact_service_usage"]
-    with _refreshed_stays(warehouse).unread_by("fact_service_usage") as refreshed:
-        touched = refreshed.distinct()
-        old = materialize(join_catalogue(usage, touched, _STAY, "left_semi"))
-        stay_facts = materialize(join_catalogue(warehouse["fact_accommodation"], touched, _STAY, "left_semi"))
-        remaining = join_parent(old.drop(*COLUMNS_FROM_STAY), stay_facts.select(*_STAY, *COLUMNS_FROM_STAY), _STAY)
-        lines = join_catalogue(tables.service_lines, touched, _STAY, "left_semi")
-        unloaded = join_parent(lines, old.select(_STAY).distinct(), _STAY, "left_anti")
-        added = service_usage_rows(
-            tables.replacing(service_accommodation=materialize(unloaded.select(tables.service_lines.columns))),
-            warehouse,
-            keys_after=greatest_key(usage, "service_usage_key"),
-            stay_facts=stay_facts,
-        )
-        return _merge_fact(warehouse, "fact_service_usage", old, remaining.unionByName(added, allowMissingColumns=True))
+    fact, waiting = "fact_service_usage", _awaiting_usage(warehouse)
+    touched = waiting.read().distinct()
+    old = materialize(rows_with(warehouse.table(fact), touched))
+    stay_facts = materialize(rows_with(warehouse.table("fact_accommodation"), touched))
+    remaining = join_parent(old.drop(*COLUMNS_FROM_STAY), stay_facts.select(*_STAY, *COLUMNS_FROM_STAY), _STAY)
+    lines = join_catalogue(tables.service_lines, touched, _STAY, "left_semi")
+    unloaded = join_parent(lines, old.select(_STAY).distinct(), _STAY, "left_anti")
+    added = service_usage_rows(
+        tables.replacing(service_accommodation=materialize(unloaded.select(tables.service_lines.columns))),
+        warehouse,
+        keys_after=greatest_key(warehouse[fact], "service_usage_key"),
+        stay_facts=stay_facts,
+    )
+    changes = _merge_fact(warehouse, fact, old, remaining.unionByName(added, allowMissingColumns=True))
+    waiting.replace(touched.limit(0))
+    return changes
 
 
 def _refresh_conversions(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> DataFrame:
-    with stays.journal.unread_by("fact_reservation") as requests:
-        # A stay may have belonged to its first client or to that of any POST since.
-        history = stays.journal.history_of(usable(requests))
-        touched = history.select(_STAY).distinct()
-        earlier_clients = join_catalogue(tables.stays, touched, _STAY, "left_semi").select("client_id")
-        clients = materialize(earlier_clients.unionByName(history.select("client_id")).distinct())
-        old = join_catalogue(warehouse["fact_reservation"], clients, "client_id", "left_semi")
-        # Date keys sort like the dates they stand for.
-        bookings = old.withColumns({"start_date": F.col("start_date_key"), "end_date": F.col("end_date_key")})
-        arrivals = join_catalogue(stays.read(), clients, "client_id", "left_semi")
-        arrivals = arrivals.withColumn("start_date", date_key("start_date"))
-        new = with_conversion(bookings, arrivals).withColumn("is_converted_to_accommodation", F.col("converted"))
-        return _merge_fact(warehouse, "fact_reservation", old, new)
-
-
-def _refreshed_stays(warehouse: Warehouse) -> StoredTable:
-    """The stays whose fact rows were computed again, refresh by refresh, for their service usage to follow."""
-    return warehouse.store.table("refreshed_stays", _STAY_SCHEMA)
-
-
-def _merge_fact(warehouse: Warehouse, fact: str, old: DataFrame, new: DataFrame, *ids: str) -> DataFrame:
+    fact = "fact_reservation"
+    requests, batch = _new_requests(warehouse, fact, stays)
+    # A stay may have belonged to its first client or to that of any POST since.
+    owners = tables.stays.unionByName(stays.applied.read(stays.spec.name), allowMissingColumns=True)
+    owners = join_catalogue(owners, requests.select(_STAY).distinct(), _STAY, "left_semi")
+    clients = materialize(owners.select("client_id").distinct())
+    old = rows_with(warehouse.table(fact), clients)
+    # Date keys sort like the dates they stand for.
+    bookings = old.withColumns({"start_date": F.col("start_date_key"), "end_date": F.col("end_date_key")})
+    arrivals = rows_with(stays.table, clients).withColumn("start_date", date_key("start_date"))
+    new = with_conversion(bookings, arrivals).withColumn("is_converted_to_accommodation", F.col("converted"))
+    return _merge_fact(warehouse, fact, old, new, batch=batch)
+
+
+def _awaiting_usage(warehouse: Warehouse) -> StoredTable:
+    """The stays whose fact rows have been computed again, and whose service usage has yet to follow."""
+    return warehouse.store.table("stays_awaiting_usage", _STAY_SCHEMA)
+
+
+def _merge_fact(
+    warehouse: Warehouse, fact: str, old: DataFrame, new: DataFrame, *ids: str, batch: str | None = None
+) -> DataFrame:
     """A deleted row is reported by its key and `ids`. A row whose only news is a later version of a parent stays."""
     parent_keys = [MODEL[parent].key for parent in MODEL[fact].parents]
-    return merge_differences(warehouse.table(fact), old, new, [MODEL[fact].key, *ids], ignoring=parent_keys)
+    return merge_differences(warehouse.table(fact), old, new, [MODEL[fact].key, *ids], parent_keys, batch)

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A folder with a few dozen partitions is listed faster than a job to list it can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
 }
 

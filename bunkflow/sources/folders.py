@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -30,15 +31,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, location = _resolve(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, and its folder if need be."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
-def add_marker(spark: SparkSession, path: str) -> None:
-    """Make an empty file, unless there is one."""
+def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

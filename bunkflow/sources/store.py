@@ -2,80 +2,64 @@
 
 A table is a folder, and each write is an ordinary Spark write into a new numbered subfolder:
 
-    rooms/v000001-full/         all rows
-    rooms/v000002-append/       more rows
-    rooms/v000003-merge.id/     rows that replace or delete the earlier ones with the same `id`
-    rooms/v000019-fold.id/      one merge that stands for all merges since the last `full`
+    rooms/v000001-full/                   the table's first rows, or a fresh start
+    rooms/v000002-append/                 more rows
+    rooms/v000003-rewrite.ids_of_32/      all rows after a change, here written with `partitionBy("ids_of_32")`
+    rooms/v000004-overwrite.ids_of_32/    all rows of the partitions that its file `_PARTITIONS` lists
 
-A subfolder counts once Spark has put its `_SUCCESS` marker there. The table is the last finished `full` write and what
-follows it. Nothing is overwritten or deleted, so a job that stops halfway leaves the previous state in place, and a
-reader is never disturbed by a writer. A table takes one writer at a time.
-
-A table with a `Partitioning` is written with Spark's `partitionBy`, so that a reader can open only some of it.
+A subfolder counts once Spark has put its `_SUCCESS` marker there. Nothing is changed in place or deleted, so a job that
+stops halfway leaves the previous state, and a reader is never disturbed by a writer. A table takes one writer at a time.
 """
 
 import logging
+import math
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
+from copy import copy
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bunkflow.operators.skew import input_bytes
 from bunkflow.sources import folders
+from bunkflow.sources.erasure import PLACES, Place, blanked
+from bunkflow.sources.partitions import Partitioning, by_id_range, by_period
 from bunkflow.sources.schemas import table_spec
 
 logger = logging.getLogger(__name__)
 
-# A boolean column that marks, in a merge, the keys to delete.
-DELETED = "_deleted"
-
-# Every pending merge adds work to a read, so this many are folded into one. The table is written out whole only once
-# they take up this share of its size, which keeps the cost of rewriting in step with what has changed.
-MERGES_PER_FOLD = 16
-REWRITE_SHARE = 0.25
-
-# The session setting for the number of `key_buckets`. It may be changed at any time; older writes are then read whole.
-KEY_BUCKETS_SETTING = "spark.bunkflow.keyBuckets"
-
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>full|append|merge|fold)(?P<key>(\.\w+)*)(-(?P<batch>[\w.-]+))?")
-
-
-class Partitioning(NamedTuple):
-    """The `name` of a table's partitions, and the never-null whole number that says where a row goes.
-
-    In a table that is merged into, that `value` must follow from the key.
-    """
-
-    name: str
-    value: Column
+_KINDS = ("full", "append", "rewrite", "overwrite")
+_WRITE_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>[a-z]+)(\.(?P<layout>[\w.]+))?(-(?P<batch>[\w.-]+))?")
 
+# Some partitions of a table, or None for all of it.
+Partitions = Collection[int] | None
 
-def key_buckets(spark: SparkSession, id_column: str) -> Partitioning:
-    """Partitions by a hash of an id, so that a small batch of ids needs only a few of them."""
-    count = int(spark.conf.get(KEY_BUCKETS_SETTING, "32"))
-    return Partitioning(f"bucket_of_{count}", F.pmod(F.xxhash64(F.col(id_column).cast("bigint")), count))
 
+class Write(NamedTuple):
+    """One subfolder of a table. Its `layout` is the name of its partition column, if it has one."""
 
-class Version(NamedTuple):
     number: int
     kind: str
-    key: tuple[str, ...]
+    layout: str | None
     batch: str | None
     path: str
 
 
 class StoredTable:
-    """One table of a `Store`. Without a declared schema, that of its files or of its first write is used."""
+    """One table of a `Store`. Without a declared schema, that of its files or of its first write is used.
+
+    Whatever is written passes through `redact` first. A write that names its `batch` is made only once.
+    """
 
     def __init__(
         self,
@@ -84,6 +68,7 @@ class StoredTable:
         schema: StructType | str | None = None,
         file_format: str = "parquet",
         partitioning: Partitioning | None = None,
+        redact: Callable[[DataFrame], DataFrame] | None = None,
     ):
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"unknown format {file_format!r}; expected one of {', '.join(FORMAT_OPTIONS)}")
@@ -92,75 +77,85 @@ class StoredTable:
         self.schema = schema
         self.file_format = file_format
         self.partitioning = partitioning
+        self._redact = redact
+        self._last_number = math.inf
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not change the returned frame."""
-        versions = self._current_versions()
-        if not versions:
+        alike = defaultdict(list)
+        for write, overwritten in self._current():
+            alike[write.layout, overwritten].append(write.path)
+        if not alike:
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        return self._combined(versions, partitions)
+        return reduce(DataFrame.union, (self._filtered(paths, *how, partitions) for how, paths in alike.items()))
 
-    def read_or_empty(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read_or_empty(self, partitions: Partitions = None) -> DataFrame:
         """The table, or no rows of its declared schema if nothing has been written yet."""
-        return self._combined(self._current_versions(), partitions)
+        return self.read(partitions) if self.exists() else self.scan([])
+
+    def scan(self, paths: list[str]) -> DataFrame:
+        """All rows in some of the table's folders or files."""
+        if not paths:
+            # The limit lets the optimizer see that there are no rows, and drop the joins that would read them.
+            return self.spark.createDataFrame([], self._fields()).limit(0)
+        return self._reader().schema(self._fields()).load(paths, recursiveFileLookup=True)
+
+    def as_of(self, write: Write) -> "StoredTable":
+        """The table as an earlier write left it, for reading."""
+        earlier = copy(self)
+        earlier._last_number = write.number
+        return earlier
 
-    def read_first(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table as its first finished write left it."""
-        return self.scan([self.history()[0].path], partitions)
+    def is_partitioned(self) -> bool:
+        """Whether all current rows were written with the table's partitioning."""
+        layouts = (write.layout for write, _ in self._current())
+        return self.partitioning is not None and set(layouts) == {self.partitioning.name}
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
+    def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions in which rows like these are kept."""
+        if not self.is_partitioned():
+            return None
         return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
 
-    @contextmanager
-    def unread_by(self, reader: str) -> Iterator[DataFrame]:
-        """The rows appended since a named reader was last here. They count as read only if its block ends well."""
-        marker = f"_READ_BY_{reader}"
-        unread = []
-        for version in reversed(self._versions()):
-            if folders.exists(self.spark, f"{version.path}/{marker}"):
-                break
-            if self._finished(version.path):
-                unread.append(version.path)
-        yield self.scan(unread)
-        if unread:
-            folders.add_marker(self.spark, f"{unread[0]}/{marker}")
-
-    def history(self) -> list[Version]:
+    def history(self) -> list[Write]:
         """All finished writes, superseded ones too, oldest first."""
-        finished = [version for version in self._versions() if self._finished(version.path)]
-        if not finished:
-            raise FileNotFoundError(f"no finished table in {self.folder}")
-        return finished
+        return list(self._newest_first())[::-1]
+
+    def lineage(self) -> list[Write]:
+        """The finished writes from the last fresh start on."""
+        history = self.history()
+        return history[max((place for place, write in enumerate(history) if write.kind == "full"), default=0) :]
 
     def unfinished_paths(self) -> list[str]:
-        return [version.path for version in self._versions() if not self._finished(version.path)]
+        return [write.path for write in self._writes() if not self._finished(write.path)]
 
     def batch_path(self, batch: str | None) -> str | None:
         """The folder of the finished write with this batch name, if there is one."""
-        named = (version.path for version in self._versions() if batch and version.batch == batch)
+        named = (write.path for write in self._writes() if batch and write.batch == batch)
         return next(filter(self._finished, named), None)
 
     def current_paths(self) -> list[str]:
         """The folders that make up the table. Any other subfolder is superseded or unfinished."""
-        return [version.path for version in self._current_versions()]
+        return [write.path for write, _ in self._current()]
 
     def appended_paths(self) -> list[str]:
         """`current_paths` of a table whose rows have never been changed or removed, so that it can feed a stream."""
-        first, *later = self.history()
-        if first.kind == "merge" or any(version.kind != "append" for version in later):
-            raise ValueError(f"{self.folder} has been replaced or merged into, so it cannot be read as a stream")
-        return [version.path for version in (first, *later)]
+        history = self.history()
+        if not history:
+            raise FileNotFoundError(f"no finished table in {self.folder}")
+        if any(write.kind != "append" for write in history[1:]):
+            raise ValueError(f"{self.folder} has been replaced or changed, so it cannot be read as a stream")
+        return [write.path for write in history]
 
     def exists(self) -> bool:
-        return any(self._finished(version.path) for version in reversed(self._versions()))
+        return any(self._newest_first())
 
     def has_rows(self) -> bool:
         return self.exists() and not self.read().isEmpty()
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(rows, "full")
+    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Start the table afresh from `rows`, and return them as stored."""
+        return self._write(rows, "full", batch, self._is_large(rows))
 
     def create_if_missing(self, rows: DataFrame) -> DataFrame:
         """Start the table from `rows` unless it exists, and return the table."""
@@ -174,116 +169,105 @@ class StoredTable:
         return True
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add rows without touching the others, and return them as stored. A named batch is stored only once."""
-        return self._write(rows, "append", batch)
-
-    def merge(self, rows: DataFrame, key: Sequence[str], batch: str | None = None) -> None:
-        """Replace the stored rows that share a key with `rows`, and add the rest. A named batch is stored only once.
-
-        A row whose optional column `DELETED` is true removes the stored rows with its key, and is not added itself.
-        """
-        if not key:
-            raise ValueError("a merge needs at least one key column")
-        self._write(rows, ".".join(["merge", *key]), batch)
-        versions = self._current_versions()
-        if sum(version.kind == "merge" for version in versions) >= MERGES_PER_FOLD:
-            self._fold(versions, tuple(key))
-
-    def scan(self, paths: list[str], partitions: Collection[int] | None = None, deleted: bool = False) -> DataFrame:
-        """The rows in some of the table's folders or files. `DELETED`, if asked for, is null where not written."""
-        reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        reader = reader.option("recursiveFileLookup", "true")
-        if self.schema is None:
-            self.schema = reader.load(self.current_paths() or paths).drop(DELETED).schema
-        fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        fields = StructType(list(fields)).add(DELETED, "boolean") if deleted else fields
-        if partitions is not None:
-            paths = [folder for path in paths for folder in self._partition_folders(path, partitions)]
-        if not paths:
-            # The limit lets the optimizer see that there are no rows, and drop the joins that would read them.
-            return self.spark.createDataFrame([], fields).limit(0)
-        rows = reader.schema(fields).load(paths)
-        return rows if partitions is None else rows.where(self.partitioning.value.isin(list(partitions)))
-
-    def _fold(self, versions: list[Version], key: tuple[str, ...]) -> None:
-        base, *merges = versions
-        base_size, *sizes = (folders.size_in_bytes(self.spark, version.path) for version in versions)
-        if base.kind != "full" or any(merge.key != key for merge in merges) or sum(sizes) >= REWRITE_SHARE * base_size:
-            self.replace(self.read())
-            return
-        keys = self.scan([merge.path for merge in merges]).select(*key).distinct().withColumn(DELETED, F.lit(True))
-        self._write(self._combined(merges).unionByName(keys, allowMissingColumns=True), ".".join(["fold", *key]))
-
-    def _write(self, rows: DataFrame, kind: str, batch: str | None = None) -> DataFrame:
-        label = f"{kind}-{batch}" if batch else kind
-        if not _VERSION_NAME.fullmatch(f"v0-{label}"):
+        """Add rows without touching the others, and return them as stored."""
+        return self._write(rows, "append", batch, self.is_partitioned() if self.exists() else self._is_large(rows))
+
+    def rewrite(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Make `rows`, which come from changing the table, all of it, and return them as stored."""
+        return self._write(rows, "rewrite", batch, self.is_partitioned() or self._is_large(rows))
+
+    def overwrite(self, rows: DataFrame, partitions: Partitions, batch: str | None = None) -> None:
+        """Make `rows` the whole content of some partitions, in which all of them must lie."""
+        kind = "rewrite" if partitions is None else "overwrite"
+        self._write(rows, kind, batch, self.partitioning is not None, partitions)
+
+    def _write(
+        self, rows: DataFrame, kind: str, batch: str | None, in_partitions: bool, overwritten: Partitions = None
+    ) -> DataFrame:
+        label = kind + (f".{self.partitioning.name}" if in_partitions else "") + (f"-{batch}" if batch else "")
+        if not _WRITE_NAME.fullmatch(f"v0-{label}"):
             raise ValueError(f"{label!r} cannot name a folder; use only letters, digits, '_', '.' and '-'")
-        self.schema = self.schema or rows.drop(DELETED).schema
-        path = batch and self.batch_path(batch)
-        if not path:
-            number = max((version.number for version in self._versions()), default=0) + 1
-            path = f"{self.folder}/v{number:06d}-{label}"
-            writer = rows.write
-            if self.partitioning is not None:
-                name, value = self.partitioning
-                writer = rows.withColumn(name, value).hint("rebalance", name).write.partitionBy(name)
-            writer = writer.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-            logger.info("wrote %s", path)
+        self.schema = self.schema or rows.schema
+        if path := batch and self.batch_path(batch):
+            return self.scan([path])
+
+        path = f"{self.folder}/v{max((write.number for write in self._writes()), default=0) + 1:06d}-{label}"
+        if overwritten is not None:
+            folders.write_text(self.spark, f"{path}/_PARTITIONS", " ".join(map(str, overwritten)))
+        rows = rows if self._redact is None else self._redact(rows)
+        writer = rows.write
+        if in_partitions:
+            name, column, value, _ = self.partitioning
+            dealt = rows.withColumn(name, value).hint("rebalance", name)
+            writer = dealt.sortWithinPartitions(name, column).write.partitionBy(name)
+        writer = writer.mode("append").format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        logger.info("wrote %s", path)
         return self.scan([path])
 
-    def _combined(self, versions: list[Version], partitions: Collection[int] | None = None) -> DataFrame:
-        if not any(version.key for version in versions):
-            return self.scan([version.path for version in versions], partitions)
-        parts = (self._still_visible(versions[index:], partitions) for index in range(len(versions)))
-        return reduce(DataFrame.union, parts)
-
-    def _still_visible(self, versions: list[Version], partitions: Collection[int] | None) -> DataFrame:
-        """The rows of the first of these versions whose keys no later merge has replaced or deleted."""
-        version, *later = versions
-        rows = self.scan([version.path], partitions, deleted=True)
-        rows = rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
-        for key in {newer.key for newer in later if newer.key}:
-            merged = self.scan([newer.path for newer in later if newer.key == key], partitions)
-            same_key = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in key]
-            rows = rows.alias("old").join(merged.alias("new"), same_key, "left_anti")
-        return rows
-
-    def _partition_folders(self, path: str, partitions: Collection[int]) -> list[str]:
-        """Where a version keeps some partitions. One that was partitioned otherwise, or not at all, is read whole."""
-        prefix = f"{self.partitioning.name}="
-        present = {name for name in folders.child_names(self.spark, path) if name.startswith(prefix)}
-        wanted = present & {f"{prefix}{value}" for value in partitions}
-        return [f"{path}/{name}" for name in sorted(wanted)] if present else [path]
-
-    def _versions(self) -> list[Version]:
-        matches = (_VERSION_NAME.fullmatch(name) for name in folders.child_names(self.spark, self.folder))
-        return sorted((self._version(match) for match in matches if match), key=lambda version: version.number)
-
-    def _version(self, name: re.Match) -> Version:
-        key = tuple(name["key"].split(".")[1:])
-        return Version(int(name["number"]), name["kind"], key, name["batch"], f"{self.folder}/{name.string}")
-
-    def _current_versions(self) -> list[Version]:
-        current = []
-        for version in reversed(self._versions()):
-            is_folded = version.kind != "full" and current and current[-1].kind == "fold"
-            if not is_folded and self._finished(version.path):
-                current.append(version)
-                if version.kind == "full":
-                    break
+    def _is_large(self, rows: DataFrame) -> bool:
+        return self.partitioning is not None and input_bytes(rows) >= self.partitioning.min_bytes
+
+    def _filtered(self, paths: list[str], layout: str | None, overwritten: frozenset, wanted: Partitions) -> DataFrame:
+        """The wanted rows of writes with one layout. Spark prunes their partitions by the filters."""
+        if layout is None:
+            rows = self.scan(paths)
+        else:
+            reader = self._reader().schema(StructType(list(self._fields())).add(layout, "long"))
+            rows = reader.load(paths, ignoreInvalidPartitionPaths=True).where(~F.col(layout).isin(*overwritten))
+        if wanted is not None:
+            partition = F.col(layout) if layout == self.partitioning.name else self.partitioning.value
+            rows = rows.where(partition.isin(*wanted))
+        return rows.drop(layout) if layout else rows
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+
+    def _fields(self) -> StructType:
+        if self.schema is None:
+            self.schema = self._reader().load(self.current_paths(), recursiveFileLookup=True).schema
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+    def _current(self) -> list[tuple[Write, frozenset]]:
+        """The writes that still hold rows of the table, each with the partitions that later ones have overwritten."""
+        current, overwritten = [], frozenset()
+        for write in self._newest_first():
+            if write.kind != "overwrite":
+                current.append((write, overwritten))
+            elif own := set(map(int, folders.read_text(self.spark, f"{write.path}/_PARTITIONS").split())) - overwritten:
+                current.append((write, overwritten))
+                overwritten |= own
+            if write.kind in ("full", "rewrite"):
+                break
         return current[::-1]
 
+    def _newest_first(self) -> Iterator[Write]:
+        writes = (write for write in reversed(self._writes()) if write.number <= self._last_number)
+        return (write for write in writes if self._finished(write.path))
+
+    def _writes(self) -> list[Write]:
+        writes = []
+        for name in filter(None, map(_WRITE_NAME.fullmatch, folders.child_names(self.spark, self.folder))):
+            path = f"{self.folder}/{name.string}"
+            if name["kind"] not in _KINDS:
+                raise ValueError(f"{path} is a kind of write that this version of the library cannot read")
+            writes.append(Write(int(name["number"]), name["kind"], name["layout"], name["batch"], path))
+        return sorted(writes, key=lambda write: write.number)
+
     def _finished(self, path: str) -> bool:
         return folders.exists(self.spark, f"{path}/_SUCCESS")
 
 
 class Store:
-    """A folder of stored tables. Without a folder, it lives in scratch space until the application ends."""
+    """A folder of stored tables. Without a folder, it lives in scratch space until the application ends.
+
+    The personal data of its `erased_clients` is blanked in every write, so that no job can bring it back.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folders.new_scratch_folder(spark) if folder is None else str(folder).rstrip("/")
+        self.erased_clients = self.table("erased_clients", "id bigint")
 
     def table(
         self,
@@ -292,15 +276,15 @@ class Store:
         file_format: str = "parquet",
         partitioning: Partitioning | None = None,
     ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, file_format, partitioning)
-
-    def bucketed(self, name: str, schema: StructType | str | None, id_column: str) -> StoredTable:
-        """A table that is kept in `key_buckets`, for jobs that read and change it a small batch at a time."""
-        return self.table(name, schema, partitioning=key_buckets(self.spark, id_column))
+        redact = partial(self._without_erased, PLACES[name]) if name in PLACES else None
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, file_format, partitioning, redact)
 
     def operational(self, name: str) -> StoredTable:
-        """The stored copy of an operational table."""
-        return self.table(name, table_spec(name).schema)
+        """The stored copy of an operational table. Stays and reservations are partitioned by their start."""
+        spec = table_spec(name)
+        is_dated = spec.editable == "start_date"
+        partitioning = by_period(self.spark, "start_date") if is_dated else by_id_range(self.spark, spec.key[-1])
+        return self.table(name, spec.schema, partitioning=partitioning)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` with `rows`, and return them as stored."""
@@ -329,3 +313,6 @@ class Store:
         stored = self.publish(name, figures)
         if logger.isEnabledFor(logging.INFO):
             logger.info("%s: %s", name, stored.first().asDict())
+
+    def _without_erased(self, place: Place, rows: DataFrame) -> DataFrame:
+        return blanked(rows, place, self.erased_clients.read()) if self.erased_clients.exists() else rows

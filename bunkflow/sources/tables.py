@@ -108,14 +108,13 @@ def open_tables(spark: SparkSession, source: Source, verify: bool = False) -> Ta
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table of a source folder as a stream with the declared schema. New rows arrive as new files or as appends."""
-    path = f"{folder}/{name}.parquet"
+    path, reader = f"{folder}/{name}.parquet", spark.readStream.schema(table_spec(name).schema)
     if not folders.exists(spark, path):
         writes = (posixpath.basename(write) for write in Store(spark, folder).operational(name).appended_paths())
-        path = f"{folder}/{name}/{{{','.join(writes)}}}"
+        path, reader = f"{folder}/{name}/{{{','.join(writes)}}}", reader.option("recursiveFileLookup", "true")
     elif folders.is_file(spark, path):
         # A file stream accepts a folder or a pattern, but not the plain path of one file.
         path = f"{folder}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(table_spec(name).schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

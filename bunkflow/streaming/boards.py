@@ -2,8 +2,8 @@
 
 Spark keeps the counts as state, and each batch merges the totals that changed into a stored table.
 
-The other tables grow with the data and never expire, so the stored table itself is the state. It is kept in buckets by
-id. A batch opens only the buckets of its ids, shuffles only the rows that it touches, and writes only those back.
+The other tables grow with the data and never expire, so the stored table itself is the state. It is partitioned by
+date or else by id, and a batch reads and overwrites only the partitions that it touches.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -19,15 +19,18 @@ from bunkflow.functions.dates import covers, hour_start
 from bunkflow.functions.rules import first_missing, line_cost, seat_status
 from bunkflow.operators.joins import join_catalogue, join_parent, look_up_parents
 from bunkflow.operators.parallel import together
+from bunkflow.operators.upserts import rows_with, upsert
 from bunkflow.plans.lodging import with_conversion
 from bunkflow.plans.requests.merging import LiveTable
 from bunkflow.sources.folders import materialize
+from bunkflow.sources.partitions import Partitioning, by_day, by_id_range, by_period
 from bunkflow.sources.schemas import OPERATIONAL
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Tables, open_tables, stream_table
 
-_BILL_SCHEMA = "accommodation_id bigint, line_count bigint, service_cost bigint, total_cost bigint"
+_BILL_SCHEMA = "accommodation_id bigint, start_date date, line_count bigint, service_cost bigint, total_cost bigint"
 _BED_SCHEMA = "seat_id bigint, room_id bigint"
+_BOARD_SCHEMA = f"{_BED_SCHEMA}, status string, taken_until date"
 _STAY = ["accommodation_id"]
 _RESERVATION = list(OPERATIONAL["reservation"].columns)
 _MATCH_SCHEMA = f"{OPERATIONAL['reservation'].schema}, arrival_date date, accommodation_id bigint"
@@ -53,7 +56,7 @@ def stream_checkins_by_day(
         .groupBy("hostel_id", F.col("start_date").alias("day"))
         .agg(F.count("*").alias("number_of_guests"))
     )
-    return _keep_current(counts, Store(spark, target), "checkins_by_day", ["hostel_id", "day"])
+    return _keep_current(counts, Store(spark, target), "checkins_by_day", ["hostel_id", "day"], by_period(spark, "day"))
 
 
 def stream_request_counts(
@@ -68,7 +71,8 @@ def stream_request_counts(
         .groupBy(hour_start("sent_at").alias("hour_start"), "entity", "verb")
         .agg(F.count("*").alias("request_count"), F.max("sent_at").alias("last_sent_at"))
     )
-    return _keep_current(counts, Store(spark, target), "request_counts", ["hour_start", "entity", "verb"])
+    key = ["hour_start", "entity", "verb"]
+    return _keep_current(counts, Store(spark, target), "request_counts", key, by_day("hour_start"))
 
 
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:
@@ -82,9 +86,9 @@ def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema)
 
 
-def _keep_current(totals: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataFrame:
-    table = store.table(name, totals.schema)
-    catch_up(totals, store, name, lambda changed, _: table.merge(changed, key))
+def _keep_current(totals: DataFrame, store: Store, name: str, key: Sequence[str], by: Partitioning) -> DataFrame:
+    table = store.table(name, totals.schema, partitioning=by)
+    catch_up(totals, store, name, lambda changed, _: upsert(table, changed, key))
     return table.read_or_empty()
 
 
@@ -108,34 +112,36 @@ def stream_stay_bills(
     """Keep a running bill per stay in `stay_bills` as service lines come in.
 
     `total_cost` adds the room's price once, and is null if that is unknown. Lines that cannot be billed go to
-    `unbillable_lines` with the reason.
+    `unbillable_lines` with the reason. Bills are filed under the start of their stay, so the stays, like the other
+    tables that are looked up, must be the same on every run.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    bills, unbillable = store.bucketed("stay_bills", _BILL_SCHEMA, "accommodation_id"), store.table("unbillable_lines")
+    bills = store.table("stay_bills", _BILL_SCHEMA, partitioning=by_period(spark, "start_date"))
+    unbillable = store.table("unbillable_lines")
 
     def add_to_bills(lines: DataFrame, batch: str) -> None:
         judged = materialize(_judged_lines(lines, tables))
-        added = (
-            judged.where(F.isnull("reason"))
-            .groupBy("accommodation_id", "room_id")
-            .agg(F.count("*").alias("new_lines"), F.sum(line_cost()).alias("new_cost"))
+        billable = judged.where(F.isnull("reason"))
+        added = billable.groupBy("accommodation_id", "start_date", "room_id").agg(
+            F.count("*").alias("new_lines"), F.sum(line_cost()).alias("new_cost")
         )
-        stays = judged.select(_STAY).distinct()
-        so_far = join_catalogue(bills.read_or_empty(bills.partitions_of(judged)), stays, _STAY, "left_semi")
+        stored = bills.read_or_empty(bills.partitions_of(billable)).drop("start_date")
+        so_far = join_catalogue(stored, billable.select(_STAY).distinct(), _STAY, "left_semi")
         service_cost = F.zeroifnull("service_cost") + F.col("new_cost")
         billed = look_up_parents(added.join(so_far, "accommodation_id", "left"), tables.rooms, "room_id", "left")
         updated = join_catalogue(billed, tables.comforts, "comfort_id", "left").select(
             "accommodation_id",
+            "start_date",
             (F.zeroifnull("line_count") + F.col("new_lines")).alias("line_count"),
             service_cost.alias("service_cost"),
             (service_cost + F.col("comfort_price")).alias("total_cost"),
         )
         refused = judged.where(F.isnotnull("reason")).select(*lines.columns, "reason")
         # Adding is not safe to repeat, so both writes carry the batch's name and happen only once.
-        together(spark, lambda: bills.merge(updated, _STAY, batch), lambda: unbillable.append(refused, batch))
+        together(spark, lambda: upsert(bills, updated, _STAY, batch=batch), lambda: unbillable.append(refused, batch))
 
     catch_up(stream_table(spark, source, "service_accommodation", files_per_batch), store, "stay_bills", add_to_bills)
-    return bills.read_or_empty()
+    return bills.read_or_empty().drop("start_date")
 
 
 def stream_reservation_conversion(
@@ -150,7 +156,7 @@ def stream_reservation_conversion(
     store = Store(spark, target)
     bookings = store.table("seen_reservations", OPERATIONAL["reservation"].schema)
     arrivals = store.table("seen_arrivals")
-    matches = store.bucketed("converted_reservations", _MATCH_SCHEMA, "seat_id")
+    matches = store.table("converted_reservations", _MATCH_SCHEMA, partitioning=by_period(spark, "start_date"))
 
     def match(rows: DataFrame, batch: str) -> None:
         is_booking = F.col("seat_id").isNotNull() & (F.col("start_date") <= F.col("end_date"))
@@ -163,11 +169,9 @@ def stream_reservation_conversion(
         found = _new_matches(new_bookings, new_arrivals, earlier_bookings, arrivals.read())
         if matches.exists():
             found = materialize(found)
-            stored = matches.read(matches.partitions_of(found))
-            earlier = join_catalogue(stored, found.select(_RESERVATION).distinct(), _RESERVATION, "left_semi")
-            found = found.unionByName(earlier)
+            found = found.unionByName(rows_with(matches, found.select(_RESERVATION)))
         earliest = found.groupBy(_RESERVATION).agg(F.min(F.struct("arrival_date", "accommodation_id")).alias("stay"))
-        matches.merge(earliest.select(*_RESERVATION, "stay.*"), _RESERVATION)
+        upsert(matches, earliest.select(*_RESERVATION, "stay.*"), _RESERVATION)
 
     catch_up(_stays_and_reservations(spark, source, files_per_batch), store, "reservation_conversion", match)
     return matches.read_or_empty()
@@ -181,8 +185,8 @@ def stream_seat_status(
     A board describes one moment, so a different `now` needs a target of its own.
     """
     store = Store(spark, target)
-    board = store.bucketed("seat_board", f"{_BED_SCHEMA}, status string, taken_until date", "seat_id")
-    beds_by_room = store.bucketed("beds_by_room", _BED_SCHEMA, "room_id")
+    board = store.table("seat_board", _BOARD_SCHEMA, partitioning=by_id_range(spark, "seat_id"))
+    beds_by_room = store.table("beds_by_room", _BED_SCHEMA, partitioning=by_id_range(spark, "room_id"))
     seats = open_tables(spark, source).seats
     empty_beds = seats.withColumns({"status": F.lit("available"), "taken_until": F.lit(None).cast("date")})
     together(spark, lambda: board.create_if_missing(empty_beds), lambda: beds_by_room.create_if_missing(seats))
@@ -198,7 +202,7 @@ def stream_seat_status(
             .groupBy("seat_id")
             .agg(*(F.max(column).alias(column) for column in ("occupied_until", "reserved_until")))
         )
-        stored = join_catalogue(board.read(board.partitions_of(news)), news.select("seat_id"), "seat_id", "left_semi")
+        stored = rows_with(board, news.select("seat_id"))
         occupied = F.isnotnull("occupied_until") | (F.col("status") == "occupied")
         taken = stored.join(news, "seat_id").select(
             "seat_id",
@@ -206,7 +210,7 @@ def stream_seat_status(
             seat_status(occupied, F.isnotnull("reserved_until")).alias("status"),
             F.greatest("taken_until", "occupied_until", "reserved_until").alias("taken_until"),
         )
-        board.merge(taken, ["seat_id"])
+        upsert(board, taken, ["seat_id"])
 
     current = _stays_and_reservations(spark, source, files_per_batch).where(covers(now))
     catch_up(current, store, "seat_board", mark_taken)
@@ -237,13 +241,13 @@ def _new_matches(
 
 
 def _judged_lines(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Service lines with their `unit_price`, their stay's `room_id`, and the `reason` they cannot be billed, if any."""
-    stays = tables.stays.select("accommodation_id", "room_id").withColumn("has_stay", F.lit(True))
+    """Service lines with their `unit_price`, their stay's room and start, and any `reason` not to bill them."""
+    stays = tables.stays.select("accommodation_id", "room_id", "start_date").withColumn("has_stay", F.lit(True))
     rows = look_up_parents(lines, stays, "accommodation_id", "left")
     rows = look_up_parents(rows, tables.services, "service_id", "left")
     rows = join_catalogue(rows, tables.prices.select("price_id", "unit_price"), "price_id", "left")
     needs = {"no_stay": "has_stay", "no_price": "unit_price", "no_quantity": "cnt"}
-    return rows.select(*lines.columns, "unit_price", "room_id", first_missing(needs).alias("reason"))
+    return rows.select(*lines.columns, "unit_price", "room_id", "start_date", first_missing(needs).alias("reason"))
 
 
 def catch_up(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, str], None]) -> None:

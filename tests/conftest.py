@@ -23,7 +23,7 @@ def spark():
         "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.bunkflow.keyBuckets": "3",
+        "spark.bunkflow.idPartitions": "3",
         # The queries are many and tiny, so the optimising compiler would cost more time than it saves.
         "spark.driver.extraJavaOptions": f"-Xms3g -XX:TieredStopAtLevel=1 {_JVM_MEMORY}",
     }

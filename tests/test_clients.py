@@ -5,11 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from bunkflow.operators.parallel import for_each
 from bunkflow.plans.clients import housekeeping
 from bunkflow.plans.clients.housekeeping import erase_clients, merge_duplicate_clients
-from bunkflow.plans.documents.migration import doc_reservation
+from bunkflow.plans.documents.migration import doc_client, doc_reservation
 from bunkflow.plans.documents.sql import RESERVATION_DOCUMENTS
-from bunkflow.plans.requests.merging import LiveTable
+from bunkflow.plans.requests.merging import LiveTable, apply_requests
+from bunkflow.plans.requests.parsing import validate_requests
+from bunkflow.plans.tables.changes import update_by_key
 from bunkflow.plans.warehouse.maintenance import merge_client_history
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import open_tables
@@ -61,11 +64,12 @@ def test_the_logged_clients_are_erased_everywhere_and_no_others(spark, on_each_s
     on_each_source(check)
 
 
-def test_no_file_of_any_version_keeps_the_values_even_after_a_stop(spark, make_source, target, monkeypatch):
-    def files() -> dict[Path, str]:
-        parts = [part for part in Path(target).rglob("part-*") if "drafts" not in part.parts]
-        return {p: p.read_text() if p.suffix == ".json" else str(pq.ParquetFile(p).read().to_pylist()) for p in parts}
+def files(target: str) -> dict[Path, str]:
+    parts = [part for part in Path(target).rglob("part-*") if "drafts" not in part.parts]
+    return {p: p.read_text() if p.suffix == ".json" else str(pq.ParquetFile(p).read().to_pylist()) for p in parts}
+
 
+def test_no_file_of_any_version_keeps_the_values_even_after_a_stop(spark, make_source, target, monkeypatch):
     cards = [(1, "Secret Bo", "Secret 1", "Secret", 1), (2, "Public Cy", "222", "Female", 1)]
     log = [request(n, "PUT", CARDS, {"phone": new}, client_id=1) for n, new in enumerate(["Secret 2", ["Secret 3"]])]
     bookings = [(1, 5, day(0), day(1)), (2, 5, day(1), day(2))]
@@ -74,17 +78,34 @@ def test_no_file_of_any_version_keeps_the_values_even_after_a_stop(spark, make_s
     LiveTable(Store(spark, target), CARDS, tables[CARDS]).merge(tables.requests)
     versions = bag(merge_client_history(spark, source, target).drop("phone"))
     doc_reservation(spark, source, target, file_format="json")
-    before = files()
+    before = files(target)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(housekeeping, "_other_copies", lambda store: [])
         patch.setattr(housekeeping.folders, "update_file", lambda *_: 1 / 0)
         erase_clients(spark, source, target, ids=[1])
     erase_clients(spark, source, target, ids=[1, 1, 99])
 
-    after = files()
+    after = files(target)
     assert before.keys() <= after.keys() and [path for path, text in after.items() if "Secret" in text] == []
     assert all(after[path].count("Public Cy") == text.count("Public Cy") for path, text in before.items())
     kept = ["client_key", "client_id", "version_number", "current_flag", "effective_date", "expiration_date"]
     assert bag(Store(spark, target).table("dim_client").read().select(kept)) == versions
-    assert bag(Store(spark, target).operational(CARDS).read_first()) == bag([(1, None, None, None, 1), cards[1]])
+    stored = Store(spark, target).operational(CARDS)
+    assert bag(stored.as_of(stored.history()[0]).read()) == bag([(1, None, None, None, 1), cards[1]])
+
+
+def test_no_later_job_brings_erased_values_back(spark, make_source, target):
+    cards = [(1, "Secret Bo", "Secret 1", "Secret", 1), (2, "Public Cy", "222", "Female", 1)]
+    phones = [(1, "Secret 2"), (1, ["Secret 3"]), (1, "Secret 4"), (1, ["Secret 5"]), (2, "333")]
+    log = [request(n, "PUT", CARDS, {"phone": new}, 24 * n, client_id=client) for n, (client, new) in enumerate(phones)]
+    tables = one_of_everything(client_registration_card=cards, reservation=[(1, 5, day(0), day(1))])
+    earlier, later = make_source(**tables, api_request=log[:2]), make_source(**tables, api_request=log)
+    apply_requests(spark, earlier, target)
+    erase_clients(spark, earlier, target, ids=[1])
+
+    jobs = update_by_key, merge_client_history, validate_requests, doc_client, doc_reservation
+    returned = for_each(spark, jobs, lambda job: tuples(job(spark, later, target)))
+    apply_requests(spark, later, target)
+    assert "Secret" not in str(returned) and [path for path, text in files(target).items() if "Secret" in text] == []
+    stored = open_tables(spark, target)[CARDS]
+    assert bag(stored) == bag([(1, None, None, None, 1), (2, "Public Cy", "333", "Female", 1)])

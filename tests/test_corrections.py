@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -74,15 +75,15 @@ def test_the_archive_matches_sql(spark, on_each_source):
 
 
 def test_archiving_loses_and_doubles_nothing_when_a_run_stops_and_the_cutoff_moves(spark, odd, target, monkeypatch):
-    replace, archive = StoredTable.replace, Store(spark)
+    rewrite, archive = StoredTable.rewrite, Store(spark)
 
     def stop_before_the_lines_leave(table, rows):
         if table.folder == f"{target}/service_accommodation" and table.exists():
             raise ConnectionError("lost")
-        return replace(table, rows)
+        return rewrite(table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(StoredTable, "replace", stop_before_the_lines_leave)
+        patch.setattr(StoredTable, "rewrite", stop_before_the_lines_leave)
         archive_history(spark, odd, target, archive.folder, cutoff=date(2024, 7, 1))
     resumed = archive_history(spark, odd, target, archive.folder, cutoff=day(-5))
     assert bag(resumed) == bag(archive_history(spark, odd, cutoff=day(-5)))
@@ -91,4 +92,5 @@ def test_archiving_loses_and_doubles_nothing_when_a_run_stops_and_the_cutoff_mov
         assert bag(old.union(open_tables(spark, target)[name])) == bag(source_rows(odd, name)), name
     one_year = archived_table(archive, "accommodation").read([2024])
     assert {end.year for (end,) in tuples(one_year.select("end_date"))} == {2024}
-    assert all("/year=2024/" in file for file in one_year.inputFiles())
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == len(re.findall(r"PartitionFilters: \[[^]]*\(year#\w+ = 2024\)", plan)) == 1

@@ -20,7 +20,7 @@ from bunkflow.plans.reports import front_desk
 from bunkflow.plans.reports import sql as reports_sql
 from bunkflow.plans.requests import merging
 from bunkflow.plans.requests import sql as requests_sql
-from bunkflow.plans.tables import operations
+from bunkflow.plans.tables import changes, operations
 from bunkflow.plans.tables import sql as tables_sql
 from bunkflow.plans.warehouse import loading
 from bunkflow.plans.warehouse import sql as warehouse_sql
@@ -118,7 +118,7 @@ def test_results_are_the_same_when_most_keys_count_as_hot(spark, odd, monkeypatc
         front_desk.stay_details: reports_sql.STAY_DETAILS,
         front_desk.client_reservations: reports_sql.CLIENT_RESERVATIONS,
         operations.lookup_by_composite_key: tables_sql.RESERVATION_LOOKUPS,
-        operations.delete_by_composite_key: tables_sql.REMAINING_SERVICE_LINES,
+        changes.delete_by_composite_key: tables_sql.REMAINING_SERVICE_LINES,
         merging.apply_requests: requests_sql.REQUEST_EFFECTS,
         loading.fact_reservation: warehouse_sql.FACT_RESERVATION,
         loading.fact_service_usage: warehouse_sql.FACT_SERVICE_USAGE,

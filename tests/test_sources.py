@@ -1,15 +1,18 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from bunkflow.operators.upserts import rows_with, upsert
 from bunkflow.plans.reports.front_desk import checkins_by_day
 from bunkflow.plans.tables.copying import append_to_database, copy_source_database
-from bunkflow.sources import folders, store
+from bunkflow.sources import folders, partitions
 from bunkflow.sources.database import Database
+from bunkflow.sources.partitions import by_id_range, by_period
 from bunkflow.sources.schemas import OPERATIONAL, SchemaError
-from bunkflow.sources.store import DELETED, Store
+from bunkflow.sources.store import Store, StoredTable
 from bunkflow.sources.tables import open_tables
 from tests.comparing import bag, tuples
 
@@ -31,67 +34,70 @@ def test_replacing_does_not_disturb_a_reader(table, things):
     assert (tuples(reader), tuples(table.read())) == ([(1, "old")], [(2, "new")])
 
 
-@pytest.mark.parametrize("write, options", [("replace", {}), ("append", {}), ("merge", {"key": ["id"]})])
-def test_a_failed_write_changes_nothing_and_can_be_repeated(table, things, write, options):
+@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append, lambda *given: upsert(*given, ["id"])])
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, things, write, is_partitioned):
+    table.partitioning = by_id_range(spark, "id")._replace(min_bytes=0) if is_partitioned else None
     table.replace(things((1, "old")))
     with pytest.raises(Exception, match="lost"):
-        getattr(table, write)(things((1, "new")).withColumn("label", F.raise_error("lost").cast("string")), **options)
+        write(table, things((1, "new")).withColumn("label", F.raise_error("lost").cast("string")))
     assert tuples(table.read()) == [(1, "old")]
-    getattr(table, write)(things((1, "new")), **options)
+    write(table, things((1, "unfinished")))
+    Path(table.current_paths()[-1], "_SUCCESS").unlink()
+    assert tuples(table.read()) == [(1, "old")]
+    write(table, things((1, "new")))
     assert (1, "new") in tuples(table.read())
 
 
-def test_merges_and_appends_apply_in_order(table, things):
-    table.replace(things((1, "a"), (2, "b"), (2, "b again"), (3, "c"), (None, "no id")))
-    table.merge(things((2, "merged"), (3, None), (None, "merged too")).withColumn(DELETED, F.isnull("label")), ["id"])
-    table.append(things((3, "back"), (4, "d")))
-    table.merge(things((4, "merged last")), ["id"])
-    assert bag(table.read()) == bag([(1, "a"), (2, "merged"), (3, "back"), (4, "merged last"), (None, "merged too")])
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_upserts_and_appends_apply_in_order(spark, table, things, is_partitioned):
+    table.partitioning = by_id_range(spark, "id") if is_partitioned else None
+    table.replace(things((1, "a"), (2, "b"), (2, "b again"), (300, "c"), (None, "no id")))
+    upsert(table, things((2, "merged"), (None, "merged too")), ["id"], old=things((300, "c")))
+    table.append(things((300, "back"), (600, "d")))
+    upsert(table, things((600, "last")), ["id"])
+    assert bag(table.read()) == bag([(1, "a"), (2, "merged"), (300, "back"), (600, "last"), (None, "merged too")])
 
 
-def test_merges_are_folded_away_and_a_named_batch_still_counts_once(table, things, monkeypatch):
-    monkeypatch.setattr(store, "MERGES_PER_FOLD", 2)
-    table.merge(things((1, "first")), ["id"], batch="one")
-    table.merge(things((1, "second")), ["id"], batch="two")
-    table.merge(things((1, "first")), ["id"], batch="one")
+def test_a_named_batch_counts_once_even_after_it_has_been_overwritten(table, things):
+    upsert(table, things((1, "first")), ["id"], batch="one")
+    upsert(table, things((1, "second")), ["id"], batch="two")
+    upsert(table, things((1, "first")), ["id"], batch="one")
     assert tuples(table.read()) == [(1, "second")]
     assert len(table.current_paths()) == 1
 
 
-def test_small_merges_are_folded_into_one_without_rewriting_the_table(spark, table, things, monkeypatch):
-    monkeypatch.setattr(store, "MERGES_PER_FOLD", 2)
-    table.replace(spark.range(5000, numPartitions=1).withColumn("label", F.sha1(F.col("id").cast("string"))))
-    for change in ((1, None), (2, "b"), (2, None), (-1, "new"), (3, "c")):
-        table.merge(things(change).withColumn(DELETED, F.isnull("label")), ["id"])
-    assert [Path(path).name[8:] for path in table.current_paths()] == ["full", "fold.id", "merge.id"]
-    assert dict(tuples(table.read().where((F.col("id") <= 3) & (F.col("id") != 0)))) == {-1: "new", 3: "c"}
-
-
-def test_a_small_batch_opens_only_its_buckets_even_if_their_number_has_changed(spark, target, things, configure):
-    configure({store.KEY_BUCKETS_SETTING: "32"})
-    table = Store(spark, target).bucketed("things", "id bigint, label string", "id")
-    table.replace(things(*((n, "old") for n in range(300))))
-    table.merge(things(*((n, "new") for n in range(0, 300, 2))), ["id"])
-    near = table.read(table.partitions_of(things((8, None))))
-    assert len(near.inputFiles()) == 2 and (8, "new") in tuples(near) and near.count() < 30
-
-    configure({store.KEY_BUCKETS_SETTING: "5"})
-    table = Store(spark, target).bucketed("things", None, "id")
-    table.merge(things((9, "newer")), ["id"])
-    near = table.read(table.partitions_of(things((8, None), (9, None))))
-    assert {(8, "new"), (9, "newer")} <= set(tuples(near)) < set(tuples(Store(spark, target).table("things").read()))
-
-
-def test_a_reader_gets_appended_rows_until_it_has_dealt_with_them(table, things):
-    table.append(things((1, "a")))
-    with pytest.raises(ConnectionError), table.unread_by("facts"):
-        raise ConnectionError
-    for appended, expected in (([(2, "b")], [1, 2]), ([(3, "c")], [3]), ([], [])):
-        table.append(things(*appended))
-        with table.unread_by("facts") as rows:
-            assert sorted(dict(tuples(rows))) == expected
-    with table.unread_by("documents") as rows:
-        assert rows.count() == 3
+def test_an_upsert_overwrites_only_the_periods_that_rows_leave_or_enter(spark, target, configure):
+    def dated(*rows):
+        return spark.createDataFrame(list(rows), "id bigint, day date").coalesce(1)
+
+    configure({partitions.MONTHS_SETTING: "3"})
+    table = Store(spark, target).table("things", partitioning=by_period(spark, "day"))
+    upsert(table, dated((1, date(2001, 2, 3)), (2, date(2025, 4, 1)), (3, None)), ["id"])
+    for last in (30, 31):
+        upsert(table, dated((2, date(2025, 3, last))), ["id"], old=rows_with(table, dated((2, None)).select("id")))
+    stored = Store(spark, target).table("things").read()
+    assert dict(tuples(stored)) == {1: date(2001, 2, 3), 2: date(2025, 3, 31), 3: None}
+    written = [sorted(part.name[12:] for part in Path(path).glob("period*")) for path in table.current_paths()]
+    assert written == [["0", "200101", "202504"], ["202501"], ["202501"]]
+
+
+def test_a_small_batch_reads_only_its_partitions_even_if_their_number_changes(spark, target, things, configure, capsys):
+    configure({partitions.ID_PARTITIONS_SETTING: "32"})
+    table = Store(spark, target).table("things", partitioning=by_id_range(spark, "id"))
+    upsert(table, things(*((n, "old") for n in range(0, 9000, 30))), ["id"])
+    upsert(table, things(*((n, "new") for n in range(0, 900, 60))), ["id"])
+    near = table.read(table.partitions_of(things((60, None))))
+    near.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    assert len(scans) == 2 and all(" = 0)" in line for line in scans)
+    assert (60, "new") in tuples(near) and near.count() < 30
+
+    configure({partitions.ID_PARTITIONS_SETTING: "5"})
+    table = Store(spark, target).table("things", partitioning=by_id_range(spark, "id"))
+    upsert(table, things((90, "newer")), ["id"])
+    near = table.read(table.partitions_of(things((60, None), (90, None))))
+    assert {(60, "new"), (90, "newer")} <= set(tuples(near)) < set(tuples(Store(spark, target).table("things").read()))
 
 
 def test_only_a_finished_table_with_rows_counts_as_loaded(table, things):

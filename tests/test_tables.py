@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bunkflow.operators.parallel import for_each
-from bunkflow.plans.tables import copying, operations, sql
+from bunkflow.plans.tables import changes, copying, operations, sql
 from bunkflow.sources.schemas import CHANGEABLE, OPERATIONAL, SchemaError
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import open_tables
@@ -24,12 +24,12 @@ from tests.comparing import assert_matches_sql, bag, job_name, records, source_r
         (operations.project_keys, sql.PROJECTED_KEYS),
         (operations.lookup_by_key, sql.CLIENT_LOOKUPS),
         (operations.lookup_by_composite_key, sql.RESERVATION_LOOKUPS),
-        (operations.append_rows, sql.RESERVATIONS_AFTER_APPEND),
-        (operations.update_by_key, sql.UPDATED_PHONES),
-        (operations.update_by_composite_key, sql.UPDATED_QUANTITIES),
-        (operations.shift_start_date, sql.SHIFTED_RESERVATIONS),
-        (operations.delete_by_key, sql.REMAINING_CLIENTS),
-        (operations.delete_by_composite_key, sql.REMAINING_SERVICE_LINES),
+        (changes.append_rows, sql.RESERVATIONS_AFTER_APPEND),
+        (changes.update_by_key, sql.UPDATED_PHONES),
+        (changes.update_by_composite_key, sql.UPDATED_QUANTITIES),
+        (changes.shift_start_date, sql.SHIFTED_RESERVATIONS),
+        (changes.delete_by_key, sql.REMAINING_CLIENTS),
+        (changes.delete_by_composite_key, sql.REMAINING_SERVICE_LINES),
         (copying.stage_source_tables, sql.COLUMN_PROFILES),
         (copying.export_table_json, sql.RESERVATIONS_AS_JSON),
     ],
@@ -42,10 +42,10 @@ def test_matches_sql(spark, on_each_source, job, query):
 @pytest.mark.parametrize(
     "job, verb, tables",
     [
-        (operations.append_rows, "POST", list(CHANGEABLE)),
-        (operations.delete_by_key, "DELETE", list(CHANGEABLE)),
-        (operations.shift_start_date, "PUT", ["reservation", "accommodation"]),
-        (operations.update_by_key, "PUT", sorted(set(CHANGEABLE) - {"reservation", "accommodation", "seat"})),
+        (changes.append_rows, "POST", list(CHANGEABLE)),
+        (changes.delete_by_key, "DELETE", list(CHANGEABLE)),
+        (changes.shift_start_date, "PUT", ["reservation", "accommodation"]),
+        (changes.update_by_key, "PUT", sorted(set(CHANGEABLE) - {"reservation", "accommodation", "seat"})),
     ],
     ids=job_name,
 )
@@ -100,7 +100,7 @@ def test_every_table_is_exported_without_loss(spark, odd):
 def test_reservations_with_one_key_shift_from_their_own_dates(spark, make_source):
     put = request(1, "PUT", "reservation", {"start_date": "2030-01-01"}, client_id=1, seat_id=1)
     source = make_source(reservation=[(1, 1, day(-5), day(0)), (1, 1, day(5), day(9))], api_request=[put, put])
-    shifted = operations.shift_start_date(spark, source)
+    shifted = changes.shift_start_date(spark, source)
     assert bag(shifted) == bag([(1, 1, day(-6), day(0), 1), (1, 1, day(4), day(9), 1)])
 
 
@@ -114,9 +114,8 @@ def test_an_append_leaves_old_files_alone_sets_requests_aside_and_runs_once(spar
     ]
     source, store = make_source(seat=[(1, 1)], api_request=posts), Store(spark, target)
     for _ in range(2):
-        assert bag(operations.append_rows(spark, source, target, "seat", batch="monday")) == bag([(1, 1), (2, 7)])
-    writes = [Path(path).name for path in store.table("seat").current_paths()]
-    assert writes == ["v000001-full", "v000002-append-monday"]
+        assert bag(changes.append_rows(spark, source, target, "seat")) == bag([(1, 1), (2, 7)])
+    assert [write.kind for write in store.table("seat").history()] == ["full", "append"]
     set_aside = store.table("seat_unusable_requests").read().select("request_id", "problem")
     assert dict(tuples(set_aside)) == {2: "id_taken", 3: "id_taken", 4: "missing_key", 5: "bad_payload"}
 
@@ -124,11 +123,11 @@ def test_an_append_leaves_old_files_alone_sets_requests_aside_and_runs_once(spar
 @pytest.mark.parametrize(
     "job, table",
     [
-        (operations.append_rows, "comfortt"),
-        (operations.append_rows, "guests"),
-        (operations.update_by_key, "seat"),
-        (operations.update_by_key, "reservation"),
-        (operations.shift_start_date, "price"),
+        (changes.append_rows, "comfortt"),
+        (changes.append_rows, "guests"),
+        (changes.update_by_key, "seat"),
+        (changes.update_by_key, "reservation"),
+        (changes.shift_start_date, "price"),
     ],
 )
 def test_a_table_that_a_job_does_not_serve_is_refused(spark, empty, job, table):
