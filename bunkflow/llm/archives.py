@@ -14,7 +14,7 @@ import posixpath
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import chain, groupby, islice
@@ -42,7 +42,7 @@ from bunkflow.llm.archive_formats import (
     read_range,
 )
 from bunkflow.llm.texts import by_text_size
-from bunkflow.operators.joins import join_catalogue
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.skew import shuffle_partitions
 from bunkflow.sources import folders
 
@@ -74,8 +74,8 @@ _BATCH_BYTES = 4 << 20
 
 
 def read_archives(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Turn the web archives in a folder into a table of their records."""
-    records = read_records(read_index(find_archives(spark, source)))
+    """Turn the web archives in a folder into a table of their records, each revisit with the payload it stands for."""
+    records = resolve_revisits(read_records(read_index(find_archives(spark, source))))
     if target is None:
         return records
     records.write.parquet(target)
@@ -120,8 +120,8 @@ def read_records(index: DataFrame) -> DataFrame:
     """The record at the `path`, `offset` and `length` of each row. Rows that lack one of them are skipped.
 
     Gives those three, `record_type`, `record_id`, `refers_to_record`, `url`, `http_status`, all WARC `fields` by their
-    lower-case names, and the `payload`, which is empty for a revisit. A damaged record costs only itself: its row has
-    an `error`, and is otherwise null.
+    lower-case names, and the `payload`, which is empty for a revisit until `resolve_revisits` fills it in. A damaged
+    record costs only itself: its row has an `error`, and is otherwise null. No rows give no records.
     """
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +135,20 @@ def read_records(index: DataFrame) -> DataFrame:
     return spread.sortWithinPartitions("path", "offset").mapInArrow(records, from_arrow_schema(_RECORDS))
 
 
+def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
+    """Give each revisit the `inherited` columns of the record that it refers to, or nulls if that one is not there.
+
+    All rows and columns stay. Of several records with one id, the greatest counts. The records are stored first, so if
+    you need only a digest of the payload, compute it before and let that be inherited.
+    """
+    stored, is_revisit = folders.materialize(records), F.col("record_type").eqNullSafe("revisit")
+    revisits, others = stored.where(is_revisit).drop(*inherited), stored.where(~is_revisit)
+    wanted = folders.materialize(revisits.select(F.col("refers_to_record").alias("record_id")).distinct())
+    originals = join_catalogue(others, wanted, "record_id").groupBy(F.col("record_id").alias("refers_to_record"))
+    values = originals.agg(F.max(F.struct(*inherited)).alias("original")).select("refers_to_record", "original.*")
+    return others.unionByName(join_parent(revisits, values, "refers_to_record", "left"))
+
+
 def resolve_path(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark spells it, which is a URI that is not percent-encoded."""
     return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
@@ -220,7 +234,7 @@ def write_archives(
     folder, most_records = folders.qualified(spark, folder), RECORDS_PER_ARCHIVE
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (Page(**row) for batch in by_text_size(batches, _BATCH_BYTES, "payload") for row in batch.to_pylist())
+        rows = (Page(**row) for batch in by_text_size(batches, _BATCH_BYTES, ["payload"]) for row in batch.to_pylist())
         for first in rows:
             path = f"{folder}/{uuid.uuid4().hex}.wacz"
             written = _write_archive(path, chain([first], rows), now, archive_bytes, most_records)

@@ -7,6 +7,9 @@ that step and character says. All texts share the bits. After an edit, two walks
 drift at random until they meet again; from there on they write the same. So k edits change about k² of the steps,
 however long the text is. See Chakraborty, Goldenberg and Koucký, "Streaming algorithms for embedding and computing
 edit distance in the low distance regime" (2016), and Zhang and Zhang, "EmbedJoin" (2017).
+
+Where edits are dense, two walks part again before they have met. So the walks that bands are sampled from start afresh
+at *anchors*: places all over the text that are chosen by their content, and so are the same in an edited copy.
 """
 
 import hashlib
@@ -28,8 +31,14 @@ from bunkflow.sources.folders import materialize
 _STRETCH = 64
 _TAPE_BITS = 1 << 16
 
-# A band spans at least this many steps. The samples of a short text lie so close that they repeat its characters.
-_MIN_BAND_STEPS = 32
+# An anchor is chosen by a hash of this many characters, which doubles its width in each round with an odd multiplier.
+_ANCHOR_CHARACTERS = 8
+_ANCHOR_ROUNDS = ((1, np.uint32(0x9E3779B1)), (2, np.uint32(0x85EBCA77)), (4, np.uint32(0xC2B2AE3D)))
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+# A band's walk takes this many more steps with each level from the given one on, so that even short texts have room
+# for it between their edits.
+_BAND_STEPS_PER_LEVEL, _LEAST_BAND_LEVEL = 8, 7
 
 # An alignment moves its window after this many characters. A limit beyond the second figure is approached in stages.
 _ALIGNED_AT_ONCE = 64
@@ -47,20 +56,21 @@ class EditEmbedding:
 
     A fingerprint is a byte for its *level*, and then for each of the `walks` a hash of the character at `samples` even
     steps up to 2^level, with 0 where the walk has ended. The level is the lowest that covers the whole walk, and every
-    second sample is also one of the next level, so texts of any two lengths can be compared. A band is `band_samples`
-    consecutive samples, because two walks differ in bursts and agree in between. The `bands_per_walk` overlap, and are
-    spread evenly over all samples.
+    second sample is also one of the next level, so texts of any two lengths can be compared.
+
+    A text has as many `bands` as it has room for. Each starts at one of the anchors with the lowest hashes, and samples
+    every second step of a walk of up to `band_steps`, which covers about half as many characters.
     """
 
     walks: int = 3
     samples: int = 128
-    bands_per_walk: int = 30
-    band_samples: int = 12
+    bands: int = 64
+    band_steps: int = 56
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.walks, self.bands_per_walk) < 1 or not 0 < self.band_samples <= self.samples:
-            raise ValueError("walks and bands_per_walk must be positive, and band_samples between 1 and samples")
+        if min(self.walks, self.samples, self.bands, self.band_steps) < 1:
+            raise ValueError("walks, samples, bands and band_steps must be positive")
 
     def fingerprints(self, texts: pa.Array) -> np.ndarray:
         """A row of bytes for each of some texts without nulls."""
@@ -88,34 +98,48 @@ class EditEmbedding:
         walked = ((first | second) != 0).sum(axis=2)
         return (1 - (first != second).sum(axis=2) / np.maximum(walked, 1)).max(axis=1)
 
-    def bands(self, prints: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """A row of 64-bit keys for each fingerprint, as it is at the given level, which may be above its own.
-
-        All walks agree once they have ended, so a band that reaches beyond the end stands for its entire walk.
-        """
-        sampled = self._at_level(prints, levels)
-        multipliers = self._random("bands", 8 * self.walks * self.samples).view("<u8").reshape(self.walks, -1)
-        starts = np.linspace(0, self.samples - self.band_samples, self.bands_per_walk).round().astype(np.int64)
-        widths = np.maximum(self.band_samples, (_MIN_BAND_STEPS * self.samples) >> levels.astype(np.int64))
-        stops, rows = np.minimum(starts + widths[:, None], self.samples), np.arange(len(prints))[:, None]
-        sums, keys = np.zeros((len(prints), 1 + self.samples), np.uint64), []
-        for walk in range(self.walks):
-            sums[:, 1:] = (sampled[:, walk] * multipliers[walk]).cumsum(axis=1)
-            is_walked = sampled[rows, walk, stops - 1] != 0
-            keys.append(np.where(is_walked, sums[rows, stops] - sums[:, starts], sums[:, -1:]))
-        return scramble(np.concatenate(keys, axis=1) + levels[:, None]).view(np.int64)
+    def band_keys(self, texts: Sequence[str], levels: Sequence[int]) -> np.ndarray:
+        """A row of 64-bit keys for each text at the given level, which may be above its own. Keys may repeat."""
+        levels = np.asarray(levels, np.int64)
+        steps = np.minimum(_BAND_STEPS_PER_LEVEL * (2 + np.maximum(levels - _LEAST_BAND_LEVEL, 0)), self.band_steps)
+        runs = [np.pad(_symbols(text), (0, self.band_steps + _ANCHOR_CHARACTERS)) for text in texts]
+        room = (len(text) - own_steps // 2 for text, own_steps in zip(texts, steps.tolist(), strict=True))
+        anchors = np.array(list(map(self._anchors, runs, room)), np.int64).reshape(-1, self.bands)
+
+        symbols, tape = np.concatenate([np.zeros(0, np.uint32), *runs]).astype(np.uint16), self._tape()
+        places = offsets_of(np.array(list(map(len, runs)), np.int64))[:-1, None] + (anchors & 0xFFFFFFFF)
+        keys = ((anchors >> 32) + (levels[:, None] << 32)).view(np.uint64)
+        clocks = keys.astype(np.uint16)
+        for step in range(steps.max(initial=0)):
+            written = symbols.take(places)
+            if step % 2:
+                keys = (keys + written * (step < steps)[:, None]) * _SPREAD
+            places += tape.take(written + clocks)
+            clocks += 1
+        return scramble(keys).view(np.int64)
 
     @staticmethod
     def level(length: int) -> int:
         """A walk takes two steps per character on average. The level allows for over five standard deviations more."""
         return (2 * length + 8 * math.isqrt(length)).bit_length()
 
+    def _anchors(self, symbols: np.ndarray, last: int) -> np.ndarray:
+        """The places up to `last` with the lowest hashes, each with its hash in the upper half."""
+        hashes = symbols[: max(last, 0) + _ANCHOR_CHARACTERS] + np.uint32(self.seed & 0xFFFF)
+        for width, multiplier in _ANCHOR_ROUNDS:
+            hashes = (hashes[:-width] * multiplier + hashes[width:]) * multiplier
+        places = np.argpartition(hashes, min(self.bands, len(hashes)) - 1)[: self.bands]
+        return np.resize(hashes[places].astype(np.int64) << 32 | places, self.bands)
+
+    def _tape(self) -> np.ndarray:
+        return np.unpackbits(self._random("tape", _TAPE_BITS // 8))
+
     def _walk(self, symbols: np.ndarray, stretches: np.ndarray) -> np.ndarray:
         """For how many steps each walk dwells on each character, given rows of characters and the rows of each text.
 
         A character's random bits are one circular tape, read from the position that its symbol names.
         """
-        moves = np.flatnonzero(np.unpackbits(self._random("tape", _TAPE_BITS // 8)))
+        moves = np.flatnonzero(self._tape())
         places = np.arange(_TAPE_BITS)
         dwell_at = (np.append(moves, moves[0] + _TAPE_BITS)[np.searchsorted(moves, places)] - places + 1).astype("u2")
 
@@ -192,16 +216,16 @@ def fingerprint_documents(
     """The `doc_id`, `n_chars` and `fingerprint` of each row's whole `text`. Equal texts have equal fingerprints.
 
     For each other text column named in `compare_with`, such as a later version, there is a struct of that name: the
-    other text's `sha256` and `fingerprint`, the `likeness` of the two fingerprints from 0 to 1, their `shared_bands`,
-    and the number of `edits` between the texts if they share a band and match under `limit`.
+    other text's `sha256` and `fingerprint`, the `likeness` of the two fingerprints from 0 to 1, their `shared_bands`
+    (0 if their lengths rule out a match), and the number of `edits` if they share a band and match under `limit`.
 
     A null text is empty, and two empty texts have likeness 1. There is one row per input row, whether its id is null or
-    repeated. Other columns are ignored, and nothing is shuffled.
+    repeated. Other columns are ignored, nothing is shuffled, and no documents give no rows.
     """
     others = [f"other{number}" for number in range(len(compare_with))]
 
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, _BATCH_BYTES):
+        for batch in by_text_size(batches, _BATCH_BYTES * (1 + len(others)), ("text", *others)):
             texts = pa.concat_arrays([batch[column] for column in ("text", *others)])
             own, *other_prints = np.split(embedding.fingerprints(texts), 1 + len(others))
             n_chars = pc.utf8_length(batch["text"]).cast(pa.int64())
@@ -225,19 +249,19 @@ def find_edited_copies(
 
     Documents that share a band are verified on their whole texts, so no false link is made. The bands find a pair more
     surely the fewer its edits are for its length. A null text is empty, and all empty texts are copies. Rows with the
-    same id belong to the same group, and a row without an id is kept, with a null component.
+    same id belong to the same group, and a row without an id is kept, with a null component. No documents give no rows.
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _BATCH_BYTES):
-            prints = embedding.fingerprints(batch["text"])
+            whole = batch["text"].to_numpy(zero_copy_only=False)
+            levels = np.array([embedding.level(len(text)) for text in whole])
             # A partner may be longer by all the edits allowed, and so lie on the next level.
-            lengths = pc.utf8_length(batch["text"]).to_pylist()
-            reach = np.array([embedding.level(math.ceil(length / (1 - limit.share))) for length in lengths], np.uint8)
-            keys = np.stack([embedding.bands(prints, prints[:, 0]), embedding.bands(prints, reach)], axis=1)
-            used = np.stack([np.ones(len(batch), bool), reach > prints[:, 0]], axis=1)
-            offsets = offsets_of(used.sum(axis=1) * keys.shape[2]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, keys[used].ravel())
+            reach = np.array([embedding.level(math.ceil(len(text) / (1 - limit.share))) for text in whole])
+            used = np.stack([np.ones(len(batch), bool), reach > levels], axis=1)
+            keys = embedding.band_keys(whole.repeat(used.sum(axis=1)), np.stack([levels, reach], axis=1)[used])
+            offsets = offsets_of(used.sum(axis=1) * embedding.bands).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, keys.ravel())
             yield batch.drop_columns("text").append_column("keys", lists)
 
     def matcher(tile: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -330,9 +354,13 @@ def _align(shorter: str, longer: str, limit: int) -> int | None:
 def _compare(
     texts: pa.Array, own: np.ndarray, others: pa.Array, prints: np.ndarray, embedding: EditEmbedding, limit: EditLimit
 ) -> dict:
-    levels = np.maximum(own[:, 0], prints[:, 0])
-    shared = (embedding.bands(own, levels) == embedding.bands(prints, levels)).sum(axis=1)
-    edits = [limit.distance(texts[row].as_py(), others[row].as_py()) if n else None for row, n in enumerate(shared)]
+    pairs = np.array([texts.to_numpy(zero_copy_only=False), others.to_numpy(zero_copy_only=False)])
+    lengths = np.array([pc.utf8_length(texts).to_numpy(), pc.utf8_length(others).to_numpy()])
+    may_match = np.abs(lengths[0] - lengths[1]) <= limit.share * lengths.max(axis=0)
+    levels, shared = np.maximum(own[:, 0], prints[:, 0])[may_match], np.zeros(len(texts), np.int64)
+    first, second = (embedding.band_keys(side[may_match], levels).tolist() for side in pairs)
+    shared[may_match] = [len(set(keys).intersection(more)) for keys, more in zip(first, second, strict=True)]
+    edits = [limit.distance(*pair) if n else None for pair, n in zip(pairs.T, shared, strict=True)]
     return {
         "fingerprint": _as_binary(prints),
         "likeness": embedding.likeness(own, prints),

@@ -1,6 +1,6 @@
 """Texts as the operators take them: valid columns, batches of bounded size, words, and hashes of their n-grams."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -74,12 +74,14 @@ def ngram_hashes(word_hashes: np.ndarray, lengths: np.ndarray, n: int) -> np.nda
     return scramble(rolled)
 
 
-def by_text_size(batches: Iterable[pa.RecordBatch], limit: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+def by_text_size(
+    batches: Iterable[pa.RecordBatch], limit: int, columns: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end with the row at which their texts reach `limit` bytes. No text is cut."""
     held, room = [], limit
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-        bounds, start = offsets_of(sizes), 0
+        sizes = (pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) for column in columns)
+        bounds, start = offsets_of(sum(sizes, _ROW_BYTES)), 0
         while start < len(batch):
             stop = min(int(np.searchsorted(bounds, bounds[start] + room)), len(batch))
             held.append(batch.slice(start, stop - start))

@@ -69,8 +69,8 @@ def test_pages_come_back_from_archives_that_other_tools_can_read(spark, tmp_path
     assert bag(list(map(summary, read))) == bag(
         [
             *(("response", *page, None) for page in responses),
-            ("revisit", None, "http://b.example", "", 9),
-            ("revisit", -1, "x:%0D%0AWARC-Type:%20evil", "", 9),
+            ("revisit", None, "http://b.example", tricky, 9),
+            ("revisit", -1, "x:%0D%0AWARC-Type:%20evil", tricky, 9),
             ("revisit", 4, "about:blank", "", 5),
         ]
     )

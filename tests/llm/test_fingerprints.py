@@ -1,5 +1,6 @@
 import hashlib
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bunkflow.llm import fingerprints
-from bunkflow.llm.fingerprints import EditEmbedding, edit_distance, find_edited_copies, fingerprint_documents
+from bunkflow.llm.fingerprints import EditEmbedding, EditLimit, edit_distance, find_edited_copies, fingerprint_documents
 from tests.comparing import records, tuples
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns, with_words_changed
 
@@ -101,6 +102,17 @@ def test_copies_with_one_word_in_fifty_replaced_are_found(spark):
     assert np.mean([component[100 + n] == n for n in range(100)]) >= 0.9
 
 
+def test_nine_in_ten_of_the_links_of_all_pairs_are_found_at_five_percent_edits(spark):
+    rng = random.Random(2024)
+    originals = [prose(rng, rng.choice([8, 20, 50, 120, 300])) for _ in range(120)]
+    texts = originals + [with_edits(rng, text, len(text) // 20) for text in originals]
+    pairs = combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if EditLimit().distance(texts[a], texts[b]) is not None]
+    component = dict(tuples(find_edited_copies(frame(spark, list(enumerate(texts)))).drop("kept")))
+    assert len(links) == 120 and np.mean([component[a] == component[b] for a, b in links]) >= 0.9
+    assert {(lowest, n) for n, lowest in component.items() if lowest != n} <= set(links)
+
+
 def test_rows_are_fingerprinted_and_compared_with_their_other_texts(spark):
     rng = random.Random(13)
     text = prose(rng, 30_000)
