@@ -6,6 +6,7 @@ calls get a topological order that keeps the logged order wherever that is alrea
 A call that is logged before one that it depends on spans a stretch of the log, and overlapping stretches form a
 *tangle*. Every other call is a tangle by itself. Tangles keep their order, and every cycle lies inside one. So only
 the dependencies inside tangles have to be worked out, and a log that is in order needs no iteration, however long.
+An ordinary tangle is levelled within one row. Only those too large for that are levelled by joins, with equal results.
 
 Ordering reads only ids, turns and dependencies. Arguments and results are joined last, by id, and never stored.
 """
@@ -25,6 +26,9 @@ _RESULT_COLUMNS = {"turn": "bigint", "content": "string"}
 
 _CALL = ["conversation", "call_id"]
 
+# The most dependencies of a tangle that is levelled within one row.
+DEPENDENCIES_PER_ROW = 2000
+
 # Distances double on each pass around a cycle. They stop growing here, far above any true level.
 _FARTHEST = 1 << 60
 
@@ -90,11 +94,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     A row is `valid` if it has none of the faults `no_id`, `no_call`, `no_result`, `repeated_call`, `repeated_result`,
     `result_before_call`, `unknown_dependency`, `cycle`, `unknown_tool`, `unchecked_schema`, `malformed_arguments` and
     `invalid_arguments`. All calls of a tool have `unchecked_schema` if its schema does not parse, or asks for anything
-    that `violations` does not check. A tool whose `parameters` are null accepts any arguments.
+    that `violations` does not check. A tool whose `parameters` are null accepts any arguments. A call has `cycle` if it
+    lies on one or waits for one, however far back in the log.
 
     Identical rows count once. Of different calls, or results, with one id, that of the earliest turn counts. A row
     without an id links to nothing and has a row of its own. A null `conv_id` is a conversation like any other, and a
-    null turn is the earliest. Texts of any length are kept whole, and other columns are ignored.
+    null turn is the earliest. Texts of any length are kept whole, other columns are ignored, and no calls and results
+    give no rows.
     """
     calls = _keyed(calls, "call", _CALL_COLUMNS)
     results = _keyed(results, "result", _RESULT_COLUMNS)
@@ -257,7 +263,7 @@ def order_calls(calls: DataFrame) -> DataFrame:
 
     `calls` has a `conversation`, a `turn`, a `call_id` and the ids in `depends_on`. Those that name no call are only
     flagged, in `has_unknown`. A level is the length of the longest chain of calls in the tangle that the call waits
-    for, and is null if it waits for a cycle there.
+    for, and is null if it waits for a cycle, there or in an earlier tangle.
     """
     placed = calls.dropna(subset="call_id").withColumn("place", log_place(F.col("turn"), F.col("call_id")))
     edges = placed.select(*_CALL, "place", F.explode(F.array_compact("depends_on")).alias("above"))
@@ -278,10 +284,62 @@ def order_calls(calls: DataFrame) -> DataFrame:
     tangle = F.coalesce("opens", "earlier").alias("tangle")
     tangled = materialize(tangled.select(*_CALL, "place.turn", "awaits", "has_unknown", tangle))
 
-    inside = tangled.select(*_CALL, "tangle", F.inline("awaits")).where(F.col("above_place") >= F.col("tangle"))
-    levels = _levels(inside.select(*_CALL, "above", F.lit(1).cast("bigint").alias("gap")))
-    level = F.when(F.isnull("awaited"), 0).when(F.col("awaited") == 0, F.array_max("bounds.gap"))
-    return tangled.join(levels, _CALL, "left").select(*_CALL, "turn", "tangle", level.alias("level"), "has_unknown")
+    dependencies = tangled.select(*_CALL, "tangle", F.inline("awaits"))
+    levels = _levels_in_tangles(dependencies)
+    stuck = levels.where(F.isnull("level"))
+    if not stuck.isEmpty():
+        stuck = _waiting_for_cycles(dependencies, stuck)
+        levels = levels.join(stuck, _CALL, "left_anti").unionByName(stuck)
+    level = F.nvl2("is_levelled", "level", F.lit(0)).alias("level")
+    levelled = tangled.join(levels.select(*_CALL, "level", F.lit(True).alias("is_levelled")), _CALL, "left")
+    return levelled.select(*_CALL, "turn", "tangle", level, "has_unknown")
+
+
+def _waiting_for_cycles(dependencies: DataFrame, stuck: DataFrame) -> DataFrame:
+    """All calls that have no level once a conversation, from its first cycle on, is taken as a single tangle."""
+    first_cycles = stuck.groupBy("conversation").agg(F.min("tangle").alias("tangle"))
+    merged = join_parent(dependencies.drop("tangle"), first_cycles, "conversation", origin=dependencies)
+    return _levels_in_tangles(merged).where(F.isnull("level"))
+
+
+def _levels_in_tangles(dependencies: DataFrame) -> DataFrame:
+    """The `level` of each call that waits for another of its `tangle`; null if it waits for a cycle."""
+    tangle, columns = ["conversation", "tangle"], [*_CALL, "tangle", "level"]
+    inside = materialize(dependencies.where(F.col("above_place") >= F.col("tangle")).select(*_CALL, "tangle", "above"))
+    large = materialize(inside.groupBy(tangle).count().where(F.col("count") > DEPENDENCIES_PER_ROW).select(tangle))
+
+    waiting = join_catalogue(inside, large, tangle, "left_anti").groupBy(*tangle, "call_id")
+    calls = F.sort_array(F.collect_list(F.struct("call_id", "awaits"))).alias("calls")
+    rows = waiting.agg(F.collect_list("above").alias("awaits")).groupBy(tangle).agg(calls)
+    found = F.arrays_zip(F.col("calls.call_id").alias("call_id"), _levels_in_row(F.col("calls")).alias("level"))
+    levels = rows.select(*tangle, F.inline(found)).select(columns)
+    if not large.isEmpty():
+        rest = join_catalogue(inside, large, tangle, "left_semi")
+        settled = _levels(rest.select(*_CALL, "above", F.lit(1).cast("bigint").alias("gap")))
+        settled = settled.withColumn("level", F.when(F.col("awaited") == 0, F.array_max("bounds.gap")))
+        levels = levels.union(rest.drop("above").distinct().join(settled, _CALL).select(columns))
+    return materialize(levels)
+
+
+def _levels_in_row(calls: Column) -> Column:
+    """The levels of an array of calls, by Kahn's algorithm. A call that is awaited but not listed has level 0."""
+
+    def places(call: Column) -> Column:
+        found = F.transform(call["awaits"], lambda above: F.array_position(calls["call_id"], above).cast("int"))
+        return F.array_remove(found, 0)
+
+    def settle(state: Column, level: Column) -> Column:
+        def known_or_ready(known: Column, awaited: Column) -> Column:
+            is_ready = F.forall(awaited, lambda place: F.isnotnull(F.element_at(state["levels"], place)))
+            return F.coalesce(known, F.when(is_ready, level))
+
+        goes_on = (level == 1) | F.array_contains(state["levels"], level - 1)
+        settled = F.zip_with(state["levels"], state["awaited"], known_or_ready)
+        return F.when(goes_on, state.withField("levels", settled)).otherwise(state)
+
+    unknown = F.array_repeat(F.lit(None).cast("bigint"), F.size(calls))
+    start = F.struct(unknown.alias("levels"), F.transform(calls, places).alias("awaited"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(calls).cast("bigint")), start, settle)["levels"]
 
 
 def log_place(turn: Column, call_id: Column) -> Column:

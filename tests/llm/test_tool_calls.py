@@ -114,7 +114,8 @@ def test_exchanges_are_canonical_json(linked):
 
 @pytest.fixture
 def passes(monkeypatch, many_partitions) -> list:
-    """Gets an entry for each pass over the dependencies. Long conversations are cut into slices."""
+    """Gets an entry for each pass over the dependencies. Conversations are sliced, and all tangles count as large."""
+    monkeypatch.setattr(tool_calls, "DEPENDENCIES_PER_ROW", 0)
     made, shorten = [], tool_calls._shortened
     monkeypatch.setattr(tool_calls, "_shortened", lambda state: made.append(state) or shorten(state))
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
@@ -142,6 +143,58 @@ def test_a_long_conversation_that_is_nearly_in_order_keeps_its_order(spark, pass
     assert found == [*range(70), 71, 70, *range(72, 5000)] and len(passes) == 1
 
 
+def test_two_hundred_steps_of_parallel_calls_logged_in_reverse_need_no_pass(spark, monkeypatch):
+    monkeypatch.setattr(tool_calls, "_levels", None)
+    steps = [[f"{step:03}{side}" for side in "ab"] for step in range(200)]
+    calls = [(1, -n, call, "free", "{}", steps[n - 1] if n else []) for n, step in enumerate(steps) for call in step]
+    found = sorted(tuples(link(spark, calls, []).select("position", "call_id")))
+    assert found == list(enumerate(call for step in steps for call in step))
+
+
+def faults_one_by_one(calls: dict, results: dict) -> dict:
+    """The faults of one conversation's calls, each a turn, a name, arguments and dependencies, and of its results."""
+    served = set()
+    for _ in calls:
+        served |= {call for call, (*_, needs) in calls.items() if calls.keys() & needs <= served}
+    found = {call: ["no_call"] for call in results}
+    for call, (turn, name, arguments, needs) in calls.items():
+        is_json = arguments.endswith("}")
+        city = is_json and json.loads(arguments).get("city")
+        tests = {
+            "no_result": call not in results,
+            "result_before_call": results.get(call, turn) < turn,
+            "unknown_dependency": not calls.keys() >= set(needs),
+            "cycle": call not in served,
+            "unknown_tool": name == "gone",
+            "malformed_arguments": not is_json,
+            "invalid_arguments": name == "book" and is_json and not (isinstance(city, str) and 2 <= len(city) <= 5),
+        }
+        found[call] = [fault for fault, applies in tests.items() if applies]
+    return found
+
+
+def test_random_logs_get_the_faults_of_a_plain_linker_and_the_same_order_by_rows_as_by_joins(spark, monkeypatch):
+    rng, calls, results, expected = random.Random(9), [], [], {}
+    for conversation in range(60):
+        own, answered = {}, {f"c{n}": n + rng.randint(-1, 5) for n in range(22) if rng.random() < 0.9}
+        for n in range(20):
+            needs = [f"c{n + rng.choices([-3, -2, -1, 0, 1, 2], [8, 8, 20, 0.2, 1, 1])[0]}" for _ in range(n % 3)]
+            arguments = rng.choice(['{"city": "Oslo"}'] * 5 + ['{"city": "x"}', '{"city": 12}', "{}", '{"city"'])
+            own[f"c{n}"] = (n + rng.randint(0, 1), rng.choice(["book", "book", "free", "gone"]), arguments, needs)
+        calls += [(conversation, turn, call, *rest) for call, (turn, *rest) in own.items()]
+        results += [(conversation, turn, call, "done") for call, turn in answered.items()]
+        expected |= {(conversation, call): faults for call, faults in faults_one_by_one(own, answered).items()}
+
+    found = {(row["conv_id"], row["call_id"]): row for row in records(link(spark, calls, results))}
+    assert {key: row["faults"] for key, row in found.items()} == expected
+    logged = {(conversation, call): needs for conversation, _, call, _, _, needs in calls}
+    for key, needs in logged.items():
+        before = [found[key[0], other]["position"] for other in needs if (key[0], other) in logged]
+        assert "cycle" in expected[key] or max(before, default=-1) < found[key]["position"]
+    monkeypatch.setattr(tool_calls, "DEPENDENCIES_PER_ROW", 2)
+    assert {(row["conv_id"], row["call_id"]): row for row in records(link(spark, calls, results))} == found
+
+
 def test_of_calls_that_tie_in_id_and_turn_the_one_that_is_written_also_sets_the_order(spark):
     calls = [
         (1, 1, "tied", "book", "{}", ["second"]),
