@@ -14,27 +14,40 @@ from bunkflow.llm.mixing import plan_training_mix
 from bunkflow.llm.near_duplicates import drop_near_duplicates
 from bunkflow.llm.packing import TOKENIZER, pack_documents, tokenizer_file
 from bunkflow.llm.quality import keep_good_documents
+from bunkflow.operators.skew import stored_bytes
 from bunkflow.session import build_session
-from bunkflow.sources.folders import exists, new_scratch_folder
+from bunkflow.sources.folders import exists, new_scratch_folder, qualified, read_text, write_text
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short (null and empty ones too), repetitive, or unlike their language."""
+    """Drop the documents that are too short (null and empty ones too), repetitive, or unlike their language.
+
+    Texts of any length are judged whole. Repeated rows share their verdict, and no documents give none.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest id, of each group of near duplicates. Rows without an id or words all stay."""
+    """Keep one row, that with the lowest id, of each group of near duplicates. Rows without an id or words all stay.
+
+    Texts of any length are compared whole. Of repeated rows one stays, and no documents give none.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, or not at all, so that the sources, a null one too, reach their weights."""
+    """Take each document up to three times, or not at all, so that the sources, a null one too, reach their weights.
+
+    A text of any length is taken whole or not at all. Repeated rows all count, and no documents give none.
+    """
     return plan_training_mix(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, each repeat of a document too, and place its pieces in sequences of 2,048 tokens."""
+    """Tokenise every row, each repeat of a document too, and place its pieces in sequences of 2,048 tokens.
+
+    A null text is empty, a text of any length is cut into as many pieces as it needs, and no documents give none.
+    """
     return pack_documents(docs, tokenizer_file(TOKENIZER), capacity=2048, end_id=0)
 
 
@@ -50,11 +63,17 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply the stages to the `documents` of a folder, and return the packed pieces.
 
     A stage is written to `<target>/<stage>/attempt-1`, or else to scratch space. A run that finds finished stages there
-    goes on after them. The folder of a write that was cut off is left alone, and the next number is taken. All stages
-    but the last keep the documents' columns, extra ones included, and no documents give no pieces.
+    goes on after them, but refuses a target that was begun from other documents. The folder of a write that was cut
+    off is left alone, and the next number is taken. All stages but the last keep the documents' columns, extra ones
+    included, and no documents give no pieces.
     """
     target = target or new_scratch_folder(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    source, label = f"{qualified(spark, sf_dir)} ({stored_bytes(docs)} bytes)", f"{target}/_SOURCE"
+    if not exists(spark, label):
+        write_text(spark, label, source)
+    if (earlier := read_text(spark, label)) != source:
+        raise ValueError(f"{target} holds the stages of {earlier}, not of {source}")
     for name, stage in STAGES:
         attempts = (f"{target}/{name}/attempt-{number}" for number in count(1))
         path = next(path for path in attempts if not exists(spark, path) or exists(spark, f"{path}/_SUCCESS"))
