@@ -86,7 +86,8 @@ def plan_mix(
 
     A null `source` is a source like any other. One without a positive weight is left out, and several weights for one
     source add up. A null or empty text has size 0. The hash is of `doc_id`, which may be null, and the whole text, so
-    repeated rows are taken equally often, like one larger document. Other columns are ignored.
+    repeated rows are taken equally often, like one larger document. A text of any length is taken whole or not at all.
+    Other columns are ignored, and no documents give an empty mix.
     """
     budgets = tuple(dict.fromkeys(map(float, budgets)))
     if not budgets or min(budgets) < 0 or max_repeats < 1:

@@ -62,7 +62,8 @@ def judge_urls(
 
     Gives one row per input row: `page_id`, `host`, `path`, `rule` (null if none fits), `verdict`, and the host's
     reputation. A null URL, or one without `://`, has an empty host and path, which no rule fits, and is judged like an
-    unknown host. Null and repeated ids are passed through. Null rules and other columns are ignored.
+    unknown host. Null and repeated ids are passed through. Null rules and other columns are ignored, and no pages give
+    no rows.
     """
     url = F.col("url")
     located = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))

@@ -76,3 +76,15 @@ def test_no_documents_give_no_mix(spark):
     docs = frame(spark, [], DOCUMENTS)
     mix = plan_training_mix(docs)
     assert tuples(mix.allocation()) == tuples(mix.apply(docs)) == []
+
+
+def test_the_thresholds_are_those_of_sorting_by_hash_and_summing_even_with_a_very_long_text(spark, rows):
+    docs = frame(spark, [*rows, (-1, "w " * 1_000_000, None, "b")], DOCUMENTS)
+    mix = plan_mix(docs, {"hot": 1, "b": 50, None: 0.3}, budgets=[0.9])
+    allocated, by_source = {row["doc_id"]: row for row in records(mix.allocation())}, Counter()
+    assert allocated[-1]["size"] == 1_000_000
+    for _, doc_id in sorted(tuples(mix.sizes.select("hash", "doc_id"))):
+        if size := (row := allocated[doc_id])["size"]:
+            passes, wanted = divmod(row["target"], row["source_size"])
+            assert row["copies"] == passes + (by_source[row["source"]] + size / 2 <= wanted)
+            by_source[row["source"]] += size

@@ -1,9 +1,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from bunkflow.llm.packing import TOKENIZER, tokenizer_file
 from tests.comparing import bag, records, tuples
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, frame, prose, with_clashing_columns, with_words_changed, words_of
 
@@ -49,6 +52,24 @@ def test_a_stage_that_was_cut_off_is_written_again_beside_its_remains(spark, tmp
     assert remains.read_bytes() == b"PAR1"
 
 
+def test_a_target_that_was_begun_from_other_documents_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, source: docs)])
+    docs, target = frame(spark, [(1, "some words", "en", "a")], DOCUMENTS), str(tmp_path / "target")
+    docs.write.parquet(str(tmp_path / "first" / "documents.parquet"))
+    corpus_pipeline.run(spark, str(tmp_path / "first"), target)
+    for source in ("second", "first"):
+        docs.write.parquet(str(tmp_path / source / "documents.parquet"), mode="append")
+        with pytest.raises(ValueError, match="holds the stages of"):
+            corpus_pipeline.run(spark, str(tmp_path / source), target)
+
+
+def test_the_packing_stage_takes_millions_of_spaces_and_newlines(spark):
+    text = " " * 1_200_000 + "x" + "\n" * 1_200_000
+    pieces = corpus_pipeline.pack_sequences(spark, frame(spark, [(1, text, "en", "a")], DOCUMENTS), "")
+    ids = np.frombuffer(b"".join(ids for _, ids in sorted(tuples(pieces.select("piece", "ids")))), "<u4")
+    assert ids.tolist() == [*Tokenizer.from_file(tokenizer_file(TOKENIZER)).encode(text).ids, 0]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
