@@ -9,6 +9,9 @@ from datetime import date, datetime
 # The moment at which the operational tables were copied. Times have no zone.
 NOW = datetime(2025, 6, 15, 12, 0, 0)
 
+# The moment up to which the request log reaches.
+END_OF_LOG = datetime(2025, 6, 29, 12, 0, 0)
+
 # First and last day of the warehouse calendar.
 CALENDAR_START = date(1995, 1, 1)
 CALENDAR_END = date(2025, 12, 31)

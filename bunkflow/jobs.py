@@ -1,14 +1,16 @@
 """The jobs that the command line offers."""
 
+from bunkflow.plans import nightly
 from bunkflow.plans.analytics import beds, guests, services
 from bunkflow.plans.audits import conflicts, integrity
+from bunkflow.plans.bookings import admission, linking, rebooking
 from bunkflow.plans.clients import housekeeping
 from bunkflow.plans.documents import migration, upkeep
 from bunkflow.plans.generation import dataset, traffic
 from bunkflow.plans.models import conversion, forecast, offers, segments
 from bunkflow.plans.reports import front_desk
 from bunkflow.plans.requests import merging, parsing
-from bunkflow.plans.tables import archiving, changes, copying, corrections, operations
+from bunkflow.plans.tables import archiving, changes, copying, corrections, operations, splitting
 from bunkflow.plans.warehouse import loading, maintenance, refresh, revenue
 from bunkflow.streaming import boards
 
@@ -46,6 +48,13 @@ JOBS = (
     corrections.apply_corrections,
     corrections.correct_rows,
     archiving.archive_history,
+    splitting.split_by_hostel,
+    # The nightly job
+    nightly.run_nightly_load,
+    # Bookings
+    admission.admit_booking_requests,
+    rebooking.rebook_reservations,
+    linking.link_reservations_to_stays,
     # Client records
     housekeeping.merge_duplicate_clients,
     housekeeping.erase_clients,

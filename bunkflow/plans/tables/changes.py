@@ -76,7 +76,7 @@ class TableChanges:
         spec = self.spec
         if not moves_start_date(spec):
             raise SchemaError(f"no request moves the start of {spec.name}")
-        return self._change_by_keys("PUT", "shift", lambda rows, keys: move_earlier(rows, keys, spec.key, spec.editable))
+        return self._change_by_keys("PUT", "shift", partial(move_earlier, key=spec.key, column=spec.editable))
 
     def delete(self) -> None:
         """Remove every row whose key a new DELETE request names."""
@@ -132,7 +132,8 @@ class TableChanges:
     def _refuse_taken_ids(self, posts: DataFrame) -> DataFrame:
         """Give the problem `id_taken` to the usable POSTs whose id is in the table or in an earlier usable POST."""
         id_name = self.spec.shared_name(self.spec.key[0])
-        firsts = usable(posts).groupBy(id_name).agg(F.min_by("request_id", F.struct(*TURN_ORDER)).alias("first_request"))
+        first_request = F.min_by("request_id", F.struct(*TURN_ORDER)).alias("first_request")
+        firsts = usable(posts).groupBy(id_name).agg(first_request)
         in_table = rows_with(self.stored, self._keys(posts))
         taken_ids = in_table.select(F.col(self.spec.key[0]).alias(id_name), F.lit(True).alias("in_table")).distinct()
         marked = join_parent(posts, firsts, id_name, "left")
@@ -141,7 +142,9 @@ class TableChanges:
         return marked.withColumn("problem", F.coalesce("problem", F.when(taken, "id_taken")))
 
 
-def append_rows(spark: SparkSession, source: Source, target: str | None = None, table: str = "reservation") -> DataFrame:
+def append_rows(
+    spark: SparkSession, source: Source, target: str | None = None, table: str = "reservation"
+) -> DataFrame:
     """Append the rows of the logged POST requests to a stored table, without rewriting it, and return that table.
 
     Links to other tables are not checked, but an id stays unique: a POST that reuses one is set aside, with the other

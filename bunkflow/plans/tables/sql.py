@@ -220,7 +220,8 @@ members AS (
     SELECT *, count(id) OVER (PARTITION BY table_name, id) > 1 AS is_shared
     FROM ({" UNION ALL ".join(f"SELECT '{name}' AS table_name, * FROM of_{name}" for name in _SET_MEMBERS)})
 )
-SELECT s.id AS hostel_id, t.name AS table_name, count(is_shared) AS row_count, count(*) FILTER (is_shared) AS shared_rows
+SELECT s.id AS hostel_id, t.name AS table_name,
+       count(is_shared) AS row_count, count(*) FILTER (is_shared) AS shared_rows
 FROM (SELECT id FROM hostel UNION SELECT NULL) s CROSS JOIN unnest({list(_SET_MEMBERS)}) t(name)
 LEFT JOIN members m ON m.set_id IS NOT DISTINCT FROM s.id AND m.table_name = t.name
 GROUP BY ALL

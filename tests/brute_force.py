@@ -59,6 +59,12 @@ def seat_assignments(stays: Iterable[tuple], seats: Iterable[tuple]) -> list[tup
     return rows
 
 
+def in_turn(log: list[dict], entity: str) -> list[tuple[dict, dict | None]]:
+    """Each request on an entity once, in the order of sending, with its payload if that is a JSON object."""
+    once = {(call["sent_at"], call["request_id"]): call for call in log if call["entity"] == entity}
+    return [(call, _json_object(call["payload"])) for _, call in sorted(once.items())]
+
+
 def replayed(spec: TableSpec, rows: list[dict], log: list[dict]) -> Counter:
     """A table after serving the logged requests one at a time."""
     return served(spec, rows, log)[0]
@@ -69,9 +75,8 @@ def served(spec: TableSpec, rows: list[dict], log: list[dict]) -> tuple[Counter,
     by_key, answers = defaultdict(list), Counter()
     for row in rows:
         by_key[tuple(row[column] for column in spec.key)].append(dict(row))
-    in_turn = {(call["sent_at"], call["request_id"]): call for call in log if call["entity"] == spec.name}
-    for _, call in sorted(in_turn.items()):
-        key, body = tuple(call[spec.shared_name(column)] for column in spec.key), _json_object(call["payload"])
+    for call, body in in_turn(log, spec.name):
+        key = tuple(call[spec.shared_name(column)] for column in spec.key)
         if None in key:
             continue
         if call["verb"] == "GET":
@@ -79,7 +84,7 @@ def served(spec: TableSpec, rows: list[dict], log: list[dict]) -> tuple[Counter,
         elif call["verb"] == "DELETE":
             by_key[key] = []
         elif body is not None:
-            sent = {c: call.get(spec.shared_name(c), _typed(body.get(c), kind)) for c, kind in spec.columns.items()}
+            sent = {c: call.get(spec.shared_name(c), typed(body.get(c), kind)) for c, kind in spec.columns.items()}
             if call["verb"] == "POST" and not (spec.has_id and by_key[key]):
                 by_key[key].append(sent)
             elif call["verb"] == "PUT" and spec.editable:
@@ -91,11 +96,10 @@ def served(spec: TableSpec, rows: list[dict], log: list[dict]) -> tuple[Counter,
 def with_cancellations(reservations: list[dict], log: list[dict]) -> list[tuple]:
     """Every booking after serving the requests one at a time, with the moment at which it was cancelled, if it was."""
     bookings = [{**row, "cancelled_at": None} for row in reservations]
-    in_turn = {(call["sent_at"], call["request_id"]): call for call in log if call["entity"] == "reservation"}
-    for _, call in sorted(in_turn.items()):
-        key, body = {column: call[column] for column in ("client_id", "seat_id")}, _json_object(call["payload"])
+    for call, body in in_turn(log, "reservation"):
+        key = {column: call[column] for column in ("client_id", "seat_id")}
         if call["verb"] == "POST" and body is not None and None not in key.values():
-            dates = {column: _typed(body.get(column), "date") for column in ("start_date", "end_date")}
+            dates = {column: typed(body.get(column), "date") for column in ("start_date", "end_date")}
             bookings.append({**key, **dates, "cancelled_at": None})
         for booking in bookings:
             if key.items() <= booking.items() and not booking["cancelled_at"]:
@@ -122,7 +126,7 @@ def _json_object(payload: str | None) -> dict | None:
     return body if isinstance(body, dict) else None
 
 
-def _typed(value, data_type: str):
+def typed(value, data_type: str):
     if data_type == "int" and type(value) is int and -(2**31) <= value < 2**31:
         return value
     if data_type == "string" and isinstance(value, str):
