@@ -34,6 +34,19 @@ def by_all_pairs(counts: dict[str, int], dominance: int = 10) -> Counter:
     return grouped(counts, {word: [other for other in counts if is_near(word, other)] for word in counts}, dominance)
 
 
+def by_trying_every_edit(runs: Counter) -> Counter:
+    counts = {word: n for word, n in runs.items() if len(word) >= 7 and n >= 2}
+    near, with_gap = defaultdict(set), defaultdict(list)
+    for word in counts:
+        for place in range(len(word)):
+            head, tail = word[:place], word[place + 1 :]
+            for other in with_gap[head, tail] + [head + tail] * (head + tail in counts):
+                near[word].add(other)
+                near[other].add(word)
+            with_gap[head, tail].append(word)
+    return grouped(counts, near)
+
+
 def occurrences(spark, counts: dict):
     return frame(spark, [(word,) for word in Counter(counts).elements()], "word string")
 
@@ -80,13 +93,4 @@ def test_odd_and_very_long_texts_are_read_whole(spark):
 def test_the_sample_is_grouped_as_by_trying_every_edit(spark, sample):
     texts = (" ".join(words_of(row["text"], lower=True)) for row in source_rows(sample, "documents"))
     runs = Counter(run for text in texts for run in re.findall("[a-zÀ-ÿ]+", text))
-    counts = {word: n for word, n in runs.items() if len(word) >= 7 and n >= 2}
-    near, with_gap = defaultdict(set), defaultdict(list)
-    for word in counts:
-        for place in range(len(word)):
-            head, tail = word[:place], word[place + 1 :]
-            for other in with_gap[head, tail] + [head + tail] * (head + tail in counts):
-                near[word].add(other)
-                near[other].add(word)
-            with_gap[head, tail].append(word)
-    assert bag(spelling_variants(spark, sample)) == grouped(counts, near)
+    assert bag(spelling_variants(spark, sample)) == by_trying_every_edit(runs)

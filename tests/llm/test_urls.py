@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -78,6 +80,50 @@ def test_shrunk_rates_beat_raw_ones_and_the_bound_holds(spark):
     assert 0.88 < np.mean([row["bad_rate_bound"] <= truth[row["host"]] for row in fitted]) < 0.99
 
 
+def plain_posteriors(record: dict[tuple, tuple[int, int]]) -> dict[tuple, tuple[float, float]]:
+    """For each (suffix, domain, host) with its bad and all pages: its mean rate, and how many pages that is worth."""
+    levels, nodes = [], {path: np.array(counts, float) for path, counts in record.items()}
+    while () not in nodes:
+        families, excess, factor = defaultdict(list), 0, 0
+        for path, counts in nodes.items():
+            families[path[:-1]].append(counts)
+        for bad, n in (np.array(members).T for members in families.values() if len(members) > 1):
+            if 0 < (rate := bad.sum() / n.sum()) < 1:
+                excess += ((bad - n * rate) ** 2 / (n * rate * (1 - rate))).sum() - (len(n) - 1)
+                factor += n.sum() - (n * n).sum() / n.sum() - (len(n) - 1)
+        strength = 100 if excess <= 0 else np.clip(factor / excess - 1, 1, 100)
+        told = {path: counts * (strength + 1) / (strength + counts[1]) for path, counts in nodes.items()}
+        levels.append((nodes, told, strength))
+        nodes = {parent: sum(counts for path, counts in told.items() if path[:-1] == parent) for parent in families}
+    known = {(): nodes[()] + [0.5, 1]}
+    for nodes, told, strength in reversed(levels):
+        for path, counts in nodes.items():
+            others = known[path[:-1]] - told[path]
+            known[path] = others * strength / (strength + others[1] + 1) + counts
+    return {path: (known[path][0] / known[path][1], known[path][1]) for path in record}
+
+
+def test_the_posterior_is_that_of_its_definition_and_predicts_held_out_pages(spark):
+    rng, record, held_out = random.Random(11), {}, []
+    for suffix, domain in product(("com", "org", "io"), range(15)):
+        centre = rng.betavariate(1.5, 2 if suffix == "io" else 8)
+        for path in ((suffix, f"d{domain}", f"h{n}") for n in range(rng.randint(1, 7))):
+            truth, pages = rng.betavariate(20 * centre, 20 * (1 - centre)), rng.randint(1, 20)
+            record[path] = sum(rng.random() < truth for _ in range(pages)), pages
+            held_out += [(".".join(path[::-1]), rng.random() < truth) for _ in range(20)]
+    outcomes = [(f"x://{'.'.join(path[::-1])}", n < bad) for path, (bad, pages) in record.items() for n in range(pages)]
+    pages = frame(spark, [(n, f"x://{host}") for n, (host, _) in enumerate(held_out)], PAGES)
+    judged = {row["host"]: row for row in records(judge_urls(pages, frame(spark, outcomes, OUTCOMES), {}))}
+
+    for path, (rate, worth) in plain_posteriors(record).items():
+        found = judged[".".join(path[::-1])]
+        bound = found["bad_rate_bound"]
+        assert found["bad_rate"] == pytest.approx(rate)
+        assert rate - bound == pytest.approx(1.645 * np.sqrt(bound * (1 - bound) / (worth + 1)), rel=1e-5)
+    blocked, allowed = ([bad for host, bad in held_out if judged[host]["verdict"] == v] for v in ("block", "allow"))
+    assert len(blocked) > 500 and np.mean(blocked) > 0.5 and np.mean(allowed) < 0.2
+
+
 def test_no_pages_and_an_unknown_verdict(spark):
     pages, outcomes = frame(spark, [], PAGES), frame(spark, [], OUTCOMES)
     assert tuples(judge_urls(pages, outcomes, {})) == []

@@ -84,7 +84,8 @@ def test_tied_components_are_orthonormal(spark):
 
 def test_odd_rows_have_defined_results(spark):
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan, 0.0]), (8, [0.0, -math.inf, 1.0])]
-    rows = with_clashing_columns(frame(spark, [(1, [1.0, 0.0]), (1, [1.0]), (None, []), (2, [0.0]), *unusable], VECTORS))
+    usable = [(1, [1.0, 0.0]), (1, [1.0]), (None, []), (2, [0.0])]
+    rows = with_clashing_columns(frame(spark, usable + unusable, VECTORS))
     deviation, signs = (4 * 32) ** 2, [(1, 1.0), (1, 1.0), (None, -1.0), (2, -1.0)]
     expected = [(n, 1, 4, deviation, sign, 1.0, 0.0) for n, sign in signs]
     assert bag(whitened_entries(rows)) == bag(expected + [(n, 2, 4, deviation, None, 0.0, 0.0) for n, _ in signs])
