@@ -34,7 +34,7 @@ def rebook_reservations(spark: SparkSession, source: Source, now: datetime = NOW
 
     Taken by start, client and end, a booking is `kept` if its bed suits and no booking kept before holds it on one of
     its nights. Any other moves, for all its nights, to a suitable free bed: one of a single-gender room if it can, and
-    then that with the shortest free stretch. Its `final_seat_id` is null only if no such bed is left in the end.
+    then the one that is next needed soonest. Its `final_seat_id` is null only if no such bed is left in the end.
     Identical reservations count once, those with a missing client, bed, room or hostel are left out, and stays play no
     part.
     """

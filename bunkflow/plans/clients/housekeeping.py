@@ -89,7 +89,7 @@ def erase_clients(
     is built first. Without `ids`, the clients are those that the logged DELETE requests name. All rows, ids and keys
     stay, so facts still find their client, and the source is left as it is.
 
-    The ids are kept in `erased_clients`, and from then on every job that writes to the target leaves these values out.
+    The ids are kept in `erased_clients`, and from then on these values are left out of every table stored there.
     Each place changes in one step. Then the values are also blanked in the files of its earlier versions, in the JSON
     form of the collections, and in the stored requests. Exports and other targets are not touched. Erasing is safe to
     repeat, and a rerun finishes what a stopped run began.

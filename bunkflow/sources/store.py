@@ -8,7 +8,7 @@ A table is a folder, and each write is an ordinary Spark write into a new number
     rooms/v000004-overwrite.ids_of_32/    all rows of the partitions that its file `_PARTITIONS` lists
 
 A subfolder counts once Spark has put its `_SUCCESS` marker there. Nothing is changed in place or deleted, so a job that
-stops halfway leaves the previous state, and a reader is never disturbed by a writer. A table takes one writer at a time.
+stops halfway leaves the previous state, and a writer never disturbs a reader. A table takes one writer at a time.
 """
 
 import logging
@@ -200,8 +200,11 @@ class StoredTable:
             name, column, value, _ = self.partitioning
             dealt = rows.withColumn(name, value).hint("rebalance", name)
             writer = dealt.sortWithinPartitions(name, column).write.partitionBy(name)
-        writer = writer.mode("append").format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        options = {**FORMAT_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        writer.save(path, self.file_format, "append", **options)
+        if in_partitions and overwritten is None and "=" not in "".join(folders.child_names(self.spark, path)):
+            # Without rows there is no partition, and so no file from which a reader could learn the schema.
+            self.scan([]).write.save(path, self.file_format, "append")
         logger.info("wrote %s", path)
         return self.scan([path])
 

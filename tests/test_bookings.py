@@ -7,14 +7,14 @@ import pytest
 
 from bunkflow.operators import skew
 from bunkflow.operators.parallel import together
-from bunkflow.plans.bookings import rebooking
+from bunkflow.plans.bookings import rebooking, sql
 from bunkflow.plans.bookings.admission import admit_booking_requests
 from bunkflow.plans.bookings.linking import link_reservations_to_stays
 from bunkflow.plans.bookings.rebooking import rebook_reservations
 from bunkflow.sources.tables import Tables, open_tables
 from tests import brute_force
 from tests.building import TODAY, day, one_of_everything, request
-from tests.comparing import bag, source_rows, tuples
+from tests.comparing import assert_matches_sql, bag, job_name, source_rows, tuples
 
 CARDS = "client_registration_card"
 
@@ -150,6 +150,15 @@ def test_the_rules_hold_on_every_source(spark, on_each_source, check):
     on_each_source(lambda source: check(spark, source))
 
 
+@pytest.mark.parametrize(
+    "job, query",
+    [(admit_booking_requests, sql.ADMISSION_DECISIONS), (rebook_reservations, sql.KEPT_BOOKINGS)],
+    ids=job_name,
+)
+def test_matches_sql(spark, on_each_source, job, query):
+    on_each_source(lambda source: assert_matches_sql(job(spark, source).drop("final_seat_id"), source, query))
+
+
 def test_admissions_to_beds_in_heavy_demand(spark, crowded):
     assert check_admissions(spark, crowded) == {"bad_dates", "wrong_gender", "taken", "accepted"}
 

@@ -59,6 +59,15 @@ def test_upserts_and_appends_apply_in_order(spark, table, things, is_partitioned
     assert bag(table.read()) == bag([(1, "a"), (2, "merged"), (300, "back"), (600, "last"), (None, "merged too")])
 
 
+def test_a_partitioned_table_that_loses_all_its_rows_keeps_its_columns(spark, table, target, things):
+    table.partitioning = by_id_range(spark, "id")
+    upsert(table, things(), ["id"], old=table.replace(things((1, "a"))))
+    emptied = Store(spark, target).table("things").read()
+    assert (emptied.columns, tuples(emptied)) == (["id", "label"], [])
+    table.append(things((2, "b")))
+    assert tuples(rows_with(table, things((2, "b")))) == [(2, "b")]
+
+
 def test_a_named_batch_counts_once_even_after_it_has_been_overwritten(table, things):
     upsert(table, things((1, "first")), ["id"], batch="one")
     upsert(table, things((1, "second")), ["id"], batch="two")

@@ -10,6 +10,7 @@ from bunkflow.plans.warehouse import dimensions, loading, refresh, revenue, sql
 from bunkflow.plans.warehouse.maintenance import extend_calendar, merge_client_history, record_cancellations
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
 from bunkflow.plans.warehouse.refresh import refresh_all_facts, refresh_dimensions, refresh_stay_facts
+from bunkflow.sources import store
 from bunkflow.sources.tables import Tables, open_tables
 from tests import brute_force
 from tests.building import day, odd_tables, one_of_everything, request
@@ -97,6 +98,19 @@ def test_a_failed_load_stops_and_resumes_to_the_same_warehouse(spark, odd, odd_w
         assert bag(warehouse[name]) == bag(odd_warehouse[name]), name
 
 
+def test_large_facts_are_kept_in_periods_and_a_refresh_overwrites_only_its_own(spark, make_source, target, monkeypatch):
+    monkeypatch.setattr(store, "input_bytes", lambda rows: 1 << 40)
+    stays = [(year, 1, 1, date(year, 1, 1), None) for year in (2001, 2013, 2025)]
+    put = request(1, "PUT", "accommodation", {"start_date": None}, accommodation_id=2025)
+    refresh_stay_facts(spark, make_source(**one_of_everything(accommodation=stays, api_request=[put])), target)
+    for name in ("accommodation", "fact_accommodation"):
+        paths = Warehouse(spark, target).store.table(name).current_paths()
+        periods = [sorted(part.name[-6:] for part in Path(path).glob("period*")) for path in paths]
+        assert periods == [["200101", "201301", "202501"], ["202401"]], name
+    stored = Warehouse(spark, target)["fact_accommodation"].select("accommodation_id", "date_key")
+    assert sorted(tuples(stored)) == [(2001, 20010101), (2013, 20130101), (2025, 20241231)]
+
+
 def test_a_second_load_changes_nothing_even_if_the_source_has(spark, sample, odd_warehouse):
     assert loading.load_tables(odd_warehouse, open_tables(spark, sample), NOW + timedelta(days=9)) == set()
 
