@@ -29,8 +29,8 @@ KEYS_PER_RANGE = 1 << 20
 Arrays = Sequence[np.ndarray]
 Explode = Callable[[Arrays], Iterable[np.ndarray]]
 
-# Given the number of a count table, and how often a block has each of its distinct keys, in ascending order of the keys:
-# how often each was counted outside the block.
+# Given the number of a count table, and how often a block has each of its distinct keys, in ascending order of the
+# keys: how often each was counted outside the block.
 Elsewhere = Callable[[int, np.ndarray], np.ndarray]
 Finish = Callable[[Arrays, Elsewhere], Mapping]
 
@@ -115,7 +115,7 @@ def join_counts(blocks: DataFrame, tallies: DataFrame, counts: DataFrame, finish
         def elsewhere(table: int, own_counts: np.ndarray) -> np.ndarray:
             found = np.zeros(len(own_counts), np.int64)
             for number, listed in _lists(table, own_counts):
-                positions, totals = _read_answers(answers.filter(answers["list"].to_numpy() == number)["answers"])
+                positions, totals = _read_answers(answers.filter(answers["list"].to_numpy() == number))
                 found[listed[positions]] = totals
             return found
 
@@ -125,7 +125,7 @@ def join_counts(blocks: DataFrame, tallies: DataFrame, counts: DataFrame, finish
     # A range of the count table fits a task by construction.
     joined = tallies.join(counts.hint("shuffle_hash"), _KEY)
     found = joined.select("block", "place", (F.col("total") - F.col("n")).alias("total"))
-    returning = found.mapInArrow(_answers, "block bigint, list bigint, answers binary").groupBy("block")
+    returning = found.mapInArrow(_answers, "block bigint, list bigint, steps binary, totals binary").groupBy("block")
     return blocks.groupBy("block").cogroup(returning).applyInArrow(finish_block, f"doc_id bigint, {schema}")
 
 
@@ -157,26 +157,36 @@ def _runs(block: int, table: int, hashes: np.ndarray, ranges: int) -> Iterator[p
 
 
 def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each run of rising places as steps and totals. A step is odd for the first position, and then even for a gap."""
+    """A row for each run of rising places, with a step for each place and the totals other than the usual 1.
+
+    A step is the gap from the position before, above two bits: whether it opens its run, and whether it has a total.
+    """
     for batch in batches:
         blocks, places, totals = (column.to_numpy() for column in batch.columns)
         lists, positions = np.divmod(places, 1 << _PLACE_BITS)
-        gaps = np.diff(positions, prepend=0)
+        gaps, has_total = np.diff(positions, prepend=0), totals != 1
         opens = run_starts(blocks) | run_starts(lists) | (gaps < 0)
-        data, offsets = _to_varints(np.column_stack([np.where(opens, 2 * positions + 1, 2 * gaps), totals]).ravel())
-        bounds = offsets[::2][np.append(opens, True)].astype(np.int32)
-        answers = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-        yield pa.record_batch({"block": blocks[opens], "list": lists[opens], "answers": answers})
+        bounds = np.append(np.flatnonzero(opens), len(batch))
+        yield pa.record_batch(
+            {
+                "block": blocks[opens],
+                "list": lists[opens],
+                "steps": _to_varints(4 * np.where(opens, positions, gaps) + 2 * opens + has_total, bounds),
+                "totals": _to_varints(totals[has_total], offsets_of(has_total)[bounds]),
+            }
+        )
 
 
-def _read_answers(answers: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    steps, totals = _from_varints(b"".join(answers.to_pylist())).reshape(-1, 2).T
-    reached, opens = np.cumsum(steps >> 1), steps % 2 == 1
-    return reached - np.repeat(reached[opens] - (steps[opens] >> 1), run_lengths(opens)), totals
+def _read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    steps = _from_varints(answers["steps"])
+    gaps, opens, totals = steps >> 2, steps & 2 > 0, np.ones(len(steps), np.int64)
+    totals[steps & 1 > 0] = _from_varints(answers["totals"])
+    reached = np.cumsum(gaps)
+    return reached - np.repeat(reached[opens] - gaps[opens], run_lengths(opens)), totals
 
 
-def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative integers as seven bits to a byte, with the eighth set in each one's first, and their offsets."""
+def _to_varints(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of non-negative integers as bytes of seven bits each, with the eighth set in each integer's first."""
     offsets = offsets_of(1 + np.searchsorted(1 << np.arange(7, 63, 7), values, side="right"))
     data = np.empty(offsets[-1], np.uint8)
     places, mark = offsets[:-1], 0x80
@@ -184,11 +194,12 @@ def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         data[places] = values & 0x7F | mark
         longer = values > 0x7F
         values, places, mark = values[longer] >> 7, places[longer] + 1, 0
-    return data, offsets
+    buffers = [None, pa.py_buffer(offsets[bounds].astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _from_varints(encoded: bytes) -> np.ndarray:
-    data = np.frombuffer(encoded, np.uint8)
+def _from_varints(runs: pa.ChunkedArray) -> np.ndarray:
+    data = np.frombuffer(b"".join(runs.to_pylist()), np.uint8)
     is_first = data > 0x7F
     return np.add.reduceat((data & 0x7F) << 7 * places_of(run_lengths(is_first)), np.flatnonzero(is_first))
 
