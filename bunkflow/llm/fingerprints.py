@@ -14,8 +14,10 @@ at *anchors*: places all over the text that are chosen by their content, and so
 
 import hashlib
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,9 @@ _BAND_STEPS_PER_LEVEL, _LEAST_BAND_LEVEL = 8, 7
 _ALIGNED_AT_ONCE = 64
 _NARROW_LIMIT = 1024
 
-_TRIGRAM_BINS = 2048
+# Before an alignment, texts are compared by hashes of their runs of three and of five characters, with so many bits.
+_TRIGRAM_BITS, _FIVEGRAM_BITS = 11, 18
+_MISSING_FIVEGRAM = re.compile(rb"\0.{0,4}", re.DOTALL)
 
 _BATCH_BYTES = 8 << 20
 _COMPARISON = "struct<sha256: string, fingerprint: binary, likeness: double, shared_bands: bigint, edits: bigint>"
@@ -264,26 +268,45 @@ def find_edited_copies(
             lists = pa.ListArray.from_arrays(offsets, keys.ravel())
             yield batch.drop_columns("text").append_column("keys", lists)
 
-    def matcher(tile: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        texts = tile.to_pylist()
-        lengths = pc.utf8_length(tile).to_numpy()
-        counts = np.zeros((len(texts), _TRIGRAM_BINS), np.int32)
-        for row, symbols in enumerate(map(_symbols, texts)):
-            trigrams = (symbols[:-2] * 31 + symbols[1:-1]) * 31 + symbols[2:]
-            counts[row] = np.bincount(trigrams % _TRIGRAM_BINS, minlength=_TRIGRAM_BINS)
-
-        def similar(one: int, others: np.ndarray) -> np.ndarray:
-            # An edit removes at most three trigrams and adds at most three, so most pairs need no alignment.
-            allowed = limit.share * np.maximum(lengths[others], lengths[one])
-            others = others[np.abs(counts[others] - counts[one]).sum(axis=1) <= 6 * allowed]
-            return np.array([other for other in others if limit.distance(texts[one], texts[other]) is not None], int)
-
-        return similar
-
     texts = texts_of(docs).withColumns({"digest": F.unhex(F.sha2("text", 256)), "bytes": F.octet_length("text")})
     signatures = texts.mapInArrow(sign, "doc_id bigint, digest binary, bytes int, keys array<bigint>")
     signatures = materialize(signatures.withColumn("keys", F.array_distinct("keys")))
-    return group_similar(docs, signatures, matcher).select("doc_id", "component_id", "kept")
+    return group_similar(docs, signatures, partial(_matcher, limit)).select("doc_id", "component_id", "kept")
+
+
+def _matcher(limit: EditLimit, tile: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Compare texts by lower bounds on their edit distance, so that few pairs need an alignment.
+
+    An edit removes at most three trigrams and adds at most three. And runs of one text that the other lacks take an
+    edit each, as far as they do not overlap (Xiao, Wang and Lin, "Ed-Join", 2008).
+    """
+    texts, lengths = tile.to_pylist(), pc.utf8_length(tile).to_numpy()
+    symbols = list(map(_symbols, texts))
+    trigrams = (_run_hashes(own, 3, _TRIGRAM_BITS) for own in symbols)
+    counts = np.array([np.bincount(own, minlength=1 << _TRIGRAM_BITS) for own in trigrams], np.int32)
+    fivegrams = [_run_hashes(own, 5, _FIVEGRAM_BITS) for own in symbols]
+
+    def similar(one: int, others: np.ndarray) -> np.ndarray:
+        allowed = limit.share * np.maximum(lengths, lengths[one])
+        others = others[np.abs(lengths[others] - lengths[one]) <= allowed[others]]
+        others = others[np.abs(counts[others] - counts[one]).sum(axis=1) <= 6 * allowed[others]]
+        held = np.zeros(1 << _FIVEGRAM_BITS, bool)
+        held[fivegrams[one]] = True
+
+        def matches(other: int) -> bool:
+            fewest_edits = _MISSING_FIVEGRAM.subn(b"", held.take(fivegrams[other]).tobytes())[1]
+            return fewest_edits <= allowed[other] and limit.distance(texts[one], texts[other]) is not None
+
+        return np.fromiter(filter(matches, others), np.int64)
+
+    return similar
+
+
+def _run_hashes(symbols: np.ndarray, width: int, bits: int) -> np.ndarray:
+    hashes = np.zeros(max(len(symbols) - width + 1, 0), np.uint32)
+    for start in range(width):
+        hashes = (hashes + symbols[start : start + len(hashes)]) * np.uint32(0x9E3779B1)
+    return hashes >> np.uint32(32 - bits)
 
 
 def edit_distance(first: str, second: str, limit: int) -> int | None:

@@ -85,6 +85,14 @@ def test_the_edit_distance_stays_exact_while_the_window_moves_and_widens(monkeyp
         assert found == [None, distance, distance, distance]
 
 
+def test_the_lower_bounds_reject_no_pair_within_the_limit():
+    rng, limit = random.Random(18), EditLimit()
+    for original in (prose(rng, size) for size in (1, 2, 3, 10, 40, 100)):
+        texts = [original, "", *(with_edits(rng, original, rng.randint(0, len(original) // 6)) for _ in range(80))]
+        within = [n for n, text in enumerate(texts) if limit.distance(original, text) is not None]
+        assert fingerprints._matcher(limit, pa.array(texts))(0, np.arange(len(texts))).tolist() == within
+
+
 def test_the_edits_allowed_grow_with_the_length(spark):
     text = prose(random.Random(16), 4000)
     cases = [(500, 50), (500, 51), (20_000, 2000), (20_000, 2001)]

@@ -121,7 +121,7 @@ def test_the_posterior_is_that_of_its_definition_and_predicts_held_out_pages(spa
         assert found["bad_rate"] == pytest.approx(rate)
         assert rate - bound == pytest.approx(1.645 * np.sqrt(bound * (1 - bound) / (worth + 1)), rel=1e-5)
     blocked, allowed = ([bad for host, bad in held_out if judged[host]["verdict"] == v] for v in ("block", "allow"))
-    assert len(blocked) > 500 and np.mean(blocked) > 0.5 and np.mean(allowed) < 0.2
+    assert len(blocked) > len(held_out) / 10 and np.mean(blocked) > 0.5 and np.mean(allowed) < 0.2
 
 
 def test_no_pages_and_an_unknown_verdict(spark):
