@@ -111,11 +111,13 @@ def _score(
 
 def _look_up(ngrams: np.ndarray, elsewhere: Callable, owners: np.ndarray | None) -> np.ndarray:
     """The count of each n-gram outside its block and, if `owners` are given, in the block's other documents."""
-    order = np.argsort(ngrams, kind="stable")
+    order = np.argsort(ngrams)
     starts = run_starts(ngrams[order])
     in_block = run_lengths(starts)
     found = np.repeat(elsewhere(in_block), in_block)
     if owners is not None:
+        # Equal n-grams are put back in the order of the texts. Two quick sorts take less time than one stable sort.
+        order = np.sort(np.cumsum(starts) << 32 | order) & 0xFFFFFFFF
         own = run_lengths(starts | run_starts(owners[order]))
         found += np.repeat(in_block, in_block) - np.repeat(own, own)
     counts = np.empty_like(found)

@@ -35,7 +35,10 @@ Elsewhere = Callable[[int, np.ndarray], np.ndarray]
 Finish = Callable[[Arrays, Elsewhere], Mapping]
 
 _BLOCKS = "block bigint, n_keys bigint, doc_ids array<bigint>, arrays array<binary>"
-_RUNS = "hash_range int, origin struct<block: bigint, place: bigint>, high array<int>, low array<short>, n array<int>"
+_RUNS = """
+    hash_range int, origin struct<block: bigint, place: bigint>,
+    high array<byte>, middle array<int>, low array<byte>, n array<int>
+"""
 _KEY = ["hash_range", "key"]
 
 # A block lists the keys of each table in two parts: those that it has once, which need no count, and the others.
@@ -75,8 +78,8 @@ def tally(blocks: DataFrame, explode: Explode, keys: int, tables: int = 1) -> Da
     """A row for each distinct key of each `block`, with its `place` and its count `n` there, partitioned by range.
 
     `explode` gives a block's 64-bit hashes for each of the count `tables`, none of which has more than so many `keys`.
-    The highest bits of a hash choose its `hash_range`, and its lowest 48 are its `key` there. So at any size, about one
-    key in 250 million is taken for another.
+    The highest bits of a hash choose its `hash_range`, and 48 further ones are its `key` there. So about one key in
+    250 million is taken for another, until at 70 billion keys all 64 bits are in use.
     """
     ranges = max(1 + keys // KEYS_PER_RANGE, shuffle_partitions(blocks.sparkSession) // tables)
 
@@ -88,9 +91,10 @@ def tally(blocks: DataFrame, explode: Explode, keys: int, tables: int = 1) -> Da
 
     runs = blocks.select("block", "arrays").mapInArrow(to_runs, _RUNS).repartitionById(ranges * tables, "hash_range")
     position = F.col("position")
-    return runs.select("hash_range", "origin", "low", "n", F.posexplode("high").alias("position", "high")).select(
+    high, middle = F.get("high", position).cast("bigint"), F.col("value").cast("bigint")
+    return runs.select("*", F.posexplode("middle").alias("position", "value")).select(
         "hash_range",
-        (F.shiftleft(F.col("high").cast("bigint"), 16) + F.get("low", position)).alias("key"),
+        (F.shiftleft(high, 40) + F.shiftleft(middle, 8) + F.get("low", position)).alias("key"),
         "origin.block",
         (F.col("origin.place") + position).alias("place"),
         F.coalesce(F.get("n", position), F.lit(1)).alias("n"),
@@ -140,7 +144,8 @@ def _runs(block: int, table: int, hashes: np.ndarray, ranges: int) -> Iterator[p
     distinct, counts = hashes[is_new], run_lengths(is_new).astype(np.int32)
     for number, listed in _lists(table, counts):
         keys = distinct[listed]
-        in_range = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        # The byte that follows the range seldom changes along sorted keys, so the shuffle compresses most of it away.
+        in_range, high = np.divmod(((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(24), 256)
         starts = np.flatnonzero(run_starts(in_range))
         bounds = np.append(starts, len(keys)).astype(np.int32)
         origins = [np.full(len(starts), block), starts + (number << _PLACE_BITS)]
@@ -149,8 +154,9 @@ def _runs(block: int, table: int, hashes: np.ndarray, ranges: int) -> Iterator[p
             {
                 "hash_range": in_range[starts].astype(np.int32) + table * ranges,
                 "origin": pa.StructArray.from_arrays(origins, ["block", "place"]),
-                "high": pa.ListArray.from_arrays(bounds, (keys >> np.uint64(16)).astype(np.int32)),
-                "low": pa.ListArray.from_arrays(bounds, keys.astype(np.int16)),
+                "high": pa.ListArray.from_arrays(bounds, high.astype(np.int8)),
+                "middle": pa.ListArray.from_arrays(bounds, (keys >> np.uint64(8)).astype(np.int32)),
+                "low": pa.ListArray.from_arrays(bounds, keys.astype(np.int8)),
                 "n": n if number % 2 else pa.nulls(len(n), n.type),
             }
         )
@@ -163,7 +169,7 @@ def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         blocks, places, totals = (column.to_numpy() for column in batch.columns)
-        lists, positions = np.divmod(places, 1 << _PLACE_BITS)
+        lists, positions = places >> _PLACE_BITS, places & ((1 << _PLACE_BITS) - 1)
         gaps, has_total = np.diff(positions, prepend=0), totals != 1
         opens = run_starts(blocks) | run_starts(lists) | (gaps < 0)
         bounds = np.append(np.flatnonzero(opens), len(batch))

@@ -47,7 +47,8 @@ _OPENING_CHARACTERS = 32
 
 # Words with which terms begin, and that are no part of a holder's name. A notice ends before any of them.
 TERMS = (
-    "all rights|some rights|permission|redistribution|licen[cs]e[ds]?|released|distributed|spdx|this|use|not|no|non|only"
+    "all rights|some rights|permission|redistribution|licen[cs]e[ds]?|released|distributed|spdx|"
+    "this|use|not|no|non|only"
 )
 
 # What a full stop may follow, and what may follow it, without ending a notice: "J. Doe, Acme Inc. and others".

@@ -78,7 +78,7 @@ def group_similar(docs: DataFrame, signatures: DataFrame, matcher: Matcher, scre
 def _cells(keyed: DataFrame) -> DataFrame:
     """The `pivot`, `doc_id` and `bytes` of every member of a cell, the pivot included, and whether it `is_core` there.
 
-    A list is left out if it is nobody's core key, or if all its texts have one `label`, which only connected ones share.
+    A list is left out if it is nobody's core key, or if its texts all have one `label`, and so are connected.
     """
     postings = keyed.select("doc_id", "bytes", "label", "n_core", F.posexplode("keys").alias("place", "key"))
     is_core = F.max(F.col("place") < F.col("n_core"))

@@ -169,8 +169,8 @@ def _fingerprints(texts: pa.Array, width: int) -> np.ndarray:
     for start in range(0, len(all_owners), _SHINGLES_AT_ONCE):
         owners, firsts = (values[start : start + _SHINGLES_AT_ONCE] for values in (all_owners, first_words))
         members = words.ids[np.repeat(firsts, sizes[owners]) + places_of(sizes[owners])]
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(sizes[owners]), vocabulary.take(members)), space)
-        shingles = joined.to_numpy(zero_copy_only=False)
+        windows = pa.LargeListArray.from_arrays(offsets_of(sizes[owners]), vocabulary.take(members))
+        shingles = pc.binary_join(windows, space).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8", len(shingles))
         for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
             histograms = np.bincount(owners * 256 + values, minlength=256 * len(texts)).reshape(-1, 256)
