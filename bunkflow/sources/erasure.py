@@ -22,6 +22,7 @@ PLACES = {
     "client_registration_card": Place(_DETAILS, "id"),
     "client_registration_card_differences": Place(_DETAILS, "id"),
     "client_registration_card_orphans": Place(_DETAILS, "id"),
+    "client_registration_card_by_hostel": Place(_DETAILS, "id"),
     "client_registration_card_journal": Place(_DETAILS),
     "client_registration_card_unusable_requests": Place(("payload",)),
     "unusable_requests": Place(("payload",)),

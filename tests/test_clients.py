@@ -13,6 +13,7 @@ from bunkflow.plans.documents.sql import RESERVATION_DOCUMENTS
 from bunkflow.plans.requests.merging import LiveTable, apply_requests
 from bunkflow.plans.requests.parsing import validate_requests
 from bunkflow.plans.tables.changes import update_by_key
+from bunkflow.plans.tables.splitting import split_by_hostel
 from bunkflow.plans.warehouse.maintenance import merge_client_history
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import open_tables
@@ -100,7 +101,7 @@ def test_no_later_job_brings_erased_values_back(spark, make_source, target):
     log = [request(n, "PUT", CARDS, {"phone": new}, 24 * n, client_id=client) for n, (client, new) in enumerate(phones)]
     tables = one_of_everything(client_registration_card=cards, reservation=[(1, 5, day(0), day(1))])
     earlier, later = make_source(**tables, api_request=log[:2]), make_source(**tables, api_request=log)
-    apply_requests(spark, earlier, target)
+    for_each(spark, [apply_requests, split_by_hostel], lambda job: job(spark, earlier, target))
     erase_clients(spark, earlier, target, ids=[1])
 
     jobs = update_by_key, merge_client_history, validate_requests, doc_client, doc_reservation
