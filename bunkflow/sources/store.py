@@ -201,7 +201,7 @@ class StoredTable:
             dealt = rows.withColumn(name, value).hint("rebalance", name)
             writer = dealt.sortWithinPartitions(name, column).write.partitionBy(name)
         options = {**FORMAT_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        writer.save(path, self.file_format, "append", **options)
+        writer.options(**options).save(path, self.file_format, "append")
         if in_partitions and overwritten is None and "=" not in "".join(folders.child_names(self.spark, path)):
             # Without rows there is no partition, and so no file from which a reader could learn the schema.
             self.scan([]).write.save(path, self.file_format, "append")
