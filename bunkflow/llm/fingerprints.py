@@ -279,17 +279,22 @@ def _matcher(limit: EditLimit, tile: pa.Array) -> Callable[[int, np.ndarray], np
 
     An edit removes at most three trigrams and adds at most three. And runs of one text that the other lacks take an
     edit each, as far as they do not overlap (Xiao, Wang and Lin, "Ed-Join", 2008).
+
+    The likeliest partner is tried first, and texts that earlier matches connect are not compared. So a mass of near
+    copies takes about one alignment for each text.
     """
     texts, lengths = tile.to_pylist(), pc.utf8_length(tile).to_numpy()
     symbols = list(map(_symbols, texts))
     trigrams = (_run_hashes(own, 3, _TRIGRAM_BITS) for own in symbols)
     counts = np.array([np.bincount(own, minlength=1 << _TRIGRAM_BITS) for own in trigrams], np.int32)
     fivegrams = [_run_hashes(own, 5, _FIVEGRAM_BITS) for own in symbols]
+    groups = np.arange(len(texts))
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
         allowed = limit.share * np.maximum(lengths, lengths[one])
         others = others[np.abs(lengths[others] - lengths[one]) <= allowed[others]]
-        others = others[np.abs(counts[others] - counts[one]).sum(axis=1) <= 6 * allowed[others]]
+        unshared = np.abs(counts[others] - counts[one]).sum(axis=1)
+        hopeful = unshared <= 6 * allowed[others]
         held = np.zeros(1 << _FIVEGRAM_BITS, bool)
         held[fivegrams[one]] = True
 
@@ -297,7 +302,10 @@ def _matcher(limit: EditLimit, tile: pa.Array) -> Callable[[int, np.ndarray], np
             fewest_edits = _MISSING_FIVEGRAM.subn(b"", held.take(fivegrams[other]).tobytes())[1]
             return fewest_edits <= allowed[other] and limit.distance(texts[one], texts[other]) is not None
 
-        return np.fromiter(filter(matches, others), np.int64)
+        for other in others[hopeful][np.argsort(unshared[hopeful])]:
+            if groups[other] != groups[one] and matches(other):
+                groups[groups == groups[other]] = groups[one]
+        return others[groups[others] == groups[one]]
 
     return similar
 

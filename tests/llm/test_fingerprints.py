@@ -93,6 +93,16 @@ def test_the_lower_bounds_reject_no_pair_within_the_limit():
         assert fingerprints._matcher(limit, pa.array(texts))(0, np.arange(len(texts))).tolist() == within
 
 
+def test_a_mass_of_near_copies_takes_one_alignment_for_each(monkeypatch):
+    rng, aligned = random.Random(19), []
+    original = prose(rng, 100)
+    texts = [with_edits(rng, original, 10) for _ in range(100)]
+    monkeypatch.setattr(fingerprints, "edit_distance", lambda *pair: aligned.append(pair) or edit_distance(*pair))
+    similar = fingerprints._matcher(EditLimit(), pa.array(texts))
+    assert all(similar(one, np.arange(one)).tolist() == list(range(one)) for one in range(1, len(texts)))
+    assert len(aligned) < len(texts)
+
+
 def test_the_edits_allowed_grow_with_the_length(spark):
     text = prose(random.Random(16), 4000)
     cases = [(500, 50), (500, 51), (20_000, 2000), (20_000, 2001)]
