@@ -29,6 +29,9 @@ _CALL = ["conversation", "call_id"]
 # The most dependencies of a tangle that is levelled within one row.
 DEPENDENCIES_PER_ROW = 2000
 
+# In larger tangles, calls that wait for up to this many others are skipped over. None grows beyond its square.
+_WIDEST_SKIPPED = 16
+
 # Distances double on each pass around a cycle. They stop growing here, far above any true level.
 _FARTHEST = 1 << 60
 
@@ -284,7 +287,7 @@ def order_calls(calls: DataFrame) -> DataFrame:
     tangle = F.coalesce("opens", "earlier").alias("tangle")
     tangled = materialize(tangled.select(*_CALL, "place.turn", "awaits", "has_unknown", tangle))
 
-    dependencies = tangled.select(*_CALL, "tangle", F.inline("awaits"))
+    dependencies = tangled.select(*_CALL, "turn", "tangle", F.inline("awaits"))
     levels = _levels_in_tangles(dependencies)
     stuck = levels.where(F.isnull("level"))
     if not stuck.isEmpty():
@@ -305,7 +308,7 @@ def _waiting_for_cycles(dependencies: DataFrame, stuck: DataFrame) -> DataFrame:
 def _levels_in_tangles(dependencies: DataFrame) -> DataFrame:
     """The `level` of each call that waits for another of its `tangle`; null if it waits for a cycle."""
     tangle, columns = ["conversation", "tangle"], [*_CALL, "tangle", "level"]
-    inside = materialize(dependencies.where(F.col("above_place") >= F.col("tangle")).select(*_CALL, "tangle", "above"))
+    inside = materialize(dependencies.where(F.col("above_place") >= F.col("tangle")).drop("above_place"))
     large = materialize(inside.groupBy(tangle).count().where(F.col("count") > DEPENDENCIES_PER_ROW).select(tangle))
 
     waiting = join_catalogue(inside, large, tangle, "left_anti").groupBy(*tangle, "call_id")
@@ -315,9 +318,12 @@ def _levels_in_tangles(dependencies: DataFrame) -> DataFrame:
     levels = rows.select(*tangle, F.inline(found)).select(columns)
     if not large.isEmpty():
         rest = join_catalogue(inside, large, tangle, "left_semi")
-        settled = _levels(rest.select(*_CALL, "above", F.lit(1).cast("bigint").alias("gap")))
+        rest = materialize(rest.groupBy(*_CALL, "turn", "tangle").agg(F.collect_list("above").alias("awaits")))
+        ranked = with_rank(rest, "stretch", ["conversation"], ["turn", "call_id"])
+        one_above = F.explode("awaits").alias("above"), F.lit(1).cast("bigint").alias("gap")
+        settled = _levels(ranked.select(*_CALL, "stretch", *one_above))
         settled = settled.withColumn("level", F.when(F.col("awaited") == 0, F.array_max("bounds.gap")))
-        levels = levels.union(rest.drop("above").distinct().join(settled, _CALL).select(columns))
+        levels = levels.union(rest.join(settled, _CALL).select(columns))
     return materialize(levels)
 
 
@@ -350,13 +356,17 @@ def log_place(turn: Column, call_id: Column) -> Column:
 def _levels(bounds: DataFrame) -> DataFrame:
     """Work out lower bounds on the levels, each a `gap` above another call, until they lie above the ground alone.
 
-    A pass replaces each call that waits for at most one other by that call's own bounds. Chains halve and parallel
-    branches merge, so the number of passes usually grows with the logarithm of the longest chain, and is never more
-    than its length. Gives each call's `bounds`, and how many calls are still `awaited`, which only cycles leave.
+    A pass replaces some awaited calls by their own bounds: those that wait for at most one other, so that chains halve
+    wherever they are logged, and those in the same `stretch` of the log. Stretches start as single calls and double
+    with each pass, so a call soon waits only for the few that its stretch as a whole waits for.
+
+    The passes thus grow with the logarithm of the calls unless the dependencies are both deep and wide or scattered,
+    and never outnumber the longest chain. Gives each call's `bounds`, and how many calls are still `awaited`, which
+    only cycles leave.
     """
     waiting = None
     while True:
-        strongest = bounds.groupBy(*_CALL, "above").agg(F.max("gap").alias("gap")).groupBy(_CALL)
+        strongest = bounds.groupBy(*_CALL, "stretch", "above").agg(F.max("gap").alias("gap")).groupBy(*_CALL, "stretch")
         state, counted = materialize_measured(
             strongest.agg(F.collect_list(F.struct("above", "gap")).alias("bounds"), F.count("above").alias("awaited")),
             waiting=F.count_if(F.col("awaited") > 0),
@@ -368,17 +378,21 @@ def _levels(bounds: DataFrame) -> DataFrame:
 
 
 def _shortened(state: DataFrame) -> DataFrame:
-    bounds = state.select(*_CALL, F.inline("bounds"))
-    pending = bounds.dropna(subset="above")
-    above, no_gap = F.col("call_id").alias("above"), F.lit(0).cast("bigint").alias("gap")
-    further = F.when(F.col("awaited") <= 1, F.col("bounds")).otherwise(F.array(F.struct(above, no_gap)))
-    parents = state.select("conversation", above, further.alias("further"))
+    state = state.withColumn("stretch", F.shiftright("stretch", 1))
+    bounds = state.select(*_CALL, "stretch", "awaited", F.inline("bounds"))
+    pending, grounded = bounds.dropna(subset="above"), bounds.where(F.isnull("above")).drop("awaited")
+    is_narrow = F.col("awaited") <= _WIDEST_SKIPPED
+    parent = F.struct("stretch", "awaited", F.when(is_narrow, F.col("bounds")).alias("bounds")).alias("parent")
+    parents = state.select("conversation", F.col("call_id").alias("above"), parent)
     joined = join_parent(pending, parents, ["conversation", "above"], "left", origin=pending)
+
+    is_skipped = (F.col("parent.awaited") <= 1) | (is_narrow & (F.col("parent.stretch") == F.col("stretch")))
     # A call that has no row waits for nothing, and so lies on the ground.
-    ground = F.array(F.struct(F.lit(None).cast("string").alias("above"), no_gap))
-    stepped = joined.withColumn("step", F.explode(F.coalesce("further", ground)))
+    above = F.when(F.isnotnull("parent"), F.col("above")).alias("above")
+    kept = F.array(F.struct(above, F.lit(0).cast("bigint").alias("gap")))
+    stepped = joined.withColumn("step", F.explode(F.coalesce(F.when(is_skipped, F.col("parent.bounds")), kept)))
     gap = F.least(F.col("gap") + F.col("step.gap"), F.lit(_FARTHEST)).alias("gap")
-    return stepped.select(*_CALL, "step.above", gap).union(bounds.where(F.col("above").isNull()))
+    return stepped.select(*_CALL, "stretch", "step.above", gap).union(grounded)
 
 
 def violations(value: Column, schema: Column) -> Column:

@@ -151,6 +151,24 @@ def test_two_hundred_steps_of_parallel_calls_logged_in_reverse_need_no_pass(spar
     assert found == list(enumerate(call for step in steps for call in step))
 
 
+@pytest.mark.parametrize("width", [2, 5])
+def test_thousands_of_parallel_calls_logged_in_reverse_need_few_passes(spark, passes, width):
+    steps = [[f"{step:04}-{side}" for side in range(width)] for step in range(3000 // width)]
+    calls = [(1, -n, call, "free", "{}", steps[n - 1] if n else []) for n, step in enumerate(steps) for call in step]
+    found = sorted(tuples(link(spark, calls, []).select("position", "call_id")))
+    assert found == list(enumerate(call for step in steps for call in step))
+    assert len(passes) <= 13
+
+
+def test_a_cycle_is_carried_through_a_long_conversation_in_few_passes(spark, passes):
+    # Even and odd calls form two strands, and only the even one starts with a cycle. The last call waits for both.
+    needs = {n: [m for m in (n - 2, n - 4) if m >= 0] for n in range(3000)} | {0: [2], 2999: [2997, 2998]}
+    calls = [(1, n, str(n), "free", "{}", list(map(str, awaited))) for n, awaited in needs.items()]
+    stuck = link(spark, calls, []).where(F.array_contains("faults", "cycle")).select(F.col("call_id").cast("int"))
+    assert sorted(n for (n,) in tuples(stuck)) == [*range(0, 3000, 2), 2999]
+    assert len(passes) <= 14
+
+
 def faults_one_by_one(calls: dict, results: dict) -> dict:
     """The faults of one conversation's calls, each a turn, a name, arguments and dependencies, and of its results."""
     served = set()
