@@ -11,7 +11,7 @@ from bunkflow.plans.models import conversion, forecast, offers, segments
 from bunkflow.plans.reports import front_desk
 from bunkflow.plans.requests import merging, parsing
 from bunkflow.plans.tables import archiving, changes, copying, corrections, operations, splitting
-from bunkflow.plans.warehouse import loading, maintenance, refresh, revenue
+from bunkflow.plans.warehouse import loading, maintenance, publishing, refresh, revenue
 from bunkflow.streaming import boards
 
 JOBS = (
@@ -77,7 +77,7 @@ JOBS = (
     loading.fact_service_usage,
     loading.build_warehouse,
     loading.resume_warehouse_load,
-    loading.publish_warehouse,
+    publishing.publish_warehouse,
     maintenance.merge_client_history,
     refresh.refresh_dimensions,
     refresh.refresh_stay_facts,

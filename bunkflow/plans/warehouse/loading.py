@@ -19,7 +19,6 @@ from bunkflow.operators.summaries import labels
 from bunkflow.plans.warehouse import dimensions, facts
 from bunkflow.plans.warehouse.dimensions import Calendar
 from bunkflow.plans.warehouse.model import MODEL, Warehouse
-from bunkflow.sources.database import Database
 from bunkflow.sources.tables import Source, Tables, open_tables
 
 
@@ -98,21 +97,6 @@ def resume_warehouse_load(spark: SparkSession, source: Source, target: str, now:
     return _describe_load(warehouse, load_tables(warehouse, open_tables(spark, source), now))
 
 
-def publish_warehouse(
-    spark: SparkSession, source: Source, destination: Database | str, target: str | None = None, now: datetime = NOW
-) -> DataFrame:
-    """Load the warehouse, and insert its tables into a relational database, parents first.
-
-    A table that already has rows there is `kept`, and any other is `loaded` whole or not at all.
-    """
-    warehouse, database = Warehouse(spark, target), Database.at(destination)
-    load_tables(warehouse, open_tables(spark, source), now)
-    was_loaded = for_each(
-        spark, MODEL, lambda name: database.load_if_empty(warehouse[name], name), after=lambda name: MODEL[name].parents
-    )
-    return _describe_load(warehouse, {name for name, loaded in was_loaded.items() if loaded})
-
-
 def dim_date(
     spark: SparkSession,
     source: Source,

@@ -34,10 +34,18 @@ class Database:
         """An operational table with its declared types, fetched over several connections by ranges of its key.
 
         Of a two-column key the second column is used, because the first (a client or a service) can be far more
-        popular than others. The connections share no transaction, so read from a snapshot or a quiet database.
+        popular than others.
         """
-        spec, rows = table_spec(name), self._open(spark, name)
-        column = _as_spelled_in(rows, spec.key[-1])
+        spec = table_spec(name)
+        return spec.conformed(self.read_by_ranges(spark, name, spec.key[-1]))
+
+    def read_by_ranges(self, spark: SparkSession, name: str, whole_number: str) -> DataFrame:
+        """Any table, with its column names in lower case, fetched by ranges of a column that holds a `whole_number`.
+
+        The connections share no transaction, so read from a snapshot or a quiet database.
+        """
+        rows = self._open(spark, name)
+        column = _as_spelled_in(rows, whole_number)
         key = self._quoted(spark, column)
         low, high, row_count = self._summary(spark, name, f"MIN({key}) AS low, MAX({key}) AS high, COUNT(*) AS n")
         connections = min(self.max_connections, math.ceil(row_count / self.rows_per_connection))
@@ -45,7 +53,7 @@ class Database:
             ranges = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": connections}
             rows = self._open(spark, name, column=column, **ranges)
         # The database's own column metadata, such as VARCHAR widths, must not follow the rows into other tables.
-        return spec.conformed(rows.select(*(F.col(found).alias(found.lower(), metadata={}) for found in rows.columns)))
+        return rows.select(*(F.col(found).alias(found.lower(), metadata={}) for found in rows.columns))
 
     def row_count(self, spark: SparkSession, name: str) -> int:
         return int(self._summary(spark, name, "COUNT(*) AS n")[0])

@@ -355,13 +355,3 @@ def test_stays_outside_the_calendar_are_reported_until_it_is_extended(spark, mak
     written = table.current_paths()
     assert extend_calendar(spark, make_source(), target, day(0), day(1), holidays).count() == calendar.count()
     assert table.current_paths() == written
-
-
-def test_the_warehouse_is_published_to_a_database_once(spark, odd, odd_warehouse, database):
-    def actions():
-        published = loading.publish_warehouse(spark, odd, database, odd_warehouse.store.folder)
-        return {action for (action,) in tuples(published.select("action"))}
-
-    assert (actions(), actions()) == ({"loaded"}, {"kept"})
-    for name in MODEL:
-        assert bag(spark.read.jdbc(database.url, name)) == bag(odd_warehouse[name]), name
