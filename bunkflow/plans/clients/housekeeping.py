@@ -39,12 +39,14 @@ def merge_duplicate_clients(spark: SparkSession, source: Source, target: str | N
 
     Each detail of the surviving card comes from the lowest card that has it. No stay or reservation is dropped. The
     three tables are stored, and so is `client_id_map`, from every `old_id` to its `surviving_id`. Every run starts from
-    the source, so a rerun gives the same tables.
+    the source, so a rerun gives the same tables. A client who has been erased from the target matches nobody, so that
+    neither their details nor their stays pass to another card.
 
     Returns each surviving card with its numbers of cards, stays and reservations, and the `rows_moved` to it.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
+    store = Store(spark, target)
     store.refuse_as_source(source)
+    tables = open_tables(spark, source).without_erased(store)
     clusters = duplicate_client_cards(spark, tables)
     survivors = clusters.select(F.col("client_id").alias("old_id"), F.col("cluster_id").alias("surviving_id"))
     id_map = store.publish("client_id_map", survivors)
@@ -89,10 +91,10 @@ def erase_clients(
     is built first. Without `ids`, the clients are those that the logged DELETE requests name. All rows, ids and keys
     stay, so facts still find their client, and the source is left as it is.
 
-    The ids are kept in `erased_clients`, and from then on these values are left out of every table stored there.
+    The ids are kept in `erased_clients`, and from then on these values are left out of every table and export there.
     Each place changes in one step. Then the values are also blanked in the files of its earlier versions, in the JSON
-    form of the collections, and in the stored requests. Exports and other targets are not touched. Erasing is safe to
-    repeat, and a rerun finishes what a stopped run began.
+    form of the collections, and in the stored requests. Earlier exports and other targets are not touched. Erasing is
+    safe to repeat, and a rerun finishes what a stopped run began.
 
     Returns per `place` and client its rows, whether it is `erased`, and the three values as they are now stored.
     """

@@ -156,9 +156,10 @@ def export_reports(
     """Run all eleven reports on one state of the tables, publish each as JSON Lines, and count what was published.
 
     Each report is a plain folder under its own name, which holds only the latest run's files. Those of a sorted report,
-    taken by name, hold its rows in order.
+    taken by name, hold its rows in order. Clients erased from the target have no name, phone or gender in them.
     """
-    tables = open_tables(spark, source)
+    store = Store(spark, target)
+    tables = open_tables(spark, source).without_erased(store)
     reports = {
         "stay_details": stay_details(spark, tables),
         "client_stays": client_stays(spark, tables),
@@ -172,7 +173,6 @@ def export_reports(
         "reservations_last_month": reservations_last_month(spark, tables, now),
         "reservations_per_client": reservations_per_client(spark, tables),
     }
-    store = Store(spark, target)
 
     def published(name: str) -> DataFrame:
         folder = store.export(name, reports[name])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bunkflow.sources import folders
 from bunkflow.sources.database import Database
+from bunkflow.sources.erasure import PLACES, blanked
 from bunkflow.sources.schemas import table_spec
 from bunkflow.sources.store import Store
 
@@ -33,6 +34,13 @@ class Tables:
         """These tables with some of them swapped for other rows."""
         return Tables(lambda name: frames[name] if name in frames else self[name])
 
+    def without_erased(self, store: Store) -> "Tables":
+        """These tables with blank cards for the clients that have been erased from a store."""
+        if not store.erased_clients.exists():
+            return self
+        name = "client_registration_card"
+        return self.replacing(**{name: blanked(self[name], PLACES[name], store.erased_clients.read())})
+
     @property
     def hostels(self) -> DataFrame:
         return self._joinable("hostel")

@@ -8,11 +8,13 @@ import pytest
 from bunkflow.operators.parallel import for_each
 from bunkflow.plans.clients import housekeeping
 from bunkflow.plans.clients.housekeeping import erase_clients, merge_duplicate_clients
-from bunkflow.plans.documents.migration import doc_client, doc_reservation
+from bunkflow.plans.documents.migration import doc_client, doc_reservation, export_documents
 from bunkflow.plans.documents.sql import RESERVATION_DOCUMENTS
+from bunkflow.plans.reports.front_desk import export_reports
 from bunkflow.plans.requests.merging import LiveTable, apply_requests
 from bunkflow.plans.requests.parsing import validate_requests
 from bunkflow.plans.tables.changes import update_by_key
+from bunkflow.plans.tables.copying import export_table_json
 from bunkflow.plans.tables.splitting import split_by_hostel
 from bunkflow.plans.warehouse.maintenance import merge_client_history
 from bunkflow.sources.store import Store
@@ -110,3 +112,21 @@ def test_no_later_job_brings_erased_values_back(spark, make_source, target):
     assert "Secret" not in str(returned) and [path for path, text in files(target).items() if "Secret" in text] == []
     stored = open_tables(spark, target)[CARDS]
     assert bag(stored) == bag([(1, None, None, None, 1), (2, "Public Cy", "333", "Female", 1)])
+
+
+def test_erased_values_reach_neither_an_export_nor_a_duplicate_card(spark, make_source, target):
+    cards = [(1, None, "+999 100 200 3000", None, 1), (2, "Secret Bo", "+999 100 200 3000", "Secret", 1)]
+    cards.append((3, "Public Cy", "333", "Female", 1))
+    stays, bookings = [(1, 2, 1, day(0), day(3))], [(client, 5, day(0), day(1)) for client in (2, 3)]
+    source = make_source(**one_of_everything(client_registration_card=cards, accommodation=stays, reservation=bookings))
+    erase_clients(spark, source, target, ids=[2])
+
+    export_table_json(spark, source, target, CARDS)
+    for_each(spark, [export_reports, export_documents, merge_duplicate_clients], lambda job: job(spark, source, target))
+    written = files(target)
+    assert [path for path, text in written.items() if "Secret" in text] == []
+    public = {Path(path).parent.name for path, text in written.items() if "Public Cy" in text}
+    assert public >= {f"{CARDS}_json", "reservations_per_client", "reservation_import"}
+    stored = open_tables(spark, target)
+    assert bag(stored[CARDS]) == bag([cards[0], (2, None, None, None, 1), cards[2]])
+    assert tuples(stored["accommodation"]) == stays
