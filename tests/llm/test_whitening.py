@@ -58,6 +58,16 @@ def test_close_repeated_and_tiny_roots_are_told_apart():
     assert len(largest_roots(by_traces(np.diag(np.array(roots, object))), 3)) == 3
 
 
+def test_the_leading_roots_of_random_spectra_are_found_with_their_ties():
+    rng = np.random.default_rng(3)
+    for _ in range(40):
+        roots = sorted((rng.integers(0, 40, 24) ** rng.integers(1, 6)).tolist(), reverse=True)
+        count, found = rng.integers(1, 20), []
+        for root in largest_roots(by_traces(np.diag(np.array(roots, object))), count):
+            found += [round(root.high)] * root.multiplicity
+        assert found == [root for root in roots if root and root >= roots[count - 1]]
+
+
 def test_a_huge_outlier_and_a_distant_mean_do_not_blur_the_small_components(spark):
     rng = np.random.default_rng(1)
     vectors = np.vstack([rng.normal(size=(200, 6)), 1e10 * rng.normal(size=6)]) + 1e12
