@@ -2,9 +2,9 @@
 
 Nothing is rounded before the eigenvalues are known, so their order, their ties and the rank are exact, and a small
 eigenvalue is as accurate as a large one. The steps whose cost is cubic in the dimension run as Spark tasks: one
-reduction for each prime, and one inverse iteration for each eigenvalue. See Cohen, "A course in computational algebraic
-number theory" (1993), section 2.2.4, and Peters and Wilkinson, "Inverse iteration, ill-conditioned equations and
-Newton's method" (1979).
+reduction for each prime, and one isolation and one inverse iteration for each eigenvalue. See Cohen, "A course in
+computational algebraic number theory" (1993), section 2.2.4, and Peters and Wilkinson, "Inverse iteration,
+ill-conditioned equations and Newton's method" (1979).
 """
 
 import decimal
@@ -39,7 +39,7 @@ def leading_components(spark: SparkSession, scatter: np.ndarray, count: int) ->
 
     `scatter` is symmetric, positive semi-definite, and holds Python integers.
     """
-    roots = largest_roots(characteristic_polynomial(spark, scatter), count)
+    roots = largest_roots(characteristic_polynomial(spark, scatter), count, partial(_in_tasks, spark))
     if not roots:
         return [], np.zeros((len(scatter), 0))
     values = [root.high for root in roots for _ in range(root.multiplicity)][:count]
@@ -86,35 +86,40 @@ def polynomial_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
     return corners[size]
 
 
-def largest_roots(polynomial: Sequence[int], count: int) -> list[Root]:
+def largest_roots(polynomial: Sequence[int], count: int, apply: Callable = map) -> list[Root]:
     """Enclose the `count` largest positive roots, falling, of a monic polynomial whose roots are all real and >= 0.
 
-    With only real roots, Descartes' rule of signs counts those above a point exactly. Intervals are halved by such
-    counts until they hold a single root, and from there on by the sign of the polynomial alone.
+    Each is enclosed on its own, so `apply` may spread them over tasks.
     """
     positive = [coefficient for coefficient in polynomial if coefficient]
-    if len(positive) < 2:
-        return []
+    ranks = range(min(count, len(positive) - 1))
+    return list(dict.fromkeys(apply(partial(_enclose_root, positive), ranks))) if ranks else []
+
+
+def _enclose_root(polynomial: Sequence[int], rank: int) -> Root:
+    """Enclose the root that has `rank` others before it in falling order, where all roots are positive.
+
+    With only real roots, Descartes' rule of signs counts those above a point exactly. An interval is halved by such
+    counts until it holds a single root, and from there on by the sign of the polynomial alone.
+    """
     # The last two coefficients bound the least root from below. In these units all roots are large whole numbers.
-    unit_bits = ROOT_BITS + 2 + abs(positive[-2] // positive[-1]).bit_length()
-    scaled = [coefficient << (unit_bits * place) for place, coefficient in enumerate(positive)]
-
-    roots, intervals = [], [(0, -scaled[1], len(scaled) - 1, 0)]
-    while intervals:
-        low, high, above_low, above_high = intervals.pop()
-        inside, middle = above_low - above_high, (low + high) // 2
-        if not inside or above_high >= count:
-            continue
-        if (high - low) << ROOT_BITS <= low:
-            roots.append(Root(Fraction(low, 1 << unit_bits), Fraction(high, 1 << unit_bits), inside, above_high))
-            continue
-        if inside == 1:
-            value = reduce(lambda total, coefficient: total * middle + coefficient, scaled)
+    unit_bits = ROOT_BITS + 2 + abs(polynomial[-2] // polynomial[-1]).bit_length()
+    # Halving a power of two gives points with few significant bits, and those are cheap to multiply by.
+    low, high, above_low, above_high = 0, 1 << (polynomial[1].bit_length() + unit_bits), len(polynomial) - 1, 0
+    while (high - low) << ROOT_BITS > low:
+        middle = (low + high) // 2
+        point, denominator = Fraction(middle, 1 << unit_bits).as_integer_ratio()
+        scaled = [coefficient << (denominator.bit_length() - 1) * place for place, coefficient in enumerate(polynomial)]
+        if above_low - above_high == 1:
+            value = reduce(lambda total, coefficient: total * point + coefficient, scaled)
             above_middle = above_low if value * (-1) ** above_low > 0 else above_high
         else:
-            above_middle = _roots_above(scaled, middle)
-        intervals += [(low, middle, above_low, above_middle), (middle, high, above_middle, above_high)]
-    return roots
+            above_middle = _roots_above(scaled, point)
+        if above_middle > rank:
+            low, above_low = middle, above_middle
+        else:
+            high, above_high = middle, above_middle
+    return Root(Fraction(low, 1 << unit_bits), Fraction(high, 1 << unit_bits), above_low - above_high, above_high)
 
 
 def null_vectors(scatter: np.ndarray, root: Root) -> np.ndarray:

@@ -8,6 +8,7 @@ matrix leaves the tasks, and its size depends on the dimension alone.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
 
@@ -25,6 +26,11 @@ _DECIMAL_DIGITS = 38
 
 _FARTHEST_STEP = 2.0**61
 
+_STORED_FIT = f"""
+    scale double, zero_point bigint, n bigint, sums array<decimal({_DECIMAL_DIGITS}, 0)>, explained array<double>,
+    variances array<double>, components array<array<double>>
+"""
+
 
 class Grid(NamedTuple):
     """An entry c stands for the whole number floor(`scale` * c) + `zero_point`. The grid ends 2^61 steps from there."""
@@ -69,6 +75,20 @@ class Whitening:
         schema = f"vec_id bigint, whitened array<double>, deviation decimal({_DECIMAL_DIGITS}, 0)"
         return _usable(embeddings).mapInArrow(self._project, schema)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the fit as one row of Parquet in a new folder, so that later vectors can be put into the same space."""
+        spectrum = list(self.explained), self.variances.tolist(), self.components.T.tolist()
+        row = float(self.grid.scale), self.grid.zero_point, self.n, list(map(Decimal, self.sums)), *spectrum
+        spark.createDataFrame([row], _STORED_FIT).coalesce(1).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The fit that `save` stored, to the last bit."""
+        row = spark.read.schema(_STORED_FIT).parquet(folder).first()
+        components = np.reshape(row.components, (len(row.variances), len(row.sums))).T.copy()
+        spectrum = tuple(row.explained), np.array(row.variances), components
+        return cls(Grid(row.scale, row.zero_point), row.n, tuple(map(int, row.sums)), *spectrum)
+
     def _project(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, width = max(self.n, 1), len(self.variances)
         whole_mean = np.array([total // n for total in self.sums], np.int64)

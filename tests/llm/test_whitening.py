@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from bunkflow.llm.spectrum import characteristic_polynomial, largest_roots
-from bunkflow.llm.whitening import Grid, fit_whitening, whitened_embeddings, whitened_entries
+from bunkflow.llm.whitening import Grid, Whitening, fit_whitening, whitened_embeddings, whitened_entries
 from tests.comparing import bag, source_rows, tuples
 from tests.llm.corpus import frame, with_clashing_columns
 
@@ -102,3 +102,13 @@ def test_odd_rows_have_defined_results(spark):
     assert tuples(whitened_entries(frame(spark, [(1, [1e300])], VECTORS))) == [(1, 1, 1, 0, None, 0.0, 0.0)]
     for nothing in ([], unusable, [(1, [])]):
         assert whitened_entries(frame(spark, nothing, VECTORS)).isEmpty()
+
+
+@pytest.mark.parametrize("n_fitted", [0, 1, 300])
+def test_a_stored_fit_whitens_later_vectors_exactly_as_the_original(spark, target, n_fitted):
+    vectors = np.random.default_rng(4).normal(size=(320, 6)) * 1e3 + 1e15
+    fit, later = fit_whitening(embeddings(spark, vectors[:n_fitted]), 4), embeddings(spark, vectors[300:])
+    fit.save(spark, target)
+    loaded = Whitening.load(spark, target)
+    assert (loaded.grid, loaded.n, loaded.sums, loaded.explained) == (fit.grid, n_fitted, fit.sums, fit.explained)
+    assert bag(loaded.apply(later)) == bag(fit.apply(later))
