@@ -13,6 +13,7 @@ A path through the trie is packed into a key, so a node is a range of keys. The
 also within a crowded leaf. A search follows the top of the trie until a node lies in one block, and goes on there.
 """
 
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -33,8 +34,9 @@ from bunkflow.llm.texts import (
     scramble,
     sorted_set,
     texts_of,
+    valid_text,
 )
-from bunkflow.operators.joins import join_parent
+from bunkflow.operators.joins import join_catalogue, join_parent
 from bunkflow.operators.ordered import with_position
 from bunkflow.sources.folders import materialize
 
@@ -53,6 +55,9 @@ _STEPS = {_NOTHING: ((0, _NOTHING), (-1, _DEFICIT)), _DEFICIT: ((0, _DEFICIT), (
 
 _LETTERS_VERIFIED_AT_ONCE = 1 << 20
 
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
+
 
 def spelling_variants(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Group the words of a folder's `documents` that have seven letters or more and occur at least twice."""
@@ -112,6 +117,37 @@ def group_spellings(occurrences: DataFrame, min_length: int = 7, min_count: int
     return rooted.select("word", "form", F.coalesce("root", "form", "word").alias("root"), "n", "n_near", "form_n")
 
 
+def respell_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents, with each run of letters that is a variant replaced by its root.
+
+    `groups` has a `word` and its `root`, as `group_spellings` gives them; filter it first to spare words that you know
+    are right. Rows with a null are ignored, and of several roots for a word the first by code points counts. A run in
+    capitals stays so, and so does a capital at its start. All else in a text, however long, is left as it is.
+
+    Gives one row per input row with all its columns, whatever those are called. A null text stays null, repeated rows
+    stay repeated, and no documents give no rows. Texts are shuffled only if the corrections are too many to broadcast.
+    """
+    roots = groups.dropna(subset="word").groupBy("word").agg(F.min("root").alias("root"))
+    variants = materialize(roots.where(F.col("word") != F.col("root")))
+    shortest = variants.agg(F.min(F.length("word"))).first()[0]
+    if shortest is None:
+        return docs
+
+    # Texts that share a hash share their corrections, which does no harm: a word has the same root everywhere.
+    rows = docs.select(F.xxhash64(valid_text()).alias("doc_id"), F.struct("*").alias("row"))
+    found = join_catalogue(letter_runs(rows.select("doc_id", "row.text"), shortest), variants, "word")
+    corrections = materialize(found.groupBy("doc_id").agg(F.collect_set(F.struct("word", "root")).alias("corrections")))
+
+    @F.arrow_udf("string")
+    def respelt(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.array(map(_respelt, texts.to_pylist(), lists.to_pylist()), pa.string())
+
+    has_variants = F.isnotnull("corrections")
+    text = F.coalesce(respelt(F.when(has_variants, F.make_valid_utf8("row.text")), "corrections"), "row.text")
+    joined = join_catalogue(rows, corrections, "doc_id", "left")
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def near_pairs(words: DataFrame) -> DataFrame:
     """The ranks, `first` and `second`, of each two words that are one edit apart, once.
 
@@ -123,6 +159,22 @@ def near_pairs(words: DataFrame) -> DataFrame:
     return search_blocks(routed, partial(_subtrie, cuts), "first bigint, second bigint")
 
 
+def _respelt(text: str | None, corrections: list[dict] | None) -> str | None:
+    if text is None:
+        return None
+    roots = {correction["word"]: correction["root"] for correction in corrections}
+
+    def corrected(run: re.Match) -> str:
+        written, word = run[0], run[0].translate(_LOWER)
+        if word not in roots:
+            return written
+        root = roots[word]
+        capitals = len(root) if word != written == written.translate(_UPPER) else int(written[0] != word[0])
+        return root[:capitals].translate(_UPPER) + root[capitals:]
+
+    return re.sub(f"{LETTER}{{{min(map(len, roots))},}}", corrected, text)
+
+
 def _roots_of_forms(formed: DataFrame) -> DataFrame:
     """The `root` of each `form` that has a form itself. Counts multiply along a chain, so there are few passes."""
     variants = formed.dropna(subset="form").select(F.col("word").alias("form"), F.col("form").alias("root"))

@@ -8,9 +8,10 @@ from itertools import permutations
 import pytest
 
 from bunkflow.llm import blocks
-from bunkflow.llm.spelling import group_spellings, letter_runs, spelling_variants
+from bunkflow.llm.spelling import group_spellings, letter_runs, respell_documents, spelling_variants
+from bunkflow.operators import joins
 from tests.comparing import bag, source_rows, tuples
-from tests.llm.corpus import ODD_TEXTS, frame, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, frame, random_word, with_clashing_columns, words_of
 
 
 def is_near(first: str, second: str) -> bool:
@@ -94,3 +95,34 @@ def test_the_sample_is_grouped_as_by_trying_every_edit(spark, sample):
     texts = (" ".join(words_of(row["text"], lower=True)) for row in source_rows(sample, "documents"))
     runs = Counter(run for text in texts for run in re.findall("[a-zÀ-ÿ]+", text))
     assert bag(spelling_variants(spark, sample)) == by_trying_every_edit(runs)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_respelling_restores_texts_in_which_letters_were_lost(spark, configure, monkeypatch, broadcast):
+    if not broadcast:
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(joins, "CATALOGUE_BYTES", -1)
+    rng = random.Random(4)
+    vocabulary = [random_word(rng) + random_word(rng) + random_word(rng) for _ in range(20)]
+
+    def mistyped(word: str) -> str:
+        place = rng.randrange(1, len(word))
+        return word[:place] + word[place + 1 :] if rng.random() < 0.05 else word
+
+    styles = (str.lower, str.upper, str.capitalize)
+    texts = [[rng.choice(styles)(word) for word in rng.choices(vocabulary, k=40)] for _ in range(150)]
+    clean = [(n, ", ".join(words)) for n, words in enumerate(texts)]
+    docs = frame(spark, [(n, ", ".join(map(mistyped, words))) for n, words in enumerate(texts)])
+    assert bag(docs) != bag(clean) == bag(respell_documents(docs, group_spellings(letter_runs(docs), min_count=1)))
+
+
+def test_respelling_keeps_odd_rows_and_all_that_is_no_variant(spark):
+    roots = [("hostl", "hostel"), ("hostl", "hostile"), ("éclar", "éclair"), ("bed", "bed"), (None, "x"), ("x", None)]
+    groups = with_clashing_columns(frame(spark, roots, "word string, root string"))
+    cases = [(text, text) for text in ODD_TEXTS] + [("hostl " * 200_000, "hostel " * 200_000)]
+    cases += [("Hostl\tHOSTL-éclar 🛏 hostls bed2hostl", "Hostel\tHOSTEL-éclair 🛏 hostls bed2hostel")] * 2
+    docs, expected = (with_clashing_columns(frame(spark, [(None, text) for text in side])) for side in zip(*cases))
+    respelt = respell_documents(docs, groups)
+    assert respelt.columns == docs.columns and bag(respelt) == bag(expected)
+    assert bag(respell_documents(docs, groups.limit(0))) == bag(docs)
+    assert respell_documents(frame(spark, []), groups).isEmpty()
