@@ -12,7 +12,7 @@ read around from one of them, the first k parts have fewer than k differences, f
 loses no link, and a fingerprint visits only a few blocks however large the corpus is.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import repeat
 
@@ -20,11 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.llm.blocks import Search, block_of, cut_points, placed, search_blocks
-from bunkflow.llm.texts import by_text_size, offsets_of, owners_of, places_of, split_words, texts_of
+from bunkflow.llm.texts import by_text_size, offsets_of, owners_of, places_of, run_starts, split_words, texts_of
 from bunkflow.operators.graphs import connected_components
 from bunkflow.operators.joins import join_catalogue
 from bunkflow.sources.folders import materialize
@@ -39,6 +40,10 @@ _VISITS_AT_ONCE = 1 << 16
 
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _ENTRY = "doc_id bigint, rotation bigint, code bigint"
+_PLACED = f"{_ENTRY}, block bigint, is_visitor boolean"
+
+# The positions of some searchers and of the leaves that they reach, a few at a time.
+Reached = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def simhash_duplicates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -99,6 +104,42 @@ def link_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     `prints` is a stored table with a `doc_id` for each distinct `fingerprint`, and has no nulls. A task returns only as
     many links as it takes to connect what it found, so a crowd of similar fingerprints is never listed pair by pair.
     """
+    filed, blocks = _filed(prints, radius)
+    routed = filed.mapInArrow(partial(_routed, radius, blocks), _PLACED)
+    return search_blocks(routed, partial(_block_index, radius, _links), "a bigint, b bigint")
+
+
+def match_known_documents(docs: DataFrame, known: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """Look new documents up among the stored fingerprints of earlier ones, whose texts are not needed again.
+
+    `known` is what `simhash_documents` gave for those, with the same `shingle_words`. See `match_fingerprints`.
+    """
+    return match_fingerprints(materialize(simhash_documents(docs, shingle_words)), known, radius)
+
+
+def match_fingerprints(prints: DataFrame, known: DataFrame, radius: int = 3) -> DataFrame:
+    """Each `doc_id` and `fingerprint` of a stored table, with the nearest `known_id` and its `distance` in bits.
+
+    Of equally near ones the lowest id counts, and both are null if none lies within `radius`. No match is missed. Null
+    and repeated ids are passed through, and a null fingerprint matches nothing. Known rows with a null are ignored, and
+    so are other columns. No rows give no rows.
+    """
+    prints, known = (rows.select("doc_id", "fingerprint") for rows in (prints, known))
+    firsts = known.dropna().groupBy("fingerprint").agg(F.min("doc_id").cast("bigint").alias("doc_id"))
+    filed, blocks = _filed(firsts, radius)
+    residents = filed.withColumnRenamed("home", "block").withColumn("is_visitor", F.lit(False))
+    # Each distinct fingerprint searches once, with itself as its id.
+    asked = prints.select("fingerprint").dropna().distinct().withColumn("doc_id", F.col("fingerprint"))
+    visitors = asked.mapInArrow(partial(_sent_searching, radius, blocks), _PLACED)
+    schema = "fingerprint bigint, distance bigint, known_id bigint"
+    found = search_blocks(residents.union(visitors), partial(_block_index, radius, _nearest), schema)
+    nearest = found.groupBy("fingerprint").agg(F.min(F.struct("distance", "known_id")).alias("nearest"))
+    matched = join_catalogue(prints, materialize(nearest), "fingerprint", "left")
+    return matched.select("doc_id", "fingerprint", "nearest.known_id", "nearest.distance")
+
+
+def _filed(prints: DataFrame, radius: int) -> tuple[DataFrame, Broadcast]:
+    """The entries of the index, each with its `home` block, and the bits that the entries of each block share."""
     if not 0 <= radius < _BITS // 4:
         raise ValueError(f"radius must lie between 0 and {_BITS // 4 - 1}")
     entries = materialize(prints.mapInArrow(partial(_rotated, radius), f"{_ENTRY}, gray_rank bigint"))
@@ -112,9 +153,7 @@ def link_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     shared_bits = F.bit_and("code").alias("ones"), F.bitwise_not(F.bit_or("code")).alias("zeros")
     # There is a row for each block, and `cut_points` bounds their number.
     blocks = filed.groupBy("rotation", "home").agg(*shared_bits).toArrow().sort_by("home")
-    route = partial(_routed, radius, prints.sparkSession.sparkContext.broadcast(blocks))
-    routed = filed.mapInArrow(route, f"{_ENTRY}, block bigint, is_visitor boolean")
-    return search_blocks(routed, partial(_block_index, radius), "a bigint, b bigint")
+    return filed, prints.sparkSession.sparkContext.broadcast(blocks)
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -137,7 +176,7 @@ class PatternTree:
             ones, zeros = upper_ones, upper_zeros
         self._levels.insert(0, (ones, ones | zeros))
 
-    def search(self, codes: np.ndarray, prefixes: list[np.uint64]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def search(self, codes: np.ndarray, prefixes: list[np.uint64]) -> Reached:
         """The positions of the codes and the leaves that differ in at most k bits of `prefixes[k]`, a few at a time."""
         stack = [(0, np.arange(len(codes)), np.zeros(len(codes), np.int64), np.zeros_like(codes))]
         while stack:
@@ -206,36 +245,68 @@ def _rotated(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             )
 
 
-def _routed(radius: int, blocks, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _routed(radius: int, blocks: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each entry as a resident of its block, and as a visitor of that and the later blocks that it comes close to."""
-    upper_nodes = []
-    for rotation in range(radius + 1):
-        own = blocks.value.filter(pc.field("rotation") == rotation)
-        upper_nodes.append((own["home"].to_numpy(), PatternTree(_unsigned(own["ones"]), _unsigned(own["zeros"]))))
+    close_blocks = _upper_index(radius, blocks.value)
     for batch in batches:
-        yield placed(batch.drop_columns("home"), batch["home"].to_numpy(), False)
-        for rotation, (numbers, tree) in enumerate(upper_nodes):
-            entries = batch.filter(pc.equal(batch["rotation"], rotation))
-            for searchers, leaves in tree.search(_unsigned(entries["code"]), _prefixes(rotation, radius)):
-                onward = numbers[leaves] >= entries["home"].to_numpy()[searchers]
-                yield placed(entries.drop_columns("home").take(searchers[onward]), numbers[leaves[onward]], True)
+        entries, homes = batch.drop_columns("home"), batch["home"].to_numpy()
+        yield placed(entries, homes, False)
+        for searchers, reached in close_blocks(entries):
+            onward = reached >= homes[searchers]
+            yield placed(entries.take(searchers[onward]), reached[onward], True)
 
 
-def _block_index(radius: int, residents: pa.RecordBatch) -> Search:
+def _sent_searching(radius: int, blocks: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each rotation of some fingerprints as a visitor of all the blocks that it comes close to."""
+    close_blocks = _upper_index(radius, blocks.value)
+    for entries in _rotated(radius, batches):
+        for searchers, reached in close_blocks(entries):
+            yield placed(entries.drop_columns("gray_rank").take(searchers), reached, True)
+
+
+def _upper_index(radius: int, blocks: pa.Table) -> Callable[[pa.RecordBatch], Reached]:
+    """A search of the nodes above the blocks, whose leaves are the numbers of these."""
+    trees = {}
+    for rotation in pc.unique(blocks["rotation"]).to_pylist():
+        own = blocks.filter(pc.field("rotation") == rotation)
+        trees[rotation] = own["home"].to_numpy(), PatternTree(_unsigned(own["ones"]), _unsigned(own["zeros"]))
+
+    def search(entries: pa.RecordBatch) -> Reached:
+        for rotation, (numbers, tree) in trees.items():
+            rows = np.flatnonzero(entries["rotation"].to_numpy() == rotation)
+            for searchers, leaves in tree.search(_unsigned(entries["code"])[rows], _prefixes(rotation, radius)):
+                yield rows[searchers], numbers[leaves]
+
+    return search
+
+
+def _block_index(radius: int, report: Callable[..., pa.RecordBatch], residents: pa.RecordBatch) -> Search:
     residents = residents.take(np.argsort(gray_rank(_unsigned(residents["code"])).view(np.int64)))
     codes, prefixes = _unsigned(residents["code"]), _prefixes(residents["rotation"][0].as_py(), radius)
     tree = PatternTree(codes, ~codes)
-
-    def find(visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        everyone = np.append(residents["doc_id"].to_numpy(), visitors["doc_id"].to_numpy())
-        ids, numbers = np.unique(everyone, return_inverse=True)
-        roots = np.arange(len(ids))
-        for searchers, leaves in tree.search(_unsigned(visitors["code"]), prefixes):
-            roots = _united(roots, numbers[len(residents) + searchers], numbers[leaves])
-        linked = np.flatnonzero(roots != np.arange(len(ids)))
-        yield pa.record_batch({"a": ids[linked], "b": ids[roots[linked]]})
-
-    return find
+    return lambda visitors: [report(residents, visitors, tree.search(_unsigned(visitors["code"]), prefixes))]
+
+
+def _links(residents: pa.RecordBatch, visitors: pa.RecordBatch, reached: Reached) -> pa.RecordBatch:
+    everyone = np.append(residents["doc_id"].to_numpy(), visitors["doc_id"].to_numpy())
+    ids, numbers = np.unique(everyone, return_inverse=True)
+    roots = np.arange(len(ids))
+    for searchers, leaves in reached:
+        roots = _united(roots, numbers[len(residents) + searchers], numbers[leaves])
+    linked = np.flatnonzero(roots != np.arange(len(ids)))
+    return pa.record_batch({"a": ids[linked], "b": ids[roots[linked]]})
+
+
+def _nearest(residents: pa.RecordBatch, visitors: pa.RecordBatch, reached: Reached) -> pa.RecordBatch:
+    """The nearest resident of each visitor that reaches any. No more than that is kept of a crowd."""
+    best = np.zeros((3, 0), np.int64)
+    for searchers, leaves in reached:
+        distances = np.bitwise_count(_unsigned(visitors["code"])[searchers] ^ _unsigned(residents["code"])[leaves])
+        found = np.hstack([best, [residents["doc_id"].to_numpy()[leaves], distances, searchers]])
+        found = found[:, np.lexsort(found)]
+        best = found[:, run_starts(found[-1])]
+    ids, distances, searchers = best
+    return pa.record_batch({"fingerprint": visitors["doc_id"].take(searchers), "distance": distances, "known_id": ids})
 
 
 def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
