@@ -60,7 +60,9 @@ _OPENING = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4})
 _INNER_STOP = rf"\.(?=\S|[ \t]++(?:[<&(]|(?:{SEQUELS})(?!\p{{L}})))|(?<=\P{{L}}(?:\p{{L}}|{TITLES}))\."
 # A notice runs to the end of its sentence or line.
 _NOTICE = rf"{_OPENING}(?:(?![ \t(](?:{TERMS})(?!\p{{L}}))(?:[^\n.!]|{_INNER_STOP}))*+[.!]?"
-_RESERVED_NOTICE = rf"{_NOTICE}[^\p{{L}}\p{{N}}\n]*+(?:\n{_MARGIN})?all rights reserved"
+# Notices are marked first. A pattern that could fail after one would read a line again for each notice that it has.
+_NOTICE_MARK = "N"
+_RESERVED_NOTICE = rf"{_NOTICE_MARK}[^\p{{L}}\p{{N}}\n]*+(?:\n{_MARGIN})?all rights reserved"
 _LIST_NUMBER = rf"(?md)^{_MARGIN}(?:\(?(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})\)(?=\s)|\d{{1,2}}\.(?=[ \t]+\S))"
 
 # Stands in canonical lines, which have no other capitals, for the reservation of rights that goes with a notice.
@@ -144,9 +146,9 @@ def _paragraph_runs(paragraphs: Column, lengths: dict[str, list[int]], width: in
 
 def canonical_lines(text: Column) -> Column:
     """The canonical form of a text, but with its line breaks: lower-case letters and digits in one spelling."""
-    form = F.lower(text)
-    for pattern, replacement in ((_RESERVED_NOTICE, f"\n{_RESERVED}\n"), (_NOTICE, "\n"), (_LIST_NUMBER, "")):
-        form = F.regexp_replace(form, pattern, replacement)
+    marked = F.regexp_replace(F.lower(text), _NOTICE, _NOTICE_MARK)
+    reserved = F.regexp_replace(marked, _RESERVED_NOTICE, f"\n{_RESERVED}\n")
+    form = F.regexp_replace(F.replace(reserved, F.lit(_NOTICE_MARK), F.lit("\n")), _LIST_NUMBER, "")
     significant = F.regexp_replace(form, r"[^a-z\n&\p{L}\p{N}]++", "")
     return reduce(lambda form, pair: F.replace(form, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), significant)
 

@@ -55,6 +55,7 @@ def test_a_notice_ends_with_its_sentence_and_what_follows_it_counts(spark):
         (f"MIT License Copyright (c) 2020 Dr. J. Desk <no.one@desk.example>, Acme Inc. and Bo {flat}", "MIT", ["MIT"]),
         ("A story.\n© 2020 Ann, all rights reserved\nThe end.", None, [reserved]),
         ("© " + "A. " * 200_000 + "Released under the MIT License.", "MIT", ["MIT"]),
+        ("© Ann " * 300_000 + "\nReleased under the MIT License.", "MIT", ["MIT"]),
     ]
     scanned = scan_licences(frame(spark, [(n, case[0]) for n, case in enumerate(cases)]))
     assert sorted(tuples(scanned.drop("digest"))) == [(n, case[1], tuple(case[2])) for n, case in enumerate(cases)]
