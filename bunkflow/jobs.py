@@ -153,6 +153,7 @@ JOBS = (
     boards.stream_checkins_by_day,
     boards.stream_request_counts,
     boards.stream_client_upserts,
+    boards.stream_table_changes,
     boards.stream_stay_bills,
     boards.stream_reservation_conversion,
     boards.stream_seat_status,

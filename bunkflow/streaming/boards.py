@@ -9,6 +9,7 @@ date or else by id, and a batch reads and overwrites only the partitions that it
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,13 @@ from bunkflow.defaults import NOW
 from bunkflow.functions.dates import covers, hour_start
 from bunkflow.functions.rules import first_missing, line_cost, seat_status
 from bunkflow.operators.joins import join_catalogue, join_parent, look_up_parents
-from bunkflow.operators.parallel import together
+from bunkflow.operators.parallel import for_each, together
 from bunkflow.operators.upserts import rows_with, upsert
 from bunkflow.plans.lodging import with_conversion
 from bunkflow.plans.requests.merging import LiveTable
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.partitions import Partitioning, by_day, by_id_range, by_period
-from bunkflow.sources.schemas import OPERATIONAL
+from bunkflow.sources.schemas import CHANGEABLE, OPERATIONAL
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import Tables, open_tables, stream_table
 
@@ -106,6 +107,42 @@ def stream_client_upserts(
     return cards.read()
 
 
+def stream_table_changes(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    names: Sequence[str] = tuple(CHANGEABLE),
+) -> DataFrame:
+    """Keep stored copies of the changeable tables live from the stream of inserts, updates, date shifts and deletes.
+
+    Each change builds on the stored table, and takes effect as if all had arrived in the order they were sent. A batch
+    rewrites only the partitions that it touches. No request counts twice, whether it is redelivered, replayed after a
+    crash or has been applied by another job. Unusable ones go to `<table>_unusable_requests`. The comfort classes are
+    copied along, so that with all `names` the target is a complete source for the reports and the warehouse.
+
+    Returns the stored rows of the tables with their `table_name`, each id under its name in the log.
+    """
+    tables, store, names = open_tables(spark, source), Store(spark, target), sorted(set(names))
+    store.refuse_as_source(source)
+    live = {name: LiveTable(store, name, tables[name]) for name in names}
+    store.operational("comfortt").create_if_missing(tables["comfortt"])
+
+    def merge(log: DataFrame, _: str) -> None:
+        changes = materialize(log.where(F.col("entity").isin(names) & (F.col("verb") != "GET")))
+        touched = [name for (name,) in changes.select("entity").distinct().collect()]
+        for_each(spark, touched, lambda name: live[name].merge(changes))
+
+    def labelled(name: str) -> DataFrame:
+        rows = live[name].read().withColumnsRenamed(dict(live[name].spec.shared_names))
+        return rows.select(F.lit(name).alias("table_name"), "*")
+
+    # Another choice of tables reads the log from its start, so that a table which joins later misses nothing.
+    progress = "-".join(["table_changes", *names])
+    catch_up(stream_table(spark, source, "api_request", files_per_batch), store, progress, merge)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), for_each(spark, names, labelled).values())
+
+
 def stream_stay_bills(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the streaming jobs hold once all input has arrived, in DuckDB's SQL. The tests compare the jobs with these."""
 
 from bunkflow.plans.documents.sql import SEAT_STATES
+from bunkflow.plans.requests.sql import MERGED_CLIENTS, MERGED_STAYS, REQUEST_EFFECTS
 
 CHECKINS_BY_HOSTEL_AND_DAY = """
 SELECT r.hostel_id, start_date AS day, count(*) AS number_of_guests
@@ -44,3 +45,11 @@ SELECT s.*, greatest(
 ) AS taken_until
 FROM ({SEAT_STATES}) s
 """
+
+LIVE_TABLE_SIZES = f"SELECT table_name, rows_after AS count FROM ({REQUEST_EFFECTS}) WHERE rows_after > 0"
+
+LIVE_STAYS_AND_CLIENTS = f"""
+SELECT 'accommodation' AS table_name, * FROM ({MERGED_STAYS})
+UNION ALL BY NAME
+SELECT 'client_registration_card' AS table_name, id AS client_id, * EXCLUDE (id) FROM ({MERGED_CLIENTS})
+"""
