@@ -1,10 +1,12 @@
 """What large tables cost in shuffles, files and memory. Small made-up tables are given the plans of large ones."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from bunkflow.operators import keys
 from bunkflow.sources import partitions
 from bunkflow.sources.store import Store
 from tests.comparing import bag
@@ -23,3 +25,15 @@ def test_only_small_or_finely_partitioned_writes_are_gathered(
     assert {len(found) for found in files} == {files_each}
     assert pq.read_metadata(files[0][0]).row_group(0).column(0).compression == "ZSTD"
     assert bag(table.read()) == bag(rows)
+
+
+def shuffles(rows) -> list[tuple[str, int]]:
+    """The keys and the number of partitions of each shuffle in a plan."""
+    plan = re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
+    return [(on, int(count)) for on, count in re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]", plan)]
+
+
+def test_counters_are_not_carried_through_their_shuffle(spark):
+    rows = spark.range(100).selectExpr("id * 7 AS id")
+    for keyed, count in (keys.with_surrogate_key(rows, "key", ["id"]), 1), (keys.with_key_per_copy(rows, "key"), 2):
+        assert len(shuffles(keyed)) == count and shuffles(keyed)[0][0].startswith("pmod(")
