@@ -6,9 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from bunkflow.operators import keys
+from bunkflow.operators import keys, skew
+from bunkflow.plans.lodging import with_conversion
 from bunkflow.sources import partitions
 from bunkflow.sources.store import Store
+from bunkflow.sources.tables import open_tables
 from tests.comparing import bag
 
 
@@ -37,3 +39,15 @@ def test_counters_are_not_carried_through_their_shuffle(spark):
     rows = spark.range(100).selectExpr("id * 7 AS id")
     for keyed, count in (keys.with_surrogate_key(rows, "key", ["id"]), 1), (keys.with_key_per_copy(rows, "key"), 2):
         assert len(shuffles(keyed)) == count and shuffles(keyed)[0][0].startswith("pmod(")
+
+
+@pytest.mark.parametrize("hot_rows, by_day", [(20_000, 0), (3, 1)])
+def test_only_busy_cards_are_shuffled_twice_for_their_timeline(spark, odd, configure, monkeypatch, hot_rows, by_day):
+    tables = open_tables(spark, odd)
+    expected = bag(with_conversion(tables.reservations, tables.stays))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    converted = with_conversion(tables.reservations, tables.stays)
+    timeline = [on for on, _ in shuffles(converted)]
+    assert timeline[timeline.index("client_id") :].count("client_id, start_date") == by_day
+    assert bag(converted) == expected
