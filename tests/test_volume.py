@@ -8,10 +8,14 @@ import pytest
 
 from bunkflow.operators import keys, skew
 from bunkflow.plans.lodging import with_conversion
+from bunkflow.plans.warehouse import facts, loading
+from bunkflow.plans.warehouse import sql as warehouse_sql
+from bunkflow.plans.warehouse.model import Warehouse
 from bunkflow.sources import partitions
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import open_tables
-from tests.comparing import bag
+from tests.building import day, one_of_everything
+from tests.comparing import assert_matches_sql, bag, without_keys
 
 
 @pytest.mark.parametrize("large_from, count, files_each", [(0, 2, 4), (1 << 30, 2, 1), (0, 33, 1)])
@@ -51,3 +55,25 @@ def test_only_busy_cards_are_shuffled_twice_for_their_timeline(spark, odd, confi
     timeline = [on for on, _ in shuffles(converted)]
     assert timeline[timeline.index("client_id") :].count("client_id, start_date") == by_day
     assert bag(converted) == expected
+
+
+@pytest.fixture
+def crowded(make_source, configure, monkeypatch) -> str:
+    """A source whose stays and service lines are too large to broadcast, and enough for a dozen tasks or more."""
+    hostel, room, client = (one_of_everything()[name][0][0] for name in ("hostel", "rooms", "client_registration_card"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    monkeypatch.setattr(skew, "TASK_BYTES", 4096)
+    rows = one_of_everything(
+        price=[(1, 10, day(-9), day(9))],
+        service=[(1, "Towel", 1, hostel)],
+        accommodation=[(stay, client, room, day(stay % 50), day(60)) for stay in range(12_000)],
+        service_accommodation=[(1, stay, 2) for stay in range(12_000)],
+    )
+    return make_source(**rows)
+
+
+def test_lines_are_not_shuffled_to_meet_a_few_services(spark, crowded, target):
+    loading.fact_service_usage(spark, crowded, target)
+    usage = facts.service_usage_rows(open_tables(spark, crowded), Warehouse(spark, target))
+    assert "service_id" not in dict(shuffles(usage))
+    assert_matches_sql(without_keys(usage), crowded, warehouse_sql.FACT_SERVICE_USAGE)
