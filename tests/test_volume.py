@@ -77,3 +77,11 @@ def test_lines_are_not_shuffled_to_meet_a_few_services(spark, crowded, target):
     usage = facts.service_usage_rows(open_tables(spark, crowded), Warehouse(spark, target))
     assert "service_id" not in dict(shuffles(usage))
     assert_matches_sql(without_keys(usage), crowded, warehouse_sql.FACT_SERVICE_USAGE)
+
+
+def test_partitioned_json_is_compressed(spark, target):
+    by_id = partitions.by_id_range(spark, "id")._replace(min_bytes=0)
+    table = Store(spark, target).table("things", "id bigint", "json", by_id)
+    table.replace(spark.range(600))
+    assert {part.suffix for part in Path(target).rglob("part-*")} == {".gz"}
+    assert bag(table.read()) == bag(spark.range(600))
