@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bunkflow.operators import keys, skew
+from bunkflow.operators.joins import join_parent
 from bunkflow.plans.lodging import with_conversion
 from bunkflow.plans.warehouse import facts, loading
 from bunkflow.plans.warehouse import sql as warehouse_sql
@@ -85,3 +86,18 @@ def test_partitioned_json_is_compressed(spark, target):
     table.replace(spark.range(600))
     assert {part.suffix for part in Path(target).rglob("part-*")} == {".gz"}
     assert bag(table.read()) == bag(spark.range(600))
+
+
+def test_stays_are_not_shuffled_to_meet_a_few_rooms(spark, crowded, target):
+    loading.fact_accommodation(spark, crowded, target)
+    stays = facts.stay_rows(open_tables(spark, crowded), Warehouse(spark, target))
+    assert "room_id" not in dict(shuffles(stays))
+    assert_matches_sql(without_keys(stays), crowded, warehouse_sql.FACT_ACCOMMODATION)
+
+
+def test_small_tasks_follow_the_table_and_not_the_session(spark, crowded, configure):
+    configure({"spark.sql.shuffle.partitions": "999"})
+    tables = open_tables(spark, crowded)
+    joined = join_parent(tables.service_lines, tables.stays, "accommodation_id", small_tasks=True)
+    assert [count for _, count in shuffles(joined)] == [skew.task_count(tables.service_lines)] * 2
+    assert bag(joined) == bag(tables.service_lines.join(tables.stays, "accommodation_id"))
