@@ -6,8 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from bunkflow.defaults import NOW
 from bunkflow.operators import keys, skew
 from bunkflow.operators.joins import join_parent
+from bunkflow.plans.documents import shapes
+from bunkflow.plans.documents import sql as documents_sql
 from bunkflow.plans.lodging import with_conversion
 from bunkflow.plans.warehouse import facts, loading
 from bunkflow.plans.warehouse import sql as warehouse_sql
@@ -101,3 +104,10 @@ def test_small_tasks_follow_the_table_and_not_the_session(spark, crowded, config
     joined = join_parent(tables.service_lines, tables.stays, "accommodation_id", small_tasks=True)
     assert [count for _, count in shuffles(joined)] == [skew.task_count(tables.service_lines)] * 2
     assert bag(joined) == bag(tables.service_lines.join(tables.stays, "accommodation_id"))
+
+
+def test_stay_documents_are_built_in_small_tasks_and_not_shuffled_again(spark, crowded):
+    tables = open_tables(spark, crowded)
+    documents = shapes.stay_documents(tables, NOW)
+    assert set(shuffles(documents)) == {("accommodation_id", skew.task_count(tables.stays))}
+    assert_matches_sql(documents, crowded, documents_sql.STAY_DOCUMENTS)
