@@ -180,7 +180,7 @@ def hostel_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85)
     stays = join_parent(tables.stays, hostel_rooms, "room_id")
     visits = materialize(stays.select("client_id", *order, "hostel_id").dropna())
     moves = materialize(
-        with_preceding(visits, ["client_id"], order, previous=(F.max, F.struct(*order, "hostel_id")))
+        with_preceding(visits, ["client_id"], order, small_tasks=True, previous=(F.max, F.struct(*order, "hostel_id")))
         .groupBy(F.col("previous.hostel_id").alias("origin"), F.col("hostel_id").alias("destination"))
         .agg(F.count("*").alias("weight"))
         .where(F.col("origin") != F.col("destination"))

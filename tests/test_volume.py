@@ -9,6 +9,7 @@ import pytest
 from bunkflow.defaults import NOW
 from bunkflow.operators import keys, skew
 from bunkflow.operators.joins import join_parent
+from bunkflow.plans.analytics import guests
 from bunkflow.plans.documents import shapes
 from bunkflow.plans.documents import sql as documents_sql
 from bunkflow.plans.lodging import with_conversion
@@ -111,3 +112,10 @@ def test_stay_documents_are_built_in_small_tasks_and_not_shuffled_again(spark, c
     documents = shapes.stay_documents(tables, NOW)
     assert set(shuffles(documents)) == {("accommodation_id", skew.task_count(tables.stays))}
     assert_matches_sql(documents, crowded, documents_sql.STAY_DOCUMENTS)
+
+
+def test_moves_are_found_in_small_tasks(spark, crowded, monkeypatch):
+    planned, materialize = [], guests.materialize
+    monkeypatch.setattr(guests, "materialize", lambda rows: planned.extend(shuffles(rows)) or materialize(rows))
+    assert guests.hostel_flow_rank(spark, crowded).first()["score"] == pytest.approx(1)
+    assert dict(planned)["client_id"] >= 12
