@@ -4,6 +4,7 @@ The audits only report. `quarantine_orphans` also makes the tables fit for a sys
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +54,14 @@ def audit_booking_rules(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     room_types = tables.rooms.select("room_id", "type_of_gender")
     genders = tables.clients.select("client_id", "gender")
-    stays = join_parent(join_parent(tables.stays, room_types, "room_id"), genders, "client_id", origin=tables.stays)
-    booked = join_parent(tables.reservations, join_parent(tables.seats, room_types, "room_id"), "seat_id")
-    reservations = join_parent(booked, genders, "client_id", origin=tables.reservations)
-    sold = join_parent(tables.service_lines, tables.services, "service_id").withColumnRenamed("hostel_id", "seller_id")
-    housed = join_parent(tables.stays, tables.rooms, "room_id")
-    lines = join_parent(sold, housed, "accommodation_id", origin=tables.service_lines)
+    join = partial(join_parent, small_tasks=True)
+    stays = join(join(tables.stays, room_types, "room_id"), genders, "client_id", origin=tables.stays)
+    booked = join(tables.reservations, join(tables.seats, room_types, "room_id"), "seat_id")
+    reservations = join(booked, genders, "client_id", origin=tables.reservations)
+    sellers = tables.services.select("service_id", F.col("hostel_id").alias("seller_id"))
+    sold = join(tables.service_lines, sellers, "service_id")
+    housed = join(tables.stays, tables.rooms.select("room_id", "hostel_id"), "room_id")
+    lines = join(sold, housed, "accommodation_id", origin=tables.service_lines)
     rooms = tables.rooms.join(tables.seats.groupBy("room_id").count(), "room_id", "left")
 
     def verdicts(rows: DataFrame, rule: Column) -> DataFrame:

@@ -10,6 +10,8 @@ from bunkflow.defaults import NOW
 from bunkflow.operators import keys, skew
 from bunkflow.operators.joins import join_parent
 from bunkflow.plans.analytics import guests
+from bunkflow.plans.audits import integrity
+from bunkflow.plans.audits import sql as audits_sql
 from bunkflow.plans.documents import shapes
 from bunkflow.plans.documents import sql as documents_sql
 from bunkflow.plans.lodging import with_conversion
@@ -119,3 +121,9 @@ def test_moves_are_found_in_small_tasks(spark, crowded, monkeypatch):
     monkeypatch.setattr(guests, "materialize", lambda rows: planned.extend(shuffles(rows)) or materialize(rows))
     assert guests.hostel_flow_rank(spark, crowded).first()["score"] == pytest.approx(1)
     assert dict(planned)["client_id"] >= 12
+
+
+def test_booking_rules_are_checked_in_small_tasks(spark, crowded):
+    broken = integrity.audit_booking_rules(spark, crowded)
+    assert dict(shuffles(broken))["accommodation_id"] >= 12
+    assert_matches_sql(broken, crowded, audits_sql.BROKEN_RULES)
