@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bunkflow.defaults import NOW
-from bunkflow.operators import keys, skew
+from bunkflow.operators import joins, keys, skew
 from bunkflow.operators.joins import join_parent
 from bunkflow.plans.analytics import guests
 from bunkflow.plans.audits import integrity
@@ -19,6 +19,7 @@ from bunkflow.plans.warehouse import facts, loading
 from bunkflow.plans.warehouse import sql as warehouse_sql
 from bunkflow.plans.warehouse.model import Warehouse
 from bunkflow.sources import partitions
+from bunkflow.sources.folders import materialize
 from bunkflow.sources.store import Store
 from bunkflow.sources.tables import open_tables
 from tests.building import day, one_of_everything
@@ -127,3 +128,18 @@ def test_booking_rules_are_checked_in_small_tasks(spark, crowded):
     broken = integrity.audit_booking_rules(spark, crowded)
     assert dict(shuffles(broken))["accommodation_id"] >= 12
     assert_matches_sql(broken, crowded, audits_sql.BROKEN_RULES)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("hot_rows, with_one_shuffle", [(20_000, True), (90, True), (3, False)])
+def test_parents_and_details_share_a_shuffle(spark, configure, monkeypatch, how, hot_rows, with_one_shuffle):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    card, on_day = "nullif(if(id < 300, 0, id % 40), 5) AS card", "nullif(id % 9, 3) AS day"
+    rows = materialize(spark.range(600).selectExpr(card, on_day, "id"))
+    details = materialize(spark.range(280, 400).selectExpr(card, on_day, "nullif(id, 290) AS bed"))
+    parents = materialize(spark.range(45).selectExpr("nullif(id % 30, 4) AS card", "id AS desk"))
+    joined = joins.join_parent_and_details(rows, parents, details, "card", "day", how, rows)
+    assert (len(shuffles(joined)) == 2) == with_one_shuffle
+    expected = rows.join(details, ["card", "day"], "left").join(parents, "card", how)
+    assert bag(joined.select(expected.columns)) == bag(expected)
