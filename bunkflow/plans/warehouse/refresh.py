@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from bunkflow.defaults import NOW
 from bunkflow.functions.dates import date_key
 from bunkflow.operators.differences import change_flags, merge_differences
-from bunkflow.operators.joins import join_catalogue, join_parent
+from bunkflow.operators.joins import join_parent
 from bunkflow.operators.keys import greatest_key, with_surrogate_key
 from bunkflow.operators.parallel import for_each, together
+from bunkflow.operators.sieves import filter_by_batch
 from bunkflow.operators.summaries import tally
 from bunkflow.operators.upserts import rows_with
 from bunkflow.plans.lodging import with_conversion
@@ -142,9 +143,9 @@ def _refresh_stays(warehouse: Warehouse, tables: Tables, stays: LiveTable) -> Da
     arrivals = current.select("client_id", "start_date").distinct()
     affected = tables.replacing(
         accommodation=current,
-        client_registration_card=join_catalogue(tables["client_registration_card"], clients, "id", "left_semi"),
-        reservation=join_catalogue(tables.reservations, arrivals, ["client_id", "start_date"], "left_semi"),
-        service_accommodation=join_catalogue(tables.service_lines, current.select(_STAY), _STAY, "left_semi"),
+        client_registration_card=filter_by_batch(tables["client_registration_card"], clients, "id"),
+        reservation=filter_by_batch(tables.reservations, arrivals, ["client_id", "start_date"]),
+        service_accommodation=filter_by_batch(tables.service_lines, current.select(_STAY), _STAY),
     )
     new = materialize(stay_rows(affected, warehouse))
     changes = _merge_fact(warehouse, fact, rows_with(warehouse.table(fact), touched), new, *_STAY, batch=batch)
@@ -158,7 +159,7 @@ def _refresh_service_usage(warehouse: Warehouse, tables: Tables, stays: LiveTabl
     old = materialize(rows_with(warehouse.table(fact), touched))
     stay_facts = materialize(rows_with(warehouse.table("fact_accommodation"), touched))
     remaining = join_parent(old.drop(*COLUMNS_FROM_STAY), stay_facts.select(*_STAY, *COLUMNS_FROM_STAY), _STAY)
-    lines = join_catalogue(tables.service_lines, touched, _STAY, "left_semi")
+    lines = filter_by_batch(tables.service_lines, touched, _STAY)
     unloaded = join_parent(lines, old.select(_STAY).distinct(), _STAY, "left_anti")
     added = service_usage_rows(
         tables.replacing(service_accommodation=materialize(unloaded.select(tables.service_lines.columns))),
@@ -176,7 +177,7 @@ def _refresh_conversions(warehouse: Warehouse, tables: Tables, stays: LiveTable)
     requests, batch = _new_requests(warehouse, fact, stays)
     # A stay may have belonged to its first client or to that of any POST since.
     owners = tables.stays.unionByName(stays.applied.read(stays.spec.name), allowMissingColumns=True)
-    owners = join_catalogue(owners, requests.select(_STAY).distinct(), _STAY, "left_semi")
+    owners = filter_by_batch(owners, requests.select(_STAY).distinct(), _STAY)
     clients = materialize(owners.select("client_id").distinct())
     old = rows_with(warehouse.table(fact), clients)
     # Date keys sort like the dates they stand for.
