@@ -143,3 +143,10 @@ def test_parents_and_details_share_a_shuffle(spark, configure, monkeypatch, how,
     assert (len(shuffles(joined)) == 2) == with_one_shuffle
     expected = rows.join(details, ["card", "day"], "left").join(parents, "card", how)
     assert bag(joined.select(expected.columns)) == bag(expected)
+
+
+def test_stays_are_not_shuffled_to_check_their_client(spark, odd, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents = shapes.stay_documents(open_tables(spark, odd), NOW)
+    assert not [on for on, _ in shuffles(documents) if on.startswith("client_id")]
+    assert_matches_sql(documents, odd, documents_sql.STAY_DOCUMENTS)
