@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkflow.defaults import NOW
-from bunkflow.operators.joins import join_catalogue
+from bunkflow.operators.joins import CATALOGUE_BYTES, join_catalogue
 from bunkflow.operators.parallel import for_each, together
+from bunkflow.operators.skew import stored_bytes
 from bunkflow.operators.summaries import literal_rows
 from bunkflow.plans.analytics.guests import duplicate_client_cards
 from bunkflow.plans.documents.migration import built_if_missing, collection
@@ -159,11 +160,25 @@ def _blank_files(table: StoredTable, place: Place, erased: DataFrame, versions:
     found = marked(holding, place, erased).where(F.col("_listed")).select("_file", F.md5("_file").alias("draft"))
     remaining = materialize(found.distinct()).toLocalIterator()
     while files := {unquote(uri): name for uri, name in islice(remaining, _FILES_BLANKED_AT_ONCE)}:
-        drafts = f"{folders.new_scratch_folder(spark, inside=table.folder)}/drafts"
-        rows = blanked(table.scan(list(files)).select("*", F.md5(file).alias("draft")), place, erased)
-        writer = rows.repartition("draft").write.partitionBy("draft").option("maxRecordsPerFile", 0)
-        writer.options(**FORMAT_OPTIONS[table.file_format]).save(drafts, table.file_format)
-        for path, name in files.items():
-            folder = f"{drafts}/draft={name}"
-            (draft,) = (part for part in folders.child_names(spark, folder) if part.startswith("part-"))
-            folders.update_file(spark, path, f"{folder}/{draft}")
+        # Most files are read by a single task. Only the rows of the others have to be gathered by a shuffle.
+        drafts = _blank_drafts(table, place, erased, files, gathered=stored_bytes(erased) > CATALOGUE_BYTES)
+        if split := {path: files[path] for path, parts in drafts.items() if len(parts) > 1}:
+            drafts |= _blank_drafts(table, place, erased, split, gathered=True)
+        for path, (draft,) in drafts.items():
+            folders.update_file(spark, path, draft)
+
+
+def _blank_drafts(
+    table: StoredTable, place: Place, erased: DataFrame, files: dict[str, str], gathered: bool
+) -> dict[str, list[str]]:
+    """Write a blanked copy of some files, given with their draft names, and return the parts of each copy."""
+    spark, draft = table.spark, F.md5(F.col("_metadata.file_path")).alias("draft")
+    drafts = f"{folders.new_scratch_folder(spark, inside=table.folder)}/drafts"
+    rows = blanked(table.scan(list(files)).select("*", draft), place, erased)
+    writer = (rows.repartition("draft") if gathered else rows).write.partitionBy("draft").option("maxRecordsPerFile", 0)
+    writer.options(**FORMAT_OPTIONS[table.file_format]).save(drafts, table.file_format)
+
+    def parts(folder: str) -> list[str]:
+        return [f"{folder}/{part}" for part in folders.child_names(spark, folder) if part.startswith("part-")]
+
+    return {path: parts(f"{drafts}/draft={name}") for path, name in files.items()}
