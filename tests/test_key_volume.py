@@ -2,9 +2,13 @@
 
 import pytest
 
+from bunkflow.defaults import NOW
 from bunkflow.operators import keys
+from bunkflow.plans.warehouse import dimensions
 from bunkflow.sources.folders import materialize
+from bunkflow.sources.tables import open_tables
 from tests.comparing import bag
+from tests.measuring import shuffled_rows
 from tests.test_volume import shuffles
 
 
@@ -17,3 +21,20 @@ def test_copies_are_counted_first_only_if_they_fill_a_chunk(spark, configure, co
     keyed = keys.with_key_per_copy(rows, "key", after=50)
     assert len(shuffles(keyed)) == count
     assert bag(keyed) == expected
+
+
+def test_details_leave_the_keys_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(keys, "KEY_COUNTERS", 7)
+    rows = spark.range(300).selectExpr("nullif(id % 250, 5) AS card", "id % 250 * 2 AS desk")
+    details = spark.range(0, 400, 3).selectExpr("nullif(id, 6) AS card", "nullif(id, 9) AS day")
+    keyed = keys.with_key_and_details(rows, "key", ["card"], details)
+    expected = keys.with_surrogate_key(rows, "key", ["card"]).join(details, "card", "left")
+    assert keyed.columns == ["key", "card", "desk", "day"]
+    assert bag(keyed) == bag(expected.select(keyed.columns))
+
+
+def test_cards_are_shuffled_once_for_their_date_and_their_key(spark, make_source, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The cards are made up for the test.
+    source = make_source(client_registration_card=[(card, "Guest", "0", "Male", 1) for card in range(500)])
+    assert shuffled_rows(spark, dimensions.client_rows(open_tables(spark, source), NOW).collect) == 500
