@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkflow.operators.skew import hot_key_test, needs_large_shuffle
 from bunkflow.operators.upserts import upsert
 from bunkflow.sources.folders import materialize
 from bunkflow.sources.store import StoredTable
@@ -13,8 +14,14 @@ CHANGE_TYPES = ("inserted", "updated", "deleted")
 
 
 def surplus_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row that the two hold unequally often, with its `surplus` in `after`, which may be negative."""
+    """Each distinct row that the two hold unequally often, with its `surplus` in `after`, which may be negative.
+
+    Large tables are counted only after the shuffle, unless a row has a mass of copies. Counting before it would save
+    next to nothing, and a task would hold or spill all that it reads. Both frames should be cheap to read again.
+    """
     signed = before.withColumn("surplus", F.lit(-1)).unionByName(after.withColumn("surplus", F.lit(1)))
+    if needs_large_shuffle(before, after) and hot_key_test(signed, before.columns, at_most=1) is None:
+        signed = signed.repartition(*before.columns)
     return signed.groupBy(before.columns).agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") != 0)
 
 
