@@ -107,8 +107,9 @@ def _loaded(spark: SparkSession, source: Source, target: str | None, now: dateti
 
 def _stays_with_services(warehouse: Warehouse) -> DataFrame:
     """The stay fact, with the total price of each stay's `services`; null if it has none."""
-    services = warehouse["fact_service_usage"].groupBy("accommodation_key").agg(F.sum("total_price").alias("services"))
-    return warehouse["fact_accommodation"].join(services, "accommodation_key", "left")
+    # A stay's id names it as its key does, and unlike that hash it compresses in a shuffle.
+    services = warehouse["fact_service_usage"].groupBy("accommodation_id").agg(F.sum("total_price").alias("services"))
+    return warehouse["fact_accommodation"].join(services, "accommodation_id", "left")
 
 
 def _revenue_by(stays: DataFrame, *columns: str) -> DataFrame:
